@@ -1,0 +1,151 @@
+"""Jobs that train models and score books with them."""
+
+from collections.abc import Sequence
+from functools import partial
+from posixpath import join
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfspark.defaults import FOLDS, SEED, TEST_SHARE
+from shelfspark.jobs import Figures
+from shelfspark.ml.learners import GRADIENT_BOOSTING, LEARNERS, Learner
+from shelfspark.ml.metrics import classification_report, summarize_folds
+from shelfspark.ml.model import BookModel
+from shelfspark.ml.training import Experiment
+from shelfspark.plans import submissions as forms
+from shelfspark.schemas import BOOK_RECORDS, PREDICTION_LOG, SUBMISSIONS, Layout
+from shelfspark.session import concurrently
+from shelfspark.sources.readers import conform, read_labeled_books, read_or_empty, read_stored, read_table
+from shelfspark.sources.storage import Scratch
+from shelfspark.sources.writers import append_new, append_table, not_yet_written, write_parquet, write_table
+
+
+def train_model(
+    spark: SparkSession,
+    labeled_books: str,
+    model_dir: str,
+    learner: Learner = GRADIENT_BOOSTING,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> Figures:
+    """Fit one classifier on the training rows, save it, and report its metrics on the test rows."""
+    experiment = Experiment.of(read_labeled_books(spark, labeled_books), test_share=test_share, seed=seed)
+    model = experiment.training_set().fit(learner)
+    model.save(spark, model_dir)
+    return experiment.evaluate(model)
+
+
+def cross_validate_models(
+    spark: SparkSession,
+    labeled_books: str,
+    report_dir: str,
+    learners: Sequence[Learner] = LEARNERS,
+    test_share: float = TEST_SHARE,
+    folds: int = FOLDS,
+    seed: int = SEED,
+) -> None:
+    """Measure how stable the classifiers are. Writes ``fold_metrics`` and ``summary.csv``."""
+    labeled = read_labeled_books(spark, labeled_books)
+    per_fold = Experiment.of(labeled, test_share=test_share, folds=folds, seed=seed).cross_validate(learners)
+    per_fold = write_parquet(per_fold, join(report_dir, "fold_metrics"))
+    write_table(summarize_folds(per_fold), join(report_dir, "summary.csv"))
+
+
+def train_and_select_model(
+    spark: SparkSession,
+    labeled_books: str,
+    model_dir: str,
+    report_dir: str,
+    learners: Sequence[Learner] = LEARNERS,
+    test_share: float = TEST_SHARE,
+    folds: int = FOLDS,
+    seed: int = SEED,
+) -> Figures:
+    """Cross-validate, fit and test the classifiers, and save the best with its reports.
+
+    The reports are the CSV tables ``model_comparison``, ``fold_metrics``, ``test_predictions``,
+    and the winner's ``feature_importance`` and ``classification_report``.
+    """
+    labeled = read_labeled_books(spark, labeled_books)
+    outcome = Experiment.of(labeled, test_share=test_share, folds=folds, seed=seed).compare(learners)
+    winner, tested = outcome.selected, outcome.test_predictions
+    confusion = classification_report(tested.where(tested.model == winner.model_name))
+    reports = {
+        "model_comparison": outcome.ranking,
+        "fold_metrics": outcome.fold_metrics,
+        "test_predictions": tested.withColumnRenamed("bestseller_probability", "probability"),
+        "feature_importance": winner.explain(spark),
+        "classification_report": confusion,
+    }
+    writes = [partial(write_table, rows, join(report_dir, f"{name}.csv")) for name, rows in reports.items()]
+    per_class, *_ = concurrently(spark, [confusion.collect, partial(winner.save, spark, model_dir), *writes])
+    return {"selected": winner.model_name, "classification_report": [row.asDict() for row in per_class]}
+
+
+def describe_model(spark: SparkSession, model_dir: str) -> Figures:
+    """Report a saved model's name, feature columns, positive class and threshold."""
+    return BookModel.load(spark, model_dir).metadata()
+
+
+def score_submissions(spark: SparkSession, submissions: str, model_dir: str, log: str, quarantine: str) -> None:
+    """Score the valid forms with the saved model and log each once; quarantine the others."""
+    model = BookModel.load(spark, model_dir)
+    log_submissions(read_table(spark, submissions, SUBMISSIONS), model, model_dir, log, quarantine)
+
+
+def log_submissions(submissions: DataFrame, model: BookModel, origin: str, log: str, quarantine: str) -> None:
+    """Append the forms that the log and the quarantine do not hold yet. Safe to repeat."""
+    spark = submissions.sparkSession
+    with Scratch(spark, "log-submissions") as scratch:
+        unseen = not_yet_written(forms.once_each(submissions), log, "submission_id")
+        checked = scratch.keep(forms.validate_forms(unseen), "checked")
+        entries = forms.log_entries(model.score(forms.normalize_forms(forms.valid(checked))), origin)
+        concurrently(
+            spark,
+            [
+                partial(append_table, entries, log),
+                partial(append_new, forms.invalid(checked), quarantine, "submission_id"),
+            ],
+        )
+
+
+def validate_submissions(spark: SparkSession, submissions: str, output_dir: str) -> Figures:
+    """Check typed forms. Writes ``valid`` and ``quarantine``, both with the list of errors."""
+    with Scratch(spark, "validate-submissions") as scratch:
+        unique = forms.once_each(read_table(spark, submissions, SUBMISSIONS))
+        checked = scratch.keep(forms.validate_forms(unique), "checked")
+        parts = {"valid": checked.where("is_valid"), "quarantine": checked.where("NOT is_valid")}
+
+        def write(name: str) -> tuple[str, int]:
+            return name, write_parquet(parts[name], join(output_dir, name)).count()
+
+        return dict(concurrently(spark, [partial(write, name) for name in parts]))
+
+
+def score_records(spark: SparkSession, records: str, model_dir: str, output_dir: str) -> None:
+    """Score a table of typed book records. Writes ``scored`` and ``quarantine``.
+
+    Every field of a record is optional, and subjects and languages may be arrays or list text.
+    Other columns, such as ids, are passed through.
+    """
+    model = BookModel.load(spark, model_dir)
+    stored = read_stored(spark, records, BOOK_RECORDS)
+    layout = Layout(BOOK_RECORDS.name, dict(stored.dtypes) | BOOK_RECORDS.types)
+    write_scores(conform(stored, layout, optional=BOOK_RECORDS.types), model, output_dir)
+
+
+def write_scores(records: DataFrame, model: BookModel, output_dir: str) -> None:
+    """Write the valid records with the model's answer, and the others with their errors."""
+    checked = forms.validate_records(records)
+    concurrently(
+        records.sparkSession,
+        [
+            partial(write_table, model.score(forms.valid(checked)), join(output_dir, "scored")),
+            partial(write_table, forms.invalid(checked), join(output_dir, "quarantine")),
+        ],
+    )
+
+
+def read_recent_predictions(spark: SparkSession, log: str, entries: int = 10) -> DataFrame:
+    """The latest entries of the prediction log; none if there is no log yet."""
+    return forms.recent_predictions(read_or_empty(spark, log, PREDICTION_LOG), entries)

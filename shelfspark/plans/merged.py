@@ -1,0 +1,146 @@
+"""The analysis table: both enrichment tables with derived columns, joined on the cleaned ISBN."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfspark.defaults import AS_OF_YEAR
+from shelfspark.functions.dates import decade, first_year, full_date
+from shelfspark.functions.isbn import lenient_isbn
+from shelfspark.functions.lists import decode_list_text, first_or
+from shelfspark.functions.numbers import coerce_flag
+from shelfspark.functions.text import has_value, word_count
+from shelfspark.operators.joins import salted_left_join
+from shelfspark.operators.statistics import medians
+
+RECORD_IDS = ("record_id", "library_record_id")
+
+VOLUME_FEATURES = (
+    "categories_list",
+    "primary_genre",
+    "num_categories",
+    "volume_pub_year",
+    "volume_pub_date",
+    "volume_pub_month",
+    "volume_pub_decade",
+    "description_word_count",
+    "has_description",
+    "has_subtitle",
+    "has_average_rating",
+    "has_ratings_count",
+)
+
+LONGEVITY_TARGETS = ("long_run_52_weeks", "long_run_26_weeks", "above_median_weeks", "top_5_rank")
+
+LIBRARY_FEATURES = (
+    "ol_subjects_list",
+    "primary_ol_subject",
+    "num_ol_subjects",
+    "ol_languages_list",
+    "primary_ol_language",
+    "num_ol_languages",
+    "ol_archive_ids_list",
+    "num_archive_ids",
+    "ol_first_publish_decade",
+    "has_author_birth_date",
+    "has_series_name",
+    "ol_first_publish_year",
+    "ol_has_fulltext",
+    "ol_public_scan",
+    "is_series",
+)
+
+
+def with_volume_features(records: DataFrame) -> DataFrame:
+    """Add ``isbn13_clean`` and :data:`VOLUME_FEATURES` to volume records."""
+    parsed = records.withColumns(
+        {
+            "isbn13_clean": lenient_isbn("primary_isbn13"),
+            "categories_list": decode_list_text("categories"),
+            "volume_pub_year": first_year("volume_published_date"),
+            "volume_pub_date": full_date(F.col("volume_published_date")),
+        }
+    )
+    return parsed.withColumns(
+        {
+            "primary_genre": first_or("categories_list", "Unknown"),
+            "num_categories": F.size("categories_list"),
+            "volume_pub_month": F.month("volume_pub_date"),
+            "volume_pub_decade": decade(F.col("volume_pub_year")),
+            "description_word_count": word_count("volume_description"),
+            "has_description": has_value("volume_description"),
+            "has_subtitle": has_value("volume_subtitle"),
+            "has_average_rating": F.isnotnull("average_rating"),
+            "has_ratings_count": F.isnotnull("ratings_count"),
+        }
+    )
+
+
+def with_longevity_targets(records: DataFrame) -> DataFrame:
+    """Add :data:`LONGEVITY_TARGETS`. The median is a subquery, so it costs nothing if unused."""
+    weeks = F.col("weeks_on_list")
+    conditions = {
+        "long_run_52_weeks": weeks >= 52,
+        "long_run_26_weeks": weeks >= 26,
+        "above_median_weeks": weeks >= medians(records, ["weeks_on_list"]).select("median").scalar(),
+        "top_5_rank": F.col("list_rank") <= 5,
+    }
+    return records.withColumns({name: F.coalesce(holds, F.lit(False)) for name, holds in conditions.items()})
+
+
+def with_library_features(records: DataFrame) -> DataFrame:
+    """Add ``isbn13_clean`` and :data:`LIBRARY_FEATURES`; the year and the flags replace their text."""
+    parsed = records.withColumns(
+        {
+            "isbn13_clean": lenient_isbn("primary_isbn13"),
+            "ol_subjects_list": decode_list_text("ol_subjects"),
+            "ol_languages_list": decode_list_text("ol_languages"),
+            "ol_archive_ids_list": decode_list_text("ol_archive_ids"),
+            "ol_first_publish_year": first_year("ol_first_publish_year"),
+            "ol_has_fulltext": coerce_flag("ol_has_fulltext"),
+            "ol_public_scan": coerce_flag("ol_public_scan"),
+            "is_series": coerce_flag("is_series"),
+        }
+    )
+    return parsed.withColumns(
+        {
+            "primary_ol_subject": first_or("ol_subjects_list", "Unknown"),
+            "num_ol_subjects": F.size("ol_subjects_list"),
+            "primary_ol_language": first_or("ol_languages_list", "Unknown"),
+            "num_ol_languages": F.size("ol_languages_list"),
+            "num_archive_ids": F.size("ol_archive_ids_list"),
+            "ol_first_publish_decade": decade(F.col("ol_first_publish_year")),
+            "has_author_birth_date": has_value("author_birth_date"),
+            "has_series_name": has_value("series_name"),
+        }
+    )
+
+
+def merge(volumes: DataFrame, library: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Left-join records that have their features, and add how far the two sources agree.
+
+    The library side is not deduplicated: an ISBN saved twice there gives two rows.
+    """
+    library = library.withColumnRenamed("primary_isbn13", "primary_isbn13_ol")
+    joined = salted_left_join(volumes, library, "isbn13_clean", "library_record_id")
+    pages, library_pages = F.col("page_count"), F.col("ol_number_of_pages")
+    year, first_published = F.col("volume_pub_year"), F.col("ol_first_publish_year")
+    return joined.select(
+        *RECORD_IDS,
+        *(column for column in joined.columns if column not in RECORD_IDS),
+        F.isnotnull("library_record_id").alias("has_library_match"),
+        F.try_subtract(pages, library_pages).alias("page_count_gap"),
+        pages.isNotNull().alias("has_page_count_volume"),
+        library_pages.isNotNull().alias("has_page_count_ol"),
+        (pages.isNotNull() & library_pages.isNotNull()).alias("has_both_page_counts"),
+        (as_of_year - year).alias("years_since_volume_pub"),
+        (as_of_year - first_published).alias("years_since_first_publish"),
+        (year - first_published).alias("year_gap"),
+    )
+
+
+def merged_features(
+    volume_records: DataFrame, library_records: DataFrame, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """The analysis table from saved records. Columns that a query does not use are not computed."""
+    volumes = with_volume_features(with_longevity_targets(volume_records))
+    return merge(volumes, with_library_features(library_records), as_of_year)

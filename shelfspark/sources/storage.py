@@ -1,0 +1,153 @@
+"""Shared storage: marker files, and intermediate results that outlive a lost executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from posixpath import join
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfspark.errors import InputError
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute URI, so that two spellings of one place compare equal."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a single file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def is_complete(spark: SparkSession, table: str) -> bool:
+    """Whether Spark finished writing a table at the location."""
+    return exists(spark, join(table, "_SUCCESS"))
+
+
+def has_data(spark: SparkSession, table: str) -> bool:
+    """Whether the location holds anything but markers and empty files."""
+    file_system, path = _resolve(spark, table)
+    return file_system.exists(path) and any(
+        (entry.isDirectory() or entry.getLen() > 0)
+        and not entry.getPath().getName().startswith(("_", "."))
+        for entry in file_system.listStatus(path)
+    )
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it is absent."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+
+
+def fingerprint(spark: SparkSession, table: str) -> str:
+    """Text that changes when the table at the location is rewritten or added to."""
+    file_system, path = _resolve(spark, table)
+    status = file_system.getFileStatus(path)
+    size = file_system.getContentSummary(path).getLength()
+    return f"{status.getPath().toString()} {status.getModificationTime()} {size}"
+
+
+def write_text(spark: SparkSession, location: str, text: str = "") -> None:
+    """Write a small file, such as a marker or a model's metadata."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read a file that :func:`write_text` wrote."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without the setting; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not folder and context.master.partition("[")[0] != "local":
+            raise InputError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfspark-"))
+    return folder or context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A location that nobody has used, inside ``parent`` or the shared folder."""
+    return join(parent or shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for a ``with`` block. They keep their lineage, so lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+class Scratch:
+    """A new folder for a job's intermediate tables, removed when the ``with`` block ends.
+
+    The library deletes nothing but folders made through this class, by the run that made them.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        self._spark = spark
+        self._location = new_folder(spark, purpose, parent)
+
+    @property
+    def location(self) -> str:
+        """Where the folder is."""
+        return self._location
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write rows that several steps need, and return them as read from the written table."""
+        table = join(self._location, name)
+        rows.write.parquet(table)
+        return self._spark.read.schema(rows.schema).parquet(table)
+
+    def remove(self) -> None:
+        """Delete the folder."""
+        file_system, path = _resolve(self._spark, self._location)
+        file_system.delete(path, True)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
