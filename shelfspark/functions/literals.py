@@ -1,6 +1,7 @@
 """Small constants inside a plan: arrays, maps and rows."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,17 @@ def literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFram
     return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
 
 
+def sql_string(text: str) -> str:
+    """Any text as a SQL constant. In hex it needs no escaping, whatever the data holds."""
+    return f"CAST(X'{text.encode().hex()}' AS string)"
+
+
+def is_one_of(column: str, values: Iterable[str]) -> Column:
+    """Like ``Column.isin``, but built in one call to the JVM however many values there are."""
+    listed = ", ".join(map(sql_string, values))
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def lookup(table: dict[str, str], key: Column) -> Column:
     """The value that a small, fixed ``table`` holds for ``key``, else null."""
     return F.try_element_at(constant(table, "map<string,string>"), key)

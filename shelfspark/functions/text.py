@@ -1,13 +1,13 @@
 """Cleaning and comparing free text."""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfspark.functions.literals import constant, lookup
+from shelfspark.functions.literals import lookup, sql_string
 
 # The characters with the Unicode property White_Space. Spark's trim knows only the first.
 WHITE_SPACE = (
@@ -44,9 +44,13 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"(?U)\S+")), F.lit(0))
 
 
-def contains_any(text: Column, phrases: Sequence[str]) -> Column:
-    """Whether the text holds one of the phrases as written, even inside a word."""
-    return F.exists(constant(list(phrases), "array<string>"), lambda phrase: text.contains(phrase))
+def contains_any(column: str, phrases: Iterable[str]) -> Column:
+    """Whether the column holds one of the phrases as written, even inside a word.
+
+    A chain of ``contains`` is compiled, and several times faster than a pattern of alternatives.
+    """
+    tests = [f"contains({column}, {sql_string(phrase)})" for phrase in phrases]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def slug(text: Column | str, max_length: int = 60) -> Column:

@@ -4,29 +4,19 @@ from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfspark.defaults import AS_OF_YEAR
-from shelfspark.functions.isbn import lenient_isbn
 from shelfspark.jobs import Figures
+from shelfspark.jobs.inputs import read_negatives
 from shelfspark.operators.dedup import require_unique
 from shelfspark.operators.statistics import missing_values
 from shelfspark.plans import class_profiles, cleaning, labeling, merged as merging, profiles
-from shelfspark.schemas import LABELED_BOOKS, LIBRARY_RECORDS, VOLUME_RECORDS, Layout
+from shelfspark.schemas import LIBRARY_RECORDS, VOLUME_RECORDS
 from shelfspark.session import concurrently
 from shelfspark.sources.readers import read_table
 from shelfspark.sources.storage import Scratch
 from shelfspark.sources.writers import require_apart, write_table
 
-_NEGATIVES = Layout("negatives", LABELED_BOOKS.types | {"primary_isbn13": "string"}, row_id="row_id")
-
-
-def read_negatives(spark: SparkSession, location: str) -> DataFrame:
-    """Read sampled negatives, or those of a training table. Absent columns are null."""
-    rows = read_table(spark, location, _NEGATIVES, optional=_NEGATIVES.data_columns)
-    isbn = F.coalesce("isbn13_clean", lenient_isbn("primary_isbn13"))
-    return rows.where("is_bestseller IS DISTINCT FROM 1").withColumn("isbn13_clean", isbn)
-
 
 def clean_combined_sources(spark: SparkSession, volume_records: str, library_records: str, output: str) -> Figures:
     """Combine both enrichments without fan-out, score completeness, and flag and fill the gaps."""

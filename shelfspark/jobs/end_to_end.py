@@ -9,39 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.errors import ReconciliationError
 from shelfspark.jobs import Figures
 from shelfspark.jobs.enrichment import imbalance
+from shelfspark.jobs.inputs import load_library, load_screen
 from shelfspark.jobs.modeling import score_submissions
 from shelfspark.ml.learners import GRADIENT_BOOSTING, Learner
 from shelfspark.ml.model import BookModel
 from shelfspark.ml.training import Experiment
 from shelfspark.plans import archive, class_profiles, labeling, library, screening, volumes
-from shelfspark.schemas import (
-    CATALOG_VOLUMES,
-    LIBRARY_AUTHORS,
-    LIBRARY_EDITIONS,
-    LIBRARY_WORKS,
-    LIST_ENTRIES,
-    SCREEN_PHRASES,
-    SEARCH_DOCS,
-    SUBMISSIONS,
-)
+from shelfspark.schemas import CATALOG_VOLUMES, LIST_ENTRIES, SEARCH_DOCS, SUBMISSIONS
 from shelfspark.session import concurrently
 from shelfspark.sources import storage
 from shelfspark.sources.readers import load, table_path
 from shelfspark.sources.writers import write_parquet
 
 
-def load_library(spark: SparkSession, data_dir: str) -> library.Library:
-    """The library's tables in a data folder."""
-    layouts = (LIBRARY_EDITIONS, LIBRARY_WORKS, LIBRARY_AUTHORS, SEARCH_DOCS)
-    return library.Library(*(load(spark, data_dir, layout) for layout in layouts))
-
-
-def load_screen(spark: SparkSession, data_dir: str) -> screening.Screen:
-    """The screen that follows from a data folder's list archive and barred phrases."""
-    keys = screening.key_sets(load(spark, data_dir, LIST_ENTRIES))
-    return screening.Screen.of(keys, load(spark, data_dir, SCREEN_PHRASES))
-
-
 def training_set_from_sources(spark: SparkSession, data_dir: str, output_dir: str) -> Figures:
     """Build a labeled training table from the lists and both catalogs, without saved records.
 
@@ -56,7 +36,7 @@ def training_set_from_sources(spark: SparkSession, data_dir: str, output_dir: st
     def find_negatives() -> DataFrame:
         documents = load(spark, data_dir, SEARCH_DOCS)
         pool = screening.accepted(screening.screen_documents(documents, load_screen(spark, data_dir)))
-        return screening.extract_candidates(documents).join(pool, "candidate_id", "left_semi")
+        return screening.fetch_candidates(pool.select("candidate_id"), documents)
 
     def look_up_volumes() -> DataFrame:
         return volumes.fresh_records(books, load(spark, data_dir, CATALOG_VOLUMES))

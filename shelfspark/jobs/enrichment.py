@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfspark.errors import ReconciliationError
 from shelfspark.jobs import Figures
-from shelfspark.plans import library, volumes
+from shelfspark.jobs.inputs import read_library
+from shelfspark.plans import archive, library, volumes
 from shelfspark.schemas import (
     CATALOG_VOLUMES,
     DECODED_VOLUME_RECORDS,
-    LIBRARY_AUTHORS,
-    LIBRARY_EDITIONS,
     LIBRARY_RECORDS,
-    LIBRARY_WORKS,
-    SEARCH_DOCS,
-    UNIQUE_BOOKS,
+    LIST_ENTRIES,
     VOLUME_RECORDS,
 )
 from shelfspark.session import concurrently
@@ -31,29 +28,31 @@ log = logging.getLogger(__name__)
 
 def enrich_from_volumes(
     spark: SparkSession,
-    books: str,
+    entries: str,
     catalog: str,
     output_dir: str,
     saved_records: str | None = None,
     trial_limit: int | None = None,
 ) -> Figures:
-    """Give every unique book its catalog volume, reusing the saved matches that can be trusted.
+    """Give every book of the list archive its volume, reusing saved matches that can be trusted.
 
     Writes ``enriched``, ``not_found.csv`` and ``without_pages.csv``. The first run copies
     ``saved_records`` to ``cache``; every run reads that copy and upserts its fresh matches into
     it. ``trial_limit`` restricts a trial run to the first books by id.
     """
-    listed = read_table(spark, books, UNIQUE_BOOKS)
+    books = archive.narrow_books(read_table(spark, entries, LIST_ENTRIES), "publisher", "list_rank")
     if trial_limit is not None:
-        listed = listed.orderBy("book_id").limit(trial_limit)
+        books = books.orderBy("book_id").limit(trial_limit)
     cache = UpsertTable(spark, join(output_dir, "cache"), ["cache_key"])
     if cache.next_batch() == 0:
-        cache.upsert(volumes.cache_of(read_or_empty(spark, saved_records, VOLUME_RECORDS)).drop("record_id"), 0)
+        saved = read_or_empty(spark, saved_records, VOLUME_RECORDS)
+        cache.upsert(volumes.cache_of(saved).drop("record_id"), 0)
 
     with storage.Scratch(spark, "enrich-from-volumes") as scratch:
-        triaged = volumes.triage(listed, cache.read())
-        enriched = scratch.keep(volumes.enrich(triaged, read_table(spark, catalog, CATALOG_VOLUMES)), "enriched")
-        counts = dict(volumes.reconcile(listed, enriched).collect())
+        books = scratch.keep(books, "books")
+        enriched = volumes.enrich(books, cache.read(), read_table(spark, catalog, CATALOG_VOLUMES))
+        enriched = scratch.keep(enriched, "enriched")
+        counts = dict(volumes.reconcile(books, enriched).collect())
         if problem := imbalance(counts):
             raise ReconciliationError(problem)
         concurrently(
@@ -90,16 +89,6 @@ def rebuild_volume_table(spark: SparkSession, json_dir: str, output: str) -> Non
     write_table(read_json(spark, json_dir, DECODED_VOLUME_RECORDS), output)
 
 
-def read_library(spark: SparkSession, editions: str, works: str, authors: str, search_docs: str) -> library.Library:
-    """Read the four tables of the library."""
-    return library.Library(
-        read_table(spark, editions, LIBRARY_EDITIONS),
-        read_table(spark, works, LIBRARY_WORKS),
-        read_table(spark, authors, LIBRARY_AUTHORS),
-        read_table(spark, search_docs, SEARCH_DOCS),
-    )
-
-
 def enrich_from_library(
     spark: SparkSession,
     volume_records: str,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.defaults import FOLDS, SEED, TEST_SHARE
 from shelfspark.jobs import Figures
+from shelfspark.jobs.inputs import read_labeled_books
 from shelfspark.ml.learners import GRADIENT_BOOSTING, LEARNERS, Learner
 from shelfspark.ml.metrics import classification_report, summarize_folds
 from shelfspark.ml.model import BookModel
@@ -15,7 +16,7 @@ from shelfspark.ml.training import Experiment
 from shelfspark.plans import submissions as forms
 from shelfspark.schemas import BOOK_RECORDS, PREDICTION_LOG, SUBMISSIONS, Layout
 from shelfspark.session import concurrently
-from shelfspark.sources.readers import conform, read_labeled_books, read_or_empty, read_stored, read_table
+from shelfspark.sources.readers import conform, read_or_empty, read_stored, read_table
 from shelfspark.sources.storage import Scratch
 from shelfspark.sources.writers import append_new, append_table, not_yet_written, write_parquet, write_table
 
@@ -146,6 +147,6 @@ def write_scores(records: DataFrame, model: BookModel, output_dir: str) -> None:
     )
 
 
-def read_recent_predictions(spark: SparkSession, log: str, entries: int = 10) -> DataFrame:
-    """The latest entries of the prediction log; none if there is no log yet."""
+def recent_predictions(spark: SparkSession, log: str, entries: int = 10) -> DataFrame:
+    """Show the latest entries of the prediction log; none if there is no log yet."""
     return forms.recent_predictions(read_or_empty(spark, log, PREDICTION_LOG), entries)

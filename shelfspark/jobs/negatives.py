@@ -7,29 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfspark.defaults import SEED
 from shelfspark.jobs import Figures
+from shelfspark.jobs.inputs import read_labeled_books, read_screen
 from shelfspark.plans import negatives, screening
-from shelfspark.schemas import LABELED_BOOKS, SCREEN_PHRASES, SEARCH_DOCS, Layout
+from shelfspark.schemas import LABELED_BOOKS, SEARCH_DOCS, Layout
 from shelfspark.session import concurrently
-from shelfspark.sources.readers import (
-    conform,
-    number_rows,
-    read_labeled_books,
-    read_listed_books,
-    read_or_empty,
-    read_table,
-)
+from shelfspark.sources.readers import conform, number_rows, read_or_empty, read_table
 from shelfspark.sources.storage import Scratch
 from shelfspark.sources.writers import append_table, require_apart, write_parquet, write_table
 
 _DRAWS = Layout("negatives", {"draw_no": "int", "primary_isbn13": "string", "publish_year": "int"})
 
 
-def read_screen(spark: SparkSession, blocklist: str, phrases: str) -> screening.Screen:
-    """Build the screen from a blocklist, or the list archive itself, and the barred phrases."""
-    keys = screening.key_sets(read_listed_books(spark, blocklist))
-    return screening.Screen.of(keys, read_table(spark, phrases, SCREEN_PHRASES))
-
-
 def sample_negatives(
     spark: SparkSession,
     search_docs: str,

@@ -56,27 +56,24 @@ def derive_features(books: DataFrame, kept: list[str], as_of_year: int = AS_OF_Y
             SUBJECT_FEATURE: safe_subjects(subjects),
         }
     )
-    present = {
-        "has_page_count": F.isnotnull("page_count"),
-        "has_ol_edition_count": F.isnotnull("ol_edition_count"),
-        "has_ol_subjects": F.size(SUBJECT_FEATURE) > 0,
-        "has_ebook_access": F.isnotnull("ol_ebook_access"),
-        "has_ol_languages": F.size("language_codes") > 0,
-        "has_first_publish_year": F.isnotnull("ol_first_publish_year"),
-    }
     return decoded.withColumns(
         {
-            "book_age": F.try_subtract(F.lit(as_of_year), "publish_year"),
-            "first_publish_age": F.try_subtract(F.lit(as_of_year), "ol_first_publish_year"),
+            "book_age": F.expr(f"try_subtract({as_of_year:d}, publish_year)"),
+            "first_publish_age": F.expr(f"try_subtract({as_of_year:d}, ol_first_publish_year)"),
             "publication_gap": F.try_subtract("publish_year", "ol_first_publish_year"),
             "log_page_count": F.log1p("page_count"),
             "log_edition_count": F.log1p("ol_edition_count"),
             "num_ol_subjects": F.size(SUBJECT_FEATURE),
             "num_ol_languages": F.size("language_codes"),
-            **{name: flag.cast("int") for name, flag in present.items()},
+            "has_page_count": F.expr("int(page_count IS NOT NULL)"),
+            "has_ol_edition_count": F.expr("int(ol_edition_count IS NOT NULL)"),
+            "has_ol_subjects": F.expr(f"int(size({SUBJECT_FEATURE}) > 0)"),
+            "has_ebook_access": F.expr("int(ol_ebook_access IS NOT NULL)"),
+            "has_ol_languages": F.expr("int(size(language_codes) > 0)"),
+            "has_first_publish_year": F.expr("int(ol_first_publish_year IS NOT NULL)"),
             "publisher_grouped": stripped_or("publisher", "Unknown"),
             "author_grouped": stripped_or("author", "Unknown"),
             "ol_ebook_access": stripped_or("ol_ebook_access", "unknown"),
-            "primary_language": F.coalesce(F.get("language_codes", 0), F.lit("unknown")),
+            "primary_language": F.expr("coalesce(get(language_codes, 0), 'unknown')"),
         }
     ).select(*kept, *FEATURE_COLUMNS)

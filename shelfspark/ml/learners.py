@@ -83,7 +83,7 @@ LOGISTIC = Learner(
     "baseline_logistic_regression",
     LogisticRegression,
     ClassSizes.balanced_weights,
-    {"maxIter": 1000, "standardization": False},
+    {"maxIter": 1000, "tol": 1e-5, "standardization": False},
     l2=1.0,
 )
 

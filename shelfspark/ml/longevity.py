@@ -1,7 +1,7 @@
 """How long a listed book stays: linear models of the targets that the analysis table prepares."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from shelfspark.defaults import SEED, TEST_SHARE
 from shelfspark.errors import InputError
 from shelfspark.ml.training import arranged
 from shelfspark.operators.joins import lookup_join
+from shelfspark.operators.ranking import most_common, value_counts
 from shelfspark.operators.sampling import stratified_split
 from shelfspark.plans.merged import RECORD_IDS
 from shelfspark.sources.storage import checkpointed
@@ -18,8 +19,8 @@ from shelfspark.sources.storage import checkpointed
 CATEGORIES = ("primary_genre", "list_name", "volume_pub_month", "is_series")
 COUNTS = ("page_count", "description_word_count", "author_total_works", "ol_edition_count")
 
-# Lists and genres multiply with the data. Hashing them needs no vocabulary and fixes the width.
-_HASHED_INPUTS = 1 << 14
+# Lists and genres multiply with the data, so only the most common get a coefficient.
+_VALUES_KEPT = 150
 
 # Penalties against the summed loss. They pull rare genres and lists towards the average.
 _LOGISTIC_L2 = 5.0
@@ -31,41 +32,45 @@ def predict_long_run(
 ) -> DataFrame:
     """For each book with known weeks, the ``probability`` of staying at least ``weeks`` weeks."""
     actual = (F.col("weeks_on_list") >= weeks).cast("int")
-    rows, training, size = _prepare(merged, actual, test_share, seed)
-    model = LogisticRegression(regParam=_LOGISTIC_L2 / size, standardization=False, family="binomial").fit(training)
-    return model.transform(rows).select(
-        *RECORD_IDS,
-        "split",
-        actual.alias("actual"),
-        F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0)).alias("probability"),
-    )
+    rows = _encoded(merged, test_share, seed).withColumn("label", actual)
+    training, size = _training_rows(rows)
+    learner = LogisticRegression(regParam=_LOGISTIC_L2 / size, standardization=False, tol=1e-4)
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    return learner.fit(training).transform(rows).select(*RECORD_IDS, "split", actual.alias("actual"), probability)
 
 
 def predict_weeks_on_list(merged: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """For each book with known weeks, ``predicted_weeks``. Runs are long-tailed, so logs are fitted."""
-    rows, training, size = _prepare(merged, _log_count("weeks_on_list"), test_share, seed)
-    model = LinearRegression(regParam=_LINEAR_L2 / size, standardization=False, solver="l-bfgs").fit(training)
+    rows = _encoded(merged, test_share, seed).withColumn("label", _log_count("weeks_on_list"))
+    training, size = _training_rows(rows)
+    learner = LinearRegression(regParam=_LINEAR_L2 / size, standardization=False, solver="normal")
     predicted = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_weeks")
-    return model.transform(rows).select(*RECORD_IDS, "split", "weeks_on_list", predicted)
+    return learner.fit(training).transform(rows).select(*RECORD_IDS, "split", "weeks_on_list", predicted)
 
 
-def _prepare(merged: DataFrame, target: Column, test_share: float, seed: int) -> tuple[DataFrame, DataFrame, int]:
-    """All rows encoded and split by record, the training rows among them, and their number."""
+def _encoded(merged: DataFrame, test_share: float, seed: int) -> DataFrame:
+    """The books with known weeks, with ``features`` and a ``split`` that keeps a record whole."""
     known = merged.where(F.isnotnull("weeks_on_list"))
     known = checkpointed(known.select(*RECORD_IDS, "weeks_on_list", *CATEGORIES, *COUNTS))
     records = stratified_split(known.select("record_id").distinct(), [], "record_id", test_share, seed=seed)
-    inputs = {
-        **{f"log_{column}": _log_count(column) for column in COUNTS},
-        **{f"lacks_{column}": (F.zeroifnull(column) <= 0).cast("double") for column in COUNTS},
-        **{column: F.coalesce(F.col(column).cast("string"), F.lit("")) for column in CATEGORIES},
-    }
-    hasher = FeatureHasher(numFeatures=_HASHED_INPUTS, inputCols=list(inputs), outputCol="features")
     split = checkpointed(lookup_join(known, records, "record_id", "inner"))
-    rows = hasher.transform(split.withColumns(inputs)).withColumn("label", target)
-    training = rows.where("split = 'train'").select(*RECORD_IDS, "features", "label")
-    if not (size := training.count()):
+
+    common = most_common(value_counts(split.where("split = 'train'"), CATEGORIES), _VALUES_KEPT)
+    vocabulary = sorted(name for (name,) in common.select(F.concat_ws("=", "column_name", "value")).collect())
+    if not vocabulary:
         raise InputError("no book has weeks_on_list to learn from")
-    return rows, arranged(training, size, RECORD_IDS), size
+    names = F.array([F.concat_ws("=", F.lit(column), column) for column in CATEGORIES])
+    numbers = {f"log_{column}": _log_count(column) for column in COUNTS}
+    numbers |= {f"lacks_{column}": F.zeroifnull(column) <= 0 for column in COUNTS}
+    one_hot = CountVectorizerModel.from_vocabulary(vocabulary, "names", "flags")
+    assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
+    return assembler.transform(one_hot.transform(split.withColumns(numbers | {"names": names})))
+
+
+def _training_rows(rows: DataFrame) -> tuple[DataFrame, int]:
+    training = rows.where("split = 'train'").select(*RECORD_IDS, "features", "label")
+    size = training.count()
+    return arranged(training, size, RECORD_IDS), size
 
 
 def _log_count(column: str) -> Column:

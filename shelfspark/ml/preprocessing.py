@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.errors import InputError
-from shelfspark.functions.literals import constant, lookup
+from shelfspark.functions.literals import constant, is_one_of
 from shelfspark.functions.text import slug
 from shelfspark.ml.features import (
     CODE_FEATURES,
@@ -89,12 +89,12 @@ def code_categories(features: DataFrame) -> dict[str, list[str]]:
 
 def group_rare_names(features: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
     """Replace publishers and authors outside the :func:`name_categories` by ``Other``."""
-
-    def grouped(column: str) -> Column:
-        is_kept = F.array_contains(constant(categories[column], "array<string>"), F.col(column))
-        return F.when(is_kept, F.col(column)).otherwise(OTHER)
-
-    return features.withColumns({column: grouped(column) for column in NAME_FEATURES})
+    return features.withColumns(
+        {
+            column: F.when(is_one_of(column, categories[column]), F.col(column)).otherwise(OTHER)
+            for column in NAME_FEATURES
+        }
+    )
 
 
 @dataclass(frozen=True)
@@ -140,14 +140,18 @@ class Preprocessor:
 
     def design_matrix(self, features: DataFrame) -> DataFrame:
         """Replace the features by standardized numbers and the names of the ``indicators`` at 1."""
-        claimed = F.array(*(F.concat(F.lit(f"{column}_"), column) for column in self.categories))
-        one_hot = F.array_intersect(claimed, constant(self.indicator_names, "array<string>"))
-        held = F.array_intersect(constant(list(self.subjects), "array<string>"), SUBJECT_FEATURE)
-        multi_hot = F.transform(held, lambda subject: lookup(self.subjects, subject))
+        one_hot = [
+            F.when(is_one_of(column, values), F.concat(F.lit(f"{column}_"), column))
+            for column, values in self.categories.items()
+        ]
+        subjects = constant(list(self.subjects), "array<string>")
+        names = constant([None, *self.subjects.values()], "array<string>")
+        places = F.transform(SUBJECT_FEATURE, lambda tag: F.array_position(subjects, tag).cast("int"))
+        multi_hot = F.transform(F.sort_array(F.array_distinct(places)), lambda place: F.get(names, place))
         return group_rare_names(features, self.categories).select(
             *(column for column in features.columns if column not in FEATURE_COLUMNS),
             *(self._standardized(feature).alias(feature) for feature in NUMERIC_FEATURES),
-            F.concat(one_hot, multi_hot).alias("indicators"),
+            F.array_compact(F.concat(F.array(one_hot), multi_hot)).alias("indicators"),
         )
 
     def encode(self, features: DataFrame) -> DataFrame:
@@ -160,4 +164,5 @@ class Preprocessor:
     def _standardized(self, feature: str) -> Column:
         if (figures := self.scaling.get(feature)) is None:
             return F.lit(None).cast("double")
-        return (F.coalesce(feature, F.lit(figures["fill"])) - figures["mean"]) / (figures["std"] or 1.0)
+        fill, mean, scale = figures["fill"], figures["mean"], figures["std"] or 1.0
+        return F.expr(f"(coalesce({feature}, {fill!r}D) - {mean!r}D) / {scale!r}D")

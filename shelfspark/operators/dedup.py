@@ -14,18 +14,16 @@ def lowest(integer: Column | str) -> Column:
 
 
 def best_row_per_key(
-    rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str]
 ) -> DataFrame:
     """Keep each key's whole row with the greatest ``precedence``; null loses to any value.
 
     This is an aggregate and not a window, so each task sends one row per key into the shuffle.
-    ``totals`` are further aggregates over all the key's rows.
     """
     columns = rows.columns
-    others = [column for column in columns if column not in keys]
-    best = F.max_by(F.struct(*others), F.struct(*precedence)).alias("best")
-    grouped = rows.groupBy(*keys).agg(best, *(total.alias(name) for name, total in totals.items()))
-    return grouped.select(*keys, "best.*", *totals).select(*columns, *totals)
+    others = F.struct([column for column in columns if column not in keys])
+    grouped = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*precedence)).alias("best"))
+    return grouped.selectExpr(*(name if name in keys else f"best.{name}" for name in columns))
 
 
 def require_unique(rows: DataFrame, key: str, table: str) -> None:

@@ -26,8 +26,8 @@ def top_k_per_group(
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the values of several columns in one pass: ``column_name, value, row_count``."""
-    as_text = rows.select([F.col(column).cast("string") for column in columns])
-    values = as_text.unpivot([], list(columns), "column_name", "value")
+    as_text = rows.selectExpr(*(f"string({column}) AS {column}" for column in columns))
+    values = as_text.unpivot([], None, "column_name", "value")
     return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
@@ -51,7 +51,7 @@ def bucket_offsets(rows: DataFrame, groups: Sequence[str], measures: Sequence[st
     return sums.select(
         *groups,
         "bucket",
-        *(F.coalesce(F.sum(name).over(lower), F.lit(0)).alias(f"{name}_offset") for name in measures),
+        *(F.zeroifnull(F.sum(name).over(lower)).alias(f"{name}_offset") for name in measures),
         *(F.sum(name).over(whole).alias(f"{name}_total") for name in measures),
     )
 
@@ -73,7 +73,7 @@ def running_totals(
     keys = [*groups, "bucket"]
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = {
-        f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) + F.col(f"{name}_offset")
+        f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) + F.col(f"{name}_offset")
         for name in measures
     }
     return (

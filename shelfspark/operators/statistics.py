@@ -27,9 +27,9 @@ _WHISKER_REACH = 1.5
 
 def tally(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """Count each ``value`` of numeric columns, null included, per group and ``feature``."""
-    doubles = rows.select(*groups, *(F.col(column).cast("double") for column in columns))
-    values = doubles.unpivot(list(groups), list(columns), "feature", "value")
-    return values.groupBy(*groups, "feature", "value").agg(F.count("*").alias("occurrences"))
+    doubles = rows.selectExpr(*groups, *(f"double({column}) AS {column}" for column in columns))
+    values = doubles.unpivot(list(groups), None, "feature", "value")
+    return values.groupBy(*groups, "feature", "value").agg(F.expr("count(*) AS occurrences"))
 
 
 def describe_tally(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -39,36 +39,34 @@ def describe_tally(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     interpolated linearly.
     """
     keys = [*groups, "feature"]
-    value, n, total = F.col("value"), F.col("n"), F.col("n_total")
     weighted = counts.selectExpr(
         "*", "if(value IS NULL, 0, occurrences) AS n", "value * occurrences AS amount"
     )
-    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD)
-    placed = running_totals(weighted, keys, ["value"], F.coalesce(bucket, F.lit(0)), ["n", "amount"])
+    bucket = F.expr(f"zeroifnull(floor(sign(value) * log1p(abs(value)) * {_BUCKETS_PER_E_FOLD}))")
+    placed = running_totals(weighted, keys, ["value"], bucket, ["n", "amount"])
 
-    mean = F.try_divide("amount_total", total)
+    mean = "try_divide(amount_total, n_total)"
     # A constant must come out as itself with no spread, which sums of doubles do not promise.
-    is_constant = F.min(value) == F.max(value)
-    squares = F.when(is_constant, 0.0).otherwise(F.sum(n * F.pow(value - mean, 2)))
-    return placed.groupBy(*keys).agg(
-        F.sum(n).alias("value_count"),
-        F.sum(F.col("occurrences") - n).alias("missing_count"),
-        F.sum(F.when(value == 0, n).otherwise(0)).alias("zero_count"),
-        F.when(is_constant, F.min(value)).otherwise(F.max(mean)).alias("mean"),
-        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std"),
-        F.min(value).alias("min_value"),
-        *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
-        F.max(value).alias("max_value"),
-    )
-
-
-def _quantile(share: float) -> Column:
-    position = (F.col("n_total") - 1) * share
-    below, above = (
-        F.max(F.when(F.col("n_before") <= index, F.col("value")))
-        for index in (F.floor(position), F.ceil(position))
-    )
-    return below + (above - below) * F.max(position % 1)
+    is_constant = "min(value) = max(value)"
+    squares = f"if({is_constant}, 0, sum(n * pow(value - {mean}, 2)))"
+    figures = [
+        "sum(n) AS value_count",
+        "sum(occurrences - n) AS missing_count",
+        "sum(if(value = 0, n, 0)) AS zero_count",
+        f"if({is_constant}, min(value), max({mean})) AS mean",
+        f"sqrt(try_divide({squares}, sum(n) - 1)) AS std",
+        "min(value) AS min_value",
+        *(f"{_quantile(share)} AS {name}" for name, share in QUARTILES.items()),
+        "max(value) AS max_value",
+    ]
+    return placed.groupBy(keys).agg(*map(F.expr, figures))
+
+
+def _quantile(share: float) -> str:
+    position = f"((n_total - 1) * {share}D)"
+    below = f"max(value) FILTER (WHERE n_before <= floor({position}))"
+    above = f"max(value) FILTER (WHERE n_before <= ceil({position}))"
+    return f"{below} + ({above} - {below}) * max({position} % 1)"
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -148,9 +146,8 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
         ],
         "array<struct<pair:int,a:int,b:int>>",
     )
-    values = F.array(*(F.col(column).cast("double") for column in columns))
     observed = (
-        rows.select(values.alias("values"))
+        rows.selectExpr(f"CAST(array({', '.join(columns)}) AS array<double>) AS values")
         .select("values", F.inline(numbered))
         .selectExpr("pair", "values[a] AS x", "values[b] AS y")
         .where("x IS NOT NULL AND y IS NOT NULL")

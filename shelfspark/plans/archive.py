@@ -27,27 +27,24 @@ def identify_books(entries: DataFrame) -> DataFrame:
     return cleaned.select(book_id.alias("book_id"), "*")
 
 
-def best_entry_per_list(identified: DataFrame) -> DataFrame:
-    """Each book's best entry on each list. Applying this to its own results merges them."""
-    return best_row_per_key(identified, ["book_id", "list_name"], longest_run())
+def books_of(identified: DataFrame) -> DataFrame:
+    """Each book's entry with the longest run, and ``num_lists_appeared``.
 
-
-def books_of(per_list: DataFrame) -> DataFrame:
-    """Reduce :func:`best_entry_per_list` to one row per book, counting its lists."""
-    return best_row_per_key(per_list, ["book_id"], longest_run(), num_lists_appeared=F.count("list_name"))
+    The lists are counted apart from the wide rows, and not at all if nobody reads the count.
+    """
+    lists = identified.groupBy("book_id").agg(F.count_distinct("list_name").alias("num_lists_appeared"))
+    return best_row_per_key(identified, ["book_id"], longest_run()).join(lists, "book_id", "left")
 
 
 def unique_books(entries: DataFrame) -> DataFrame:
-    """One row per book: its entry with the longest run, and the number of lists it was on."""
-    books = books_of(best_entry_per_list(identify_books(entries)))
-    return books.withColumn("primary_isbn10", isbn.repaired_isbn10("primary_isbn10"))
+    """One row per book, with all columns of its entry."""
+    return books_of(identify_books(entries)).withColumn("primary_isbn10", isbn.repaired_isbn10("primary_isbn10"))
 
 
-def book_identities(entries: DataFrame) -> DataFrame:
-    """Just id, ISBN, title and author of :func:`unique_books`, for one narrow shuffle."""
-    narrow = entries.select("entry_id", "weeks_on_list", "primary_isbn13", "title", "author")
-    books = best_row_per_key(identify_books(narrow), ["book_id"], longest_run())
-    return books.drop("entry_id", "weeks_on_list")
+def narrow_books(entries: DataFrame, *columns: str) -> DataFrame:
+    """One row per book, carrying only what names the book and some more ``columns`` of its entry."""
+    needed = ("entry_id", "primary_isbn13", "title", "author", "list_name", "weeks_on_list")
+    return books_of(identify_books(entries.select(*needed, *columns)))
 
 
 def cleaned_isbns(entries: DataFrame) -> DataFrame:
@@ -134,7 +131,11 @@ def merge_actions(archive: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def kept_entries(archive: DataFrame, actions: DataFrame) -> DataFrame:
-    """The archived entries of the lists that :func:`merge_actions` does not replace."""
-    replaced = actions.where("action = 'replaced'").select(*LIST_KEY)
+def replaced_lists(actions: DataFrame) -> DataFrame:
+    """The keys of the lists that :func:`merge_actions` replaces."""
+    return actions.where("action = 'replaced'").select(*LIST_KEY)
+
+
+def kept_entries(archive: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The archived entries outside the :func:`replaced_lists`."""
     return lookup_join(archive, replaced, LIST_KEY, "left_anti").select(archive.columns)

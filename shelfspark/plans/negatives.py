@@ -9,7 +9,7 @@ from shelfspark.defaults import SEED
 from shelfspark.functions.isbn import digits
 from shelfspark.functions.literals import literal_rows
 from shelfspark.operators.sampling import quota_sample
-from shelfspark.plans.screening import extract_candidates
+from shelfspark.plans.screening import fetch_candidates
 
 # Negatives wanted per publication year. They follow the years of the listed books, so that the
 # year alone does not tell the classes apart.
@@ -81,5 +81,4 @@ def draw(
     pool = accepted.join(held.select("primary_isbn13").distinct(), "primary_isbn13", "left_anti")
     drawn = quota_sample(pool.select("candidate_id", "publish_year"), "publish_year", "candidate_id", quotas, seed)
     numbered = drawn.select("candidate_id", (F.col("last_draw") + F.col("draw_no")).cast("int").alias("draw_no"))
-    candidates = extract_candidates(search_docs)
-    return candidates.join(numbered, "candidate_id").select("draw_no", *candidates.columns)
+    return fetch_candidates(numbered, search_docs)

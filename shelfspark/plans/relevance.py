@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.isbn import catalog_isbn
-from shelfspark.functions.lists import or_empty
 from shelfspark.functions.text import fold_accents
 from shelfspark.operators.joins import lookup_join
 from shelfspark.plans.volumes import extract_volumes, volume_isbns
+from shelfspark.sources.storage import checkpointed
 
 # Points of relevance, out of 100, that each liberty costs.
 NOTE_DROPPED = 5
+ARTICLE_DROPPED = 5
 SUBTITLE_DROPPED = 15
 CO_AUTHOR = 3
 INITIAL_ONLY = 8
@@ -29,6 +30,7 @@ _MIN_LENGTH_FOR_TYPO = 8
 
 _NOTE = r"\([^()]*\)|\[[^\[\]]*\]"
 _SUBTITLE = r"(?sU)(?::|\s[-–—]\s).*"
+_ARTICLE = r"(?U)^\W*(?:the|an?)\s"
 _NAME_SEPARATOR = r"(?U)\s(?:and|with|&)\s|;"
 
 
@@ -41,95 +43,93 @@ def search_by_title(books: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     known_isbns = catalog.select(F.explode(volume_isbns()).alias("isbn_key")).distinct()
     keyed = books.select("book_id", "title", "author", catalog_isbn("primary_isbn13").alias("isbn_key"))
-    wanted = lookup_join(keyed, known_isbns, "isbn_key", "left_anti").drop("isbn_key")
+    wanted = checkpointed(lookup_join(keyed, known_isbns, "isbn_key", "left_anti").drop("isbn_key"))
+    questions = checkpointed(_book_spellings(wanted))
+    answers = _best_volume_per_variant(_volume_spellings(catalog), questions)
 
-    offer = F.struct(
-        (F.col("penalty") + F.col("hit.penalty")).alias("penalty"), "hit.hit_rank", "hit.volume_id"
-    )
+    penalty = (F.col("penalty") + F.col("hit.penalty")).alias("penalty")
     best = (
-        lookup_join(_book_variants(wanted), _best_volume_per_variant(catalog), "variant")
-        .groupBy("book_id", "title", "author")
-        .agg(F.min(F.when(F.isnotnull("hit"), offer)).alias("best"))
-        .select("book_id", "title", "author", "best.volume_id", "best.penalty")
+        lookup_join(_variants(questions), answers, ["anchor", "variant"], "inner")
+        .groupBy("book_id")
+        .agg(F.min(F.struct(penalty, "hit.hit_rank", "hit.volume_id")).alias("best"))
+        .selectExpr("book_id", "best.volume_id", "(100 - best.penalty) / 100 AS relevance")
     )
     details = extract_volumes(catalog).select("volume_id", "volume_title", "volume_authors")
-    return lookup_join(best, details, "volume_id").select(
-        "book_id",
-        "title",
-        "author",
-        *details.columns,
-        ((100 - F.col("penalty")) / 100).alias("relevance"),
-    )
+    found = lookup_join(best, details, "volume_id")
+    return wanted.join(found, "book_id", "left").select(*wanted.columns, *details.columns, "relevance")
 
 
-def _book_variants(books: DataFrame) -> DataFrame:
-    folded = books.select("*", _fold("title").alias("folded_title"), _fold("author").alias("credits"))
-    named = folded.withColumns({"titles": _title_forms("folded_title"), "names": _name_forms("credits")})
+def _book_spellings(books: DataFrame) -> DataFrame:
+    folded = books.select("book_id", _fold("title").alias("title"), _fold("author").alias("credits"))
+    named = folded.select("book_id", _title_forms().alias("titles"), _name_forms().alias("names"))
     anonymous = F.array(_form(F.lit(""), AUTHOR_UNKNOWN))
-    names = F.when(F.size("names") > 0, F.col("names")).otherwise(anonymous)
-    return _variants(named.withColumn("names", names), books.columns)
-
-
-def _best_volume_per_variant(catalog: DataFrame) -> DataFrame:
-    spellings = catalog.groupBy(
-        "volume_info.title",
-        "volume_info.subtitle",
-        F.array_join(or_empty("volume_info.authors"), ";").alias("credits"),
-    ).agg(F.min(F.struct("hit_rank", "volume_id")).alias("first"))
-    folded = spellings.select("first.*", *(_fold(name).alias(name) for name in ("title", "subtitle", "credits")))
-    with_subtitle = _form(_letters(F.concat("title", "subtitle")), 0)
+    return _spellings(named.withColumn("names", F.when(F.size("names") == 0, anonymous).otherwise(F.col("names"))))
+
+
+def _volume_spellings(catalog: DataFrame) -> DataFrame:
+    credits = F.array_join("volume_info.authors", ";").alias("credits")
+    distinct = catalog.groupBy("volume_info.title", "volume_info.subtitle", credits).agg(
+        F.min(F.struct("hit_rank", "volume_id")).alias("first")
+    )
+    folded = distinct.select("first.*", *(_fold(text).alias(text) for text in ("title", "subtitle", "credits")))
+    with_subtitle = F.when(F.col("subtitle") != "", _form(_letters(F.concat("title", "subtitle")), 0))
     named = folded.select(
         "hit_rank",
         "volume_id",
-        F.array_append(_title_forms("title"), with_subtitle).alias("titles"),
-        F.array_append(_name_forms("credits"), _form(F.lit(""), 0)).alias("names"),
-    ).withColumn("first_author", F.xxhash64(F.get("names", 0)["text"]))
-    return (
-        _variants(named, ["hit_rank", "volume_id", "first_author"])
-        .groupBy("variant", "has_name")
-        .agg(
-            F.min(F.struct("penalty", "hit_rank", "volume_id")).alias("hit"),
-            (F.min("first_author") == F.max("first_author")).alias("one_author"),
-        )
-        .where("has_name OR one_author")
-        .select("variant", "hit")
+        F.array_append(_title_forms(), with_subtitle).alias("titles"),
+        F.array_append(_name_forms(), _form(F.lit(""), 0)).alias("names"),
     )
+    return _spellings(named.withColumn("first_author", F.xxhash64(F.get("names.text", 0))))
 
 
-def _variants(named: DataFrame, kept: list[str]) -> DataFrame:
-    """Combine each row's ``titles`` and ``names``; a row without a title gets a null variant.
+def _spellings(named: DataFrame) -> DataFrame:
+    """Combine each row's ``titles`` and ``names`` into an exact ``anchor`` and a ``text``.
 
-    Either may lack a letter, but not both, which keeps a row's variants linear in its length.
+    A typo is forgiven in the text only. Titles and names take both roles in turn, so either may
+    have one but not both, which keeps the variants of a row linear in its length.
     """
+    kept = named.drop("titles", "names").columns
     combined = (
-        named.select(*kept, "names", F.explode_outer("titles").alias("title_form"))
-        .select(*kept, "title_form", F.explode_outer("names").alias("name_form"))
+        named.withColumn("t", F.explode_outer("titles"))
+        .where("t.text <> ''")
+        .withColumn("n", F.explode_outer("names"))
     )
-    title, name = F.col("title_form.text"), F.col("name_form.text")
-    penalty = F.col("title_form.penalty") + F.col("name_form.penalty")
-    whole = F.when(title != "", F.concat(title, F.lit("|"), name))
-
-    def may_lack(position: Column) -> Column:
-        part = F.when(position <= F.length(title), title).otherwise(name)
-        is_letter = ~F.lit("0123456789|").contains(F.substring(whole, position, 1))
-        return is_letter & (F.length(part) >= _MIN_LENGTH_FOR_TYPO)
-
-    forgiving = F.col("title_form.typos") & F.col("name_form.typos")
-    gaps = F.when(forgiving, F.filter(F.sequence(F.lit(1), F.length(whole)), may_lack))
-    positioned = combined.select(
-        *kept,
-        (name != "").alias("has_name"),
-        whole.alias("whole"),
-        penalty.alias("penalty"),
-        F.explode(F.array_prepend(or_empty(gaps), 0)).alias("gap"),
+    roles = """inline(array(
+        struct(xxhash64('title', t.text) AS anchor, n.text AS text, true AS always),
+        struct(xxhash64('name', n.text) AS anchor, t.text AS text, false AS always)))"""
+    cast = combined.selectExpr(*kept, "t.penalty + n.penalty AS penalty", "t.typos AND n.typos AS typos", roles)
+    return cast.where("always OR typos").drop("always")
+
+
+def _variants(spellings: DataFrame) -> DataFrame:
+    """Each text as it is and, where typos are forgiven, without each one of its letters."""
+    text, gap = F.col("text"), F.col("gap")
+    forgiven = F.col("typos") & (F.length(text) >= _MIN_LENGTH_FOR_TYPO)
+    gaps = F.sequence(F.lit(0), F.when(forgiven, F.length(text)).otherwise(0))
+    return (
+        spellings.withColumn("gap", F.explode(gaps))
+        # "Book 1" is no misspelling of "Book 2".
+        .where((gap == 0) | ~F.substring(text, gap, 1).between("0", "9"))
+        .withColumns(
+            {
+                "variant": F.xxhash64(F.when(gap == 0, text).otherwise(F.overlay(text, F.lit(""), gap, 1))),
+                "penalty": F.col("penalty") + F.when(gap == 0, 0).otherwise(LETTER_DROPPED),
+            }
+        )
     )
-    intact = F.col("gap") == 0
-    variant = F.when(intact, F.col("whole")).otherwise(F.overlay("whole", F.lit(""), "gap", 1))
-    return positioned.select(
-        *kept,
-        "has_name",
-        F.unhex(F.md5(variant)).alias("variant"),
-        (F.col("penalty") + F.when(intact, 0).otherwise(LETTER_DROPPED)).alias("penalty"),
+
+
+def _best_volume_per_variant(volumes: DataFrame, questions: DataFrame) -> DataFrame:
+    """Only volumes that share an anchor with some book are worth spelling out."""
+    asked = lookup_join(volumes, questions.select("anchor").distinct(), "anchor", "left_semi")
+    return (
+        _variants(asked)
+        .groupBy("anchor", "variant")
+        .agg(
+            F.min(F.struct("penalty", "hit_rank", "volume_id")).alias("hit"),
+            F.expr("every(text <> '') OR min(first_author) = max(first_author) AS is_certain"),
+        )
+        .where("is_certain")
     )
 
 
@@ -137,18 +137,21 @@ def _form(text: Column, penalty: Column | int, typos: bool = False) -> Column:
     return F.struct(text.alias("text"), F.lit(penalty).alias("penalty"), F.lit(typos).alias("typos"))
 
 
-def _title_forms(title: str) -> Column:
+def _title_forms() -> Column:
     """The title as given, without notes in brackets, and without subtitle and article."""
-    plain = F.regexp_replace(title, _NOTE, " ")
-    main = F.regexp_replace(F.regexp_replace(plain, _SUBTITLE, ""), r"(?U)^\W*(the|an?)\s", "")
+    has_note = F.col("title").rlike(_NOTE)
+    plain = F.regexp_replace("title", _NOTE, " ")
+    main = F.regexp_replace(plain, f"{_SUBTITLE}|{_ARTICLE}", "")
+    plain_penalty = F.when(has_note, NOTE_DROPPED).otherwise(0)
+    shortening = F.when(plain.rlike(_SUBTITLE), SUBTITLE_DROPPED).otherwise(ARTICLE_DROPPED)
     return F.array(
-        _form(_letters(title), 0),
-        _form(_letters(plain), F.when(F.col(title) == plain, 0).otherwise(NOTE_DROPPED), typos=True),
-        _form(_letters(main), F.when(plain.rlike(_SUBTITLE), SUBTITLE_DROPPED).otherwise(NOTE_DROPPED)),
+        F.when(has_note, _form(_letters("title"), 0)),
+        _form(_letters(plain), plain_penalty, typos=True),
+        F.when(main != plain, _form(_letters(main), plain_penalty + shortening)),
     )
 
 
-def _name_forms(credits: str) -> Column:
+def _name_forms() -> Column:
     """Each credited person by full name and by initial and surname; ``Doe, Jo`` is ``Jo Doe``."""
 
     def forms(person: Column, index: Column) -> Column:
@@ -157,7 +160,7 @@ def _name_forms(credits: str) -> Column:
         penalty = F.when(index == 0, 0).otherwise(CO_AUTHOR)
         return F.array(_form(_letters(in_order), penalty, typos=True), _form(_letters(short), penalty + INITIAL_ONLY))
 
-    people = F.filter(F.split(credits, _NAME_SEPARATOR), lambda person: _letters(person) != "")
+    people = F.filter(F.split("credits", _NAME_SEPARATOR), lambda person: _letters(person) != "")
     return F.flatten(F.transform(people, forms))
 
 

@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.isbn import strict_isbn, strict_isbns
-from shelfspark.functions.lists import or_empty
 from shelfspark.functions.literals import constant
 from shelfspark.functions.text import contains_any, normalize
 from shelfspark.operators.joins import lookup_join
 from shelfspark.plans.library import SUBJECTS_KEPT
-from shelfspark.sources.readers import require_columns
 
 # Why a book is rejected, in the order in which the reasons apply.
 REASONS = (
@@ -28,17 +26,16 @@ REPEAT = "repeat"
 ACCEPTED = "accepted"
 
 # Phrases travel inside the plan up to this number; beyond it they are joined like other keys.
-MAX_INLINE_PHRASES = 2_000
+MAX_INLINE_PHRASES = 250
 
+_ISBNS = ("primary_isbn13", "primary_isbn10")
 _TEXTS = ("title", "author")
 
 
-def listed_isbns(listed: DataFrame, columns: tuple[str, ...] = ("primary_isbn13", "primary_isbn10")) -> DataFrame:
+def listed_isbns(listed: DataFrame, columns: tuple[str, ...] = _ISBNS) -> DataFrame:
     """The distinct valid ``isbn13`` in some columns of the listed books."""
-    require_columns(listed, ["primary_isbn13"], "blocklist")
-    spellings = listed.select(*(column for column in columns if column in listed.columns)).distinct()
-    valid = F.array_compact(F.array(*map(strict_isbn, spellings.columns)))
-    return spellings.select(F.explode(valid).alias("isbn13")).distinct()
+    spellings = listed.select(*columns).distinct()
+    return spellings.select(F.explode(strict_isbns(F.array(*columns))).alias("isbn13")).distinct()
 
 
 def key_sets(listed: DataFrame) -> DataFrame:
@@ -46,10 +43,8 @@ def key_sets(listed: DataFrame) -> DataFrame:
 
     A book is listed week after week, so its spellings are made distinct before being normalized.
     """
-    require_columns(listed, ["primary_isbn13"], "blocklist")
-    isbns = [column for column in ("primary_isbn13", "primary_isbn10") if column in listed.columns]
-    spellings = listed.select(*isbns, *_TEXTS).distinct()
-    keyed = _normalized(spellings).withColumn("isbns", strict_isbns(F.array(*isbns)))
+    spellings = listed.select(*_ISBNS, *_TEXTS).distinct()
+    keyed = _normalized(spellings).withColumn("isbns", strict_isbns(F.array(*_ISBNS)))
     return keyed.select(F.inline(_listing_keys())).distinct()
 
 
@@ -99,7 +94,7 @@ class Screen:
         order = constant(REASONS, "array<string>")
         prior = F.lit(None).cast("string") if prior is None else prior
         by_phrase = [
-            F.when(contains_any(F.col(f"{text}_key"), phrases), f"{text}_phrase")
+            F.when(contains_any(f"{text}_key", phrases), f"{text}_phrase")
             for text, phrases in self.inline_phrases.items()
         ]
         keys = F.concat(_listing_keys(), *self._substring_keys())
@@ -153,24 +148,31 @@ def _ineligibility() -> Column:
 
 def extract_candidates(search_docs: DataFrame) -> DataFrame:
     """The English documents that have a year and a valid ISBN, shaped like training rows."""
-    return (
-        _with_book_fields(search_docs)
-        .where(_ineligibility().isNull())
-        .select(
-            "candidate_id",
-            "primary_isbn13",
-            "title",
-            "author",
-            F.get("publishers", 0).alias("publisher"),
-            "publish_year",
-            F.col("number_of_pages_median").alias("page_count"),
-            F.col("edition_count").alias("ol_edition_count"),
-            F.slice(or_empty("subjects"), 1, SUBJECTS_KEPT).alias("ol_subjects"),
-            F.col("ebook_access").alias("ol_ebook_access"),
-            F.col("languages").alias("ol_languages"),
-            F.col("publish_year").alias("ol_first_publish_year"),
-            F.lit(0).alias("is_bestseller"),
-        )
+    return _as_negatives(_with_book_fields(search_docs).where(_ineligibility().isNull()))
+
+
+def fetch_candidates(chosen: DataFrame, search_docs: DataFrame) -> DataFrame:
+    """Give some distinct, eligible ``candidate_id`` the columns of :func:`extract_candidates`."""
+    documents = _with_book_fields(search_docs.join(chosen, "candidate_id"))
+    return _as_negatives(documents, *chosen.drop("candidate_id").columns)
+
+
+def _as_negatives(documents: DataFrame, *kept: str) -> DataFrame:
+    return documents.selectExpr(
+        *kept,
+        "candidate_id",
+        "primary_isbn13",
+        "title",
+        "author",
+        "get(publishers, 0) AS publisher",
+        "publish_year",
+        "number_of_pages_median AS page_count",
+        "edition_count AS ol_edition_count",
+        f"coalesce(slice(subjects, 1, {SUBJECTS_KEPT}), array()) AS ol_subjects",
+        "ebook_access AS ol_ebook_access",
+        "languages AS ol_languages",
+        "publish_year AS ol_first_publish_year",
+        "0 AS is_bestseller",
     )
 
 

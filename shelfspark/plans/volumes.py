@@ -148,15 +148,17 @@ def fresh_records(books: DataFrame, catalog: DataFrame) -> DataFrame:
     return records.select("book_id", "source", *VOLUME_RECORDS.data_columns)
 
 
-def enrich(triaged: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One volume record per triaged book; ``source`` is ``cache``, ``catalog`` or ``not_found``."""
+def enrich(books: DataFrame, cache: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One volume record per unique book; ``source`` is ``cache``, ``catalog`` or ``not_found``."""
     reuse = F.col("action") == "reuse"
     reused = (
-        triaged.where(reuse)
+        triage(books, cache)
+        .where(reuse)
         .select("book_id", F.lit("cache").alias("source"), "saved.*")
         .withColumns({column: decode_list_text(column) for column in _LIST_COLUMNS})
     )
-    fresh = fresh_records(triaged.where(~reuse), catalog)
+    stale = triage(books, cache.select("cache_key", "match_method", "page_count")).where(~reuse)
+    fresh = fresh_records(stale, catalog)
     return reused.select(fresh.columns).unionByName(fresh)
 
 

@@ -4,3 +4,22 @@ A data folder holds each table as ``<name>.parquet``. A query that runs a job gi
 folder under ``spark.checkpoint.dir`` and returns the job's main table from there. The ``_sql``
 modules state the same results in DuckDB SQL, for the tests to compare with.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_AREAS = ("lists", "enrichment", "negatives", "analysis", "modeling", "scoring", "streams")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries, by the names of their functions."""
+    modules = [import_module(f"{__name__}.{area}") for area in _AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

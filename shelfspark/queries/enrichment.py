@@ -5,8 +5,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.jobs import enrichment as jobs
-from shelfspark.jobs.end_to_end import load_library
-from shelfspark.jobs.lists import build_unique_books
+from shelfspark.jobs.inputs import load_library
 from shelfspark.plans import archive, library, relevance, volumes
 from shelfspark.schemas import (
     CATALOG_VOLUMES,
@@ -24,7 +23,7 @@ from shelfspark.sources.storage import new_folder
 
 
 def _books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.book_identities(load(spark, data_dir, LIST_ENTRIES))
+    return archive.narrow_books(load(spark, data_dir, LIST_ENTRIES))
 
 
 def _triaged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +63,8 @@ def reconcile_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_from_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed book that has a volume, from a trusted saved record or a fresh match."""
     output = new_folder(spark, "enrich-from-volumes")
-    books = join(output, "unique_books")
-    build_unique_books(spark, table_path(data_dir, LIST_ENTRIES), books)
-    jobs.enrich_from_volumes(
-        spark, books, table_path(data_dir, CATALOG_VOLUMES), output, table_path(data_dir, VOLUME_RECORDS)
-    )
+    entries, catalog = table_path(data_dir, LIST_ENTRIES), table_path(data_dir, CATALOG_VOLUMES)
+    jobs.enrich_from_volumes(spark, entries, catalog, output, table_path(data_dir, VOLUME_RECORDS))
     return spark.read.parquet(join(output, "enriched"))
 
 

@@ -14,6 +14,7 @@ from shelfspark.ml.training import Experiment, TrainingSet
 from shelfspark.operators.ranking import value_counts
 from shelfspark.operators.sampling import stratified_split
 from shelfspark.queries.analysis import build_merged_features
+from shelfspark.queries.serving import serving_folder
 from shelfspark.schemas import LABELED_BOOKS
 from shelfspark.sources.readers import load, read_table, table_path
 from shelfspark.sources.storage import checkpointed, new_folder
@@ -72,8 +73,11 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All labeled books scored by the boosted trees that serve predictions."""
-    return _trained_predictions(spark, data_dir, learners.GRADIENT_BOOSTING)
+    """All labeled books scored by newly boosted trees, which are saved to serve predictions."""
+    experiment = Experiment.of(load(spark, data_dir, LABELED_BOOKS))
+    model = experiment.training_set().fit(learners.GRADIENT_BOOSTING)
+    model.save(spark, serving_folder(spark, data_dir))
+    return experiment.predictions(model).drop("fold")
 
 
 def train_weighted_boosting(spark: SparkSession, data_dir: str) -> DataFrame:

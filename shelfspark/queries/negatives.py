@@ -5,7 +5,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.jobs import negatives as jobs
-from shelfspark.jobs.end_to_end import load_screen
+from shelfspark.jobs.inputs import load_screen, read_listed_books
 from shelfspark.plans import screening, search_catalog
 from shelfspark.schemas import LABELED_BOOKS, LIST_ENTRIES, SCREEN_PHRASES, SEARCH_DOCS
 from shelfspark.sources.readers import load, table_path
@@ -14,7 +14,7 @@ from shelfspark.sources.storage import checkpointed, new_folder
 
 def blocklist_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ISBNs, authors and titles with author that keep listed books out of the negatives."""
-    return screening.key_sets(spark.read.parquet(table_path(data_dir, LIST_ENTRIES)))
+    return screening.key_sets(read_listed_books(spark, table_path(data_dir, LIST_ENTRIES)))
 
 
 def extract_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Queries that validate and score new books."""
 
-from hashlib import sha256
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +8,16 @@ from pyspark.sql import functions as F
 from shelfspark.jobs import end_to_end
 from shelfspark.jobs import modeling as jobs
 from shelfspark.ml.features import derive_features
-from shelfspark.ml.learners import GRADIENT_BOOSTING
 from shelfspark.ml.model import BookModel
 from shelfspark.ml.preprocessing import Preprocessor
-from shelfspark.ml.training import Experiment
 from shelfspark.plans import submissions
 from shelfspark.plans.screening import extract_candidates
+from shelfspark.queries.serving import serving_model
 from shelfspark.schemas import LABELED_BOOKS, PREDICTION_LOG, SEARCH_DOCS, SUBMISSIONS
 from shelfspark.sources import storage
 from shelfspark.sources.readers import load, read_or_empty, table_path
 
 
-def serving_model(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the saved boosted model for a data folder, trained on first use.
-
-    Scoring queries of one Spark application share this model for as long as the training table
-    is unchanged, so that they all give a book the same answer.
-    """
-    training_data = storage.fingerprint(spark, table_path(data_dir, LABELED_BOOKS))
-    version = sha256(f"{spark.sparkContext.applicationId} {training_data}".encode()).hexdigest()
-    folder = join(storage.shared_folder(spark), f"serving-model-{version}")
-    if not BookModel.is_saved(spark, folder):
-        experiment = Experiment.of(load(spark, data_dir, LABELED_BOOKS))
-        experiment.training_set().fit(GRADIENT_BOOSTING).save(spark, folder)
-    return folder
-
-
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submission with the errors in its numbers; valid and invalid ones are written apart."""
     output = storage.new_folder(spark, "validate-submissions")
@@ -70,7 +53,7 @@ def score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten latest entries of the prediction log, worded for readers."""
-    return jobs.read_recent_predictions(spark, _written_log(spark, data_dir))
+    return jobs.recent_predictions(spark, _written_log(spark, data_dir))
 
 
 def score_catalog_batch(spark: SparkSession, data_dir: str) -> DataFrame:

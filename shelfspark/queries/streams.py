@@ -4,8 +4,8 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.jobs.end_to_end import load_library, load_screen
-from shelfspark.queries.scoring import serving_model
+from shelfspark.jobs.inputs import load_library, load_screen
+from shelfspark.queries.serving import serving_model
 from shelfspark.schemas import (
     LIST_ENTRIES,
     PREDICTION_LOG,

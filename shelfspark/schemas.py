@@ -69,11 +69,6 @@ BLOCKLIST = Layout(
     },
 )
 
-LISTED_BOOKS = Layout(
-    "listed_books",
-    {"primary_isbn13": "string", "primary_isbn10": "string", "title": "string", "author": "string"},
-)
-
 CATALOG_VOLUMES = Layout(
     "catalog_volumes",
     {

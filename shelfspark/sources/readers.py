@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shelfspark.errors import InputError
 from shelfspark.functions.lists import decode_list_text, encode_list_text
 from shelfspark.functions.numbers import coerce_double, coerce_flag, coerce_integer
-from shelfspark.schemas import LABELED_BOOKS, LISTED_BOOKS, Layout
+from shelfspark.schemas import Layout
 from shelfspark.sources import storage
 
 # RFC 4180: a header, doubled quotes, and line breaks allowed inside quoted cells.
@@ -107,14 +107,15 @@ def conform(rows: DataFrame, layout: Layout, optional: Collection[str] = ()) ->
     """
     if layout.row_id and layout.row_id not in rows.columns:
         rows = number_rows(rows, layout.row_id)
-    require_columns(rows, [column for column in layout.types if column not in optional], layout.name)
     stored = dict(rows.dtypes)
-    return rows.select(
-        [
-            column if stored.get(column) == kind else _convert(column, stored.get(column), kind).alias(column)
-            for column, kind in layout.types.items()
-        ]
-    )
+    if missing := [name for name in layout.types if name not in stored and name not in optional]:
+        raise InputError(f"{layout.name} lacks required columns: {', '.join(missing)}")
+    converted = {
+        column: _convert(column, stored.get(column), kind)
+        for column, kind in layout.types.items()
+        if stored.get(column) != kind
+    }
+    return rows.withColumns(converted).select(*layout.types)
 
 
 def _convert(column: str, stored: str | None, wanted: str) -> Column:
@@ -144,28 +145,3 @@ def number_rows(stored_rows: DataFrame, column: str, after: int | None = None) -
     The rows must come straight from files: then a task that is run again repeats its ids.
     """
     return stored_rows.withColumn(column, F.monotonically_increasing_id() + ((after or 0) + 1))
-
-
-def require_columns(rows: DataFrame, columns: Collection[str], table: str) -> None:
-    """Stop if the rows lack one of the columns."""
-    present = set(rows.columns)
-    if missing := [column for column in columns if column not in present]:
-        raise InputError(f"{table} lacks required columns: {', '.join(missing)}")
-
-
-def read_listed_books(spark: SparkSession, location: str) -> DataFrame:
-    """Read the books to keep out of the negatives, from a blocklist or from the list archive."""
-    renames = {"list_title": "title", "list_author": "author"}
-    either = Layout("blocklist", LISTED_BOOKS.types | dict.fromkeys(renames, "string"))
-    books = read_table(spark, location, either, optional=either.types.keys() - {"primary_isbn13"})
-    return books.withColumns({new: F.coalesce(new, old) for old, new in renames.items()}).drop(*renames)
-
-
-def read_labeled_books(spark: SparkSession, location: str) -> DataFrame:
-    """Read the training table, and stop unless every label is 0 or 1."""
-    books = read_table(spark, location, LABELED_BOOKS)
-    unlabeled = books.where("is_bestseller IS NULL OR is_bestseller NOT IN (0, 1)")
-    count, example = unlabeled.agg(F.count("*"), F.min("row_id")).first()
-    if count:
-        raise InputError(f"is_bestseller is not 0 or 1 in {count} rows, such as row_id {example}")
-    return books

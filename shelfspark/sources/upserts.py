@@ -32,14 +32,16 @@ class UpsertTable:
     compact_every: int = 16
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Apply a batch. Without a ``precedence``, it must not hold differing rows for one key."""
+        """Apply a batch. Without a ``precedence``, it must hold one row per key."""
         if storage.is_complete(self.spark, self._folder(batch)):
+            # A stateful stream moves its state on only if the replayed batch is computed.
+            rows.write.format("noop").mode("append").save()
             return
-        changes = self._reduce(rows, *self.precedence)
+        changes = self._reduce(rows) if self.precedence else rows
         if batch % self.compact_every == 0 and self._live_batches():
             current = self.read().selectExpr("*", "false AS is_change")
             both = current.unionByName(changes.selectExpr("*", "true AS is_change"))
-            changes = self._reduce(both, *self.precedence, "is_change").drop("is_change")
+            changes = self._reduce(both, "is_change").drop("is_change")
         changes.write.mode("overwrite").parquet(self._folder(batch))
 
     def read(self) -> DataFrame:
@@ -49,7 +51,7 @@ class UpsertTable:
             raise InputError(f"nothing has been written to {self.location}")
         rows = self.spark.read.option("basePath", self.location).parquet(*folders)
         if len(folders) > 1:
-            rows = self._reduce(rows, *self.precedence, "batch")
+            rows = self._reduce(rows, "batch")
         return rows.drop("batch")
 
     def next_batch(self) -> int:
@@ -68,10 +70,8 @@ class UpsertTable:
                     break
         return live
 
-    def _reduce(self, rows: DataFrame, *precedence: Column | str) -> DataFrame:
-        if not precedence:
-            return rows.dropDuplicates(list(self.keys))
-        return best_row_per_key(rows, self.keys, precedence)
+    def _reduce(self, rows: DataFrame, *recency: str) -> DataFrame:
+        return best_row_per_key(rows, self.keys, [*self.precedence, *recency])
 
     def _folder(self, batch: int) -> str:
         return join(self.location, f"batch={batch}")
