@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +62,26 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         assert not differences, f"{differences} in {got}"
 
 
+def roc_auc(actual: Iterable[int], score: Iterable[float]) -> float:
+    """The share of positive-negative pairs that the score orders rightly, ties counting half."""
+    actual, score = np.asarray(actual), np.asarray(score)
+    return (np.sign(score[actual == 1, None] - score[actual == 0]).mean() + 1) / 2
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it; the final one if the rows have been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """Assert that no step pairs all rows with all rows, or calls Python row by row."""
+    plan = physical_plan(rows)
+    for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert step not in plan, f"the plan has a {step}"
+
+
 def _ordered(rows: list[dict]) -> list[dict]:
     def key(row: dict) -> tuple[str, str]:
         values = [row[name] for name in sorted(row)]
