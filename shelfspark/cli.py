@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.errors import InputError, ReconciliationError
-from shelfspark.jobs import analysis, end_to_end, enrichment, inputs, lists, modeling, negatives
+from shelfspark.jobs import (
+    analysis,
+    blocklist,
+    end_to_end,
+    enrichment,
+    inputs,
+    lists,
+    negatives,
+    scoring,
+    training,
+)
 from shelfspark.ml.learners import LEARNERS, Learner
 from shelfspark.plans.library import Library
 from shelfspark.plans.screening import Screen
@@ -26,7 +36,9 @@ from shelfspark.streaming import submissions as submission_streams
 from shelfspark.streaming.feed import Feed
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame | None:
+def query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> DataFrame | None:
     """Run a named query on a data folder, and write its result or show its first rows."""
     queries = named_queries()
     if name not in queries:
@@ -40,7 +52,7 @@ COMMANDS = (
     lists.collect_weekly_lists,
     lists.merge_lists_into_archive,
     lists.build_unique_books,
-    lists.build_blocklist,
+    blocklist.build_blocklist,
     enrichment.enrich_from_volumes,
     enrichment.rebuild_volume_table,
     enrichment.enrich_from_library,
@@ -50,14 +62,14 @@ COMMANDS = (
     analysis.build_merged_features,
     analysis.build_labeled_books,
     analysis.write_profile_report,
-    modeling.train_model,
-    modeling.cross_validate_models,
-    modeling.train_and_select_model,
-    modeling.describe_model,
-    modeling.validate_submissions,
-    modeling.score_submissions,
-    modeling.score_records,
-    modeling.recent_predictions,
+    training.train_model,
+    training.cross_validate_models,
+    training.train_and_select_model,
+    training.describe_model,
+    scoring.validate_submissions,
+    scoring.score_submissions,
+    scoring.score_records,
+    scoring.recent_predictions,
     end_to_end.training_set_from_sources,
     end_to_end.sources_to_predictions,
     list_streams.ingest_lists,
@@ -99,7 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         text = inspect.getdoc(command)
-        options = commands.add_parser(_dashed(command.__name__), help=text.splitlines()[0], description=text)
+        options = commands.add_parser(
+            _dashed(command.__name__), help=text.splitlines()[0], description=text
+        )
         options.set_defaults(command=command)
         for parameter in _parameters(command):
             _add_option(options, parameter)

@@ -14,7 +14,9 @@ def constant(value: list | tuple | dict, data_type: str) -> Column:
 
 def literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
-    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+    return spark.range(1, numPartitions=1).select(
+        F.inline(constant(rows, f"array<struct<{schema}>>"))
+    )
 
 
 def sql_string(text: str) -> str:

@@ -35,8 +35,10 @@ def coerce_double(text: Column | str) -> Column:
 
 
 def coerce_integer(text: Column | str, data_type: str = "int") -> Column:
-    """The integer in the text, also when written as a decimal such as ``320.0``."""
-    return F.regexp_replace(strip(text), r"\.0*\z", "").try_cast(data_type)
+    """The integer in the text, also when written as ``320.0`` or ``1e3``."""
+    decimal = coerce_double(text)
+    whole = F.when(decimal % 1 == 0, decimal)
+    return F.coalesce(strip(text).try_cast(data_type), whole.try_cast(data_type))
 
 
 def coerce_flag(text: Column | str) -> Column:

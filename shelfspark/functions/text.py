@@ -81,7 +81,9 @@ def fold_accents(text: Column) -> Column:
     """
     single, several = _ascii_decompositions()
     has_ligature = F.length(F.translate(text, "".join(several), "")) < F.length(text)
-    spelled_out = F.transform(F.split(text, ""), lambda char: F.coalesce(lookup(several, char), char))
+    spelled_out = F.transform(
+        F.split(text, ""), lambda char: F.coalesce(lookup(several, char), char)
+    )
     expanded = F.when(has_ligature, F.array_join(spelled_out, "")).otherwise(text)
     return F.translate(expanded, "".join(single), "".join(single.values()))
 

@@ -1,5 +1 @@
-"""Batch jobs. Each reads from and writes to the locations it is given, and returns its figures."""
-
-from typing import Any
-
-type Figures = dict[str, Any]
+"""Batch jobs. Each reads from and writes to the locations it is given, and reports its figures."""

@@ -6,19 +6,21 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.defaults import AS_OF_YEAR
-from shelfspark.jobs import Figures
 from shelfspark.jobs.inputs import read_negatives
+from shelfspark.jobs.reporting import Figures, report
 from shelfspark.operators.dedup import require_unique
 from shelfspark.operators.statistics import missing_values
-from shelfspark.plans import class_profiles, cleaning, labeling, merged as merging, profiles
+from shelfspark.plans import class_profiles, cleaning, labeling, merging, profiles
 from shelfspark.schemas import LIBRARY_RECORDS, VOLUME_RECORDS
 from shelfspark.session import concurrently
 from shelfspark.sources.readers import read_table
-from shelfspark.sources.storage import Scratch
 from shelfspark.sources.writers import require_apart, write_table
+from shelfspark.storage import Scratch
 
 
-def clean_combined_sources(spark: SparkSession, volume_records: str, library_records: str, output: str) -> Figures:
+def clean_combined_sources(
+    spark: SparkSession, volume_records: str, library_records: str, output: str
+) -> Figures:
     """Combine both enrichments without fan-out, score completeness, and flag and fill the gaps."""
     require_apart(spark, output, volume_records, library_records)
     books = read_table(spark, volume_records, VOLUME_RECORDS)
@@ -30,20 +32,21 @@ def clean_combined_sources(spark: SparkSession, volume_records: str, library_rec
         cleaned = cleaning.fill_gaps(assessed)
         scores, before, after, _ = concurrently(
             spark,
-            [
-                cleaning.completeness_counts(assessed).collect,
-                partial(_gaps, assessed),
-                partial(_gaps, cleaned),
-                partial(write_table, cleaned, output),
-            ],
+            cleaning.completeness_counts(assessed).collect,
+            lambda: _gaps(assessed),
+            lambda: _gaps(cleaned),
+            lambda: write_table(cleaned, output),
         )
-    return {
+    figures = {
         "matched_rows": sum(row.matched_rows for row in scores),
         "unmatched_rows": sum(row.row_count - row.matched_rows for row in scores),
-        "rows_per_completeness_score": {row.data_completeness_score: row.row_count for row in sorted(scores)},
+        "rows_per_completeness_score": {
+            row.data_completeness_score: row.row_count for row in sorted(scores)
+        },
         "missing_before": before,
         "missing_after": after,
     }
+    return report("cleaning", figures)
 
 
 def _gaps(rows: DataFrame) -> dict[str, int]:
@@ -51,7 +54,11 @@ def _gaps(rows: DataFrame) -> dict[str, int]:
 
 
 def build_merged_features(
-    spark: SparkSession, volume_records: str, library_records: str, output: str, as_of_year: int = AS_OF_YEAR
+    spark: SparkSession,
+    volume_records: str,
+    library_records: str,
+    output: str,
+    as_of_year: int = AS_OF_YEAR,
 ) -> None:
     """Write the analysis table: both enrichments joined, with all derived columns."""
     require_apart(spark, output, volume_records, library_records)
@@ -67,9 +74,12 @@ def build_labeled_books(
     write_table(labeling.labeled_books(merged, read_negatives(spark, negatives)), output)
 
 
-def _read_merged(spark: SparkSession, volume_records: str, library_records: str, as_of_year: int) -> DataFrame:
+def _read_merged(
+    spark: SparkSession, volume_records: str, library_records: str, as_of_year: int
+) -> DataFrame:
     books = read_table(spark, volume_records, VOLUME_RECORDS)
-    return merging.merged_features(books, read_table(spark, library_records, LIBRARY_RECORDS), as_of_year)
+    facts = read_table(spark, library_records, LIBRARY_RECORDS)
+    return merging.merged_features(books, facts, as_of_year)
 
 
 def write_profile_report(
@@ -86,9 +96,8 @@ def write_profile_report(
     With ``chart_tables``, the tables behind the usual charts are written too. The sources are
     joined once; every summary then reads only its own columns of that result.
     """
-    books = merging.with_volume_features(
-        merging.with_longevity_targets(read_table(spark, volume_records, VOLUME_RECORDS))
-    )
+    books = read_table(spark, volume_records, VOLUME_RECORDS)
+    books = merging.with_volume_features(merging.with_longevity_targets(books))
     facts = merging.with_library_features(read_table(spark, library_records, LIBRARY_RECORDS))
 
     with Scratch(spark, "profile-report") as scratch:
@@ -121,12 +130,11 @@ def write_profile_report(
 
         volume_rows, library_rows, of_merged, of_classes, *_ = concurrently(
             spark,
-            [
-                books.count,
-                facts.count,
-                lambda: profiles.key_figures(merged).first().asDict(),
-                lambda: class_profiles.class_counts(labeled).first().asDict(),
-                *(partial(write, name) for name in summaries),
-            ],
+            books.count,
+            facts.count,
+            lambda: profiles.key_figures(merged).first().asDict(),
+            lambda: class_profiles.class_counts(labeled).first().asDict(),
+            *(partial(write, name) for name in summaries),
         )
-    return {"volume_rows": volume_rows, "library_rows": library_rows, **of_merged, **of_classes}
+    sizes = {"volume_rows": volume_rows, "library_rows": library_rows}
+    return report("profile", sizes | of_merged | of_classes)

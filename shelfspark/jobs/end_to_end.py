@@ -6,18 +6,16 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.errors import ReconciliationError
-from shelfspark.jobs import Figures
-from shelfspark.jobs.enrichment import imbalance
+from shelfspark import storage
 from shelfspark.jobs.inputs import load_library, load_screen
-from shelfspark.jobs.modeling import score_submissions
+from shelfspark.jobs.reporting import Figures, report, require_balance
+from shelfspark.jobs.scoring import score_submissions
 from shelfspark.ml.learners import GRADIENT_BOOSTING, Learner
 from shelfspark.ml.model import BookModel
 from shelfspark.ml.training import Experiment
 from shelfspark.plans import archive, class_profiles, labeling, library, screening, volumes
 from shelfspark.schemas import CATALOG_VOLUMES, LIST_ENTRIES, SEARCH_DOCS, SUBMISSIONS
 from shelfspark.session import concurrently
-from shelfspark.sources import storage
 from shelfspark.sources.readers import load, table_path
 from shelfspark.sources.writers import write_parquet
 
@@ -31,36 +29,43 @@ def training_set_from_sources(spark: SparkSession, data_dir: str, output_dir: st
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = join(output_dir, name)
-        return spark.read.parquet(table) if storage.is_complete(spark, table) else write_parquet(build(), table)
+        if storage.is_complete(spark, table):
+            return spark.read.parquet(table)
+        return write_parquet(build(), table)
 
-    def find_negatives() -> DataFrame:
-        documents = load(spark, data_dir, SEARCH_DOCS)
-        pool = screening.accepted(screening.screen_documents(documents, load_screen(spark, data_dir)))
-        return screening.fetch_candidates(pool.select("candidate_id"), documents)
+    books = stage("unique_books", lambda: archive.unique_books(load(spark, data_dir, LIST_ENTRIES)))
 
     def look_up_volumes() -> DataFrame:
         return volumes.fresh_records(books, load(spark, data_dir, CATALOG_VOLUMES))
 
     def look_up_library() -> DataFrame:
-        return library.library_records(load_library(spark, data_dir).restricted_to(library.distinct_isbns(books)))
+        listed = load_library(spark, data_dir).restricted_to(library.distinct_isbns(books))
+        return library.library_records(listed)
+
+    def find_negatives() -> DataFrame:
+        documents = load(spark, data_dir, SEARCH_DOCS)
+        screened = screening.screen_documents(documents, load_screen(spark, data_dir))
+        pool = screening.accepted(screened).select("candidate_id")
+        return screening.fetch_candidates(pool, documents)
 
-    books = stage("unique_books", lambda: archive.unique_books(load(spark, data_dir, LIST_ENTRIES)))
     enriched, facts, negatives = concurrently(
         spark,
-        [
-            lambda: stage("volume_records", look_up_volumes),
-            lambda: stage("library_records", look_up_library),
-            lambda: stage("negatives", find_negatives),
-        ],
+        lambda: stage("volume_records", look_up_volumes),
+        lambda: stage("library_records", look_up_library),
+        lambda: stage("negatives", find_negatives),
     )
-    labeled = stage("labeled_books", lambda: labeling.training_set(volumes.found(enriched), facts, negatives))
+    positives = volumes.found(enriched)
+    labeled = stage("labeled_books", lambda: labeling.training_set(positives, facts, negatives))
 
     book_count, not_found, classes = concurrently(
-        spark, [books.count, volumes.not_found(enriched).count, class_profiles.class_counts(labeled).first]
+        spark,
+        books.count,
+        volumes.not_found(enriched).count,
+        class_profiles.class_counts(labeled).first,
     )
-    if problem := imbalance({"expected": book_count, "found": classes.positives, "not_found": not_found}):
-        raise ReconciliationError(problem)
-    return {"unique_books": book_count, "not_found": not_found, **classes.asDict()}
+    require_balance(book_count, classes.positives, not_found)
+    figures = {"unique_books": book_count, "not_found": not_found, **classes.asDict()}
+    return report("training set", figures)
 
 
 def sources_to_predictions(
@@ -74,10 +79,11 @@ def sources_to_predictions(
     sizes = training_set_from_sources(spark, data_dir, output_dir)
     model_dir, evaluation = join(output_dir, "model"), join(output_dir, "evaluation.json")
     if not BookModel.is_saved(spark, model_dir):
-        experiment = Experiment.of(spark.read.parquet(join(output_dir, "labeled_books")), "book_key")
+        labeled = spark.read.parquet(join(output_dir, "labeled_books"))
+        experiment = Experiment.of(labeled, id_column="book_key")
         model = experiment.training_set().fit(learner)
         storage.write_text(spark, evaluation, json.dumps(experiment.evaluate(model), indent=2))
         model.save(spark, model_dir)
     log, quarantine = join(output_dir, "prediction_log"), join(output_dir, "quarantine")
     score_submissions(spark, table_path(data_dir, SUBMISSIONS), model_dir, log, quarantine)
-    return sizes | json.loads(storage.read_text(spark, evaluation))
+    return sizes | report("new model", json.loads(storage.read_text(spark, evaluation)))

@@ -1,14 +1,12 @@
 """Jobs that enrich listed books from the volume catalog and the library."""
 
-import logging
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from shelfspark.errors import ReconciliationError
-from shelfspark.jobs import Figures
+from shelfspark import storage
 from shelfspark.jobs.inputs import read_library
+from shelfspark.jobs.reporting import Figures, report, require_balance
 from shelfspark.plans import archive, library, volumes
 from shelfspark.schemas import (
     CATALOG_VOLUMES,
@@ -16,14 +14,27 @@ from shelfspark.schemas import (
     LIBRARY_RECORDS,
     LIST_ENTRIES,
     VOLUME_RECORDS,
+    Layout,
 )
 from shelfspark.session import concurrently
-from shelfspark.sources import storage
-from shelfspark.sources.readers import conform, number_rows, read_json, read_or_empty, read_table
+from shelfspark.sources.readers import (
+    conform,
+    highest_id,
+    number_rows,
+    read_json,
+    read_or_empty,
+    read_table,
+)
 from shelfspark.sources.upserts import UpsertTable
-from shelfspark.sources.writers import append_new, append_table, require_apart, write_parquet, write_table
+from shelfspark.sources.writers import (
+    append_new,
+    append_table,
+    require_apart,
+    write_table,
+    write_tables,
+)
 
-log = logging.getLogger(__name__)
+_ENRICHED_ISBNS = Layout(VOLUME_RECORDS.name, {"primary_isbn13": "string"})
 
 
 def enrich_from_volumes(
@@ -53,34 +64,18 @@ def enrich_from_volumes(
         enriched = volumes.enrich(books, cache.read(), read_table(spark, catalog, CATALOG_VOLUMES))
         enriched = scratch.keep(enriched, "enriched")
         counts = dict(volumes.reconcile(books, enriched).collect())
-        if problem := imbalance(counts):
-            raise ReconciliationError(problem)
+        require_balance(counts["expected"], counts["found"], counts["not_found"])
+        tables = {
+            "enriched": number_rows(volumes.found(enriched), "record_id"),
+            "not_found.csv": volumes.not_found(enriched),
+            "without_pages.csv": volumes.without_pages(enriched),
+        }
         concurrently(
             spark,
-            [
-                lambda: write_table(volumes.found(enriched), join(output_dir, "enriched")),
-                lambda: write_table(volumes.not_found(enriched), join(output_dir, "not_found.csv")),
-                lambda: write_table(volumes.without_pages(enriched), join(output_dir, "without_pages.csv")),
-                lambda: cache.upsert(volumes.cache_updates(enriched), cache.next_batch()),
-            ],
+            lambda: write_tables(spark, tables, output_dir),
+            lambda: cache.upsert(volumes.cache_updates(enriched), cache.next_batch()),
         )
-    return counts
-
-
-def imbalance(counts: dict[str, int]) -> str | None:
-    """What is wrong if the books found and not found are not the books expected."""
-    if counts["found"] + counts["not_found"] == counts["expected"]:
-        return None
-    return f"{counts['found']} books found and {counts['not_found']} not found, of {counts['expected']}"
-
-
-def warn_if_unbalanced(measures: DataFrame) -> DataFrame:
-    """Compute a reconciliation, and log a warning if it does not add up."""
-    measures = storage.checkpointed(measures)
-    totals = measures.where(F.col("measure").isin("expected", "found", "not_found"))
-    if problem := imbalance(dict(totals.collect())):
-        log.warning("enrichment does not reconcile: %s", problem)
-    return measures
+    return report("volume enrichment", counts)
 
 
 def rebuild_volume_table(spark: SparkSession, json_dir: str, output: str) -> None:
@@ -110,23 +105,24 @@ def enrich_from_library(
         require_apart(spark, table, *filter(None, [earlier_records]))
         write_table(read_or_empty(spark, earlier_records, LIBRARY_RECORDS), table)
     done = spark.read.schema(LIBRARY_RECORDS.ddl).parquet(table)
-    wanted = library.distinct_isbns(read_table(spark, volume_records, VOLUME_RECORDS))
+    wanted = library.distinct_isbns(read_table(spark, volume_records, _ENRICHED_ISBNS))
     catalog = read_library(spark, editions, works, authors, search_docs)
 
     with storage.Scratch(spark, "enrich-from-library") as scratch:
-        pending = scratch.keep(wanted.join(library.distinct_isbns(done), "primary_isbn13", "left_anti"), "pending")
+        pending = wanted.join(library.distinct_isbns(done), "primary_isbn13", "left_anti")
+        pending = scratch.keep(pending, "pending")
         added = scratch.keep(library.library_records(catalog.restricted_to(pending)), "added")
         missing = pending.join(added, "primary_isbn13", "left_anti")
-        pending_count, added_count, (last_id,), *_ = concurrently(
+        asked, found, last_id, *_ = concurrently(
             spark,
-            [
-                pending.count,
-                added.count,
-                done.agg(F.max("library_record_id")).first,
-                lambda: write_table(missing, join(output_dir, "not_found.csv")),
-                lambda: append_new(added, join(output_dir, "new_records.json"), "primary_isbn13"),
-            ],
+            pending.count,
+            added.count,
+            lambda: highest_id(done, "library_record_id"),
+            lambda: write_table(missing, join(output_dir, "not_found.csv")),
+            lambda: append_new(added, join(output_dir, "new_records.json"), "primary_isbn13"),
         )
         # Written last: only now do the ISBNs count as done.
-        append_table(conform(number_rows(added, "library_record_id", last_id), LIBRARY_RECORDS), table)
-    return {"pending": pending_count, "added": added_count, "not_found": pending_count - added_count}
+        numbered = number_rows(added, "library_record_id", last_id)
+        append_table(conform(numbered, LIBRARY_RECORDS), table)
+    figures = {"pending": asked, "added": found, "not_found": asked - found}
+    return report("library enrichment", figures)

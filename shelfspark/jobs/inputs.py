@@ -17,7 +17,7 @@ from shelfspark.schemas import (
     SEARCH_DOCS,
     Layout,
 )
-from shelfspark.sources.readers import load, read_table
+from shelfspark.sources.readers import conform, load, read_stored, read_table
 
 _LIBRARY = (LIBRARY_EDITIONS, LIBRARY_WORKS, LIBRARY_AUTHORS, SEARCH_DOCS)
 
@@ -51,7 +51,10 @@ def read_labeled_books(spark: SparkSession, location: str) -> DataFrame:
 
 def read_negatives(spark: SparkSession, location: str) -> DataFrame:
     """Read sampled negatives, or those of a training table. Absent columns are null."""
-    rows = read_table(spark, location, _NEGATIVES, optional=_NEGATIVES.data_columns)
+    stored = read_stored(spark, location, _NEGATIVES)
+    if "row_id" not in stored.columns:
+        stored = stored.withColumnRenamed("candidate_id", "row_id")
+    rows = conform(stored, _NEGATIVES, optional=_NEGATIVES.data_columns)
     isbn = F.coalesce("isbn13_clean", lenient_isbn("primary_isbn13"))
     return rows.where("is_bestseller IS DISTINCT FROM 1").withColumn("isbn13_clean", isbn)
 

@@ -6,14 +6,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import SEED
-from shelfspark.jobs import Figures
 from shelfspark.jobs.inputs import read_labeled_books, read_screen
+from shelfspark.jobs.reporting import Figures, report
 from shelfspark.plans import negatives, screening
 from shelfspark.schemas import LABELED_BOOKS, SEARCH_DOCS, Layout
 from shelfspark.session import concurrently
-from shelfspark.sources.readers import conform, number_rows, read_or_empty, read_table
-from shelfspark.sources.storage import Scratch
+from shelfspark.sources.readers import conform, highest_id, number_rows, read_or_empty, read_table
 from shelfspark.sources.writers import append_table, require_apart, write_parquet, write_table
+from shelfspark.storage import Scratch
 
 _DRAWS = Layout("negatives", {"draw_no": "int", "primary_isbn13": "string", "publish_year": "int"})
 
@@ -36,17 +36,21 @@ def sample_negatives(
     documents = read_table(spark, search_docs, SEARCH_DOCS)
     screen = read_screen(spark, blocklist, phrases)
     held = read_or_empty(spark, table, _DRAWS)
-    still_open = negatives.open_quotas(spark, negatives.YEARLY_QUOTAS if quotas is None else quotas, held)
+    quotas = negatives.YEARLY_QUOTAS if quotas is None else quotas
+    still_open = negatives.open_quotas(spark, quotas, held)
 
     with Scratch(spark, "sample-negatives") as scratch:
         screened = scratch.keep(screening.screen_documents(documents, screen), "screened")
         skipped = screening.verdicts(screened).where(F.col("verdict") != screening.ACCEPTED)
-        drawn = negatives.draw(screening.accepted(screened), documents, still_open, held, seed)
+        pool = negatives.not_yet_held(screening.accepted(screened), held)
+        drawn = negatives.draw(pool, documents, still_open, seed)
         concurrently(
-            spark, [lambda: write_table(skipped, join(output_dir, "skipped")), lambda: append_table(drawn, table)]
+            spark,
+            lambda: write_table(skipped, join(output_dir, "skipped")),
+            lambda: append_table(drawn, table),
         )
     per_year = read_or_empty(spark, table, _DRAWS).groupBy("publish_year").count()
-    return {"rows_per_year": dict(sorted(per_year.collect()))}
+    return report("negatives", {"rows_per_year": dict(sorted(per_year.collect()))})
 
 
 def top_up_negatives(
@@ -67,15 +71,14 @@ def top_up_negatives(
     labeled = read_labeled_books(spark, labeled_books)
     documents = read_table(spark, search_docs, SEARCH_DOCS)
     screened = screening.screen_documents(documents, read_screen(spark, blocklist, phrases))
+    quotas, held = negatives.shortfalls(labeled, ratio), negatives.held_isbns(labeled)
 
     with Scratch(spark, "top-up-negatives") as scratch:
-        pool = scratch.keep(screening.accepted(screened), "pool")
-        drawn = negatives.draw(
-            pool, documents, negatives.shortfalls(labeled, ratio), negatives.held_isbns(labeled), seed
-        )
+        pool = scratch.keep(negatives.not_yet_held(screening.accepted(screened), held), "pool")
+        drawn = negatives.draw(pool, documents, quotas, seed)
         drawn = write_parquet(drawn, join(output_dir, "drawn"))
-    (last_id,), drawn_count = concurrently(spark, [labeled.agg(F.max("row_id")).first, drawn.count])
-    added = number_rows(drawn, "row_id", last_id).withColumnRenamed("primary_isbn13", "isbn13_clean")
+    added = number_rows(drawn, "row_id", highest_id(labeled, "row_id"))
+    added = added.withColumnRenamed("primary_isbn13", "isbn13_clean")
     together = labeled.where("is_bestseller = 0").unionByName(conform(added, LABELED_BOOKS))
     write_table(together, join(output_dir, "negatives"))
-    return {"drawn": drawn_count}
+    return report("topped-up negatives", {"drawn": drawn.count()})

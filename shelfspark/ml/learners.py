@@ -70,12 +70,18 @@ class Learner:
     def fit(self, encoded: DataFrame, sizes: ClassSizes) -> Model:
         """Fit on rows that have ``inputs`` and a label."""
         negative, positive = self.weights(sizes)
-        weighted = encoded.withColumn("weight", F.when(F.col(LABEL) == 1, positive).otherwise(negative))
+        weighted = encoded.withColumn(
+            "weight", F.when(F.col(LABEL) == 1, positive).otherwise(negative)
+        )
         settings = dict(self.settings)
         if self.l2 is not None:
             # MLlib sets its penalty against the mean loss.
-            settings["regParam"] = self.l2 / (negative * sizes.negatives + positive * sizes.positives)
-        estimator = self.classifier(featuresCol="inputs", labelCol=LABEL, weightCol="weight", **settings)
+            settings["regParam"] = self.l2 / (
+                negative * sizes.negatives + positive * sizes.positives
+            )
+        estimator = self.classifier(
+            featuresCol="inputs", labelCol=LABEL, weightCol="weight", **settings
+        )
         return estimator.fit(weighted)
 
 
@@ -91,7 +97,13 @@ RANDOM_FOREST = Learner(
     "random_forest",
     RandomForestClassifier,
     ClassSizes.ratio_weights,
-    {"numTrees": 400, "maxDepth": 8, "minInstancesPerNode": 3, "featureSubsetStrategy": "sqrt", "seed": SEED},
+    {
+        "numTrees": 400,
+        "maxDepth": 8,
+        "minInstancesPerNode": 3,
+        "featureSubsetStrategy": "sqrt",
+        "seed": SEED,
+    },
 )
 
 GRADIENT_BOOSTING = Learner(

@@ -13,8 +13,8 @@ from shelfspark.ml.training import arranged
 from shelfspark.operators.joins import lookup_join
 from shelfspark.operators.ranking import most_common, value_counts
 from shelfspark.operators.sampling import stratified_split
-from shelfspark.plans.merged import RECORD_IDS
-from shelfspark.sources.storage import checkpointed
+from shelfspark.plans.merging import RECORD_IDS
+from shelfspark.storage import checkpointed
 
 CATEGORIES = ("primary_genre", "list_name", "volume_pub_month", "is_series")
 COUNTS = ("page_count", "description_word_count", "author_total_works", "ol_edition_count")
@@ -36,27 +36,37 @@ def predict_long_run(
     training, size = _training_rows(rows)
     learner = LogisticRegression(regParam=_LOGISTIC_L2 / size, standardization=False, tol=1e-4)
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return learner.fit(training).transform(rows).select(*RECORD_IDS, "split", actual.alias("actual"), probability)
+    return learner.fit(training).transform(rows).select(
+        *RECORD_IDS, "split", actual.alias("actual"), probability
+    )
 
 
-def predict_weeks_on_list(merged: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """For each book with known weeks, ``predicted_weeks``. Runs are long-tailed, so logs are fitted."""
+def predict_weeks_on_list(
+    merged: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """For each book with known weeks, ``predicted_weeks``, fitted on a logarithmic scale."""
     rows = _encoded(merged, test_share, seed).withColumn("label", _log_count("weeks_on_list"))
     training, size = _training_rows(rows)
     learner = LinearRegression(regParam=_LINEAR_L2 / size, standardization=False, solver="normal")
     predicted = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_weeks")
-    return learner.fit(training).transform(rows).select(*RECORD_IDS, "split", "weeks_on_list", predicted)
+    return learner.fit(training).transform(rows).select(
+        *RECORD_IDS, "split", "weeks_on_list", predicted
+    )
 
 
 def _encoded(merged: DataFrame, test_share: float, seed: int) -> DataFrame:
     """The books with known weeks, with ``features`` and a ``split`` that keeps a record whole."""
     known = merged.where(F.isnotnull("weeks_on_list"))
     known = checkpointed(known.select(*RECORD_IDS, "weeks_on_list", *CATEGORIES, *COUNTS))
-    records = stratified_split(known.select("record_id").distinct(), [], "record_id", test_share, seed=seed)
+    records = stratified_split(
+        known.select("record_id").distinct(), [], "record_id", test_share, seed=seed
+    )
     split = checkpointed(lookup_join(known, records, "record_id", "inner"))
 
     common = most_common(value_counts(split.where("split = 'train'"), CATEGORIES), _VALUES_KEPT)
-    vocabulary = sorted(name for (name,) in common.select(F.concat_ws("=", "column_name", "value")).collect())
+    vocabulary = sorted(
+        name for (name,) in common.select(F.concat_ws("=", "column_name", "value")).collect()
+    )
     if not vocabulary:
         raise InputError("no book has weeks_on_list to learn from")
     names = F.array([F.concat_ws("=", F.lit(column), column) for column in CATEGORIES])

@@ -25,7 +25,11 @@ MODEL_COMPARISON = Layout(
         "train_rows": "bigint",
         "test_rows": "bigint",
         **dict.fromkeys(METRICS, "double"),
-        **{f"cv_{metric}_{figure}": "double" for figure in ("mean", "std") for metric in FOLD_METRICS},
+        **{
+            f"cv_{metric}_{figure}": "double"
+            for figure in ("mean", "std")
+            for metric in FOLD_METRICS
+        },
         "place": "int",
         "selected": "boolean",
     },
@@ -50,7 +54,9 @@ def binary_metrics(
     counts = scored.groupBy(*groups, score).agg(
         F.count_if(F.col("actual") == 1).alias("pos"), F.count_if(F.col("actual") == 0).alias("neg")
     )
-    against, in_favor = (F.log(F.greatest(share, F.lit(_SMALLEST_SHARE))) for share in (1 - score, score))
+    against, in_favor = (
+        F.log(F.greatest(share, F.lit(_SMALLEST_SHARE))) for share in (1 - score, score)
+    )
     bucket = F.floor((against - in_favor) * _BUCKETS_PER_LOGIT)
     curve = running_totals(counts, groups, [score.desc()], bucket, ["pos", "neg"])
 
@@ -81,7 +87,9 @@ def _class_scores(hits: Column, predicted: Column, support: Column) -> list[Colu
 
 def rank_models(metrics: DataFrame, order: Sequence[str] = SELECTION_ORDER) -> DataFrame:
     """Add ``place`` to a table with one row per model."""
-    return metrics.withColumn("place", F.row_number().over(Window.orderBy(*map(F.desc, order), "model")))
+    return metrics.withColumn(
+        "place", F.row_number().over(Window.orderBy(*map(F.desc, order), "model"))
+    )
 
 
 def summarize_folds(fold_metrics: DataFrame) -> DataFrame:
@@ -95,7 +103,9 @@ def summarize_folds(fold_metrics: DataFrame) -> DataFrame:
 def classification_report(predictions: DataFrame) -> DataFrame:
     """The confusion matrix of ``actual`` and ``predicted``, with per-class and averaged scores."""
     cell = {
-        (actual, predicted): F.count_if((F.col("actual") == actual) & (F.col("predicted") == predicted))
+        (actual, predicted): F.count_if(
+            (F.col("actual") == actual) & (F.col("predicted") == predicted)
+        )
         for actual in (0, 1)
         for predicted in (0, 1)
     }
@@ -118,13 +128,21 @@ def classification_report(predictions: DataFrame) -> DataFrame:
 
     def averaged(no_weight: Column, yes_weight: Column) -> Column:
         return F.struct(
-            *((no[count] + yes[count]).alias(count) for count in ("support", "predicted_0", "predicted_1")),
             *(
-                ratio_or_zero(no[score] * no_weight + yes[score] * yes_weight, no_weight + yes_weight).alias(score)
+                (no[count] + yes[count]).alias(count)
+                for count in ("support", "predicted_0", "predicted_1")
+            ),
+            *(
+                ratio_or_zero(
+                    no[score] * no_weight + yes[score] * yes_weight, no_weight + yes_weight
+                ).alias(score)
                 for score in ("precision", "recall", "f1")
             ),
         )
 
-    averages = {"macro_avg": averaged(F.lit(1), F.lit(1)), "weighted_avg": averaged(no["support"], yes["support"])}
+    averages = {
+        "macro_avg": averaged(F.lit(1), F.lit(1)),
+        "weighted_avg": averaged(no["support"], yes["support"]),
+    }
     report = classes.withColumns(averages).unpivot("accuracy", None, "report_row", "figures")
     return report.select("report_row", "figures.*", "accuracy")

@@ -14,12 +14,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark import storage
 from shelfspark.defaults import AS_OF_YEAR, THRESHOLD
 from shelfspark.errors import InputError
 from shelfspark.functions.literals import literal_rows
 from shelfspark.ml.features import FEATURE_COLUMNS, derive_features
 from shelfspark.ml.preprocessing import Preprocessor
-from shelfspark.sources import storage
 
 type Classifier = LogisticRegressionModel | RandomForestClassificationModel | GBTClassificationModel
 
@@ -58,7 +58,7 @@ class BookModel:
         return scored.select("record.*", "bestseller_probability")
 
     def score(self, books: DataFrame) -> DataFrame:
-        """Add the answer given to users. The decision is taken before the probability is rounded."""
+        """Add the answer given to users, which is decided before the probability is rounded."""
         likely = F.col("bestseller_probability") >= self.threshold
         return self.with_probability(books).withColumns(
             {
@@ -75,13 +75,22 @@ class BookModel:
         names = self.preprocessor.input_names
         if isinstance(self.classifier, LogisticRegressionModel):
             measure = "coefficient"
-            values = dict(zip(names, self.classifier.coefficients.toArray()), intercept=self.classifier.intercept)
+            values = dict(
+                zip(names, self.classifier.coefficients.toArray()),
+                intercept=self.classifier.intercept,
+            )
         else:
             measure = "importance"
             values = dict(zip(names, self.classifier.featureImportances.toArray()))
         ranked = sorted(values.items(), key=lambda item: (-abs(item[1]), item[0]))
         rows = [
-            {"feature": name, "model": self.model_name, measure: value, "absolute_value": abs(value), "place": place}
+            {
+                "feature": name,
+                "model": self.model_name,
+                measure: value,
+                "absolute_value": abs(value),
+                "place": place,
+            }
             for place, (name, value) in enumerate(ranked, start=1)
         ]
         schema = f"feature string, model string, {measure} double, absolute_value double, place int"
@@ -96,7 +105,10 @@ class BookModel:
         classifier = storage.new_folder(spark, "classifier", folder)
         self.classifier.save(classifier)
         manifest = self.metadata() | {
-            "classifier": {"kind": type(self.classifier).__name__, "folder": classifier.rpartition("/")[2]},
+            "classifier": {
+                "kind": type(self.classifier).__name__,
+                "folder": classifier.rpartition("/")[2],
+            },
             "preprocessor": asdict(self.preprocessor),
         }
         storage.write_text(spark, join(folder, _MANIFEST), json.dumps(manifest, indent=2))

@@ -37,19 +37,22 @@ def numeric_scaling(features: DataFrame) -> DataFrame:
     """
     observed, filled, median = F.col("value_count"), F.col("missing_count"), F.col("median")
     rows, shift = observed + filled, median - F.col("mean")
-    squares = F.zeroifnull(F.pow("std", 2)) * (observed - 1) + shift * shift * observed * filled / rows
-    return describe_tally(tally(features, NUMERIC_FEATURES)).where(observed > 0).select(
+    within = F.zeroifnull(F.pow("std", 2)) * (observed - 1)
+    between = shift * shift * observed * filled / rows
+    described = describe_tally(tally(features, NUMERIC_FEATURES))
+    return described.where(observed > 0).select(
         "feature",
         filled,
         median.alias("fill_value"),
         (F.col("mean") + shift * filled / rows).alias("mean"),
-        F.sqrt(squares / rows).alias("std"),
+        F.sqrt((within + between) / rows).alias("std"),
     )
 
 
 def subject_vocabulary(features: DataFrame, size: int = SUBJECTS_KEPT) -> DataFrame:
     """The most frequent subjects with their feature names, which are numbered where they clash."""
-    tags = features.select(F.inline(F.transform(SUBJECT_FEATURE, _marked_if_first)))
+    in_order = features.select(F.sort_array(SUBJECT_FEATURE).alias("tags"))
+    tags = in_order.select(F.inline(F.transform("tags", _marked_if_first)))
     counts = tags.groupBy("subject").agg(
         F.count("*").alias("occurrences"), F.count_if("is_first").alias("book_count")
     )
@@ -66,25 +69,27 @@ def subject_vocabulary(features: DataFrame, size: int = SUBJECTS_KEPT) -> DataFr
 
 
 def _marked_if_first(subject: Column, index: Column) -> Column:
-    is_first = F.array_position(SUBJECT_FEATURE, subject) == index + 1
+    is_first = ~subject.eqNullSafe(F.get("tags", index - 1))
     return F.struct(subject.alias("subject"), is_first.alias("is_first"))
 
 
 def name_categories(features: DataFrame, kept: int = NAMES_KEPT) -> dict[str, list[str]]:
     """The most common publishers and authors, sorted, with ``Other`` if there are more."""
-    ranked = most_common(value_counts(features, NAME_FEATURES), kept + 1).collect()
-    return {
-        column: sorted({row.value if row.place <= kept else OTHER for row in ranked if row.column_name == column})
-        for column in NAME_FEATURES
-    }
+    categories = {column: set() for column in NAME_FEATURES}
+    for row in most_common(value_counts(features, NAME_FEATURES), kept + 1).collect():
+        categories[row.column_name].add(row.value if row.place <= kept else OTHER)
+    return {column: sorted(names) for column, names in categories.items()}
 
 
 def code_categories(features: DataFrame) -> dict[str, list[str]]:
     """All access and language codes, sorted."""
     seen = value_counts(features, CODE_FEATURES).take(MAX_CODES + 1)
     if len(seen) > MAX_CODES:
-        raise InputError(f"{' and '.join(CODE_FEATURES)} hold more than {MAX_CODES} different codes")
-    return {column: sorted(row.value for row in seen if row.column_name == column) for column in CODE_FEATURES}
+        raise InputError(f"there are more than {MAX_CODES} different access and language codes")
+    return {
+        column: sorted(row.value for row in seen if row.column_name == column)
+        for column in CODE_FEATURES
+    }
 
 
 def group_rare_names(features: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
@@ -113,16 +118,16 @@ class Preprocessor:
         """Learn from training rows. They are read four times, so they should be kept somewhere."""
         scaling, names, codes, vocabulary = concurrently(
             features.sparkSession,
-            [
-                lambda: numeric_scaling(features).collect(),
-                lambda: name_categories(features),
-                lambda: code_categories(features),
-                lambda: subject_vocabulary(features).collect(),
-            ],
+            lambda: numeric_scaling(features).collect(),
+            lambda: name_categories(features),
+            lambda: code_categories(features),
+            lambda: subject_vocabulary(features).collect(),
         )
-        figures = {row.feature: {"fill": row.fill_value, "mean": row.mean, "std": row.std} for row in scaling}
         return cls(
-            scaling={feature: figures[feature] for feature in NUMERIC_FEATURES if feature in figures},
+            scaling={
+                row.feature: {"fill": row.fill_value, "mean": row.mean, "std": row.std}
+                for row in sorted(scaling, key=lambda row: NUMERIC_FEATURES.index(row.feature))
+            },
             categories=names | codes,
             subjects={row.subject: row.feature_name for row in sorted(vocabulary)},
         )
@@ -130,7 +135,9 @@ class Preprocessor:
     @property
     def indicator_names(self) -> list[str]:
         """The 0/1 inputs: categories, sorted within each column, then subjects by frequency."""
-        one_hot = [f"{column}_{value}" for column, values in self.categories.items() for value in values]
+        one_hot = [
+            f"{column}_{value}" for column, values in self.categories.items() for value in values
+        ]
         return [*one_hot, *self.subjects.values()]
 
     @property
@@ -144,14 +151,11 @@ class Preprocessor:
             F.when(is_one_of(column, values), F.concat(F.lit(f"{column}_"), column))
             for column, values in self.categories.items()
         ]
-        subjects = constant(list(self.subjects), "array<string>")
-        names = constant([None, *self.subjects.values()], "array<string>")
-        places = F.transform(SUBJECT_FEATURE, lambda tag: F.array_position(subjects, tag).cast("int"))
-        multi_hot = F.transform(F.sort_array(F.array_distinct(places)), lambda place: F.get(names, place))
+        indicators = F.array_compact(F.concat(F.array(one_hot), self._subject_names()))
         return group_rare_names(features, self.categories).select(
             *(column for column in features.columns if column not in FEATURE_COLUMNS),
             *(self._standardized(feature).alias(feature) for feature in NUMERIC_FEATURES),
-            F.array_compact(F.concat(F.array(one_hot), multi_hot)).alias("indicators"),
+            indicators.alias("indicators"),
         )
 
     def encode(self, features: DataFrame) -> DataFrame:
@@ -161,6 +165,14 @@ class Preprocessor:
         encoded = assembler.transform(flags.transform(self.design_matrix(features)))
         return encoded.drop(*NUMERIC_FEATURES, "indicators", "flags")
 
+    def _subject_names(self) -> Column:
+        """The names of a row's subjects, once each and by place; null for those without one."""
+        known = constant(list(self.subjects), "array<string>")
+        names = constant([None, *self.subjects.values()], "array<string>")
+        places = F.transform(SUBJECT_FEATURE, lambda tag: F.array_position(known, tag).cast("int"))
+        in_order = F.sort_array(F.array_distinct(places))
+        return F.transform(in_order, lambda place: F.get(names, place))
+
     def _standardized(self, feature: str) -> Column:
         if (figures := self.scaling.get(feature)) is None:
             return F.lit(None).cast("double")

@@ -1,9 +1,8 @@
-"""Fitting, cross-validating and comparing models."""
+"""Splitting labeled books, and fitting and testing a model on them."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -11,20 +10,17 @@ from pyspark.sql import functions as F
 
 from shelfspark.defaults import AS_OF_YEAR, FOLDS, SEED, TEST_SHARE
 from shelfspark.ml.features import LABEL, derive_features
-from shelfspark.ml.learners import LEARNERS, ClassSizes, Learner
-from shelfspark.ml.metrics import FOLD_METRICS, METRICS, SELECTION_ORDER, binary_metrics, rank_models, summarize_folds
+from shelfspark.ml.learners import ClassSizes, Learner
+from shelfspark.ml.metrics import METRICS, binary_metrics
 from shelfspark.ml.model import BookModel
 from shelfspark.ml.preprocessing import Preprocessor
 from shelfspark.operators.sampling import stratified_split
-from shelfspark.session import concurrently
-from shelfspark.sources.storage import checkpointed
+from shelfspark.storage import checkpointed
 
 # A fit passes over its rows hundreds of times. With fewer rows than the first number, a task
 # costs more to schedule than to run; with more than the second, it strains an executor's memory.
-_ROWS_PER_TASK = (4_000, 500_000)
-
-# Fits in flight at once. One fit leaves the cluster idle between its many short jobs.
-CONCURRENT_FITS = 12
+FEWEST_ROWS_PER_TASK = 10_000
+MOST_ROWS_PER_TASK = 500_000
 
 
 def arranged(rows: DataFrame, row_count: int, id_columns: Sequence[str]) -> DataFrame:
@@ -32,15 +28,15 @@ def arranged(rows: DataFrame, row_count: int, id_columns: Sequence[str]) -> Data
 
     MLlib seeds its sampling per partition, so a fit then repeats however the input was laid out.
     """
-    fewest, most = _ROWS_PER_TASK
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(row_count / fewest)), math.ceil(row_count / most), 1)
+    worth_scheduling = min(cores, math.ceil(row_count / FEWEST_ROWS_PER_TASK))
+    partitions = max(worth_scheduling, math.ceil(row_count / MOST_ROWS_PER_TASK))
     return checkpointed(rows.repartition(partitions, *id_columns).sortWithinPartitions(*id_columns))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows, encoded once by the preprocessing fitted on them, for any number of learners."""
+    """Training rows, encoded once for all learners by the preprocessing fitted on them."""
 
     preprocessor: Preprocessor
     encoded: DataFrame
@@ -53,10 +49,13 @@ class TrainingSet:
         sizes = ClassSizes.of(features)
         preprocessor = Preprocessor.fit(features)
         encoded = preprocessor.encode(features).select(id_column, LABEL, "inputs")
-        return cls(preprocessor, arranged(encoded, sizes.rows, [id_column, LABEL]), sizes, as_of_year)
+        encoded = arranged(encoded, sizes.rows, [id_column, LABEL])
+        return cls(preprocessor, encoded, sizes, as_of_year)
 
     @classmethod
-    def of_books(cls, labeled: DataFrame, id_column: str = "row_id", as_of_year: int = AS_OF_YEAR) -> Self:
+    def of_books(
+        cls, labeled: DataFrame, id_column: str = "row_id", as_of_year: int = AS_OF_YEAR
+    ) -> Self:
         """Prepare all labeled books, holding none out."""
         features = checkpointed(derive_features(labeled, [id_column, LABEL], as_of_year))
         return cls.of_features(features, id_column, as_of_year)
@@ -67,16 +66,6 @@ class TrainingSet:
         return BookModel(self.preprocessor, classifier, learner.name, as_of_year=self.as_of_year)
 
 
-@dataclass(frozen=True)
-class Comparison:
-    """The outcome of :meth:`Experiment.compare`."""
-
-    ranking: DataFrame
-    fold_metrics: DataFrame
-    test_predictions: DataFrame
-    selected: BookModel
-
-
 @dataclass(frozen=True)
 class Experiment:
     """Labeled books with their features, divided into test rows and folds of training rows."""
@@ -125,62 +114,10 @@ class Experiment:
     def evaluate(self, model: BookModel) -> dict[str, float | None]:
         """The sizes of the split, and a model's metrics on the test rows."""
         sizes = dict(self.features.groupBy("split").count().collect())
-        scores = binary_metrics(checkpointed(self.predictions(model, F.col("split") == "test"))).first()
+        tested = self.predictions(model, F.col("split") == "test")
+        scores = binary_metrics(checkpointed(tested)).first()
         return {
             "train_rows": sizes.get("train", 0),
             "test_rows": sizes.get("test", 0),
             **{metric: scores[metric] if scores else None for metric in METRICS},
         }
-
-    def cross_validate(self, learners: Sequence[Learner] = LEARNERS) -> DataFrame:
-        """Each learner's metrics on each fold, with everything fitted on the other folds."""
-        _, held_out = self._trials(learners, range(self.folds))
-        return _fold_metrics(held_out)
-
-    def compare(self, learners: Sequence[Learner] = LEARNERS, order: Sequence[str] = SELECTION_ORDER) -> Comparison:
-        """Cross-validate and test every learner, and select the best by the metrics in ``order``.
-
-        By default these are test metrics, which flatters the winner's a little. Name columns such
-        as ``cv_average_precision_mean`` to leave the test rows out of the choice.
-        """
-        models, held_out = self._trials(learners, [None, *range(self.folds)])
-        tested = held_out.where("split = 'test'")
-        fold_metrics = checkpointed(_fold_metrics(held_out.where("split = 'train'")))
-        stability = summarize_folds(fold_metrics)
-        sizes = fold_metrics.groupBy("model").agg(F.sum("fold_rows").alias("train_rows"))
-        scores = binary_metrics(tested).selectExpr("model", "row_count AS test_rows", *METRICS)
-        ranking = rank_models(sizes.join(scores, "model").join(stability, "model"), order)
-        ranking = checkpointed(ranking.withColumn("selected", F.col("place") == 1))
-        winner = ranking.where("selected").first().model
-        return Comparison(ranking, fold_metrics, tested.drop("split", "fold"), models[winner])
-
-    def _trials(
-        self, learners: Sequence[Learner], held_out_folds: Sequence[int | None]
-    ) -> tuple[dict[str, BookModel], DataFrame]:
-        """Fit every learner without each fold and predict that fold; None stands for the test rows.
-
-        Returns the models fitted on all training rows, by name, and all held-out predictions.
-        """
-        spark = self.features.sparkSession
-        prepared = concurrently(spark, [partial(self.training_set, fold) for fold in held_out_folds])
-        models = {}
-
-        def trial(learner: Learner, fold: int | None, training_set: TrainingSet) -> DataFrame:
-            model = training_set.fit(learner)
-            if fold is None:
-                models[learner.name] = model
-            return checkpointed(self.predictions(model, F.col("fold").eqNullSafe(fold)))
-
-        # Learners are listed from simple to costly; starting with the last shortens the tail.
-        trials = [
-            partial(trial, learner, fold, training_set)
-            for learner in reversed(learners)
-            for fold, training_set in zip(held_out_folds, prepared)
-        ]
-        return models, reduce(DataFrame.unionByName, concurrently(spark, trials, CONCURRENT_FITS))
-
-
-def _fold_metrics(held_out: DataFrame) -> DataFrame:
-    return binary_metrics(held_out, ["model", "fold"]).selectExpr(
-        "model", "fold", "row_count AS fold_rows", "positive_count AS fold_positives", *FOLD_METRICS
-    )

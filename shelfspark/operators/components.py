@@ -5,14 +5,14 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup_join
-from shelfspark.sources.storage import checkpointed
+from shelfspark.storage import checkpointed
 
 # Once contraction has left no more edges than this, a union-find task finishes them.
-FINISH_EDGES = 500_000
+FINISH_EDGES = 20_000
 
 
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
@@ -41,19 +41,23 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
 
 
 def _lowest_neighbors(edges: DataFrame, step: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id"))
+
+    lower_end = F.least(ranked("a"), ranked("b"))
+    offers = edges.withColumn("offer", lower_end).withColumn("node", F.explode(F.array("a", "b")))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in "ab":
+    for end in ("a", "b"):
         edges = lookup_join(edges, merge.toDF(end, f"new_{end}"), end, "inner")
     between = edges.where("new_a <> new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
 def _union_find(few_edges: DataFrame) -> DataFrame:
+    # Nested, so that it is shipped by value and executors need not have this package.
     def label(batches):
         import pyarrow as pa
 
@@ -72,6 +76,8 @@ def _union_find(few_edges: DataFrame) -> DataFrame:
                 parent[merged] = kept
         if parent:
             columns = [list(parent), [root(node) for node in parent]]
-            yield pa.record_batch([pa.array(column, node_type) for column in columns], ["node", "component"])
+            yield pa.record_batch(
+                [pa.array(column, node_type) for column in columns], ["node", "component"]
+            )
 
     return few_edges.repartition(1).mapInArrow(label, few_edges.toDF("node", "component").schema)

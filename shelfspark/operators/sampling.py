@@ -38,8 +38,11 @@ def quota_sample(
     within a group. Only the buckets that the quota reaches into are sorted.
     """
     tickets = _with_tickets(rows, id_column, seed).withColumn("bucket", _ticket_bucket())
-    reached = bucket_offsets(tickets, [group], ["rows"]).join(quotas, group).where("rows_offset < quota")
-    in_bucket = F.row_number().over(Window.partitionBy(group, "bucket").orderBy("ticket", id_column))
+    offsets = bucket_offsets(tickets, [group], ["rows"])
+    reached = offsets.join(quotas, group).where("rows_offset < quota")
+    in_bucket = F.row_number().over(
+        Window.partitionBy(group, "bucket").orderBy("ticket", id_column)
+    )
     return (
         tickets.join(reached, [group, "bucket"])
         .withColumn("draw_no", in_bucket + F.col("rows_offset"))
@@ -48,7 +51,9 @@ def quota_sample(
     )
 
 
-def number_in_random_order(rows: DataFrame, id_column: str, number: str, after: int = 0) -> DataFrame:
+def number_in_random_order(
+    rows: DataFrame, id_column: str, number: str, after: int = 0
+) -> DataFrame:
     """Add a column that numbers the rows consecutively, in an order fixed by their ids alone."""
     ranked = _shuffled(rows, [], id_column, SEED)
     return ranked.select(*rows.columns, (F.col("rows_before") + after + 1).alias(number))

@@ -22,20 +22,22 @@ def distinct_estimates(
     ``columns`` maps result names to counted columns. The row named ``overall`` merges the groups'
     HyperLogLog sketches, so every value is hashed once.
     """
-    sketches = rows.groupBy(group).agg(
+
+    def sketch(column: str) -> Column:
+        # Hashed beforehand because the sketch would skip empty text.
+        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_PRECISION)
+
+    per_group = rows.groupBy(group).agg(
         F.count("*").alias("row_count"),
-        *(
-            # Hashed beforehand because the sketch would skip empty text.
-            F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_PRECISION).alias(name)
-            for name, column in columns.items()
-        ),
+        *(sketch(column).alias(name) for name, column in columns.items()),
     )
-    merged = sketches.agg(
+    merged = per_group.agg(
         F.lit(overall).alias(group),
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
         *(F.hll_union_agg(name).alias(name) for name in columns),
     )
-    return sketches.unionByName(merged).withColumns({name: F.hll_sketch_estimate(name) for name in columns})
+    estimates = {name: F.hll_sketch_estimate(name) for name in columns}
+    return per_group.unionByName(merged).withColumns(estimates)
 
 
 def frequent_items(rows: DataFrame, column: str, min_share: float, error: float) -> DataFrame:
@@ -54,7 +56,9 @@ def frequent_items(rows: DataFrame, column: str, min_share: float, error: float)
     return items.where(F.col("estimate") >= F.col("total") * (min_share - error / 2))
 
 
-def bloom_screen(probes: DataFrame, members: DataFrame, key: str, capacity: int, flag: str) -> DataFrame:
+def bloom_screen(
+    probes: DataFrame, members: DataFrame, key: str, capacity: int, flag: str
+) -> DataFrame:
     """Add ``flag``: true for every probe whose key is a member, and for very few others.
 
     ``capacity`` is about the number of distinct members. The Bloom filter is a table of 64-bit
@@ -66,7 +70,9 @@ def bloom_screen(probes: DataFrame, members: DataFrame, key: str, capacity: int,
     bits = _bloom_bits(key)
     summary = members.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
     looked_up = probes.select("*", word).join(summary, "word", "left")
-    return looked_up.select(*probes.columns, bits.bitwiseAND(F.col("set_bits")).eqNullSafe(bits).alias(flag))
+    return looked_up.select(
+        *probes.columns, bits.bitwiseAND(F.col("set_bits")).eqNullSafe(bits).alias(flag)
+    )
 
 
 def _bloom_bits(key: str) -> Column:

@@ -13,13 +13,13 @@ from shelfspark.functions.literals import constant, literal_rows
 from shelfspark.functions.numbers import percent
 from shelfspark.operators.joins import lookup_join
 from shelfspark.operators.ranking import running_totals
-from shelfspark.sources.storage import checkpointed
+from shelfspark.storage import checkpointed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
 
 # Values share a bucket if they differ by less than about 1/1,024 of their size.
-_BUCKETS_PER_E_FOLD = 1024
+_VALUE_BUCKET = "zeroifnull(floor(sign(value) * log1p(abs(double(value))) * 1024))"
 
 # How far the whiskers of a box plot may reach, in interquartile ranges.
 _WHISKER_REACH = 1.5
@@ -42,8 +42,7 @@ def describe_tally(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     weighted = counts.selectExpr(
         "*", "if(value IS NULL, 0, occurrences) AS n", "value * occurrences AS amount"
     )
-    bucket = F.expr(f"zeroifnull(floor(sign(value) * log1p(abs(value)) * {_BUCKETS_PER_E_FOLD}))")
-    placed = running_totals(weighted, keys, ["value"], bucket, ["n", "amount"])
+    placed = running_totals(weighted, keys, ["value"], F.expr(_VALUE_BUCKET), ["n", "amount"])
 
     mean = "try_divide(amount_total, n_total)"
     # A constant must come out as itself with no spread, which sums of doubles do not promise.
@@ -66,7 +65,7 @@ def _quantile(share: float) -> str:
     position = f"((n_total - 1) * {share}D)"
     below = f"max(value) FILTER (WHERE n_before <= floor({position}))"
     above = f"max(value) FILTER (WHERE n_before <= ceil({position}))"
-    return f"{below} + ({above} - {below}) * max({position} % 1)"
+    return f"{below} + (double({above}) - {below}) * max({position} % 1)"
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,6 +83,13 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return describe_tally(tally(rows, columns)).select("feature", "median")
 
 
+def median_of(rows: DataFrame, column: str) -> Column:
+    """The exact median of one column, as a subquery that costs nothing unless it is used."""
+    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count().toDF("value", "n")
+    placed = running_totals(counts, [], ["value"], F.expr(_VALUE_BUCKET), ["n"])
+    return placed.selectExpr(_quantile(0.5)).scalar()
+
+
 def box_statistics(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Quartiles and whiskers per group and feature of a :func:`tally`.
 
@@ -117,8 +123,8 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     low, high = 2 * (smallest or 0), 2 * (largest or 0)
     if low == high:
         low, high = low - 1, high + 1
-    index = F.expr(f"(2L * {column} - {low}) * {bins} div {high - low}")
-    filled = counts.groupBy(F.least(index, F.lit(bins - 1)).alias("id")).agg(F.sum("count").alias("n"))
+    index = F.expr(f"least((2L * {column} - {low}) * {bins} div {high - low}, {bins - 1})")
+    filled = counts.groupBy(index.alias("id")).agg(F.sum("count").alias("n"))
     all_bins = rows.sparkSession.range(0 if smallest is None else bins, numPartitions=1)
 
     def edge(number: Column) -> Column:
@@ -171,7 +177,9 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
 def missing_values(rows: DataFrame, decimals: int = 2) -> DataFrame:
     """``column_name, missing_count, missing_percent`` for every column, in one pass."""
     columns = rows.columns
-    counts = rows.selectExpr("count(*) AS all_rows", *(f"count({name}) AS {name}" for name in columns))
+    counts = rows.selectExpr(
+        "count(*) AS all_rows", *(f"count({name}) AS {name}" for name in columns)
+    )
     missing = F.col("all_rows") - F.col("present")
     return counts.unpivot("all_rows", None, "column_name", "present").select(
         "column_name",

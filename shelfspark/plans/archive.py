@@ -9,9 +9,10 @@ from shelfspark.functions import isbn
 from shelfspark.operators.dedup import best_row_per_key, lowest
 from shelfspark.operators.joins import lookup_join
 from shelfspark.operators.ranking import top_k
+from shelfspark.operators.sampling import number_in_random_order
 from shelfspark.operators.sketches import distinct_estimates
-from shelfspark.plans.payloads import LIST_KEY
-from shelfspark.schemas import BLOCKLIST
+from shelfspark.plans.payloads import LIST_KEY, POSITION
+from shelfspark.schemas import BLOCKLIST, LIST_ENTRIES
 
 
 def longest_run() -> list[Column | str]:
@@ -32,17 +33,21 @@ def books_of(identified: DataFrame) -> DataFrame:
 
     The lists are counted apart from the wide rows, and not at all if nobody reads the count.
     """
-    lists = identified.groupBy("book_id").agg(F.count_distinct("list_name").alias("num_lists_appeared"))
+    lists = identified.groupBy("book_id").agg(
+        F.count_distinct("list_name").alias("num_lists_appeared")
+    )
     return best_row_per_key(identified, ["book_id"], longest_run()).join(lists, "book_id", "left")
 
 
 def unique_books(entries: DataFrame) -> DataFrame:
     """One row per book, with all columns of its entry."""
-    return books_of(identify_books(entries)).withColumn("primary_isbn10", isbn.repaired_isbn10("primary_isbn10"))
+    return books_of(identify_books(entries)).withColumn(
+        "primary_isbn10", isbn.repaired_isbn10("primary_isbn10")
+    )
 
 
 def narrow_books(entries: DataFrame, *columns: str) -> DataFrame:
-    """One row per book, carrying only what names the book and some more ``columns`` of its entry."""
+    """One row per book, with only what names the book and some more ``columns`` of its entry."""
     needed = ("entry_id", "primary_isbn13", "title", "author", "list_name", "weeks_on_list")
     return books_of(identify_books(entries.select(*needed, *columns)))
 
@@ -70,7 +75,11 @@ def distinct_counts(entries: DataFrame) -> DataFrame:
 def estimated_cardinalities(entries: DataFrame) -> DataFrame:
     """Estimated distinct titles, authors and ISBNs per year, and for ``all`` years together."""
     period = F.coalesce(F.year("published_date").cast("string"), F.lit("unknown"))
-    counted = {"approx_titles": "title", "approx_authors": "author", "approx_isbns": "primary_isbn13"}
+    counted = {
+        "approx_titles": "title",
+        "approx_authors": "author",
+        "approx_isbns": "primary_isbn13",
+    }
     estimates = distinct_estimates(entries.withColumn("period", period), "period", counted, "all")
     return estimates.withColumnRenamed("row_count", "entry_count")
 
@@ -92,7 +101,7 @@ def _top_titles(entries: DataFrame, name: str, measure: Column, k: int) -> DataF
 
 
 def appearances(entries: DataFrame, position: Sequence[str]) -> DataFrame:
-    """The entries that have an ISBN, in the blocklist's columns, with their ``position`` columns."""
+    """The entries that have an ISBN, in the blocklist's columns and with their ``position``."""
     return entries.select(
         isbn.usable_isbn("primary_isbn13").alias("primary_isbn13"),
         F.col("title").alias("list_title"),
@@ -123,14 +132,21 @@ def merge_actions(archive: DataFrame, landed: DataFrame) -> DataFrame:
         landed.select(*LIST_KEY, F.lit(False).alias("archived")), allowMissingColumns=True
     )
     before, arrived = F.count_if("archived"), F.count_if(~F.col("archived"))
+    action = F.when(arrived == 0, "kept").when(before == 0, "added").otherwise("replaced")
     return both.groupBy(*LIST_KEY).agg(
-        F.when(arrived == 0, "kept").when(before == 0, "added").otherwise("replaced").alias("action"),
+        action.alias("action"),
         before.alias("entries_before"),
         F.when(arrived == 0, before).otherwise(arrived).alias("entries_after"),
         F.when(arrived == 0, F.max("entry_id")).alias("last_kept_id"),
     )
 
 
+def as_archive_entries(landed: DataFrame, after: int) -> DataFrame:
+    """Give landed entries the archive's columns, and ids that depend on their positions alone."""
+    placed = landed.withColumn("position", F.struct(*POSITION))
+    return number_in_random_order(placed, "position", "entry_id", after).select(*LIST_ENTRIES.types)
+
+
 def replaced_lists(actions: DataFrame) -> DataFrame:
     """The keys of the lists that :func:`merge_actions` replaces."""
     return actions.where("action = 'replaced'").select(*LIST_KEY)

@@ -33,10 +33,16 @@ def class_counts(labeled: DataFrame) -> DataFrame:
 def class_balance(labeled: DataFrame) -> DataFrame:
     """The size of each class that occurs, and the weights that would even the classes out."""
     classes = F.array(
-        F.struct(F.lit(CLASS_LABELS[1]), F.col("positives").alias("n"), F.col("negative_ratio").alias("w")),
+        F.struct(
+            F.lit(CLASS_LABELS[1]),
+            F.col("positives").alias("n"),
+            F.col("negative_ratio").alias("w"),
+        ),
         F.struct(F.lit(CLASS_LABELS[0]), F.col("negatives").alias("n"), F.lit(1.0).alias("w")),
     )
-    per_class = class_counts(labeled).select("*", F.inline(classes).alias("class_label", "row_count", "ratio_weight"))
+    per_class = class_counts(labeled).select(
+        "*", F.inline(classes).alias("class_label", "row_count", "ratio_weight")
+    )
     size, total = F.col("row_count"), F.col("positives") + F.col("negatives")
     return per_class.where(size > 0).select(
         "class_label",
@@ -50,9 +56,9 @@ def class_balance(labeled: DataFrame) -> DataFrame:
 def coverage_by_class(labeled: DataFrame) -> DataFrame:
     """How many rows of each class have each feature. A class without rows is shown too."""
     populated = {
-        feature: has_value(feature) if LABELED_BOOKS.types[feature] == "string" else F.isnotnull(feature)
-        for feature in LABELED_BOOKS.data_columns
-        if feature != "is_bestseller"
+        feature: has_value(feature) if kind == "string" else F.isnotnull(feature)
+        for feature, kind in LABELED_BOOKS.types.items()
+        if feature not in ("row_id", "is_bestseller")
     }
     counts = labeled.groupBy("is_bestseller").agg(
         F.count("*").alias("total_count"),
@@ -81,17 +87,21 @@ def coverage_pivot(labeled: DataFrame) -> DataFrame:
 
 def numbers_by_class(labeled: DataFrame) -> DataFrame:
     """A tally of pages, editions and years, with the class as ``group_name``."""
-    return statistics.tally(labeled.withColumn("group_name", _class_label()), COMPARED_NUMBERS, ["group_name"])
+    return statistics.tally(
+        labeled.withColumn("group_name", _class_label()), COMPARED_NUMBERS, ["group_name"]
+    )
 
 
 def distribution_by_class(labeled: DataFrame) -> DataFrame:
     """Exact statistics of pages, editions and years in each class."""
     described = statistics.describe_tally(numbers_by_class(labeled), ["group_name"])
-    return described.selectExpr("group_name AS class_label", "feature", "value_count", *statistics.STATISTICS)
+    return described.selectExpr(
+        "group_name AS class_label", "feature", "value_count", *statistics.STATISTICS
+    )
 
 
 def estimated_quartiles(labeled: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Quartiles of the raw numbers in each class, right to ``1 / accuracy`` in rank, in one pass."""
+    """Quartiles of the raw numbers per class in one pass, right to ``1 / accuracy`` in rank."""
     shares = list(statistics.QUARTILES.values())
     sketches = labeled.groupBy("is_bestseller").agg(
         *(
@@ -106,15 +116,22 @@ def estimated_quartiles(labeled: DataFrame, accuracy: int = 1_000) -> DataFrame:
         "is_bestseller",
         "feature",
         "sketch.value_count",
-        *(F.get("sketch.quartiles", index).alias(name) for index, name in enumerate(statistics.QUARTILES)),
+        *(
+            F.get("sketch.quartiles", index).alias(name)
+            for index, name in enumerate(statistics.QUARTILES)
+        ),
     )
 
 
 def leakage_audit(labeled: DataFrame) -> DataFrame:
     """Per class, how many subject tags give the label away, and how many books they touch."""
-    tagged = labeled.select("is_bestseller", clean_items(decode_list_text("ol_subjects")).alias("tags"))
+    tagged = labeled.select(
+        "is_bestseller", clean_items(decode_list_text("ol_subjects")).alias("tags")
+    )
     counted = tagged.select(
-        "is_bestseller", F.size("tags").alias("tags"), F.size(F.filter("tags", leaks_label)).alias("leaks")
+        "is_bestseller",
+        F.size("tags").alias("tags"),
+        F.size(F.filter("tags", leaks_label)).alias("leaks"),
     )
     has_leak = F.col("leaks") > 0
     return counted.groupBy("is_bestseller").agg(

@@ -20,9 +20,21 @@ COMPLETENESS_FIELDS = (
 )
 
 # Ratings are flagged but not filled: too few books have one for a median to stand in.
-FLAGGED = ("page_count_clean", "average_rating", "ratings_count", "author_total_works", "ol_edition_count")
+FLAGGED = (
+    "page_count_clean",
+    "average_rating",
+    "ratings_count",
+    "author_total_works",
+    "ol_edition_count",
+)
 FILLED_WITH_MEDIAN = ("page_count_clean", "author_total_works", "ol_edition_count")
-FILLED_WITH_UNKNOWN = ("categories", "final_publisher", "volume_language", "maturity_rating", "ol_ebook_access")
+FILLED_WITH_UNKNOWN = (
+    "categories",
+    "final_publisher",
+    "volume_language",
+    "maturity_rating",
+    "ol_ebook_access",
+)
 FLAGS = ("is_series", "ol_has_fulltext", "ol_public_scan")
 
 AUDITED_NUMBERS = ("page_count", "page_count_clean", "average_rating", "ratings_count")
@@ -57,7 +69,9 @@ def assess(combined: DataFrame) -> DataFrame:
         {
             "final_author": F.coalesce("list_author", "volume_authors", "ol_author_name"),
             "final_publisher": F.coalesce("list_publisher", "volume_publisher", "ol_publisher"),
-            "data_completeness_score": sum(F.isnotnull(field).cast("int") for field in COMPLETENESS_FIELDS),
+            "data_completeness_score": sum(
+                F.isnotnull(field).cast("int") for field in COMPLETENESS_FIELDS
+            ),
             "page_count_clean": F.nullifzero("page_count"),
         }
     )
@@ -69,7 +83,10 @@ def fill_gaps(assessed: DataFrame) -> DataFrame:
     return assessed.withColumns(
         {
             **{f"{column}_missing": F.isnull(column) for column in FLAGGED},
-            **{column: F.coalesce(column, F.lit(middle.get(column)).cast("double")) for column in FILLED_WITH_MEDIAN},
+            **{
+                column: F.coalesce(column, F.lit(middle.get(column)).cast("double"))
+                for column in FILLED_WITH_MEDIAN
+            },
             **{column: coerce_flag(column) for column in FLAGS},
         }
     ).fillna(dict.fromkeys(FILLED_WITH_UNKNOWN, "Unknown") | {"volume_description": ""})
@@ -97,5 +114,8 @@ def quality_audit(combined: DataFrame) -> DataFrame:
         percent(present, missing + present, 1).alias("coverage_percent"),
         zeros.alias("zero_count"),
         percent(zeros, missing + present, 1).alias("zero_percent"),
-        *(F.when(name.isin(*AUDITED_NUMBERS), F.col(column)).alias(column) for column in STATISTICS),
+        *(
+            F.when(name.isin(*AUDITED_NUMBERS), F.col(column)).alias(column)
+            for column in STATISTICS
+        ),
     )

@@ -28,16 +28,24 @@ def as_positives(enriched: DataFrame) -> DataFrame:
 
 def labeled_books(merged: DataFrame, negatives: DataFrame) -> DataFrame:
     """Stack the merged records and the negatives; ``source_id`` is a row's id in its own table."""
-    positives = as_positives(merged).selectExpr("record_id AS source_id", "library_record_id", *SHARED_COLUMNS)
-    negatives = negatives.withColumn("is_bestseller", F.lit(0)).selectExpr("row_id AS source_id", *SHARED_COLUMNS)
+    positives = as_positives(merged).selectExpr(
+        "record_id AS source_id", "library_record_id", *SHARED_COLUMNS
+    )
+    negatives = negatives.withColumn("is_bestseller", F.lit(0)).selectExpr(
+        "row_id AS source_id", *SHARED_COLUMNS
+    )
     return _label_first(positives.unionByName(negatives, allowMissingColumns=True))
 
 
-def training_set(volume_records: DataFrame, library_records: DataFrame, candidates: DataFrame) -> DataFrame:
+def training_set(
+    volume_records: DataFrame, library_records: DataFrame, candidates: DataFrame
+) -> DataFrame:
     """Stack freshly enriched books and accepted candidates; ``book_key`` is unique in its class."""
     enriched = lookup_join(volume_records, library_records, "primary_isbn13")
     positives = as_positives(enriched).withColumn("book_key", F.col("book_id"))
-    negatives = candidates.withColumns(dict.fromkeys(("book_key", "isbn13_clean"), F.col("primary_isbn13")))
+    negatives = candidates.withColumns(
+        dict.fromkeys(("book_key", "isbn13_clean"), F.col("primary_isbn13"))
+    )
     columns = ["book_key", *SHARED_COLUMNS]
     return _label_first(positives.select(columns).unionByName(negatives.select(columns)))
 

@@ -43,7 +43,13 @@ def detect_series(works: DataFrame) -> DataFrame:
 def resolve_links(library: Library, works_counted: int = WORKS_COUNTED) -> DataFrame:
     """Follow each edition to its work, its author, that author's output and its search hit."""
     return _linked_editions(library, works_counted).select(
-        "isbn13", "work_key", "work_found", "author_key", "author_found", "author_total_works", "candidate_id"
+        "isbn13",
+        "work_key",
+        "work_found",
+        "author_key",
+        "author_found",
+        "author_total_works",
+        "candidate_id",
     )
 
 
@@ -100,21 +106,23 @@ def _linked_editions(library: Library, works_counted: int) -> DataFrame:
     works = _work_facts(library.works).withColumn("work_found", F.lit(True))
     authors = library.authors.dropDuplicates(["author_key"]).withColumn("author_found", F.lit(True))
 
-    author_key = F.when(F.col("names_author"), F.col("edition_author")).otherwise(F.col("work_author"))
+    author_key = F.expr("if(names_author, edition_author, work_author)")
     linked = lookup_join(editions, _first_hits(library.search_docs), "isbn13")
     linked = lookup_join(linked, works, "work_key").withColumn("author_key", author_key)
     return lookup_join(linked, _with_output(authors, library.works), "author_key").withColumns(
         {
             "work_found": F.isnotnull("work_found"),
             "author_found": F.isnotnull("author_found"),
-            "author_total_works": F.least(F.zeroifnull("work_count"), F.lit(works_counted)).cast("int"),
+            "author_total_works": F.expr(f"int(least(zeroifnull(work_count), {works_counted:d}))"),
         }
     )
 
 
 def _work_facts(works: DataFrame) -> DataFrame:
     named = works.withColumn("series_names", series_names("series", "subjects"))
-    year = F.coalesce(F.nullifzero("first_publish_year"), F.nullifzero(first_year("first_publish_date")))
+    year = F.coalesce(
+        F.nullifzero("first_publish_year"), F.nullifzero(first_year("first_publish_date"))
+    )
     return named.select(
         "work_key",
         (F.size("series_names") > 0).alias("is_series"),

@@ -10,7 +10,7 @@ from shelfspark.functions.lists import decode_list_text, first_or
 from shelfspark.functions.numbers import coerce_flag
 from shelfspark.functions.text import has_value, word_count
 from shelfspark.operators.joins import salted_left_join
-from shelfspark.operators.statistics import medians
+from shelfspark.operators.statistics import median_of
 
 RECORD_IDS = ("record_id", "library_record_id")
 
@@ -76,19 +76,21 @@ def with_volume_features(records: DataFrame) -> DataFrame:
 
 
 def with_longevity_targets(records: DataFrame) -> DataFrame:
-    """Add :data:`LONGEVITY_TARGETS`. The median is a subquery, so it costs nothing if unused."""
+    """Add :data:`LONGEVITY_TARGETS`, which are false where weeks or rank are unknown."""
     weeks = F.col("weeks_on_list")
     conditions = {
         "long_run_52_weeks": weeks >= 52,
         "long_run_26_weeks": weeks >= 26,
-        "above_median_weeks": weeks >= medians(records, ["weeks_on_list"]).select("median").scalar(),
+        "above_median_weeks": weeks >= median_of(records, "weeks_on_list"),
         "top_5_rank": F.col("list_rank") <= 5,
     }
-    return records.withColumns({name: F.coalesce(holds, F.lit(False)) for name, holds in conditions.items()})
+    return records.withColumns(
+        {name: F.coalesce(holds, F.lit(False)) for name, holds in conditions.items()}
+    )
 
 
 def with_library_features(records: DataFrame) -> DataFrame:
-    """Add ``isbn13_clean`` and :data:`LIBRARY_FEATURES`; the year and the flags replace their text."""
+    """Add ``isbn13_clean`` and :data:`LIBRARY_FEATURES`; year and flags replace their text."""
     parsed = records.withColumns(
         {
             "isbn13_clean": lenient_isbn("primary_isbn13"),

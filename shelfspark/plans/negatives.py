@@ -52,7 +52,9 @@ def open_quotas(spark: SparkSession, quotas: Mapping[int, int], drawn: DataFrame
     """Each year's ``quota`` less the rows already drawn, and the ``last_draw`` number used."""
     rows = [{"publish_year": int(year), "quota": quota} for year, quota in quotas.items()]
     wanted = literal_rows(spark, rows, "publish_year int, quota bigint")
-    held = drawn.groupBy("publish_year").agg(F.count("*").alias("held"), F.max("draw_no").alias("last_draw"))
+    held = drawn.groupBy("publish_year").agg(
+        F.count("*").alias("held"), F.max("draw_no").alias("last_draw")
+    )
     return wanted.join(held, "publish_year", "left").select(
         "publish_year",
         (F.col("quota") - F.zeroifnull("held")).alias("quota"),
@@ -63,22 +65,29 @@ def open_quotas(spark: SparkSession, quotas: Mapping[int, int], drawn: DataFrame
 def shortfalls(labeled_books: DataFrame, ratio: int = NEGATIVES_PER_POSITIVE) -> DataFrame:
     """As quotas, the negatives that each year lacks to have ``ratio`` per listed book."""
     owed = F.when(F.col("is_bestseller") == 1, ratio).otherwise(-1)
-    return labeled_books.groupBy("publish_year").agg(F.sum(owed).alias("quota"), F.lit(0).alias("last_draw"))
+    return labeled_books.groupBy("publish_year").agg(
+        F.sum(owed).alias("quota"), F.lit(0).alias("last_draw")
+    )
 
 
 def held_isbns(labeled_books: DataFrame) -> DataFrame:
     """The ``primary_isbn13`` of the negatives in a training table."""
-    return labeled_books.where("is_bestseller = 0").select(digits("isbn13_clean").alias("primary_isbn13"))
+    return labeled_books.where("is_bestseller = 0").select(
+        digits("isbn13_clean").alias("primary_isbn13")
+    )
+
+
+def not_yet_held(accepted: DataFrame, held: DataFrame) -> DataFrame:
+    """The accepted candidates whose ``primary_isbn13`` is not among the held negatives."""
+    return accepted.join(held.select("primary_isbn13").distinct(), "primary_isbn13", "left_anti")
 
 
-def draw(
-    accepted: DataFrame, search_docs: DataFrame, quotas: DataFrame, held: DataFrame, seed: int = SEED
-) -> DataFrame:
-    """Fill the quotas from the accepted candidates whose ISBN is not among the ``held``.
+def draw(pool: DataFrame, search_docs: DataFrame, quotas: DataFrame, seed: int = SEED) -> DataFrame:
+    """Fill the quotas from a pool of candidates.
 
     The draw runs on ids and years alone; the other columns are fetched for the winners.
     """
-    pool = accepted.join(held.select("primary_isbn13").distinct(), "primary_isbn13", "left_anti")
-    drawn = quota_sample(pool.select("candidate_id", "publish_year"), "publish_year", "candidate_id", quotas, seed)
-    numbered = drawn.select("candidate_id", (F.col("last_draw") + F.col("draw_no")).cast("int").alias("draw_no"))
+    lots = pool.select("candidate_id", "publish_year")
+    drawn = quota_sample(lots, "publish_year", "candidate_id", quotas, seed)
+    numbered = drawn.selectExpr("candidate_id", "int(last_draw + draw_no) AS draw_no")
     return fetch_candidates(numbered, search_docs)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelfspark.operators import statistics
 from shelfspark.operators.ranking import most_common, top_k, value_counts
 from shelfspark.plans.class_profiles import numbers_by_class
-from shelfspark.plans.merged import RECORD_IDS
-from shelfspark.sources.storage import checkpointed
+from shelfspark.plans.merging import RECORD_IDS
+from shelfspark.storage import checkpointed
 
 CATEGORICAL_COLUMNS = (
     "list_name",
@@ -101,7 +101,11 @@ def missingness_report(merged: DataFrame) -> DataFrame:
 
 def numeric_summary(merged: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
-    numeric = [name for name, kind in merged.drop(*RECORD_IDS).dtypes if kind in ("int", "bigint", "double")]
+    numeric = [
+        name
+        for name, kind in merged.drop(*RECORD_IDS).dtypes
+        if kind in ("int", "bigint", "double")
+    ]
     return statistics.describe(merged, numeric).select(
         F.col("feature").alias("column_name"),
         "value_count",
@@ -130,8 +134,12 @@ def target_correlations(merged: DataFrame) -> DataFrame:
 
 def correlation_matrix(merged: DataFrame) -> DataFrame:
     """Correlations of all ordered pairs of features. One triangle is computed, then mirrored."""
-    triangle = statistics.correlations(merged, list(combinations_with_replacement(MATRIX_FEATURES, 2)))
-    both_orders = F.array_distinct(F.array(F.array("feature_a", "feature_b"), F.array("feature_b", "feature_a")))
+    triangle = statistics.correlations(
+        merged, list(combinations_with_replacement(MATRIX_FEATURES, 2))
+    )
+    both_orders = F.array_distinct(
+        F.array(F.array("feature_a", "feature_b"), F.array("feature_b", "feature_a"))
+    )
     return triangle.withColumn("names", F.explode(both_orders)).selectExpr(
         "names[0] AS feature_a", "names[1] AS feature_b", "pair_count", "correlation"
     )
@@ -175,7 +183,9 @@ def paired_observations(merged: DataFrame) -> DataFrame:
         )
     )
     complete = merged.select(F.inline(pairs)).dropna()
-    points = checkpointed(complete.groupBy("comparison", "x", "y").agg(F.count("*").alias("row_count")))
+    points = checkpointed(
+        complete.groupBy("comparison", "x", "y").agg(F.count("*").alias("row_count"))
+    )
     is_pages = F.col("comparison") == "pages"
     largest = points.where(is_pages).agg(F.max(F.greatest("x", "y"))).scalar()
     return points.withColumn("joint_max", F.when(is_pages, largest))
@@ -196,7 +206,7 @@ def key_figures(merged: DataFrame) -> DataFrame:
         rows.alias("merged_rows"),
         matched.alias("matched_rows"),
         F.try_divide(matched, rows).alias("match_rate"),
-        statistics.medians(merged, ["weeks_on_list"]).select("median").scalar().alias("median_weeks"),
+        statistics.median_of(merged, "weeks_on_list").alias("median_weeks"),
         F.try_divide(F.count_if("long_run_26_weeks"), rows).alias("share_26_weeks"),
         F.try_divide(F.count_if("long_run_52_weeks"), rows).alias("share_52_weeks"),
     )

@@ -14,7 +14,7 @@ from shelfspark.functions.isbn import catalog_isbn
 from shelfspark.functions.text import fold_accents
 from shelfspark.operators.joins import lookup_join
 from shelfspark.plans.volumes import extract_volumes, volume_isbns
-from shelfspark.sources.storage import checkpointed
+from shelfspark.storage import checkpointed
 
 # Points of relevance, out of 100, that each liberty costs.
 NOTE_DROPPED = 5
@@ -42,8 +42,9 @@ def search_by_title(books: DataFrame, catalog: DataFrame) -> DataFrame:
     only if all volumes of that title have the same first author.
     """
     known_isbns = catalog.select(F.explode(volume_isbns()).alias("isbn_key")).distinct()
-    keyed = books.select("book_id", "title", "author", catalog_isbn("primary_isbn13").alias("isbn_key"))
-    wanted = checkpointed(lookup_join(keyed, known_isbns, "isbn_key", "left_anti").drop("isbn_key"))
+    keyed = books.withColumn("isbn_key", catalog_isbn("primary_isbn13"))
+    unmatched = lookup_join(keyed, known_isbns, "isbn_key", "left_anti")
+    wanted = checkpointed(unmatched.select("book_id", "title", "author"))
     questions = checkpointed(_book_spellings(wanted))
     answers = _best_volume_per_variant(_volume_spellings(catalog), questions)
 
@@ -55,28 +56,29 @@ def search_by_title(books: DataFrame, catalog: DataFrame) -> DataFrame:
         .selectExpr("book_id", "best.volume_id", "(100 - best.penalty) / 100 AS relevance")
     )
     details = extract_volumes(catalog).select("volume_id", "volume_title", "volume_authors")
-    found = lookup_join(best, details, "volume_id")
-    return wanted.join(found, "book_id", "left").select(*wanted.columns, *details.columns, "relevance")
+    found = wanted.join(lookup_join(best, details, "volume_id"), "book_id", "left")
+    return found.select(*wanted.columns, *details.columns, "relevance")
 
 
 def _book_spellings(books: DataFrame) -> DataFrame:
-    folded = books.select("book_id", _fold("title").alias("title"), _fold("author").alias("credits"))
+    folded = books.withColumns({"title": _fold("title"), "credits": _fold("author")})
     named = folded.select("book_id", _title_forms().alias("titles"), _name_forms().alias("names"))
     anonymous = F.array(_form(F.lit(""), AUTHOR_UNKNOWN))
-    return _spellings(named.withColumn("names", F.when(F.size("names") == 0, anonymous).otherwise(F.col("names"))))
+    names = F.when(F.size("names") == 0, anonymous).otherwise(F.col("names"))
+    return _spellings(named.withColumn("names", names))
 
 
 def _volume_spellings(catalog: DataFrame) -> DataFrame:
     credits = F.array_join("volume_info.authors", ";").alias("credits")
-    distinct = catalog.groupBy("volume_info.title", "volume_info.subtitle", credits).agg(
-        F.min(F.struct("hit_rank", "volume_id")).alias("first")
+    folded = (
+        catalog.groupBy("volume_info.title", "volume_info.subtitle", credits)
+        .agg(F.min(F.struct("hit_rank", "volume_id")).alias("first"))
+        .withColumns({text: _fold(text) for text in ("title", "subtitle", "credits")})
     )
-    folded = distinct.select("first.*", *(_fold(text).alias(text) for text in ("title", "subtitle", "credits")))
-    with_subtitle = F.when(F.col("subtitle") != "", _form(_letters(F.concat("title", "subtitle")), 0))
+    full_title = _form(_letters(F.concat("title", "subtitle")), 0)
     named = folded.select(
-        "hit_rank",
-        "volume_id",
-        F.array_append(_title_forms(), with_subtitle).alias("titles"),
+        "first.*",
+        F.array_append(_title_forms(), F.when(F.col("subtitle") != "", full_title)).alias("titles"),
         F.array_append(_name_forms(), _form(F.lit(""), 0)).alias("names"),
     )
     return _spellings(named.withColumn("first_author", F.xxhash64(F.get("names.text", 0))))
@@ -89,33 +91,34 @@ def _spellings(named: DataFrame) -> DataFrame:
     have one but not both, which keeps the variants of a row linear in its length.
     """
     kept = named.drop("titles", "names").columns
-    combined = (
-        named.withColumn("t", F.explode_outer("titles"))
-        .where("t.text <> ''")
-        .withColumn("n", F.explode_outer("names"))
+    pairs = (
+        named.withColumn("title", F.explode_outer("titles"))
+        .where("title.text <> ''")
+        .withColumn("name", F.explode_outer("names"))
+        .withColumn("typos", F.expr("title.typos AND name.typos"))
+    )
+
+    def anchored_by(exact: str, loose: str) -> Column:
+        anchor = F.xxhash64(F.lit(exact), f"{exact}.text")
+        return F.struct(anchor.alias("anchor"), F.col(f"{loose}.text").alias("text"))
+
+    # A pair that allows no typo is found through its title alone.
+    roles = F.array(anchored_by("title", "name"), F.when(pairs.typos, anchored_by("name", "title")))
+    return pairs.withColumn("roles", F.array_compact(roles)).selectExpr(
+        *kept, "title.penalty + name.penalty AS penalty", "typos", "inline_outer(roles)"
     )
-    roles = """inline(array(
-        struct(xxhash64('title', t.text) AS anchor, n.text AS text, true AS always),
-        struct(xxhash64('name', n.text) AS anchor, t.text AS text, false AS always)))"""
-    cast = combined.selectExpr(*kept, "t.penalty + n.penalty AS penalty", "t.typos AND n.typos AS typos", roles)
-    return cast.where("always OR typos").drop("always")
 
 
 def _variants(spellings: DataFrame) -> DataFrame:
     """Each text as it is and, where typos are forgiven, without each one of its letters."""
-    text, gap = F.col("text"), F.col("gap")
-    forgiven = F.col("typos") & (F.length(text) >= _MIN_LENGTH_FOR_TYPO)
-    gaps = F.sequence(F.lit(0), F.when(forgiven, F.length(text)).otherwise(0))
+    gaps = f"sequence(0, if(typos AND length(text) >= {_MIN_LENGTH_FOR_TYPO}, length(text), 0))"
+    shortened = "if(gap = 0, text, overlay(text PLACING '' FROM gap FOR 1))"
     return (
-        spellings.withColumn("gap", F.explode(gaps))
+        spellings.selectExpr("*", f"explode({gaps}) AS gap")
         # "Book 1" is no misspelling of "Book 2".
-        .where((gap == 0) | ~F.substring(text, gap, 1).between("0", "9"))
-        .withColumns(
-            {
-                "variant": F.xxhash64(F.when(gap == 0, text).otherwise(F.overlay(text, F.lit(""), gap, 1))),
-                "penalty": F.col("penalty") + F.when(gap == 0, 0).otherwise(LETTER_DROPPED),
-            }
-        )
+        .where("gap = 0 OR substring(text, gap, 1) NOT BETWEEN '0' AND '9'")
+        .withColumn("variant", F.expr(f"xxhash64({shortened})"))
+        .withColumn("penalty", F.expr(f"penalty + if(gap = 0, 0, {LETTER_DROPPED})"))
     )
 
 
@@ -134,7 +137,9 @@ def _best_volume_per_variant(volumes: DataFrame, questions: DataFrame) -> DataFr
 
 
 def _form(text: Column, penalty: Column | int, typos: bool = False) -> Column:
-    return F.struct(text.alias("text"), F.lit(penalty).alias("penalty"), F.lit(typos).alias("typos"))
+    return F.struct(
+        text.alias("text"), F.lit(penalty).alias("penalty"), F.lit(typos).alias("typos")
+    )
 
 
 def _title_forms() -> Column:
@@ -158,7 +163,10 @@ def _name_forms() -> Column:
         in_order = F.regexp_replace(person, r"(?s)^([^,]+),([^,]+)\z", "$2 $1")
         short = F.regexp_replace(in_order, r"(?sU)^\W*(\w).*\s(\S*\w)\W*\z", "$1$2")
         penalty = F.when(index == 0, 0).otherwise(CO_AUTHOR)
-        return F.array(_form(_letters(in_order), penalty, typos=True), _form(_letters(short), penalty + INITIAL_ONLY))
+        return F.array(
+            _form(_letters(in_order), penalty, typos=True),
+            _form(_letters(short), penalty + INITIAL_ONLY),
+        )
 
     people = F.filter(F.split("credits", _NAME_SEPARATOR), lambda person: _letters(person) != "")
     return F.flatten(F.transform(people, forms))

@@ -1,11 +1,12 @@
 """Keeping listed books, their authors and unsuitable titles out of the negative examples."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.isbn import strict_isbn, strict_isbns
+from shelfspark.functions.isbn import strict_isbns
 from shelfspark.functions.literals import constant
 from shelfspark.functions.text import contains_any, normalize
 from shelfspark.operators.joins import lookup_join
@@ -66,70 +67,72 @@ def _listing_keys() -> Column:
     return F.concat(F.transform("isbns", lambda isbn: _key("isbn", isbn)), F.array_compact(by_name))
 
 
+def _substring_keys(text: str, lengths: range) -> Column:
+    """Every piece of a normalized title or author that is as long as some phrase."""
+    sizes = F.sequence(F.lit(lengths[0]), F.lit(lengths[-1]))
+
+    def starting_at(start: Column) -> Column:
+        pieces = F.transform(sizes, lambda size: F.substring(f"{text}_key", start, size))
+        return F.transform(pieces, lambda piece: _key(f"{text}_phrase", piece))
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(f"{text}_key")), starting_at))
+
+
 @dataclass(frozen=True)
 class Screen:
-    """The blocked keys and barred phrases that books are tested against."""
+    """What books are tested against: ``keys``, each with its reason, and barred phrases."""
 
     keys: DataFrame
     inline_phrases: dict[str, list[str]]
-    joined_lengths: range = range(0)
+    joined_phrase_lengths: range | None = None
 
     @classmethod
-    def of(cls, keys: DataFrame, phrases: DataFrame, max_inline: int = MAX_INLINE_PHRASES) -> "Screen":
+    def of(cls, keys: DataFrame, phrases: DataFrame, max_inline: int = MAX_INLINE_PHRASES) -> Self:
         """Combine :func:`key_sets` with a table of ``phrase, applies_to``."""
+        keys = keys.selectExpr("kind", "match_key", "'listed_' || kind AS key_reason")
         phrases = phrases.where((F.col("phrase") != "") & F.col("applies_to").isin(*_TEXTS))
-        few = phrases.take(max_inline + 1)
+        few = sorted(phrases.take(max_inline + 1))
         if len(few) <= max_inline:
-            return cls(keys, {text: sorted({row.phrase for row in few if row.applies_to == text}) for text in _TEXTS})
+            inline = {
+                text: [row.phrase for row in few if row.applies_to == text] for text in _TEXTS
+            }
+            return cls(keys, inline)
         shortest, longest = phrases.selectExpr("min(length(phrase))", "max(length(phrase))").first()
-        phrase_keys = phrases.selectExpr("applies_to || '_phrase' AS kind", "phrase AS match_key")
-        return cls(keys.unionByName(phrase_keys.distinct()), {}, range(shortest, longest + 1))
+        as_keys = phrases.selectExpr("applies_to || '_phrase' AS kind", "phrase AS match_key")
+        as_keys = as_keys.distinct().selectExpr("*", "kind AS key_reason")
+        return cls(keys.unionByName(as_keys), {}, range(shortest, longest + 1))
 
-    def reasons(self, books: DataFrame, identity: list[str], prior: Column | None = None) -> DataFrame:
+    def reasons(
+        self, books: DataFrame, identity: list[str], prior: Column | None = None
+    ) -> DataFrame:
         """The ``identity`` columns of each book, and the first ``reason`` to reject it, or null.
 
         Books have valid ``isbns``, a ``title`` and an ``author``. ``prior`` is a reason that they
         may already have, which spares them the lookup. All keys of a book go through one join.
         """
-        order = constant(REASONS, "array<string>")
         prior = F.lit(None).cast("string") if prior is None else prior
         by_phrase = [
             F.when(contains_any(f"{text}_key", phrases), f"{text}_phrase")
             for text, phrases in self.inline_phrases.items()
         ]
-        keys = F.concat(_listing_keys(), *self._substring_keys())
+        keys = [_listing_keys()]
+        if lengths := self.joined_phrase_lengths:
+            keys += [_substring_keys(text, lengths) for text in _TEXTS]
         prepared = _normalized(books).select(
             *identity,
             F.coalesce(prior, *by_phrase).alias("own_reason"),
-            F.when(prior.isNull(), keys).alias("keys"),
+            F.when(prior.isNull(), F.concat(*keys)).alias("keys"),
         )
         probes = prepared.select(*identity, "own_reason", F.inline_outer("keys"))
 
-        kind = F.col("kind")
-        reason_of_kind = F.when(kind.isin(*REASONS), kind).otherwise(F.concat(F.lit("listed_"), kind))
-        blocked = self.keys.withColumn("key_reason", reason_of_kind)
-        first = F.min(F.least(*(F.array_position(order, F.col(name)) for name in ("own_reason", "key_reason"))))
+        order = constant(REASONS, "array<string>")
+        ranks = [F.array_position(order, F.col(name)) for name in ("own_reason", "key_reason")]
         return (
-            lookup_join(probes, blocked, ["kind", "match_key"])
+            lookup_join(probes, self.keys, ["kind", "match_key"])
             .groupBy(identity)
-            .agg(F.element_at(order, first.cast("int")).alias("reason"))
+            .agg(F.element_at(order, F.min(F.least(*ranks)).cast("int")).alias("reason"))
         )
 
-    def _substring_keys(self) -> list[Column]:
-        if not self.joined_lengths:
-            return []
-        lengths = F.sequence(F.lit(self.joined_lengths[0]), F.lit(self.joined_lengths[-1]))
-
-        def substrings(text: str) -> Column:
-            def starting_at(start: Column) -> Column:
-                return F.transform(
-                    lengths, lambda length: _key(f"{text}_phrase", F.substring(f"{text}_key", start, length))
-                )
-
-            return F.flatten(F.transform(F.sequence(F.lit(1), F.length(f"{text}_key")), starting_at))
-
-        return [substrings(text) for text in _TEXTS]
-
 
 def _with_book_fields(search_docs: DataFrame) -> DataFrame:
     fields = {"isbns": strict_isbns("isbns"), "author": F.get("author_names", 0)}
@@ -176,8 +179,10 @@ def _as_negatives(documents: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def screen_documents(search_docs: DataFrame, screen: Screen, kept: tuple[str, ...] = ()) -> DataFrame:
-    """Each document's id, first ISBN, year and ``kept`` columns, and any ``reason`` to reject it."""
+def screen_documents(
+    search_docs: DataFrame, screen: Screen, kept: tuple[str, ...] = ()
+) -> DataFrame:
+    """Each document's id, first ISBN, year and ``kept`` columns, with any ``reason`` against it."""
     identity = ["candidate_id", "primary_isbn13", "publish_year", *kept]
     return screen.reasons(_with_book_fields(search_docs), identity, _ineligibility())
 

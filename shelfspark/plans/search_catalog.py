@@ -10,7 +10,7 @@ from shelfspark.operators.components import connected_components
 from shelfspark.operators.joins import lookup_join
 from shelfspark.operators.sketches import bloom_screen, frequent_items
 from shelfspark.plans.screening import listed_isbns
-from shelfspark.sources.storage import checkpointed
+from shelfspark.storage import checkpointed
 
 
 def edition_families(search_docs: DataFrame, listed: DataFrame) -> DataFrame:
@@ -24,7 +24,9 @@ def edition_families(search_docs: DataFrame, listed: DataFrame) -> DataFrame:
         numbers.withColumn("b", F.array_min("isbns"))
         .select(F.explode(F.array_distinct("isbns")).alias("a"), "b")
     )
-    marks = listed_isbns(listed, ("primary_isbn13",)).selectExpr("CAST(isbn13 AS bigint) AS node", "true AS listed")
+    marks = listed_isbns(listed, ("primary_isbn13",)).selectExpr(
+        "CAST(isbn13 AS bigint) AS node", "true AS listed"
+    )
     members = checkpointed(connected_components(edges).join(marks, "node", "left"))
     families = members.groupBy("component").agg(
         F.min("node").alias("smallest"),
@@ -47,8 +49,13 @@ def prescreen_isbns(search_docs: DataFrame, listed: DataFrame) -> DataFrame:
     return bloom_screen(isbns, blocked, "isbn13", blocked.count(), "maybe_listed")
 
 
-def frequent_subjects(search_docs: DataFrame, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
+def frequent_subjects(
+    search_docs: DataFrame, min_share: float = 0.005, error: float = 0.001
+) -> DataFrame:
     """The subjects that make up ``min_share`` of all tags that a model may see, approximately."""
-    tags = search_docs.select(F.explode("subjects").alias("tag")).select(strip("tag").alias("subject"))
+    tags = search_docs.select(F.explode("subjects").alias("tag"))
+    tags = tags.select(strip("tag").alias("subject"))
     safe = tags.where((F.col("subject") != "") & ~leaks_label(F.col("subject")))
-    return frequent_items(safe, "subject", min_share, error).toDF("subject", "approx_occurrences", "total_tags")
+    return frequent_items(safe, "subject", min_share, error).toDF(
+        "subject", "approx_occurrences", "total_tags"
+    )

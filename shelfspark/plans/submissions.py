@@ -46,11 +46,12 @@ def validate_forms(submissions: DataFrame) -> DataFrame:
     """Add ``errors`` and ``is_valid``. Every field is optional."""
 
     def error(field: str) -> Column:
-        in_range = whole_number(field).between(*VALID_RANGES[FORM_NUMBERS[field]])
+        # As a double, a number of any length can be compared with its range.
+        in_range = strip(field).try_cast("double").between(*VALID_RANGES[FORM_NUMBERS[field]])
         return (
-            F.when(in_range, None)
-            .when(is_whole_number(field), f"{field}:out_of_range")
-            .when(strip(field) != "", f"{field}:not_whole")
+            F.when(strip(field) == "", None)
+            .when(~is_whole_number(field), f"{field}:not_whole")
+            .when(~in_range, f"{field}:out_of_range")
         )
 
     return _with_errors(submissions, [error(field) for field in FORM_NUMBERS])

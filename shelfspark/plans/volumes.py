@@ -67,13 +67,15 @@ def match_volumes(books: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("isbn_key")
         .agg(F.min(F.struct("hit_rank", "volume_id", "page_count")).alias("isbn_hit"))
     )
-    by_title = catalog.groupBy(
-        *_title_keys("volume_info.title", F.get("volume_info.authors", 0))
-    ).agg(
-        F.min(F.struct("hit_rank", "volume_id", pages, volume_isbns().alias("isbns"))).alias("title_hit")
+    names = _title_keys("volume_info.title", F.get("volume_info.authors", 0))
+    hit = F.struct("hit_rank", "volume_id", pages, volume_isbns().alias("isbns"))
+    by_title = catalog.groupBy(names).agg(F.min(hit).alias("title_hit"))
+    keyed = books.select(
+        "*", catalog_isbn("primary_isbn13").alias("isbn_key"), *_title_keys("title", "author")
+    )
+    hits = lookup_join(
+        lookup_join(keyed, by_isbn, "isbn_key"), by_title, ["title_key", "author_key"]
     )
-    keyed = books.select("*", catalog_isbn("primary_isbn13").alias("isbn_key"), *_title_keys("title", "author"))
-    hits = lookup_join(lookup_join(keyed, by_isbn, "isbn_key"), by_title, ["title_key", "author_key"])
 
     isbn_hit = F.col("isbn_hit")
     title_hit = F.when((F.col("title_key") != "") & (F.col("author_key") != ""), F.col("title_hit"))
@@ -88,7 +90,8 @@ def match_volumes(books: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(title_hit.isNotNull(), BY_TITLE)
         .otherwise(NOT_FOUND)
     )
-    chosen = F.when(F.col("match_method") == BY_ISBN, isbn_hit).otherwise(title_hit.dropFields("isbns"))
+    by_isbn_alone = F.col("match_method") == BY_ISBN
+    chosen = F.when(by_isbn_alone, isbn_hit).otherwise(title_hit.dropFields("isbns"))
     return hits.withColumn("match_method", method).select(
         *books.columns,
         "match_method",
@@ -163,7 +166,7 @@ def enrich(books: DataFrame, cache: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def outcomes(triaged: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Just ``source``, ``match_method`` and ``page_count`` of :func:`enrich`, without its details."""
+    """Just ``source``, ``match_method`` and ``page_count`` of :func:`enrich`, at less cost."""
     reuse = F.col("action") == "reuse"
     source = F.when(reuse, "cache").when(F.isnull("volume_id"), NOT_FOUND).otherwise("catalog")
     return match_volumes(triaged, catalog).select(
@@ -180,21 +183,29 @@ def found(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("source") != NOT_FOUND)
 
 
+def rejects(enriched: DataFrame) -> DataFrame:
+    """The books to look up by hand, with their ``problem``: ``not_found`` or ``without_pages``."""
+    return enriched.where("page_count IS NULL OR page_count <= 0").selectExpr(
+        "book_id",
+        f"if(source = '{NOT_FOUND}', source, 'without_pages') AS problem",
+        "list_title AS title",
+        "list_author AS author",
+        "primary_isbn13",
+        "volume_id",
+        "volume_title",
+        "match_method",
+    )
+
+
 def not_found(enriched: DataFrame) -> DataFrame:
-    """Title, author and ISBN of the books that have no volume."""
-    missing = enriched.where(F.col("source") == NOT_FOUND)
-    return missing.selectExpr("book_id", "list_title AS title", "list_author AS author", "primary_isbn13")
+    """Title, author and ISBN of the :func:`rejects` that have no volume."""
+    missing = rejects(enriched).where(F.col("problem") == NOT_FOUND)
+    return missing.select("book_id", "title", "author", "primary_isbn13")
 
 
 def without_pages(enriched: DataFrame) -> DataFrame:
-    """The found books whose page count someone has to look up by hand."""
-    return (
-        found(enriched)
-        .where("page_count IS NULL OR page_count <= 0")
-        .select(
-            "book_id", "primary_isbn13", "list_title", "list_author", "volume_title", "match_method", "page_count"
-        )
-    )
+    """The :func:`rejects` that have a volume, but no page count."""
+    return rejects(found(enriched)).drop("problem")
 
 
 def cache_updates(enriched: DataFrame) -> DataFrame:
@@ -217,10 +228,13 @@ def reconcile(books: DataFrame, enriched: DataFrame) -> DataFrame:
     is_found = F.col("source") != NOT_FOUND
     pages = F.when(F.col("page_count") > 0, "with_pages").otherwise("without_pages")
     method = F.concat_ws("", F.lit("method:"), "match_method")
-    measures = F.when(is_found, F.array(F.lit("found"), pages, method)).otherwise(F.array(F.lit(NOT_FOUND)))
+    of_found = F.array(F.lit("found"), pages, method)
+    measures = F.when(is_found, of_found).otherwise(F.array(F.lit(NOT_FOUND)))
     counted = enriched.select(F.explode(measures).alias("measure"), F.lit(1).alias("row_count"))
     always_shown = books.agg(
         F.count("*").alias("expected"),
         *(F.lit(0).alias(name) for name in ("found", NOT_FOUND, "with_pages", "without_pages")),
     ).unpivot([], None, "measure", "row_count")
-    return counted.unionByName(always_shown).groupBy("measure").agg(F.sum("row_count").alias("row_count"))
+    return counted.unionByName(always_shown).groupBy("measure").agg(
+        F.sum("row_count").alias("row_count")
+    )

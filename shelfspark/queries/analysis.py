@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.functions import lists
 from shelfspark.functions.literals import literal_rows
 from shelfspark.jobs import analysis as jobs
-from shelfspark.plans import class_profiles, cleaning, merged, profiles
+from shelfspark.plans import class_profiles, cleaning, merging, profiles
 from shelfspark.schemas import LABELED_BOOKS, LIBRARY_RECORDS, VOLUME_RECORDS
 from shelfspark.sources.readers import load, table_path
-from shelfspark.sources.storage import new_folder
+from shelfspark.storage import new_folder
 
 _KEY_FIGURES = (
     "volume_rows bigint, library_rows bigint, merged_rows bigint, matched_rows bigint,"
@@ -45,52 +45,62 @@ def completeness_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_list_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table's subjects as arrays: as stored, and stripped for modeling."""
-    decoded = load(spark, data_dir, LABELED_BOOKS).select("row_id", lists.decode_list_text("ol_subjects").alias("items"))
+    decoded = load(spark, data_dir, LABELED_BOOKS).select(
+        "row_id", lists.decode_list_text("ol_subjects").alias("items")
+    )
     return decoded.withColumn("clean_items", lists.clean_items("items"))
 
 
 def volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre, date, description and presence columns of each enriched book."""
-    derived = merged.with_volume_features(load(spark, data_dir, VOLUME_RECORDS))
-    return derived.select("record_id", *merged.VOLUME_FEATURES)
+    derived = merging.with_volume_features(load(spark, data_dir, VOLUME_RECORDS))
+    return derived.select("record_id", *merging.VOLUME_FEATURES)
 
 
 def longevity_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags for long-running and top-ranked books."""
-    derived = merged.with_longevity_targets(load(spark, data_dir, VOLUME_RECORDS))
-    return derived.select("record_id", *merged.LONGEVITY_TARGETS)
+    derived = merging.with_longevity_targets(load(spark, data_dir, VOLUME_RECORDS))
+    return derived.select("record_id", *merging.LONGEVITY_TARGETS)
 
 
 def library_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subject, language, archive, year and flag columns of each saved library record."""
-    derived = merged.with_library_features(load(spark, data_dir, LIBRARY_RECORDS))
-    return derived.select("library_record_id", *merged.LIBRARY_FEATURES)
+    derived = merging.with_library_features(load(spark, data_dir, LIBRARY_RECORDS))
+    return derived.select("library_record_id", *merging.LIBRARY_FEATURES)
 
 
 def build_merged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table: both enrichments joined on the cleaned ISBN, with all derived columns."""
-    return merged.merged_features(load(spark, data_dir, VOLUME_RECORDS), load(spark, data_dir, LIBRARY_RECORDS))
+    return merging.merged_features(
+        load(spark, data_dir, VOLUME_RECORDS), load(spark, data_dir, LIBRARY_RECORDS)
+    )
 
 
 def build_labeled_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed books and sampled negatives as one training table."""
     output = new_folder(spark, "labeled-books")
-    jobs.build_labeled_books(spark, *_record_tables(data_dir), table_path(data_dir, LABELED_BOOKS), output)
+    jobs.build_labeled_books(
+        spark, *_record_tables(data_dir), table_path(data_dir, LABELED_BOOKS), output
+    )
     return spark.read.parquet(output)
 
 
 def write_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all summary tables, and return the report's key figures."""
     output = new_folder(spark, "profile-report")
-    figures = jobs.write_profile_report(spark, *_record_tables(data_dir), table_path(data_dir, LABELED_BOOKS), output)
+    figures = jobs.write_profile_report(
+        spark, *_record_tables(data_dir), table_path(data_dir, LABELED_BOOKS), output
+    )
     return literal_rows(spark, [figures], _KEY_FIGURES)
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, width and ISBN uniqueness of both enrichment tables and their merge."""
-    books = merged.with_volume_features(merged.with_longevity_targets(load(spark, data_dir, VOLUME_RECORDS)))
-    facts = merged.with_library_features(load(spark, data_dir, LIBRARY_RECORDS))
-    return profiles.dataset_overview(books, facts, merged.merge(books, facts))
+    books = merging.with_volume_features(
+        merging.with_longevity_targets(load(spark, data_dir, VOLUME_RECORDS))
+    )
+    facts = merging.with_library_features(load(spark, data_dir, LIBRARY_RECORDS))
+    return profiles.dataset_overview(books, facts, merging.merge(books, facts))
 
 
 def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +155,9 @@ def paired_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of weeks by series flag, and of the shared numbers by class."""
-    return profiles.box_plots(build_merged_features(spark, data_dir), load(spark, data_dir, LABELED_BOOKS))
+    return profiles.box_plots(
+        build_merged_features(spark, data_dir), load(spark, data_dir, LABELED_BOOKS)
+    )
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from shelfspark.queries.sql_fragments import (
     class_label,
     clean_items,
     flag,
+    full_date,
     has_value,
     leaks,
     lenient_isbn,
@@ -31,7 +32,8 @@ def _long(table: str, columns: str | tuple[str, ...], kind: str, kept: str = "")
     """Some columns of a table as rows of ``column_name, value``, nulls included."""
     names = columns.split() if isinstance(columns, str) else columns
     return " UNION ALL ".join(
-        f"SELECT {kept} '{name}' AS column_name, {name}::{kind} AS value FROM {table}" for name in names
+        f"SELECT {kept} '{name}' AS column_name, {name}::{kind} AS value FROM {table}"
+        for name in names
     )
 
 
@@ -56,7 +58,8 @@ WITH combined AS MATERIALIZED (
            nullif(page_count, 0) AS page_count_clean
     FROM (SELECT * REPLACE ({_JOIN_KEY} AS primary_isbn13) FROM volume_records)
     LEFT JOIN (SELECT * FROM (SELECT * REPLACE ({_JOIN_KEY} AS primary_isbn13) FROM library_records)
-               QUALIFY row_number() OVER (PARTITION BY primary_isbn13 ORDER BY library_record_id) = 1)
+               QUALIFY row_number() OVER (PARTITION BY primary_isbn13
+                                          ORDER BY library_record_id) = 1)
     USING (primary_isbn13)
 )"""
 
@@ -113,8 +116,7 @@ VOLUME_FEATURES = f"""
 SELECT record_id, categories_list, {_first("categories_list")} AS primary_genre,
        len(categories_list)::INT AS num_categories,
        {year("volume_published_date")} AS volume_pub_year,
-       CASE WHEN regexp_full_match(volume_published_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-            THEN try_cast(volume_published_date AS DATE) END AS volume_pub_date,
+       {full_date("volume_published_date")} AS volume_pub_date,
        month(volume_pub_date)::INT AS volume_pub_month,
        volume_pub_year // 10 * 10 AS volume_pub_decade,
        len(regexp_extract_all(coalesce(volume_description, ''), '[^{SPACE}]+'))::INT
@@ -217,7 +219,12 @@ FROM (UNPIVOT (SELECT count(*) AS all_rows, count(COLUMNS(* EXCLUDE (record_id,
       ON COLUMNS(* EXCLUDE (all_rows)) INTO NAME column_name VALUE present)
 """
 
-_NUMERIC_COLUMNS = (*CANDIDATE_FEATURES, "weeks_on_list", "volume_pub_decade", "ol_first_publish_decade")
+_NUMERIC_COLUMNS = (
+    *CANDIDATE_FEATURES,
+    "weeks_on_list",
+    "volume_pub_decade",
+    "ol_first_publish_decade",
+)
 
 NUMERIC_SUMMARY = f"""{_MERGED}
 SELECT column_name, value_count,
@@ -284,7 +291,8 @@ FROM merged GROUP BY primary_genre HAVING count(*) >= 10 QUALIFY place <= 15
 
 SCATTER_POINTS = f"""{_MERGED}
 SELECT comparison, x, y, count(*) AS row_count,
-       if(comparison = 'pages', max(greatest(x, y)) OVER (PARTITION BY comparison), NULL) AS joint_max
+       if(comparison = 'pages', max(greatest(x, y)) OVER (PARTITION BY comparison), NULL)
+           AS joint_max
 FROM (SELECT 'pages' AS comparison, page_count AS x, ol_number_of_pages AS y FROM merged
       UNION ALL SELECT 'author_works', author_total_works, weeks_on_list FROM merged
       UNION ALL SELECT 'editions', ol_edition_count, weeks_on_list FROM merged)
@@ -292,7 +300,10 @@ WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY comparison, x, y
 """
 
 _BY_CLASS = _long(
-    "labeled_books", "page_count ol_edition_count publish_year", "DOUBLE", f"{class_label()} AS group_name,"
+    "labeled_books",
+    "page_count ol_edition_count publish_year",
+    "DOUBLE",
+    f"{class_label()} AS group_name,",
 )
 
 BOX_STATISTICS = f"""{_MERGED}, observed AS (
@@ -310,7 +321,8 @@ GROUP BY column_name, group_name, q1, median, q3
 """
 
 CLASS_BALANCE = f"""
-SELECT {class_label()} AS class_label, n AS row_count, {percent("n", "sum(n) OVER ()", 2)} AS percent,
+SELECT {class_label()} AS class_label, n AS row_count,
+       {percent("n", "sum(n) OVER ()", 2)} AS percent,
        coalesce(sum(n) FILTER (is_bestseller = 0) OVER (), 0) / n AS ratio_weight,
        sum(n) OVER () / (2 * n) AS balanced_weight
 FROM (SELECT is_bestseller, count(*) AS n FROM labeled_books GROUP BY ALL)
@@ -333,7 +345,8 @@ COVERAGE_BY_CLASS = " UNION ALL ".join(
 COVERAGE_PIVOT = f"""
 SELECT feature,
        max(coverage_percent) FILTER (class_label = 'positive_bestseller') AS positive_bestseller,
-       max(coverage_percent) FILTER (class_label <> 'positive_bestseller') AS negative_non_bestseller
+       max(coverage_percent) FILTER (class_label <> 'positive_bestseller')
+           AS negative_non_bestseller
 FROM ({COVERAGE_BY_CLASS}) GROUP BY feature
 """
 

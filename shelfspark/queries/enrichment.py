@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.jobs import enrichment as jobs
 from shelfspark.jobs.inputs import load_library
+from shelfspark.jobs.reporting import warn_if_unbalanced
 from shelfspark.plans import archive, library, relevance, volumes
 from shelfspark.schemas import (
     CATALOG_VOLUMES,
@@ -19,7 +20,7 @@ from shelfspark.schemas import (
     VOLUME_RECORDS,
 )
 from shelfspark.sources.readers import load, read_or_empty, table_path
-from shelfspark.sources.storage import new_folder
+from shelfspark.storage import new_folder
 
 
 def _books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,9 @@ def match_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relevance_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each book without an ISBN hit, the most relevant volume by title and author."""
-    return relevance.search_by_title(_books(spark, data_dir), load(spark, data_dir, CATALOG_VOLUMES))
+    return relevance.search_by_title(
+        _books(spark, data_dir), load(spark, data_dir, CATALOG_VOLUMES)
+    )
 
 
 def triage_volume_cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ def triage_volume_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts that show whether volume enrichment accounts for every book."""
     outcomes = volumes.outcomes(_triaged(spark, data_dir), load(spark, data_dir, CATALOG_VOLUMES))
-    return jobs.warn_if_unbalanced(volumes.reconcile(_books(spark, data_dir), outcomes))
+    return warn_if_unbalanced(volumes.reconcile(_books(spark, data_dir), outcomes))
 
 
 def enrich_from_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,14 @@ def enrich_from_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "enrich-from-volumes")
     entries, catalog = table_path(data_dir, LIST_ENTRIES), table_path(data_dir, CATALOG_VOLUMES)
     jobs.enrich_from_volumes(spark, entries, catalog, output, table_path(data_dir, VOLUME_RECORDS))
-    return spark.read.parquet(join(output, "enriched"))
+    return spark.read.parquet(join(output, "enriched")).drop("record_id")
+
+
+def enrichment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The books that someone has to look at: those without a volume or without a page count."""
+    books = archive.narrow_books(load(spark, data_dir, LIST_ENTRIES), "publisher", "list_rank")
+    cache = volumes.cache_of(load(spark, data_dir, VOLUME_RECORDS))
+    return volumes.rejects(volumes.enrich(books, cache, load(spark, data_dir, CATALOG_VOLUMES)))
 
 
 def detect_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +98,9 @@ def enrich_from_library(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "enrich-from-library")
     inputs = (VOLUME_RECORDS, LIBRARY_EDITIONS, LIBRARY_WORKS, LIBRARY_AUTHORS, SEARCH_DOCS)
     jobs.enrich_from_library(
-        spark, *(table_path(data_dir, layout) for layout in inputs), output, table_path(data_dir, LIBRARY_RECORDS)
+        spark,
+        *(table_path(data_dir, layout) for layout in inputs),
+        output,
+        table_path(data_dir, LIBRARY_RECORDS),
     )
     return read_or_empty(spark, join(output, "new_records.json"), DECODED_LIBRARY_RECORDS)

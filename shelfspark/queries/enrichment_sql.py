@@ -9,7 +9,8 @@ def _identifier(text: str) -> str:
 
 
 def _cache_key(isbn: str, title: str) -> str:
-    name = rf"""regexp_replace(translate(lower({strip(title)}), ' /\', '_--'), '[:*?"<>|]', '', 'g')"""
+    spaced = rf"translate(lower({strip(title)}), ' /\', '_--')"
+    name = f"""regexp_replace({spaced}, '[:*?"<>|]', '', 'g')"""
     return f"'book_' || coalesce({usable_isbn(isbn)}, left({name}, 50), '')"
 
 
@@ -92,6 +93,14 @@ UNION ALL SELECT 'without_pages', count(*) FROM enriched WHERE coalesce(page_cou
 UNION ALL SELECT 'method:' || coalesce(match_method, ''), count(*) FROM enriched GROUP BY 1
 """
 
+ENRICHMENT_REJECTS = f"""
+SELECT book_id, if(source IS NULL, 'not_found', 'without_pages') AS problem,
+       {strip("title")} AS title, {strip("author")} AS author, books.primary_isbn13,
+       volume_id, volume_title, coalesce(match_method, 'not_found') AS match_method
+FROM ({UNIQUE_BOOKS}) books LEFT JOIN ({ENRICHED_BOOKS}) USING (book_id)
+WHERE coalesce(page_count, 0) <= 0
+"""
+
 SERIES_OF_WORKS = """
 SELECT DISTINCT work_key, coalesce(len(series) > 0 OR hint IS NOT NULL, false) AS is_series,
        if(len(series) > 0, series[1], hint) AS series_name

@@ -4,11 +4,12 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.jobs import blocklist
 from shelfspark.jobs import lists as jobs
 from shelfspark.plans import archive, payloads
 from shelfspark.schemas import LIST_ENTRIES, WEEKLY_PAYLOADS
 from shelfspark.sources.readers import load, table_path
-from shelfspark.sources.storage import new_folder
+from shelfspark.storage import new_folder
 
 
 def flatten_list_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def audit_list_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_week_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks reached by following the links back from the newest, which shows where they end."""
-    headers = payloads.parse(load(spark, data_dir, WEEKLY_PAYLOADS), ())
+    headers = payloads.parse(load(spark, data_dir, WEEKLY_PAYLOADS), book_fields=())
     return payloads.week_chain(headers).drop("first_fetch", "last_fetch")
 
 
@@ -40,7 +41,7 @@ def collect_weekly_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ISBN listed in the newest 260 linked weeks, with its latest appearance."""
     output = new_folder(spark, "blocklist")
-    jobs.build_blocklist(spark, table_path(data_dir, WEEKLY_PAYLOADS), output)
+    blocklist.build_blocklist(spark, table_path(data_dir, WEEKLY_PAYLOADS), output)
     return spark.read.parquet(output)
 
 

@@ -1,11 +1,10 @@
 """What the queries over the weekly lists return, in DuckDB SQL."""
 
-from shelfspark.queries.sql_fragments import digits, lenient_isbn, strip, usable_isbn
+from shelfspark.queries.sql_fragments import digits, full_date, lenient_isbn, strip, usable_isbn
 
 
 def _date(field: str) -> str:
-    text = f"(doc ->> '$.results.{field}')"
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({text} AS DATE) END"
+    return full_date(f"(doc ->> '$.results.{field}')")
 
 
 def _isbn10(text: str) -> str:
@@ -93,7 +92,8 @@ QUALIFY row_number() OVER (PARTITION BY isbn
 MERGE_ACTIONS = f"""{_LANDED}
 SELECT coalesce(a.published_date, l.published_date) AS published_date,
        coalesce(a.list_name_encoded, l.list_name_encoded) AS list_name_encoded,
-       CASE WHEN l.n IS NULL THEN 'kept' WHEN a.n IS NULL THEN 'added' ELSE 'replaced' END AS action,
+       CASE WHEN l.n IS NULL THEN 'kept' WHEN a.n IS NULL THEN 'added'
+            ELSE 'replaced' END AS action,
        coalesce(a.n, 0) AS entries_before, coalesce(l.n, a.n) AS entries_after
 FROM (SELECT published_date, list_name_encoded, count(*) AS n FROM list_entries GROUP BY ALL) a
 FULL JOIN (SELECT published_date, list_name_encoded, count(*) AS n FROM latest_entries

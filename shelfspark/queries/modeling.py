@@ -5,7 +5,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.jobs import modeling as jobs
+from shelfspark.jobs import training as jobs
 from shelfspark.ml import learners, longevity, preprocessing
 from shelfspark.ml.features import LABEL, NAME_FEATURES, derive_features
 from shelfspark.ml.metrics import MODEL_COMPARISON
@@ -17,7 +17,7 @@ from shelfspark.queries.analysis import build_merged_features
 from shelfspark.queries.serving import serving_folder
 from shelfspark.schemas import LABELED_BOOKS
 from shelfspark.sources.readers import load, read_table, table_path
-from shelfspark.sources.storage import checkpointed, new_folder
+from shelfspark.storage import checkpointed, new_folder
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +54,14 @@ def training_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split_and_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A class-balanced fifth of the labeled books for testing, and five folds of the rest."""
-    return stratified_split(load(spark, data_dir, LABELED_BOOKS).select("row_id", LABEL), [LABEL], "row_id")
+    return stratified_split(
+        load(spark, data_dir, LABELED_BOOKS).select("row_id", LABEL), [LABEL], "row_id"
+    )
 
 
-def _trained_predictions(spark: SparkSession, data_dir: str, learner: learners.Learner) -> DataFrame:
+def _trained_predictions(
+    spark: SparkSession, data_dir: str, learner: learners.Learner
+) -> DataFrame:
     experiment = Experiment.of(load(spark, data_dir, LABELED_BOOKS))
     return experiment.predictions(experiment.training_set().fit(learner)).drop("fold")
 
@@ -93,7 +97,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of the boosted trees fitted on all labeled books, by importance."""
-    model = TrainingSet.of_books(load(spark, data_dir, LABELED_BOOKS)).fit(learners.GRADIENT_BOOSTING)
+    books = TrainingSet.of_books(load(spark, data_dir, LABELED_BOOKS))
+    model = books.fit(learners.GRADIENT_BOOSTING)
     return model.explain(spark).drop("absolute_value")
 
 
@@ -107,7 +112,9 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four classifiers ranked by test and cross-validation metrics; the best is saved."""
     output = new_folder(spark, "model-selection")
-    jobs.train_and_select_model(spark, table_path(data_dir, LABELED_BOOKS), join(output, "model"), output)
+    jobs.train_and_select_model(
+        spark, table_path(data_dir, LABELED_BOOKS), join(output, "model"), output
+    )
     return read_table(spark, join(output, "model_comparison.csv"), MODEL_COMPARISON)
 
 
@@ -117,13 +124,18 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = Experiment.of(labeled).training_set().fit(learners.GRADIENT_BOOSTING)
     trained.save(spark, folder)
     loaded = BookModel.load(spark, folder)
-    before = trained.with_probability(labeled).withColumnRenamed("bestseller_probability", "probability_before")
+    before = trained.with_probability(labeled).withColumnRenamed(
+        "bestseller_probability", "probability_before"
+    )
     metadata = loaded.metadata()
     return loaded.with_probability(before).select(
         "row_id",
         "probability_before",
         F.col("bestseller_probability").alias("probability_after"),
-        *(F.lit(metadata[name]).alias(name) for name in ("model_name", "positive_class", "threshold", "feature_columns")),
+        *(
+            F.lit(metadata[name]).alias(name)
+            for name in ("model_name", "positive_class", "threshold", "feature_columns")
+        ),
     )
 
 

@@ -9,8 +9,9 @@ def _name(column: str) -> str:
 
 
 def _grouped(column: str) -> str:
-    kept = f"SELECT {_name(column)} FROM labeled_books GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 50"
-    return f"if({_name(column)} IN ({kept}), {_name(column)}, 'Other')"
+    name = _name(column)
+    kept = f"SELECT {name} FROM labeled_books GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 50"
+    return f"if({name} IN ({kept}), {name}, 'Other')"
 
 
 def features_of(books: str, id_column: str) -> str:
@@ -33,7 +34,8 @@ def features_of(books: str, id_column: str) -> str:
            coalesce(codes[1], 'unknown') AS primary_language, subjects AS ol_subjects_model
     FROM (SELECT *, if(page_count > 0, page_count, NULL) AS pages,
                  {clean_items("ol_languages")} AS codes,
-                 list_filter({clean_items("ol_subjects")}, lambda tag: NOT {leaks("tag")}) AS subjects
+                 list_filter({clean_items("ol_subjects")}, lambda tag: NOT {leaks("tag")})
+                     AS subjects
           FROM ({books}))"""
 
 
@@ -50,13 +52,15 @@ CAPPED_CATEGORIES = " UNION ALL ".join(
 )
 
 _NUMBERS = " UNION ALL ".join(
-    f"SELECT '{feature}' AS feature, {feature}::DOUBLE AS value FROM training" for feature in NUMERIC_FEATURES
+    f"SELECT '{feature}' AS feature, {feature}::DOUBLE AS value FROM training"
+    for feature in NUMERIC_FEATURES
 )
 
 _FITTED = rf"""
 WITH training AS MATERIALIZED ({MODEL_FEATURES}), subjects AS (
     SELECT (row_number() OVER (ORDER BY count(*) DESC, subject))::INT AS place, subject,
-           left(trim(regexp_replace(lower(subject), '[^\p{{L}}\p{{N}}]+', '_', 'g'), '_'), 60) AS slug,
+           left(trim(regexp_replace(lower(subject), '[^\p{{L}}\p{{N}}]+', '_', 'g'), '_'), 60)
+               AS slug,
            count(*) AS occurrences, count(DISTINCT row_id) AS book_count
     FROM (SELECT row_id, unnest(ol_subjects_model) AS subject FROM training)
     GROUP BY subject QUALIFY place <= 75

@@ -9,7 +9,7 @@ from shelfspark.jobs.inputs import load_screen, read_listed_books
 from shelfspark.plans import screening, search_catalog
 from shelfspark.schemas import LABELED_BOOKS, LIST_ENTRIES, SCREEN_PHRASES, SEARCH_DOCS
 from shelfspark.sources.readers import load, table_path
-from shelfspark.sources.storage import checkpointed, new_folder
+from shelfspark.storage import checkpointed, new_folder
 
 
 def blocklist_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +24,17 @@ def extract_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search document's verdict: accepted, or the first reason against it."""
-    screened = screening.screen_documents(load(spark, data_dir, SEARCH_DOCS), load_screen(spark, data_dir))
+    screened = screening.screen_documents(
+        load(spark, data_dir, SEARCH_DOCS), load_screen(spark, data_dir)
+    )
     return screening.verdicts(checkpointed(screened))
 
 
 def rescreen_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampled negatives that the grown blocklist now bars."""
-    return screening.rescreen_negatives(load(spark, data_dir, LABELED_BOOKS), load_screen(spark, data_dir))
+    return screening.rescreen_negatives(
+        load(spark, data_dir, LABELED_BOOKS), load_screen(spark, data_dir)
+    )
 
 
 def sample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +55,16 @@ def top_up_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_isbn_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog ISBN's family of editions, and whether one of them was listed."""
-    return search_catalog.edition_families(load(spark, data_dir, SEARCH_DOCS), load(spark, data_dir, LIST_ENTRIES))
+    return search_catalog.edition_families(
+        load(spark, data_dir, SEARCH_DOCS), load(spark, data_dir, LIST_ENTRIES)
+    )
 
 
 def approx_isbn_prescreen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which catalog ISBNs may be listed, by a Bloom filter that never misses one that is."""
-    return search_catalog.prescreen_isbns(load(spark, data_dir, SEARCH_DOCS), load(spark, data_dir, LIST_ENTRIES))
+    return search_catalog.prescreen_isbns(
+        load(spark, data_dir, SEARCH_DOCS), load(spark, data_dir, LIST_ENTRIES)
+    )
 
 
 def approx_frequent_subjects(spark: SparkSession, data_dir: str) -> DataFrame:

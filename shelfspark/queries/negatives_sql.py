@@ -17,7 +17,8 @@ UNION SELECT 'book', t || '|' || a FROM listed WHERE t <> '' AND a <> ''
 _REASON = """
     CASE WHEN id IN (SELECT id FROM (SELECT id, unnest(valid) AS match_key FROM books)
                      JOIN blocked USING (match_key) WHERE kind = 'isbn') THEN 'listed_isbn'
-         WHEN t || '|' || a IN (SELECT match_key FROM blocked WHERE kind = 'book') THEN 'listed_book'
+         WHEN t || '|' || a IN (SELECT match_key FROM blocked WHERE kind = 'book')
+             THEN 'listed_book'
          WHEN a IN (SELECT match_key FROM blocked WHERE kind = 'author') THEN 'listed_author'
          WHEN EXISTS (SELECT 1 FROM screen_phrases WHERE applies_to = 'title' AND phrase <> ''
                       AND contains(t, phrase)) THEN 'title_phrase'
@@ -49,7 +50,8 @@ WITH blocked AS MATERIALIZED ({BLOCKED_KEYS}), books AS MATERIALIZED (
     FROM books
 )
 SELECT candidate_id, primary_isbn13,
-       coalesce(reason, if(candidate_id = min(candidate_id) OVER (PARTITION BY primary_isbn13, reason),
+       coalesce(reason, if(candidate_id = min(candidate_id)
+                               OVER (PARTITION BY primary_isbn13, reason),
                            'accepted', 'repeat')) AS verdict
 FROM tested
 """

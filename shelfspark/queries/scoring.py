@@ -5,8 +5,9 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark import storage
 from shelfspark.jobs import end_to_end
-from shelfspark.jobs import modeling as jobs
+from shelfspark.jobs import scoring as jobs
 from shelfspark.ml.features import derive_features
 from shelfspark.ml.model import BookModel
 from shelfspark.ml.preprocessing import Preprocessor
@@ -14,7 +15,6 @@ from shelfspark.plans import submissions
 from shelfspark.plans.screening import extract_candidates
 from shelfspark.queries.serving import serving_model
 from shelfspark.schemas import LABELED_BOOKS, PREDICTION_LOG, SEARCH_DOCS, SUBMISSIONS
-from shelfspark.sources import storage
 from shelfspark.sources.readers import load, read_or_empty, table_path
 
 
@@ -42,7 +42,9 @@ def scoring_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _written_log(spark: SparkSession, data_dir: str) -> str:
     output = storage.new_folder(spark, "score-submissions")
     log, quarantine = join(output, "prediction_log"), join(output, "quarantine")
-    jobs.score_submissions(spark, table_path(data_dir, SUBMISSIONS), serving_model(spark, data_dir), log, quarantine)
+    jobs.score_submissions(
+        spark, table_path(data_dir, SUBMISSIONS), serving_model(spark, data_dir), log, quarantine
+    )
     return log
 
 
@@ -62,7 +64,13 @@ def score_catalog_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     model = BookModel.load(spark, serving_model(spark, data_dir))
     jobs.write_scores(extract_candidates(load(spark, data_dir, SEARCH_DOCS)), model, output)
     return spark.read.parquet(join(output, "scored")).select(
-        "candidate_id", "primary_isbn13", "bestseller_probability", "prediction", "label", "threshold", "model_name"
+        "candidate_id",
+        "primary_isbn13",
+        "bestseller_probability",
+        "prediction",
+        "label",
+        "threshold",
+        "model_name",
     )
 
 
@@ -74,7 +82,7 @@ def training_set_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sources_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All valid forms scored by a model newly trained from the raw sources, with its test figures."""
+    """All valid forms scored by a model trained from the raw sources, with its test figures."""
     output = storage.new_folder(spark, "sources-to-predictions")
     figures = end_to_end.sources_to_predictions(spark, data_dir, output)
     return read_or_empty(spark, join(output, "prediction_log"), PREDICTION_LOG).select(

@@ -41,7 +41,9 @@ SELECT DISTINCT submission_id, submitted_at, nullif(title, '') AS title,
 FROM submissions JOIN ({SUBMISSION_ERRORS}) USING (submission_id) WHERE is_valid
 """
 
-SCORING_DESIGN_MATRIX = design_matrix_of(features_of(NORMALIZED_SUBMISSIONS, "submission_id"), "submission_id")
+SCORING_DESIGN_MATRIX = design_matrix_of(
+    features_of(NORMALIZED_SUBMISSIONS, "submission_id"), "submission_id"
+)
 
 TRAINING_SET = f"""
 SELECT 1 AS is_bestseller, book_id AS book_key, {lenient_isbn("primary_isbn13")} AS isbn13_clean,

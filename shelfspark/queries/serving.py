@@ -9,11 +9,11 @@ from posixpath import join
 
 from pyspark.sql import SparkSession
 
+from shelfspark import storage
 from shelfspark.ml.learners import GRADIENT_BOOSTING
 from shelfspark.ml.model import BookModel
 from shelfspark.ml.training import Experiment
 from shelfspark.schemas import LABELED_BOOKS
-from shelfspark.sources import storage
 from shelfspark.sources.readers import load, table_path
 
 

@@ -35,7 +35,8 @@ def valid_isbns(items: str) -> str:
 def normalize(text: str) -> str:
     """The comparison key of a title or name. DuckDB lacks NFKD, so ligatures are not covered."""
     plain = f"strip_accents(replace(lower(coalesce({text}, '')), chr(160), ' '))"
-    return rf"trim(regexp_replace(regexp_replace({plain}, '[^\x00-\x7f]', '', 'g'), '[^a-z0-9]+', ' ', 'g'))"
+    ascii_only = rf"regexp_replace({plain}, '[^\x00-\x7f]', '', 'g')"
+    return f"trim(regexp_replace({ascii_only}, '[^a-z0-9]+', ' ', 'g'))"
 
 
 def has_value(text: str) -> str:
@@ -48,6 +49,12 @@ def flag(text: str) -> str:
     return f"coalesce(lower({text}) IN ('true', '1'), false)"
 
 
+def full_date(text: str) -> str:
+    """The date if the whole text is one."""
+    is_dated = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+    return f"CASE WHEN {is_dated} THEN try_cast({text} AS DATE) END"
+
+
 def year(text: str) -> str:
     """The first four consecutive digits."""
     return f"try_cast(regexp_extract({text}, '[0-9]{{4}}') AS INT)"
@@ -55,7 +62,8 @@ def year(text: str) -> str:
 
 def whole_number(text: str) -> str:
     """The whole number that the text spells, as a double so that any length fits."""
-    return f"CASE WHEN regexp_full_match({strip(text)}, '[+-]?[0-9]+') THEN {strip(text)}::DOUBLE END"
+    is_whole = f"regexp_full_match({strip(text)}, '[+-]?[0-9]+')"
+    return f"CASE WHEN {is_whole} THEN {strip(text)}::DOUBLE END"
 
 
 def pages(text: str) -> str:
@@ -79,7 +87,8 @@ def list_items(text: str) -> str:
                 regexp_extract_all(quoted[2:-2], '(?s)\\x..|\\u....|\\U........|\\.|.'),
                 lambda piece: CASE
                     WHEN length(piece) > 2 THEN chr(('0x' || piece[3:])::INT)
-                    WHEN length(piece) = 2 THEN translate(piece[2], 'nrt', chr(10) || chr(13) || chr(9))
+                    WHEN length(piece) = 2
+                        THEN translate(piece[2], 'nrt', chr(10) || chr(13) || chr(9))
                     ELSE piece END), ''), ''))
         END"""
 

@@ -15,7 +15,7 @@ from shelfspark.schemas import (
     WEEKLY_PAYLOADS,
 )
 from shelfspark.sources.readers import read_or_empty, table_path
-from shelfspark.sources.storage import new_folder
+from shelfspark.storage import new_folder
 from shelfspark.streaming import catalogs, lists, submissions
 from shelfspark.streaming.feed import Feed
 
@@ -58,9 +58,16 @@ def stream_candidate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers logged for all valid forms."""
     feed, output = Feed(table_path(data_dir, SUBMISSIONS)), new_folder(spark, "scoring-stream")
-    submissions.score_arrivals(spark, feed, serving_model(spark, data_dir), output).awaitTermination()
+    model_dir = serving_model(spark, data_dir)
+    submissions.score_arrivals(spark, feed, model_dir, output).awaitTermination()
     return read_or_empty(spark, join(output, "prediction_log"), PREDICTION_LOG).select(
-        "submission_id", "timestamp_utc", "title", "bestseller_probability", "prediction", "label", "model_name"
+        "submission_id",
+        "timestamp_utc",
+        "title",
+        "bestseller_probability",
+        "prediction",
+        "label",
+        "model_name",
     )
 
 

@@ -1,6 +1,6 @@
 """A Spark session configured for these jobs, and a way to keep it busy."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -29,7 +29,7 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T], limit: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
     The actions inherit the caller's job group and tags, so cancelling the caller cancels them.

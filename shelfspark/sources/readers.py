@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfspark import storage
 from shelfspark.errors import InputError
 from shelfspark.functions.lists import decode_list_text, encode_list_text
 from shelfspark.functions.numbers import coerce_double, coerce_flag, coerce_integer
 from shelfspark.schemas import Layout
-from shelfspark.sources import storage
 
 # RFC 4180: a header, doubled quotes, and line breaks allowed inside quoted cells.
 CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True}
@@ -62,7 +62,9 @@ def read_stored(spark: SparkSession, location: str, layout: Layout) -> DataFrame
         case "csv":
             return read_csv(spark, location)
         case "json":
-            return read_json(spark, location, layout)
+            rows = read_json(spark, location, layout)
+            unnumbered = layout.row_id and not rows.where(F.isnull(layout.row_id)).isEmpty()
+            return rows.drop(layout.row_id) if unnumbered else rows
         case _:
             return spark.read.parquet(location)
 
@@ -70,11 +72,12 @@ def read_stored(spark: SparkSession, location: str, layout: Layout) -> DataFrame
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read headered CSV with every column as text, so that no ISBN is taken for a number.
 
-    All files must have the same header; one that differs stops the read.
+    A file with another header, or a row with too few or too many cells, stops the read.
     """
     header = spark.read.options(**CSV_DIALECT).csv(location).columns
     schema = StructType([StructField(column, StringType()) for column in header])
-    return spark.read.options(**CSV_DIALECT, enforceSchema=False).schema(schema).csv(location)
+    strict = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return strict.schema(schema).csv(location)
 
 
 def read_json(
@@ -95,7 +98,9 @@ def read_json(
     return (
         documents.union(lines.where(size > whole_bytes))
         .where(F.col("value").rlike(r"\S"))
-        .select(F.inline(F.from_json("value", f"array<struct<{layout.ddl}>>", {"mode": "FAILFAST"})))
+        .select(
+            F.inline(F.from_json("value", f"array<struct<{layout.ddl}>>", {"mode": "FAILFAST"}))
+        )
     )
 
 
@@ -106,7 +111,8 @@ def conform(rows: DataFrame, layout: Layout, optional: Collection[str] = ()) ->
     ``optional`` column is null, and any other absent column is an error.
     """
     if layout.row_id and layout.row_id not in rows.columns:
-        rows = number_rows(rows, layout.row_id)
+        # Another scan might split the files differently, so the numbers are fixed once.
+        rows = storage.checkpointed(number_rows(rows, layout.row_id))
     stored = dict(rows.dtypes)
     if missing := [name for name in layout.types if name not in stored and name not in optional]:
         raise InputError(f"{layout.name} lacks required columns: {', '.join(missing)}")
@@ -139,9 +145,14 @@ def _convert(column: str, stored: str | None, wanted: str) -> Column:
             return F.col(column).try_cast(wanted)
 
 
-def number_rows(stored_rows: DataFrame, column: str, after: int | None = None) -> DataFrame:
+def number_rows(stored_rows: DataFrame, column: str, after: int = 0) -> DataFrame:
     """Give rows unique ids above ``after``, rising within each file but not consecutive.
 
     The rows must come straight from files: then a task that is run again repeats its ids.
     """
-    return stored_rows.withColumn(column, F.monotonically_increasing_id() + ((after or 0) + 1))
+    return stored_rows.withColumn(column, F.monotonically_increasing_id() + (after + 1))
+
+
+def highest_id(rows: DataFrame, column: str) -> int:
+    """The id after which new rows are numbered; 0 for a table without any."""
+    return rows.agg(F.max(column)).first()[0] or 0

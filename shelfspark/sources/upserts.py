@@ -7,9 +7,10 @@ from posixpath import join
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfspark import storage
 from shelfspark.errors import InputError
 from shelfspark.operators.dedup import best_row_per_key
-from shelfspark.sources import storage
+from shelfspark.sources.writers import write_table
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class UpsertTable:
             current = self.read().selectExpr("*", "false AS is_change")
             both = current.unionByName(changes.selectExpr("*", "true AS is_change"))
             changes = self._reduce(both, "is_change").drop("is_change")
-        changes.write.mode("overwrite").parquet(self._folder(batch))
+        write_table(changes, self._folder(batch))
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change a frame that was read before them."""

@@ -1,22 +1,36 @@
 """Write tables as Parquet, CSV or JSON Lines."""
 
+from collections.abc import Mapping
+from functools import partial
+from posixpath import join
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from shelfspark import storage
 from shelfspark.errors import InputError
 from shelfspark.functions.lists import encode_list_text
 from shelfspark.schemas import Layout
-from shelfspark.sources import storage
+from shelfspark.session import concurrently
 from shelfspark.sources.readers import CSV_DIALECT, file_format, read_or_empty
 
+# Restarts tell finished tables by their _SUCCESS file, which some clusters turn off by default.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def write_table(rows: DataFrame, location: str) -> None:
     """Replace the table at the location. In CSV, arrays become list text."""
     _writer(rows, location).mode("overwrite").save(location)
 
 
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Replace several tables of a folder, by name, side by side."""
+    writes = (partial(write_table, rows, join(folder, name)) for name, rows in tables.items())
+    concurrently(spark, *writes)
+
+
 def write_parquet(rows: DataFrame, location: str) -> DataFrame:
     """Replace a Parquet table and return it as written, so that later steps need not redo it."""
-    rows.write.mode("overwrite").parquet(location)
+    rows.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -49,8 +63,10 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
 
 def _writer(rows: DataFrame, location: str) -> DataFrameWriter:
     if (kind := file_format(location)) != "csv":
-        return rows.write.format(kind)
-    lists = {name: encode_list_text(name) for name, type_ in rows.dtypes if type_ == "array<string>"}
+        return rows.write.format(kind).options(**_MARK_SUCCESS)
+    lists = {
+        name: encode_list_text(name) for name, type_ in rows.dtypes if type_ == "array<string>"
+    }
     return (
         rows.withColumns(lists)
         .write.format("csv")

@@ -66,7 +66,7 @@ def fingerprint(spark: SparkSession, table: str) -> str:
     return f"{status.getPath().toString()} {status.getModificationTime()} {size}"
 
 
-def write_text(spark: SparkSession, location: str, text: str = "") -> None:
+def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small file, such as a marker or a model's metadata."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)

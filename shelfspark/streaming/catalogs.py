@@ -14,18 +14,20 @@ from shelfspark.operators.dedup import lowest
 from shelfspark.plans import library, screening
 from shelfspark.schemas import DECODED_LIBRARY_RECORDS, SEARCH_DOCS, VOLUME_RECORDS
 from shelfspark.sources.readers import read_or_empty
-from shelfspark.sources.storage import persisted
 from shelfspark.sources.upserts import UpsertTable
 from shelfspark.sources.writers import write_parquet
+from shelfspark.storage import persisted
 from shelfspark.streaming.feed import Feed, write_batch
 
 
-def enrich_arrivals(spark: SparkSession, feed: Feed, catalog: library.Library, output_dir: str) -> StreamingQuery:
+def enrich_arrivals(
+    spark: SparkSession, feed: Feed, catalog: library.Library, output_dir: str
+) -> StreamingQuery:
     """Append library facts to ``library_records`` for each ISBN, the first time it arrives.
 
     ISBNs without an edition are listed in ``not_found``. Spark's state store remembers the ISBNs.
     """
-    records = write_parquet(library.library_records(catalog), join(output_dir, "_prepared"))
+    records = write_parquet(library.library_records(catalog), join(output_dir, "prepared"))
     records = records.withColumn("has_edition", F.lit(True))
 
     def on_batch(isbns: DataFrame, batch: int) -> None:
@@ -35,7 +37,9 @@ def enrich_arrivals(spark: SparkSession, feed: Feed, catalog: library.Library, o
             write_batch(found, join(output_dir, "library_records"), batch)
             write_batch(missing, join(output_dir, "not_found"), batch)
 
-    return feed.start(library.distinct_isbns(feed.read(spark, VOLUME_RECORDS)), output_dir, on_batch)
+    return feed.start(
+        library.distinct_isbns(feed.read(spark, VOLUME_RECORDS)), output_dir, on_batch
+    )
 
 
 def current_library_records(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -43,16 +47,20 @@ def current_library_records(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_or_empty(spark, join(output_dir, "library_records"), DECODED_LIBRARY_RECORDS)
 
 
-def screen_arrivals(spark: SparkSession, feed: Feed, screen: screening.Screen, output_dir: str) -> StreamingQuery:
-    """Keep the first passing document of each ISBN in ``pool``, and log the others in ``rejected``."""
-    screen = replace(screen, keys=write_parquet(screen.keys, join(output_dir, "_prepared")))
+def screen_arrivals(
+    spark: SparkSession, feed: Feed, screen: screening.Screen, output_dir: str
+) -> StreamingQuery:
+    """Keep each ISBN's first passing document in ``pool``, and log failing ones in ``rejected``."""
+    screen = replace(screen, keys=write_parquet(screen.keys, join(output_dir, "prepared")))
 
     def on_batch(documents: DataFrame, batch: int) -> None:
-        with persisted(screening.screen_documents(documents, screen, ("title", "author"))) as screened:
+        screened = screening.screen_documents(documents, screen, ("title", "author"))
+        with persisted(screened):
             write_batch(screened.where(F.isnotnull("reason")), join(output_dir, "rejected"), batch)
             passing = screened.where(F.isnull("reason"))
             _pool(spark, output_dir).upsert(
-                passing.select("primary_isbn13", "candidate_id", "title", "author", "publish_year"), batch
+                passing.select("primary_isbn13", "candidate_id", "title", "author", "publish_year"),
+                batch,
             )
 
     return feed.start(feed.read(spark, SEARCH_DOCS), output_dir, on_batch)
@@ -64,4 +72,6 @@ def current_pool(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _pool(spark: SparkSession, output_dir: str) -> UpsertTable:
-    return UpsertTable(spark, join(output_dir, "pool"), ["primary_isbn13"], [lowest("candidate_id")])
+    return UpsertTable(
+        spark, join(output_dir, "pool"), ["primary_isbn13"], [lowest("candidate_id")]
+    )

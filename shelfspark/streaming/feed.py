@@ -7,8 +7,9 @@ from posixpath import join, split
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfspark import storage
 from shelfspark.schemas import Layout
-from shelfspark.sources import storage
+from shelfspark.sources.writers import write_table
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,13 @@ class Feed:
         return reader.parquet(self.location)
 
     def start(
-        self, rows: DataFrame, output_dir: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        output_dir: str,
+        on_batch: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Hand each batch of ``rows`` to ``on_batch``, which must bear being called twice for one."""
+        """Hand each batch of ``rows`` to ``on_batch``. After a failure, a batch comes again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(on_batch)
@@ -50,4 +55,4 @@ class Feed:
 
 def write_batch(rows: DataFrame, table: str, batch: int) -> None:
     """Append a batch as the partition ``batch=N``, so that a replay replaces it."""
-    rows.write.mode("overwrite").parquet(join(table, f"batch={batch}"))
+    write_table(rows, join(table, f"batch={batch}"))

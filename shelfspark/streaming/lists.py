@@ -8,16 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfspark.operators.joins import lookup_join
 from shelfspark.plans import archive, payloads
 from shelfspark.schemas import BLOCKLIST, LIST_ENTRIES, WEEKLY_PAYLOADS
-from shelfspark.sources.storage import persisted
 from shelfspark.sources.upserts import UpsertTable
+from shelfspark.storage import persisted
 from shelfspark.streaming.feed import Feed, write_batch
 
-_BOOK_COLUMNS = ("book_id", "entry_id", "title", "author", "list_name", "list_rank", "weeks_on_list")
+_BOOK_COLUMNS = (
+    "book_id",
+    "entry_id",
+    "title",
+    "author",
+    "list_name",
+    "list_rank",
+    "weeks_on_list",
+)
 _POSITION = ("entry_id",)
 
 
 def ingest_lists(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
-    """Keep the latest version of every weekly list in ``lists``; set the rest aside in ``quarantine``.
+    """Keep the latest version of each list in ``lists``, and unusable payloads in ``quarantine``.
 
     A list is stored as one row, so a correction replaces all its books, even by none.
     """
@@ -45,11 +53,15 @@ def track_unique_books(spark: SparkSession, feed: Feed, output_dir: str) -> Stre
     A count of distinct lists cannot be updated from the count alone, so ``books_per_list`` keeps
     each book's best entry on each list, and the books that a batch touches are derived from it.
     """
-    per_list = UpsertTable(spark, join(output_dir, "books_per_list"), ["book_id", "list_name"], archive.longest_run())
+    per_list = UpsertTable(
+        spark, join(output_dir, "books_per_list"), ["book_id", "list_name"], archive.longest_run()
+    )
 
     def on_batch(entries: DataFrame, batch: int) -> None:
         per_list.upsert(entries, batch)
-        touched = lookup_join(per_list.read(), entries.select("book_id").distinct(), "book_id", "left_semi")
+        touched = lookup_join(
+            per_list.read(), entries.select("book_id").distinct(), "book_id", "left_semi"
+        )
         _books(spark, output_dir).upsert(archive.books_of(touched), batch)
 
     identified = archive.identify_books(feed.read(spark, LIST_ENTRIES)).select(*_BOOK_COLUMNS)

@@ -5,7 +5,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfspark.jobs.modeling import log_submissions
+from shelfspark.jobs.scoring import log_submissions
 from shelfspark.ml.model import BookModel
 from shelfspark.plans.submissions import daily_counts
 from shelfspark.schemas import SUBMISSIONS
@@ -13,7 +13,9 @@ from shelfspark.sources.upserts import UpsertTable
 from shelfspark.streaming.feed import Feed
 
 
-def score_arrivals(spark: SparkSession, feed: Feed, model_dir: str, output_dir: str) -> StreamingQuery:
+def score_arrivals(
+    spark: SparkSession, feed: Feed, model_dir: str, output_dir: str
+) -> StreamingQuery:
     """Score forms as they arrive, appending to ``prediction_log`` and ``quarantine``.
 
     The log itself says what has been scored, so stream and batch job can take turns on one log.

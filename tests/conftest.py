@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfspark.jobs.modeling import train_model
+from shelfspark.jobs.training import train_model
 from shelfspark.ml.learners import LOGISTIC
 from shelfspark.session import build_session
 from tests.roughen import roughen

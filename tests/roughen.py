@@ -28,11 +28,9 @@ _KEYED = {
     schemas.SCREEN_PHRASES.name: ("phrase", "applies_to"),
 }
 
-TABLES = (*_NUMBERED, *_KEYED)
-
 
 def roughen(source: Path, target: Path) -> None:
-    """Copy the tables with more nulls at every depth, repeated rows, and in several shuffled files."""
+    """Copy the tables into several shuffled files, with repeated rows and nulls at every depth."""
     rng = random.Random(7)
     for name, filled in (_NUMBERED | _KEYED).items():
         table = pq.read_table(source / f"{name}.parquet")
@@ -41,7 +39,12 @@ def roughen(source: Path, target: Path) -> None:
         for row in table.to_pylist():
             # Seeded by the key, so that copies stay copies.
             damage = random.Random(f"{name} {row[key]}")
-            rows.append({column: value if column in filled else _with_nulls(value, damage) for column, value in row.items()})
+            rows.append(
+                {
+                    column: value if column in filled else _with_nulls(value, damage)
+                    for column, value in row.items()
+                }
+            )
         repeats = [dict(row) for row in rng.sample(rows, len(rows) // 10)]
         if name in _NUMBERED:
             for number, row in enumerate(repeats, start=max(row[key] for row in rows) + 1):
@@ -51,7 +54,9 @@ def roughen(source: Path, target: Path) -> None:
         folder = target / f"{name}.parquet"
         folder.mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[part::3], table.schema), folder / f"part-{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(rows[part::3], table.schema), folder / f"part-{part}.parquet"
+            )
 
 
 def _with_nulls(value, rng: random.Random):

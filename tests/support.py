@@ -54,11 +54,15 @@ def sql_rows(data_dir: str, sql: str) -> list[dict]:
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Assert equal columns and rows, in any order and up to the noise of floating point."""
-    actual, expected = (_ordered(rows if isinstance(rows, list) else dicts(rows)) for rows in (actual, expected))
+    actual, expected = (
+        _ordered(rows if isinstance(rows, list) else dicts(rows)) for rows in (actual, expected)
+    )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys(), f"columns differ: {got.keys() ^ wanted.keys()}"
-        differences = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        differences = {
+            name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])
+        }
         assert not differences, f"{differences} in {got}"
 
 
@@ -89,7 +93,10 @@ def _ordered(rows: list[dict]) -> list[dict]:
         return repr(exact), repr([round(value, 6) for value in values if isinstance(value, float)])
 
     plain = [
-        {name: int(value.timestamp()) if isinstance(value, datetime) else value for name, value in row.items()}
+        {
+            name: int(value.timestamp()) if isinstance(value, datetime) else value
+            for name, value in row.items()
+        }
         for row in rows
     ]
     return sorted(plain, key=key)

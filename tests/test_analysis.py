@@ -3,7 +3,7 @@
 import pytest
 
 from shelfspark.jobs import analysis as jobs
-from shelfspark.jobs import enrichment, lists, modeling, negatives
+from shelfspark.jobs import blocklist, enrichment, negatives, training
 from shelfspark.ml.learners import LOGISTIC
 from shelfspark.queries import analysis as queries
 from shelfspark.queries import analysis_sql
@@ -13,11 +13,19 @@ from tests.support import assert_same_rows, physical_plan, save, sql_rows
 
 
 def test_cleaning_scores_and_flags_before_it_fills(spark, tmp_path):
-    books = [{"record_id": n, "primary_isbn13": "nan", "page_count": pages} for n, pages in enumerate([1, 2, 3, 4])]
+    books = [
+        {"record_id": n, "primary_isbn13": "nan", "page_count": pages}
+        for n, pages in enumerate([1, 2, 3, 4])
+    ]
     books.append({"record_id": 4, "primary_isbn13": "970.0", "page_count": 0, "categories": "[]"})
     facts = [
         {"library_record_id": 2, "primary_isbn13": "970", "ol_publisher": "Later"},
-        {"library_record_id": 1, "primary_isbn13": " 970", "ol_publisher": "First", "is_series": "yes"},
+        {
+            "library_record_id": 1,
+            "primary_isbn13": " 970",
+            "ol_publisher": "First",
+            "is_series": "yes",
+        },
         {"library_record_id": 3, "primary_isbn13": "nan"},
     ]
     figures = jobs.clean_combined_sources(
@@ -28,10 +36,12 @@ def test_cleaning_scores_and_flags_before_it_fills(spark, tmp_path):
     )
     assert (figures["matched_rows"], figures["unmatched_rows"]) == (1, 4)
     assert figures["rows_per_completeness_score"] == {1: 4, 3: 1}
-    assert [figures[when]["page_count_clean"] for when in ("missing_before", "missing_after")] == [1, 0]
+    assert figures["missing_before"]["page_count_clean"] == 1
+    assert figures["missing_after"]["page_count_clean"] == 0
     assert figures["missing_after"]["ol_edition_count"] == 5
     row = spark.read.parquet(str(tmp_path / "cleaned")).where("record_id = 4").first()
-    assert (row.page_count_clean, row.page_count_clean_missing, row.final_publisher, row.is_series) == (2.5, True, "First", False)
+    assert (row.page_count_clean, row.page_count_clean_missing) == (2.5, True)
+    assert (row.final_publisher, row.is_series) == ("First", False)
 
 
 def test_a_profile_reads_only_the_columns_it_needs(spark, tiny):
@@ -42,12 +52,19 @@ def test_a_profile_reads_only_the_columns_it_needs(spark, tiny):
 
 def test_the_profile_report_replaces_its_tables(spark, tiny, small, tmp_path):
     for data_dir, charts in ((small, False), (tiny, True)):
-        tables = (f"{data_dir}/{name}.parquet" for name in ("volume_records", "library_records", "labeled_books"))
+        tables = (
+            f"{data_dir}/{name}.parquet"
+            for name in ("volume_records", "library_records", "labeled_books")
+        )
         figures = jobs.write_profile_report(spark, *tables, str(tmp_path), chart_tables=charts)
     assert len(list(tmp_path.glob("*.csv"))) == 16
     layout = Layout("summary", dict(queries.numeric_summary(spark, tiny).dtypes))
-    assert_same_rows(read_table(spark, str(tmp_path / "numeric_summary.csv"), layout), sql_rows(tiny, analysis_sql.NUMERIC_SUMMARY))
-    balance = dict(read_csv(spark, str(tmp_path / "class_balance.csv")).select("class_label", "row_count").collect())
+    assert_same_rows(
+        read_table(spark, str(tmp_path / "numeric_summary.csv"), layout),
+        sql_rows(tiny, analysis_sql.NUMERIC_SUMMARY),
+    )
+    written = read_csv(spark, str(tmp_path / "class_balance.csv"))
+    balance = dict(written.select("class_label", "row_count").collect())
     assert int(balance["positive_bestseller"]) == figures["merged_rows"]
 
 
@@ -56,15 +73,22 @@ def test_each_job_takes_the_output_of_the_one_before(spark, small, tmp_path):
         return f"{small}/{name}.parquet"
 
     out = str(tmp_path)
-    books = enrichment.enrich_from_volumes(spark, source("list_entries"), source("catalog_volumes"), f"{out}/volumes")
+    books = enrichment.enrich_from_volumes(
+        spark, source("list_entries"), source("catalog_volumes"), f"{out}/volumes"
+    )
     library = map(source, ("library_editions", "library_works", "library_authors", "search_docs"))
-    facts = enrichment.enrich_from_library(spark, f"{out}/volumes/enriched", *library, f"{out}/library")
-    lists.build_blocklist(spark, source("weekly_payloads"), f"{out}/blocklist.csv")
-    drawn = negatives.sample_negatives(spark, source("search_docs"), f"{out}/blocklist.csv", source("screen_phrases"), out)
+    facts = enrichment.enrich_from_library(
+        spark, f"{out}/volumes/enriched", *library, f"{out}/library"
+    )
+    blocklist.build_blocklist(spark, source("weekly_payloads"), f"{out}/blocklist.csv")
+    drawn = negatives.sample_negatives(
+        spark, source("search_docs"), f"{out}/blocklist.csv", source("screen_phrases"), out
+    )
     enriched = f"{out}/volumes/enriched", f"{out}/library/library_records"
-    assert jobs.clean_combined_sources(spark, *enriched, f"{out}/cleaned.csv")["matched_rows"] >= facts["added"] > 0
+    cleaned = jobs.clean_combined_sources(spark, *enriched, f"{out}/cleaned.csv")
+    assert cleaned["matched_rows"] >= facts["added"] > 0
     jobs.build_labeled_books(spark, *enriched, f"{out}/negatives", f"{out}/labeled.csv")
-    tested = modeling.train_model(spark, f"{out}/labeled.csv", f"{out}/model", LOGISTIC)
+    tested = training.train_model(spark, f"{out}/labeled.csv", f"{out}/model", LOGISTIC)
     rows = books["found"] + sum(drawn["rows_per_year"].values())
     assert tested["train_rows"] + tested["test_rows"] == rows
     assert tested["test_rows"] == pytest.approx(rows / 5, abs=1)

@@ -30,14 +30,23 @@ def test_a_job_prints_its_figures(spark, tiny, tmp_path, capsys):
 
 
 def test_a_stream_works_off_what_has_arrived(spark, tiny, tmp_path):
-    main(["screen-arrivals", f"--feed={tiny}/search_docs.parquet", f"--screen={tiny}", f"--output-dir={tmp_path}"])
+    main(
+        [
+            "screen-arrivals",
+            f"--feed={tiny}/search_docs.parquet",
+            f"--screen={tiny}",
+            f"--output-dir={tmp_path}",
+        ]
+    )
     assert spark.read.parquet(str(tmp_path / "pool")).count() > 0
 
 
 def test_a_query_is_shown_or_written(spark, tiny, tmp_path, capsys):
     main(["query", "--name=class_balance", f"--data-dir={tiny}"])
     assert "positive_bestseller" in capsys.readouterr().out
-    main(["query", "--name=class_balance", f"--data-dir={tiny}", f"--output={tmp_path}/balance.json"])
+    main(
+        ["query", "--name=class_balance", f"--data-dir={tiny}", f"--output={tmp_path}/balance.json"]
+    )
     assert spark.read.json(f"{tmp_path}/balance.json").count() == 2
 
 

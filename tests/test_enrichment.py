@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.errors import ReconciliationError
 from shelfspark.jobs import enrichment as jobs
+from shelfspark.jobs.reporting import warn_if_unbalanced
 from shelfspark.plans import library, relevance, volumes
 from shelfspark.queries import enrichment as queries
 from shelfspark.queries import enrichment_sql
@@ -58,8 +59,11 @@ def test_isbn_comes_first_and_only_the_same_edition_repairs_pages(spark):
         book("e", "-", "Дом", "Jo Doe"),
         book("f"),
     ]
-    matched = volumes.match_volumes(frame(spark, UNIQUE_BOOKS, books), frame(spark, CATALOG_VOLUMES, catalog * 2))
-    assert sorted(matched.select("book_id", "match_method", "volume_id", "page_count").collect()) == [
+    matched = volumes.match_volumes(
+        frame(spark, UNIQUE_BOOKS, books), frame(spark, CATALOG_VOLUMES, catalog * 2)
+    )
+    matches = matched.select("book_id", "match_method", "volume_id", "page_count").collect()
+    assert sorted(matches) == [
         ("a", "isbn", "ranked first", 10),
         ("b", "title_author_same_isbn_page_count_fallback", "same edition", 20),
         ("c", "isbn", "pageless", None),
@@ -74,7 +78,12 @@ def test_only_the_last_confirmed_record_with_pages_is_reused(spark):
         {"record_id": 1, "primary_isbn13": "1", "page_count": 5},
         {"record_id": 2, "primary_isbn13": " 1", "page_count": 0},
         {"record_id": 3, "primary_isbn13": "2", "page_count": 5, "match_method": "title_author"},
-        {"record_id": 4, "primary_isbn13": "nan", "list_title": "A/B: C?" + "x" * 60, "page_count": 5},
+        {
+            "record_id": 4,
+            "primary_isbn13": "nan",
+            "list_title": "A/B: C?" + "x" * 60,
+            "page_count": 5,
+        },
     ]
     books = [book("a", "1"), book("b", "2"), book("c", None, " a\\b c" + "X" * 50), book("d")]
     cache = volumes.cache_of(frame(spark, VOLUME_RECORDS, saved))
@@ -118,26 +127,42 @@ SEARCHES = {
 def test_title_search_forgives_variants_but_not_other_books(spark):
     books = [book(str(number), None, *search) for number, search in enumerate(SEARCHES)]
     known = book("has an ISBN hit", "1", "Harbour Lights", "Ann Tessaly")
-    found = relevance.search_by_title(frame(spark, UNIQUE_BOOKS, [*books, known]), frame(spark, CATALOG_VOLUMES, SEARCHED * 2))
-    assert {(row.title, row.author): (row.volume_id, row.relevance) for row in found.collect()} == SEARCHES
+    found = relevance.search_by_title(
+        frame(spark, UNIQUE_BOOKS, [*books, known]), frame(spark, CATALOG_VOLUMES, SEARCHED * 2)
+    )
+    assert {
+        (row.title, row.author): (row.volume_id, row.relevance) for row in found.collect()
+    } == SEARCHES
     assert_scalable_plan(found)
 
 
 def test_title_search_recovers_volumes_whose_isbn_is_hidden(spark, small):
     catalog = load(spark, small, CATALOG_VOLUMES)
-    books = queries.match_volumes(spark, small).where("match_method = 'isbn'").select("book_id", F.col("volume_id").alias("truth"))
-    entries = load(spark, small, LIST_ENTRIES).selectExpr("primary_isbn13 AS book_id", "title", "author")
-    hidden = books.join(entries.dropna().dropDuplicates(["book_id"]), "book_id").withColumn("primary_isbn13", F.lit(""))
-    isbns = {row[0]: row[1] for row in catalog.select("volume_id", volumes.volume_isbns()).collect()}
+    books = queries.match_volumes(spark, small).where("match_method = 'isbn'").select(
+        "book_id", F.col("volume_id").alias("truth")
+    )
+    entries = load(spark, small, LIST_ENTRIES).selectExpr(
+        "primary_isbn13 AS book_id", "title", "author"
+    )
+    named = books.join(entries.dropna().dropDuplicates(["book_id"]), "book_id")
+    hidden = named.withColumn("primary_isbn13", F.lit(""))
+    isbns = {
+        row[0]: row[1] for row in catalog.select("volume_id", volumes.volume_isbns()).collect()
+    }
     answers = relevance.search_by_title(hidden, catalog).collect()
-    right = [row for row in answers if row.book_id.replace("-", "") in (isbns.get(row.volume_id) or [])]
+    right = [
+        row for row in answers if row.book_id.replace("-", "") in (isbns.get(row.volume_id) or [])
+    ]
     assert len(right) > 0.8 * len(answers) > 400
 
 
 def test_a_second_volume_run_reuses_the_matches_of_the_first(spark, tiny, tmp_path):
     inputs = table_path(tiny, LIST_ENTRIES), table_path(tiny, CATALOG_VOLUMES), str(tmp_path)
     figures = jobs.enrich_from_volumes(spark, *inputs, table_path(tiny, VOLUME_RECORDS))
-    assert figures == {row["measure"]: row["row_count"] for row in sql_rows(tiny, enrichment_sql.ENRICHMENT_RECONCILIATION)}
+    assert figures == {
+        row["measure"]: row["row_count"]
+        for row in sql_rows(tiny, enrichment_sql.ENRICHMENT_RECONCILIATION)
+    }
     assert read_csv(spark, str(tmp_path / "not_found.csv")).count() == figures["not_found"]
     assert read_csv(spark, str(tmp_path / "without_pages.csv")).count() == figures["without_pages"]
     trusted = "match_method = 'isbn' AND page_count > 0"
@@ -150,32 +175,58 @@ def test_a_second_volume_run_reuses_the_matches_of_the_first(spark, tiny, tmp_pa
 
 
 def test_a_trial_run_that_loses_a_book_writes_nothing(spark, tiny, tmp_path, monkeypatch):
-    monkeypatch.setattr(volumes, "enrich", lambda *inputs, enrich=volumes.enrich: enrich(*inputs).limit(4))
+    monkeypatch.setattr(
+        volumes, "enrich", lambda *inputs, enrich=volumes.enrich: enrich(*inputs).limit(4)
+    )
     with pytest.raises(ReconciliationError, match="of 5"):
-        jobs.enrich_from_volumes(spark, table_path(tiny, LIST_ENTRIES), table_path(tiny, CATALOG_VOLUMES), str(tmp_path), trial_limit=5)
+        jobs.enrich_from_volumes(
+            spark,
+            table_path(tiny, LIST_ENTRIES),
+            table_path(tiny, CATALOG_VOLUMES),
+            str(tmp_path),
+            trial_limit=5,
+        )
     assert not (tmp_path / "enriched").exists()
 
 
 def test_an_unbalanced_reconciliation_is_logged(spark, caplog):
-    outcomes = frame(spark, "source string, match_method string, page_count int", [{"source": "cache"}])
+    outcomes = frame(
+        spark, "source string, match_method string, page_count int", [{"source": "cache"}]
+    )
     with caplog.at_level(logging.WARNING):
-        measures = jobs.warn_if_unbalanced(volumes.reconcile(spark.range(2), outcomes))
+        measures = warn_if_unbalanced(volumes.reconcile(spark.range(2), outcomes))
     assert "1 books found and 0 not found, of 2" in caplog.text
     assert dict(measures.collect())["method:"] == 1
 
 
 def test_links_that_lead_nowhere_leave_fields_empty(spark):
     def work(key, *authors, **fields):
-        return {"work_key": key, "authors": [{"author": {"key": f"/authors/{author}"}} for author in authors], **fields}
+        return {
+            "work_key": key,
+            "authors": [{"author": {"key": f"/authors/{author}"}} for author in authors],
+            **fields,
+        }
 
     editions = [
-        {"isbn13": "1", "works": [{"key": "w1"}], "authors": [], "languages": [{"key": "/languages/"}, None]},
-        {"isbn13": "2", "works": [{"key": "w1"}], "authors": [{"key": None}], "languages": [{"key": "/languages/fre"}]},
+        {
+            "isbn13": "1",
+            "works": [{"key": "w1"}],
+            "authors": [],
+            "languages": [{"key": "/languages/"}, None],
+        },
+        {
+            "isbn13": "2",
+            "works": [{"key": "w1"}],
+            "authors": [{"key": None}],
+            "languages": [{"key": "/languages/fre"}],
+        },
         {"isbn13": "3", "works": [{"key": "lost"}], "authors": [{"key": "/authors/unrecorded"}]},
     ]
     subjects = ["LIST:series=1", *"abcdefghij", "A Trilogy"]
     works = [
-        work("w1", "a", "a", subjects=subjects, first_publish_year=0, first_publish_date="May 1999"),
+        work(
+            "w1", "a", "a", subjects=subjects, first_publish_year=0, first_publish_date="May 1999"
+        ),
         work("w2", "unrecorded", "a"),
         work("w3", "a"),
     ]
@@ -186,11 +237,22 @@ def test_links_that_lead_nowhere_leave_fields_empty(spark):
     catalog = library.Library(
         frame(spark, LIBRARY_EDITIONS, editions * 2),
         frame(spark, LIBRARY_WORKS, works * 2),
-        frame(spark, LIBRARY_AUTHORS, [{"author_key": "a", "author_name": "", "personal_name": "Doe, Jo"}] * 2),
+        frame(
+            spark,
+            LIBRARY_AUTHORS,
+            [{"author_key": "a", "author_name": "", "personal_name": "Doe, Jo"}] * 2,
+        ),
         frame(spark, SEARCH_DOCS, documents),
     )
     records = library.library_records(catalog, works_counted=2).orderBy("primary_isbn13")
-    shown = ["ol_author_name", "author_total_works", "ol_languages", "series_name", "ol_first_publish_year", F.size("ol_subjects")]
+    shown = [
+        "ol_author_name",
+        "author_total_works",
+        "ol_languages",
+        "series_name",
+        "ol_first_publish_year",
+        F.size("ol_subjects"),
+    ]
     assert records.select(shown).collect() == [
         ("Doe, Jo", 2, ["eng"], "A Trilogy", 1999, 10),
         (None, 0, ["fre"], "A Trilogy", 1999, 10),
@@ -200,7 +262,11 @@ def test_links_that_lead_nowhere_leave_fields_empty(spark):
 
 def test_a_stopped_library_run_ends_with_the_same_table(spark, tiny, tmp_path, monkeypatch):
     layouts = (VOLUME_RECORDS, LIBRARY_EDITIONS, LIBRARY_WORKS, LIBRARY_AUTHORS, SEARCH_DOCS)
-    arguments = [*(table_path(tiny, layout) for layout in layouts), str(tmp_path), table_path(tiny, LIBRARY_RECORDS)]
+    arguments = [
+        *(table_path(tiny, layout) for layout in layouts),
+        str(tmp_path),
+        table_path(tiny, LIBRARY_RECORDS),
+    ]
     expected = sql_rows(tiny, enrichment_sql.NEW_LIBRARY_RECORDS)
 
     def append_some_and_stop(rows, location, append=jobs.append_table):
@@ -212,10 +278,19 @@ def test_a_stopped_library_run_ends_with_the_same_table(spark, tiny, tmp_path, m
         jobs.enrich_from_library(spark, *arguments)
     resumed = jobs.enrich_from_library(spark, *arguments)
     assert resumed["added"] == len(expected) - 3
-    assert jobs.enrich_from_library(spark, *arguments) == {"pending": resumed["not_found"], "added": 0, "not_found": resumed["not_found"]}
+    assert jobs.enrich_from_library(spark, *arguments) == {
+        "pending": resumed["not_found"],
+        "added": 0,
+        "not_found": resumed["not_found"],
+    }
 
-    earlier, table = load(spark, tiny, LIBRARY_RECORDS), spark.read.parquet(str(tmp_path / "library_records"))
+    earlier, table = load(spark, tiny, LIBRARY_RECORDS), spark.read.parquet(
+        str(tmp_path / "library_records")
+    )
     assert dicts(earlier.exceptAll(table)) == []
-    assert table.count() == table.select("library_record_id").distinct().count() == earlier.count() + len(expected)
-    assert_same_rows(read_table(spark, str(tmp_path / "new_records.json"), DECODED_LIBRARY_RECORDS), expected)
+    assert table.count() == earlier.count() + len(expected)
+    assert table.count() == table.select("library_record_id").distinct().count()
+    assert_same_rows(
+        read_table(spark, str(tmp_path / "new_records.json"), DECODED_LIBRARY_RECORDS), expected
+    )
     assert read_csv(spark, str(tmp_path / "not_found.csv")).count() == resumed["not_found"]

@@ -16,30 +16,98 @@ from tests.support import frame
 @pytest.fixture
 def apply(spark):
     def evaluate(function, values, data_type="string"):
-        rows = frame(spark, f"n int, value {data_type}", ({"n": n, "value": value} for n, value in enumerate(values)))
-        return [result for _, result in sorted(rows.select("n", function(F.col("value"))).collect())]
+        rows = frame(
+            spark,
+            f"n int, value {data_type}",
+            ({"n": n, "value": value} for n, value in enumerate(values)),
+        )
+        return [
+            result for _, result in sorted(rows.select("n", function(F.col("value"))).collect())
+        ]
 
     return evaluate
 
 
 EXAMPLES = {
     text.strip: {"\t a\xa0b\u3000\n": "a\xa0b", "\u200ba": "\u200ba", " ": "", None: None},
-    text.has_value: {"0": True, "NaN": True, " [] ": False, "nan": False, "\xa0": False, None: False},
+    text.has_value: {
+        "0": True,
+        "NaN": True,
+        " [] ": False,
+        "nan": False,
+        "\xa0": False,
+        None: False,
+    },
     text.word_count: {"a\xa0b\tc\n d": 4, "it's": 1, "  ": 0, None: 0},
-    text.slug: {"Sci-Fi & Fantasy": "sci_fi_fantasy", "Café": "café", "!!!": "unknown", "x" * 70: "x" * 60},
-    text.normalize: {"Café  Noir!": "cafe noir", "It's": "it s", "It’s": "its", "Straße": "strae", "Мир": "", None: ""},
+    text.slug: {
+        "Sci-Fi & Fantasy": "sci_fi_fantasy",
+        "Café": "café",
+        "!!!": "unknown",
+        "x" * 70: "x" * 60,
+    },
+    text.normalize: {
+        "Café  Noir!": "cafe noir",
+        "It's": "it s",
+        "It’s": "its",
+        "Straße": "strae",
+        "Мир": "",
+        None: "",
+    },
     isbn.usable_isbn: {" 970-1 ": "970-1", " NaN": None, "": None, "None": "None", "nana": "nana"},
-    isbn.lenient_isbn: {" 9700000000001.0 ": "9700000000001", "970-0": "9700", "1.0.0": "10", "abc": None},
-    isbn.strict_isbn: {"970-0000000001": "9700000000001", "9700000000001.0": None, "0123456789": None},
+    isbn.lenient_isbn: {
+        " 9700000000001.0 ": "9700000000001",
+        "970-0": "9700",
+        "1.0.0": "10",
+        "abc": None,
+    },
+    isbn.strict_isbn: {
+        "970-0000000001": "9700000000001",
+        "9700000000001.0": None,
+        "0123456789": None,
+    },
     isbn.isbn_join_key: {" 970-1.0 ": "970-1", "1.02.0": "12", "nan.0": None, ".0": None},
     isbn.catalog_isbn: {"- 970-1 ": "9701", "-": None},
-    isbn.repaired_isbn10: {"123456789.0": "123456789", "0.0": None, "None": None, " 0": " 0", "1.0\n": "1.0\n"},
-    numbers.page_count: {" +320 ": 320, "007": 7, "0": None, "-1": None, "31.5": None, "2147483648": None, "٣": None},
-    numbers.coerce_integer: {"320.0": 320, " -1 ": -1, "31.5": None, "n/a": None, "nan": None, "": None},
+    isbn.repaired_isbn10: {
+        "123456789.0": "123456789",
+        "0.0": None,
+        "None": None,
+        " 0": " 0",
+        "1.0\n": "1.0\n",
+    },
+    numbers.page_count: {
+        " +320 ": 320,
+        "007": 7,
+        "0": None,
+        "-1": None,
+        "31.5": None,
+        "2147483648": None,
+        "٣": None,
+    },
+    numbers.coerce_integer: {
+        "320.0": 320,
+        " -1 ": -1,
+        "31.5": None,
+        "n/a": None,
+        "nan": None,
+        "": None,
+    },
     numbers.coerce_double: {"4.5": 4.5, "1e2": 100.0, "nan": None, "inf": None, "12d": None},
-    numbers.coerce_flag: {"TRUE": True, "1": True, "yes": False, "1.0": False, " true": False, None: False},
+    numbers.coerce_flag: {
+        "TRUE": True,
+        "1": True,
+        "yes": False,
+        "1.0": False,
+        " true": False,
+        None: False,
+    },
     dates.first_year: {"2024-08-27": 2024, "14 april 1981": 1981, "123456": 1234, "19??": None},
-    dates.full_date: {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024": None, "2024-1-1": None, "0000-01-01": None},
+    dates.full_date: {
+        "2024-02-29": date(2024, 2, 29),
+        "2023-02-29": None,
+        "2024": None,
+        "2024-1-1": None,
+        "0000-01-01": None,
+    },
     lists.split_comma_list: {" a, ,b\xa0,a,": ["a", "b", "a"], "": [], None: []},
     lists.decode_list_text: {
         None: [],
@@ -67,7 +135,11 @@ def test_examples(apply, function):
 
 
 def test_normalize_agrees_with_unicode_on_every_character(apply):
-    assigned = [char for char in map(chr, range(1, 0x30000)) if unicodedata.category(char) not in ("Cn", "Cs")]
+    assigned = [
+        char
+        for char in map(chr, range(1, 0x30000))
+        if unicodedata.category(char) not in ("Cn", "Cs")
+    ]
     texts = ["x".join(assigned[start : start + 40]) for start in range(0, len(assigned), 40)]
 
     def expected(value: str) -> str:
@@ -81,7 +153,10 @@ def test_normalize_agrees_with_unicode_on_every_character(apply):
 def random_lists():
     rng = random.Random(3)
     alphabet = "ab ,[]'\"\\\n\r\t\x00\x08\x0c\xa0\u2028é😀\U000e0001xuU0"
-    made = [["".join(rng.choices(alphabet, k=rng.randrange(8))) for _ in range(rng.randrange(5))] for _ in range(1000)]
+    made = [
+        ["".join(rng.choices(alphabet, k=rng.randrange(8))) for _ in range(rng.randrange(5))]
+        for _ in range(1000)
+    ]
     return [*made, [f"it's \\ {number}" for number in range(20_000)], ["\\" * 50_000]]
 
 
@@ -95,18 +170,24 @@ def test_list_text_round_trip(apply, random_lists):
 
 
 def test_first_item_is_unstripped_unless_blank(apply):
-    firsts = apply(lambda items: lists.first_or(items, "?"), [[" a"], ["\t", "b"], [None], [], None], "array<string>")
+    firsts = apply(
+        lambda items: lists.first_or(items, "?"),
+        [[" a"], ["\t", "b"], [None], [], None],
+        "array<string>",
+    )
     assert firsts == [" a", "?", "?", "?", "?"]
 
 
 def test_valid_isbns_keep_their_order(apply):
     given = [["12", None, "970-0000000002", "9700000000001"], None]
-    assert apply(isbn.strict_isbns, given, "array<string>") == [["9700000000002", "9700000000001"], []]
+    valid = apply(isbn.strict_isbns, given, "array<string>")
+    assert valid == [["9700000000002", "9700000000001"], []]
 
 
 def test_leaking_tags_are_removed(apply):
     tags = ["LIST:x=1", "a wishlist: y", "Best Sellers", "best-seller", " Cats ", "Cats", "", None]
-    assert apply(subjects.safe_subjects, [tags], "array<string>") == [["best-seller", "Cats", "Cats"]]
+    (kept,) = apply(subjects.safe_subjects, [tags], "array<string>")
+    assert kept == ["best-seller", "Cats", "Cats"]
 
 
 def test_data_is_never_read_as_sql(apply):
@@ -114,11 +195,13 @@ def test_data_is_never_read_as_sql(apply):
     given = [*hostile, "plain"]
     assert apply(lambda _: is_one_of("value", hostile), given) == [True] * 6 + [False]
     assert apply(lambda _: text.contains_any("value", hostile), given) == [True] * 6 + [False]
-    assert apply(lambda _: text.contains_any("value", []) | is_one_of("value", []), ["a"]) == [False]
+    assert apply(lambda _: is_one_of("value", []), ["a"]) == [False]
+    assert apply(lambda _: text.contains_any("value", []), ["a"]) == [False]
 
 
 def test_percent_takes_halves_to_even(apply):
-    assert apply(lambda part: numbers.percent(part, F.lit(4000), 2), [1, 3, 107], "int") == [0.02, 0.08, 2.68]
+    percents = apply(lambda part: numbers.percent(part, F.lit(4000), 2), [1, 3, 107], "int")
+    assert percents == [0.02, 0.08, 2.68]
 
 
 def test_utc_day_ignores_the_session_zone(apply, configure):

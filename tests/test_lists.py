@@ -7,6 +7,7 @@ import pytest
 
 from shelfspark.errors import InputError
 from shelfspark.jobs import lists as jobs
+from shelfspark.jobs.blocklist import WeekCheckpoint, build_blocklist
 from shelfspark.plans import archive, payloads
 from shelfspark.queries import lists as queries
 from shelfspark.queries import lists_sql
@@ -20,14 +21,23 @@ def week(number: int) -> date:
     return date(2000, 1, 2) + timedelta(weeks=number)
 
 
-def response(fetch_id: int, number: int, previous: int | None = None, lists=(), hour: int = 0) -> dict:
+def response(
+    fetch_id: int, number: int, previous: int | None = None, lists=(), hour: int = 0
+) -> dict:
     results = {
         "published_date": str(week(number)),
         "previous_published_date": "" if previous is None else str(week(previous)),
-        "lists": [{"list_name_encoded": code, "books": [{"title": title} for title in titles]} for code, titles in lists],
+        "lists": [
+            {"list_name_encoded": code, "books": [{"title": title} for title in titles]}
+            for code, titles in lists
+        ],
     }
     fetched_at = datetime(2026, 1, 1, hour, tzinfo=UTC)
-    return {"fetch_id": fetch_id, "fetched_at": fetched_at, "payload": json.dumps({"results": results})}
+    return {
+        "fetch_id": fetch_id,
+        "fetched_at": fetched_at,
+        "payload": json.dumps({"results": results}),
+    }
 
 
 DATED = '{"results": {"published_date": "2026-05-03"%s}}'
@@ -64,12 +74,15 @@ STATUSES = {
 @pytest.mark.parametrize("book_fields", [(), payloads.BOOK_FIELDS], ids=["headers", "whole"])
 def test_only_one_well_formed_object_with_a_real_date_is_usable(spark, book_fields):
     landed = frame(spark, WEEKLY_PAYLOADS, ({"payload": text} for text in STATUSES))
-    assert dict(payloads.parse(landed, book_fields).select("payload", "status").collect()) == STATUSES
+    parsed = payloads.parse(landed, book_fields)
+    assert dict(parsed.select("payload", "status").collect()) == STATUSES
 
 
 def test_no_cut_off_payload_gives_rows(spark):
     whole = response(1, 0, lists=[("a", "xy"), ("b", "z")])["payload"]
-    landed = frame(spark, WEEKLY_PAYLOADS, ({"payload": whole[:length]} for length in range(len(whole))))
+    landed = frame(
+        spark, WEEKLY_PAYLOADS, ({"payload": whole[:length]} for length in range(len(whole)))
+    )
     assert dicts(payloads.flatten(payloads.parse(landed))) == []
 
 
@@ -97,8 +110,11 @@ def test_a_payload_is_parsed_once(spark, tiny):
     ],
 )
 def test_week_chain(spark, links, visited):
-    landed = frame(spark, WEEKLY_PAYLOADS, (response(number, number, link) for number, link in links.items()))
-    chain = sorted(payloads.week_chain(payloads.parse(landed, ())).select("week_no", "published_date").collect())
+    landed = frame(
+        spark, WEEKLY_PAYLOADS, (response(number, number, link) for number, link in links.items())
+    )
+    walked = payloads.week_chain(payloads.parse(landed, book_fields=()))
+    chain = sorted(walked.select("week_no", "published_date").collect())
     assert chain == list(enumerate(map(week, visited), start=1))
 
 
@@ -114,11 +130,16 @@ def test_the_last_fetch_of_a_list_counts_even_without_books(spark):
 
 def test_collecting_writes_csv_json_and_quarantine(spark, tmp_path):
     landed = [response(number, number, number - 1, [("a", "xy")]) for number in range(3)]
-    source = save(tmp_path / "landed.parquet", WEEKLY_PAYLOADS, [*landed, {"fetch_id": 9, "payload": "<html>"}])
+    source = save(
+        tmp_path / "landed.parquet",
+        WEEKLY_PAYLOADS,
+        [*landed, {"fetch_id": 9, "payload": "<html>"}],
+    )
     figures = jobs.collect_weekly_lists(spark, source, str(tmp_path), weeks=2)
     assert figures == {"weeks": 2, "entries": 4, "quarantined": 1}
     assert spark.read.json(str(tmp_path / "entries.json")).count() == 4
-    assert spark.read.parquet(str(tmp_path / "quarantine")).select("status", "payload").first() == ("malformed", "<html>")
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert quarantine.select("status", "payload").collect() == [("malformed", "<html>")]
 
     nothing = save(tmp_path / "nothing.parquet", WEEKLY_PAYLOADS, [])
     assert jobs.collect_weekly_lists(spark, nothing, str(tmp_path))["entries"] == 0
@@ -128,7 +149,13 @@ def test_collecting_writes_csv_json_and_quarantine(spark, tmp_path):
 def test_a_book_is_its_entry_with_the_longest_run(spark):
     entries = [
         {"entry_id": 1, "primary_isbn13": "970", "list_rank": 1, "list_name": "A"},
-        {"entry_id": 3, "primary_isbn13": "970 ", "weeks_on_list": 5, "list_rank": 2, "list_name": "B"},
+        {
+            "entry_id": 3,
+            "primary_isbn13": "970 ",
+            "weeks_on_list": 5,
+            "list_rank": 2,
+            "list_name": "B",
+        },
         {"entry_id": 2, "primary_isbn13": "970", "weeks_on_list": 5, "list_rank": 9},
         {"entry_id": 4, "primary_isbn13": "NaN", "title": " T"},
     ]
@@ -141,7 +168,9 @@ def test_unique_books_from_csv(spark, tiny, tmp_path):
     entries, output = load(spark, tiny, LIST_ENTRIES), str(tmp_path / "books")
     write_table(entries, str(tmp_path / "entries.csv"))
     figures = jobs.build_unique_books(spark, str(tmp_path / "entries.csv"), output)
-    expected = sql_rows(tiny, f"SELECT entry_id, primary_isbn13, published_date FROM ({lists_sql.UNIQUE_BOOKS})")
+    expected = sql_rows(
+        tiny, f"SELECT entry_id, primary_isbn13, published_date FROM ({lists_sql.UNIQUE_BOOKS})"
+    )
     assert figures == {"entries": entries.count(), "unique_books": len(expected)}
     assert_same_rows(spark.read.parquet(output).select(*expected[0]), expected)
 
@@ -156,11 +185,15 @@ def test_merging_replaces_whole_lists_and_is_repeatable(spark, tmp_path):
         {"entry_id": 10 - n, "published_date": week(0), "list_name_encoded": code, "title": "old"}
         for n, code in enumerate(codes)
     ]
-    landed = [response(1, 0, lists=[("replaced", "x"), ("emptied", ""), (None, "y"), ("added", "zz")])]
+    landed = [
+        response(1, 0, lists=[("replaced", "x"), ("emptied", ""), (None, "y"), ("added", "zz")])
+    ]
     source = save(tmp_path / "landed.parquet", WEEKLY_PAYLOADS, landed)
     first, second = tmp_path / "first", tmp_path / "second"
 
-    figures = jobs.merge_lists_into_archive(spark, save(tmp_path / "old.parquet", LIST_ENTRIES, archived), source, str(first))
+    figures = jobs.merge_lists_into_archive(
+        spark, save(tmp_path / "old.parquet", LIST_ENTRIES, archived), source, str(first)
+    )
     merged = spark.read.parquet(str(first / "archive"))
     assert figures == {"replaced": 1, "added": 1, "kept": 3}
     assert merged.dtypes == list(LIST_ENTRIES.types.items())
@@ -177,14 +210,14 @@ def test_a_stopped_blocklist_run_resumes_and_then_starts_afresh(spark, tiny, tmp
     output = str(tmp_path / "blocklist")
 
     def run():
-        return jobs.build_blocklist(spark, table_path(tiny, WEEKLY_PAYLOADS), output, weeks_per_step=20)
+        return build_blocklist(spark, table_path(tiny, WEEKLY_PAYLOADS), output, weeks_per_step=20)
 
-    def save_and_stop(checkpoint, weeks, rows, save_step=jobs.WeekCheckpoint.save):
+    def save_and_stop(checkpoint, weeks, rows, save_step=WeekCheckpoint.save):
         save_step(checkpoint, weeks, rows)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(jobs.WeekCheckpoint, "save", save_and_stop)
+        patch.setattr(WeekCheckpoint, "save", save_and_stop)
         run()
     assert run()["weeks_resumed"] == 20
     assert_same_rows(spark.read.parquet(output), sql_rows(tiny, lists_sql.BLOCKLIST_OF_PAYLOADS))
@@ -193,20 +226,24 @@ def test_a_stopped_blocklist_run_resumes_and_then_starts_afresh(spark, tiny, tmp
 
 def test_a_checkpoint_is_ignored_once_its_weeks_have_new_payloads(spark, tmp_path):
     before, after = payloads.Week(week(0), 1, 1, 1), payloads.Week(week(0), 2, 1, 7)
-    jobs.WeekCheckpoint(spark, str(tmp_path), [before]).save((before,), spark.range(1))
-    assert jobs.WeekCheckpoint(spark, str(tmp_path), [before]).pending() == []
-    assert jobs.WeekCheckpoint(spark, str(tmp_path), [after]).pending() == [after]
+    WeekCheckpoint(spark, str(tmp_path)).save([before], spark.range(1))
+    assert WeekCheckpoint(spark, str(tmp_path)).resume([before]) == []
+    assert WeekCheckpoint(spark, str(tmp_path)).resume([after]) == [after]
 
 
 def test_cardinality_estimates_are_within_five_percent(spark, medium):
     exact = sql_rows(
         medium,
-        """SELECT coalesce(period, 'all') AS period, count(*) AS entries, count(DISTINCT title) AS titles,
-                  count(DISTINCT author) AS authors, count(DISTINCT primary_isbn13) AS isbns
-           FROM (SELECT *, coalesce(year(published_date)::VARCHAR, 'unknown') AS period FROM list_entries)
+        """SELECT coalesce(period, 'all') AS period, count(*) AS entries,
+                  count(DISTINCT title) AS titles, count(DISTINCT author) AS authors,
+                  count(DISTINCT primary_isbn13) AS isbns
+           FROM (SELECT *, coalesce(year(published_date)::VARCHAR, 'unknown') AS period
+                 FROM list_entries)
            GROUP BY ROLLUP (period)""",
     )
-    estimates = {row.period: row for row in queries.approx_list_cardinalities(spark, medium).collect()}
+    estimates = {
+        row.period: row for row in queries.approx_list_cardinalities(spark, medium).collect()
+    }
     assert len(estimates) == len(exact)
     for period, entries, *distinct in (row.values() for row in exact):
         assert estimates[period].entry_count == entries

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.errors import InputError
-from shelfspark.jobs import modeling as jobs
+from shelfspark.jobs import training as jobs
 from shelfspark.ml import learners, longevity, metrics
 from shelfspark.ml.features import FEATURE_COLUMNS, NUMERIC_FEATURES, derive_features
 from shelfspark.ml.model import BookModel
@@ -21,8 +21,8 @@ from shelfspark.ml.preprocessing import Preprocessor
 from shelfspark.ml.training import Experiment, TrainingSet
 from shelfspark.queries import analysis, modeling, modeling_sql
 from shelfspark.schemas import LABELED_BOOKS
-from shelfspark.sources.readers import load, read_csv, read_table
-from shelfspark.sources.storage import write_text
+from shelfspark.sources.readers import load, read_csv
+from shelfspark.storage import write_text
 from tests.support import assert_same_rows, dicts, frame, roc_auc, sql_rows
 
 SHORT_LEARNERS = (
@@ -50,23 +50,40 @@ def training_set(experiment):
 
 def test_metrics_match_their_definitions(spark):
     rng = np.random.default_rng(1)
-    score = np.concatenate([rng.random(300).round(1), rng.random(300) ** 40, 1 - rng.random(300) ** 40])
+    score = np.concatenate(
+        [rng.random(300).round(1), rng.random(300) ** 40, 1 - rng.random(300) ** 40]
+    )
     actual = (rng.random(900) < 0.2 + score / 2).astype(int)
-    rows = [{"model": "m", "actual": int(y), "bestseller_probability": p} for y, p in zip(actual, score)]
+    rows = [
+        {"model": "m", "actual": int(y), "bestseller_probability": p} for y, p in zip(actual, score)
+    ]
     rows.append({"model": "one class", "actual": 0, "bestseller_probability": 0.1})
     scored = frame(spark, "model string, actual int, bestseller_probability double", rows)
-    found, degenerate = metrics.binary_metrics(scored).select("model", *metrics.METRICS).orderBy("model").collect()
+    measured = metrics.binary_metrics(scored).select("model", *metrics.METRICS)
+    found, degenerate = sorted(measured.collect())
     predicted = score >= 0.5
     precision, recall = actual[predicted].mean(), predicted[actual == 1].mean()
     average_precision = np.mean([actual[score >= cut].mean() for cut in score[actual == 1]])
     f1 = 2 / (1 / precision + 1 / recall)
-    assert found[1:] == pytest.approx(((predicted == actual).mean(), precision, recall, f1, roc_auc(actual, score), average_precision), abs=1e-12)
+    assert found[1:] == pytest.approx(
+        (
+            (predicted == actual).mean(),
+            precision,
+            recall,
+            f1,
+            roc_auc(actual, score),
+            average_precision,
+        ),
+        abs=1e-12,
+    )
     assert degenerate[1:] == (1.0, 0.0, 0.0, 0.0, None, None)
 
 
 def test_classification_report(spark):
     pairs = [(0, 0), (0, 0), (0, 1), (1, 1)]
-    predictions = frame(spark, "actual int, predicted int", ({"actual": y, "predicted": p} for y, p in pairs))
+    predictions = frame(
+        spark, "actual int, predicted int", ({"actual": y, "predicted": p} for y, p in pairs)
+    )
     report = {row[0]: row[1:] for row in metrics.classification_report(predictions).collect()}
     assert report["not_bestseller"] == pytest.approx((3, 2, 1, 1, 2 / 3, 0.8, 0.75))
     assert report["bestseller"] == pytest.approx((1, 0, 1, 0.5, 1, 2 / 3, 0.75))
@@ -76,14 +93,31 @@ def test_classification_report(spark):
 
 def test_preprocessing_handles_what_training_never_saw(spark):
     books = [
-        {"row_id": 1, "publish_year": 2020, "ol_edition_count": 1, "publisher": "A", "ol_subjects": "['Cats', 'cats', 'cats']"},
+        {
+            "row_id": 1,
+            "publish_year": 2020,
+            "ol_edition_count": 1,
+            "publisher": "A",
+            "ol_subjects": "['Cats', 'cats', 'cats']",
+        },
         {"row_id": 2, "publish_year": 2020, "ol_edition_count": 3, "ol_subjects": "['list:x']"},
     ]
     fitted = Preprocessor.fit(derive_features(frame(spark, LABELED_BOOKS, books), []))
-    new = {"publish_year": 2023, "page_count": 9, "publisher": "B", "ol_subjects": "['Dogs', 'Cats', 'cats', 'Cats']", "ol_languages": "['fre']"}
+    new = {
+        "publish_year": 2023,
+        "page_count": 9,
+        "publisher": "B",
+        "ol_subjects": "['Dogs', 'Cats', 'cats', 'Cats']",
+        "ol_languages": "['fre']",
+    }
     row = fitted.design_matrix(derive_features(frame(spark, LABELED_BOOKS, [new]), [])).first()
     assert (row.publish_year, row.page_count, row.ol_edition_count) == (3.0, None, 0.0)
-    assert row.indicators == ["author_grouped_Unknown", "ol_ebook_access_unknown", "subject_cats", "subject_cats__2"]
+    assert row.indicators == [
+        "author_grouped_Unknown",
+        "ol_ebook_access_unknown",
+        "subject_cats",
+        "subject_cats__2",
+    ]
     assert "page_count" not in fitted.input_names
 
 
@@ -96,7 +130,9 @@ def test_training_needs_both_classes_but_no_other_value(spark):
 
 
 def test_logistic_coefficients_reach_the_optimum(spark, roughened):
-    design = pd.DataFrame(sql_rows(roughened, f"SELECT * FROM ({modeling_sql.TRAINING_DESIGN_MATRIX}) JOIN (SELECT row_id, is_bestseller FROM labeled_books) USING (row_id)"))
+    labeled_design = f"""SELECT * FROM ({modeling_sql.TRAINING_DESIGN_MATRIX})
+        JOIN (SELECT row_id, is_bestseller FROM labeled_books) USING (row_id)"""
+    design = pd.DataFrame(sql_rows(roughened, labeled_design))
     indicators = pd.get_dummies(design.indicators.explode()).groupby(level=0).max()
     inputs = design[list(NUMERIC_FEATURES)].join(indicators).assign(intercept=1).astype(float)
     x, y = inputs.to_numpy(), design.is_bestseller.to_numpy()
@@ -109,8 +145,12 @@ def test_logistic_coefficients_reach_the_optimum(spark, roughened):
     best = np.zeros(x.shape[1])
     for _ in range(15):
         p = 1 / (1 + np.exp(-x @ best))
-        best -= np.linalg.solve(x.T * (weights * p * (1 - p)) @ x + np.diag(penalized), x.T @ (weights * (p - y)) + penalized * best)
-    fitted = modeling.logistic_coefficients(spark, roughened).toPandas().set_index("feature").coefficient
+        best -= np.linalg.solve(
+            x.T * (weights * p * (1 - p)) @ x + np.diag(penalized),
+            x.T @ (weights * (p - y)) + penalized * best,
+        )
+    reported = modeling.logistic_coefficients(spark, roughened).toPandas()
+    fitted = reported.set_index("feature").coefficient
     assert sorted(fitted.index) == sorted(inputs.columns)
     assert objective(fitted[inputs.columns].to_numpy()) < 1.0002 * objective(best)
 
@@ -121,14 +161,17 @@ def test_a_fit_ignores_test_rows_leaks_and_layout(labeled, experiment, training_
     altered = labeled.join(tested, "row_id", "left").withColumns(
         {
             "page_count": F.when(F.col("tested"), 9999).otherwise(F.col("page_count")),
-            "publisher": F.when(F.col("tested"), "Seen only in tests").otherwise(F.col("publisher")),
-            "ol_subjects": F.when(F.col("ol_subjects") == "[]", leak).otherwise(F.col("ol_subjects")),
+            "publisher": F.expr("if(tested, 'Seen only in tests', publisher)"),
+            "ol_subjects": F.when(labeled.ol_subjects == "[]", leak).otherwise(labeled.ol_subjects),
         }
     )
     other = Experiment.of(altered.repartition(5)).training_set()
     assert other.preprocessor.input_names == training_set.preprocessor.input_names
     sampled = SHORT_LEARNERS[-1]
-    assert_same_rows(experiment.predictions(other.fit(sampled)), experiment.predictions(training_set.fit(sampled)))
+    assert_same_rows(
+        experiment.predictions(other.fit(sampled)),
+        experiment.predictions(training_set.fit(sampled)),
+    )
 
 
 @pytest.mark.parametrize("learner", SHORT_LEARNERS[:3], ids=lambda learner: learner.name)
@@ -155,34 +198,45 @@ def test_importances_are_named_shares(spark, training_set):
     ranked = training_set.fit(SHORT_LEARNERS[2]).explain(spark).toPandas()
     assert sorted(ranked.feature) == sorted(training_set.preprocessor.input_names)
     assert ranked.importance.sum() == pytest.approx(1)
-    assert ranked.sort_values(["importance", "feature"], ascending=[False, True]).place.is_monotonic_increasing
+    in_order = ranked.sort_values(["importance", "feature"], ascending=[False, True])
+    assert in_order.place.is_monotonic_increasing
     assert "edition_count" in ranked.feature[0]
 
 
 def test_selection_reports_follow_from_the_written_predictions(spark, small, tmp_path):
-    figures = jobs.train_and_select_model(spark, f"{small}/labeled_books.parquet", str(tmp_path / "model"), str(tmp_path), SHORT_LEARNERS)
+    figures = jobs.train_and_select_model(
+        spark,
+        f"{small}/labeled_books.parquet",
+        str(tmp_path / "model"),
+        str(tmp_path),
+        SHORT_LEARNERS,
+    )
 
     def report(name: str) -> pd.DataFrame:
         return pd.concat(map(pd.read_csv, (tmp_path / f"{name}.csv").glob("*.csv")))
 
-    comparison = read_table(spark, str(tmp_path / "model_comparison.csv"), metrics.MODEL_COMPARISON).toPandas()
+    comparison = report("model_comparison")
     comparison = comparison.sort_values(list(metrics.SELECTION_ORDER), ascending=False)
     assert comparison.place.tolist() == [1, 2, 3, 4]
     assert comparison.selected.tolist() == [True, False, False, False]
-    assert figures["selected"] == comparison.model.iloc[0] == BookModel.load(spark, str(tmp_path / "model")).model_name
+    saved = BookModel.load(spark, str(tmp_path / "model"))
+    assert figures["selected"] == comparison.model.iloc[0] == saved.model_name
     assert set(report("feature_importance").model) == {figures["selected"]}
     assert read_csv(spark, str(tmp_path / "classification_report.csv")).count() == 4
 
     split = modeling.stratified_split_and_folds(spark, small).toPandas()
     predictions, folds = report("test_predictions"), report("fold_metrics").sort_values("fold")
     for row in comparison.itertuples():
-        tested, folded = predictions[predictions.model == row.model], folds[folds.model == row.model]
+        tested = predictions[predictions.model == row.model]
+        folded = folds[folds.model == row.model]
         assert sorted(tested.row_id) == sorted(split[split.split == "test"].row_id)
         assert (row.train_rows, row.test_rows) == (len(split) - len(tested), len(tested))
         assert row.roc_auc == pytest.approx(roc_auc(tested.actual, tested.probability), abs=1e-4)
         assert row.accuracy == pytest.approx((tested.actual == tested.predicted).mean())
         assert folded.fold_positives.tolist() == split.groupby("fold").is_bestseller.sum().tolist()
-        assert (row.cv_f1_mean, row.cv_f1_std) == pytest.approx((folded.f1.mean(), folded.f1.std(ddof=0)))
+        assert (row.cv_f1_mean, row.cv_f1_std) == pytest.approx(
+            (folded.f1.mean(), folded.f1.std(ddof=0))
+        )
         assert min(row.roc_auc, row.cv_roc_auc_mean) > 0.72
 
 
@@ -205,5 +259,10 @@ def test_weeks_are_predicted_better_than_by_their_mean(spark, medium):
 @pytest.mark.parametrize("weeks", [0, 30])
 def test_longevity_models_bear_a_constant_target(spark, tiny, weeks):
     merged = analysis.build_merged_features(spark, tiny).withColumn("weeks_on_list", F.lit(weeks))
-    assert {row["probability"] for row in dicts(longevity.predict_long_run(merged))} == {float(weeks > 0)}
-    assert all(math.isclose(row["predicted_weeks"], weeks) for row in dicts(longevity.predict_weeks_on_list(merged)))
+    assert {
+        row["probability"] for row in dicts(longevity.predict_long_run(merged))
+    } == {float(weeks > 0)}
+    assert all(
+        math.isclose(row["predicted_weeks"], weeks)
+        for row in dicts(longevity.predict_weeks_on_list(merged))
+    )

@@ -1,4 +1,4 @@
-"""Screening and sampling of negatives, and summaries of the search catalog. The books are made up."""
+"""Screening, sampling and summaries of the search catalog. The books are made up."""
 
 import re
 from collections import Counter
@@ -48,13 +48,28 @@ VERDICTS = [
 
 @pytest.mark.parametrize("max_inline", [100, 1], ids=["phrases inline", "phrases joined"])
 def test_the_first_reason_applies_and_rejects_shadow_nothing(spark, max_inline):
-    listed = frame(spark, LIST_ENTRIES, [{"primary_isbn13": isbn(1), "title": "Café", "author": "Jo Doe"}, {"author": "Дом"}])
-    barred = [("workbook", "title"), ("up press", "author"), ("up press", "author"), ("", "title"), ("Quiet", "title")]
-    phrases = frame(spark, SCREEN_PHRASES, ({"phrase": phrase, "applies_to": text} for phrase, text in barred))
+    listed = frame(
+        spark,
+        LIST_ENTRIES,
+        [{"primary_isbn13": isbn(1), "title": "Café", "author": "Jo Doe"}, {"author": "Дом"}],
+    )
+    barred = [
+        ("workbook", "title"),
+        ("up press", "author"),
+        ("up press", "author"),
+        ("", "title"),
+        ("Quiet", "title"),
+    ]
+    phrases = frame(
+        spark, SCREEN_PHRASES, ({"phrase": phrase, "applies_to": text} for phrase, text in barred)
+    )
     screen = screening.Screen.of(screening.key_sets(listed), phrases, max_inline)
-    documents = frame(spark, SEARCH_DOCS, (row | {"candidate_id": n} for n, (row, _) in enumerate(VERDICTS)))
+    documents = frame(
+        spark, SEARCH_DOCS, (row | {"candidate_id": n} for n, (row, _) in enumerate(VERDICTS))
+    )
     verdicts = screening.verdicts(screening.screen_documents(documents, screen))
-    assert [row.verdict for row in sorted(verdicts.collect())] == [verdict for _, verdict in VERDICTS]
+    expected = [verdict for _, verdict in VERDICTS]
+    assert [row.verdict for row in sorted(verdicts.collect())] == expected
 
 
 def assert_draw(drawn: list[dict], pool: list[dict], quotas: dict[int, int]) -> None:
@@ -63,7 +78,11 @@ def assert_draw(drawn: list[dict], pool: list[dict], quotas: dict[int, int]) ->
     assert all(row == by_id[row["candidate_id"]] | {"draw_no": row["draw_no"]} for row in drawn)
     assert len({row["primary_isbn13"] for row in drawn}) == len(drawn) > 0
     available = Counter(row["publish_year"] for row in pool)
-    places = [(year, n + 1) for year, size in available.items() for n in range(min(size, quotas.get(year, 0)))]
+    places = [
+        (year, n + 1)
+        for year, size in available.items()
+        for n in range(min(size, quotas.get(year, 0)))
+    ]
     assert sorted((row["publish_year"], row["draw_no"]) for row in drawn) == sorted(places)
 
 
@@ -84,7 +103,9 @@ def test_sampling_again_keeps_the_draw_and_fills_only_what_is_open(spark, tiny,
     first = run("resumed", 4)
     assert run("resumed", 9)[:4] == first
     assert run("resumed", 9) == run("at once", 9) != run("other seed", 9, seed=1)
-    skipped = sql_rows(tiny, f"SELECT * FROM ({negatives_sql.VERDICTS}) WHERE verdict <> 'accepted'")
+    skipped = sql_rows(
+        tiny, f"SELECT * FROM ({negatives_sql.VERDICTS}) WHERE verdict <> 'accepted'"
+    )
     assert_same_rows(spark.read.parquet(str(tmp_path / "resumed" / "skipped")), skipped)
 
 
@@ -95,17 +116,28 @@ def test_topping_up_closes_each_shortfall_once(spark, roughened, tmp_path):
         shortfalls[row.publish_year] += 3 if row.is_bestseller else -1
         if not row.is_bestseller:
             held.add(re.sub("[^0-9]", "", row.isbn13_clean or ""))
-    pool = [row for row in sql_rows(roughened, negatives_sql.ACCEPTED_CANDIDATES) if row["primary_isbn13"] not in held]
-    sources = [table_path(roughened, layout) for layout in (SEARCH_DOCS, LIST_ENTRIES, SCREEN_PHRASES)]
+    pool = [
+        row
+        for row in sql_rows(roughened, negatives_sql.ACCEPTED_CANDIDATES)
+        if row["primary_isbn13"] not in held
+    ]
+    sources = [
+        table_path(roughened, layout) for layout in (SEARCH_DOCS, LIST_ENTRIES, SCREEN_PHRASES)
+    ]
 
-    figures = jobs.top_up_negatives(spark, table_path(roughened, LABELED_BOOKS), *sources, str(tmp_path))
+    figures = jobs.top_up_negatives(
+        spark, table_path(roughened, LABELED_BOOKS), *sources, str(tmp_path)
+    )
     assert_draw(dicts(spark.read.parquet(str(tmp_path / "drawn"))), pool, shortfalls)
-    grown = labeled.where("is_bestseller = 1").union(spark.read.parquet(str(tmp_path / "negatives")))
+    grown = labeled.where("is_bestseller = 1").union(
+        spark.read.parquet(str(tmp_path / "negatives"))
+    )
     assert dicts(labeled.exceptAll(grown)) == []
     assert grown.select("row_id").distinct().count() == labeled.count() + figures["drawn"]
 
     grown.write.parquet(str(tmp_path / "grown"))
-    assert jobs.top_up_negatives(spark, str(tmp_path / "grown"), *sources, str(tmp_path)) == {"drawn": 0}
+    again = jobs.top_up_negatives(spark, str(tmp_path / "grown"), *sources, str(tmp_path))
+    assert again == {"drawn": 0}
 
 
 def test_edition_families_match_a_local_union(spark, medium):
@@ -113,17 +145,36 @@ def test_edition_families_match_a_local_union(spark, medium):
     for row in sql_rows(medium, f"SELECT {valid_isbns('isbns')} AS isbns FROM search_docs"):
         joined = set().union(*(family.get(member, {member}) for member in row["isbns"]))
         family |= dict.fromkeys(joined, joined)
-    listed = {row["isbn"] for row in sql_rows(medium, f"SELECT unnest({valid_isbns('[primary_isbn13]')}) AS isbn FROM list_entries")}
+    listed = {
+        row["isbn"]
+        for row in sql_rows(
+            medium, f"SELECT unnest({valid_isbns('[primary_isbn13]')}) AS isbn FROM list_entries"
+        )
+    }
     expected = [
-        {"isbn13": member, "family_isbn": min(others), "family_size": len(others), "family_listed": bool(others & listed)}
+        {
+            "isbn13": member,
+            "family_isbn": min(others),
+            "family_size": len(others),
+            "family_listed": bool(others & listed),
+        }
         for member, others in family.items()
     ]
     assert_same_rows(queries.group_isbn_editions(spark, medium), expected)
 
 
 def test_the_prescreen_misses_no_listed_isbn(spark, roughened):
-    catalog = {row["isbn"] for row in sql_rows(roughened, f"SELECT unnest({valid_isbns('isbns')}) AS isbn FROM search_docs")}
-    listed = catalog & {row["match_key"] for row in sql_rows(roughened, negatives_sql.BLOCKED_KEYS) if row["kind"] == "isbn"}
+    catalog = {
+        row["isbn"]
+        for row in sql_rows(
+            roughened, f"SELECT unnest({valid_isbns('isbns')}) AS isbn FROM search_docs"
+        )
+    }
+    listed = catalog & {
+        row["match_key"]
+        for row in sql_rows(roughened, negatives_sql.BLOCKED_KEYS)
+        if row["kind"] == "isbn"
+    }
     screened = queries.approx_isbn_prescreen(spark, roughened).collect()
     flagged = {row.isbn13 for row in screened if row.maybe_listed}
     assert sorted(row.isbn13 for row in screened) == sorted(catalog)
@@ -131,11 +182,14 @@ def test_the_prescreen_misses_no_listed_isbn(spark, roughened):
 
 
 def test_frequent_subjects_are_within_their_bounds(spark, roughened):
-    tags = f"SELECT * FROM (SELECT unnest({clean_items('subjects')}) AS tag FROM search_docs) WHERE NOT {leaks('tag')}"
+    tags = f"""SELECT * FROM (SELECT unnest({clean_items("subjects")}) AS tag FROM search_docs)
+               WHERE NOT {leaks("tag")}"""
     exact = Counter(row["tag"] for row in sql_rows(roughened, tags))
     total = exact.total()
     found = queries.approx_frequent_subjects(spark, roughened).collect()
-    assert {row.subject for row in found} >= {tag for tag, count in exact.items() if count >= 0.005 * total}
+    assert {row.subject for row in found} >= {
+        tag for tag, count in exact.items() if count >= 0.005 * total
+    }
     for row in found:
         assert row.total_tags == total and exact[row.subject] >= 0.004 * total
         assert abs(row.approx_occurrences - exact[row.subject]) <= 0.001 * total

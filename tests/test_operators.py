@@ -1,6 +1,5 @@
 """The generic operators against brute force, on small inputs with one dominant key."""
 
-import random
 from collections import Counter
 
 import numpy as np
@@ -43,10 +42,12 @@ def test_lookup_join_splits_a_hot_key_between_two_aggregates(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
+    )
     lookup = spark.range(120_000).groupBy(F.expr("id div 2 AS key")).agg(F.max("id").alias("value"))
     summaries = [
-        joined.groupBy("key").agg(F.max("text"), F.sum("value")).where("key < 9 OR `sum(value)` < 0")
+        joined.groupBy("key").agg(F.max("text"), F.sum("value"))
         for joined in (lookup_join(rows, lookup, "key"), rows.join(lookup, "key", "left"))
     ]
     assert_same_rows(*summaries)
@@ -55,14 +56,22 @@ def test_lookup_join_splits_a_hot_key_between_two_aggregates(spark, configure):
 
 @pytest.mark.parametrize("rows_per_salt", [1, 7, 1000])
 def test_salting_does_not_change_a_left_join(spark, rows_per_salt):
-    left = frame(spark, "key string, a int", ({"key": key, "a": a} for a, key in enumerate(["hot", "hot", "few", "none", None])))
+    left = frame(
+        spark,
+        "key string, a int",
+        ({"key": key, "a": a} for a, key in enumerate(["hot", "hot", "few", "none", None])),
+    )
     keys = ["hot"] * 40 + ["few", "few", "unasked", None, None]
     right = frame(spark, "key string, b int", ({"key": key, "b": b} for b, key in enumerate(keys)))
-    assert_same_rows(salted_left_join(left, right, "key", "b", rows_per_salt), left.join(right, "key", "left"))
+    assert_same_rows(
+        salted_left_join(left, right, "key", "b", rows_per_salt), left.join(right, "key", "left")
+    )
 
 
 def test_most_common_breaks_ties_and_cuts_before_the_shuffle(spark):
-    rows = frame(spark, "genre string", ({"genre": genre} for genre in ["b", "a", None, "Z", "c", "c"]))
+    rows = frame(
+        spark, "genre string", ({"genre": genre} for genre in ["b", "a", None, "Z", "c", "c"])
+    )
     ranked = most_common(value_counts(rows, ["genre"]), 4)
     assert [row.value for row in sorted(ranked.collect())] == ["c", "Z", "a", "b"]
     assert "row_number(), 4, Partial" in physical_plan(ranked)
@@ -83,20 +92,29 @@ def measurements(spark):
     )
     table.loc[rng.random(1000) < 0.3, "ties"] = np.nan
     records = table.astype(object).where(table.notna(), None).to_dict("records")
-    return table, frame(spark, ", ".join(f"{name} double" for name in table), records).repartition(5)
+    schema = ", ".join(f"{name} double" for name in table)
+    return table, frame(spark, schema, records).repartition(5)
 
 
 def test_describe_is_exact(measurements):
     table, rows = measurements
-    described = statistics.describe(rows, list(table)).toPandas().set_index("feature").loc[list(table)]
-    np.testing.assert_allclose(described[["value_count", *statistics.STATISTICS]], table.describe().T, rtol=1e-8, atol=1e-12)
+    described = statistics.describe(rows, list(table)).toPandas()
+    described = described.set_index("feature").loc[list(table)]
+    np.testing.assert_allclose(
+        described[["value_count", *statistics.STATISTICS]],
+        table.describe().T,
+        rtol=1e-8,
+        atol=1e-12,
+    )
     assert described.loc["constant", ["mean", "std"]].tolist() == [0.1, 0.0]
 
 
 def test_correlations_use_pairwise_complete_rows(measurements):
     table, rows = measurements
     pairs = [(a, b) for a in table for b in table]
-    matrix = statistics.correlations(rows, pairs).toPandas().pivot(index="feature_a", columns="feature_b")
+    matrix = statistics.correlations(rows, pairs).toPandas().pivot(
+        index="feature_a", columns="feature_b"
+    )
     names = sorted(table)
     np.testing.assert_allclose(matrix["correlation"], table[names].corr(), atol=1e-7)
     present = table[names].notna().astype(int)
@@ -113,21 +131,31 @@ def test_whiskers_never_reach_into_the_box(spark):
     "values, edges, counts",
     [
         ([-4, -2, -1, 4, None], [-4, -2, 0, 2], [1, 2, 0, 1]),
-        ([-(2**31), 2**31 - 1], [-(2**31) + step * (2**32 - 1) / 4 for step in range(4)], [1, 0, 0, 1]),
+        (
+            [-(2**31), 2**31 - 1],
+            [-(2**31) + step * (2**32 - 1) / 4 for step in range(4)],
+            [1, 0, 0, 1],
+        ),
         ([3, 3], [2.5, 2.75, 3, 3.25], [0, 0, 2, 0]),
         ([None], [], []),
     ],
 )
 def test_histogram(spark, values, edges, counts):
-    bins = sorted(statistics.histogram(frame(spark, "x int", ({"x": x} for x in values)), "x", 4).collect())
+    bins = sorted(
+        statistics.histogram(frame(spark, "x int", ({"x": x} for x in values)), "x", 4).collect()
+    )
     assert [row.bin_low for row in bins] == edges
     assert [row.row_count for row in bins] == counts
 
 
 def test_split_is_exact_random_and_independent_of_layout(spark):
-    rows = spark.range(3008).selectExpr("id", "CASE WHEN id < 2 THEN 2 WHEN id < 1005 THEN 1 ELSE 0 END AS label")
+    rows = spark.range(3008).selectExpr(
+        "id", "CASE WHEN id < 2 THEN 2 WHEN id < 1005 THEN 1 ELSE 0 END AS label"
+    )
     split = sampling.stratified_split(rows, ["label"], "id")
-    assert_same_rows(split, sampling.stratified_split(rows.orderBy(F.rand(1)).repartition(7), ["label"], "id"))
+    assert_same_rows(
+        split, sampling.stratified_split(rows.orderBy(F.rand(1)).repartition(7), ["label"], "id")
+    )
     table = split.toPandas()
     tested = table[table.split == "test"]
     assert tested.label.value_counts().to_dict() == {0: 401, 1: 201}
@@ -141,7 +169,11 @@ def test_split_is_exact_random_and_independent_of_layout(spark):
 def test_quota_sample_takes_the_lowest_tickets(spark):
     rows = spark.range(50_000).selectExpr("id", "CASE WHEN id < 9 THEN id div 3 ELSE 3 END AS year")
     quotas = {0: 10, 1: 0, 3: 700, 4: 5}
-    quota_rows = frame(spark, "year bigint, quota int", ({"year": year, "quota": quota} for year, quota in quotas.items()))
+    quota_rows = frame(
+        spark,
+        "year bigint, quota int",
+        ({"year": year, "quota": quota} for year, quota in quotas.items()),
+    )
     expected, drawn = [], Counter()
     for row in rows.orderBy(F.xxhash64(F.lit(42), "id")).collect():
         if drawn[row.year] < quotas.get(row.year, 0):
@@ -154,7 +186,9 @@ def test_quota_sample_takes_the_lowest_tickets(spark):
 def test_components_of_a_chain_a_star_and_loners(spark, finish_edges):
     chain = [(node, node + 1) for node in range(199)]
     star = [(node, 1000) for node in range(1000, 1100)]
-    edges = frame(spark, "a bigint, b bigint", ({"a": a, "b": b} for a, b in [*chain, *star, *star, (-1, -1)]))
+    edges = frame(
+        spark, "a bigint, b bigint", ({"a": a, "b": b} for a, b in [*chain, *star, *star, (-1, -1)])
+    )
     labels = connected_components(edges, finish_edges).toPandas()
     found = sorted(sorted(nodes) for _, nodes in labels.groupby("component").node)
     assert found == [[-1], list(range(200)), list(range(1000, 1100))]
@@ -162,9 +196,13 @@ def test_components_of_a_chain_a_star_and_loners(spark, finish_edges):
 
 def test_distinct_estimates_count_empty_text_but_not_null(spark):
     rows = spark.range(90_003).selectExpr(
-        "if(id < 3, 'few', 'many') AS kind", "CASE id WHEN 0 THEN '' WHEN 1 THEN NULL ELSE string(id % 60000) END AS text"
+        "if(id < 3, 'few', 'many') AS kind",
+        "CASE id WHEN 0 THEN '' WHEN 1 THEN NULL ELSE string(id % 60000) END AS text",
     )
-    estimates = {row.kind: row for row in sketches.distinct_estimates(rows, "kind", {"texts": "text"}, "all").collect()}
+    estimates = {
+        row.kind: row
+        for row in sketches.distinct_estimates(rows, "kind", {"texts": "text"}, "all").collect()
+    }
     assert estimates["few"].texts == 2
     assert estimates["all"].row_count == 90_003
     assert estimates["all"].texts == pytest.approx(60_001, rel=0.05)
@@ -175,12 +213,16 @@ def test_frequent_items_stay_within_their_error(spark):
         "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 198 = 1 THEN 'just in'"
         " WHEN id % 252 = 2 THEN 'just out' ELSE string(id) END AS tag"
     )
-    found = {row.item: row.estimate for row in sketches.frequent_items(rows, "tag", 0.005, 0.001).collect()}
+    found = {
+        row.item: row.estimate
+        for row in sketches.frequent_items(rows, "tag", 0.005, 0.001).collect()
+    }
     assert found == pytest.approx({"hot": 66_667, "just in": 1011}, abs=200)
 
 
 @pytest.mark.parametrize("members", [0, 1, 20_000])
 def test_bloom_screen_misses_nothing(spark, members):
-    flagged = sketches.bloom_screen(spark.range(100_000), spark.range(members), "id", members, "maybe").where("maybe")
+    probes, known = spark.range(100_000), spark.range(members)
+    flagged = sketches.bloom_screen(probes, known, "id", members, "maybe").where("maybe")
     assert flagged.where(F.col("id") < members).count() == members
     assert flagged.where(F.col("id") >= members).count() < 400

@@ -37,6 +37,7 @@ STATEMENTS = {
     enrichment.triage_volume_cache: enrichment_sql.CACHE_TRIAGE,
     enrichment.reconcile_enrichment: enrichment_sql.ENRICHMENT_RECONCILIATION,
     enrichment.enrich_from_volumes: enrichment_sql.ENRICHED_BOOKS,
+    enrichment.enrichment_rejects: enrichment_sql.ENRICHMENT_REJECTS,
     enrichment.detect_series: enrichment_sql.SERIES_OF_WORKS,
     enrichment.resolve_library_links: enrichment_sql.LIBRARY_LINKS,
     enrichment.extract_library_records: enrichment_sql.RECORDS_OF_EDITIONS,

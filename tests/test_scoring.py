@@ -7,7 +7,7 @@ import pytest
 
 from shelfspark.errors import InputError
 from shelfspark.jobs import end_to_end
-from shelfspark.jobs import modeling as jobs
+from shelfspark.jobs import scoring as jobs
 from shelfspark.ml.learners import GRADIENT_BOOSTING
 from shelfspark.ml.model import BookModel
 from shelfspark.plans import submissions
@@ -17,37 +17,60 @@ from tests.support import dicts, frame, save, sql_rows
 
 
 def form(submission_id: int, **fields) -> dict:
-    return {"submission_id": submission_id, "submitted_at": datetime(2026, 4, 1, tzinfo=UTC), **fields}
+    return {
+        "submission_id": submission_id,
+        "submitted_at": datetime(2026, 4, 1, tzinfo=UTC),
+        **fields,
+    }
 
 
 def test_every_error_of_a_form_is_listed(spark):
     forms = [
         form(1),
-        form(2, edition_year="+2100", original_year=" 1400 ", page_count="-0", edition_count="\xa0"),
-        form(3, edition_year="1399", original_year="20x3", page_count="12.0", edition_count="1" * 22),
+        form(
+            2, edition_year="+2100", original_year=" 1400 ", page_count="-0", edition_count="\xa0"
+        ),
+        form(
+            3, edition_year="1399", original_year="20x3", page_count="12.0", edition_count="1" * 22
+        ),
         form(4, page_count="0" * 22 + "7"),
     ]
     checked = submissions.validate_forms(frame(spark, SUBMISSIONS, forms))
     assert dict(submissions.invalid(checked).select("submission_id", "errors").collect()) == {
-        3: ["edition_year:out_of_range", "page_count:not_whole", "original_year:not_whole", "edition_count:out_of_range"]
+        3: [
+            "edition_year:out_of_range",
+            "page_count:not_whole",
+            "original_year:not_whole",
+            "edition_count:out_of_range",
+        ]
     }
 
 
 def test_each_form_is_logged_or_quarantined_once(spark, model_dir, tmp_path):
-    typed = {"page_count": "0", "subjects": " Cats,, Dogs", "availability": "Public digital copy", "publisher": "Never Seen"}
+    typed = {
+        "page_count": "0",
+        "subjects": " Cats,, Dogs",
+        "availability": "Public digital copy",
+        "publisher": "Never Seen",
+    }
     first = [form(1), form(1), form(2, title="A", **typed), form(3, page_count="many")]
     log, quarantine = str(tmp_path / "log"), str(tmp_path / "quarantine")
     assert dicts(jobs.recent_predictions(spark, log)) == []
     for forms in (first, [*first, form(4, title="B", **typed)]):
-        jobs.score_submissions(spark, save(tmp_path / "forms.parquet", SUBMISSIONS, forms), model_dir, log, quarantine)
+        jobs.score_submissions(
+            spark, save(tmp_path / "forms.parquet", SUBMISSIONS, forms), model_dir, log, quarantine
+        )
 
     entries = spark.read.parquet(log).orderBy("submission_id")
     blank, alone, later = entries.collect()
     assert entries.dtypes == list(PREDICTION_LOG.types.items())
     assert 0 <= blank.bestseller_probability <= 1 and blank.genres_or_subjects == ""
-    assert (alone.page_count, alone.genres_or_subjects, alone.digital_availability) == (0, "Cats; Dogs", "public")
+    assert (alone.page_count, alone.digital_availability) == (0, "public")
+    assert alone.genres_or_subjects == "Cats; Dogs"
     assert alone.bestseller_probability == later.bestseller_probability
-    assert spark.read.parquet(quarantine).select("submission_id", "errors").collect() == [(3, ["page_count:not_whole"])]
+    assert spark.read.parquet(quarantine).select("submission_id", "errors").collect() == [
+        (3, ["page_count:not_whole"])
+    ]
 
 
 def test_scoring_stops_clearly_without_a_model(spark, tmp_path):
@@ -59,7 +82,10 @@ def test_the_decision_is_taken_before_rounding(spark, model_dir):
     model, book = BookModel.load(spark, model_dir), frame(spark, BOOK_RECORDS, [{}])
     exact = model.with_probability(book).first().bestseller_probability
     answers = [replace(model, threshold=exact + step).score(book).first() for step in (0, 1e-9)]
-    assert [(row.prediction, row.label) for row in answers] == [(1, "likely_bestseller"), (0, "unlikely_bestseller")]
+    assert [(row.prediction, row.label) for row in answers] == [
+        (1, "likely_bestseller"),
+        (0, "unlikely_bestseller"),
+    ]
     assert {row.bestseller_probability for row in answers} == {round(exact, 4)}
 
 
@@ -74,17 +100,27 @@ def test_records_are_scored_alike_from_arrays_and_list_text(spark, model_dir, tm
     scores = []
     for kind, convert in (("array<string>", list), ("string", repr)):
         rows = (record | {"ol_subjects": convert(record["ol_subjects"])} for record in records)
-        source = save(tmp_path / "records.parquet", f"id int, page_count int, ol_subjects {kind}", rows)
+        source = save(
+            tmp_path / "records.parquet", f"id int, page_count int, ol_subjects {kind}", rows
+        )
         jobs.score_records(spark, source, model_dir, str(tmp_path))
-        scores.append(dict(spark.read.parquet(str(tmp_path / "scored")).select("id", "bestseller_probability").collect()))
+        scored = spark.read.parquet(str(tmp_path / "scored"))
+        scores.append(dict(scored.select("id", "bestseller_probability").collect()))
     assert scores[0] == scores[1]
     assert scores[0][1] == scores[0][2] != scores[0][3]
-    assert spark.read.parquet(str(tmp_path / "quarantine")).select("id", "errors").collect() == [(4, ["page_count:out_of_range"])]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).select("id", "errors").collect() == [
+        (4, ["page_count:out_of_range"])
+    ]
 
 
 def test_recent_predictions_are_worded_and_oldest_first(spark):
     log = [
-        {"submission_id": n, "timestamp_utc": datetime(2026, 4, day, tzinfo=UTC), "bestseller_probability": 0.9684, "label": "likely_bestseller"}
+        {
+            "submission_id": n,
+            "timestamp_utc": datetime(2026, 4, day, tzinfo=UTC),
+            "bestseller_probability": 0.9684,
+            "label": "likely_bestseller",
+        }
         for n, day in enumerate([9, 1, 1, 1])
     ]
     recent = sorted(submissions.recent_predictions(frame(spark, PREDICTION_LOG, log), 3).collect())
@@ -94,12 +130,20 @@ def test_recent_predictions_are_worded_and_oldest_first(spark):
 
 def test_a_restarted_run_redoes_no_stage_and_logs_nothing_twice(spark, small, tmp_path):
     def run() -> tuple[dict, set]:
-        figures = end_to_end.sources_to_predictions(spark, small, str(tmp_path), GRADIENT_BOOSTING.tuned(maxIter=8))
-        return figures, {path for path in tmp_path.rglob("*") if path.parent.name not in ("prediction_log", "quarantine")}
+        figures = end_to_end.sources_to_predictions(
+            spark, small, str(tmp_path), GRADIENT_BOOSTING.tuned(maxIter=8)
+        )
+        return figures, {
+            path
+            for path in tmp_path.rglob("*")
+            if path.parent.name not in ("prediction_log", "quarantine")
+        }
 
     figures, files = run()
     assert run() == (figures, files)
-    assert figures["train_rows"] + figures["test_rows"] == figures["positives"] + figures["negatives"]
+    labeled_rows = figures["positives"] + figures["negatives"]
+    assert figures["train_rows"] + figures["test_rows"] == labeled_rows
     assert figures["roc_auc"] > 0.8
     valid = [row["submission_id"] for row in sql_rows(small, scoring_sql.NORMALIZED_SUBMISSIONS)]
-    assert sorted(row.submission_id for row in spark.read.parquet(str(tmp_path / "prediction_log")).collect()) == sorted(valid)
+    log = spark.read.parquet(str(tmp_path / "prediction_log"))
+    assert sorted(row.submission_id for row in log.collect()) == sorted(valid)

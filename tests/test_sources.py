@@ -5,10 +5,10 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from shelfspark import storage
 from shelfspark.errors import InputError
 from shelfspark.jobs.inputs import read_labeled_books, read_listed_books, read_negatives
 from shelfspark.schemas import LABELED_BOOKS, Layout
-from shelfspark.sources import storage
 from shelfspark.sources.readers import read_json, read_or_empty, read_table
 from shelfspark.sources.upserts import UpsertTable
 from shelfspark.sources.writers import append_new, require_apart, write_table
@@ -16,15 +16,43 @@ from tests.support import assert_same_rows, dicts, frame, save
 
 NOTES = Layout("notes", {"id": "bigint", "text": "string"}, row_id="id")
 
-AWKWARD = [" padded\t", 'a "quote"', '"', "back\\slash\\", '\\"', "a,b", "one\ntwo", "cr\rlf\r\n", "nan", "None", "#", "é😀", "0123"]
+AWKWARD = [
+    " padded\t",
+    'a "quote"',
+    '"',
+    "back\\slash\\",
+    '\\"',
+    "a,b",
+    "one\ntwo",
+    "cr\rlf\r\n",
+    "nan",
+    "None",
+    "#",
+    "é😀",
+    "0123",
+]
 
 
 @pytest.mark.parametrize("name", ["table", "table.csv", "table.json"])
 def test_round_trip(spark, tmp_path, name):
-    types = {"items": "array<string>", "share": "double", "flag": "boolean", "day": "date", "moment": "timestamp"}
+    types = {
+        "items": "array<string>",
+        "share": "double",
+        "flag": "boolean",
+        "day": "date",
+        "moment": "timestamp",
+    }
     layout = Layout("mixed", NOTES.types | types)
-    fixed = {"share": 1e-7 / 3, "flag": False, "day": date(2026, 5, 3), "moment": datetime(2026, 5, 3, 1, 2, 3, tzinfo=UTC)}
-    rows = [{"id": 2**62 + n, "text": text, "items": [text, ""], **fixed} for n, text in enumerate(AWKWARD)]
+    fixed = {
+        "share": 1e-7 / 3,
+        "flag": False,
+        "day": date(2026, 5, 3),
+        "moment": datetime(2026, 5, 3, 1, 2, 3, tzinfo=UTC),
+    }
+    rows = [
+        {"id": 2**62 + n, "text": text, "items": [text, ""], **fixed}
+        for n, text in enumerate(AWKWARD)
+    ]
     given = frame(spark, layout, [*rows, {"id": 0, "items": []}])
     for _ in range(2):
         write_table(given, str(tmp_path / name))
@@ -33,7 +61,10 @@ def test_round_trip(spark, tmp_path, name):
 
 def test_csv_columns_are_found_by_name_and_lines_are_numbered(spark, tmp_path):
     (tmp_path / "notes.csv").write_bytes(b"extra,text\r\nx,first\r\ny,second\r\n")
-    assert dicts(read_table(spark, str(tmp_path / "notes.csv"), NOTES)) == [{"id": 1, "text": "first"}, {"id": 2, "text": "second"}]
+    assert dicts(read_table(spark, str(tmp_path / "notes.csv"), NOTES)) == [
+        {"id": 1, "text": "first"},
+        {"id": 2, "text": "second"},
+    ]
 
 
 def test_csv_files_with_different_headers_stop_the_read(spark, tmp_path):
@@ -46,7 +77,9 @@ def test_csv_files_with_different_headers_stop_the_read(spark, tmp_path):
 
 
 def test_an_isbn_stored_as_a_number_keeps_its_digits(spark, tmp_path):
-    location = save(tmp_path / "list.parquet", "primary_isbn13 double", [{"primary_isbn13": 9700000000001.0}])
+    location = save(
+        tmp_path / "list.parquet", "primary_isbn13 double", [{"primary_isbn13": 9700000000001.0}]
+    )
     assert read_listed_books(spark, location).first().primary_isbn13 == "9700000000001"
 
 
@@ -56,28 +89,36 @@ def test_a_blocklist_needs_its_isbn_column(spark, tmp_path):
 
 
 def test_absent_columns_of_negatives_are_null(spark, tmp_path):
-    location = save(tmp_path / "drawn.parquet", "primary_isbn13 string", [{"primary_isbn13": "970-1.0"}])
+    location = save(
+        tmp_path / "drawn.parquet", "primary_isbn13 string", [{"primary_isbn13": "970-1.0"}]
+    )
     book = read_negatives(spark, location).first()
     assert (book.isbn13_clean, book.page_count) == ("9701", None)
 
 
 @pytest.mark.parametrize("label", ["", "yes", "0.5", "2"])
 def test_a_bad_label_stops_loading(spark, tmp_path, label):
-    (tmp_path / "books.csv").write_text(f"{','.join(LABELED_BOOKS.types)}\n1{',' * 12}1.0\n2{',' * 12}{label}\n")
+    (tmp_path / "books.csv").write_text(
+        f"{','.join(LABELED_BOOKS.types)}\n1{',' * 12}1.0\n2{',' * 12}{label}\n"
+    )
     with pytest.raises(InputError, match="1 rows, such as row_id 2"):
         read_labeled_books(spark, str(tmp_path / "books.csv"))
 
 
 def test_json_folder_takes_lines_objects_and_arrays(spark, tmp_path):
     notes = [{"id": n, "text": "}\n{"} for n in range(40)]
-    (tmp_path / "pretty.json").write_text(json.dumps(notes[0] | {"unknown": [{"a": 1}, {"a": 2}]}, indent=0))
+    (tmp_path / "pretty.json").write_text(
+        json.dumps(notes[0] | {"unknown": [{"a": 1}, {"a": 2}]}, indent=0)
+    )
     (tmp_path / "array.json").write_text(json.dumps(notes[1:3], indent=2))
     (tmp_path / "few.json").write_text("\r\n\r\n".join(map(json.dumps, notes[3:5])))
     (tmp_path / "many.json").write_text("\n".join(map(json.dumps, notes[5:])) + "\n\n")
     (tmp_path / "sparse.json").write_text('{"id": 40}')
     (tmp_path / "empty.json").write_text("")
     (tmp_path / "readme.txt").write_text("not JSON")
-    assert_same_rows(read_json(spark, str(tmp_path), NOTES, whole_bytes=500), [*notes, {"id": 40, "text": None}])
+    assert_same_rows(
+        read_json(spark, str(tmp_path), NOTES, whole_bytes=500), [*notes, {"id": 40, "text": None}]
+    )
 
 
 def test_broken_json_is_not_skipped(spark, tmp_path):
@@ -97,7 +138,9 @@ def test_absent_or_empty_output_is_a_fresh_start(spark, tmp_path):
 def test_append_new_adds_each_key_once(spark, tmp_path, name):
     location = str(tmp_path / name)
     append_new(frame(spark, NOTES, [{"id": 1, "text": "first"}]), location, "id")
-    append_new(frame(spark, NOTES, [{"id": 1, "text": "again"}, {"id": 2, "text": "new"}]), location, "id")
+    append_new(
+        frame(spark, NOTES, [{"id": 1, "text": "again"}, {"id": 2, "text": "new"}]), location, "id"
+    )
     assert dict(read_table(spark, location, NOTES).collect()) == {1: "first", 2: "new"}
 
 
@@ -115,11 +158,15 @@ def test_scratch_removes_only_its_own_folder(spark, tmp_path):
 
 
 @pytest.mark.parametrize("precedence, winner", [((), "b"), (("text",), "z")])
-def test_upserts_survive_replays_compaction_and_unfinished_writes(spark, tmp_path, precedence, winner):
+def test_upserts_survive_replays_compaction_and_unfinished_writes(
+    spark, tmp_path, precedence, winner
+):
     table = UpsertTable(spark, str(tmp_path), ["id"], precedence, compact_every=2)
     for batch, text in enumerate("azcb"):
         for _ in range(2):
-            table.upsert(frame(spark, NOTES, [{"id": -1, "text": text}, {"id": batch, "text": text}]), batch)
+            table.upsert(
+                frame(spark, NOTES, [{"id": -1, "text": text}, {"id": batch, "text": text}]), batch
+            )
     save(tmp_path / "batch=4" / "part.parquet", NOTES, [{"id": -1, "text": "zz unfinished"}])
     assert dict(table.read().collect()) == {-1: winner, **dict(enumerate("azcb"))}
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=2", "batch=3"}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfspark.jobs import modeling
+from shelfspark.jobs import scoring
 from shelfspark.jobs.inputs import load_library, load_screen
 from shelfspark.queries import enrichment_sql, lists_sql, negatives_sql, streams_sql
 from shelfspark.queries.sql_fragments import usable_isbn
@@ -48,47 +48,84 @@ def run_with_restart(roughened):
 
 def test_list_ingest(spark, roughened, output, run_with_restart):
     run_with_restart("weekly_payloads", lambda feed: lists.ingest_lists(spark, feed, output))
-    assert_same_rows(lists.current_entries(spark, output), sql_rows(roughened, lists_sql.LATEST_ENTRIES))
+    assert_same_rows(
+        lists.current_entries(spark, output), sql_rows(roughened, lists_sql.LATEST_ENTRIES)
+    )
     unusable = f"SELECT fetch_id, status FROM ({lists_sql.PAYLOAD_AUDIT}) WHERE status <> 'usable'"
-    assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("fetch_id", "status"), sql_rows(roughened, unusable))
+    assert_same_rows(
+        spark.read.parquet(f"{output}/quarantine").select("fetch_id", "status"),
+        sql_rows(roughened, unusable),
+    )
 
 
 def test_unique_books(spark, roughened, output, run_with_restart):
     run_with_restart("list_entries", lambda feed: lists.track_unique_books(spark, feed, output))
-    assert_same_rows(lists.current_books(spark, output), sql_rows(roughened, streams_sql.CURRENT_BOOKS))
+    assert_same_rows(
+        lists.current_books(spark, output), sql_rows(roughened, streams_sql.CURRENT_BOOKS)
+    )
 
 
 def test_blocklist(spark, roughened, output, run_with_restart):
     run_with_restart("list_entries", lambda feed: lists.grow_blocklist(spark, feed, output))
-    assert_same_rows(lists.current_blocklist(spark, output), sql_rows(roughened, streams_sql.BLOCKLIST_OF_ARCHIVE))
+    assert_same_rows(
+        lists.current_blocklist(spark, output),
+        sql_rows(roughened, streams_sql.BLOCKLIST_OF_ARCHIVE),
+    )
 
 
 def test_library_enrichment(spark, roughened, output, run_with_restart):
     library = load_library(spark, roughened)
-    run_with_restart("volume_records", lambda feed: catalogs.enrich_arrivals(spark, feed, library, output))
-    assert_same_rows(catalogs.current_library_records(spark, output), sql_rows(roughened, enrichment_sql.RECORDS_OF_ENRICHED_BOOKS))
+    run_with_restart(
+        "volume_records", lambda feed: catalogs.enrich_arrivals(spark, feed, library, output)
+    )
+    assert_same_rows(
+        catalogs.current_library_records(spark, output),
+        sql_rows(roughened, enrichment_sql.RECORDS_OF_ENRICHED_BOOKS),
+    )
     unknown = f"""SELECT {usable_isbn("primary_isbn13")} AS primary_isbn13 FROM volume_records
                   EXCEPT SELECT isbn13 FROM library_editions EXCEPT SELECT NULL"""
-    assert_same_rows(spark.read.parquet(f"{output}/not_found").drop("batch"), sql_rows(roughened, unknown))
+    assert_same_rows(
+        spark.read.parquet(f"{output}/not_found").drop("batch"), sql_rows(roughened, unknown)
+    )
 
 
 def test_candidate_screening(spark, roughened, output, run_with_restart):
     screen = load_screen(spark, roughened)
-    run_with_restart("search_docs", lambda feed: catalogs.screen_arrivals(spark, feed, screen, output))
-    assert_same_rows(catalogs.current_pool(spark, output), sql_rows(roughened, streams_sql.CANDIDATE_POOL))
+    run_with_restart(
+        "search_docs", lambda feed: catalogs.screen_arrivals(spark, feed, screen, output)
+    )
+    assert_same_rows(
+        catalogs.current_pool(spark, output), sql_rows(roughened, streams_sql.CANDIDATE_POOL)
+    )
     rejected = f"""SELECT candidate_id, verdict AS reason FROM ({negatives_sql.VERDICTS})
                    WHERE verdict NOT IN ('accepted', 'repeat')"""
-    assert_same_rows(spark.read.parquet(f"{output}/rejected").select("candidate_id", "reason"), sql_rows(roughened, rejected))
+    assert_same_rows(
+        spark.read.parquet(f"{output}/rejected").select("candidate_id", "reason"),
+        sql_rows(roughened, rejected),
+    )
 
 
 def test_daily_counts(spark, roughened, output, run_with_restart):
     run_with_restart("submissions", lambda feed: submissions.count_arrivals(spark, feed, output))
-    assert_same_rows(submissions.current_counts(spark, output), sql_rows(roughened, streams_sql.DAILY_SUBMISSION_COUNTS))
+    assert_same_rows(
+        submissions.current_counts(spark, output),
+        sql_rows(roughened, streams_sql.DAILY_SUBMISSION_COUNTS),
+    )
 
 
 def test_scoring(spark, roughened, output, run_with_restart, model_dir):
-    run_with_restart("submissions", lambda feed: submissions.score_arrivals(spark, feed, model_dir, output))
+    run_with_restart(
+        "submissions", lambda feed: submissions.score_arrivals(spark, feed, model_dir, output)
+    )
     batch = f"{output}/batch"
-    modeling.score_submissions(spark, f"{roughened}/submissions.parquet", model_dir, f"{batch}/prediction_log", f"{batch}/quarantine")
+    scoring.score_submissions(
+        spark,
+        f"{roughened}/submissions.parquet",
+        model_dir,
+        f"{batch}/prediction_log",
+        f"{batch}/quarantine",
+    )
     for table in ("prediction_log", "quarantine"):
-        assert_same_rows(spark.read.parquet(f"{output}/{table}"), spark.read.parquet(f"{batch}/{table}"))
+        assert_same_rows(
+            spark.read.parquet(f"{output}/{table}"), spark.read.parquet(f"{batch}/{table}")
+        )
