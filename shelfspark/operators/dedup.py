@@ -14,16 +14,21 @@ def lowest(integer: Column | str) -> Column:
 
 
 def best_row_per_key(
-    rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str]
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str], **totals: Column
 ) -> DataFrame:
     """Keep each key's whole row with the greatest ``precedence``; null loses to any value.
 
     This is an aggregate and not a window, so each task sends one row per key into the shuffle.
+    ``totals`` add or replace columns by aggregates over all of the key's rows.
     """
     columns = rows.columns
-    others = F.struct([column for column in columns if column not in keys])
-    grouped = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*precedence)).alias("best"))
-    return grouped.selectExpr(*(name if name in keys else f"best.{name}" for name in columns))
+    others = [column for column in columns if column not in keys and column not in totals]
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    if others:
+        aggregates.append(F.max_by(F.struct(others), F.struct(*precedence)).alias("best"))
+    ordered = dict.fromkeys([*columns, *totals])
+    grouped = rows.groupBy(*keys).agg(*aggregates)
+    return grouped.selectExpr(*(f"best.{name}" if name in others else name for name in ordered))
 
 
 def require_unique(rows: DataFrame, key: str, table: str) -> None:

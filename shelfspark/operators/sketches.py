@@ -6,6 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Tasks' sketches are merged in this many lanes first, so that no task has to merge them all.
+_MERGE_LANES = 1024
+
 # 2 ** 14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
 
@@ -27,15 +30,16 @@ def distinct_estimates(
         # Hashed beforehand because the sketch would skip empty text.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_PRECISION)
 
-    per_group = rows.groupBy(group).agg(
+    per_lane = _in_lanes(rows).groupBy(group, "lane").agg(
         F.count("*").alias("row_count"),
         *(sketch(column).alias(name) for name, column in columns.items()),
     )
-    merged = per_group.agg(
-        F.lit(overall).alias(group),
+    merges = [
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
         *(F.hll_union_agg(name).alias(name) for name in columns),
-    )
+    ]
+    per_group = per_lane.groupBy(group).agg(*merges)
+    merged = per_group.agg(F.lit(overall).alias(group), *merges)
     estimates = {name: F.hll_sketch_estimate(name) for name in columns}
     return per_group.unionByName(merged).withColumns(estimates)
 
@@ -49,13 +53,23 @@ def frequent_items(rows: DataFrame, column: str, min_share: float, error: float)
     # A frequent-items sketch with m counters is off by at most 3.5 / m of the total.
     counters = math.ceil(3.5 / (error / 2))
     most_reported = math.ceil(1 / (min_share - error))
-    sketch = rows.where(F.isnotnull(column)).selectExpr(
-        f"approx_top_k({column}, {most_reported}, {counters}) AS top", "count(*) AS total"
+    per_lane = _in_lanes(rows.where(F.isnotnull(column))).groupBy("lane").agg(
+        F.expr(f"approx_top_k_accumulate({column}, {counters}) AS sketch"), F.count("*").alias("n")
+    )
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    # Grouped by a constant because the merge fails where there is nothing to merge.
+    sketch = per_lane.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {most_reported}) AS top"),
+        F.sum("n").alias("total"),
     )
     items = sketch.select(F.inline("top").alias("item", "estimate"), "total")
     return items.where(F.col("estimate") >= F.col("total") * (min_share - error / 2))
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+
+
 def bloom_screen(
     probes: DataFrame, members: DataFrame, key: str, capacity: int, flag: str
 ) -> DataFrame:

@@ -86,9 +86,14 @@ def library_records(library: Library, works_counted: int = WORKS_COUNTED) -> Dat
     )
 
 
+def usable_isbns(records: DataFrame) -> DataFrame:
+    """The ``primary_isbn13`` of the records that have one."""
+    return records.select(usable_isbn("primary_isbn13").alias("primary_isbn13")).dropna()
+
+
 def distinct_isbns(records: DataFrame) -> DataFrame:
-    """The usable ``primary_isbn13`` of saved records, once each. Also works on a stream."""
-    return records.select(usable_isbn("primary_isbn13").alias("primary_isbn13")).dropna().distinct()
+    """The :func:`usable_isbns`, once each."""
+    return usable_isbns(records).distinct()
 
 
 def _linked_editions(library: Library, works_counted: int) -> DataFrame:

@@ -135,12 +135,15 @@ def recent_predictions(log: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def daily_counts(submissions: DataFrame) -> DataFrame:
-    """Distinct submissions per UTC day, valid and invalid. Also works on a stream."""
-    narrow = validate_forms(submissions).select(
-        "submission_id", utc_day("submitted_at").alias("submitted_day"), "is_valid"
-    )
-    return once_each(narrow).groupBy("submitted_day").agg(
+def outcomes(submissions: DataFrame) -> DataFrame:
+    """Each form's id and UTC day, and whether it is valid."""
+    day = utc_day("submitted_at").alias("submitted_day")
+    return validate_forms(submissions).select("submission_id", day, "is_valid")
+
+
+def daily_counts(distinct_outcomes: DataFrame) -> DataFrame:
+    """All, valid and invalid forms per day."""
+    return distinct_outcomes.groupBy("submitted_day").agg(
         F.count("*").alias("submission_count"),
         F.count_if("is_valid").alias("valid_count"),
         F.count_if(~F.col("is_valid")).alias("invalid_count"),

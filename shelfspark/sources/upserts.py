@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from posixpath import join
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark import storage
 from shelfspark.errors import InputError
@@ -19,8 +20,9 @@ class UpsertTable:
 
     A batch is written to its own folder, ``batch=N``, so an upsert costs as much as its batch and
     not as much as the table. Reading merges the batches: the row with the greatest ``precedence``
-    wins, then the newest. Every ``compact_every``-th batch is merged with all before it as it is
-    written, after which readers ignore the older folders and a retention rule may expire them.
+    wins, then the newest, and ``summed`` columns are added up. Every ``compact_every``-th batch is
+    merged with all before it as it is written, after which readers ignore the older folders and a
+    retention rule may expire them.
 
     Only finished folders count and a finished batch is not written again, so a writer can be
     stopped at any point and replay its last batch.
@@ -30,15 +32,16 @@ class UpsertTable:
     location: str
     keys: Sequence[str]
     precedence: Sequence[Column | str] = ()
+    summed: Sequence[str] = ()
     compact_every: int = 16
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Apply a batch. Without a ``precedence``, it must hold one row per key."""
+        """Apply a batch. With neither precedence nor sums, it must hold one row per key."""
         if storage.is_complete(self.spark, self._folder(batch)):
             # A stateful stream moves its state on only if the replayed batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        changes = self._reduce(rows) if self.precedence else rows
+        changes = self._reduce(rows) if self.precedence or self.summed else rows
         if batch % self.compact_every == 0 and self._live_batches():
             current = self.read().selectExpr("*", "false AS is_change")
             both = current.unionByName(changes.selectExpr("*", "true AS is_change"))
@@ -72,7 +75,8 @@ class UpsertTable:
         return live
 
     def _reduce(self, rows: DataFrame, *recency: str) -> DataFrame:
-        return best_row_per_key(rows, self.keys, [*self.precedence, *recency])
+        sums = {column: F.sum(column) for column in self.summed}
+        return best_row_per_key(rows, self.keys, [*self.precedence, *recency], **sums)
 
     def _folder(self, batch: int) -> str:
         return join(self.location, f"batch={batch}")

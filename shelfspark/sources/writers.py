@@ -5,13 +5,14 @@ from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark import storage
 from shelfspark.errors import InputError
 from shelfspark.functions.lists import encode_list_text
 from shelfspark.schemas import Layout
 from shelfspark.session import concurrently
-from shelfspark.sources.readers import CSV_DIALECT, file_format, read_or_empty
+from shelfspark.sources.readers import CSV_DIALECT, file_format, read_table
 
 # Restarts tell finished tables by their _SUCCESS file, which some clusters turn off by default.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -40,9 +41,16 @@ def append_table(rows: DataFrame, location: str) -> None:
 
 
 def not_yet_written(rows: DataFrame, location: str, key: str) -> DataFrame:
-    """The rows whose key the table at the location does not hold."""
-    layout = Layout(location, {key: dict(rows.dtypes)[key]})
-    return rows.join(read_or_empty(rows.sparkSession, location, layout), key, "left_anti")
+    """The rows whose key the table at the location does not hold.
+
+    Only the range of their keys is read, which skips most files of a table that grows by id.
+    """
+    spark = rows.sparkSession
+    if not storage.has_data(spark, location):
+        return rows
+    first, last = rows.agg(F.min(key), F.max(key)).first()
+    written = read_table(spark, location, Layout(location, {key: dict(rows.dtypes)[key]}))
+    return rows.join(written.where(F.col(key).between(first, last)), key, "left_anti")
 
 
 def append_new(rows: DataFrame, location: str, key: str) -> None:

@@ -16,8 +16,9 @@ from shelfspark.schemas import DECODED_LIBRARY_RECORDS, SEARCH_DOCS, VOLUME_RECO
 from shelfspark.sources.readers import read_or_empty
 from shelfspark.sources.upserts import UpsertTable
 from shelfspark.sources.writers import write_parquet
-from shelfspark.storage import persisted
+from shelfspark.storage import Scratch, persisted
 from shelfspark.streaming.feed import Feed, write_batch
+from shelfspark.streaming.state import first_arrivals
 
 
 def enrich_arrivals(
@@ -28,18 +29,18 @@ def enrich_arrivals(
     ISBNs without an edition are listed in ``not_found``. Spark's state store remembers the ISBNs.
     """
     records = write_parquet(library.library_records(catalog), join(output_dir, "prepared"))
-    records = records.withColumn("has_edition", F.lit(True))
 
     def on_batch(isbns: DataFrame, batch: int) -> None:
-        with persisted(isbns.join(records, "primary_isbn13", "left")) as looked_up:
-            found = looked_up.where("has_edition").drop("has_edition")
-            missing = looked_up.where(F.isnull("has_edition")).select("primary_isbn13")
-            write_batch(found, join(output_dir, "library_records"), batch)
+        with Scratch(spark, "enrich-arrivals") as scratch:
+            # Once written, a batch has a known size, and a small one does not shuffle the library.
+            isbns = scratch.keep(isbns, "isbns")
+            found = records.join(isbns, "primary_isbn13", "left_semi")
+            found = write_batch(found, join(output_dir, "library_records"), batch)
+            missing = isbns.join(found, "primary_isbn13", "left_anti")
             write_batch(missing, join(output_dir, "not_found"), batch)
 
-    return feed.start(
-        library.distinct_isbns(feed.read(spark, VOLUME_RECORDS)), output_dir, on_batch
-    )
+    arriving = library.usable_isbns(feed.read(spark, VOLUME_RECORDS))
+    return feed.start(first_arrivals(arriving), output_dir, on_batch)
 
 
 def current_library_records(spark: SparkSession, output_dir: str) -> DataFrame:

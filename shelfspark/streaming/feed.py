@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark import storage
 from shelfspark.schemas import Layout
-from shelfspark.sources.writers import write_table
+from shelfspark.sources.writers import write_parquet
 
 
 @dataclass(frozen=True)
@@ -36,23 +36,19 @@ class Feed:
         return reader.parquet(self.location)
 
     def start(
-        self,
-        rows: DataFrame,
-        output_dir: str,
-        on_batch: Callable[[DataFrame, int], None],
-        mode: str = "append",
+        self, rows: DataFrame, output_dir: str, on_batch: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Hand each batch of ``rows`` to ``on_batch``. After a failure, a batch comes again."""
+        """Hand new or changed ``rows`` to ``on_batch``. After a failure, a batch comes again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(on_batch)
-            .outputMode(mode)
+            .outputMode("update")
             .option("checkpointLocation", join(output_dir, "_checkpoint"))
             .trigger(**trigger)
             .start()
         )
 
 
-def write_batch(rows: DataFrame, table: str, batch: int) -> None:
-    """Append a batch as the partition ``batch=N``, so that a replay replaces it."""
-    write_table(rows, join(table, f"batch={batch}"))
+def write_batch(rows: DataFrame, table: str, batch: int) -> DataFrame:
+    """Append a batch as the partition ``batch=N``, which a replay replaces. Returns the rows."""
+    return write_parquet(rows, join(table, f"batch={batch}"))

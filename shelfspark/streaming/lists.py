@@ -5,12 +5,13 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfspark.operators.joins import lookup_join
+from shelfspark.operators.dedup import best_row_per_key
 from shelfspark.plans import archive, payloads
 from shelfspark.schemas import BLOCKLIST, LIST_ENTRIES, WEEKLY_PAYLOADS
 from shelfspark.sources.upserts import UpsertTable
 from shelfspark.storage import persisted
 from shelfspark.streaming.feed import Feed, write_batch
+from shelfspark.streaming.state import is_new, with_batch_time
 
 _BOOK_COLUMNS = (
     "book_id",
@@ -50,22 +51,19 @@ def _lists(spark: SparkSession, output_dir: str) -> UpsertTable:
 def track_unique_books(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Keep one row per book in ``books`` as entries arrive.
 
-    A count of distinct lists cannot be updated from the count alone, so ``books_per_list`` keeps
-    each book's best entry on each list, and the books that a batch touches are derived from it.
+    The state store remembers each pair of book and list on its own, so no state grows with a
+    book's number of lists. A batch upserts the books it touches, adding the lists new to them.
     """
-    per_list = UpsertTable(
-        spark, join(output_dir, "books_per_list"), ["book_id", "list_name"], archive.longest_run()
-    )
 
-    def on_batch(entries: DataFrame, batch: int) -> None:
-        per_list.upsert(entries, batch)
-        touched = lookup_join(
-            per_list.read(), entries.select("book_id").distinct(), "book_id", "left_semi"
-        )
-        _books(spark, output_dir).upsert(archive.books_of(touched), batch)
+    def on_batch(per_list: DataFrame, batch: int) -> None:
+        gained = "bigint(is_new AND list_name IS NOT NULL) AS num_lists_appeared"
+        _books(spark, output_dir).upsert(per_list.selectExpr(*_BOOK_COLUMNS, gained), batch)
 
-    identified = archive.identify_books(feed.read(spark, LIST_ENTRIES)).select(*_BOOK_COLUMNS)
-    return feed.start(identified, output_dir, on_batch)
+    entries = archive.identify_books(feed.read(spark, LIST_ENTRIES)).select(*_BOOK_COLUMNS)
+    per_list = best_row_per_key(
+        with_batch_time(entries), ["book_id", "list_name"], archive.longest_run(), is_new=is_new()
+    )
+    return feed.start(per_list, output_dir, on_batch)
 
 
 def current_books(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -74,7 +72,8 @@ def current_books(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _books(spark: SparkSession, output_dir: str) -> UpsertTable:
-    return UpsertTable(spark, join(output_dir, "books"), ["book_id"])
+    location = join(output_dir, "books")
+    return UpsertTable(spark, location, ["book_id"], archive.longest_run(), ["num_lists_appeared"])
 
 
 def grow_blocklist(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.jobs.scoring import log_submissions
 from shelfspark.ml.model import BookModel
-from shelfspark.plans.submissions import daily_counts
+from shelfspark.plans.submissions import daily_counts, outcomes
 from shelfspark.schemas import SUBMISSIONS
 from shelfspark.sources.upserts import UpsertTable
 from shelfspark.streaming.feed import Feed
+from shelfspark.streaming.state import first_arrivals
 
 
 def score_arrivals(
@@ -31,8 +32,12 @@ def score_arrivals(
 
 def count_arrivals(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Keep the numbers of valid and invalid forms per day in ``daily_counts``."""
-    counts = daily_counts(feed.read(spark, SUBMISSIONS))
-    return feed.start(counts, output_dir, _counts(spark, output_dir).upsert, mode="update")
+
+    def on_batch(new_forms: DataFrame, batch: int) -> None:
+        _counts(spark, output_dir).upsert(daily_counts(new_forms), batch)
+
+    arriving = outcomes(feed.read(spark, SUBMISSIONS))
+    return feed.start(first_arrivals(arriving), output_dir, on_batch)
 
 
 def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -41,4 +46,5 @@ def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, output_dir: str) -> UpsertTable:
-    return UpsertTable(spark, join(output_dir, "daily_counts"), ["submitted_day"])
+    counts = ["submission_count", "valid_count", "invalid_count"]
+    return UpsertTable(spark, join(output_dir, "daily_counts"), ["submitted_day"], summed=counts)

@@ -218,6 +218,7 @@ def test_frequent_items_stay_within_their_error(spark):
         for row in sketches.frequent_items(rows, "tag", 0.005, 0.001).collect()
     }
     assert found == pytest.approx({"hot": 66_667, "just in": 1011}, abs=200)
+    assert dicts(sketches.frequent_items(rows.where("tag = ''"), "tag", 0.005, 0.001)) == []
 
 
 @pytest.mark.parametrize("members", [0, 1, 20_000])

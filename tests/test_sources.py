@@ -171,3 +171,10 @@ def test_upserts_survive_replays_compaction_and_unfinished_writes(
     assert dict(table.read().collect()) == {-1: winner, **dict(enumerate("azcb"))}
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
     assert table.next_batch() == 4
+
+
+def test_a_replayed_batch_is_not_summed_twice(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["text"], summed=["id"], compact_every=2)
+    for batch in (0, 1, 1, 2, 2, 3):
+        table.upsert(frame(spark, NOTES, [{"id": 1, "text": "a"}] * 2), batch)
+    assert dicts(table.read()) == [{"id": 8, "text": "a"}]

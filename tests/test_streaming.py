@@ -19,13 +19,13 @@ from tests.support import assert_same_rows, sql_rows
 class FailingFeed(Feed):
     """Fails after the second batch has been written, before Spark has recorded it as done."""
 
-    def start(self, rows, output_dir, on_batch, mode="append"):
+    def start(self, rows, output_dir, on_batch):
         def write_then_fail(batch_rows, batch):
             on_batch(batch_rows, batch)
             if batch == 1:
                 raise RuntimeError("stopped by the test")
 
-        return super().start(rows, output_dir, write_then_fail, mode)
+        return super().start(rows, output_dir, write_then_fail)
 
 
 @pytest.fixture
