@@ -66,7 +66,7 @@ def enrich_from_volumes(
         counts = dict(volumes.reconcile(books, enriched).collect())
         require_balance(counts["expected"], counts["found"], counts["not_found"])
         tables = {
-            "enriched": number_rows(volumes.found(enriched), "record_id"),
+            "enriched": volumes.found(enriched),
             "not_found.csv": volumes.not_found(enriched),
             "without_pages.csv": volumes.without_pages(enriched),
         }

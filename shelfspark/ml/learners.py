@@ -13,6 +13,9 @@ from shelfspark.defaults import SEED
 from shelfspark.errors import InputError
 from shelfspark.ml.features import LABEL
 
+# A fit makes hundreds of light passes. A task with fewer rows costs more to schedule than to run.
+FEWEST_ROWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class ClassSizes:
@@ -62,6 +65,7 @@ class Learner:
     weights: Callable[[ClassSizes], tuple[float, float]]
     settings: dict[str, Any] = field(default_factory=dict)
     l2: float | None = None
+    fewest_rows_per_task: int = FEWEST_ROWS_PER_TASK
 
     def tuned(self, **settings: Any) -> Self:
         """The same learner with some MLlib parameters changed."""
@@ -102,8 +106,11 @@ RANDOM_FOREST = Learner(
         "maxDepth": 8,
         "minInstancesPerNode": 3,
         "featureSubsetStrategy": "sqrt",
+        "cacheNodeIds": True,
         "seed": SEED,
     },
+    # A forest makes few passes, but takes every row through all its trees in each.
+    fewest_rows_per_task=250,
 )
 
 GRADIENT_BOOSTING = Learner(

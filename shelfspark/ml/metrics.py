@@ -36,7 +36,7 @@ MODEL_COMPARISON = Layout(
 )
 
 # Scores are bucketed by their log odds, which also spreads those that crowd near 0 or 1.
-_BUCKETS_PER_LOGIT = 1024
+_BUCKETS_PER_LOGIT = 256
 _SMALLEST_SHARE = 1e-17
 
 

@@ -101,7 +101,7 @@ class BookModel:
         return {name: getattr(self, name) for name in _METADATA}
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save into a folder. A model already there stays usable until the new one is whole."""
+        """Save into a folder. The manifest is written last, and names the classifier to use."""
         classifier = storage.new_folder(spark, "classifier", folder)
         self.classifier.save(classifier)
         manifest = self.metadata() | {
@@ -116,17 +116,27 @@ class BookModel:
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether the folder holds a whole model."""
-        return storage.exists(spark, join(folder, _MANIFEST))
+        return _read_manifest(spark, folder) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Load a saved model. Metadata that it lacks gets its default."""
-        if not cls.is_saved(spark, folder):
+        if (manifest := _read_manifest(spark, folder)) is None:
             raise InputError(f"there is no saved model in {folder}; train one first")
-        manifest = json.loads(storage.read_text(spark, join(folder, _MANIFEST)))
         saved = manifest["classifier"]
         return cls(
             Preprocessor(**manifest["preprocessor"]),
             _CLASSIFIERS[saved["kind"]].load(join(folder, saved["folder"])),
             **{name: manifest[name] for name in _METADATA if manifest.get(name) is not None},
         )
+
+
+def _read_manifest(spark: SparkSession, folder: str) -> dict | None:
+    """The manifest, unless it is absent or the run that wrote it was stopped halfway."""
+    location = join(folder, _MANIFEST)
+    if not storage.exists(spark, location):
+        return None
+    try:
+        return json.loads(storage.read_text(spark, location))
+    except json.JSONDecodeError:
+        return None

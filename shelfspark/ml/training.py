@@ -10,33 +10,38 @@ from pyspark.sql import functions as F
 
 from shelfspark.defaults import AS_OF_YEAR, FOLDS, SEED, TEST_SHARE
 from shelfspark.ml.features import LABEL, derive_features
-from shelfspark.ml.learners import ClassSizes, Learner
+from shelfspark.ml.learners import FEWEST_ROWS_PER_TASK, ClassSizes, Learner
 from shelfspark.ml.metrics import METRICS, binary_metrics
 from shelfspark.ml.model import BookModel
 from shelfspark.ml.preprocessing import Preprocessor
 from shelfspark.operators.sampling import stratified_split
 from shelfspark.storage import checkpointed
 
-# A fit passes over its rows hundreds of times. With fewer rows than the first number, a task
-# costs more to schedule than to run; with more than the second, it strains an executor's memory.
-FEWEST_ROWS_PER_TASK = 10_000
+# Beyond this many rows, a task's binned copy of them strains an executor's memory.
 MOST_ROWS_PER_TASK = 500_000
 
 
-def arranged(rows: DataFrame, row_count: int, id_columns: Sequence[str]) -> DataFrame:
-    """Checkpoint rows in partitions sized for fitting, and in an order fixed by their ids.
+def arranged(
+    rows: DataFrame,
+    row_count: int,
+    id_columns: Sequence[str],
+    fewest_rows_per_task: int = FEWEST_ROWS_PER_TASK,
+    cores: int | None = None,
+) -> DataFrame:
+    """Checkpoint rows in partitions sized for a fit on ``cores``, by default all of them.
 
-    MLlib seeds its sampling per partition, so a fit then repeats however the input was laid out.
+    Their order is fixed by their ids. MLlib seeds its sampling per partition, so a fit then
+    repeats however the input was laid out.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worth_scheduling = min(cores, math.ceil(row_count / FEWEST_ROWS_PER_TASK))
+    cores = cores or rows.sparkSession.sparkContext.defaultParallelism
+    worth_scheduling = min(cores, math.ceil(row_count / fewest_rows_per_task))
     partitions = max(worth_scheduling, math.ceil(row_count / MOST_ROWS_PER_TASK))
     return checkpointed(rows.repartition(partitions, *id_columns).sortWithinPartitions(*id_columns))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows, encoded once for all learners by the preprocessing fitted on them."""
+    """Training rows and the preprocessing fitted on them, which all learners share."""
 
     preprocessor: Preprocessor
     encoded: DataFrame
@@ -48,8 +53,7 @@ class TrainingSet:
         """Prepare checkpointed rows of derived features."""
         sizes = ClassSizes.of(features)
         preprocessor = Preprocessor.fit(features)
-        encoded = preprocessor.encode(features).select(id_column, LABEL, "inputs")
-        encoded = arranged(encoded, sizes.rows, [id_column, LABEL])
+        encoded = preprocessor.encode(features).selectExpr(f"{id_column} AS id", LABEL, "inputs")
         return cls(preprocessor, encoded, sizes, as_of_year)
 
     @classmethod
@@ -60,9 +64,12 @@ class TrainingSet:
         features = checkpointed(derive_features(labeled, [id_column, LABEL], as_of_year))
         return cls.of_features(features, id_column, as_of_year)
 
-    def fit(self, learner: Learner) -> BookModel:
-        """Fit one learner."""
-        classifier = learner.fit(self.encoded, self.sizes)
+    def fit(self, learner: Learner, cores: int | None = None) -> BookModel:
+        """Fit one learner. ``cores`` is its share of the cluster if other fits run beside it."""
+        rows = arranged(
+            self.encoded, self.sizes.rows, ["id", LABEL], learner.fewest_rows_per_task, cores
+        )
+        classifier = learner.fit(rows, self.sizes)
         return BookModel(self.preprocessor, classifier, learner.name, as_of_year=self.as_of_year)
 
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key that a task is asked to join before the key is salted.
-ROWS_PER_SALT = 2_000_000
+# A key gets one salt for this many of its rows, up to more salts than a cluster has tasks.
+ROWS_PER_SALT = 5_000
+MAX_SALTS = 100_000
 
 # Keys that are salted at most. Any further key holds less than 1/10,000 of the rows.
 MAX_SALTED_KEYS = 10_000
@@ -42,7 +43,7 @@ def salted_left_join(
     right = right.where(F.isnotnull(key))
     common_keys = F.broadcast(
         right.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"), key)
         .limit(MAX_SALTED_KEYS)

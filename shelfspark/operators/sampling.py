@@ -6,27 +6,29 @@ partitioning or task retries. The hash also spreads the largest group evenly ove
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import FOLDS, SEED, TEST_SHARE
 from shelfspark.operators.ranking import bucket_offsets, running_totals
 
-# Each group is cut into 2 ** 14 buckets.
-_BUCKET_BITS = 14
+# A group is cut into a few buckets per shuffle partition: between 2 ** 8 and 2 ** 16.
+_FEWEST_BUCKET_BITS = 8
+_MOST_BUCKET_BITS = 16
 
 
 def _with_tickets(rows: DataFrame, id_column: str, seed: int) -> DataFrame:
-    return rows.withColumns({"ticket": F.xxhash64(F.lit(seed), id_column), "rows": F.lit(1)})
-
-
-def _ticket_bucket() -> Column:
-    return F.shiftright("ticket", 64 - _BUCKET_BITS)
+    """Add the hash and its ``bucket``. The number of buckets has no effect on any result."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = min(max((4 * partitions).bit_length(), _FEWEST_BUCKET_BITS), _MOST_BUCKET_BITS)
+    ticket = F.xxhash64(F.lit(seed), id_column)
+    bucket = F.shiftright(ticket, 64 - bits)
+    return rows.withColumns({"ticket": ticket, "bucket": bucket, "rows": F.lit(1)})
 
 
 def _shuffled(rows: DataFrame, groups: Sequence[str], id_column: str, seed: int) -> DataFrame:
     tickets = _with_tickets(rows, id_column, seed)
-    return running_totals(tickets, groups, ["ticket", id_column], _ticket_bucket(), ["rows"])
+    return running_totals(tickets, groups, ["ticket", id_column], F.col("bucket"), ["rows"])
 
 
 def quota_sample(
@@ -37,7 +39,7 @@ def quota_sample(
     ``quotas`` has one row per group; its other columns are passed on. ``draw_no`` counts from 1
     within a group. Only the buckets that the quota reaches into are sorted.
     """
-    tickets = _with_tickets(rows, id_column, seed).withColumn("bucket", _ticket_bucket())
+    tickets = _with_tickets(rows, id_column, seed)
     offsets = bucket_offsets(tickets, [group], ["rows"])
     reached = offsets.join(quotas, group).where("rows_offset < quota")
     in_bucket = F.row_number().over(

@@ -1,6 +1,7 @@
 """Enrichment from the library: edition, work, author and search hit joined into one record."""
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +23,17 @@ SUBJECTS_KEPT = 10
 
 @dataclass(frozen=True)
 class Library:
-    """The four tables of the library catalog."""
+    """The four tables of the library catalog, and the ISBNs to look up if not all of them."""
 
     editions: DataFrame
     works: DataFrame
     authors: DataFrame
     search_docs: DataFrame
+    wanted: DataFrame | None = None
 
-    def restricted_to(self, isbns: DataFrame) -> "Library":
+    def restricted_to(self, isbns: DataFrame) -> Self:
         """The same library with only the editions of some distinct ``primary_isbn13``."""
-        wanted = isbns.select(F.col("primary_isbn13").alias("isbn13"))
-        return replace(self, editions=lookup_join(self.editions, wanted, "isbn13", "left_semi"))
+        return replace(self, wanted=isbns.selectExpr("primary_isbn13 AS isbn13"))
 
 
 def detect_series(works: DataFrame) -> DataFrame:
@@ -108,6 +109,8 @@ def _linked_editions(library: Library, works_counted: int) -> DataFrame:
         F.filter(codes, lambda code: code != "").alias("language_codes"),
         page_count("number_of_pages").alias("ol_number_of_pages"),
     ).dropDuplicates(["isbn13"])
+    if library.wanted is not None:
+        editions = editions.join(library.wanted, "isbn13", "left_semi")
     works = _work_facts(library.works).withColumn("work_found", F.lit(True))
     authors = library.authors.dropDuplicates(["author_key"]).withColumn("author_found", F.lit(True))
 

@@ -148,7 +148,13 @@ def fresh_records(books: DataFrame, catalog: DataFrame) -> DataFrame:
             "list_publisher": F.col("publisher"),
         }
     )
-    return records.select("book_id", "source", *VOLUME_RECORDS.data_columns)
+    return _as_records(records)
+
+
+def _as_records(enriched: DataFrame) -> DataFrame:
+    """A record takes the id of its book's entry, which is unique and the same in every run."""
+    columns = VOLUME_RECORDS.data_columns
+    return enriched.selectExpr("entry_id AS record_id", "book_id", "source", *columns)
 
 
 def enrich(books: DataFrame, cache: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -157,12 +163,11 @@ def enrich(books: DataFrame, cache: DataFrame, catalog: DataFrame) -> DataFrame:
     reused = (
         triage(books, cache)
         .where(reuse)
-        .select("book_id", F.lit("cache").alias("source"), "saved.*")
+        .select("entry_id", "book_id", F.lit("cache").alias("source"), "saved.*")
         .withColumns({column: decode_list_text(column) for column in _LIST_COLUMNS})
     )
     stale = triage(books, cache.select("cache_key", "match_method", "page_count")).where(~reuse)
-    fresh = fresh_records(stale, catalog)
-    return reused.select(fresh.columns).unionByName(fresh)
+    return _as_records(reused).unionByName(fresh_records(stale, catalog))
 
 
 def outcomes(triaged: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from shelfspark.sources.readers import load, table_path
 def serving_folder(spark: SparkSession, data_dir: str) -> str:
     """Where the boosted model of a data folder is saved."""
     training_data = storage.fingerprint(spark, table_path(data_dir, LABELED_BOOKS))
-    version = sha256(f"{spark.sparkContext.applicationId} {training_data}".encode()).hexdigest()
+    identity = f"{spark.sparkContext.applicationId} {training_data} {GRADIENT_BOOSTING.settings}"
+    version = sha256(identity.encode()).hexdigest()
     return join(storage.shared_folder(spark), f"serving-model-{version}")
 
 

@@ -1,5 +1,6 @@
 """The cleaning and profiling jobs, and how the jobs hand over to each other."""
 
+import pandas as pd
 import pytest
 
 from shelfspark.jobs import analysis as jobs
@@ -93,3 +94,15 @@ def test_each_job_takes_the_output_of_the_one_before(spark, small, tmp_path):
     assert tested["train_rows"] + tested["test_rows"] == rows
     assert tested["test_rows"] == pytest.approx(rows / 5, abs=1)
     assert tested["roc_auc"] > 0.8
+
+
+def test_estimated_quartiles_are_within_one_percent_in_rank(spark, medium):
+    books = pd.read_parquet(f"{medium}/labeled_books.parquet")
+    estimates = queries.approx_class_quartiles(spark, medium).collect()
+    assert len(estimates) == 8
+    for row in estimates:
+        values = books.loc[books.is_bestseller == row.is_bestseller, row.feature].dropna()
+        assert row.value_count == len(values)
+        for share, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            assert estimate in values.to_numpy()
+            assert (values < estimate).mean() - 0.01 <= share <= (values <= estimate).mean() + 0.01

@@ -166,7 +166,9 @@ def test_split_is_exact_random_and_independent_of_layout(spark):
     assert dicts(split.exceptAll(sampling.stratified_split(rows, ["label"], "id", seed=1)))
 
 
-def test_quota_sample_takes_the_lowest_tickets(spark):
+@pytest.mark.parametrize("partitions", ["3", "300"])
+def test_quota_sample_takes_the_lowest_tickets(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
     rows = spark.range(50_000).selectExpr("id", "CASE WHEN id < 9 THEN id div 3 ELSE 3 END AS year")
     quotas = {0: 10, 1: 0, 3: 700, 4: 5}
     quota_rows = frame(
