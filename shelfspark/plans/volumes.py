@@ -73,9 +73,8 @@ def match_volumes(books: DataFrame, catalog: DataFrame) -> DataFrame:
     keyed = books.select(
         "*", catalog_isbn("primary_isbn13").alias("isbn_key"), *_title_keys("title", "author")
     )
-    hits = lookup_join(
-        lookup_join(keyed, by_isbn, "isbn_key"), by_title, ["title_key", "author_key"]
-    )
+    hits = lookup_join(keyed, by_isbn, "isbn_key")
+    hits = lookup_join(hits, by_title, ["title_key", "author_key"])
 
     isbn_hit = F.col("isbn_hit")
     title_hit = F.when((F.col("title_key") != "") & (F.col("author_key") != ""), F.col("title_hit"))

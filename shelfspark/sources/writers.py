@@ -20,6 +20,7 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def write_table(rows: DataFrame, location: str) -> None:
     """Replace the table at the location. In CSV, arrays become list text."""
+    _require_replaceable(rows.sparkSession, location)
     _writer(rows, location).mode("overwrite").save(location)
 
 
@@ -31,6 +32,7 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
 
 def write_parquet(rows: DataFrame, location: str) -> DataFrame:
     """Replace a Parquet table and return it as written, so that later steps need not redo it."""
+    _require_replaceable(rows.sparkSession, location)
     rows.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
@@ -69,6 +71,12 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
             raise InputError(f"the output {output} would replace the input {source}")
 
 
+def _require_replaceable(spark: SparkSession, location: str) -> None:
+    """Spark empties a location before overwriting it, so a mistyped one would be wiped."""
+    if not storage.holds_only_table_parts(spark, location):
+        raise InputError(f"{location} holds something other than a table written by Spark")
+
+
 def _writer(rows: DataFrame, location: str) -> DataFrameWriter:
     if (kind := file_format(location)) != "csv":
         return rows.write.format(kind).options(**_MARK_SUCCESS)

@@ -50,6 +50,15 @@ def has_data(spark: SparkSession, table: str) -> bool:
     )
 
 
+def holds_only_table_parts(spark: SparkSession, location: str) -> bool:
+    """Whether the location is absent, or holds nothing but what Spark writes for a table."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return True
+    spark_files = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_*,.*.crc}")
+    return len(file_system.listStatus(path)) == len(file_system.listStatus(path, spark_files))
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it is absent."""
     file_system, path = _resolve(spark, folder)

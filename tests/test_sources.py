@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -121,6 +122,18 @@ def test_json_folder_takes_lines_objects_and_arrays(spark, tmp_path):
     )
 
 
+def test_json_records_without_ids_are_numbered(spark, tmp_path):
+    (tmp_path / "notes.json").write_text('{"text": "first"}\n{"text": "second"}')
+    notes = read_table(spark, str(tmp_path / "notes.json"), NOTES)
+    assert [row.text for row in sorted(notes.collect())] == ["first", "second"]
+
+
+def test_a_cut_off_csv_row_is_not_padded(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("id,text\n1,whole\n2\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_table(spark, str(tmp_path / "notes.csv"), NOTES).collect()
+
+
 def test_broken_json_is_not_skipped(spark, tmp_path):
     (tmp_path / "cut.json").write_text('{"id": 1, "text": "cu')
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
@@ -150,6 +163,21 @@ def test_an_output_may_not_replace_its_input(spark, tmp_path):
         require_apart(spark, f"file:{tmp_path}/books/", f"{tmp_path}/books/part.parquet")
 
 
+def test_only_an_earlier_table_is_overwritten(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("kept")
+    for location in (tmp_path, tmp_path / "notes.csv"):
+        with pytest.raises(InputError, match="other than a table"):
+            write_table(spark.range(1), str(location))
+    assert (tmp_path / "notes.csv").read_text() == "kept"
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(InputError, match="spark.checkpoint.dir"):
+        storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_removes_only_its_own_folder(spark, tmp_path):
     (tmp_path / "other").write_text("kept")
     with storage.Scratch(spark, "trial", str(tmp_path)) as scratch:
