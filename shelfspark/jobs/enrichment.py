@@ -1,5 +1,6 @@
 """Jobs that enrich listed books from the volume catalog and the library."""
 
+from functools import partial
 from posixpath import join
 
 from pyspark.sql import SparkSession
@@ -55,12 +56,14 @@ def enrich_from_volumes(
     if trial_limit is not None:
         books = books.orderBy("book_id").limit(trial_limit)
     cache = UpsertTable(spark, join(output_dir, "cache"), ["cache_key"])
-    if cache.next_batch() == 0:
-        saved = read_or_empty(spark, saved_records, VOLUME_RECORDS)
-        cache.upsert(volumes.cache_of(saved).drop("record_id"), 0)
+
+    def copy_saved_records() -> None:
+        if cache.next_batch() == 0:
+            saved = read_or_empty(spark, saved_records, VOLUME_RECORDS)
+            cache.upsert(volumes.cache_of(saved).drop("record_id"), 0)
 
     with storage.Scratch(spark, "enrich-from-volumes") as scratch:
-        books = scratch.keep(books, "books")
+        books, _ = concurrently(spark, partial(scratch.keep, books, "books"), copy_saved_records)
         enriched = volumes.enrich(books, cache.read(), read_table(spark, catalog, CATALOG_VOLUMES))
         enriched = scratch.keep(enriched, "enriched")
         counts = dict(volumes.reconcile(books, enriched).collect())

@@ -32,20 +32,14 @@ def class_counts(labeled: DataFrame) -> DataFrame:
 
 def class_balance(labeled: DataFrame) -> DataFrame:
     """The size of each class that occurs, and the weights that would even the classes out."""
-    classes = F.array(
-        F.struct(
-            F.lit(CLASS_LABELS[1]),
-            F.col("positives").alias("n"),
-            F.col("negative_ratio").alias("w"),
-        ),
-        F.struct(F.lit(CLASS_LABELS[0]), F.col("negatives").alias("n"), F.lit(1.0).alias("w")),
-    )
-    per_class = class_counts(labeled).select(
-        "*", F.inline(classes).alias("class_label", "row_count", "ratio_weight")
+    per_class = class_counts(labeled).selectExpr(
+        "positives + negatives AS total",
+        """stack(2, 1, positives, negative_ratio,
+                    0, negatives, 1D) AS (is_bestseller, row_count, ratio_weight)""",
     )
-    size, total = F.col("row_count"), F.col("positives") + F.col("negatives")
+    size, total = F.col("row_count"), F.col("total")
     return per_class.where(size > 0).select(
-        "class_label",
+        _class_label().alias("class_label"),
         size,
         percent(size, total, 2).alias("percent"),
         "ratio_weight",

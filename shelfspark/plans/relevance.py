@@ -51,6 +51,9 @@ def search_by_title(books: DataFrame, catalog: DataFrame) -> DataFrame:
     penalty = (F.col("penalty") + F.col("hit.penalty")).alias("penalty")
     best = (
         lookup_join(_variants(questions), answers, ["anchor", "variant"], "inner")
+        # Titles that agree only once both have lost a subtitle are two books of one series.
+        .withColumn("hit", F.expr("if(cut, uncut_hit, hit)"))
+        .where("hit IS NOT NULL")
         .groupBy("book_id")
         .agg(F.min(F.struct(penalty, "hit.hit_rank", "hit.volume_id")).alias("best"))
         .selectExpr("book_id", "best.volume_id", "(100 - best.penalty) / 100 AS relevance")
@@ -105,7 +108,11 @@ def _spellings(named: DataFrame) -> DataFrame:
     # A pair that allows no typo is found through its title alone.
     roles = F.array(anchored_by("title", "name"), F.when(pairs.typos, anchored_by("name", "title")))
     return pairs.withColumn("roles", F.array_compact(roles)).selectExpr(
-        *kept, "title.penalty + name.penalty AS penalty", "typos", "inline_outer(roles)"
+        *kept,
+        "title.penalty + name.penalty AS penalty",
+        "typos",
+        "title.cut",
+        "inline_outer(roles)",
     )
 
 
@@ -125,21 +132,25 @@ def _variants(spellings: DataFrame) -> DataFrame:
 def _best_volume_per_variant(volumes: DataFrame, questions: DataFrame) -> DataFrame:
     """Only volumes that share an anchor with some book are worth spelling out."""
     asked = lookup_join(volumes, questions.select("anchor").distinct(), "anchor", "left_semi")
+    offer = F.struct("penalty", "hit_rank", "volume_id")
     return (
         _variants(asked)
         .groupBy("anchor", "variant")
         .agg(
-            F.min(F.struct("penalty", "hit_rank", "volume_id")).alias("hit"),
+            F.min(offer).alias("hit"),
+            F.min(F.when(~F.col("cut"), offer)).alias("uncut_hit"),
             F.expr("every(text <> '') OR min(first_author) = max(first_author) AS is_certain"),
         )
         .where("is_certain")
     )
 
 
-def _form(text: Column, penalty: Column | int, typos: bool = False) -> Column:
-    return F.struct(
-        text.alias("text"), F.lit(penalty).alias("penalty"), F.lit(typos).alias("typos")
-    )
+def _form(
+    text: Column, penalty: Column | int, typos: bool = False, cut: Column | bool = False
+) -> Column:
+    """A title or name in one form: whether it forgives ``typos``, and had a subtitle ``cut``."""
+    fields = {"text": text, "penalty": penalty, "typos": typos, "cut": cut}
+    return F.struct([F.lit(value).alias(name) for name, value in fields.items()])
 
 
 def _title_forms() -> Column:
@@ -148,11 +159,12 @@ def _title_forms() -> Column:
     plain = F.regexp_replace("title", _NOTE, " ")
     main = F.regexp_replace(plain, f"{_SUBTITLE}|{_ARTICLE}", "")
     plain_penalty = F.when(has_note, NOTE_DROPPED).otherwise(0)
-    shortening = F.when(plain.rlike(_SUBTITLE), SUBTITLE_DROPPED).otherwise(ARTICLE_DROPPED)
+    has_subtitle = plain.rlike(_SUBTITLE)
+    shortening = F.when(has_subtitle, SUBTITLE_DROPPED).otherwise(ARTICLE_DROPPED)
     return F.array(
         F.when(has_note, _form(_letters("title"), 0)),
         _form(_letters(plain), plain_penalty, typos=True),
-        F.when(main != plain, _form(_letters(main), plain_penalty + shortening)),
+        F.when(main != plain, _form(_letters(main), plain_penalty + shortening, cut=has_subtitle)),
     )
 
 

@@ -102,6 +102,7 @@ SEARCHED = [
     volume("namesake", "The Salt Lantern", ["Otto Brandvik"], rank=0),
     volume("shared", "Harbour Lights", ["Ann Tessaly", "Jørgen O'Dell"], subtitle="A Memoir"),
     volume("numbered", "Night Ledger 1", ["Mira Quillon"]),
+    volume("sequel", "Tidewater: The Ebb", ["Mira Quillon"]),
     volume("cyrillic", "Тихий берег", ["Ива Лесова"]),
 ]
 SEARCHES = {
@@ -119,6 +120,8 @@ SEARCHES = {
     ("ТИХИЙ БЕРЕГ", "Ива Лесова"): ("cyrillic", 1.0),
     ("The Salt Lantern", None): (None, None),
     ("The Salt Lantern", "Someone Else"): (None, None),
+    ("Tidewater", "Mira Quillon"): ("sequel", 0.85),
+    ("Tidewater: The Flood", "Mira Quillon"): (None, None),
     ("Night Ledger 2", "Mira Quillon"): (None, None),
     (None, "Mira Quillon"): (None, None),
 }
