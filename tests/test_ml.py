@@ -240,6 +240,17 @@ def test_selection_reports_follow_from_the_written_predictions(spark, small, tmp
         assert min(row.roc_auc, row.cv_roc_auc_mean) > 0.72
 
 
+def test_cross_validation_covers_each_training_row_once(spark, tiny, tmp_path):
+    source = f"{tiny}/labeled_books.parquet"
+    jobs.cross_validate_models(spark, source, str(tmp_path), [learners.LOGISTIC], folds=3)
+    folds = spark.read.parquet(str(tmp_path / "fold_metrics")).toPandas()
+    training = modeling.stratified_split_and_folds(spark, tiny).where("split = 'train'")
+    assert sorted(folds.fold) == [0, 1, 2]
+    assert folds.fold_rows.sum() == training.count()
+    summary = read_csv(spark, str(tmp_path / "summary.csv")).first()
+    assert float(summary.cv_roc_auc_std) == pytest.approx(folds.roc_auc.std(ddof=0))
+
+
 def test_long_runs_are_predicted_on_held_out_books(spark, medium):
     rows = modeling.predict_long_run(spark, medium).toPandas()
     tested = rows[rows.split == "test"]
