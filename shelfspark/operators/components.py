@@ -9,35 +9,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup_join
-from shelfspark.storage import checkpointed
+from shelfspark.storage import Scratch, checkpointed
 
-# Once contraction has left no more edges than this, a union-find task finishes them.
-FINISH_EDGES = 20_000
 
-
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges ``a, b``: one row per ``node``, with its ``component``.
 
     The label is one of the component's nodes. In each step every node merges into the member of
-    its neighborhood with the lowest hash. That removes a constant share of the nodes, so even a
-    long chain takes a logarithmic number of steps. A hub is reduced before each shuffle, and each
-    step is checkpointed so that a lost executor costs one step at most.
+    its neighborhood with the lowest hash, until no edge is left. That removes a constant share of
+    the nodes, so even a long chain takes a logarithmic number of steps. A hub is reduced before
+    each shuffle, and each step is written out so that a lost executor costs one step at most.
     """
-    edges = checkpointed(edges.select("a", "b"))
-    merges = []
-    for step in count():
-        merges.append(checkpointed(_lowest_neighbors(edges, step)))
-        edges = checkpointed(_contract(edges, merges[-1]))
-        if edges.count() <= finish_edges:
-            break
-
-    labels = _union_find(edges)
-    for merge in reversed(merges):
-        parents = labels.toDF("component", "root")
-        labels = lookup_join(merge, parents, "component").select(
-            "node", F.coalesce("root", "component").alias("component")
-        )
-    return labels
+    with Scratch(edges.sparkSession, "components") as scratch:
+        edges = scratch.keep(edges.select("a", "b"), "edges")
+        merges = []
+        for step in count():
+            merges.append(scratch.keep(_lowest_neighbors(edges, step), f"merges-{step}"))
+            edges = scratch.keep(_contract(edges, merges[-1]), f"edges-{step}")
+            if edges.isEmpty():
+                break
+
+        labels = merges.pop()
+        for merge in reversed(merges):
+            labels = lookup_join(merge, labels.toDF("component", "root"), "component").select(
+                "node", F.coalesce("root", "component").alias("component")
+            )
+        return checkpointed(labels)
 
 
 def _lowest_neighbors(edges: DataFrame, step: int) -> DataFrame:
@@ -54,30 +51,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         edges = lookup_join(edges, merge.toDF(end, f"new_{end}"), end, "inner")
     between = edges.where("new_a <> new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-
-
-def _union_find(few_edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package.
-    def label(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            node_type = batch.schema.field("a").type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                kept, merged = sorted((root(a), root(b)))
-                parent[merged] = kept
-        if parent:
-            columns = [list(parent), [root(node) for node in parent]]
-            yield pa.record_batch(
-                [pa.array(column, node_type) for column in columns], ["node", "component"]
-            )
-
-    return few_edges.repartition(1).mapInArrow(label, few_edges.toDF("node", "component").schema)

@@ -75,16 +75,21 @@ def fingerprint(spark: SparkSession, table: str) -> str:
     return f"{status.getPath().toString()} {status.getModificationTime()} {size}"
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small file, such as a marker or a model's metadata."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file, such as a marker or a model's metadata."""
+    write_bytes(spark, location, text.encode())
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a file that :func:`write_text` wrote."""
     file_system, path = _resolve(spark, location)
@@ -120,6 +125,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder, and read them from it.
+
+    Unlike a checkpoint, the table is compressed, and each later step reads only its own columns.
+    """
+    return Scratch(rows.sparkSession, purpose).keep(rows, "rows")
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a ``with`` block. They keep their lineage, so lost blocks are recomputed."""

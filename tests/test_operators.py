@@ -184,18 +184,21 @@ def test_quota_sample_takes_the_lowest_tickets(spark, configure, partitions):
     assert_same_rows(sampling.quota_sample(rows, "year", "id", quota_rows), expected)
 
 
-@pytest.mark.parametrize("finish_edges", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_loners(spark, finish_edges):
+def test_components_of_a_chain_a_star_and_loners(spark):
     chain = [(node, node + 1) for node in range(199)]
     star = [(node, 1000) for node in range(1000, 1100)]
     edges = frame(
         spark, "a bigint, b bigint", ({"a": a, "b": b} for a, b in [*chain, *star, *star, (-1, -1)])
     )
-    labels = connected_components(edges, finish_edges).toPandas()
+    labels = connected_components(edges).toPandas()
     found = sorted(sorted(nodes) for _, nodes in labels.groupby("component").node)
     assert found == [[-1], list(range(200)), list(range(1000, 1100))]
 
 
+def test_no_edges_give_no_components(spark):
+    assert connected_components(frame(spark, "a bigint, b bigint", [])).isEmpty()
+
+
 def test_distinct_estimates_count_empty_text_but_not_null(spark):
     rows = spark.range(90_003).selectExpr(
         "if(id < 3, 'few', 'many') AS kind",
