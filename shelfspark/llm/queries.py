@@ -1,12 +1,32 @@
 """Each corpus operator with its production settings, as ``(spark, data_dir) -> DataFrame``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import packing, quality, sharding, simhash, token_counts
+from shelfspark.llm import (
+    decontamination,
+    extraction,
+    licenses,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+    urls,
+)
 from shelfspark.llm.corpus import load, text_or_empty
+from shelfspark.llm.pii_patterns import PATTERN_KINDS
+from shelfspark.llm.starter import license_templates, models
 from shelfspark.llm.vocabulary import tokenizer_path
 
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "com"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+)
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 SHARDS = 24
@@ -20,6 +40,41 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, and whether a rule or else the model allows it."""
+    return urls.judge_urls(load(spark, data_dir, "pages"), models.url_model(spark), URL_RULES)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article as plain text."""
+    return extraction.extract_main_text(load(spark, data_dir, "pages"), models.extractor(spark))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data as ``kind:start:end``, with counts and a digest.
+
+    The counts by kind and the digest cover what the fixed patterns found, so they can be compared
+    between runs whatever the tagger has learned. ``n_tagged`` counts the spans that it added.
+    """
+    found = pii.find_personal_data(load(spark, data_dir, "documents"), models.tagger(spark))
+    matched = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("bigint")
+
+    def listed(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        (F.size("spans") - F.size(matched)).cast("bigint").alias("n_tagged"),
+    )
+
+
 def prefix_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, whether they exceed the limit, and how much of the text fits."""
     docs = load(spark, data_dir, "documents")
@@ -68,6 +123,12 @@ def feistel_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    docs, benchmark = (load(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark)
+
+
 def binary_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packing manifest: every piece of every document, with a checksum of its ids."""
     docs = load(spark, data_dir, "documents")
@@ -75,3 +136,9 @@ def binary_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.bucket_sequences(
         pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice of every document. A document without any has one row of nulls."""
+    scanned = licenses.scan_licenses(load(spark, data_dir, "documents"), license_templates.TEMPLATES)
+    return scanned.select("doc_id", F.inline_outer("notices"))

@@ -6,6 +6,7 @@ results back in text order, so Python runs per new word and not per occurrence.
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from weakref import WeakValueDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,7 @@ class Transcriber:
         cuts = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        self._memo.make_room()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
         spelled = pa.array(list(map(self._memo.__getitem__, distinct)), pa.large_binary())
         values, chunk_bounds = _flatten(spelled.take(chunks.indices))
@@ -70,17 +72,27 @@ class Transcriber:
 
 
 class _Memo(dict[bytes, bytes]):
+    """A worker serves one operator after another, so all its memos share one bound."""
+
+    _all = WeakValueDictionary()
+
     def __init__(self, spell: Callable[[str], bytes]):
         self._spell = spell
+        self._all[id(self)] = self
 
     def __missing__(self, chunk: bytes) -> bytes:
         spelled = self._spell(chunk.decode())
         if len(chunk) <= MEMO_WORD_BYTES:
-            if len(self) >= MEMO_WORDS:
-                self.clear()
             self[chunk] = spelled
         return spelled
 
+    def make_room(self) -> None:
+        """Empty other memos, and this one last, until all together are within the bound."""
+        memos = sorted(self._all.values(), key=lambda memo: memo is self)
+        for memo in memos:
+            if sum(map(len, memos)) >= MEMO_WORDS:
+                memo.clear()
+
 
 def _chunk_starts(content: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8 text, and for its end, whether a chunk starts there."""
