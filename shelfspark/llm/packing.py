@@ -5,26 +5,21 @@ sequences as it can, and then one for each bit of what remains. Sequences of one
 bucket and are batched together. So none crosses from one document into another, and none is padded.
 """
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.encoding import ID_BYTES, Encoder, as_bytes
 from shelfspark.llm.numbering import number_rows
-from shelfspark.llm.transcription import Transcriber
-from shelfspark.llm.vocabulary import parse_tokenizer, share_tokenizer
+from shelfspark.llm.vocabulary import share_tokenizer
 from shelfspark.llm.workers import map_texts
 
 MAX_LENGTH = 4096
 BATCH_TOKENS = 1 << 19
 SEED = 42
 
-# Ids are stored as little-endian unsigned 32-bit numbers.
-ID_BYTES = 4
-
 
 def binary_pieces(tokens: int, max_length: int) -> Iterator[tuple[int, int]]:
     """The start and length of each piece of a document, longest first."""
@@ -56,7 +51,7 @@ def cut_pieces(
         ]
 
     def cut(texts: list[str]) -> list[list]:
-        end = _as_bytes([end_id])
+        end = as_bytes([end_id])
         return [pieces_of(ids + end) for ids in _encoder(definition.value)(texts)]
 
     fields = "array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>"
@@ -86,21 +81,5 @@ def bucket_sequences(
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[list[str]], Iterator[bytes]]:
-    """Texts to ids. A tokenizer that marks word ends and drops spaces encodes each word once."""
-    tokenizer = parse_tokenizer(definition)
-
-    def encode(text: str) -> bytes:
-        return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-
-    by_word = Transcriber(lambda chunk: encode(chunk.lstrip(" \n")), "u1")
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = " ".join([*added, "It's one, or two.\n\n\t3  words\v\f\r"])
-    marks_word_ends = json.loads(definition)["model"].get("end_of_word_suffix")
-    if marks_word_ends and by_word([probe]).values.tobytes() == encode(probe):
-        return lambda texts: map(bytes, by_word(texts).per_text())
-    return lambda texts: map(encode, texts)
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)

@@ -24,6 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfspark.errors import InputError
 from shelfspark.llm.transcription import WHITE_SPACE, Transcriber
+from shelfspark.llm.vocabulary import byte_symbols
 
 # The pattern by which a byte-level tokenizer splits text into pieces that are merged separately.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -50,7 +51,7 @@ class PrefixCounter:
 
     def _index_merges(self, merges: list) -> None:
         """Number the bytes from 0, and the merged tokens after them in the order of their merges."""
-        numbers = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
+        numbers = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
         self._length = [1] * len(numbers)
         # Per token: what it becomes with each token to its left.
         self._merged_with = [{} for _ in numbers]
@@ -133,13 +134,6 @@ class PrefixCounter:
         return [counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
 
 
-def _byte_symbols() -> list[str]:
-    """The character that stands for each byte: itself if visible, else the next from U+0100."""
-    stand_ins = map(chr, range(256, 512))
-    visible = [chr(byte).isprintable() and chr(byte) != " " for byte in range(256)]
-    return [chr(byte) if visible[byte] else next(stand_ins) for byte in range(256)]
-
-
 def _require_byte_level_bpe(parts: dict) -> None:
     model, split = parts["model"], parts["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -151,6 +145,6 @@ def _require_byte_level_bpe(parts: dict) -> None:
         or not split.get("use_regex", True)
         or any(map(model.get, model_options))
         or any(token[option] for token in parts["added_tokens"] for option in token_options)
-        or not model["vocab"].keys() >= set(_byte_symbols())
+        or not model["vocab"].keys() >= set(byte_symbols())
     ):
         raise InputError("prefix counts need a plain byte-level BPE without a normalizer")

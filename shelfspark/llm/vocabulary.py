@@ -33,3 +33,10 @@ def parse_tokenizer(definition: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+
+
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte: itself if visible, else the next from U+0100."""
+    stand_ins = map(chr, range(256, 512))
+    visible = [chr(byte).isprintable() and chr(byte) != " " for byte in range(256)]
+    return [chr(byte) if visible[byte] else next(stand_ins) for byte in range(256)]
