@@ -31,7 +31,7 @@ def number_rows(
     shared folder, so a task that is run again hands out the same numbers.
     """
     row_id = unused_name(rows, f"{name}_of")
-    rows = stored(rows.drop(name).withColumn(row_id, F.monotonically_increasing_id()), "numbered")
+    rows = stored(rows.withColumn(row_id, F.monotonically_increasing_id()), "numbered")
     section = F.lit(0) if section is None else section
     placed = checkpointed(
         rows.select(section.alias("section"), F.struct(*order).alias("key"), row_id)
@@ -56,4 +56,4 @@ def number_rows(
     numbers = placed.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "part").select(
         row_id, (F.col("place") + F.col("shift")).alias(name)
     )
-    return Numbered(rows.join(numbers, row_id).drop(row_id), sizes)
+    return Numbered(rows.drop(name).join(numbers, row_id).drop(row_id), sizes)
