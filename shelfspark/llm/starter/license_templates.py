@@ -24,6 +24,7 @@ _NAMES = [
     ("MIT", PERMISSIVE, "the MIT License", "MIT License"),
     ("ISC", PERMISSIVE, "the ISC License", "ISC License"),
     ("Apache-2.0", PERMISSIVE, "the Apache License, Version 2.0", "Apache 2.0"),
+    ("Apache-2.0", PERMISSIVE, "the Apache License 2.0", "Apache 2.0"),
     ("Apache-2.0", PERMISSIVE, "the Apache 2.0 License", "Apache 2.0"),
     ("BSD-2-Clause", PERMISSIVE, "the BSD 2-Clause License", "BSD 2"),
     ("BSD-3-Clause", PERMISSIVE, "the BSD 3-Clause License", "BSD 3"),
