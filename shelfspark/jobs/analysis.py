@@ -104,7 +104,7 @@ def write_profile_report(
         merged = scratch.keep(merging.merge(books, facts, as_of_year), "merged")
         labeled = labeling.labeled_books(merged, read_negatives(spark, negatives))
         summaries = {
-            "dataset_overview": partial(profiles.dataset_overview, books, facts, merged),
+            "dataset_overview": partial(profiles.dataset_overview, books, facts),
             "missingness_report": partial(profiles.missingness_report, merged),
             "numeric_summary": partial(profiles.numeric_summary, merged),
             "categorical_summary": partial(profiles.categorical_summary, merged),
@@ -114,12 +114,13 @@ def write_profile_report(
             "distribution_by_class": partial(class_profiles.distribution_by_class, labeled),
         }
         if chart_tables:
+            weighted = merged.selectExpr("*", "1L AS copies")
             summaries |= {
                 "correlation_matrix": partial(profiles.correlation_matrix, merged),
-                "weeks_histogram": partial(profiles.weeks_histogram, merged),
-                "top_lists_and_genres": partial(profiles.top_lists_and_genres, merged),
-                "month_genre_crosstab": partial(profiles.month_genre_crosstab, merged),
-                "long_run_rate_by_genre": partial(profiles.long_run_rate_by_genre, merged),
+                "weeks_histogram": partial(profiles.weeks_histogram, weighted),
+                "top_lists_and_genres": partial(profiles.top_lists_and_genres, weighted),
+                "month_genre_crosstab": partial(profiles.month_genre_crosstab, weighted),
+                "long_run_rate_by_genre": partial(profiles.long_run_rate_by_genre, weighted),
                 "paired_observations": partial(profiles.paired_observations, merged),
                 "box_statistics": partial(profiles.box_plots, merged, labeled),
                 "coverage_pivot": partial(class_profiles.coverage_pivot, labeled),

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key gets one salt for this many of its rows, up to more salts than a cluster has tasks.
-ROWS_PER_SALT = 5_000
-MAX_SALTS = 100_000
+from shelfspark.storage import checkpointed
 
-# Keys that are salted at most. Any further key holds less than 1/10,000 of the rows.
+# A key gets one salt for this many rows of the result, and at most so many per shuffle partition.
+ROWS_PER_SALT = 20_000
+SALTS_PER_PARTITION = 32
+
+# Keys that are salted at most. Any further key gives less than 1/10,000 of the result.
 MAX_SALTED_KEYS = 10_000
 
 
@@ -33,32 +35,63 @@ def lookup_join(
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, right_id: str, rows_per_salt: int = ROWS_PER_SALT
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    ids: tuple[str, str],
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Left join in which a key may be very common on either side.
+    """Left join in which a key may be very common on either side, or on both.
 
-    Adaptive execution splits only the left side of a left join. So the right rows of a common key
-    are dealt into salts by ``right_id``, which is never null, and its left rows visit each salt.
+    Adaptive execution sees how many bytes enter a join but not how many rows it will make. So each
+    key's result is counted first. The larger side of a prolific key is dealt into salts by its
+    column of ``ids``, which is never null, and the other side visits each salt.
     """
     right = right.where(F.isnotnull(key))
-    common_keys = F.broadcast(
-        right.groupBy(key)
-        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"), key)
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.coalesce("salts", F.lit(1))
-    dealt = (
-        right.join(common_keys, key, "left")
-        .withColumn("salt", F.pmod(F.xxhash64(right_id), salts))
-        .drop("salts")
-    )
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prolific = _prolific_keys(left, right, key, rows_per_salt, SALTS_PER_PARTITION * partitions)
+    if prolific.where("multiplies").isEmpty():
+        return left.join(right, key, "left")
+
+    def salted(rows: DataFrame, row_id: str, is_dealt: Column) -> DataFrame:
+        salts = F.coalesce("salts", F.lit(1))
+        own = F.when(is_dealt, F.array(F.pmod(F.xxhash64(row_id), salts)))
+        return (
+            rows.join(F.broadcast(prolific), F.col(key).eqNullSafe(F.col("salted_key")), "left")
+            .withColumn("salt", F.explode(own.otherwise(F.sequence(F.lit(0), salts - 1))))
+            .drop("salted_key", "salts", "multiplies")
+            # With a stated number of partitions, small inputs are not merged into one task again.
+            .repartition(partitions, key, "salt")
+        )
+
+    left_id, right_id = ids
+    dealt = salted(right, right_id, ~F.col("deal_left")).drop("deal_left")
     return (
-        left.join(common_keys, key, "left")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted(left, left_id, F.col("deal_left"))
         .join(dealt, [key, "salt"], "left")
-        # A salted key has partners, so a visit to a salt that happens to be empty is no miss.
-        .where(F.isnull("salts") | F.isnotnull(right_id))
-        .drop("salts", "salt")
+        # A row that visits all salts has partners, so a salt that happens to be empty is no miss.
+        .where(~F.col("deal_left").eqNullSafe(False) | F.isnotnull(right_id))
+        .drop("deal_left", "salt")
+    )
+
+
+def _prolific_keys(
+    left: DataFrame, right: DataFrame, key: str, rows_per_salt: int, most_salts: int
+) -> DataFrame:
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counts = sides.groupBy(key).agg(
+        F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights")
+    )
+    result_rows = F.col("lefts").cast("double") * F.greatest("rights", F.lit(1))
+    salts = F.least(F.ceil(result_rows / rows_per_salt), F.greatest("lefts", "rights"))
+    return checkpointed(
+        counts.where(result_rows > rows_per_salt)
+        .orderBy(result_rows.desc(), key)
+        .limit(MAX_SALTED_KEYS)
+        .select(
+            F.col(key).alias("salted_key"),
+            (F.col("rights") > 1).alias("multiplies"),
+            F.least(salts, F.lit(most_salts)).alias("salts"),
+            (F.col("lefts") >= F.col("rights")).alias("deal_left"),
+        )
     )

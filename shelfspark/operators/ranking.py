@@ -24,11 +24,11 @@ def top_k_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_counts(rows: DataFrame, columns: Sequence[str], weight: str = "1L") -> DataFrame:
     """Count the values of several columns in one pass: ``column_name, value, row_count``."""
-    as_text = rows.selectExpr(*(f"string({column}) AS {column}" for column in columns))
-    values = as_text.unpivot([], None, "column_name", "value")
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    texts = (f"string({column}) AS {column}" for column in columns)
+    values = rows.selectExpr(f"{weight} AS n", *texts).unpivot("n", None, "column_name", "value")
+    return values.groupBy("column_name", "value").agg(F.sum("n").alias("row_count"))
 
 
 def most_common(counts: DataFrame, k: int) -> DataFrame:

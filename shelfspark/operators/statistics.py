@@ -111,13 +111,14 @@ def box_statistics(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
+def histogram(rows: DataFrame, column: str, bins: int, weight: str = "1L") -> DataFrame:
     """Count an integer column in equal-width bins over its range, empty bins included.
 
     A bin holds its lower edge and the last also the maximum. The range of a constant is widened
     by 0.5 on each side. Values are placed in integer arithmetic, so edges are exact.
     """
-    counts = checkpointed(rows.where(F.isnotnull(column)).groupBy(column).count())
+    known = rows.where(F.isnotnull(column))
+    counts = checkpointed(known.groupBy(column).agg(F.expr(f"sum({weight}) AS count")))
     smallest, largest = counts.agg(F.min(column), F.max(column)).first()
     # Counted in halves, so that a widened range still has integer ends.
     low, high = 2 * (smallest or 0), 2 * (largest or 0)
@@ -174,6 +175,31 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     )
 
 
+def distribution_distances(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group, how far two samples are apart: ``distance``, from 0 to 1, and both their sizes.
+
+    ``counts`` says how often each ``value`` or ``category`` occurs in the samples ``a`` and ``b``;
+    both are null for a missing one. Values are compared by the Kolmogorov-Smirnov statistic and
+    categories by total variation. The distance is null if a sample has nothing but gaps.
+    """
+    is_known = "(value IS NOT NULL OR category IS NOT NULL)"
+    known = counts.selectExpr("*", *(f"if({is_known}, {side}, 0) AS known_{side}" for side in "ab"))
+    bucket = F.expr(f"if(category IS NULL, {_VALUE_BUCKET}, pmod(hash(category), 1024))")
+    placed = running_totals(known, groups, ["value"], bucket, ["known_a", "known_b"])
+
+    def gap(amount: str) -> str:
+        shares = (f"try_divide({amount.format(side)}, known_{side}_total)" for side in "ab")
+        return f"abs({' - '.join(shares)})"
+
+    widest = f"max({gap('known_{0}_before + known_{0}')}) FILTER (WHERE value IS NOT NULL)"
+    figures = [
+        *(f"sum({side}) AS {side}_rows" for side in "ab"),
+        *(f"sum({side} - known_{side}) AS {side}_missing" for side in "ab"),
+        f"coalesce({widest}, sum({gap('known_{0}')}) / 2) AS distance",
+    ]
+    return placed.groupBy(*groups).agg(*map(F.expr, figures))
+
+
 def missing_values(rows: DataFrame, decimals: int = 2) -> DataFrame:
     """``column_name, missing_count, missing_percent`` for every column, in one pass."""
     columns = rows.columns

@@ -9,7 +9,7 @@ from shelfspark.functions.isbn import lenient_isbn
 from shelfspark.functions.lists import decode_list_text, first_or
 from shelfspark.functions.numbers import coerce_flag
 from shelfspark.functions.text import has_value, word_count
-from shelfspark.operators.joins import salted_left_join
+from shelfspark.operators.joins import lookup_join, salted_left_join
 from shelfspark.operators.statistics import median_of
 
 RECORD_IDS = ("record_id", "library_record_id")
@@ -123,7 +123,7 @@ def merge(volumes: DataFrame, library: DataFrame, as_of_year: int = AS_OF_YEAR)
     The library side is not deduplicated: an ISBN saved twice there gives two rows.
     """
     library = library.withColumnRenamed("primary_isbn13", "primary_isbn13_ol")
-    joined = salted_left_join(volumes, library, "isbn13_clean", "library_record_id")
+    joined = salted_left_join(volumes, library, "isbn13_clean", RECORD_IDS)
     pages, library_pages = F.col("page_count"), F.col("ol_number_of_pages")
     year, first_published = F.col("volume_pub_year"), F.col("ol_first_publish_year")
     return joined.select(
@@ -146,3 +146,15 @@ def merged_features(
     """The analysis table from saved records. Columns that a query does not use are not computed."""
     volumes = with_volume_features(with_longevity_targets(volume_records))
     return merge(volumes, with_library_features(library_records), as_of_year)
+
+
+def weighted_volumes(volume_records: DataFrame, library_records: DataFrame) -> DataFrame:
+    """The volume side of the analysis table: each record once, with its ``copies`` in that table.
+
+    Summaries of volume columns need no more, however many library records share an ISBN.
+    """
+    volumes = with_volume_features(with_longevity_targets(volume_records))
+    partners = library_records.groupBy(lenient_isbn("primary_isbn13").alias("isbn13_clean")).agg(
+        F.count("*").alias("copies")
+    )
+    return lookup_join(volumes, partners, "isbn13_clean").fillna({"copies": 1})

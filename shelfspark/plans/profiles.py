@@ -1,15 +1,18 @@
-"""Summary tables of the merged analysis table, including the tables behind its charts."""
+"""Summary tables of the merged analysis table, including the tables behind its charts.
+
+Those that read only volume columns take ``weighted`` rows, each of which stands for its ``copies``
+in the merged table.
+"""
 
-from functools import reduce
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators import statistics
 from shelfspark.operators.ranking import most_common, top_k, value_counts
 from shelfspark.plans.class_profiles import numbers_by_class
-from shelfspark.plans.merging import RECORD_IDS
+from shelfspark.plans.merging import RECORD_IDS, merge
 from shelfspark.storage import checkpointed
 
 CATEGORICAL_COLUMNS = (
@@ -74,21 +77,36 @@ COMPARISONS = {
 }
 
 
-def dataset_overview(volumes: DataFrame, library: DataFrame, merged: DataFrame) -> DataFrame:
-    """Size, width and ISBN uniqueness before and after the merge. Null ISBNs repeat each other."""
-    datasets = {"volume_records": volumes, "library_records": library, "merged": merged}
+def dataset_overview(volumes: DataFrame, library: DataFrame) -> DataFrame:
+    """Size, width and ISBN uniqueness before and after the merge. Null ISBNs repeat each other.
 
-    def overview(name: str, rows: DataFrame) -> DataFrame:
-        row_count = F.zeroifnull(F.sum("count"))
-        return rows.groupBy("isbn13_clean").count().agg(
+    The merge is not carried out: its rows follow from each side's rows per ISBN.
+    """
+    sides = volumes.selectExpr("isbn13_clean", "true AS is_volume").union(
+        library.selectExpr("isbn13_clean", "false")
+    )
+    books, facts = F.count_if("is_volume"), F.count_if(~F.col("is_volume"))
+    partners = F.greatest(F.when(F.isnotnull("isbn13_clean"), facts), F.lit(1))
+    per_isbn = sides.groupBy("isbn13_clean").agg(
+        books.alias("volume_records"), facts.alias("library_records"), (books * partners).alias("merged")
+    )
+    columns = {
+        "volume_records": volumes.columns,
+        "library_records": library.columns,
+        "merged": merge(volumes.limit(0), library.limit(0)).columns,
+    }
+
+    def overview(name: str) -> Column:
+        row_count, present = F.zeroifnull(F.sum(name)), F.col(name) > 0
+        return F.struct(
             F.lit(name).alias("dataset"),
             row_count.alias("row_count"),
-            F.lit(len(set(rows.columns) - set(RECORD_IDS))).alias("column_count"),
-            F.count("isbn13_clean").alias("unique_isbn13"),
-            (row_count - F.count("*")).alias("duplicate_isbn13_rows"),
+            F.lit(len(set(columns[name]) - set(RECORD_IDS))).alias("column_count"),
+            F.count_if(present & F.isnotnull("isbn13_clean")).alias("unique_isbn13"),
+            (row_count - F.count_if(present)).alias("duplicate_isbn13_rows"),
         )
 
-    return reduce(DataFrame.unionByName, (overview(*dataset) for dataset in datasets.items()))
+    return per_isbn.agg(F.array(*map(overview, columns)).alias("all")).select(F.inline("all"))
 
 
 def missingness_report(merged: DataFrame) -> DataFrame:
@@ -118,9 +136,10 @@ def categorical_summary(merged: DataFrame, k: int = 15) -> DataFrame:
     return most_common(value_counts(merged, CATEGORICAL_COLUMNS), k)
 
 
-def top_lists_and_genres(merged: DataFrame, k: int = 15) -> DataFrame:
+def top_lists_and_genres(weighted: DataFrame, k: int = 15) -> DataFrame:
     """The lists and the genres that hold most books."""
-    return most_common(value_counts(merged, ["list_name", "primary_genre"]).dropna(), k)
+    counts = value_counts(weighted, ["list_name", "primary_genre"], "copies")
+    return most_common(counts.dropna(), k)
 
 
 def target_correlations(merged: DataFrame) -> DataFrame:
@@ -145,27 +164,28 @@ def correlation_matrix(merged: DataFrame) -> DataFrame:
     )
 
 
-def weeks_histogram(merged: DataFrame, bins: int = 50) -> DataFrame:
+def weeks_histogram(weighted: DataFrame, bins: int = 50) -> DataFrame:
     """How long books stay on a list."""
-    return statistics.histogram(merged, "weeks_on_list", bins)
+    return statistics.histogram(weighted, "weeks_on_list", bins, "copies")
 
 
-def month_genre_crosstab(merged: DataFrame, genres: int = 6) -> DataFrame:
+def month_genre_crosstab(weighted: DataFrame, genres: int = 6) -> DataFrame:
     """Books per publication month for the most common genres, empty months included."""
     month = F.col("volume_pub_month")
-    per_genre = merged.groupBy("primary_genre").agg(
-        F.count("*").alias("books"),
-        F.array(*(F.count_if(month == number) for number in range(1, 13))).alias("months"),
+    per_genre = weighted.groupBy("primary_genre").agg(
+        F.sum("copies").alias("books"),
+        F.array(*(_copies_if(month == number) for number in range(1, 13))).alias("months"),
     )
     chosen = per_genre.orderBy(F.desc("books"), "primary_genre").limit(genres)
     cells = chosen.select("primary_genre", F.posexplode("months").alias("index", "row_count"))
     return cells.selectExpr("primary_genre", "index + 1 AS volume_pub_month", "row_count")
 
 
-def long_run_rate_by_genre(merged: DataFrame, min_books: int = 10, k: int = 15) -> DataFrame:
+def long_run_rate_by_genre(weighted: DataFrame, min_books: int = 10, k: int = 15) -> DataFrame:
     """The genres whose books most often stay a year, among those with enough books to tell."""
-    per_genre = merged.groupBy("primary_genre").agg(
-        F.count("*").alias("book_count"), F.count_if("long_run_52_weeks").alias("long_run_count")
+    per_genre = weighted.groupBy("primary_genre").agg(
+        F.sum("copies").alias("book_count"),
+        _copies_if(F.col("long_run_52_weeks")).alias("long_run_count"),
     )
     rates = per_genre.where(F.col("book_count") >= min_books).withColumn(
         "long_run_rate", F.col("long_run_count") / F.col("book_count")
@@ -174,6 +194,10 @@ def long_run_rate_by_genre(merged: DataFrame, min_books: int = 10, k: int = 15)
     return ranked.select("primary_genre", "place", "book_count", "long_run_count", "long_run_rate")
 
 
+def _copies_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+
 def paired_observations(merged: DataFrame) -> DataFrame:
     """The distinct points of each scatter plot; ``joint_max`` sizes the diagonal of ``pages``."""
     pairs = F.array(

@@ -26,6 +26,12 @@ def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.combine(load(spark, data_dir, VOLUME_RECORDS), facts)
 
 
+def _weighted_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merging.weighted_volumes(
+        load(spark, data_dir, VOLUME_RECORDS), load(spark, data_dir, LIBRARY_RECORDS)
+    )
+
+
 def clean_combined_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both enrichments combined one to one, with gaps flagged and filled."""
     output = new_folder(spark, "cleaned")
@@ -100,7 +106,7 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         merging.with_longevity_targets(load(spark, data_dir, VOLUME_RECORDS))
     )
     facts = merging.with_library_features(load(spark, data_dir, LIBRARY_RECORDS))
-    return profiles.dataset_overview(books, facts, merging.merge(books, facts))
+    return profiles.dataset_overview(books, facts)
 
 
 def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,22 +136,22 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weeks_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks on list in 50 bins."""
-    return profiles.weeks_histogram(build_merged_features(spark, data_dir))
+    return profiles.weeks_histogram(_weighted_volumes(spark, data_dir))
 
 
 def month_genre_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books per publication month for the six most common genres."""
-    return profiles.month_genre_crosstab(build_merged_features(spark, data_dir))
+    return profiles.month_genre_crosstab(_weighted_volumes(spark, data_dir))
 
 
 def long_run_rate_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres whose books most often stay on a list for a year or more."""
-    return profiles.long_run_rate_by_genre(build_merged_features(spark, data_dir))
+    return profiles.long_run_rate_by_genre(_weighted_volumes(spark, data_dir))
 
 
 def top_lists_and_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists and the genres that hold most enriched books."""
-    return profiles.top_lists_and_genres(build_merged_features(spark, data_dir))
+    return profiles.top_lists_and_genres(_weighted_volumes(spark, data_dir))
 
 
 def paired_observations(spark: SparkSession, data_dir: str) -> DataFrame:

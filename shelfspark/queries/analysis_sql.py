@@ -1,6 +1,5 @@
 """What the cleaning and profiling queries return, in DuckDB SQL."""
 
-from shelfspark.plans.profiles import CANDIDATE_FEATURES, CATEGORICAL_COLUMNS, MATRIX_FEATURES
 from shelfspark.queries.sql_fragments import (
     SPACE,
     class_label,
@@ -17,6 +16,23 @@ from shelfspark.queries.sql_fragments import (
     year,
 )
 
+# Stated apart from the code that is compared with these statements.
+CATEGORICAL_COLUMNS = (
+    "list_name match_method primary_genre volume_language maturity_rating ol_ebook_access"
+    " primary_ol_language is_series has_library_match"
+).split()
+CANDIDATE_FEATURES = (
+    "list_rank num_lists_appeared page_count average_rating ratings_count volume_pub_year"
+    " volume_pub_month num_categories description_word_count ol_edition_count ol_number_of_pages"
+    " num_ol_subjects num_ol_languages num_archive_ids author_total_works ol_first_publish_year"
+    " years_since_volume_pub years_since_first_publish year_gap page_count_gap"
+).split()
+MATRIX_FEATURES = (
+    "weeks_on_list list_rank num_lists_appeared page_count average_rating ratings_count"
+    " volume_pub_year description_word_count ol_edition_count ol_number_of_pages"
+    " author_total_works ol_first_publish_year num_ol_subjects num_ol_languages"
+).split()
+
 _DESCRIBE = """
     avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
     quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,

@@ -59,13 +59,24 @@ def test_salting_does_not_change_a_left_join(spark, rows_per_salt):
     left = frame(
         spark,
         "key string, a int",
-        ({"key": key, "a": a} for a, key in enumerate(["hot", "hot", "few", "none", None])),
+        ({"key": key, "a": a} for a, key in enumerate(["hot"] * 2 + ["few", "none", None] * 9)),
     )
     keys = ["hot"] * 40 + ["few", "few", "unasked", None, None]
     right = frame(spark, "key string, b int", ({"key": key, "b": b} for b, key in enumerate(keys)))
-    assert_same_rows(
-        salted_left_join(left, right, "key", "b", rows_per_salt), left.join(right, "key", "left")
+    salted = salted_left_join(left, right, "key", ("a", "b"), rows_per_salt)
+    assert_same_rows(salted, left.join(right, "key", "left"))
+
+
+@pytest.mark.parametrize(("left_every", "right_every"), [(3, 200), (200, 3)])
+def test_no_task_makes_twice_its_share_of_a_prolific_join(spark, configure, left_every, right_every):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    left, right = (
+        spark.range(60_000).selectExpr(f"if(id % {every} = 0, 0, id) AS key", f"id AS {name}")
+        for name, every in (("a", left_every), ("b", right_every))
     )
+    joined = salted_left_join(left, right, "key", ("a", "b"))
+    made = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) > 6_000_000 and max(made) < 2 * sum(made) / 8
 
 
 def test_most_common_breaks_ties_and_cuts_before_the_shuffle(spark):
