@@ -20,9 +20,12 @@ class UpsertTable:
 
     A batch is written to its own folder, ``batch=N``, so an upsert costs as much as its batch and
     not as much as the table. Reading merges the batches: the row with the greatest ``precedence``
-    wins, then the newest, and ``summed`` columns are added up. Every ``compact_every``-th batch is
-    merged with all before it as it is written, after which readers ignore the older folders and a
-    retention rule may expire them.
+    wins, then the newest, and ``summed`` columns are added up.
+
+    Batches are compacted in tiers as they are written. With ``compact_every`` at 16, every 16th
+    takes in the 15 before it, every 256th the 255 before it, and so on. A row is thus rewritten a
+    logarithmic number of times, and batch 0, the initial load, never. Readers ignore the folders
+    that were taken in, and a retention rule may expire them.
 
     Only finished folders count and a finished batch is not written again, so a writer can be
     stopped at any point and replay its last batch.
@@ -35,6 +38,10 @@ class UpsertTable:
     summed: Sequence[str] = ()
     compact_every: int = 16
 
+    def __post_init__(self):
+        if self.compact_every < 2:
+            raise ValueError("compact_every must be at least 2")
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch. With neither precedence nor sums, it must hold one row per key."""
         if storage.is_complete(self.spark, self._folder(batch)):
@@ -42,38 +49,45 @@ class UpsertTable:
             rows.write.format("noop").mode("append").save()
             return
         changes = self._reduce(rows) if self.precedence or self.summed else rows
-        if batch % self.compact_every == 0 and self._live_batches():
-            current = self.read().selectExpr("*", "false AS is_change")
+        if taken_in := [live for live in self._live_batches() if live > self._last_before(batch)]:
+            current = self._merged(taken_in).selectExpr("*", "false AS is_change")
             both = current.unionByName(changes.selectExpr("*", "true AS is_change"))
             changes = self._reduce(both, "is_change").drop("is_change")
         write_table(changes, self._folder(batch))
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change a frame that was read before them."""
-        folders = [self._folder(batch) for batch in self._live_batches()]
-        if not folders:
+        if not (batches := self._live_batches()):
             raise InputError(f"nothing has been written to {self.location}")
-        rows = self.spark.read.option("basePath", self.location).parquet(*folders)
-        if len(folders) > 1:
-            rows = self._reduce(rows, "batch")
-        return rows.drop("batch")
+        return self._merged(batches)
 
     def next_batch(self) -> int:
         """The number after the last finished batch; 0 for a new table."""
         return max(self._live_batches(), default=-1) + 1
 
+    def _merged(self, batches: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.location)
+        rows = reader.parquet(*map(self._folder, batches))
+        return (self._reduce(rows, "batch") if len(batches) > 1 else rows).drop("batch")
+
     def _live_batches(self) -> list[int]:
-        """The finished batches, from the newest back to the last compaction."""
+        """The finished batches that no later one has taken in, newest first."""
         names = storage.children(self.spark, self.location)
         numbers = [int(found[1]) for name in names if (found := re.fullmatch(r"batch=(\d+)", name))]
         live = []
         for batch in sorted(numbers, reverse=True):
-            if storage.is_complete(self.spark, self._folder(batch)):
+            is_apart = not live or batch <= self._last_before(live[-1])
+            if is_apart and storage.is_complete(self.spark, self._folder(batch)):
                 live.append(batch)
-                if batch % self.compact_every == 0:
-                    break
         return live
 
+    def _last_before(self, batch: int) -> int:
+        """The newest batch that this one does not take in."""
+        span = 1
+        while span <= batch and batch % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return batch - span
+
     def _reduce(self, rows: DataFrame, *recency: str) -> DataFrame:
         sums = {column: F.sum(column) for column in self.summed}
         return best_row_per_key(rows, self.keys, [*self.precedence, *recency], **sums)
