@@ -1,11 +1,20 @@
 """A Spark session configured for these jobs, and a way to keep it busy."""
 
+import io
+import uuid
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
+from importlib.resources.abc import Traversable
+from posixpath import join
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from shelfspark import storage
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +29,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_contexts_with_library = WeakSet()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,3 +48,24 @@ def concurrently[T](spark: SparkSession, *actions: Callable[[], T], limit: int =
     with ThreadPoolExecutor(limit) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def send_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library, even on executors where it is not installed."""
+    if spark.sparkContext in _contexts_with_library:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        _add_sources(archive, resources.files(__package__), __package__)
+    location = join(storage.shared_folder(spark), f"{__package__}-{uuid.uuid4().hex}.zip")
+    storage.write_bytes(spark, location, content.getvalue())
+    spark.sparkContext.addPyFile(storage.qualified(spark, location))
+    _contexts_with_library.add(spark.sparkContext)
+
+
+def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, join(path, entry.name))
+        elif entry.name.endswith(".py"):
+            archive.writestr(join(path, entry.name), entry.read_bytes())
