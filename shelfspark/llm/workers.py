@@ -1,14 +1,7 @@
 """Run Python over the texts of a column, a bounded number of bytes at a time."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import pairwise
-from posixpath import join
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from shelfspark import storage
 from shelfspark.llm.corpus import text_or_empty
+from shelfspark.session import send_library
 
 # Operators need many times their input as working memory, so they get this much text at once.
 SLICE_BYTES = 4 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_supplied_contexts = WeakSet()
-
 
 def map_texts(
     spark: SparkSession,
@@ -61,20 +52,4 @@ def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors once, and keep Arrow batches small unless configured."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
-    if spark.sparkContext in _supplied_contexts:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_sources(archive, resources.files("shelfspark"), "shelfspark")
-    location = join(storage.shared_folder(spark), f"shelfspark-{uuid.uuid4().hex}.zip")
-    storage.write_bytes(spark, location, content.getvalue())
-    spark.sparkContext.addPyFile(storage.qualified(spark, location))
-    _supplied_contexts.add(spark.sparkContext)
-
-
-def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(archive, entry, join(path, entry.name))
-        elif entry.name.endswith(".py"):
-            archive.writestr(join(path, entry.name), entry.read_bytes())
+    send_library(spark)
