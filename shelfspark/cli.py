@@ -7,7 +7,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from typing import Any, get_args
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -48,11 +48,13 @@ def query(
 
 
 COMMANDS = (
+    lists.ingest_response_files,
     lists.audit_list_payloads,
     lists.collect_weekly_lists,
     lists.merge_lists_into_archive,
     lists.build_unique_books,
     blocklist.build_blocklist,
+    blocklist.import_blocklists,
     enrichment.enrich_from_volumes,
     enrichment.rebuild_volume_table,
     enrichment.enrich_from_library,
@@ -65,10 +67,13 @@ COMMANDS = (
     training.train_model,
     training.cross_validate_models,
     training.train_and_select_model,
+    training.tune_forest_depth,
+    training.calibrate_model,
     training.describe_model,
     scoring.validate_submissions,
     scoring.score_submissions,
     scoring.score_records,
+    scoring.explain_submissions,
     scoring.recent_predictions,
     end_to_end.training_set_from_sources,
     end_to_end.sources_to_predictions,
@@ -128,12 +133,12 @@ def _parameters(command: Callable) -> list[inspect.Parameter]:
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     settings = {"default": parameter.default, "required": parameter.default is parameter.empty}
+    parsers = {int: int, float: float, dict[int, int]: json.loads, Learner: learner}
     if kind is bool:
         settings["action"] = "store_true"
-    elif kind == Sequence[Learner]:
-        settings |= {"type": learner, "nargs": "+"}
+    elif get_origin(kind) is Sequence:
+        settings |= {"type": parsers.get(get_args(kind)[0], str), "nargs": "+"}
     else:
-        parsers = {int: int, float: float, dict[int, int]: json.loads, Learner: learner}
         settings["type"] = parsers.get((get_args(kind) or [kind])[0], str)
     options.add_argument(f"--{_dashed(parameter.name)}", **settings)
     if kind is Feed:

@@ -1,5 +1,8 @@
 """What subject tags reveal about a book."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,14 +15,15 @@ LEAKING_TERMS = ("list:", "bestseller", "best seller")
 SERIES_TERMS = ("series", "book 1", "book 2", "volume", "trilogy")
 
 
-def leaks_label(tag: Column) -> Column:
-    """Whether the tag gives away that the book was listed."""
-    return tag.rlike("(?i)" + "|".join(LEAKING_TERMS))
+def leaks_label(tag: Column, terms: Sequence[str] = LEAKING_TERMS) -> Column:
+    """Whether the tag holds one of the terms, as plain text and in any case."""
+    alternatives = "|".join(re.escape(term.lower()) for term in terms if term)
+    return F.lower(tag).rlike(alternatives or "(?!)")
 
 
-def safe_subjects(subjects: Column | str) -> Column:
+def safe_subjects(subjects: Column | str, terms: Sequence[str] = LEAKING_TERMS) -> Column:
     """The stripped, non-blank tags that a model may see, in order and with repeats."""
-    return F.filter(clean_items(subjects), lambda tag: ~leaks_label(tag))
+    return F.filter(clean_items(subjects), lambda tag: ~leaks_label(tag, terms))
 
 
 def series_names(series: Column | str, subjects: Column | str) -> Column:

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfspark.functions.literals import lookup, sql_string
+from shelfspark.functions.literals import constant, lookup
 
 # The characters with the Unicode property White_Space. Spark's trim knows only the first.
 WHITE_SPACE = (
@@ -45,12 +45,10 @@ def word_count(text: Column | str) -> Column:
 
 
 def contains_any(column: str, phrases: Iterable[str]) -> Column:
-    """Whether the column holds one of the phrases as written, even inside a word.
-
-    A chain of ``contains`` is compiled, and several times faster than a pattern of alternatives.
-    """
-    tests = [f"contains({column}, {sql_string(phrase)})" for phrase in phrases]
-    return F.expr(" OR ".join(tests) or "false")
+    """Whether the column holds one of the phrases as written, even inside a word."""
+    listed = constant(list(phrases), "array<string>")
+    # As an element of an array the text is computed once, and not again for each phrase.
+    return F.exists(F.array(column), lambda text: F.exists(listed, lambda one: text.contains(one)))
 
 
 def slug(text: Column | str, max_length: int = 60) -> Column:

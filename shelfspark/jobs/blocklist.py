@@ -1,8 +1,9 @@
-"""The job that collects every listed ISBN, in steps that a restart skips."""
+"""Jobs that collect the listed books, which must not become negative examples."""
 
 import json
 from collections.abc import Sequence
 from dataclasses import astuple
+from functools import reduce
 from hashlib import sha256
 from itertools import batched
 from posixpath import join
@@ -10,12 +11,14 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark import storage
-from shelfspark.jobs.reporting import Figures, report
+from shelfspark.jobs.inputs import read_listed_books
+from shelfspark.jobs.reporting import Figures, log, report
 from shelfspark.plans import archive
-from shelfspark.plans.payloads import POSITION, Week, flatten, newest_weeks, parse, parse_weeks
+from shelfspark.plans.payloads import POSITION, Week, flatten, newest_weeks, of_weeks, parse
+from shelfspark.plans.screening import key_counts
 from shelfspark.schemas import BLOCKLIST, WEEKLY_PAYLOADS
 from shelfspark.sources.readers import empty, read_stored, read_table
-from shelfspark.sources.writers import require_apart, write_table
+from shelfspark.sources.writers import require_apart, write_parquet, write_table
 
 _BOOK_FIELDS = ("title", "author", "primary_isbn13")
 
@@ -25,26 +28,24 @@ def build_blocklist(
     payloads: str,
     output: str,
     weeks: int = 260,
-    weeks_per_step: int = 130,
+    weeks_per_step: int = 52,
     checkpoint_dir: str | None = None,
 ) -> Figures:
     """Collect every ISBN listed in the newest linked weeks, superseded fetches included.
 
-    Weeks are worked through in steps, each saved under ``checkpoint_dir`` (by default in the
-    shared folder), and a restart skips the saved ones.
+    The payloads are parsed once, into a narrow table. Weeks are then worked through in steps, each
+    saved under ``checkpoint_dir`` (by default in the shared folder), and a restart skips the saved.
     """
     require_apart(spark, output, payloads)
     responses = read_table(spark, payloads, WEEKLY_PAYLOADS)
-    wanted = newest_weeks(parse(responses, book_fields=()), weeks)
-    if checkpoint_dir is None:
-        output_digest = sha256(storage.qualified(spark, output).encode()).hexdigest()
-        checkpoint_dir = join(storage.shared_folder(spark), f"blocklist-{output_digest}")
-
-    progress = WeekCheckpoint(spark, checkpoint_dir)
-    pending = progress.resume(wanted)
-    for step in batched(pending, weeks_per_step):
-        seen = archive.appearances(flatten(parse_weeks(responses, step, _BOOK_FIELDS)), POSITION)
-        progress.save(step, archive.latest_appearances(seen, POSITION))
+    progress = WeekCheckpoint(spark, checkpoint_dir or _default_checkpoint(spark, output))
+    with storage.Scratch(spark, "parsed-lists") as scratch:
+        parsed = scratch.keep(parse(responses, _BOOK_FIELDS).drop("payload"), "parsed")
+        wanted = newest_weeks(parsed, weeks)
+        pending = progress.resume(wanted)
+        for step in batched(pending, weeks_per_step):
+            seen = archive.appearances(flatten(of_weeks(parsed, step)), POSITION)
+            progress.save(step, archive.latest_appearances(seen, POSITION))
 
     blocked = archive.blocklist(progress.read(), POSITION) if wanted else empty(spark, BLOCKLIST)
     write_table(blocked, output)
@@ -57,6 +58,25 @@ def build_blocklist(
     return report("blocklist", figures)
 
 
+def _default_checkpoint(spark: SparkSession, output: str) -> str:
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        log.warning("without checkpoint_dir or spark.checkpoint.dir, a restart begins afresh")
+    output_digest = sha256(storage.qualified(spark, output).encode()).hexdigest()
+    return join(storage.shared_folder(spark), f"blocklist-{output_digest}")
+
+
+def import_blocklists(spark: SparkSession, blocklists: Sequence[str], output: str) -> Figures:
+    """Turn blocklists of differing layouts into one table of screening keys.
+
+    Each is read by its own header. The jobs that screen and sample take the output in place of a
+    blocklist. Reports the number of keys of each kind.
+    """
+    require_apart(spark, output, *blocklists)
+    listed = reduce(DataFrame.union, (read_listed_books(spark, location) for location in blocklists))
+    keys = write_parquet(key_counts(listed), output)
+    return report("blocked keys", dict(keys.groupBy("kind").count().collect()))
+
+
 class WeekCheckpoint:
     """Partial results, one folder per step, each with a file that names the weeks it covers."""
 

@@ -81,10 +81,15 @@ def enrich_from_volumes(
     return report("volume enrichment", counts)
 
 
-def rebuild_volume_table(spark: SparkSession, json_dir: str, output: str) -> None:
-    """Recover the enriched table from a folder of saved JSON records."""
+def rebuild_volume_table(
+    spark: SparkSession, json_dir: str, output: str, json_lines: bool = False
+) -> None:
+    """Recover the enriched table from a folder of saved JSON records.
+
+    Files are read whole, unless ``json_lines`` promises one record per line.
+    """
     require_apart(spark, output, json_dir)
-    write_table(read_json(spark, json_dir, DECODED_VOLUME_RECORDS), output)
+    write_table(read_json(spark, json_dir, DECODED_VOLUME_RECORDS, json_lines), output)
 
 
 def enrich_from_library(
@@ -100,7 +105,7 @@ def enrich_from_library(
     """Add library facts for the enriched books that have none yet.
 
     ``library_records`` starts as a copy of ``earlier_records`` and only grows, so it also records
-    the progress of a run that is stopped. New records go to ``new_records.json`` as well. ISBNs
+    the progress of a run that is stopped. New records go to ``new_records.jsonl`` as well. ISBNs
     without an edition are listed in ``not_found.csv`` and tried again next time.
     """
     table = join(output_dir, "library_records")
@@ -122,7 +127,7 @@ def enrich_from_library(
             added.count,
             lambda: highest_id(done, "library_record_id"),
             lambda: write_table(missing, join(output_dir, "not_found.csv")),
-            lambda: append_new(added, join(output_dir, "new_records.json"), "primary_isbn13"),
+            lambda: append_new(added, join(output_dir, "new_records.jsonl"), "primary_isbn13"),
         )
         # Written last: only now do the ISBNs count as done.
         numbered = number_rows(added, "library_record_id", last_id)

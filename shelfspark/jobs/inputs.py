@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.errors import InputError
 from shelfspark.functions.isbn import lenient_isbn
+from shelfspark.jobs.reporting import log
 from shelfspark.plans.library import Library
-from shelfspark.plans.screening import Screen, key_sets
+from shelfspark.plans.screening import ISBN_COLUMNS, Screen, key_sets
 from shelfspark.schemas import (
     LABELED_BOOKS,
     LIBRARY_AUTHORS,
@@ -17,26 +18,36 @@ from shelfspark.schemas import (
     SEARCH_DOCS,
     Layout,
 )
-from shelfspark.sources.readers import conform, load, read_stored, read_table
+from shelfspark.sources.readers import conform, file_format, load, read_stored, read_table
 
 _LIBRARY = (LIBRARY_EDITIONS, LIBRARY_WORKS, LIBRARY_AUTHORS, SEARCH_DOCS)
 
-# A blocklist and the list archive name title and author differently.
-_NAMES_OF_LISTED = ("primary_isbn10", "title", "author", "list_title", "list_author")
-_LISTED_BOOKS = Layout("blocklist", dict.fromkeys(("primary_isbn13", *_NAMES_OF_LISTED), "string"))
+# The names that blocklists give to title and author, in order of preference.
+_NAMES_OF_LISTED = {
+    "title": ("title", "book_title", "name", "list_title"),
+    "author": ("author", "book_author", "contributor", "list_author"),
+}
+_LISTED_COLUMNS = (*ISBN_COLUMNS, *_NAMES_OF_LISTED["title"], *_NAMES_OF_LISTED["author"])
+_LISTED_BOOKS = Layout("blocklist", dict.fromkeys(_LISTED_COLUMNS, "string"))
 
 # Sampled negatives carry the ISBN as it was drawn, a training table the cleaned one.
 _NEGATIVES = Layout("negatives", LABELED_BOOKS.types | {"primary_isbn13": "string"}, "row_id")
 
 
 def read_listed_books(spark: SparkSession, location: str) -> DataFrame:
-    """Read the books to keep out of the negatives, from a blocklist or from the list archive."""
-    return read_table(spark, location, _LISTED_BOOKS, optional=_NAMES_OF_LISTED).selectExpr(
-        "primary_isbn13",
-        "primary_isbn10",
-        "coalesce(title, list_title) AS title",
-        "coalesce(author, list_author) AS author",
-    )
+    """Read the books to keep out of the negatives, from a blocklist or from the list archive.
+
+    Only ``primary_isbn13`` is required. All ISBN columns count, and the first title and author
+    columns that the table has. JSON records may differ, so each gives the first that it fills.
+    """
+    stored = read_stored(spark, location, _LISTED_BOOKS)
+    texts = []
+    for text, names in _NAMES_OF_LISTED.items():
+        if not (present := [name for name in names if name in stored.columns]):
+            log.warning("the blocklist %s has no %s column, so it bars less", location, text)
+        is_json = file_format(location).startswith("json")
+        texts.append(F.coalesce(*(names if is_json else present[:1] or [text])).alias(text))
+    return conform(stored, _LISTED_BOOKS, _LISTED_COLUMNS[1:]).select(*ISBN_COLUMNS, *texts)
 
 
 def read_labeled_books(spark: SparkSession, location: str) -> DataFrame:
@@ -60,8 +71,10 @@ def read_negatives(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_screen(spark: SparkSession, blocklist: str, phrases: str) -> Screen:
-    """Build the screen from a blocklist, or the list archive itself, and the barred phrases."""
-    keys = key_sets(read_listed_books(spark, blocklist))
+    """Build the screen from the barred phrases and a blocklist, its imported keys, or the archive."""
+    keys = read_stored(spark, blocklist, _LISTED_BOOKS)
+    if "match_key" not in keys.columns:
+        keys = key_sets(read_listed_books(spark, blocklist))
     return Screen.of(keys, read_table(spark, phrases, SCREEN_PHRASES))
 
 

@@ -3,13 +3,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.functions.dates import utc_day
 from shelfspark.jobs.reporting import Figures, report
+from shelfspark.ml.explanation import explain_predictions
 from shelfspark.ml.model import BookModel
 from shelfspark.plans import submissions as forms
-from shelfspark.schemas import BOOK_RECORDS, PREDICTION_LOG, SUBMISSIONS, Layout
+from shelfspark.plans.records import records_of_json, validate_records
+from shelfspark.schemas import BOOK_RECORDS, PREDICTION_LOG, SUBMISSIONS
 from shelfspark.session import concurrently
-from shelfspark.sources.readers import conform, read_or_empty, read_stored, read_table
-from shelfspark.sources.writers import append_new, append_table, not_yet_written, write_tables
+from shelfspark.sources.readers import (
+    file_format,
+    json_documents,
+    read_or_empty,
+    read_stored,
+    read_table,
+)
+from shelfspark.sources.writers import append_new_by_day, require_apart, write_table, write_tables
 from shelfspark.storage import Scratch
 
 
@@ -34,36 +43,50 @@ def score_submissions(
 def log_submissions(
     submissions: DataFrame, model: BookModel, origin: str, log: str, quarantine: str
 ) -> None:
-    """Append the forms that the log and the quarantine do not hold yet. Safe to repeat."""
-    spark = submissions.sparkSession
-    unseen = not_yet_written(forms.once_each(submissions), log, "submission_id")
+    """Append the forms that the log and the quarantine do not hold yet. Safe to repeat.
+
+    Both have one folder per UTC day of submission, and only the days of these forms are read.
+    """
+    spark, day = submissions.sparkSession, utc_day("submitted_at")
     with Scratch(spark, "log-submissions") as scratch:
-        checked = scratch.keep(forms.validate_forms(unseen), "checked")
-        scored = model.score(forms.normalize_forms(forms.valid(checked)))
+        checked = scratch.keep(forms.validate_forms(forms.once_each(submissions)), "checked")
+        days = [one for (one,) in checked.select(day).distinct().collect()]
+        entries = forms.log_entries(model.score(forms.normalize_forms(forms.valid(checked))), origin)
         concurrently(
             spark,
-            lambda: append_table(forms.log_entries(scored, origin), log),
-            lambda: append_new(forms.invalid(checked), quarantine, "submission_id"),
+            lambda: append_new_by_day(entries, log, "submission_id", utc_day("timestamp_utc"), days),
+            lambda: append_new_by_day(forms.invalid(checked), quarantine, "submission_id", day, days),
         )
 
 
-def score_records(spark: SparkSession, records: str, model_dir: str, output_dir: str) -> None:
-    """Score a table of typed book records. Writes ``scored`` and ``quarantine``.
+def score_records(
+    spark: SparkSession, records: str, model_dir: str, output_dir: str, id_column: str = "id"
+) -> Figures:
+    """Validate and score a table of book records. Writes ``scored`` and ``quarantine``.
 
     Every field of a record is optional, and subjects and languages may be arrays or list text.
-    Other columns of a Parquet or CSV table, such as ids, are passed through.
+    Other columns of a Parquet or CSV table pass through, and so does the ``id_column`` of JSON
+    records, as text. Invalid records and unreadable JSON are quarantined with what they held.
     """
     model = BookModel.load(spark, model_dir)
-    stored = read_stored(spark, records, BOOK_RECORDS)
-    layout = Layout(BOOK_RECORDS.name, dict(stored.dtypes) | BOOK_RECORDS.types)
-    write_scores(conform(stored, layout, optional=BOOK_RECORDS.types), model, output_dir)
-
-
-def write_scores(records: DataFrame, model: BookModel, output_dir: str) -> None:
-    """Write the valid records with the model's answer, and the others with their errors."""
-    checked = forms.validate_records(records)
-    parts = {"scored": model.score(forms.valid(checked)), "quarantine": forms.invalid(checked)}
-    write_tables(records.sparkSession, parts, output_dir)
+    if (kind := file_format(records)) in ("json", "jsonl"):
+        given = records_of_json(json_documents(spark, records, lines=kind == "jsonl"), id_column)
+    else:
+        given = read_stored(spark, records, BOOK_RECORDS)
+    with Scratch(spark, "score-records") as scratch:
+        checked = scratch.keep(validate_records(given), "checked")
+        valid, invalid = forms.valid(checked).drop("raw", "unreadable"), forms.invalid(checked)
+        write_tables(spark, {"scored": model.score(valid), "quarantine": invalid}, output_dir)
+        return report("records", {"scored": valid.count(), "quarantine": invalid.count()})
+
+
+def explain_submissions(spark: SparkSession, submissions: str, model_dir: str, output: str) -> None:
+    """Write how far each feature moves the saved model's prediction for each valid form."""
+    require_apart(spark, output, submissions, model_dir)
+    model = BookModel.load(spark, model_dir)
+    checked = forms.validate_forms(forms.once_each(read_table(spark, submissions, SUBMISSIONS)))
+    books = forms.normalize_forms(forms.valid(checked))
+    write_table(explain_predictions(books, model, "submission_id"), output)
 
 
 def recent_predictions(spark: SparkSession, log: str, entries: int = 10) -> DataFrame:

@@ -1,12 +1,14 @@
 """The model inputs that follow from one book alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import AS_OF_YEAR
 from shelfspark.functions.lists import clean_items, decode_list_text
 from shelfspark.functions.numbers import positive
-from shelfspark.functions.subjects import safe_subjects
+from shelfspark.functions.subjects import LEAKING_TERMS, safe_subjects
 from shelfspark.functions.text import stripped_or
 
 LABEL = "is_bestseller"
@@ -39,10 +41,16 @@ SUBJECT_FEATURE = "ol_subjects_model"
 FEATURE_COLUMNS = (*NUMERIC_FEATURES, *NAME_FEATURES, *CODE_FEATURES, SUBJECT_FEATURE)
 
 
-def derive_features(books: DataFrame, kept: list[str], as_of_year: int = AS_OF_YEAR) -> DataFrame:
+def derive_features(
+    books: DataFrame,
+    kept: list[str],
+    as_of_year: int = AS_OF_YEAR,
+    leak_terms: Sequence[str] = LEAKING_TERMS,
+) -> DataFrame:
     """The ``kept`` columns and :data:`FEATURE_COLUMNS`, with the names not yet grouped.
 
-    Subjects and languages may be arrays or list text. Tags that reveal the label are removed.
+    Subjects and languages may be arrays or list text. Tags that hold one of the
+    ``leak_terms`` reveal the label and are removed.
     """
     types = dict(books.dtypes)
     subjects, languages = (
@@ -53,7 +61,7 @@ def derive_features(books: DataFrame, kept: list[str], as_of_year: int = AS_OF_Y
         {
             "page_count": positive(F.col("page_count")),
             "language_codes": clean_items(languages),
-            SUBJECT_FEATURE: safe_subjects(subjects),
+            SUBJECT_FEATURE: safe_subjects(subjects, leak_terms),
         }
     )
     return decoded.withColumns(

@@ -16,6 +16,8 @@ from shelfspark.ml.features import LABEL
 # A fit makes hundreds of light passes. A task with fewer rows costs more to schedule than to run.
 FEWEST_ROWS_PER_TASK = 10_000
 
+FOREST_DEPTH = 8
+
 
 @dataclass(frozen=True)
 class ClassSizes:
@@ -71,6 +73,11 @@ class Learner:
         """The same learner with some MLlib parameters changed."""
         return replace(self, settings=self.settings | settings)
 
+    def with_forest_depth(self, depth: int | None) -> Self:
+        """A forest with trees of that depth, if one is given. Other learners stay as they are."""
+        is_forest = self.classifier is RandomForestClassifier
+        return self.tuned(maxDepth=depth) if is_forest and depth is not None else self
+
     def fit(self, encoded: DataFrame, sizes: ClassSizes) -> Model:
         """Fit on rows that have ``inputs`` and a label."""
         negative, positive = self.weights(sizes)
@@ -103,7 +110,7 @@ RANDOM_FOREST = Learner(
     ClassSizes.ratio_weights,
     {
         "numTrees": 400,
-        "maxDepth": 8,
+        "maxDepth": FOREST_DEPTH,
         "minInstancesPerNode": 3,
         "featureSubsetStrategy": "sqrt",
         "cacheNodeIds": True,

@@ -1,7 +1,7 @@
 """How long a listed book stays: linear models of the targets that the analysis table prepares."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.defaults import SEED, TEST_SHARE
 from shelfspark.errors import InputError
-from shelfspark.ml.training import arranged
+from shelfspark.ml.training import arranged, fit_partitions
 from shelfspark.operators.joins import lookup_join
-from shelfspark.operators.ranking import most_common, value_counts
 from shelfspark.operators.sampling import stratified_split
 from shelfspark.plans.merging import RECORD_IDS
 from shelfspark.storage import checkpointed
@@ -19,8 +18,8 @@ from shelfspark.storage import checkpointed
 CATEGORIES = ("primary_genre", "list_name", "volume_pub_month", "is_series")
 COUNTS = ("page_count", "description_word_count", "author_total_works", "ol_edition_count")
 
-# Lists and genres multiply with the data, so only the most common get a coefficient.
-_VALUES_KEPT = 150
+# Lists and genres multiply with the data, so their values are hashed and none needs a vocabulary.
+_HASH_BUCKETS = 1 << 17
 
 # Penalties against the summed loss. They pull rare genres and lists towards the average.
 _LOGISTIC_L2 = 5.0
@@ -47,7 +46,7 @@ def predict_weeks_on_list(
     """For each book with known weeks, ``predicted_weeks``, fitted on a logarithmic scale."""
     rows = _encoded(merged, test_share, seed).withColumn("label", _log_count("weeks_on_list"))
     training, size = _training_rows(rows)
-    learner = LinearRegression(regParam=_LINEAR_L2 / size, standardization=False, solver="normal")
+    learner = LinearRegression(regParam=_LINEAR_L2 / size, standardization=False, solver="l-bfgs")
     predicted = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_weeks")
     return learner.fit(training).transform(rows).select(
         *RECORD_IDS, "split", "weeks_on_list", predicted
@@ -63,24 +62,23 @@ def _encoded(merged: DataFrame, test_share: float, seed: int) -> DataFrame:
     )
     split = checkpointed(lookup_join(known, records, "record_id", "inner"))
 
-    common = most_common(value_counts(split.where("split = 'train'"), CATEGORIES), _VALUES_KEPT)
-    vocabulary = sorted(
-        name for (name,) in common.select(F.concat_ws("=", "column_name", "value")).collect()
-    )
-    if not vocabulary:
-        raise InputError("no book has weeks_on_list to learn from")
-    names = F.array([F.concat_ws("=", F.lit(column), column) for column in CATEGORIES])
     numbers = {f"log_{column}": _log_count(column) for column in COUNTS}
-    numbers |= {f"lacks_{column}": F.zeroifnull(column) <= 0 for column in COUNTS}
-    one_hot = CountVectorizerModel.from_vocabulary(vocabulary, "names", "flags")
-    assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
-    return assembler.transform(one_hot.transform(split.withColumns(numbers | {"names": names})))
+    numbers |= {f"lacks_{column}": (F.zeroifnull(column) <= 0).cast("int") for column in COUNTS}
+    # As in "=Fiction". A null, which the hasher would skip, becomes empty text.
+    names = {
+        column: F.coalesce(F.concat(F.lit("="), column), F.lit("")) for column in CATEGORIES
+    }
+    hasher = FeatureHasher(
+        inputCols=[*numbers, *names], outputCol="features", numFeatures=_HASH_BUCKETS
+    )
+    return hasher.transform(split.withColumns(numbers | names))
 
 
 def _training_rows(rows: DataFrame) -> tuple[DataFrame, int]:
     training = rows.where("split = 'train'").select(*RECORD_IDS, "features", "label")
-    size = training.count()
-    return arranged(training, size, RECORD_IDS), size
+    if not (size := training.count()):
+        raise InputError("no book has weeks_on_list to learn from")
+    return checkpointed(arranged(training, fit_partitions(size), RECORD_IDS)), size
 
 
 def _log_count(column: str) -> Column:

@@ -1,7 +1,7 @@
 """A trained model together with all that scoring needs, and its saved form."""
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from posixpath import join
 from typing import Self
 
@@ -11,6 +11,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from shelfspark import storage
 from shelfspark.defaults import AS_OF_YEAR, THRESHOLD
 from shelfspark.errors import InputError
 from shelfspark.functions.literals import literal_rows
+from shelfspark.functions.subjects import LEAKING_TERMS
 from shelfspark.ml.features import FEATURE_COLUMNS, derive_features
 from shelfspark.ml.preprocessing import Preprocessor
 
@@ -28,7 +30,15 @@ _CLASSIFIERS = {
     for kind in (LogisticRegressionModel, RandomForestClassificationModel, GBTClassificationModel)
 }
 _MANIFEST = "model.json"
-_METADATA = ("model_name", "positive_class", "threshold", "feature_columns", "as_of_year")
+_METADATA = (
+    "model_name",
+    "positive_class",
+    "threshold",
+    "feature_columns",
+    "as_of_year",
+    "leak_terms",
+    "fit_partitions",
+)
 
 
 @dataclass(frozen=True)
@@ -42,6 +52,13 @@ class BookModel:
     threshold: float = THRESHOLD
     feature_columns: list[str] = field(default_factory=lambda: list(FEATURE_COLUMNS))
     as_of_year: int = AS_OF_YEAR
+    leak_terms: list[str] = field(default_factory=lambda: list(LEAKING_TERMS))
+    fit_partitions: int | None = None
+    calibration: IsotonicRegressionModel | None = None
+
+    def features(self, books: DataFrame, kept: list[str]) -> DataFrame:
+        """The ``kept`` columns and the features of book records, derived as in training."""
+        return derive_features(books, kept, self.as_of_year, self.leak_terms)
 
     def probabilities(self, features: DataFrame) -> DataFrame:
         """Replace derived features by the unrounded ``bestseller_probability``."""
@@ -54,13 +71,31 @@ class BookModel:
     def with_probability(self, books: DataFrame) -> DataFrame:
         """Add the unrounded ``bestseller_probability`` to book records, which stay as they are."""
         packed = books.withColumn("record", F.struct("*"))
-        scored = self.probabilities(derive_features(packed, ["record"], self.as_of_year))
+        scored = self.probabilities(self.features(packed, ["record"]))
         return scored.select("record.*", "bestseller_probability")
 
+    def calibrated_on(self, held_out: DataFrame) -> Self:
+        """This model with the rising function of its probability that best predicts ``actual``.
+
+        ``held_out`` are its predictions for books that it was not fitted on.
+        """
+        isotonic = IsotonicRegression(
+            featuresCol="bestseller_probability",
+            labelCol="actual",
+            predictionCol="calibrated_probability",
+        )
+        if held_out.isEmpty():
+            raise InputError("there are no held-out books to calibrate on")
+        return replace(self, calibration=isotonic.fit(held_out))
+
+    def with_calibration(self, scored: DataFrame) -> DataFrame:
+        """Add ``calibrated_probability`` to unrounded predictions, if the model is calibrated."""
+        return scored if self.calibration is None else self.calibration.transform(scored)
+
     def score(self, books: DataFrame) -> DataFrame:
         """Add the answer given to users, which is decided before the probability is rounded."""
         likely = F.col("bestseller_probability") >= self.threshold
-        return self.with_probability(books).withColumns(
+        return self.with_calibration(self.with_probability(books)).withColumns(
             {
                 "bestseller_probability": F.round("bestseller_probability", 4),
                 "prediction": likely.cast("int"),
@@ -111,6 +146,10 @@ class BookModel:
             },
             "preprocessor": asdict(self.preprocessor),
         }
+        if self.calibration is not None:
+            calibration = storage.new_folder(spark, "calibration", folder)
+            self.calibration.save(calibration)
+            manifest["calibration"] = calibration.rpartition("/")[2]
         storage.write_text(spark, join(folder, _MANIFEST), json.dumps(manifest, indent=2))
 
     @staticmethod
@@ -123,10 +162,11 @@ class BookModel:
         """Load a saved model. Metadata that it lacks gets its default."""
         if (manifest := _read_manifest(spark, folder)) is None:
             raise InputError(f"there is no saved model in {folder}; train one first")
-        saved = manifest["classifier"]
+        saved, calibration = manifest["classifier"], manifest.get("calibration")
         return cls(
             Preprocessor(**manifest["preprocessor"]),
             _CLASSIFIERS[saved["kind"]].load(join(folder, saved["folder"])),
+            calibration=calibration and IsotonicRegressionModel.load(join(folder, calibration)),
             **{name: manifest[name] for name in _METADATA if manifest.get(name) is not None},
         )
 

@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.errors import InputError
 from shelfspark.functions.literals import constant, is_one_of
 from shelfspark.functions.text import slug
 from shelfspark.ml.features import (
@@ -25,8 +24,8 @@ NAMES_KEPT = 50
 SUBJECTS_KEPT = 75
 OTHER = "Other"
 
-# Every access and language code becomes a model input. More than this means a broken column.
-MAX_CODES = 10_000
+# The last digits of a sum depend on the order of its terms, and so on the cluster.
+_STABLE_DIGITS = 12
 
 
 def numeric_scaling(features: DataFrame) -> DataFrame:
@@ -82,14 +81,10 @@ def name_categories(features: DataFrame, kept: int = NAMES_KEPT) -> dict[str, li
 
 
 def code_categories(features: DataFrame) -> dict[str, list[str]]:
-    """All access and language codes, sorted."""
-    seen = value_counts(features, CODE_FEATURES).take(MAX_CODES + 1)
-    if len(seen) > MAX_CODES:
-        raise InputError(f"there are more than {MAX_CODES} different access and language codes")
-    return {
-        column: sorted(row.value for row in seen if row.column_name == column)
-        for column in CODE_FEATURES
-    }
+    """All access and language codes, sorted, however many there are."""
+    columns = list(CODE_FEATURES)
+    indexer = StringIndexer(inputCols=columns, outputCols=[f"{name}_index" for name in columns])
+    return dict(zip(columns, map(sorted, indexer.fit(features.select(columns)).labelsArray)))
 
 
 def group_rare_names(features: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
@@ -102,9 +97,15 @@ def group_rare_names(features: DataFrame, categories: dict[str, list[str]]) -> D
     )
 
 
+def _stable_scaling(fill: float, mean: float, std: float) -> dict[str, float]:
+    if std:
+        mean, std = (float(f"{figure:.{_STABLE_DIGITS}e}") for figure in (mean, std))
+    return {"fill": fill, "mean": mean, "std": std}
+
+
 @dataclass(frozen=True)
 class Preprocessor:
-    """Fitted preprocessing: a few hundred numbers and names, whatever the size of the data.
+    """Fitted preprocessing: the scale of each number, and the names that become inputs.
 
     Applying it is a projection, so a book is encoded alike alone, in any batch, or in a stream.
     """
@@ -125,7 +126,7 @@ class Preprocessor:
         )
         return cls(
             scaling={
-                row.feature: {"fill": row.fill_value, "mean": row.mean, "std": row.std}
+                row.feature: _stable_scaling(row.fill_value, row.mean, row.std)
                 for row in sorted(scaling, key=lambda row: NUMERIC_FEATURES.index(row.feature))
             },
             categories=names | codes,
@@ -145,6 +146,12 @@ class Preprocessor:
         """The name of each position of the ``inputs`` vector."""
         return [*self.scaling, *self.indicator_names]
 
+    @property
+    def input_features(self) -> list[str]:
+        """The feature that each position of the ``inputs`` vector comes from."""
+        one_hot = [column for column, values in self.categories.items() for _ in values]
+        return [*self.scaling, *one_hot, *[SUBJECT_FEATURE] * len(self.subjects)]
+
     def design_matrix(self, features: DataFrame) -> DataFrame:
         """Replace the features by standardized numbers and the names of the ``indicators`` at 1."""
         one_hot = [

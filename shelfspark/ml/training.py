@@ -9,68 +9,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import AS_OF_YEAR, FOLDS, SEED, TEST_SHARE
+from shelfspark.functions.subjects import LEAKING_TERMS
 from shelfspark.ml.features import LABEL, derive_features
 from shelfspark.ml.learners import FEWEST_ROWS_PER_TASK, ClassSizes, Learner
 from shelfspark.ml.metrics import METRICS, binary_metrics
 from shelfspark.ml.model import BookModel
 from shelfspark.ml.preprocessing import Preprocessor
 from shelfspark.operators.sampling import stratified_split
-from shelfspark.storage import checkpointed
+from shelfspark.storage import checkpointed, stored
 
 # Beyond this many rows, a task's binned copy of them strains an executor's memory.
 MOST_ROWS_PER_TASK = 500_000
 
 
-def arranged(
-    rows: DataFrame,
-    row_count: int,
-    id_columns: Sequence[str],
-    fewest_rows_per_task: int = FEWEST_ROWS_PER_TASK,
-    cores: int | None = None,
-) -> DataFrame:
-    """Checkpoint rows in partitions sized for a fit on ``cores``, by default all of them.
+def fit_partitions(row_count: int, fewest_rows_per_task: int = FEWEST_ROWS_PER_TASK) -> int:
+    """How many tasks share a fit: both they and their rows grow with the root of the data.
 
-    Their order is fixed by their ids. MLlib seeds its sampling per partition, so a fit then
-    repeats however the input was laid out.
+    MLlib seeds its sampling per partition, so this must not depend on the cluster.
     """
-    cores = cores or rows.sparkSession.sparkContext.defaultParallelism
-    worth_scheduling = min(cores, math.ceil(row_count / fewest_rows_per_task))
-    partitions = max(worth_scheduling, math.ceil(row_count / MOST_ROWS_PER_TASK))
-    return checkpointed(rows.repartition(partitions, *id_columns).sortWithinPartitions(*id_columns))
+    balanced = math.ceil(math.sqrt(row_count / fewest_rows_per_task))
+    return max(balanced, math.ceil(row_count / MOST_ROWS_PER_TASK), 1)
+
+
+def arranged(rows: DataFrame, partitions: int, id_columns: Sequence[str]) -> DataFrame:
+    """The rows in partitions and an order that their ids alone decide, so that a fit repeats."""
+    return rows.repartition(partitions, *id_columns).sortWithinPartitions(*id_columns)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows and the preprocessing fitted on them, which all learners share."""
+    """Training rows, encoded once for all learners, and the preprocessing fitted on them."""
 
     preprocessor: Preprocessor
     encoded: DataFrame
     sizes: ClassSizes
     as_of_year: int
+    leak_terms: Sequence[str]
 
     @classmethod
-    def of_features(cls, features: DataFrame, id_column: str, as_of_year: int) -> Self:
-        """Prepare checkpointed rows of derived features."""
+    def of_features(
+        cls, features: DataFrame, id_column: str, as_of_year: int, leak_terms: Sequence[str]
+    ) -> Self:
+        """Prepare stored rows of features that were derived with that year and those terms."""
         sizes = ClassSizes.of(features)
         preprocessor = Preprocessor.fit(features)
         encoded = preprocessor.encode(features).selectExpr(f"{id_column} AS id", LABEL, "inputs")
-        return cls(preprocessor, encoded, sizes, as_of_year)
+        encoded = checkpointed(arranged(encoded, fit_partitions(sizes.rows), ["id", LABEL]))
+        return cls(preprocessor, encoded, sizes, as_of_year, leak_terms)
 
     @classmethod
     def of_books(
-        cls, labeled: DataFrame, id_column: str = "row_id", as_of_year: int = AS_OF_YEAR
+        cls,
+        labeled: DataFrame,
+        id_column: str = "row_id",
+        as_of_year: int = AS_OF_YEAR,
+        leak_terms: Sequence[str] = LEAKING_TERMS,
     ) -> Self:
         """Prepare all labeled books, holding none out."""
-        features = checkpointed(derive_features(labeled, [id_column, LABEL], as_of_year))
-        return cls.of_features(features, id_column, as_of_year)
-
-    def fit(self, learner: Learner, cores: int | None = None) -> BookModel:
-        """Fit one learner. ``cores`` is its share of the cluster if other fits run beside it."""
-        rows = arranged(
-            self.encoded, self.sizes.rows, ["id", LABEL], learner.fewest_rows_per_task, cores
+        features = derive_features(labeled, [id_column, LABEL], as_of_year, leak_terms)
+        return cls.of_features(stored(features, "features"), id_column, as_of_year, leak_terms)
+
+    def fit(self, learner: Learner) -> BookModel:
+        """Fit one learner. The same rows give the same model on any cluster, busy or not."""
+        rows, partitions = self.encoded, fit_partitions(self.sizes.rows, learner.fewest_rows_per_task)
+        if partitions != fit_partitions(self.sizes.rows):
+            rows = arranged(rows, partitions, ["id", LABEL])
+        return BookModel(
+            self.preprocessor,
+            learner.fit(rows, self.sizes),
+            learner.name,
+            as_of_year=self.as_of_year,
+            leak_terms=list(self.leak_terms),
+            fit_partitions=partitions,
         )
-        classifier = learner.fit(rows, self.sizes)
-        return BookModel(self.preprocessor, classifier, learner.name, as_of_year=self.as_of_year)
 
 
 @dataclass(frozen=True)
@@ -81,6 +92,7 @@ class Experiment:
     id_column: str
     folds: int
     as_of_year: int
+    leak_terms: Sequence[str]
 
     @classmethod
     def of(
@@ -91,18 +103,19 @@ class Experiment:
         folds: int = FOLDS,
         seed: int = SEED,
         as_of_year: int = AS_OF_YEAR,
+        leak_terms: Sequence[str] = LEAKING_TERMS,
     ) -> Self:
         """Derive features and split. ``id_column`` must be unique within each class."""
-        features = derive_features(labeled, [id_column, LABEL], as_of_year)
+        features = derive_features(labeled, [id_column, LABEL], as_of_year, leak_terms)
         split = stratified_split(features, [LABEL], id_column, test_share, folds, seed)
-        return cls(checkpointed(split), id_column, folds, as_of_year)
+        return cls(stored(split, "features"), id_column, folds, as_of_year, leak_terms)
 
     def training_set(self, held_out_fold: int | None = None) -> TrainingSet:
         """The training rows, or those outside one fold. Nothing is learned from other rows."""
         rows = self.features.where("split = 'train'")
         if held_out_fold is not None:
             rows = rows.where(F.col("fold") != held_out_fold)
-        return TrainingSet.of_features(rows, self.id_column, self.as_of_year)
+        return TrainingSet.of_features(rows, self.id_column, self.as_of_year, self.leak_terms)
 
     def predictions(self, model: BookModel, where: Column | None = None) -> DataFrame:
         """A model's predictions for all rows, or for those that meet a condition."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.lists import clean_items, decode_list_text
 from shelfspark.functions.numbers import percent
-from shelfspark.functions.subjects import leaks_label
+from shelfspark.functions.subjects import LEAKING_TERMS, leaks_label
 from shelfspark.functions.text import has_value
 from shelfspark.operators import statistics
 from shelfspark.schemas import LABELED_BOOKS
@@ -125,7 +125,7 @@ def leakage_audit(labeled: DataFrame) -> DataFrame:
     counted = tagged.select(
         "is_bestseller",
         F.size("tags").alias("tags"),
-        F.size(F.filter("tags", leaks_label)).alias("leaks"),
+        F.size(F.filter("tags", lambda tag: leaks_label(tag, LEAKING_TERMS))).alias("leaks"),
     )
     has_leak = F.col("leaks") > 0
     return counted.groupBy("is_bestseller").agg(

@@ -1,196 +1,100 @@
-"""Forgiving title search in the volume catalog, for books whose ISBN it does not know.
+"""Forgiving search of the volume catalog by title and author.
 
-Books and volumes each spell out the variants under which they should be found: without a
-subtitle, under a co-author, with a letter missing. Every variant has a penalty, and a pair's
-penalty is the sum of both sides. That makes the cheapest volume of a variant the best for every
-book, so the catalog is reduced to one volume per variant before the join. The search is thus
-exact and linear: no pairs are enumerated, however many volumes share a title or an author.
+Books and volumes each spell out the keys under which they should be found: without a subtitle, under
+a co-author, with a letter missing. Every key has a penalty, and a pair's penalty is the sum of both
+sides. All that tells two books apart is in the key, so the cheapest volume of a key is the best for
+every book, and the catalog is reduced to those before the join. The search is thus linear: no pairs
+are listed, however many volumes share a title or an author.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.isbn import catalog_isbn
-from shelfspark.functions.text import fold_accents
 from shelfspark.operators.joins import lookup_join
+from shelfspark.plans.spellings import book_spellings, volume_spellings
 from shelfspark.plans.volumes import extract_volumes, volume_isbns
-from shelfspark.storage import checkpointed
+from shelfspark.storage import checkpointed, stored
 
-# Points of relevance, out of 100, that each liberty costs.
-NOTE_DROPPED = 5
-ARTICLE_DROPPED = 5
-SUBTITLE_DROPPED = 15
-CO_AUTHOR = 3
-INITIAL_ONLY = 8
-LETTER_DROPPED = 10
-AUTHOR_UNKNOWN = 40
+# Out of 100 points of relevance, a match may lose so many.
+MAX_PENALTY = 40
 
-# Shorter titles and names differ from others by one letter too often to forgive it.
-_MIN_LENGTH_FOR_TYPO = 8
+# A letter that one side lacks costs these points, divided by the letters of its title or name.
+TYPO_WEIGHT = 100
 
-_NOTE = r"\([^()]*\)|\[[^\[\]]*\]"
-_SUBTITLE = r"(?sU)(?::|\s[-–—]\s).*"
-_ARTICLE = r"(?U)^\W*(?:the|an?)\s"
-_NAME_SEPARATOR = r"(?U)\s(?:and|with|&)\s|;"
+_KEY = ["number", "title", "name"]
 
 
 def search_by_title(books: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each book without an ISBN hit, its most relevant volume, or nulls if none is close.
-
-    ``relevance`` is 1 if title and first author agree apart from case, accents and punctuation.
-    Ties go to the catalog's own ranking. A book without an author matches on its title alone, and
-    only if all volumes of that title have the same first author.
-    """
+    """:func:`find_volumes` for the books whose ISBN the catalog does not know."""
     known_isbns = catalog.select(F.explode(volume_isbns()).alias("isbn_key")).distinct()
     keyed = books.withColumn("isbn_key", catalog_isbn("primary_isbn13"))
-    unmatched = lookup_join(keyed, known_isbns, "isbn_key", "left_anti")
-    wanted = checkpointed(unmatched.select("book_id", "title", "author"))
-    questions = checkpointed(_book_spellings(wanted))
-    answers = _best_volume_per_variant(_volume_spellings(catalog), questions)
-
-    penalty = (F.col("penalty") + F.col("hit.penalty")).alias("penalty")
-    best = (
-        lookup_join(_variants(questions), answers, ["anchor", "variant"], "inner")
-        # Titles that agree only once both have lost a subtitle are two books of one series.
-        .withColumn("hit", F.expr("if(cut, uncut_hit, hit)"))
-        .where("hit IS NOT NULL")
-        .groupBy("book_id")
-        .agg(F.min(F.struct(penalty, "hit.hit_rank", "hit.volume_id")).alias("best"))
-        .selectExpr("book_id", "best.volume_id", "(100 - best.penalty) / 100 AS relevance")
-    )
-    details = extract_volumes(catalog).select("volume_id", "volume_title", "volume_authors")
-    found = wanted.join(lookup_join(best, details, "volume_id"), "book_id", "left")
-    return found.select(*wanted.columns, *details.columns, "relevance")
-
-
-def _book_spellings(books: DataFrame) -> DataFrame:
-    folded = books.withColumns({"title": _fold("title"), "credits": _fold("author")})
-    named = folded.select("book_id", _title_forms().alias("titles"), _name_forms().alias("names"))
-    anonymous = F.array(_form(F.lit(""), AUTHOR_UNKNOWN))
-    names = F.when(F.size("names") == 0, anonymous).otherwise(F.col("names"))
-    return _spellings(named.withColumn("names", names))
-
+    return find_volumes(lookup_join(keyed, known_isbns, "isbn_key", "left_anti"), catalog, "book_id")
 
-def _volume_spellings(catalog: DataFrame) -> DataFrame:
-    credits = F.array_join("volume_info.authors", ";").alias("credits")
-    folded = (
-        catalog.groupBy("volume_info.title", "volume_info.subtitle", credits)
-        .agg(F.min(F.struct("hit_rank", "volume_id")).alias("first"))
-        .withColumns({text: _fold(text) for text in ("title", "subtitle", "credits")})
-    )
-    full_title = _form(_letters(F.concat("title", "subtitle")), 0)
-    named = folded.select(
-        "first.*",
-        F.array_append(_title_forms(), F.when(F.col("subtitle") != "", full_title)).alias("titles"),
-        F.array_append(_name_forms(), _form(F.lit(""), 0)).alias("names"),
-    )
-    return _spellings(named.withColumn("first_author", F.xxhash64(F.get("names.text", 0))))
 
+def find_volumes(books: DataFrame, catalog: DataFrame, id_column: str) -> DataFrame:
+    """For each book's ``title`` and ``author``, its most relevant volume, or nulls if none is close.
 
-def _spellings(named: DataFrame) -> DataFrame:
-    """Combine each row's ``titles`` and ``names`` into an exact ``anchor`` and a ``text``.
-
-    A typo is forgiven in the text only. Titles and names take both roles in turn, so either may
-    have one but not both, which keeps the variants of a row linear in its length.
+    ``relevance`` is 1 if title and first author agree apart from case, accents and punctuation. The
+    number in a series must agree, and only one side may leave out a subtitle or a given name. A
+    book that has no volume of its own spelling may differ by a typo in its title and one in its
+    author. Ties go to the catalog's own ranking. A book without an author matches on its title
+    alone, and only if all volumes of that title have the same first author.
     """
-    kept = named.drop("titles", "names").columns
-    pairs = (
-        named.withColumn("title", F.explode_outer("titles"))
-        .where("title.text <> ''")
-        .withColumn("name", F.explode_outer("names"))
-        .withColumn("typos", F.expr("title.typos AND name.typos"))
-    )
+    wanted = checkpointed(books.select(id_column, "title", "author"))
+    asked = checkpointed(book_spellings(wanted.withColumnRenamed(id_column, "book")))
+    offered = stored(volume_spellings(catalog), "volume-spellings")
+    exact = checkpointed(_best_volumes(asked, offered))
+
+    asked = asked.join(exact, "book", "left_anti")
+    for text in ("title", "name"):
+        # Names are spelled out only for the few titles that both sides turn out to share.
+        shared = _KEY[: _KEY.index(text) + 1]
+        asked = checkpointed(_with_typos(asked, text))
+        offered = checkpointed(_among(_with_typos(offered, text), asked, shared))
+        asked = _among(asked, offered, shared)
+    best = exact.union(_best_volumes(asked, offered)).withColumnRenamed("book", id_column)
 
-    def anchored_by(exact: str, loose: str) -> Column:
-        anchor = F.xxhash64(F.lit(exact), f"{exact}.text")
-        return F.struct(anchor.alias("anchor"), F.col(f"{loose}.text").alias("text"))
-
-    # A pair that allows no typo is found through its title alone.
-    roles = F.array(anchored_by("title", "name"), F.when(pairs.typos, anchored_by("name", "title")))
-    return pairs.withColumn("roles", F.array_compact(roles)).selectExpr(
-        *kept,
-        "title.penalty + name.penalty AS penalty",
-        "typos",
-        "title.cut",
-        "inline_outer(roles)",
-    )
-
-
-def _variants(spellings: DataFrame) -> DataFrame:
-    """Each text as it is and, where typos are forgiven, without each one of its letters."""
-    gaps = f"sequence(0, if(typos AND length(text) >= {_MIN_LENGTH_FOR_TYPO}, length(text), 0))"
-    shortened = "if(gap = 0, text, overlay(text PLACING '' FROM gap FOR 1))"
-    return (
-        spellings.selectExpr("*", f"explode({gaps}) AS gap")
-        # "Book 1" is no misspelling of "Book 2".
-        .where("gap = 0 OR substring(text, gap, 1) NOT BETWEEN '0' AND '9'")
-        .withColumn("variant", F.expr(f"xxhash64({shortened})"))
-        .withColumn("penalty", F.expr(f"penalty + if(gap = 0, 0, {LETTER_DROPPED})"))
-    )
+    details = extract_volumes(catalog).select("volume_id", "volume_title", "volume_authors")
+    found = wanted.join(lookup_join(best, details, "volume_id"), id_column, "left")
+    return found.select(*wanted.columns, *details.columns, "relevance")
 
 
-def _best_volume_per_variant(volumes: DataFrame, questions: DataFrame) -> DataFrame:
-    """Only volumes that share an anchor with some book are worth spelling out."""
-    asked = lookup_join(volumes, questions.select("anchor").distinct(), "anchor", "left_semi")
-    offer = F.struct("penalty", "hit_rank", "volume_id")
-    return (
-        _variants(asked)
-        .groupBy("anchor", "variant")
+def _best_volumes(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """A key has at most four offers, one for each choice of what was ``shortened``."""
+    offers = (
+        offered.groupBy(*_KEY, F.col("shortened").alias("offer_shortened"))
         .agg(
-            F.min(offer).alias("hit"),
-            F.min(F.when(~F.col("cut"), offer)).alias("uncut_hit"),
-            F.expr("every(text <> '') OR min(first_author) = max(first_author) AS is_certain"),
+            F.min(F.struct("penalty", "hit_rank", "volume_id")).alias("offer"),
+            F.expr("every(is_named) OR min(first_author) = max(first_author) AS is_certain"),
         )
         .where("is_certain")
     )
-
-
-def _form(
-    text: Column, penalty: Column | int, typos: bool = False, cut: Column | bool = False
-) -> Column:
-    """A title or name in one form: whether it forgives ``typos``, and had a subtitle ``cut``."""
-    fields = {"text": text, "penalty": penalty, "typos": typos, "cut": cut}
-    return F.struct([F.lit(value).alias(name) for name, value in fields.items()])
-
-
-def _title_forms() -> Column:
-    """The title as given, without notes in brackets, and without subtitle and article."""
-    has_note = F.col("title").rlike(_NOTE)
-    plain = F.regexp_replace("title", _NOTE, " ")
-    main = F.regexp_replace(plain, f"{_SUBTITLE}|{_ARTICLE}", "")
-    plain_penalty = F.when(has_note, NOTE_DROPPED).otherwise(0)
-    has_subtitle = plain.rlike(_SUBTITLE)
-    shortening = F.when(has_subtitle, SUBTITLE_DROPPED).otherwise(ARTICLE_DROPPED)
-    return F.array(
-        F.when(has_note, _form(_letters("title"), 0)),
-        _form(_letters(plain), plain_penalty, typos=True),
-        F.when(main != plain, _form(_letters(main), plain_penalty + shortening, cut=has_subtitle)),
+    penalty = (F.col("penalty") + F.col("offer.penalty")).alias("penalty")
+    return (
+        lookup_join(asked, offers, _KEY, "inner")
+        # What agrees only once both sides are shortened is another book of the series, or a namesake.
+        .where(F.expr("shortened & offer_shortened = 0") & (penalty <= MAX_PENALTY))
+        .groupBy("book")
+        .agg(F.min(F.struct(penalty, "offer.hit_rank", "offer.volume_id")).alias("best"))
+        .selectExpr("book", "best.volume_id", "(100 - best.penalty) / 100 AS relevance")
     )
 
 
-def _name_forms() -> Column:
-    """Each credited person by full name and by initial and surname; ``Doe, Jo`` is ``Jo Doe``."""
-
-    def forms(person: Column, index: Column) -> Column:
-        in_order = F.regexp_replace(person, r"(?s)^([^,]+),([^,]+)\z", "$2 $1")
-        short = F.regexp_replace(in_order, r"(?sU)^\W*(\w).*\s(\S*\w)\W*\z", "$1$2")
-        penalty = F.when(index == 0, 0).otherwise(CO_AUTHOR)
-        return F.array(
-            _form(_letters(in_order), penalty, typos=True),
-            _form(_letters(short), penalty + INITIAL_ONLY),
-        )
-
-    people = F.filter(F.split("credits", _NAME_SEPARATOR), lambda person: _letters(person) != "")
-    return F.flatten(F.transform(people, forms))
-
-
-def _fold(text: str) -> Column:
-    """Lower-case text without accents. Unlike an exact key, it keeps letters of other scripts."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    unstroked = F.replace(F.translate(fold_accents(lowered), "øłđ", "old"), F.lit("ß"), F.lit("ss"))
-    unmarked = F.regexp_replace(unstroked, r"\p{M}+", "")
-    return F.when(F.octet_length(text) == F.length(text), lowered).otherwise(unmarked)
+def _with_typos(spellings: DataFrame, text: str) -> DataFrame:
+    """Each spelling with the hash of its title or name, whole and without each one of its letters."""
+    cost = f"int(ceil({TYPO_WEIGHT} / greatest(length({text}), 1)))"
+    gaps = f"sequence(0, if(is_named AND penalty + {cost} <= {MAX_PENALTY}, length({text}), 0))"
+    shortened = f"if(gap = 0, {text}, overlay({text} PLACING '' FROM gap FOR 1))"
+    return (
+        spellings.selectExpr("*", f"explode({gaps}) AS gap")
+        # "Room 101" is no misspelling of "Room 102".
+        .where(f"gap = 0 OR substring({text}, gap, 1) NOT BETWEEN '0' AND '9'")
+        .withColumn("penalty", F.expr(f"penalty + if(gap = 0, 0, {cost})"))
+        .withColumn(text, F.expr(f"xxhash64({shortened})"))
+        .drop("gap")
+    )
 
 
-def _letters(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")
+def _among(spellings: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    return lookup_join(spellings, others.select(keys).distinct(), keys, "left_semi")

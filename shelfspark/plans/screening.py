@@ -26,14 +26,13 @@ REASONS = (
 REPEAT = "repeat"
 ACCEPTED = "accepted"
 
-# Phrases travel inside the plan up to this number; beyond it they are joined like other keys.
-MAX_INLINE_PHRASES = 250
+# The columns in which a table of listed books may hold ISBNs.
+ISBN_COLUMNS = ("primary_isbn13", "primary_isbn10", "isbn13", "isbn_13")
 
-_ISBNS = ("primary_isbn13", "primary_isbn10")
 _TEXTS = ("title", "author")
 
 
-def listed_isbns(listed: DataFrame, columns: tuple[str, ...] = _ISBNS) -> DataFrame:
+def listed_isbns(listed: DataFrame, columns: tuple[str, ...] = ISBN_COLUMNS[:2]) -> DataFrame:
     """The distinct valid ``isbn13`` in some columns of the listed books."""
     spellings = listed.select(*columns).distinct()
     return spellings.select(F.explode(strict_isbns(F.array(*columns))).alias("isbn13")).distinct()
@@ -44,9 +43,23 @@ def key_sets(listed: DataFrame) -> DataFrame:
 
     A book is listed week after week, so its spellings are made distinct before being normalized.
     """
-    spellings = listed.select(*_ISBNS, *_TEXTS).distinct()
-    keyed = _normalized(spellings).withColumn("isbns", strict_isbns(F.array(*_ISBNS)))
-    return keyed.select(F.inline(_listing_keys())).distinct()
+    return _keys_of(_spellings(listed).distinct()).distinct()
+
+
+def key_counts(listed: DataFrame) -> DataFrame:
+    """:func:`key_sets` with ``row_count``, the rows that give each key at least once."""
+    keys = _keys_of(_spellings(listed).groupBy("isbns", *_TEXTS).count(), "count")
+    return keys.groupBy("kind", "match_key").agg(F.sum("count").alias("row_count"))
+
+
+def _spellings(listed: DataFrame) -> DataFrame:
+    isbns = F.array(*(column for column in ISBN_COLUMNS if column in listed.columns))
+    return listed.select(isbns.alias("isbns"), *_TEXTS)
+
+
+def _keys_of(spellings: DataFrame, *kept: str) -> DataFrame:
+    keyed = _normalized(spellings).withColumn("isbns", F.array_distinct(strict_isbns("isbns")))
+    return keyed.select(*kept, F.inline(_listing_keys()))
 
 
 def _normalized(books: DataFrame) -> DataFrame:
@@ -67,40 +80,25 @@ def _listing_keys() -> Column:
     return F.concat(F.transform("isbns", lambda isbn: _key("isbn", isbn)), F.array_compact(by_name))
 
 
-def _substring_keys(text: str, lengths: range) -> Column:
-    """Every piece of a normalized title or author that is as long as some phrase."""
-    sizes = F.sequence(F.lit(lengths[0]), F.lit(lengths[-1]))
-
-    def starting_at(start: Column) -> Column:
-        pieces = F.transform(sizes, lambda size: F.substring(f"{text}_key", start, size))
-        return F.transform(pieces, lambda piece: _key(f"{text}_phrase", piece))
-
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(f"{text}_key")), starting_at))
-
-
 @dataclass(frozen=True)
 class Screen:
     """What books are tested against: ``keys``, each with its reason, and barred phrases."""
 
     keys: DataFrame
-    inline_phrases: dict[str, list[str]]
-    joined_phrase_lengths: range | None = None
+    phrases: dict[str, list[str]]
 
     @classmethod
-    def of(cls, keys: DataFrame, phrases: DataFrame, max_inline: int = MAX_INLINE_PHRASES) -> Self:
-        """Combine :func:`key_sets` with a table of ``phrase, applies_to``."""
+    def of(cls, keys: DataFrame, phrases: DataFrame) -> Self:
+        """Combine :func:`key_sets` with a table of ``phrase, applies_to``.
+
+        The phrases are kept by hand and do not grow with the data, so they travel in the plan.
+        """
         keys = keys.selectExpr("kind", "match_key", "'listed_' || kind AS key_reason")
-        phrases = phrases.where((F.col("phrase") != "") & F.col("applies_to").isin(*_TEXTS))
-        few = sorted(phrases.take(max_inline + 1))
-        if len(few) <= max_inline:
-            inline = {
-                text: [row.phrase for row in few if row.applies_to == text] for text in _TEXTS
-            }
-            return cls(keys, inline)
-        shortest, longest = phrases.selectExpr("min(length(phrase))", "max(length(phrase))").first()
-        as_keys = phrases.selectExpr("applies_to || '_phrase' AS kind", "phrase AS match_key")
-        as_keys = as_keys.distinct().selectExpr("*", "kind AS key_reason")
-        return cls(keys.unionByName(as_keys), {}, range(shortest, longest + 1))
+        barred = phrases.where(F.col("phrase") != "").collect()
+        by_text = {
+            text: sorted({row.phrase for row in barred if row.applies_to == text}) for text in _TEXTS
+        }
+        return cls(keys, by_text)
 
     def reasons(
         self, books: DataFrame, identity: list[str], prior: Column | None = None
@@ -113,15 +111,12 @@ class Screen:
         prior = F.lit(None).cast("string") if prior is None else prior
         by_phrase = [
             F.when(contains_any(f"{text}_key", phrases), f"{text}_phrase")
-            for text, phrases in self.inline_phrases.items()
+            for text, phrases in self.phrases.items()
         ]
-        keys = [_listing_keys()]
-        if lengths := self.joined_phrase_lengths:
-            keys += [_substring_keys(text, lengths) for text in _TEXTS]
         prepared = _normalized(books).select(
             *identity,
             F.coalesce(prior, *by_phrase).alias("own_reason"),
-            F.when(prior.isNull(), F.concat(*keys)).alias("keys"),
+            F.when(prior.isNull(), _listing_keys()).alias("keys"),
         )
         probes = prepared.select(*identity, "own_reason", F.inline_outer("keys"))
 

@@ -54,19 +54,11 @@ def validate_forms(submissions: DataFrame) -> DataFrame:
             .when(~in_range, f"{field}:out_of_range")
         )
 
-    return _with_errors(submissions, [error(field) for field in FORM_NUMBERS])
+    return with_errors(submissions, [error(field) for field in FORM_NUMBERS])
 
 
-def validate_records(records: DataFrame) -> DataFrame:
-    """Add ``errors`` and ``is_valid`` to book records whose numbers are already typed."""
-    errors = [
-        F.when(~F.col(column).between(*bounds), f"{column}:out_of_range")
-        for column, bounds in VALID_RANGES.items()
-    ]
-    return _with_errors(records, errors)
-
-
-def _with_errors(rows: DataFrame, errors: list[Column]) -> DataFrame:
+def with_errors(rows: DataFrame, errors: list[Column]) -> DataFrame:
+    """Add the ``errors`` that are not null, and ``is_valid`` if there are none."""
     listed = rows.withColumn("errors", F.array_compact(F.array(*errors)))
     return listed.withColumn("is_valid", F.size("errors") == 0)
 

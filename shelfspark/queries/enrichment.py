@@ -17,6 +17,8 @@ from shelfspark.schemas import (
     LIBRARY_WORKS,
     LIST_ENTRIES,
     SEARCH_DOCS,
+    TITLE_LOOKUPS,
+    VARIANT_VOLUMES,
     VOLUME_RECORDS,
 )
 from shelfspark.sources.readers import load, read_or_empty, table_path
@@ -52,6 +54,12 @@ def relevance_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_title_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each book that came without an ISBN, its volume among the catalog's and the searched."""
+    catalog = load(spark, data_dir, CATALOG_VOLUMES).union(load(spark, data_dir, VARIANT_VOLUMES))
+    return relevance.find_volumes(load(spark, data_dir, TITLE_LOOKUPS), catalog, "lookup_id")
+
+
 def triage_volume_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each book's saved volume record can be reused."""
     return _triaged(spark, data_dir).select("book_id", "cache_key", "saved.record_id", "action")
@@ -103,4 +111,4 @@ def enrich_from_library(spark: SparkSession, data_dir: str) -> DataFrame:
         output,
         table_path(data_dir, LIBRARY_RECORDS),
     )
-    return read_or_empty(spark, join(output, "new_records.json"), DECODED_LIBRARY_RECORDS)
+    return read_or_empty(spark, join(output, "new_records.jsonl"), DECODED_LIBRARY_RECORDS)

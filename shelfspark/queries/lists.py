@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.jobs import blocklist
 from shelfspark.jobs import lists as jobs
-from shelfspark.plans import archive, payloads
+from shelfspark.plans import archive, history, payloads
 from shelfspark.schemas import LIST_ENTRIES, WEEKLY_PAYLOADS
 from shelfspark.sources.readers import load, table_path
 from shelfspark.storage import new_folder
@@ -84,3 +84,8 @@ def longest_running_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's ISBNs under each cleaning rule, side by side."""
     return archive.cleaned_isbns(load(spark, data_dir, LIST_ENTRIES))
+
+
+def list_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's unbroken runs on each list, with debut, peak, and observed and reported length."""
+    return history.list_runs(load(spark, data_dir, LIST_ENTRIES))

@@ -142,3 +142,27 @@ SELECT entry_id, {lenient_isbn("primary_isbn13")} AS isbn_lenient,
        {_isbn10("primary_isbn10")} AS isbn10_repaired
 FROM list_entries
 """
+
+LIST_RUNS = f"""
+WITH weeks AS (
+    SELECT coalesce({usable_isbn("primary_isbn13")},
+                    coalesce(title, 'nan') || ' - ' || coalesce(author, 'nan')) AS book_id,
+           list_name_encoded, published_date AS week, min(list_rank) AS rank,
+           max(weeks_on_list) AS reported
+    FROM list_entries WHERE published_date IS NOT NULL AND list_name_encoded IS NOT NULL
+    GROUP BY ALL
+), marked AS (
+    SELECT *, max(week) OVER (PARTITION BY list_name_encoded) AS newest,
+           coalesce(week - lag(week) OVER own > 7, true) AS is_debut
+    FROM weeks WINDOW own AS (PARTITION BY book_id, list_name_encoded ORDER BY week)
+), numbered AS (
+    SELECT *, sum(is_debut::INT) OVER (PARTITION BY book_id, list_name_encoded ORDER BY week) AS run
+    FROM marked
+)
+SELECT book_id, list_name_encoded, run::INT AS run_no, min(week) AS first_week,
+       max(week) AS last_week, count(*)::INT AS weeks_seen,
+       min(rank) FILTER (WHERE is_debut) AS debut_rank, min(rank) AS peak_rank,
+       first(week ORDER BY rank, week) FILTER (WHERE rank IS NOT NULL) AS peak_week,
+       max(reported) AS reported_weeks, max(week) = max(newest) AS still_running
+FROM numbered GROUP BY book_id, list_name_encoded, run
+"""

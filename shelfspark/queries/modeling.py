@@ -13,9 +13,10 @@ from shelfspark.ml.model import BookModel
 from shelfspark.ml.training import Experiment, TrainingSet
 from shelfspark.operators.ranking import value_counts
 from shelfspark.operators.sampling import stratified_split
+from shelfspark.plans.history import author_histories
 from shelfspark.queries.analysis import build_merged_features
 from shelfspark.queries.serving import serving_folder
-from shelfspark.schemas import LABELED_BOOKS
+from shelfspark.schemas import LABELED_BOOKS, LIST_ENTRIES
 from shelfspark.sources.readers import load, read_table, table_path
 from shelfspark.storage import checkpointed, new_folder
 
@@ -139,6 +140,19 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labeled book's boosted probability, before and after calibration on held-out books."""
+    output = new_folder(spark, "calibration")
+    model_dir, table = join(output, "model"), join(output, "probabilities")
+    jobs.calibrate_model(spark, table_path(data_dir, LABELED_BOOKS), model_dir, table)
+    return spark.read.parquet(table)
+
+
+def author_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each labeled book, its author's list record from before its year, without its title."""
+    return author_histories(load(spark, data_dir, LABELED_BOOKS), load(spark, data_dir, LIST_ENTRIES))
+
+
 def predict_long_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed book's probability of staying on a list for 26 weeks or more."""
     return longevity.predict_long_run(build_merged_features(spark, data_dir))

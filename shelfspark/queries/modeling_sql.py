@@ -1,7 +1,15 @@
 """What the feature engineering queries return, in DuckDB SQL."""
 
-from shelfspark.ml.features import NUMERIC_FEATURES
-from shelfspark.queries.sql_fragments import clean_items, leaks, list_items, strip
+from shelfspark.queries.sql_fragments import clean_items, leaks, list_items, normalize, strip
+
+# Stated apart from the code that is compared with these statements.
+NUMERIC_FEATURES = (
+    "publish_year page_count ol_edition_count ol_first_publish_year book_age first_publish_age"
+    " publication_gap log_page_count log_edition_count num_ol_subjects num_ol_languages"
+    " has_page_count has_ol_edition_count has_ol_subjects has_ebook_access has_ol_languages"
+    " has_first_publish_year"
+).split()
+TEXT_FEATURES = ("publisher_grouped", "author_grouped", "ol_ebook_access", "primary_language")
 
 
 def _name(column: str) -> str:
@@ -91,7 +99,7 @@ def design_matrix_of(features: str, id_column: str) -> str:
     )
     categories = ", ".join(
         f"if({column} IN (SELECT {column} FROM training), ['{column}_' || {column}], [])"
-        for column in ("publisher_grouped", "author_grouped", "ol_ebook_access", "primary_language")
+        for column in TEXT_FEATURES
     )
     return f"""{_FITTED}
     SELECT {id_column}, {numbers},
@@ -102,3 +110,19 @@ def design_matrix_of(features: str, id_column: str) -> str:
 
 
 TRAINING_DESIGN_MATRIX = design_matrix_of("SELECT * FROM training", "row_id")
+
+AUTHOR_HISTORIES = f"""
+WITH listed AS MATERIALIZED (
+    SELECT {normalize("author")} AS a, {normalize("title")} AS t, published_date, list_name, list_rank
+    FROM list_entries
+), books AS MATERIALIZED (
+    SELECT row_id, publish_year, {normalize("author")} AS a, {normalize("title")} AS t
+    FROM labeled_books
+)
+SELECT row_id, count(DISTINCT listed.t) AS prior_titles,
+       count(DISTINCT published_date) AS prior_weeks, count(DISTINCT list_name) AS prior_lists,
+       min(list_rank) AS best_prior_rank, max(published_date) AS last_listed
+FROM books LEFT JOIN (SELECT * FROM listed WHERE a <> '' AND t <> '') listed
+    ON listed.a = books.a AND listed.t <> books.t AND year(published_date) < publish_year
+GROUP BY row_id
+"""

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from shelfspark import storage
 from shelfspark.jobs import end_to_end
 from shelfspark.jobs import scoring as jobs
+from shelfspark.ml.drift import monthly_drift
 from shelfspark.ml.features import derive_features
-from shelfspark.ml.model import BookModel
 from shelfspark.ml.preprocessing import Preprocessor
 from shelfspark.plans import submissions
 from shelfspark.plans.screening import extract_candidates
 from shelfspark.queries.serving import serving_model
 from shelfspark.schemas import LABELED_BOOKS, PREDICTION_LOG, SEARCH_DOCS, SUBMISSIONS
 from shelfspark.sources.readers import load, read_or_empty, table_path
+from shelfspark.sources.writers import write_table
 
 
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +62,9 @@ def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_catalog_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's answer for every valid candidate of the search catalog."""
     output = storage.new_folder(spark, "score-catalog")
-    model = BookModel.load(spark, serving_model(spark, data_dir))
-    jobs.write_scores(extract_candidates(load(spark, data_dir, SEARCH_DOCS)), model, output)
+    candidates = join(output, "candidates")
+    write_table(extract_candidates(load(spark, data_dir, SEARCH_DOCS)), candidates)
+    jobs.score_records(spark, candidates, serving_model(spark, data_dir), output)
     return spark.read.parquet(join(output, "scored")).select(
         "candidate_id",
         "primary_isbn13",
@@ -74,6 +76,18 @@ def score_catalog_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every valid form, how far each feature moves the saved model's log-odds."""
+    output, model_dir = storage.new_folder(spark, "explanations"), serving_model(spark, data_dir)
+    jobs.explain_submissions(spark, table_path(data_dir, SUBMISSIONS), model_dir, output)
+    return spark.read.parquet(output)
+
+
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far each feature of the valid forms is from the training table's."""
+    return monthly_drift(load(spark, data_dir, LABELED_BOOKS), normalize_submissions(spark, data_dir))
+
+
 def training_set_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """A labeled training table built from the raw sources alone."""
     output = storage.new_folder(spark, "training-set")

@@ -2,7 +2,13 @@
 
 from shelfspark.queries.enrichment_sql import FLAT_VOLUMES, RECORDS_OF_EDITIONS, VOLUME_MATCHES
 from shelfspark.queries.lists_sql import UNIQUE_BOOKS
-from shelfspark.queries.modeling_sql import design_matrix_of, features_of
+from shelfspark.queries.modeling_sql import (
+    MODEL_FEATURES,
+    NUMERIC_FEATURES,
+    TEXT_FEATURES,
+    design_matrix_of,
+    features_of,
+)
 from shelfspark.queries.negatives_sql import ACCEPTED_CANDIDATES
 from shelfspark.queries.sql_fragments import clean_items, lenient_isbn, strip, whole_number, year
 
@@ -59,3 +65,38 @@ SELECT * EXCLUDE (candidate_id, primary_isbn13), primary_isbn13 AS book_key,
        primary_isbn13 AS isbn13_clean
 FROM ({ACCEPTED_CANDIDATES})
 """
+
+
+def _drift(feature: str, distance: str) -> str:
+    return f"""
+    SELECT submitted_month, '{feature}' AS feature,
+           sum(t)::BIGINT AS training_rows, sum(s)::BIGINT AS scoring_rows,
+           sum(if(value IS NULL, t, 0))::BIGINT AS training_missing,
+           sum(if(value IS NULL, s, 0))::BIGINT AS scoring_missing, {distance} AS distance
+    FROM (SELECT *, sum(gap) OVER (PARTITION BY submitted_month ORDER BY value) AS gap_so_far
+          FROM (SELECT *, known_t / nullif(sum(known_t) OVER whole, 0)
+                          - known_s / nullif(sum(known_s) OVER whole, 0) AS gap
+                FROM (SELECT submitted_month, {feature} AS value,
+                             count(*) FILTER (WHERE is_training) AS t, count(*) - t AS s,
+                             if(value IS NULL, NULL, t) AS known_t,
+                             if(value IS NULL, NULL, s) AS known_s
+                      FROM sides GROUP BY submitted_month, {feature})
+                WINDOW whole AS (PARTITION BY submitted_month)))
+    GROUP BY submitted_month"""
+
+
+_MONTH = "date_trunc('month', make_timestamp(epoch_us(submitted_at)))::DATE AS submitted_month"
+_DRIFTS = [
+    *(_drift(feature, "max(abs(gap_so_far))") for feature in NUMERIC_FEATURES),
+    *(_drift(feature, "sum(abs(gap)) / 2") for feature in TEXT_FEATURES),
+]
+
+MONTHLY_DRIFT = f"""
+WITH scoring AS MATERIALIZED ({features_of(NORMALIZED_SUBMISSIONS, _MONTH)}), sides AS MATERIALIZED (
+    SELECT *, false AS is_training FROM scoring
+    UNION ALL BY NAME
+    SELECT *, true AS is_training
+    FROM ({MODEL_FEATURES}), (SELECT DISTINCT submitted_month FROM scoring)
+)
+{" UNION ALL ".join(_DRIFTS)}
+"""

@@ -293,3 +293,9 @@ PREDICTION_LOG = Layout(
 )
 
 SCREEN_PHRASES = Layout("screen_phrases", {"phrase": "string", "applies_to": "string"})
+
+TITLE_LOOKUPS = Layout(
+    "title_lookups", {"lookup_id": "bigint", "title": "string", "author": "string"}, "lookup_id"
+)
+
+VARIANT_VOLUMES = Layout("variant_volumes", CATALOG_VOLUMES.types)

@@ -16,14 +16,12 @@ from shelfspark.schemas import Layout
 # RFC 4180: a header, doubled quotes, and line breaks allowed inside quoted cells.
 CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True}
 
-# JSON files up to this size are read whole and may spread an object over lines.
-WHOLE_JSON_BYTES = 8 << 20
+_FORMATS = {".csv": "csv", ".json": "json", ".jsonl": "jsonl"}
 
 
 def file_format(location: str) -> str:
-    """``csv``, ``json`` or ``parquet``, by the ending of the location."""
-    ending = splitext(location.rstrip("/"))[1].lower()
-    return {".csv": "csv", ".json": "json"}.get(ending, "parquet")
+    """``csv``, ``json``, ``jsonl`` or ``parquet``, by the ending of the location."""
+    return _FORMATS.get(splitext(location.rstrip("/"))[1].lower(), "parquet")
 
 
 def table_path(data_dir: str, layout: Layout) -> str:
@@ -61,14 +59,23 @@ def read_stored(spark: SparkSession, location: str, layout: Layout) -> DataFrame
     match file_format(location):
         case "csv":
             return read_csv(spark, location)
-        case "json":
-            rows = read_json(spark, location, layout)
-            unnumbered = layout.row_id and not rows.where(F.isnull(layout.row_id)).isEmpty()
-            return rows.drop(layout.row_id) if unnumbered else rows
+        case "json" | "jsonl" as kind:
+            rows = read_json(spark, location, layout, lines=kind == "jsonl")
+            return rows.drop(layout.row_id) if _is_unnumbered(rows, layout) else rows
         case _:
             return spark.read.parquet(location)
 
 
+def _is_unnumbered(rows: DataFrame, layout: Layout) -> bool:
+    """Ids give the order of saving, which is unknown for a mix of rows with and without them."""
+    if not layout.row_id:
+        return False
+    numbered, total = rows.agg(F.count(layout.row_id), F.count("*")).first()
+    if 0 < numbered < total:
+        raise InputError(f"{total - numbered} of {total} {layout.name} lack their {layout.row_id}")
+    return numbered < total
+
+
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read headered CSV with every column as text, so that no ISBN is taken for a number.
 
@@ -80,28 +87,23 @@ def read_csv(spark: SparkSession, location: str) -> DataFrame:
     return strict.schema(schema).csv(location)
 
 
-def read_json(
-    spark: SparkSession, location: str, layout: Layout, whole_bytes: int = WHOLE_JSON_BYTES
-) -> DataFrame:
-    """Read the ``.json`` files of a folder and ignore all others. Absent keys give null.
+def read_json(spark: SparkSession, location: str, layout: Layout, lines: bool = False) -> DataFrame:
+    """The objects of :func:`json_documents`. Absent keys give null; broken JSON stops the read."""
+    objects = F.from_json("document", f"array<struct<{layout.ddl}>>", {"mode": "FAILFAST"})
+    return json_documents(spark, location, lines).select(F.inline(objects))
+
+
+def json_documents(spark: SparkSession, location: str, lines: bool = False) -> DataFrame:
+    """The text of each ``document`` in the JSON files of a folder. Other files are ignored.
 
-    A file of up to ``whole_bytes`` holds JSON Lines, or one object or array of objects laid out in
-    any way. A larger one must be JSON Lines, and is split among tasks. Broken JSON stops the read.
+    A file is read whole, so it may lay its objects or arrays out in any way. With ``lines`` each
+    line is a document, which lets several tasks share a large file.
     """
-    size = F.col("_metadata.file_size")
-    whole = spark.read.text(location, wholetext=True, pathGlobFilter="*.json")
-    lines = spark.read.text(location, pathGlobFilter="*.json")
+    text = spark.read.text(location, wholetext=not lines, pathGlobFilter="*.{json,jsonl}")
     # Inside a JSON value, a closing and an opening brace are never parted by a line break alone.
-    documents = whole.where(size <= whole_bytes).select(
-        F.explode(F.split("value", r"(?<=\})[ \t\r]*\n\s*(?=\{)")).alias("value")
-    )
-    return (
-        documents.union(lines.where(size > whole_bytes))
-        .where(F.col("value").rlike(r"\S"))
-        .select(
-            F.inline(F.from_json("value", f"array<struct<{layout.ddl}>>", {"mode": "FAILFAST"}))
-        )
-    )
+    parted = F.explode(F.split("value", r"(?<=\})[ \t\r]*\n\s*(?=\{)"))
+    documents = text.select((F.col("value") if lines else parted).alias("document"))
+    return documents.where(F.col("document").rlike(r"\S"))
 
 
 def conform(rows: DataFrame, layout: Layout, optional: Collection[str] = ()) -> DataFrame:
@@ -112,7 +114,9 @@ def conform(rows: DataFrame, layout: Layout, optional: Collection[str] = ()) ->
     """
     if layout.row_id and layout.row_id not in rows.columns:
         # Another scan might split the files differently, so the numbers are fixed once.
-        rows = storage.checkpointed(number_rows(rows, layout.row_id))
+        # One task reads a whole CSV file, so the rows are also spread over more.
+        rows = number_rows(rows, layout.row_id).hint("rebalance", layout.row_id)
+        rows = storage.checkpointed(rows.sortWithinPartitions(layout.row_id))
     stored = dict(rows.dtypes)
     if missing := [name for name in layout.types if name not in stored and name not in optional]:
         raise InputError(f"{layout.name} lacks required columns: {', '.join(missing)}")

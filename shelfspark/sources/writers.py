@@ -1,10 +1,11 @@
 """Write tables as Parquet, CSV or JSON Lines."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from functools import partial
 from posixpath import join
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark import storage
@@ -63,6 +64,37 @@ def append_new(rows: DataFrame, location: str, key: str) -> None:
     append_table(not_yet_written(rows, location, key).select(rows.columns), location)
 
 
+def append_new_by_day(
+    rows: DataFrame, location: str, key: str, day: Column, days: Collection[date]
+) -> None:
+    """Like :func:`append_new`, for a table with one folder per day.
+
+    ``day`` must be the same for all copies of a row, and ``days`` must hold all its values. No other
+    day's folder is listed or read, so the cost follows the new rows and not the table.
+    """
+    dated = rows.withColumn("day", day)
+    if (written := keys_of_days(rows, location, key, days)) is not None:
+        dated = dated.join(written, key, "left_anti").select(dated.columns)
+    _writer(dated.hint("rebalance", "day"), location).partitionBy("day").mode("append").save(location)
+
+
+def keys_of_days(
+    rows: DataFrame, location: str, key: str, days: Collection[date]
+) -> DataFrame | None:
+    """The keys that a table of such ``rows`` holds for some days; None if it has none of those."""
+    spark = rows.sparkSession
+    names = {f"day={day}" for day in days}.intersection(storage.children(spark, location))
+    if not names:
+        return None
+    reader = spark.read.format(kind := _spark_format(location))
+    if kind == "csv":
+        reader = reader.options(**CSV_DIALECT)
+    else:
+        reader = reader.schema(rows.select(key).schema)
+    written = reader.load([join(location, name) for name in sorted(names)])
+    return written.select(F.col(key).cast(rows.schema[key].dataType))
+
+
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Stop if replacing ``output`` would destroy one of the inputs."""
     folder = storage.qualified(spark, output) + "/"
@@ -77,8 +109,12 @@ def _require_replaceable(spark: SparkSession, location: str) -> None:
         raise InputError(f"{location} holds something other than a table written by Spark")
 
 
+def _spark_format(location: str) -> str:
+    return "json" if (kind := file_format(location)) == "jsonl" else kind
+
+
 def _writer(rows: DataFrame, location: str) -> DataFrameWriter:
-    if (kind := file_format(location)) != "csv":
+    if (kind := _spark_format(location)) != "csv":
         return rows.write.format(kind).options(**_MARK_SUCCESS)
     lists = {
         name: encode_list_text(name) for name, type_ in rows.dtypes if type_ == "array<string>"

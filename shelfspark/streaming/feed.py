@@ -1,14 +1,15 @@
-"""A folder of arriving Parquet files, and how often to look at it."""
+"""A folder of arriving files, and how often to look at it."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from posixpath import join, split
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfspark import storage
-from shelfspark.schemas import Layout
+from shelfspark.schemas import WEEKLY_PAYLOADS, Layout
+from shelfspark.sources import responses
 from shelfspark.sources.writers import write_parquet
 
 
@@ -26,15 +27,25 @@ class Feed:
 
     def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
         """The arriving rows."""
-        reader = spark.readStream.schema(layout.ddl)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self._reader(spark, layout.ddl)
         if storage.is_file(spark, self.location):
             # Spark streams from folders and patterns only, so a lone file is given as a pattern.
             folder, name = split(self.location)
             return reader.parquet(join(folder, "{" + name + "}"))
         return reader.parquet(self.location)
 
+    def read_responses(self, spark: SparkSession) -> DataFrame:
+        """The arriving raw list responses as payloads, with the ids that the batch job gives."""
+        reader = self._reader(spark, responses.FILE_SCHEMA).options(**responses.FILE_OPTIONS)
+        files = reader.format("binaryFile").load(self.location)
+        return responses.as_payloads(files, self.location).select(*WEEKLY_PAYLOADS.types)
+
+    def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
+        reader = spark.readStream.schema(schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader
+
     def start(
         self, rows: DataFrame, output_dir: str, on_batch: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:

@@ -25,10 +25,13 @@ _BOOK_COLUMNS = (
 _POSITION = ("entry_id",)
 
 
-def ingest_lists(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
+def ingest_lists(
+    spark: SparkSession, feed: Feed, output_dir: str, response_files: bool = False
+) -> StreamingQuery:
     """Keep the latest version of each list in ``lists``, and unusable payloads in ``quarantine``.
 
-    A list is stored as one row, so a correction replaces all its books, even by none.
+    A list is stored as one row, so a correction replaces all its books, even by none. With
+    ``response_files`` the feed holds raw responses, one per file, and not a table of payloads.
     """
 
     def on_batch(responses: DataFrame, batch: int) -> None:
@@ -36,7 +39,8 @@ def ingest_lists(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQ
             write_batch(payloads.unusable(parsed), join(output_dir, "quarantine"), batch)
             _lists(spark, output_dir).upsert(payloads.list_versions(parsed), batch)
 
-    return feed.start(feed.read(spark, WEEKLY_PAYLOADS), output_dir, on_batch)
+    arriving = feed.read_responses(spark) if response_files else feed.read(spark, WEEKLY_PAYLOADS)
+    return feed.start(arriving, output_dir, on_batch)
 
 
 def current_entries(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfspark.jobs.training import train_model
-from shelfspark.ml.learners import LOGISTIC
+from shelfspark.ml.learners import GRADIENT_BOOSTING, LOGISTIC, RANDOM_FOREST, WEIGHTED_BOOSTING
 from shelfspark.session import build_session
 from tests.roughen import roughen
 
@@ -63,6 +63,14 @@ def model_dir(spark, small, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture
+def few_trees(monkeypatch) -> None:
+    """Shorten the standard ensembles for one test, so that whole queries can be run quickly."""
+    monkeypatch.setitem(RANDOM_FOREST.settings, "numTrees", 20)
+    monkeypatch.setitem(GRADIENT_BOOSTING.settings, "maxIter", 4)
+    monkeypatch.setitem(WEIGHTED_BOOSTING.settings, "maxIter", 4)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""

@@ -16,6 +16,8 @@ _NUMBERED = {
     schemas.VOLUME_RECORDS.name: ("record_id",),
     schemas.LIBRARY_RECORDS.name: ("library_record_id",),
     schemas.LABELED_BOOKS.name: ("row_id", "is_bestseller"),
+    schemas.TITLE_LOOKUPS.name: ("lookup_id",),
+    schemas.VARIANT_VOLUMES.name: ("variant_id", "volume_id", "hit_rank"),
 }
 
 # Tables in which rows with one key are copies, with the columns that are never null.

@@ -1,6 +1,7 @@
 """Matching books to volumes and library records. All books and ISBNs are made up."""
 
 import logging
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,13 @@ SEARCHED = [
     volume("shared", "Harbour Lights", ["Ann Tessaly", "Jørgen O'Dell"], subtitle="A Memoir"),
     volume("numbered", "Night Ledger 1", ["Mira Quillon"]),
     volume("sequel", "Tidewater: The Ebb", ["Mira Quillon"]),
+    volume("second", "Iron Harbor (Book 2)", ["Mira Quillon"]),
+    volume("third", "Winter Kings Part III", ["Mira Quillon"]),
+    volume("jane", "Homecoming", ["Jane Smith"]),
+    volume("ampersand", "Salt and Stone", ["Mira Quillon"]),
+    volume("first author", "Glass Orchard", ["Gil Moe"]),
+    volume("short", "Hope", ["Gil Moe"]),
+    volume("five letters", "Ember", ["Gil Moe"]),
     volume("cyrillic", "Тихий берег", ["Ива Лесова"]),
 ]
 SEARCHES = {
@@ -112,10 +120,24 @@ SEARCHES = {
     ("Salt Lantern", "Mira Quillon"): ("plain", 0.95),
     ("The Salt Lantern", "M. Quillon"): ("plain", 0.92),
     ("The Salt Lantern", "Mira Quilon"): ("plain", 0.9),
-    ("The Salt Lantern: A Novel", "Mira Quillon"): ("plain", 0.8),
+    ("The Salt Lantern: A Novel", "Mira Quillon"): ("plain", 0.95),
+    ("The Salt Lantern: Tales of the Coast", "Mira Quillon"): ("plain", 0.85),
+    ("The Salt Latnern", "Mira Quilon"): ("plain", 0.74),
     ("Harbour Lights: A Memoir", "Ann Tessaly"): ("shared", 1.0),
     ("Harbour Lights", "Jorgen O’Dell"): ("shared", 0.97),
-    ("Harbor Lights", "Ann Tessaly"): ("shared", 0.9),
+    ("Harbor Lights", "Ann Tessaly"): ("shared", 0.92),
+    ("Harbor Lights: A Novel", "Ann Tessaly"): ("shared", 0.87),
+    ("Iron Harbor (Book 1)", "Mira Quillon"): (None, None),
+    ("Iron Harbor", "Mira Quillon"): (None, None),
+    ("Iron Harbor, Vol. II (Large Print)", "Mira Quillon"): ("second", 0.95),
+    ("Winter Kings Part II", "Mira Quillon"): (None, None),
+    ("Winter Kings 3", "Mira Quillon"): ("third", 1.0),
+    ("Homecoming", "John Smith"): (None, None),
+    ("Homecoming", "J. Smith"): ("jane", 0.92),
+    ("Salt & Stone", "Mira Quillon"): ("ampersand", 1.0),
+    ("Glass Orchard", "Gil Moe, Hal Roe"): ("first author", 1.0),
+    ("Home", "Gil Moe"): (None, None),
+    ("Emberr", "Gil Moe"): ("five letters", 0.83),
     ("Harbour Lights", None): ("shared", 0.6),
     ("ТИХИЙ БЕРЕГ", "Ива Лесова"): ("cyrillic", 1.0),
     ("The Salt Lantern", None): (None, None),
@@ -159,6 +181,55 @@ def test_title_search_recovers_volumes_whose_isbn_is_hidden(spark, small):
     assert len(right) > 0.8 * len(answers) > 400
 
 
+def test_title_search_is_precise_among_near_misses(spark):
+    # Made-up books, each with a sequel, a namesake, a guide and a relative's book as decoys.
+    random = Random(1)
+
+    def word() -> str:
+        return "".join(random.choice("bdgklmnrst") + random.choice("aeiou") for _ in range(3)).title()
+
+    def mistyped(text: str) -> str:
+        at = random.choice([at for at, letter in enumerate(text) if letter.isalpha()])
+        return text[:at] + random.choice(["", "y", text[at] * 2, text[at]]) + text[at + 1 :]
+
+    books, catalog = [], []
+    for number in range(300):
+        title, given, surname = f"{word()} {word()}", word(), word()
+        author = f"{given} {surname}"
+        decoys = [
+            (f"{title} (Book 3)", author),
+            (f"{title} Part II", f"{word()} {word()}"),
+            (f"{title} Part II", f"{given[0]}yzywy {surname}"),
+            (f"{title} 2: A Reader's Guide", f"{word()} {word()}"),
+            (f"{title} {word()} 2", author),
+        ]
+        catalog += [volume(f"decoy {number} {n}", t, [a], rank=0) for n, (t, a) in enumerate(decoys)]
+        if number % 3:
+            catalog.append(volume(str(number), f"{title}, Vol. 2", [f"{word()} {word()}", author]))
+        asked = mistyped(title) + random.choice([" II", ": Book 2", " (Book 2): A Novel"])
+        books.append(book(str(number), None, asked.upper(), f"{mistyped(author)} & {word()} {word()}"))
+    found = relevance.find_volumes(
+        frame(spark, UNIQUE_BOOKS, books), frame(spark, CATALOG_VOLUMES, catalog), "book_id"
+    )
+    matches = found.where("volume_id IS NOT NULL").collect()
+    assert all(row.volume_id == row.book_id for row in matches)
+    assert len(matches) >= 0.95 * 200
+
+
+def test_both_title_searches_answer_each_book_once(spark, roughened):
+    details = [("volume_id", "string"), ("volume_title", "string"), ("volume_authors", "array<string>")]
+    columns = [("title", "string"), ("author", "string"), *details, ("relevance", "double")]
+    for query, key in (
+        (queries.relevance_title_search, ("book_id", "string")),
+        (queries.match_title_lookups, ("lookup_id", "bigint")),
+    ):
+        found = query(spark, roughened)
+        rows = found.collect()
+        assert found.dtypes == [key, *columns]
+        assert len({row[0] for row in rows}) == len(rows)
+        assert sum(row.volume_id is not None for row in rows) > 100
+
+
 def test_a_second_volume_run_reuses_the_matches_of_the_first(spark, tiny, tmp_path):
     inputs = table_path(tiny, LIST_ENTRIES), table_path(tiny, CATALOG_VOLUMES), str(tmp_path)
     figures = jobs.enrich_from_volumes(spark, *inputs, table_path(tiny, VOLUME_RECORDS))
@@ -294,6 +365,6 @@ def test_a_stopped_library_run_ends_with_the_same_table(spark, tiny, tmp_path, m
     assert table.count() == earlier.count() + len(expected)
     assert table.count() == table.select("library_record_id").distinct().count()
     assert_same_rows(
-        read_table(spark, str(tmp_path / "new_records.json"), DECODED_LIBRARY_RECORDS), expected
+        read_table(spark, str(tmp_path / "new_records.jsonl"), DECODED_LIBRARY_RECORDS), expected
     )
     assert read_csv(spark, str(tmp_path / "not_found.csv")).count() == resumed["not_found"]

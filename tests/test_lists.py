@@ -137,7 +137,7 @@ def test_collecting_writes_csv_json_and_quarantine(spark, tmp_path):
     )
     figures = jobs.collect_weekly_lists(spark, source, str(tmp_path), weeks=2)
     assert figures == {"weeks": 2, "entries": 4, "quarantined": 1}
-    assert spark.read.json(str(tmp_path / "entries.json")).count() == 4
+    assert spark.read.json(str(tmp_path / "entries.jsonl")).count() == 4
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert quarantine.select("status", "payload").collect() == [("malformed", "<html>")]
 

@@ -186,6 +186,8 @@ def test_a_loaded_model_scores_like_the_saved_one(spark, labeled, training_set,
         "threshold": 0.7,
         "feature_columns": list(FEATURE_COLUMNS),
         "as_of_year": 2026,
+        "leak_terms": ["list:", "bestseller", "best seller"],
+        "fit_partitions": 3 if learner.name == "random_forest" else 1,
     }
     manifest = json.loads((tmp_path / "model.json").read_text())
     del manifest["model_name"], manifest["threshold"]

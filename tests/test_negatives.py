@@ -46,8 +46,8 @@ VERDICTS = [
 ]
 
 
-@pytest.mark.parametrize("max_inline", [100, 1], ids=["phrases inline", "phrases joined"])
-def test_the_first_reason_applies_and_rejects_shadow_nothing(spark, max_inline):
+@pytest.mark.parametrize("more_phrases", [0, 1000])
+def test_the_first_reason_applies_and_rejects_shadow_nothing(spark, more_phrases):
     listed = frame(
         spark,
         LIST_ENTRIES,
@@ -63,7 +63,8 @@ def test_the_first_reason_applies_and_rejects_shadow_nothing(spark, max_inline):
     phrases = frame(
         spark, SCREEN_PHRASES, ({"phrase": phrase, "applies_to": text} for phrase, text in barred)
     )
-    screen = screening.Screen.of(screening.key_sets(listed), phrases, max_inline)
+    phrases = phrases.union(spark.range(more_phrases).selectExpr("'unused ' || id", "'title'"))
+    screen = screening.Screen.of(screening.key_sets(listed), phrases)
     documents = frame(
         spark, SEARCH_DOCS, (row | {"candidate_id": n} for n, (row, _) in enumerate(VERDICTS))
     )

@@ -28,6 +28,7 @@ STATEMENTS = {
     lists.build_blocklist: lists_sql.BLOCKLIST_OF_PAYLOADS,
     lists.merge_lists_into_archive: lists_sql.MERGE_ACTIONS,
     lists.build_unique_books: lists_sql.UNIQUE_BOOKS,
+    lists.list_run_history: lists_sql.LIST_RUNS,
     lists.list_distinct_counts: lists_sql.DISTINCT_COUNTS,
     lists.most_frequent_books: lists_sql.MOST_FREQUENT_BOOKS,
     lists.longest_running_books: lists_sql.LONGEST_RUNNING_BOOKS,
@@ -73,6 +74,7 @@ STATEMENTS = {
     analysis.coverage_pivot: analysis_sql.COVERAGE_PIVOT,
     analysis.distribution_by_class: analysis_sql.DISTRIBUTION_BY_CLASS,
     analysis.leakage_tag_audit: analysis_sql.LEAKING_TAGS,
+    modeling.author_history_features: modeling_sql.AUTHOR_HISTORIES,
     modeling.model_features: modeling_sql.MODEL_FEATURES,
     modeling.cap_rare_categories: modeling_sql.CAPPED_CATEGORIES,
     modeling.subject_vocabulary: modeling_sql.SUBJECT_VOCABULARY,
@@ -82,6 +84,7 @@ STATEMENTS = {
     scoring.normalize_submissions: scoring_sql.NORMALIZED_SUBMISSIONS,
     scoring.scoring_design_matrix: scoring_sql.SCORING_DESIGN_MATRIX,
     scoring.training_set_from_sources: scoring_sql.TRAINING_SET,
+    scoring.scoring_input_drift: scoring_sql.MONTHLY_DRIFT,
     streams.stream_list_ingest: lists_sql.LATEST_ENTRIES,
     streams.stream_unique_books: streams_sql.CURRENT_BOOKS,
     streams.stream_blocklist_upsert: streams_sql.BLOCKLIST_OF_ARCHIVE,

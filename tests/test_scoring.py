@@ -61,7 +61,7 @@ def test_each_form_is_logged_or_quarantined_once(spark, model_dir, tmp_path):
             spark, save(tmp_path / "forms.parquet", SUBMISSIONS, forms), model_dir, log, quarantine
         )
 
-    entries = spark.read.parquet(log).orderBy("submission_id")
+    entries = spark.read.parquet(log).orderBy("submission_id").drop("day")
     blank, alone, later = entries.collect()
     assert entries.dtypes == list(PREDICTION_LOG.types.items())
     assert 0 <= blank.bestseller_probability <= 1 and blank.genres_or_subjects == ""

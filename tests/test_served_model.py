@@ -1,5 +1,6 @@
 """The boosted model at its full size, and the queries that score with its saved copy."""
 
+import numpy as np
 import pytest
 
 from shelfspark.ml.model import BookModel
@@ -63,3 +64,17 @@ def test_every_valid_candidate_of_the_catalog_is_scored(spark, small):
     scored = scoring.score_catalog_batch(spark, small)
     scored = scored.where("bestseller_probability BETWEEN 0 AND 1")
     assert_same_rows(scored.select("candidate_id", "primary_isbn13"), sql_rows(small, valid))
+
+
+def test_contributions_add_up_to_each_logged_prediction(spark, small, log):
+    explained = scoring.explain_predictions(spark, small)
+    assert explained.schema.simpleString() == (
+        "struct<submission_id:bigint,feature:string,contribution:double,place:int,"
+        "base_value:double,bestseller_probability:double>"
+    )
+    rows = explained.toPandas().assign(size=lambda rows: -rows.contribution.abs())
+    ranked = rows.sort_values(["submission_id", "size", "feature"])
+    assert ranked.place.tolist() == list(range(1, 23)) * log.count()
+    per_form = rows.groupby("submission_id")
+    log_odds = per_form.contribution.sum() + per_form.base_value.first()
+    assert np.allclose(1 / (1 + np.exp(-log_odds)), per_form.bestseller_probability.first(), 0, 1e-9)

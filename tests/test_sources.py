@@ -34,7 +34,7 @@ AWKWARD = [
 ]
 
 
-@pytest.mark.parametrize("name", ["table", "table.csv", "table.json"])
+@pytest.mark.parametrize("name", ["table", "table.csv", "table.json", "table.jsonl"])
 def test_round_trip(spark, tmp_path, name):
     types = {
         "items": "array<string>",
@@ -117,9 +117,26 @@ def test_json_folder_takes_lines_objects_and_arrays(spark, tmp_path):
     (tmp_path / "sparse.json").write_text('{"id": 40}')
     (tmp_path / "empty.json").write_text("")
     (tmp_path / "readme.txt").write_text("not JSON")
-    assert_same_rows(
-        read_json(spark, str(tmp_path), NOTES, whole_bytes=500), [*notes, {"id": 40, "text": None}]
-    )
+    assert_same_rows(read_json(spark, str(tmp_path), NOTES), [*notes, {"id": 40, "text": None}])
+
+
+def test_the_size_of_a_file_does_not_decide_how_it_is_read(spark, tmp_path, configure):
+    large = {"id": 1, "text": "x" * (9 << 20)}
+    (tmp_path / "large.json").write_text(json.dumps(large, indent=2))
+    assert dicts(read_table(spark, str(tmp_path / "large.json"), NOTES)) == [large]
+
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    notes = [{"id": n, "text": "}\n{"} for n in range(40)]
+    (tmp_path / "notes.jsonl").write_text("\n".join(map(json.dumps, notes)))
+    lines = read_table(spark, str(tmp_path / "notes.jsonl"), NOTES)
+    assert_same_rows(lines, notes)
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_stored_ids_are_never_renumbered(spark, tmp_path):
+    (tmp_path / "notes.json").write_text('{"id": 900}\n{"id": 5}\n{"text": "unnumbered"}')
+    with pytest.raises(InputError, match="1 of 3 .* lack their id"):
+        read_table(spark, str(tmp_path / "notes.json"), NOTES)
 
 
 def test_json_records_without_ids_are_numbered(spark, tmp_path):
@@ -197,7 +214,8 @@ def test_upserts_survive_replays_compaction_and_unfinished_writes(
             )
     save(tmp_path / "batch=4" / "part.parquet", NOTES, [{"id": -1, "text": "zz unfinished"}])
     assert dict(table.read().collect()) == {-1: winner, **dict(enumerate("azcb"))}
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert folders == {"batch=0", "batch=2", "batch=3"}
     assert table.next_batch() == 4
 
 
@@ -206,3 +224,13 @@ def test_a_replayed_batch_is_not_summed_twice(spark, tmp_path):
     for batch in (0, 1, 1, 2, 2, 3):
         table.upsert(frame(spark, NOTES, [{"id": 1, "text": "a"}] * 2), batch)
     assert dicts(table.read()) == [{"id": 8, "text": "a"}]
+
+
+def test_compaction_follows_the_changes_and_never_rewrites_the_initial_load(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], compact_every=2)
+    table.upsert(spark.range(100, 1000), 0)
+    for batch in range(1, 7):
+        table.upsert(spark.range(batch, batch + 1), batch)
+    written = dict(spark.read.parquet(str(tmp_path)).groupBy("batch").count().collect())
+    assert written == {0: 900, 1: 1, 2: 2, 3: 1, 4: 4, 5: 1, 6: 2}
+    assert table.read().count() == 906
