@@ -79,6 +79,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9]+(?![a-z])")
+# A class such as "has-sidebar" describes the layout, and does not say what the element is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_A-Z]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _FURNITURE_PHRASE = re.compile(r"©|rights reserved|cookies|advertis|sponsor|subscribe|comments?\b")
@@ -101,7 +103,8 @@ _TEXT = _Tag(Kind.TEXT)
 def _read_tag(name: str, attribute_text: str) -> _Tag:
     attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
     naming = " ".join([name, *(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))])
-    words = {part.lower().rstrip("0123456789") for part in _NAME_PART.findall(naming)}
+    parts = _NAME_PART.findall(_MODIFIER.sub("", naming))
+    words = {part.lower().rstrip("0123456789") for part in parts}
     return _Tag(
         kind=_KINDS.get(name, Kind.BOX if "-" in name else None),
         hidden=name in _NOT_TEXT
@@ -304,7 +307,8 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "levels_outside_core": depth[core] + 1 - forest.above(holds_core),
         "after_core": node >= forest.end[core],
         "in_twin_of_core": forest.above(like_core),
-        "core_furniture": forest.above(furniture)[core],
+        "core_furniture": forest.above(furniture & (headlines == 0))[core],
+        "core_content": forest.content_words[core],
         "core_headlines": headlines[core],
         "core_blocks": blocks[core],
         "branch_kind": kind[branch],

@@ -26,7 +26,7 @@ _SLICE_BYTES = 1 << 19
 
 
 def train_extractor(
-    labelled: DataFrame, trees: int = 30, depth: int = 5, max_pages: int = MAX_TRAINING_PAGES
+    labelled: DataFrame, trees: int = 30, depth: int = 6, max_pages: int = MAX_TRAINING_PAGES
 ) -> BoostedTrees:
     """Fit the node model on a table of ``html`` and its ``main_text``, one block per line.
 
@@ -45,7 +45,13 @@ def train_extractor(
         if nodes.isEmpty():
             raise InputError("there are no labelled pages")
         learner = GBTClassifier(
-            maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=20, seed=42
+            maxIter=trees,
+            maxDepth=depth,
+            stepSize=0.4,
+            minInstancesPerNode=50,
+            # Trees that see only some features also learn the cues that matter when others fail.
+            featureSubsetStrategy="0.5",
+            seed=42,
         )
         return BoostedTrees.of(learner.fit(nodes))
 

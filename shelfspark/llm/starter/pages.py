@@ -25,7 +25,7 @@ _PARTS = {
 }
 
 
-def labelled_pages(count: int = 400, seed: int = 1) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 800, seed: int = 1) -> list[tuple[str, str]]:
     """Pages that name their parts by tags, by classes or not at all."""
     random = Random(seed)
     return [_Page(random).labelled() for _ in range(count)]
@@ -34,22 +34,29 @@ def labelled_pages(count: int = 400, seed: int = 1) -> list[tuple[str, str]]:
 class _Page:
     def __init__(self, random: Random):
         self._random = random
-        self._naming = random.choice(["tags", "tags", "classes", "classes", "mixed", "none"])
+        self._naming = random.choice(["tags", "classes", "mixed", "none"])
+        self._generated_names = self._chance(0.5)
         self._article_blocks = []
 
     def labelled(self) -> tuple[str, str]:
         top = self._some(0.6, self._notice, self._header, self._menu, self._advert)
-        middle = self._some(0.2, self._menu, self._sidebar, self._advert)
-        if self._naming == "none" or self._chance(0.96):
-            middle += self._article()
-        middle += self._some(0.35, self._share, self._comments, self._sidebar, self._form)
-        if self._chance(0.5):
-            middle = self._part("main", middle)
-        body = top + middle + self._some(0.2, self._sidebar, self._advert, self._notice)
-        body += self._some(0.9, self._footer)
+        columns = (
+            self._some(0.2, self._menu, self._sidebar, self._advert),
+            self._article() if self._naming == "none" or self._chance(0.95) else "",
+            self._some(0.35, self._share, self._comments, self._sidebar, self._form),
+        )
+        bottom = self._some(0.2, self._sidebar, self._advert, self._notice)
+        bottom += self._some(0.9, self._footer)
+        if self._chance(0.12):
+            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
+            body = f"<table>{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
+        else:
+            middle = "".join(columns)
+            body = top + (self._part("main", middle) if self._chance(0.5) else middle) + bottom
         for _ in range(self._random.choice([0, 0, 1, 2])):
-            name = self._random.choice(["page", "wrap", "row", "has-sidebar", "site-content"])
-            body = f'<div class="{name}">{body}</div>'
+            tag = self._random.choice(["div"] * 6 + ["form"])
+            name = self._random.choice(["page", "wrap", "row", "sidebar-left", "site-content"])
+            body = f'<{tag} class="{name}">{body}</{tag}>'
         page = f"<html><head><title>{self._title()}</title></head><body>{body}</body></html>"
         return page, "\n".join(self._article_blocks)
 
@@ -177,7 +184,8 @@ class _Page:
         tag, names = _PARTS[part]
         name = self._random.choice(names.split())
         if self._naming == "none":
-            tag, name = "form" if tag == "form" else "div", f"x{self._random.randrange(999)}"
+            tag = "form" if tag == "form" else "div"
+            name = f"x{self._random.randrange(999)}" if self._generated_names else ""
         elif self._naming == "classes" or self._naming == "mixed" and self._chance(0.5):
             tag = "div"
         elif tag not in ("div", "section"):

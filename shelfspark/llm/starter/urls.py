@@ -27,7 +27,7 @@ _DOMAINS = ["example", "example.com", "example.net", "example.org", "test"]
 _FOLDERS = ["", "", "/en", "/de", "/fr", "/es", "/page", "/2024/05"]
 
 
-def labelled_urls(count: int = 2400, seed: int = 1) -> list[tuple[str, bool]]:
+def labelled_urls(count: int = 6000, seed: int = 1) -> list[tuple[str, bool]]:
     """A third are blocked, for words in their host or path. All else is drawn alike for both."""
     random = Random(seed)
 
@@ -48,4 +48,11 @@ def labelled_urls(count: int = 2400, seed: int = 1) -> list[tuple[str, bool]]:
         ending = random.choice(["", "/", ".html", ".php"])
         return f"https://{host}{random.choice(_FOLDERS)}/{leaf}{ending}"
 
-    return [(url(number % 3 == 0), number % 3 == 0) for number in range(count)]
+    def bare_url() -> str:
+        return random.choice(["", f"http://{prose.word(random)}", "http://192.0.2.1/"])
+
+    # The bare addresses teach that a URL without any known n-gram is allowed.
+    return [
+        (bare_url() if number % 30 == 1 else url(number % 3 == 0), number % 3 == 0)
+        for number in range(count)
+    ]

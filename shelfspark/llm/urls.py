@@ -38,7 +38,7 @@ class Rule:
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {self.verdict}")
 
 
-def train_url_model(labelled: DataFrame, regularization: float = 1e-4) -> PipelineModel:
+def train_url_model(labelled: DataFrame, regularization: float = 1e-5) -> PipelineModel:
     """Fit the model on a table of ``url`` and boolean ``blocked``; null labels are left out."""
     examples = _with_grams(labelled.select("url", F.col("blocked").cast("double").alias("label")))
     examples = examples.where(F.isnotnull("label"))
