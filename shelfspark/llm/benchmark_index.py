@@ -134,9 +134,10 @@ class BenchmarkIndex:
         if copied.sum() < criteria.min_words:
             return []
         parts = copied, *np.split(copied, [self._question_words[item]])
-        leak = Leak(self._item_ids[item], score, *(part.sum() / max(len(part), 1) for part in parts))
-        copies_item = leak.overlap >= criteria.min_overlap
-        return [leak] if copies_item or leak.question_overlap >= criteria.min_question_overlap else []
+        whole, question, answer = (part.sum() / max(len(part), 1) for part in parts)
+        if whole < criteria.min_overlap and question < criteria.min_question_overlap:
+            return []
+        return [Leak(self._item_ids[item], score, whole, question, answer)]
 
 
 def _numbered_words(numbers: dict[str, int], text: str) -> bytes:
@@ -168,17 +169,18 @@ def build_indexes(benchmark: DataFrame, index_words: int = INDEX_WORDS) -> Itera
 def _items(benchmark: DataFrame, index_words: int) -> DataFrame:
     """The distinct items as ``words``, of which the first ``question_words`` are the question."""
 
-    def words(column: str):
-        return map_texts(
-            benchmark.sparkSession, lambda texts: list(map(words_of, texts)), "array<string>", column
-        )
+    def split(texts: list[str]) -> list[list[str]]:
+        return list(map(words_of, texts))
 
+    words = partial(map_texts, benchmark.sparkSession, split, "array<string>")
     if "text" in benchmark.columns:
         items = benchmark.select("item_id", words("text").alias("words")).withColumn(
             "question_words", F.expr("size(words) - size(words) DIV 4")
         )
     else:
-        items = benchmark.select("item_id", words("question").alias("q"), words("answer").alias("a"))
+        items = benchmark.select(
+            "item_id", words("question").alias("q"), words("answer").alias("a")
+        )
         items = items.selectExpr("item_id", "concat(q, a) AS words", "size(q) AS question_words")
     items = items.distinct().select(
         "*", F.size("words").alias("n_words"), F.lit(0).alias("all"), F.hash("*").alias("draw")
@@ -205,7 +207,9 @@ def _postings(items: DataFrame) -> DataFrame:
     pieces = f"int(ceil(size(stretch) / {ENTRY_WORDS}))"
     cut = f"""
         transform(sequence(0, {pieces} - 1), piece -> slice(
-            stretch, int(size(stretch) / {pieces} * piece) + 1, int(ceil(size(stretch) / {pieces}))))"""
+            stretch,
+            int(size(stretch) * bigint(piece) DIV {pieces}) + 1,
+            int(ceil(size(stretch) / {pieces}))))"""
     entries = items.selectExpr(
         "part",
         "item",

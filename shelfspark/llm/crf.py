@@ -44,8 +44,9 @@ class Sequences:
 
         # Beyond the ends of a sequence lies the shape zero.
         encoded = pa.array(np.concatenate([np.zeros(1, np.uint64), shapes])).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy()
         #: The features of each distinct shape.
-        self.features = encoded.dictionary.to_numpy().view(np.uint16).reshape(-1, FEATURES_PER_SHAPE)
+        self.features = distinct.view(np.uint16).reshape(-1, FEATURES_PER_SHAPE)
         reach = max(map(abs, WINDOW))
         spaced_place = np.arange(len(shapes)) + reach * np.cumsum(opens_sequence)
         spaced = np.zeros(len(shapes) + reach * (len(starts) + 1), np.intp)

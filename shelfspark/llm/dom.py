@@ -45,6 +45,7 @@ _KINDS = {
 _VOID = _words("area base br col embed hr img input link meta param source track wbr")
 _NOT_TEXT = _words("template svg select button object canvas video audio datalist")
 _CONTROLS = _words("input select button textarea")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _RAW_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
     for tag in "script style title textarea noscript iframe noembed noframes".split()
@@ -102,7 +103,7 @@ _TEXT = _Tag(Kind.TEXT)
 @lru_cache(maxsize=4096)
 def _read_tag(name: str, attribute_text: str) -> _Tag:
     attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
-    naming = " ".join([name, *(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))])
+    naming = " ".join([name, *(attributes.get(key, "") for key in _NAMING_ATTRIBUTES)])
     parts = _NAME_PART.findall(_MODIFIER.sub("", naming))
     words = {part.lower().rstrip("0123456789") for part in parts}
     return _Tag(
@@ -266,9 +267,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     furniture, content = forest.furniture_words > 0, forest.content_words > 0
     controls, headlines = forest.below(forest.controls), forest.below(kind == Kind.HEADLINE)
     depth = forest.above(node != parent)
-    phrases = np.array(
-        [0 < len(text) < 300 and bool(_FURNITURE_PHRASE.search(text.lower())) for text in forest.texts]
-    )
+    phrases = np.fromiter(map(_sounds_like_furniture, forest.texts), bool)
 
     siblings = np.bincount(parent, node != parent, len(node))[parent]
     has_next = forest.end < forest.end[parent]
@@ -321,6 +320,10 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     }
 
 
+def _sounds_like_furniture(text: str) -> bool:
+    return 0 < len(text) < 300 and _FURNITURE_PHRASE.search(text.lower()) is not None
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
@@ -334,7 +337,7 @@ def _nearest(forest: Forest, marked: np.ndarray) -> np.ndarray:
 
 
 def _cores(forest: Forest, box: np.ndarray, prose_chars: np.ndarray) -> np.ndarray:
-    """Per page, the box that most looks like the body of an article: a landmark for the features."""
+    """Per page, the box most like the body of an article: a landmark for the features."""
     size = len(box)
     prose = np.bincount(box, prose_chars, size)
     has_headline = np.bincount(box, forest.kind == Kind.HEADLINE, size) > 0

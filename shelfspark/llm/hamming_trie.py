@@ -52,7 +52,8 @@ def link_fingerprints(
 
 
 def _deal_into_subtrees(fingerprints: DataFrame, budget: int, capacity: int) -> DataFrame:
-    blocks = [sum(1 << bit for bit in range(first, BITS, budget + 1)) for first in range(budget + 1)]
+    tries = budget + 1
+    blocks = [sum(1 << bit for bit in range(first, BITS, tries)) for first in range(tries)]
     leaves = _below(fingerprints, F.lit(np.array(blocks, np.uint64).view(np.int64)))
     settled = []
     while not (crowded := checkpointed(_crowded_subtrees(leaves, budget, capacity))).isEmpty():

@@ -126,9 +126,8 @@ def _notices(text: str, templates: Sequence[Template], min_coverage: float) -> l
         if not any(taken[first : last + 1]):
             taken[first : last + 1] = b"\1" * (last + 1 - first)
             coverage = len(places) / len(template.words)
-            notices.append(
-                Notice(template.license, template.category, coverage, spans[first][0], spans[last][1])
-            )
+            start, end = spans[first][0], spans[last][1]
+            notices.append(Notice(template.license, template.category, coverage, start, end))
     return sorted(notices, key=lambda notice: notice.start)
 
 

@@ -52,7 +52,9 @@ _TELLTALE = re.compile(r"[@0-9][^\n]*")
 
 def pattern_spans(text: str) -> list[Span]:
     """The spans of a text, by kind in the order of :data:`PATTERN_KINDS` and then by start."""
-    lines = [(text.rfind("\n", 0, rest.start()) + 1, rest.end()) for rest in _TELLTALE.finditer(text)]
+    lines = [
+        (text.rfind("\n", 0, rest.start()) + 1, rest.end()) for rest in _TELLTALE.finditer(text)
+    ]
     return [
         Span(kind, *match.span())
         for kind, (form, passes) in _FORMS.items()

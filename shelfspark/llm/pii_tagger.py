@@ -84,7 +84,7 @@ _LINE_BREAK = int.from_bytes(_shape("\n"), "little")
 
 
 class _Tokens(NamedTuple):
-    """The tokens of a batch, with each line as one sequence. A token includes the space before it."""
+    """The tokens of a batch, each with the space before it. A line is one sequence."""
 
     sequences: Sequences
     opens_line: np.ndarray

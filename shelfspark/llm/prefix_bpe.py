@@ -27,7 +27,9 @@ from shelfspark.llm.transcription import WHITE_SPACE, Transcriber
 from shelfspark.llm.vocabulary import byte_symbols
 
 # The pattern by which a byte-level tokenizer splits text into pieces that are merged separately.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 
 # The pattern keeps these whole, but parts the apostrophe from their first letter alone.
 _LONG_CONTRACTIONS = frozenset(("'re", "'ve", "'ll"))
@@ -50,7 +52,7 @@ class PrefixCounter:
         self._steps = Transcriber(self._chunk_steps, np.int16)
 
     def _index_merges(self, merges: list) -> None:
-        """Number the bytes from 0, and the merged tokens after them in the order of their merges."""
+        """Number the bytes from 0, and then the merged tokens in the order of their merges."""
         numbers = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
         self._length = [1] * len(numbers)
         # Per token: what it becomes with each token to its left.

@@ -140,5 +140,6 @@ def binary_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice of every document. A document without any has one row of nulls."""
-    scanned = licenses.scan_licenses(load(spark, data_dir, "documents"), license_templates.TEMPLATES)
+    docs = load(spark, data_dir, "documents")
+    scanned = licenses.scan_licenses(docs, license_templates.TEMPLATES)
     return scanned.select("doc_id", F.inline_outer("notices"))

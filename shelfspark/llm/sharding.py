@@ -44,7 +44,7 @@ class ShardLayout:
         return self._walk(np.asarray(slots, np.int64) * self.shards + shards, self._decipher)
 
     def _walk(self, numbers: ArrayLike, cipher: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The cipher permutes up to four times as many numbers, so it is repeated until in range."""
+        """The cipher permutes up to four times as many numbers, so repeat it until in range."""
         numbers = np.atleast_1d(numbers).astype(np.uint64)
         if (numbers >= self.size).any():
             raise ValueError(f"the layout has only {self.size} rows")

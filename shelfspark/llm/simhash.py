@@ -96,9 +96,8 @@ def _group_leaders(prints: DataFrame, max_distance: int, subtree_leaves: int) ->
     distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
     edges = link_fingerprints(distinct, max_distance, subtree_leaves).distinct()
     members = connected_components(edges).toDF("fingerprint", "component")
-    leaders = (
-        members.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("lowest"))
-    )
+    linked = members.join(distinct, "fingerprint")
+    leaders = linked.groupBy("component").agg(F.min("first").alias("lowest"))
     return distinct.join(lookup_join(members, leaders, "component"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("lowest", "first").alias("leader")
     )

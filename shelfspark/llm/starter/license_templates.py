@@ -17,7 +17,11 @@ _CREATIVE_COMMONS = {
 }
 
 # The GNU licenses: short name, the word that sets the long name apart, and versions.
-_GNU = (("GPL", "", ("2.0", "3.0")), ("LGPL", "Lesser", ("2.1", "3.0")), ("AGPL", "Affero", ("3.0",)))
+_GNU = (
+    ("GPL", "", ("2.0", "3.0")),
+    ("LGPL", "Lesser", ("2.1", "3.0")),
+    ("AGPL", "Affero", ("3.0",)),
+)
 
 # Licenses as a sentence names them, with the words that must not differ.
 _NAMES = [
@@ -96,7 +100,9 @@ TEMPLATES = (
     Template("MPL-2.0", COPYLEFT, _MOZILLA, "Mozilla"),
     Template("Unlicense", PUBLIC_DOMAIN, _UNLICENSE, "unencumbered"),
     *(
-        Template(f"{short}-{version}", COPYLEFT, _GNU_HEADER.format(word, version), f"{word} {version}")
+        Template(
+            f"{short}-{version}", COPYLEFT, _GNU_HEADER.format(word, version), f"{word} {version}"
+        )
         for short, word, versions in _GNU
         for version in versions
     ),

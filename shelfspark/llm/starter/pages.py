@@ -48,7 +48,9 @@ class _Page:
         bottom = self._some(0.2, self._sidebar, self._advert, self._notice)
         bottom += self._some(0.9, self._footer)
         if self._chance(0.12):
-            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
+            rows = (
+                "".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom])
+            )
             body = f"<table>{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
         else:
             middle = "".join(columns)

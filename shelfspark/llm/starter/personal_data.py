@@ -37,16 +37,24 @@ FORMS = {
     "address": [("||at", "99 W Street|999 W Road|9 W Avenue|9999 W Lane|99 W W Drive")],
     None: [
         ("||in|about|of", "9|99|999|9999|9.9|99.99|9,999|99%|$99.99|9999-99-99|99/99/9999|99:99"),
-        ("|||", "W|W W|W W W|XXX|XXXXXXX!! XXXXX!!|XX XX-XX 9.9|w###|w*** w$$$|w-w|w9|(w)|9999-9999"),
+        (
+            "|||",
+            "W|W W|W W W|XXX|XXXXXXX!! XXXXX!!|XX XX-XX 9.9|w###|w*** w$$$|w-w|w9|(w)|9999-9999",
+        ),
         ("||", f"{'X' * 17}!!|www|Www|wwww|https://w.w/w/9999|w.w|w = 99|w=w|9.9.9|[XXXXX]"),
         ("Version|version|build", "9.9|9|9.9.99|9.99.9.9999"),
-        ("order|Invoice|ISBN|tracking|serial", f"{'9' * 8}|{'9' * 13}|{'9' * 16}|999-9-99-999999-9"),
+        (
+            "order|Invoice|ISBN|tracking|serial",
+            f"{'9' * 8}|{'9' * 13}|{'9' * 16}|999-9-99-999999-9",
+        ),
         ("commit|checksum", f"{'H' * 8}|{'H' * 40}"),
         ("the key|a secret|password|name|call|dear|card|street|account|token", "w|of|is w|w w"),
     ],
 }
 
-_ALPHABETS = {"9": digits, "H": "0123456789abcdef", "X": ascii_uppercase, "Z": ascii_letters + digits}
+_ALPHABETS = {
+    "9": digits, "H": "0123456789abcdef", "X": ascii_uppercase, "Z": ascii_letters + digits
+}
 _AFTER_A_VALUE = ["", "", "", "", "", ".", ",", "!!", ";"]
 
 

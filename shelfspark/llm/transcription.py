@@ -62,7 +62,8 @@ class Transcriber:
         cuts[text_bounds] = True
         cuts = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        chunks = chunks.dictionary_encode()
         self._memo.make_room()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
         spelled = pa.array(list(map(self._memo.__getitem__, distinct)), pa.large_binary())

@@ -88,7 +88,7 @@ def _with_grams(rows: DataFrame) -> DataFrame:
 
 
 def _grams(part: str) -> Column:
-    """The n-grams of a column, marked with its name. All digits are alike, and so are separators."""
+    """The n-grams of a column, marked with its name. Digits are alike, and so are separators."""
     plain = F.translate(F.lower(part), "123456789", "000000000")
     padded = F.regexp_replace(F.concat(F.lit("."), plain, F.lit(".")), r"[-._/+]+", ".")
     windows = (F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in GRAM_LENGTHS)

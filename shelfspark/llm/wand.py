@@ -1,10 +1,10 @@
 """Retrieve all entries of an inverted index that score above a threshold, by block-max WAND.
 
 After Ding and Suel, "Faster top-k document retrieval using block-max indexes" (SIGIR 2011), with
-blocks that cover the same entries in every term's list (Dimopoulos et al., WSDM 2013). A block whose
-terms' maxima add up to less than the threshold is skipped unread. Within any other, each term has a
-cursor; the pivot is the first entry at which the maxima of the cursors so far reach the threshold,
-and only pivots are scored. All queries of a batch take these steps together.
+blocks that cover the same entries in every term's list (Dimopoulos et al., WSDM 2013). A block
+whose terms' maxima add up to less than the threshold is skipped unread. Within any other, each term
+has a cursor; the pivot is the first entry at which the maxima of the cursors so far reach the
+threshold, and only pivots are scored. All queries of a batch take these steps together.
 """
 
 from collections.abc import Iterator

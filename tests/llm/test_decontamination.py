@@ -25,11 +25,15 @@ from tests.llm.support import (
 )
 from tests.support import assert_same_rows, frame, physical_plan
 
-ITEMS = {number: made_up_text(100 + number, words) for number, words in enumerate([16, 40, 64, 333])}
+ITEMS = {
+    number: made_up_text(100 + number, words) for number, words in enumerate([16, 40, 64, 333])
+}
 
 
 def benchmark(spark, items):
-    return frame(spark, "item_id bigint, text string", ({"item_id": i, "text": t} for i, t in items))
+    return frame(
+        spark, "item_id bigint, text string", ({"item_id": i, "text": t} for i, t in items)
+    )
 
 
 @settings(max_examples=60, deadline=None)
@@ -65,7 +69,9 @@ def test_an_item_is_found_wherever_it_lies_but_not_across_documents(spark):
     for item, text in ITEMS.items():
         planted = [" ".join([*filler[:at], text, *filler[at:]]) for at in range(0, 301, 3)]
         found = index.leaks(planted, LeakCriteria())
-        assert {tuple((leak.item_id, leak.overlap) for leak in own) for own in found} == {((item, 1.0),)}
+        assert {tuple((leak.item_id, leak.overlap) for leak in own) for own in found} == {
+            ((item, 1.0),)
+        }
     thirds = [" ".join(ITEMS[1].split()[at : at + 14]) for at in (0, 14, 28)]
     assert index.leaks(thirds, LeakCriteria()) == [[], [], []]
 
@@ -100,7 +106,9 @@ def test_a_question_leaks_even_without_its_long_answer(spark):
             {"item_id": "tiny", "question": "Is it so?", "answer": "Yes"},
         ],
     )
-    docs = documents(spark, [(1, f"{made_up_text(1)} {ITEMS[0]}"), (2, ITEMS[1]), (3, "Is it so? Yes")])
+    docs = documents(
+        spark, [(1, f"{made_up_text(1)} {ITEMS[0]}"), (2, ITEMS[1]), (3, "Is it so? Yes")]
+    )
     leaks = decontamination.find_leaks(docs, items).drop("score", "overlap")
     assert tuples(leaks) == [(1, "long", 1.0, 0.0), (2, "open", 1.0, 0.0)]
 
@@ -120,7 +128,9 @@ def test_query_finds_what_searching_for_each_item_finds(spark, small):
 def test_odd_rows_and_odd_items(spark):
     leaking = [(7, f"{LONG_TEXT} {ITEMS[0]}"), (None, ITEMS[1]), (None, ITEMS[1])]
     docs = with_clashing_columns(documents(spark, ODD_ROWS + leaking))
-    items = benchmark(spark, [(0, ITEMS[0]), (0, ITEMS[0]), (9, ITEMS[0]), (None, ITEMS[1]), (2, None), (3, "?")])
+    items = benchmark(
+        spark, [(0, ITEMS[0]), (0, ITEMS[0]), (9, ITEMS[0]), (None, ITEMS[1]), (2, None), (3, "?")]
+    )
     leaks = decontamination.find_leaks(docs, items).select("doc_id", "item_id")
     assert tuples(leaks) == [(7, 0), (7, 9), (None, None), (None, None)]
     kept = decontamination.drop_contaminated(docs, items)
@@ -132,4 +142,6 @@ def test_empty_tables(spark):
     docs, nothing = documents(spark, [(1, ITEMS[0])]), benchmark(spark, [])
     assert decontamination.find_leaks(docs, nothing).isEmpty()
     assert decontamination.drop_contaminated(docs, nothing).count() == 1
-    assert decontamination.find_leaks(documents(spark, []), benchmark(spark, ITEMS.items())).isEmpty()
+    assert decontamination.find_leaks(
+        documents(spark, []), benchmark(spark, ITEMS.items())
+    ).isEmpty()

@@ -26,29 +26,39 @@ ARTICLE = f"<h1>A hard winter</h1><p>{FIRST}</p><p>Nobody left.</p><p>{SECOND}</
 MAIN_TEXT = f"A hard winter\n{FIRST}\nNobody left.\n{SECOND}"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/a>Local news</a><li><a href=/b>Weather</a></ul>"
 OPINION = "<p>I remember that winter very well, and it was far colder than this piece says. " * 3
+ADVERT = "<div class=ad>Boots at half price</div>"
 
 LAYOUTS = {
-    "tags": f"<header><h1>The Gazette</h1><nav>{MENU}</nav></header><main><article>{ARTICLE}</article>"
-    f"<section id=comments><article>{OPINION}</article></section></main><aside>{OPINION}</aside>"
-    "<footer>Printed weekly since 1901.</footer>",
-    "classes": f'<div class="cookieBanner">This site stores a little data.</div><div id=menu>{MENU}</div>'
-    f'<div class="layout has-sidebar"><div class="entry-content">{ARTICLE}</div>'
-    f'<div class="sidebar">{OPINION}</div></div><ol class="comment-list"><li>{OPINION}</ol>',
-    "no names": f"<div>{MENU}</div><div><div>{ARTICLE}</div><div><h3>More</h3>{MENU}</div></div>"
-    "<div>&copy; 2020 The Gazette</div>",
+    "tags": (
+        f"<header><h1>The Gazette</h1><nav>{MENU}</nav></header><main><article>{ARTICLE}</article>"
+        f"<section id=comments><article>{OPINION}</article></section></main>"
+        f"<aside>{OPINION}</aside><footer>Printed weekly since 1901.</footer>"
+    ),
+    "classes": (
+        f'<div class="cookieBanner">This site stores a little data.</div><div id=menu>{MENU}</div>'
+        f'<div class="layout has-sidebar"><div class="entry-content">{ARTICLE}</div>'
+        f'<div class="sidebar">{OPINION}</div></div><ol class="comment-list"><li>{OPINION}</ol>'
+    ),
+    "no names": (
+        f"<div>{MENU}</div><div><div>{ARTICLE}</div><div><h3>More</h3>{MENU}</div></div>"
+        "<div>&copy; 2020 The Gazette</div>"
+    ),
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>&copy; The Gazette</table>",
-    "one form": f"<form id=page><nav>{MENU}</nav><div id=content>{ARTICLE}</div><footer>Bye</footer></form>",
-    "intruders": f"<article>{ARTICLE.replace('<p>Nobody', '<div class=ad>Boots at half price</div><p>Nobody')}"
-    f"<form><label>Your address</label><input></form><div class=share>{MENU}</div></article>",
+    "one form": (
+        f"<form id=page><nav>{MENU}</nav><div id=content>{ARTICLE}</div><footer>Bye</footer></form>"
+    ),
+    "intruders": (
+        f"<article>{ARTICLE.replace('<p>Nobody', f'{ADVERT}<p>Nobody')}"
+        f"<form><label>Your address</label><input></form><div class=share>{MENU}</div></article>"
+    ),
     "bare": ARTICLE,
 }
 
-TAG_SOUP = st.lists(
-    st.sampled_from(
-        ["<div>", "</div>", "<p>", "</p>", "<li>", "<a href=x>", "</a>", "<b hidden>", "</b>", "<!--"]
-        + ["-->", "<script>", "</script>", "<", ">", '<i x="', '"', "&#", "word", " ", "<svg>", "<td/>"]
-    )
-).map("".join)
+FRAGMENTS = (
+    "<div>|</div>|<p>|</p>|<li>|<a href=x>|</a>|<b hidden>|</b>|<!--|-->|<script>|</script>"
+    '|<|>|<i x="|"|&#|word| |<svg>|<td/>'
+).split("|")
+TAG_SOUP = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.fixture
@@ -100,7 +110,8 @@ def test_decoding_is_the_best_choice_without_orphans(ratings):
 
 def test_exported_trees_score_as_mllib_does(spark):
     rows = spark.range(300, numPartitions=1).selectExpr(
-        "array(sin(id), cos(id * 3) * 1e-5, id % 4) AS x", "double(sin(id) > 0.6 OR id % 7 = 0) AS label"
+        "array(sin(id), cos(id * 3) * 1e-5, id % 4) AS x",
+        "double(sin(id) > 0.6 OR id % 7 = 0) AS label",
     )
     rows = rows.withColumn("features", array_to_vector(F.col("x")))
     fitted = GBTClassifier(maxIter=4, maxDepth=3).fit(rows)
@@ -117,7 +128,9 @@ def test_hand_written_layouts(model, layout):
 def test_held_out_pages(model):
     held_out = labelled_pages(300, seed=2)
     found = extraction.main_texts([page for page, _ in held_out], model)
-    pairs = [(set(got.split("\n")), set(wanted.split("\n"))) for got, (_, wanted) in zip(found, held_out)]
+    pairs = [
+        (set(got.split("\n")), set(wanted.split("\n"))) for got, (_, wanted) in zip(found, held_out)
+    ]
     right = sum(len(got & wanted) for got, wanted in pairs)
     assert right >= 0.98 * sum(len(got) for got, _ in pairs)
     assert right >= 0.98 * sum(len(wanted) for _, wanted in pairs)

@@ -103,7 +103,9 @@ def test_query_finds_what_searching_for_the_statements_finds(spark, small):
 
 def test_odd_rows_and_an_empty_table(spark):
     marked = [(7, f"{LONG_TEXT} All rights reserved"), *[(None, "under the MIT license")] * 2]
-    scanned = licenses.scan_licenses(with_clashing_columns(documents(spark, ODD_ROWS + marked)), TEMPLATES)
+    scanned = licenses.scan_licenses(
+        with_clashing_columns(documents(spark, ODD_ROWS + marked)), TEMPLATES
+    )
     expected = [(i, []) for i, _ in ODD_ROWS] + [(7, [RESERVED]), (None, ["MIT"]), (None, ["MIT"])]
     assert tuples(scanned.select("doc_id", "notices.license")) == in_order(expected)
     assert licenses.scan_licenses(documents(spark, []), TEMPLATES).isEmpty()

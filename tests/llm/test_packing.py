@@ -42,7 +42,9 @@ def test_pieces_follow_the_binary_digits():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=4)
+)
 def test_encoding_by_word_equals_encoding_whole(encoders, texts):
     by_word, whole = encoders
     assert list(by_word(texts)) == [as_bytes(whole(text)) for text in texts]

@@ -28,7 +28,9 @@ from tests.llm.support import (
 )
 from tests.support import frame
 
-FRAGMENTS = [*"a@.-+ ()\né", "1", "255", "256", "007", "1.2.3", "x@y.z", "4111111111111111", "+1 555"]
+FRAGMENTS = [
+    *"a@.-+ ()\né", "1", "255", "256", "007", "1.2.3", "x@y.z", "4111111111111111", "+1 555"
+]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -81,7 +83,8 @@ def test_viterbi_and_likelihood_match_trying_all_paths(seed):
     best, loss = [], 0.0
     for start, stop in pairwise(np.cumsum([0, *lengths])):
         totals = {
-            path: scores[path, range(start, stop)].sum() + crf.transitions[path[:-1], path[1:]].sum()
+            path: scores[path, range(start, stop)].sum()
+            + crf.transitions[path[:-1], path[1:]].sum()
             for path in product(range(3), repeat=stop - start)
         }
         best += max(totals, key=totals.get)
@@ -93,7 +96,9 @@ def test_viterbi_and_likelihood_match_trying_all_paths(seed):
     assert value == pytest.approx(loss, abs=1e-3)
     for parameters, gradient in zip((crf.weights, crf.transitions), gradients):
         parameters.flat[4] += 0.01
-        assert (crf.loss(sequences, labels)[0] - value) / 0.01 == pytest.approx(gradient.flat[4], abs=0.05)
+        assert (crf.loss(sequences, labels)[0] - value) / 0.01 == pytest.approx(
+            gradient.flat[4], abs=0.05
+        )
         parameters.flat[4] -= 0.01
 
 
@@ -136,7 +141,9 @@ def test_query_keeps_all_pattern_spans_and_leaves_plain_prose_alone(spark, small
 
 
 def test_odd_rows(spark, tagger):
-    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (7, LONG_TEXT[:90_000] + " x@y.example")]))
+    docs = with_clashing_columns(
+        documents(spark, [*ODD_ROWS, (7, LONG_TEXT[:90_000] + " x@y.example")])
+    )
     found = pii.find_personal_data(docs, tagger).collect()
     assert len(found) == len(ODD_ROWS) + 1
     assert [(row.doc_id, *span) for row in found if row.doc_id != 4 for span in row.spans] == [

@@ -37,13 +37,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     original, plain = made_up_text(10, 3000), made_up_text(13)
     junk, copy = (9, " ### ".join(made_up_text(9).split())), (11, f"{original} again")
     leak, private = (12, f"{made_up_text(12)} {ITEM}"), (13, f"{plain} jo@mail.example")
-    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, junk, (10, original), copy, leak, private]))
-    docs = docs.withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("bigint")})
+    docs = with_clashing_columns(
+        documents(spark, [*ODD_ROWS, junk, (10, original), copy, leak, private])
+    )
+    docs = docs.withColumns(
+        {"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("bigint")}
+    )
     *cleaned, packed = stage_results(spark, docs, data_dir)
 
     sound = [*ODD_ROWS[3:-1], (10, original)]
     masked = [*set(sound), (13, f"{plain} [EMAIL]")]
-    expected = [[*sound, copy, leak, private], [*set(sound), leak, private], [*set(sound), private], masked]
+    expected = [
+        [*sound, copy, leak, private], [*set(sound), leak, private], [*set(sound), private], masked
+    ]
     for result, rows in zip(cleaned, expected, strict=True):
         assert result.dtypes == docs.dtypes
         assert tuples(result.select("doc_id", "text")) == in_order(rows)
@@ -52,7 +58,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     pieces = packed.where("doc_id = 13").orderBy("start").collect()
     ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4")
     assert ids.tolist() == [*encode(masked[-1][1]), queries.END_OF_DOCUMENT]
-    assert packed.agg(F.sum("length")).first()[0] == sum(len(encode(text)) + 1 for _, text in masked)
+    assert packed.agg(F.sum("length")).first()[0] == sum(
+        len(encode(text)) + 1 for _, text in masked
+    )
 
 
 def test_every_stage_takes_null_and_empty_texts_and_an_empty_table(spark, data_dir):

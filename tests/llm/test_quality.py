@@ -70,8 +70,12 @@ def test_standard_policy_agrees_with_the_labels(spark, small):
 
 
 def test_ablations_and_policies_from_a_stored_ledger(spark):
-    short, symbols, lines = (RULE_BITS[name] for name in ("too_short", "many_symbols", "short_lines"))
-    rows = [(0, 100), (short, 10), (short, 20), (short | symbols, 5), (lines, 70), (short | lines, 1)]
+    short, symbols, lines = (
+        RULE_BITS[name] for name in ("too_short", "many_symbols", "short_lines")
+    )
+    rows = [
+        (0, 100), (short, 10), (short, 20), (short | symbols, 5), (lines, 70), (short | lines, 1)
+    ]
     entries = frame(
         spark, "failures bigint, n_words bigint", ({"failures": f, "n_words": n} for f, n in rows)
     )
@@ -101,7 +105,9 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
-    assert quality.keep_quality(docs).isEmpty() and quality.ablations(quality.ledger(docs)).isEmpty()
+    assert quality.keep_quality(docs).isEmpty() and quality.ablations(
+        quality.ledger(docs)
+    ).isEmpty()
 
 
 def test_a_policy_with_an_unknown_rule_is_refused():

@@ -12,7 +12,14 @@ from hypothesis import strategies as st
 from shelfspark.llm import queries, sharding
 from shelfspark.llm.numbering import number_rows
 from shelfspark.llm.sharding import ShardLayout
-from tests.llm.support import ODD_ROWS, documents, in_order, stored_texts, tuples, with_clashing_columns
+from tests.llm.support import (
+    ODD_ROWS,
+    documents,
+    in_order,
+    stored_texts,
+    tuples,
+    with_clashing_columns,
+)
 from tests.support import assert_scalable_plan
 
 
@@ -43,7 +50,9 @@ def test_query_follows_the_layout(spark, small):
     shards, slots = ShardLayout(len(texts), 24).locate(range(len(texts)))
     expected = [
         (doc_id, len(text.encode()) + 8, crc32(text.encode()), "rows", shard, slot, None, number)
-        for number, ((doc_id, text), shard, slot) in enumerate(zip(texts, shards.tolist(), slots.tolist()))
+        for number, ((doc_id, text), shard, slot) in enumerate(
+            zip(texts, shards.tolist(), slots.tolist())
+        )
     ]
     result = queries.feistel_shards(spark, small)
     assert tuples(result) == in_order(expected)
@@ -70,7 +79,9 @@ def test_written_shards_hold_all_odd_rows_in_slot_order_however_they_came(spark,
 
     shards = written("first", ODD_ROWS, 1)
     assert shards == written("second", ODD_ROWS[::-1], 4)
-    assert [[row["slot"] for row in rows] for rows in shards] == [[0, 1, 2, 3], [0, 1, 2], [0, 1, 2]]
+    assert [[row["slot"] for row in rows] for rows in shards] == [
+        [0, 1, 2, 3], [0, 1, 2], [0, 1, 2]
+    ]
     found = [(row["doc_id"], row["text"]) for rows in shards for row in rows]
     assert in_order(found) == in_order(ODD_ROWS)
     assert {row["section"] for rows in shards for row in rows} == {"section"}

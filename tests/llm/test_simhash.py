@@ -47,7 +47,9 @@ def clustered(seed: int, centers: int, size: int, loose_bits: int) -> np.ndarray
     """Distinct fingerprints, each differing from some center in up to six of a few bits."""
     random = np.random.default_rng(seed)
     loose = np.uint64(1) << random.choice(64, loose_bits, replace=False).astype(np.uint64)
-    noise = np.bitwise_xor.reduce(random.choice(loose, (size, 6)) * (random.random((size, 6)) < 0.8), 1)
+    noise = np.bitwise_xor.reduce(
+        random.choice(loose, (size, 6)) * (random.random((size, 6)) < 0.8), 1
+    )
     return np.unique(random.choice(random.integers(0, 2**64, centers, np.uint64), size) ^ noise)
 
 

@@ -44,7 +44,9 @@ def encode():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), max_size=4)
+)
 def test_every_prefix_counts_as_if_encoded_alone(counter, encode, texts):
     expected = [[len(encode(text[:end])) for end in range(len(text) + 1)] for text in texts]
     assert [counts.tolist() for counts in counter.counts(texts)] == expected
@@ -69,7 +71,9 @@ def test_query_matches_the_library(spark, small, encode):
     for row in rows:
         text = texts[row.doc_id]
         tokens = len(encode(text))
-        assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), tokens, tokens > 1024)
+        assert (row.n_bytes, row.n_tokens, row.over_limit) == (
+            len(text.encode()), tokens, tokens > 1024
+        )
         if row.over_limit:
             cut = row.fitting_chars
             assert len(encode(text[:cut])) <= 1024 < len(encode(text[: cut + 1]))
@@ -80,7 +84,9 @@ def test_query_matches_the_library(spark, small, encode):
 def test_stored_counts_answer_budget_questions(spark, path, encode):
     text = "the international 😀"
     assert len(encode(text[:16])) > len(encode(text[:17])) == 2
-    counted = token_counts.with_prefix_counts(documents(spark, [(1, text), (2, ""), (3, None)]), path)
+    counted = token_counts.with_prefix_counts(
+        documents(spark, [(1, text), (2, ""), (3, None)]), path
+    )
     answers = counted.select(
         "doc_id",
         token_counts.truncated(2),
@@ -104,4 +110,6 @@ def test_odd_rows_and_an_empty_table(spark, path, encode):
 
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(InputError, match="byte-level"):
-        token_counts.count_tokens(documents(spark, []), tokenizer_path(queries.PACKING_TOKENIZER), 9)
+        token_counts.count_tokens(
+            documents(spark, []), tokenizer_path(queries.PACKING_TOKENIZER), 9
+        )

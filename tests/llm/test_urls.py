@@ -35,7 +35,12 @@ def test_hosts_paths_and_rules_by_hand(spark):
 
 
 def test_equally_long_rules_go_to_the_longer_host_and_then_to_a_block(spark):
-    rules = [Rule(BLOCK, "test", "/ab"), Rule(ALLOW, "a.test"), Rule(ALLOW, "b.test"), Rule(BLOCK, "b.test")]
+    rules = [
+        Rule(BLOCK, "test", "/ab"),
+        Rule(ALLOW, "a.test"),
+        Rule(ALLOW, "b.test"),
+        Rule(BLOCK, "b.test"),
+    ]
     rows = judged(spark, ["http://a.test/ab", "http://b.test/"], rules)
     assert [(row.rule, row.verdict) for row in rows] == [("a.test/", ALLOW), ("b.test/", BLOCK)]
 
@@ -50,7 +55,9 @@ def test_model_is_accurate_on_held_out_urls(spark):
 def test_query_judges_every_page_without_python_or_a_shuffle(spark, small):
     result = queries.url_verdicts(spark, small)
     rows = result.collect()
-    assert sorted(row.page_id for row in rows) == sorted(p["page_id"] for p in stored_rows(small, "pages"))
+    assert sorted(row.page_id for row in rows) == sorted(
+        p["page_id"] for p in stored_rows(small, "pages")
+    )
     assert {row.verdict for row in rows} == {ALLOW, BLOCK}
     assert "Python" not in physical_plan(result) and "Exchange" not in physical_plan(result)
 
