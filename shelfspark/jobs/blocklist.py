@@ -72,7 +72,7 @@ def import_blocklists(spark: SparkSession, blocklists: Sequence[str], output: st
     blocklist. Reports the number of keys of each kind.
     """
     require_apart(spark, output, *blocklists)
-    listed = reduce(DataFrame.union, (read_listed_books(spark, location) for location in blocklists))
+    listed = reduce(DataFrame.union, (read_listed_books(spark, one) for one in blocklists))
     keys = write_parquet(key_counts(listed), output)
     return report("blocked keys", dict(keys.groupBy("kind").count().collect()))
 

@@ -71,7 +71,7 @@ def read_negatives(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_screen(spark: SparkSession, blocklist: str, phrases: str) -> Screen:
-    """Build the screen from the barred phrases and a blocklist, its imported keys, or the archive."""
+    """Build the screen from barred phrases and a blocklist, its imported keys, or the archive."""
     keys = read_stored(spark, blocklist, _LISTED_BOOKS)
     if "match_key" not in keys.columns:
         keys = key_sets(read_listed_books(spark, blocklist))

@@ -51,11 +51,12 @@ def log_submissions(
     with Scratch(spark, "log-submissions") as scratch:
         checked = scratch.keep(forms.validate_forms(forms.once_each(submissions)), "checked")
         days = [one for (one,) in checked.select(day).distinct().collect()]
-        entries = forms.log_entries(model.score(forms.normalize_forms(forms.valid(checked))), origin)
+        scored = model.score(forms.normalize_forms(forms.valid(checked)))
+        entries, key = forms.log_entries(scored, origin), "submission_id"
         concurrently(
             spark,
-            lambda: append_new_by_day(entries, log, "submission_id", utc_day("timestamp_utc"), days),
-            lambda: append_new_by_day(forms.invalid(checked), quarantine, "submission_id", day, days),
+            lambda: append_new_by_day(entries, log, key, utc_day("timestamp_utc"), days),
+            lambda: append_new_by_day(forms.invalid(checked), quarantine, key, day, days),
         )
 
 

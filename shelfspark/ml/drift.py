@@ -48,4 +48,5 @@ def _tally(features: DataFrame, *groups: str) -> DataFrame:
         *(f"'{name}', double(NULL), {name}" for name in (*NAME_FEATURES, *CODE_FEATURES)),
     ]
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, category)"
-    return features.selectExpr(*groups, stacked).groupBy(*groups, "feature", "value", "category").count()
+    values = features.selectExpr(*groups, stacked)
+    return values.groupBy(values.columns).count()

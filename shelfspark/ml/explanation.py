@@ -2,8 +2,8 @@
 
 After Lundberg et al., "From local explanations to global understanding with explainable AI for
 trees" (2020). Where a tree splits on an input that is left out, both branches count by their shares
-of the training rows. A leaf's part in the result then depends only on which of the few conditions on
-its path a book meets, so it is tabulated once and looked up for whole batches.
+of the training rows. A leaf's part in the result then depends only on which of the few conditions
+on its path a book meets, so it is tabulated once and looked up for whole batches.
 """
 
 from collections.abc import Iterator, Mapping
@@ -39,7 +39,7 @@ class _Condition(NamedTuple):
 
 @dataclass(frozen=True)
 class Leaf:
-    """``table[pattern]`` holds the Shapley values of ``inputs``; bit i says if condition i is met."""
+    """``table[bits]`` holds the Shapley values of ``inputs`` if those conditions are met."""
 
     inputs: list[int]
     low: np.ndarray
@@ -63,8 +63,8 @@ def leaves_of(spark: SparkSession, classifier: GBTClassificationModel) -> list[L
     """The leaves of all trees, in log-odds. MLlib shows a node's rows only in its saved form."""
     with Scratch(spark, "trees") as scratch:
         classifier.save(scratch.location)
-        rows = spark.read.parquet(f"{scratch.location}/data").select("treeID", "nodeData.*").collect()
-    nodes = {(row.treeID, row.id): row for row in rows}
+        saved = spark.read.parquet(f"{scratch.location}/data").select("treeID", "nodeData.*")
+        nodes = {(node.treeID, node.id): node for node in saved.collect()}
 
     def below(node: Row, weight: float, path: dict[int, _Condition]) -> Iterator[Leaf]:
         if node.leftChild < 0:

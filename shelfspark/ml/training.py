@@ -71,7 +71,8 @@ class TrainingSet:
 
     def fit(self, learner: Learner) -> BookModel:
         """Fit one learner. The same rows give the same model on any cluster, busy or not."""
-        rows, partitions = self.encoded, fit_partitions(self.sizes.rows, learner.fewest_rows_per_task)
+        rows = self.encoded
+        partitions = fit_partitions(self.sizes.rows, learner.fewest_rows_per_task)
         if partitions != fit_partitions(self.sizes.rows):
             rows = arranged(rows, partitions, ["id", LABEL])
         return BookModel(

@@ -14,7 +14,9 @@ from shelfspark.storage import stored
 MAX_GAP_DAYS = 7
 
 # What is counted in an author's record, and the column whose distinct values it counts.
-_PRIOR_COUNTS = {"prior_titles": "title", "prior_weeks": "published_date", "prior_lists": "list_name"}
+_PRIOR_COUNTS = {
+    "prior_titles": "title", "prior_weeks": "published_date", "prior_lists": "list_name"
+}
 
 
 def list_runs(entries: DataFrame) -> DataFrame:
@@ -56,9 +58,9 @@ def list_runs(entries: DataFrame) -> DataFrame:
 def author_histories(books: DataFrame, entries: DataFrame) -> DataFrame:
     """Per ``row_id``, the list record of the book's author in the years before its own.
 
-    The book's own title never counts, so nothing here gives its label away. Joining books to entries
-    would multiply a prolific author's rows. Instead each author is summarized by year, in a form
-    from which any one title can be left out, and a book looks that summary up.
+    The book's own title never counts, so nothing here gives its label away. Joining books to
+    entries would multiply a prolific author's rows. Instead each author is summarized by year, in a
+    form from which any one title can be left out, and a book looks that summary up.
     """
     listed = stored(_listings(entries), "listings")
     changes = stored(_count_changes(listed), "changes")

@@ -88,7 +88,9 @@ def dataset_overview(volumes: DataFrame, library: DataFrame) -> DataFrame:
     books, facts = F.count_if("is_volume"), F.count_if(~F.col("is_volume"))
     partners = F.greatest(F.when(F.isnotnull("isbn13_clean"), facts), F.lit(1))
     per_isbn = sides.groupBy("isbn13_clean").agg(
-        books.alias("volume_records"), facts.alias("library_records"), (books * partners).alias("merged")
+        books.alias("volume_records"),
+        facts.alias("library_records"),
+        (books * partners).alias("merged"),
     )
     columns = {
         "volume_records": volumes.columns,

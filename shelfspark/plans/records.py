@@ -37,7 +37,8 @@ def records_of_json(documents: DataFrame, id_column: str) -> DataFrame:
         F.isnull(body).alias("is_broken"),
         F.explode(F.coalesce(elements(body), batch, F.array(body))).alias("item"),
     )
-    fields = ", ".join(f"`{name}` string" for name in dict.fromkeys([id_column, *BOOK_RECORDS.types]))
+    names = dict.fromkeys([id_column, *BOOK_RECORDS.types])
+    fields = ", ".join(f"`{name}` string" for name in names)
     is_object = F.col("item").startswith("{")
     as_given = F.when(F.col("is_broken"), F.col("document")).otherwise(F.nvl("item", F.lit("null")))
     return items.select(
@@ -49,10 +50,12 @@ def records_of_json(documents: DataFrame, id_column: str) -> DataFrame:
 def validate_records(records: DataFrame) -> DataFrame:
     """Add ``errors``, ``is_valid`` and the numbers as they came in ``raw``, and type the fields.
 
-    Every field is optional. A number must be whole, like ``320`` or ``320.0``, and in its range, and
-    is null otherwise. Lists may be arrays or list text. Other columns pass through.
+    Every field is optional. A number must be whole, like ``320`` or ``320.0``, and in its range,
+    and is null otherwise. Lists may be arrays or list text. Other columns pass through.
     """
-    absent = {name: kind for name, kind in BOOK_RECORDS.types.items() if name not in records.columns}
+    absent = {
+        name: kind for name, kind in BOOK_RECORDS.types.items() if name not in records.columns
+    }
     records = records.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
     types = dict(records.dtypes)
 
@@ -76,7 +79,9 @@ def validate_records(records: DataFrame) -> DataFrame:
     if "unreadable" in types:
         errors.append(F.when(F.isnotnull("unreadable"), UNREADABLE))
     typed = {name: F.col(name).cast(kind) for name, kind in BOOK_RECORDS.types.items()}
-    typed |= {name: F.when(F.isnull(error(name)), number(name).try_cast("int")) for name in _NUMBERS}
+    typed |= {
+        name: F.when(F.isnull(error(name)), number(name).try_cast("int")) for name in _NUMBERS
+    }
     typed |= {name: items(name) for name in _LISTS}
     raw = F.struct(*(F.col(name).cast("string").alias(name) for name in _NUMBERS))
     return with_errors(records, errors).withColumn("raw", raw).withColumns(typed)

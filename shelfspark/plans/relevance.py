@@ -1,10 +1,10 @@
 """Forgiving search of the volume catalog by title and author.
 
-Books and volumes each spell out the keys under which they should be found: without a subtitle, under
-a co-author, with a letter missing. Every key has a penalty, and a pair's penalty is the sum of both
-sides. All that tells two books apart is in the key, so the cheapest volume of a key is the best for
-every book, and the catalog is reduced to those before the join. The search is thus linear: no pairs
-are listed, however many volumes share a title or an author.
+Books and volumes each spell out the keys under which they should be found: without a subtitle,
+under a co-author, with a letter missing. Every key has a penalty, and a pair's penalty is the sum
+of both sides. All that tells two books apart is in the key, so the cheapest volume of a key is the
+best for every book, and the catalog is reduced to those before the join. The search is thus linear:
+no pairs are listed, however many volumes share a title or an author.
 """
 
 from pyspark.sql import DataFrame
@@ -29,11 +29,12 @@ def search_by_title(books: DataFrame, catalog: DataFrame) -> DataFrame:
     """:func:`find_volumes` for the books whose ISBN the catalog does not know."""
     known_isbns = catalog.select(F.explode(volume_isbns()).alias("isbn_key")).distinct()
     keyed = books.withColumn("isbn_key", catalog_isbn("primary_isbn13"))
-    return find_volumes(lookup_join(keyed, known_isbns, "isbn_key", "left_anti"), catalog, "book_id")
+    unknown = lookup_join(keyed, known_isbns, "isbn_key", "left_anti")
+    return find_volumes(unknown, catalog, "book_id")
 
 
 def find_volumes(books: DataFrame, catalog: DataFrame, id_column: str) -> DataFrame:
-    """For each book's ``title`` and ``author``, its most relevant volume, or nulls if none is close.
+    """For each ``title`` and ``author``, the most relevant volume, or nulls if none is close.
 
     ``relevance`` is 1 if title and first author agree apart from case, accents and punctuation. The
     number in a series must agree, and only one side may leave out a subtitle or a given name. A
@@ -73,7 +74,7 @@ def _best_volumes(asked: DataFrame, offered: DataFrame) -> DataFrame:
     penalty = (F.col("penalty") + F.col("offer.penalty")).alias("penalty")
     return (
         lookup_join(asked, offers, _KEY, "inner")
-        # What agrees only once both sides are shortened is another book of the series, or a namesake.
+        # What agrees only once both sides are shortened is another book of a series or a namesake.
         .where(F.expr("shortened & offer_shortened = 0") & (penalty <= MAX_PENALTY))
         .groupBy("book")
         .agg(F.min(F.struct(penalty, "offer.hit_rank", "offer.volume_id")).alias("best"))
@@ -82,7 +83,7 @@ def _best_volumes(asked: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _with_typos(spellings: DataFrame, text: str) -> DataFrame:
-    """Each spelling with the hash of its title or name, whole and without each one of its letters."""
+    """Each spelling with its title or name hashed, whole and without each one of its letters."""
     cost = f"int(ceil({TYPO_WEIGHT} / greatest(length({text}), 1)))"
     gaps = f"sequence(0, if(is_named AND penalty + {cost} <= {MAX_PENALTY}, length({text}), 0))"
     shortened = f"if(gap = 0, {text}, overlay({text} PLACING '' FROM gap FOR 1))"

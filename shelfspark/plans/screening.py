@@ -96,7 +96,8 @@ class Screen:
         keys = keys.selectExpr("kind", "match_key", "'listed_' || kind AS key_reason")
         barred = phrases.where(F.col("phrase") != "").collect()
         by_text = {
-            text: sorted({row.phrase for row in barred if row.applies_to == text}) for text in _TEXTS
+            text: sorted({row.phrase for row in barred if row.applies_to == text})
+            for text in _TEXTS
         }
         return cls(keys, by_text)
 

@@ -1,7 +1,7 @@
 """The forms in which a title and an author may be written, each with a penalty.
 
-A *spelling* is a row of ``number`` in a series, the letters of a ``title`` and of one ``name``, their
-``penalty``, and the bits of what was ``shortened``.
+A *spelling* is a row of ``number`` in a series, the letters of a ``title`` and of one ``name``,
+their ``penalty``, and the bits of what was ``shortened``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +20,8 @@ AUTHOR_UNKNOWN = 40
 
 _TITLE_SHORTENED, _NAME_SHORTENED = 1, 2
 
-_ROMAN = {
-    "x" * (number // 10) + ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")[number % 10]:
-    str(number)
-    for number in range(1, 40)
-}
+_ROMAN_UNITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+_ROMAN = {"x" * (number // 10) + _ROMAN_UNITS[number % 10]: str(number) for number in range(1, 40)}
 _NUMERAL = r"(?:[0-9]{1,3}|(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3}))"
 _LABELLED_NUMBER = rf"(?U)(?:\b(?:book|vol|volume|part|no)\b\W*|#)({_NUMERAL})(?<=\w)\b"
 _TRAILING_NUMBER = rf"(?U)(?<=\w)[^\w']*\s({_NUMERAL})(?<=\w)(?=\W*(?::|\z))"
@@ -88,7 +85,7 @@ def _form(text: Column, penalty: Column | int, shortened: Column | int = 0) -> C
 
 
 def _with_title_parts(rows: DataFrame) -> DataFrame:
-    """Add the title's ``number``, 1 if it has none, and the letters of its ``parts`` between colons.
+    """Add the title's ``number``, or 1, and the letters of its ``parts`` between colons.
 
     ``noted`` is the penalty for the notes that are left out of those, and ``article`` their first
     word if it is one.
@@ -115,7 +112,7 @@ def _with_title_parts(rows: DataFrame) -> DataFrame:
 
 
 def _title_forms() -> Column:
-    """The title with its notes; and without them, up to each colon, with and without its article."""
+    """The title with its notes, and without them: up to each colon, with and without article."""
 
     def up_to(_: Column, last: Column) -> Column:
         text = F.array_join(F.slice("parts", 1, last + 1), "")

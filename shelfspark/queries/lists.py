@@ -87,5 +87,5 @@ def clean_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's unbroken runs on each list, with debut, peak, and observed and reported length."""
+    """Each book's unbroken runs on each list, with debut, peak, and seen and reported length."""
     return history.list_runs(load(spark, data_dir, LIST_ENTRIES))

@@ -150,7 +150,8 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each labeled book, its author's list record from before its year, without its title."""
-    return author_histories(load(spark, data_dir, LABELED_BOOKS), load(spark, data_dir, LIST_ENTRIES))
+    books = load(spark, data_dir, LABELED_BOOKS)
+    return author_histories(books, load(spark, data_dir, LIST_ENTRIES))
 
 
 def predict_long_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,8 @@ TRAINING_DESIGN_MATRIX = design_matrix_of("SELECT * FROM training", "row_id")
 
 AUTHOR_HISTORIES = f"""
 WITH listed AS MATERIALIZED (
-    SELECT {normalize("author")} AS a, {normalize("title")} AS t, published_date, list_name, list_rank
+    SELECT {normalize("author")} AS a, {normalize("title")} AS t,
+           published_date, list_name, list_rank
     FROM list_entries
 ), books AS MATERIALIZED (
     SELECT row_id, publish_year, {normalize("author")} AS a, {normalize("title")} AS t

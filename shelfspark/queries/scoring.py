@@ -85,7 +85,8 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far each feature of the valid forms is from the training table's."""
-    return monthly_drift(load(spark, data_dir, LABELED_BOOKS), normalize_submissions(spark, data_dir))
+    labeled = load(spark, data_dir, LABELED_BOOKS)
+    return monthly_drift(labeled, normalize_submissions(spark, data_dir))
 
 
 def training_set_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ _DRIFTS = [
 ]
 
 MONTHLY_DRIFT = f"""
-WITH scoring AS MATERIALIZED ({features_of(NORMALIZED_SUBMISSIONS, _MONTH)}), sides AS MATERIALIZED (
+WITH scoring AS MATERIALIZED ({features_of(NORMALIZED_SUBMISSIONS, _MONTH)}),
+sides AS MATERIALIZED (
     SELECT *, false AS is_training FROM scoring
     UNION ALL BY NAME
     SELECT *, true AS is_training

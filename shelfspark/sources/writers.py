@@ -69,13 +69,14 @@ def append_new_by_day(
 ) -> None:
     """Like :func:`append_new`, for a table with one folder per day.
 
-    ``day`` must be the same for all copies of a row, and ``days`` must hold all its values. No other
-    day's folder is listed or read, so the cost follows the new rows and not the table.
+    ``day`` must be the same for all copies of a row, and ``days`` must hold all its values. No
+    other day's folder is listed or read, so the cost follows the new rows and not the table.
     """
     dated = rows.withColumn("day", day)
     if (written := keys_of_days(rows, location, key, days)) is not None:
         dated = dated.join(written, key, "left_anti").select(dated.columns)
-    _writer(dated.hint("rebalance", "day"), location).partitionBy("day").mode("append").save(location)
+    writer = _writer(dated.hint("rebalance", "day"), location)
+    writer.partitionBy("day").mode("append").save(location)
 
 
 def keys_of_days(

@@ -186,7 +186,9 @@ def test_title_search_is_precise_among_near_misses(spark):
     random = Random(1)
 
     def word() -> str:
-        return "".join(random.choice("bdgklmnrst") + random.choice("aeiou") for _ in range(3)).title()
+        return "".join(
+            random.choice("bdgklmnrst") + random.choice("aeiou") for _ in range(3)
+        ).title()
 
     def mistyped(text: str) -> str:
         at = random.choice([at for at, letter in enumerate(text) if letter.isalpha()])
@@ -203,11 +205,15 @@ def test_title_search_is_precise_among_near_misses(spark):
             (f"{title} 2: A Reader's Guide", f"{word()} {word()}"),
             (f"{title} {word()} 2", author),
         ]
-        catalog += [volume(f"decoy {number} {n}", t, [a], rank=0) for n, (t, a) in enumerate(decoys)]
+        catalog += [
+            volume(f"decoy {number} {n}", t, [a], rank=0) for n, (t, a) in enumerate(decoys)
+        ]
         if number % 3:
             catalog.append(volume(str(number), f"{title}, Vol. 2", [f"{word()} {word()}", author]))
         asked = mistyped(title) + random.choice([" II", ": Book 2", " (Book 2): A Novel"])
-        books.append(book(str(number), None, asked.upper(), f"{mistyped(author)} & {word()} {word()}"))
+        books.append(
+            book(str(number), None, asked.upper(), f"{mistyped(author)} & {word()} {word()}")
+        )
     found = relevance.find_volumes(
         frame(spark, UNIQUE_BOOKS, books), frame(spark, CATALOG_VOLUMES, catalog), "book_id"
     )
@@ -217,7 +223,9 @@ def test_title_search_is_precise_among_near_misses(spark):
 
 
 def test_both_title_searches_answer_each_book_once(spark, roughened):
-    details = [("volume_id", "string"), ("volume_title", "string"), ("volume_authors", "array<string>")]
+    details = [
+        ("volume_id", "string"), ("volume_title", "string"), ("volume_authors", "array<string>")
+    ]
     columns = [("title", "string"), ("author", "string"), *details, ("relevance", "double")]
     for query, key in (
         (queries.relevance_title_search, ("book_id", "string")),

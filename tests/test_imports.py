@@ -38,14 +38,20 @@ def test_response_files_are_ingested_once_and_alike_by_job_and_stream(spark, tmp
 
     first = {"fetch-7-at-20260501T101500.25Z.json": response("a"), "notes.txt": "ignored"}
     later = {"by hand/week é.json": response("b"), "fetch-8.json": "<html>"}
-    assert [land(first), land(later), land({})] == [{"usable": 1}, {"usable": 1, "malformed": 1}, {}]
+    assert [land(first), land(later), land({})] == [
+        {"usable": 1}, {"usable": 1, "malformed": 1}, {}
+    ]
 
     table = spark.read.parquet(str(output / "payloads"))
-    unnamed, *named = sorted(table.selectExpr("fetch_id", "double(fetched_at)", "payload").collect())
+    unnamed, *named = sorted(
+        table.selectExpr("fetch_id", "double(fetched_at)", "payload").collect()
+    )
     stated = datetime(2026, 5, 1, 10, 15, 0, 250_000, UTC).timestamp()
     assert named == [(7, stated, response("a")), (8, 1_800_000_000, "<html>")]
     assert unnamed[0] < 0 and unnamed[1:] == (1_800_000_000, response("b"))
-    assert spark.read.parquet(str(output / "quarantine")).collect() == [(8, "fetch-8.json", "malformed")]
+    assert spark.read.parquet(str(output / "quarantine")).collect() == [
+        (8, "fetch-8.json", "malformed")
+    ]
 
     streamed = str(tmp_path / "streamed")
     ingest_lists(spark, Feed(str(folder)), streamed, response_files=True).awaitTermination()
@@ -55,7 +61,9 @@ def test_response_files_are_ingested_once_and_alike_by_job_and_stream(spark, tmp
 def test_blocklists_are_read_by_their_own_headers(spark, tmp_path, caplog):
     one, two = "9780000000001", "9780000000002"
     files = {
-        "a.csv": f'primary_isbn13,isbn_13,name,book_title,contributor\n{one},{one},Unused,"A, b",Jo\n',
+        "a.csv": (
+            f'primary_isbn13,isbn_13,name,book_title,contributor\n{one},{one},Unused,"A, b",Jo\n'
+        ),
         "b.csv": f"isbn13,primary_isbn13,title\n{two},{one},Other\n",
         "c.csv": f"isbn13,title\n{two},Other\n",
     }
@@ -76,8 +84,12 @@ def test_blocklists_are_read_by_their_own_headers(spark, tmp_path, caplog):
 
 def test_a_thousand_phrases_take_the_plan_of_a_few(spark, tiny):
     def steps(phrases: int) -> list[str]:
-        barred = spark.range(phrases).selectExpr("'barred ' || id AS phrase", "'title' AS applies_to")
-        screen = screening.Screen.of(spark.range(1).selectExpr("'' AS kind", "'' AS match_key"), barred)
+        barred = spark.range(phrases).selectExpr(
+            "'barred ' || id AS phrase", "'title' AS applies_to"
+        )
+        screen = screening.Screen.of(
+            spark.range(1).selectExpr("'' AS kind", "'' AS match_key"), barred
+        )
         plan = physical_plan(screening.screen_documents(load(spark, tiny, SEARCH_DOCS), screen))
         return re.findall(r"(?m)^\W*(\w+)", plan)
 
@@ -85,14 +97,18 @@ def test_a_thousand_phrases_take_the_plan_of_a_few(spark, tiny):
 
 
 def outcomes(spark, folder) -> tuple[dict, list]:
-    scored, quarantine = (spark.read.parquet(str(folder / name)) for name in ("scored", "quarantine"))
+    scored, quarantine = (
+        spark.read.parquet(str(folder / name)) for name in ("scored", "quarantine")
+    )
     return {row.id: row for row in scored.collect()}, quarantine.collect()
 
 
 def test_json_records_keep_their_ids_and_take_lists_in_either_form(spark, model_dir, tmp_path):
     subject = next(iter(BookModel.load(spark, model_dir).preprocessor.subjects))
     files = {
-        "single.json": json.dumps({"id": "a-1", "ol_subjects": [subject], "page_count": 320}, indent=2),
+        "single.json": json.dumps(
+            {"id": "a-1", "ol_subjects": [subject], "page_count": 320}, indent=2
+        ),
         "batch.json": json.dumps(
             {"books": [{"id": 2**63 + 1, "ol_subjects": repr([subject]), "page_count": "320.0"}, 7]}
         ),
@@ -109,11 +125,15 @@ def test_json_records_keep_their_ids_and_take_lists_in_either_form(spark, model_
 
     assert figures == {"scored": 3, "quarantine": 4}
     assert scored["a-1"][1:] == scored[str(2**63 + 1)][1:]
-    assert (scored["3"].ol_subjects, scored["3"].ol_languages, scored["3"].page_count) == ([], ["😀/"], None)
+    assert (scored["3"].ol_subjects, scored["3"].ol_languages, scored["3"].page_count) == (
+        [], ["😀/"], None
+    )
     [bad] = [row for row in quarantined if row.id]
     assert bad.errors == ["publish_year:not_whole", "page_count:out_of_range"]
     assert (bad.id, bad.page_count, bad.raw.page_count) == ("4", None, str(10**22))
-    assert {row.unreadable for row in quarantined} == {None, "7", files["cut.json"], files["trailing.json"]}
+    assert {row.unreadable for row in quarantined} == {
+        None, "7", files["cut.json"], files["trailing.json"]
+    }
 
 
 def test_numbers_that_do_not_fit_are_quarantined_and_not_scored_as_null(spark, model_dir, tmp_path):
@@ -122,7 +142,9 @@ def test_numbers_that_do_not_fit_are_quarantined_and_not_scored_as_null(spark, m
     )
     scoring.score_records(spark, str(records), model_dir, str(tmp_path))
     scored, quarantined = outcomes(spark, tmp_path)
-    assert [(row.id, row.page_count, row.publish_year) for row in scored.values()] == [("4", 10000, 1400)]
+    assert [(row.id, row.page_count, row.publish_year) for row in scored.values()] == [
+        ("4", 10000, 1400)
+    ]
     assert {row.id: row.errors for row in quarantined} == {
         "1": ["page_count:out_of_range"],
         "2": ["publish_year:not_whole"],

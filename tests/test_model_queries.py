@@ -27,7 +27,9 @@ PREDICTIONS = (
 )
 FOLD_METRICS = ("precision", "recall", "f1", "roc_auc", "average_precision")
 SCORES = ", ".join(f"{name} double" for name in FOLD_METRICS)
-CV_SCORES = ", ".join(f"cv_{name}_{kind} double" for kind in ("mean", "std") for name in FOLD_METRICS)
+CV_SCORES = ", ".join(
+    f"cv_{name}_{kind} double" for kind in ("mean", "std") for name in FOLD_METRICS
+)
 
 # Each query's columns, and how many of the first ones are its key.
 RESULTS = {
@@ -50,8 +52,8 @@ RESULTS = {
         2,
     ),
     modeling.train_and_select_model: (
-        f"model string, train_rows bigint, test_rows bigint, accuracy double, {SCORES}, {CV_SCORES},"
-        " place int, selected boolean",
+        f"model string, train_rows bigint, test_rows bigint, accuracy double, {SCORES},"
+        f" {CV_SCORES}, place int, selected boolean",
         1,
     ),
     scoring.sources_to_predictions: (
@@ -84,7 +86,12 @@ def test_columns_types_and_key(spark, tiny, few_trees, monkeypatch, query):
         (learners.LOGISTIC, {"maxIter": 1000, "regParam": 1 / 4}, [2 / 3, 2]),
         (
             learners.RANDOM_FOREST,
-            {"numTrees": 400, "minInstancesPerNode": 3, "featureSubsetStrategy": "sqrt", "seed": 42},
+            {
+                "numTrees": 400,
+                "minInstancesPerNode": 3,
+                "featureSubsetStrategy": "sqrt",
+                "seed": 42,
+            },
             [1, 3],
         ),
         (learners.GRADIENT_BOOSTING, {"maxIter": 250, "stepSize": 0.05, "maxDepth": 3}, [1, 1]),
@@ -126,23 +133,32 @@ def test_forest_depth_is_an_option_and_can_be_chosen_by_cross_validation(spark,
 
 def test_own_leak_terms_are_plain_text_and_saved_with_the_model(spark, tiny, tmp_path):
     learner, terms = learners.LOGISTIC.tuned(maxIter=5), ["Top 10 (É)", "a.b"]
-    jobs.train_model(spark, f"{tiny}/labeled_books.parquet", str(tmp_path), learner, leak_terms=terms)
+    jobs.train_model(
+        spark, f"{tiny}/labeled_books.parquet", str(tmp_path), learner, leak_terms=terms
+    )
     model = BookModel.load(spark, str(tmp_path))
     book = frame(spark, BOOK_RECORDS, [{"ol_subjects": ["My TOP 10 (é)", "A.B", "axb", "list:x"]}])
     assert model.leak_terms == terms
     assert model.features(book, []).first().ol_subjects_model == ["axb", "list:x"]
 
 
-def test_calibration_is_the_least_squares_rising_fit_and_is_applied_in_scoring(spark, small, tmp_path):
+def test_calibration_is_the_least_squares_rising_fit_and_is_applied_in_scoring(
+    spark, small, tmp_path
+):
     model_dir, output = str(tmp_path / "model"), str(tmp_path / "probabilities")
     learner = learners.GRADIENT_BOOSTING.tuned(maxIter=6)
-    figures = jobs.calibrate_model(spark, f"{small}/labeled_books.parquet", model_dir, output, learner)
+    figures = jobs.calibrate_model(
+        spark, f"{small}/labeled_books.parquet", model_dir, output, learner
+    )
     rows = spark.read.parquet(output).toPandas()
 
     tallies = rows[rows.role == "calibrate"].groupby("raw_probability").actual.agg(["sum", "count"])
     sums, counts = (np.concatenate([[0], tallies[name].cumsum()]) for name in ("sum", "count"))
     fitted = [
-        max(((sums[at + 1 :] - sums[low]) / (counts[at + 1 :] - counts[low])).min() for low in range(at + 1))
+        max(
+            ((sums[at + 1 :] - sums[low]) / (counts[at + 1 :] - counts[low])).min()
+            for low in range(at + 1)
+        )
         for at in range(len(tallies))
     ]
     expected = np.interp(rows.raw_probability, tallies.index, fitted)
@@ -177,29 +193,39 @@ def test_contributions_are_the_shapley_values_of_all_coalitions(spark, small, ex
     for row_id, inputs in model.preprocessor.encode(model.features(books, ["row_id"])).collect():
         expected |= {(row_id, feature): 0.0 for feature in FEATURE_COLUMNS}
         for tree, weight in enumerate(model.classifier.treeWeights):
-            used = {node.split.featureIndex for node in nodes.values() if node.treeID == tree} - {-1}
+            used = {
+                node.split.featureIndex for node in nodes.values() if node.treeID == tree
+            } - {-1}
             for index in used:
                 for size in range(len(used)):
                     for others in combinations(used - {index}, size):
                         known, root = {other: inputs[other] for other in others}, nodes[tree, 0]
-                        gain = expectation(root, known | {index: inputs[index]}) - expectation(root, known)
+                        gain = expectation(
+                            root, known | {index: inputs[index]}
+                        ) - expectation(root, known)
                         share = 2 * weight * gain / len(used) / math.comb(len(used) - 1, size)
                         expected[row_id, model.preprocessor.input_features[index]] += share
 
     rows = explain_predictions(books, model, "row_id").collect()
     assert {(row.row_id, row.feature): row.contribution for row in rows} == pytest.approx(expected)
-    trained = experiment.predictions(model, F.col("split") == "train").toPandas().bestseller_probability
+    trained = experiment.predictions(
+        model, F.col("split") == "train"
+    ).toPandas().bestseller_probability
     assert rows[0].base_value == pytest.approx(np.log(trained / (1 - trained)).mean())
 
 
 def test_only_boosted_trees_are_explained(spark, model_dir):
     with pytest.raises(InputError, match="boosted trees"):
-        explain_predictions(frame(spark, BOOK_RECORDS, []), BookModel.load(spark, model_dir), "title")
+        explain_predictions(
+            frame(spark, BOOK_RECORDS, []), BookModel.load(spark, model_dir), "title"
+        )
 
 
 def test_no_code_is_dropped_however_many_there_are(spark):
     blank = frame(spark, BOOK_RECORDS, [{}]).drop("ol_ebook_access")
-    books = blank.selectExpr("*", "explode(transform(sequence(0, 10000), n -> 'code' || n)) AS ol_ebook_access")
+    books = blank.selectExpr(
+        "*", "explode(transform(sequence(0, 10000), n -> 'code' || n)) AS ol_ebook_access"
+    )
     features = derive_features(books, [])
     encoded = Preprocessor.fit(features).encode(features).collect()
     assert len({tuple(row.inputs.indices) for row in encoded}) == 10_001
@@ -216,5 +242,7 @@ def test_the_rarest_of_many_lists_moves_a_longevity_prediction(spark):
     )
     for predict in (longevity.predict_long_run, longevity.predict_weeks_on_list):
         rows = predict(merged).collect()
-        common, rare = ([row[-1] for row in rows if (row.record_id < 6000) == side] for side in (True, False))
+        common, rare = (
+            [row[-1] for row in rows if (row.record_id < 6000) == side] for side in (True, False)
+        )
         assert min(rare) > 1.5 * max(common)

@@ -68,7 +68,9 @@ def test_salting_does_not_change_a_left_join(spark, rows_per_salt):
 
 
 @pytest.mark.parametrize(("left_every", "right_every"), [(3, 200), (200, 3)])
-def test_no_task_makes_twice_its_share_of_a_prolific_join(spark, configure, left_every, right_every):
+def test_no_task_makes_twice_its_share_of_a_prolific_join(
+    spark, configure, left_every, right_every
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     left, right = (
         spark.range(60_000).selectExpr(f"if(id % {every} = 0, 0, id) AS key", f"id AS {name}")

@@ -28,7 +28,9 @@ def with_isbns(*isbns: str | None, **values) -> list[dict]:
 
 
 def test_overview_counts_nulls_as_one_isbn_that_matches_nothing(run):
-    volumes, library = with_isbns("1", "1.0", "2", None, "nan"), with_isbns("1", "1", "1", "3", None, None)
+    volumes, library = with_isbns("1", "1.0", "2", None, "nan"), with_isbns(
+        "1", "1", "1", "3", None, None
+    )
     assert run(analysis.dataset_overview, volumes, library) == [
         ("library_records", 6, 28, 2, 3),
         ("merged", 9, 76, 2, 6),
@@ -59,7 +61,9 @@ def test_crosstab_chooses_genres_before_dropping_unknown_months(run):
     volumes = [{"categories": genre} for genre in "ABCDEF"]
     volumes += with_isbns("1", categories="G", volume_published_date="2020-03-01")
     rows = run(analysis.month_genre_crosstab, volumes, with_isbns("1", "1"))
-    assert rows == [(g, month, 2 * ((g, month) == ("G", 3))) for g in "ABCDEG" for month in range(1, 13)]
+    assert rows == [
+        (g, month, 2 * ((g, month) == ("G", 3))) for g in "ABCDEG" for month in range(1, 13)
+    ]
 
 
 def test_long_run_rates_need_ten_books_and_52_weeks(run):
@@ -74,8 +78,12 @@ def test_long_run_rates_need_ten_books_and_52_weeks(run):
 
 
 def test_paired_observations_need_both_values(run):
-    volumes = with_isbns("1", "1", page_count=100, weeks_on_list=4) + with_isbns("2", page_count=900)
-    library = with_isbns("1", ol_number_of_pages=120, ol_edition_count=3) + with_isbns("2", author_total_works=5)
+    volumes = with_isbns("1", "1", page_count=100, weeks_on_list=4) + with_isbns(
+        "2", page_count=900
+    )
+    library = with_isbns("1", ol_number_of_pages=120, ol_edition_count=3) + with_isbns(
+        "2", author_total_works=5
+    )
     assert run(analysis.paired_observations, volumes, library) == [
         ("editions", 3, 4, 2, None),
         ("pages", 100, 120, 2, 120),
@@ -94,8 +102,15 @@ def test_longevity_targets_include_their_thresholds(run):
 
 
 def test_coverage_shows_a_class_without_rows(run):
-    labeled = [{"is_bestseller": 1, "title": title, "page_count": 0} for title in ("A", " nan", "[]")]
-    rows = [row for row in run(analysis.coverage_by_class, labeled=labeled) if row[0] in ("title", "page_count")]
+    labeled = [
+        {"is_bestseller": 1, "title": title, "page_count": 0} for title in ("A", " nan", "[]")
+    ]
+    rows = [
+        row
+        for row in run(analysis.coverage_by_class, labeled=labeled) if row[0] in (
+            "title", "page_count"
+        )
+    ]
     assert rows == [
         ("page_count", "negative_non_bestseller", 0, 0, None),
         ("page_count", "positive_bestseller", 3, 3, 100.0),
@@ -105,14 +120,18 @@ def test_coverage_shows_a_class_without_rows(run):
 
 
 def test_leakage_audit_counts_tags_and_emptied_books(run):
-    subjects = ["['LIST:a', 'Cats', ' ']", "['A Best Seller', 'bestsellers']", "['best-seller']", None]
+    subjects = [
+        "['LIST:a', 'Cats', ' ']", "['A Best Seller', 'bestsellers']", "['best-seller']", None
+    ]
     labeled = [{"is_bestseller": 1, "ol_subjects": tags} for tags in subjects]
     assert run(analysis.leakage_tag_audit, labeled=labeled) == [(1, 4, 5, 3, 2, 1)]
 
 
 def test_top_books_break_ties_by_title_and_skip_unnamed_ones(run):
     entries = [{"title": f"T{n:02}", "author": "Jo", "weeks_on_list": 5} for n in range(21)]
-    entries += [{"title": "Z", "author": "Jo"}] * 2 + [{"title": "Unsigned", "weeks_on_list": 99}] * 3
+    entries += [{"title": "Z", "author": "Jo"}] * 2 + [
+        {"title": "Unsigned", "weeks_on_list": 99}
+    ] * 3
     assert run(lists.most_frequent_books, entries=entries) == [
         (1, "Z", "Jo", 2),
         *((n + 2, f"T{n:02}", "Jo", 1) for n in range(19)),
@@ -135,19 +154,44 @@ def test_the_fiftieth_publisher_is_kept_and_unknown_competes(run):
 def test_a_run_breaks_after_more_than_seven_days(run):
     weeks = [(1, None), (8, 4), (8, 2), (15, 2), (23, None)]
     entries = [
-        {"primary_isbn13": "1", "list_name_encoded": "a", "published_date": date(2026, 1, day), "list_rank": rank}
+        {
+            "primary_isbn13": "1",
+            "list_name_encoded": "a",
+            "published_date": date(2026, 1, day),
+            "list_rank": rank,
+        }
         for day, rank in weeks
     ]
     assert run(lists.list_run_history, entries=entries) == [
-        ("1", "a", 1, date(2026, 1, 1), date(2026, 1, 15), 3, None, 2, date(2026, 1, 8), None, False),
+        (
+            "1",
+            "a",
+            1,
+            date(2026, 1, 1),
+            date(2026, 1, 15),
+            3,
+            None,
+            2,
+            date(2026, 1, 8),
+            None,
+            False,
+        ),
         ("1", "a", 2, date(2026, 1, 23), date(2026, 1, 23), 1, None, None, None, None, True),
     ]
 
 
 def test_an_authors_history_leaves_out_the_book_itself_and_its_year(run):
-    listed = [("Own", 2020, "x", 1), ("Own", 2022, "y", 1), ("Other", 2021, "x", 7), ("", 2019, "z", 1)]
+    listed = [
+        ("Own", 2020, "x", 1), ("Own", 2022, "y", 1), ("Other", 2021, "x", 7), ("", 2019, "z", 1)
+    ]
     entries = [
-        {"author": "Jo", "title": title, "published_date": date(year, 6, 1), "list_name": name, "list_rank": rank}
+        {
+            "author": "Jo",
+            "title": title,
+            "published_date": date(year, 6, 1),
+            "list_name": name,
+            "list_rank": rank,
+        }
         for title, year, name, rank in listed
     ]
     books = [("OWN", 2021), ("OWN", 2023), ("New", 2023), ("New", None)]

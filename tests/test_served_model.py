@@ -77,4 +77,6 @@ def test_contributions_add_up_to_each_logged_prediction(spark, small, log):
     assert ranked.place.tolist() == list(range(1, 23)) * log.count()
     per_form = rows.groupby("submission_id")
     log_odds = per_form.contribution.sum() + per_form.base_value.first()
-    assert np.allclose(1 / (1 + np.exp(-log_odds)), per_form.bestseller_probability.first(), 0, 1e-9)
+    assert np.allclose(
+        1 / (1 + np.exp(-log_odds)), per_form.bestseller_probability.first(), 0, 1e-9
+    )
