@@ -19,7 +19,8 @@ ORDINARY_WORDS = (
     "news journal daily times review science research university library museum history health"
     " travel garden recipes kitchen sports weather music books film art city council school wiki"
     " docs forum guide help support about article story archive topic learn energy nature law"
-    " software manual shop market finance family community winter better address window"
+    " software manual shop market finance family community winter better address windows"
+    " sussex alphabet downloads roads freedom pillow cashew camera"
 ).split()
 
 _SUBDOMAINS = ["", "", "", "www.", "www.", "m.", "blog.", "en."]
@@ -48,11 +49,4 @@ def labelled_urls(count: int = 6000, seed: int = 1) -> list[tuple[str, bool]]:
         ending = random.choice(["", "/", ".html", ".php"])
         return f"https://{host}{random.choice(_FOLDERS)}/{leaf}{ending}"
 
-    def bare_url() -> str:
-        return random.choice(["", f"http://{prose.word(random)}", "http://192.0.2.1/"])
-
-    # The bare addresses teach that a URL without any known n-gram is allowed.
-    return [
-        (bare_url() if number % 30 == 1 else url(number % 3 == 0), number % 3 == 0)
-        for number in range(count)
-    ]
+    return [(url(number % 3 == 0), number % 3 == 0) for number in range(count)]

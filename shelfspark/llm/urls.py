@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from shelfspark.llm.corpus import text_or_empty
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
-HASH_BUCKETS = 1 << 17
+BUCKETS = 1 << 17
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -38,18 +38,21 @@ class Rule:
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {self.verdict}")
 
 
-def train_url_model(labelled: DataFrame, regularization: float = 1e-5) -> PipelineModel:
-    """Fit the model on a table of ``url`` and boolean ``blocked``; null labels are left out."""
+def train_url_model(labelled: DataFrame, regularization: float = 5e-4) -> PipelineModel:
+    """Fit the model on a table of ``url`` and boolean ``blocked``; null labels are left out.
+
+    Part of the penalty is L1. That leaves weight only on the n-grams that recur in one class, so an
+    address with unfamiliar names is not blocked for lacking familiar ones.
+    """
     examples = _with_grams(labelled.select("url", F.col("blocked").cast("double").alias("label")))
     examples = examples.where(F.isnotnull("label"))
     if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
         raise InputError("the labelled URLs must include allowed and blocked ones")
-    stages = [
-        HashingTF(inputCol="grams", outputCol="present", numFeatures=HASH_BUCKETS, binary=True),
-        Normalizer(inputCol="present", outputCol="features"),
-        LogisticRegression(regParam=regularization, standardization=False, maxIter=60),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    hasher = HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True)
+    learner = LogisticRegression(
+        regParam=regularization, elasticNetParam=0.4, standardization=False, maxIter=80
+    )
+    return Pipeline(stages=[hasher, learner]).fit(examples)
 
 
 def judge_urls(

@@ -1,5 +1,7 @@
 """URL rules by hand, and the model on addresses that it has not seen. All URLs are made up."""
 
+import re
+
 import pytest
 
 from shelfspark.errors import InputError
@@ -58,6 +60,9 @@ def test_query_judges_every_page_without_python_or_a_shuffle(spark, small):
     assert sorted(row.page_id for row in rows) == sorted(
         p["page_id"] for p in stored_rows(small, "pages")
     )
+    by_model = [row for row in rows if row.rule is None]
+    unwanted = [bool(re.search("casino|bets|pills|adult|ads-", row.host)) for row in by_model]
+    assert [row.verdict == BLOCK for row in by_model] == unwanted
     assert {row.verdict for row in rows} == {ALLOW, BLOCK}
     assert "Python" not in physical_plan(result) and "Exchange" not in physical_plan(result)
 
