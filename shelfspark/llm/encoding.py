@@ -1,11 +1,13 @@
 """Encode batches of texts with a ``tokenizers`` definition."""
 
+import codecs
 import json
 import re
 from collections.abc import Iterator, Sequence
 from struct import pack
 
 import numpy as np
+import regex
 
 from shelfspark.llm.transcription import Transcriber
 from shelfspark.llm.vocabulary import byte_symbols, parse_tokenizer
@@ -19,10 +21,11 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 _WORD_SPLITTERS = [
     {
         "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "pattern": {"Regex": _PIECE.pattern},
         "behavior": "Removed",
         "invert": True,
     },
@@ -30,6 +33,10 @@ _WORD_SPLITTERS = [
 ]
 _BRACKETED = re.compile(r"<[\w|/]+>")
 
+# Visible Latin text without a special token's bracket. NFC leaves it as it is, and Python lowers
+# and splits it just as the library does.
+_PLAIN_LATIN = re.compile(r"[!-;=-~\xa1-\N{LATIN SMALL LETTER Y WITH STROKE}]+")
+
 
 def as_bytes(ids: Sequence[int]) -> bytes:
     """Ids in their stored form."""
@@ -40,7 +47,7 @@ class Encoder:
     """Gives each text's ids as the library does, without added special tokens.
 
     Where the definition proves that words do not affect each other, a distinct word is encoded only
-    once, and one of letters alone goes straight to the merges. Other tokenizers get whole texts.
+    once, and a plain one goes straight to the merges. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -56,7 +63,7 @@ class Encoder:
         if (normalizers, splitters) == (_WORD_NORMALIZERS, _WORD_SPLITTERS) and plain_specials:
             self._normalize = self._tokenizer.normalizer.normalize_str
             self._merge = self._tokenizer.model.tokenize
-            self._symbols = byte_symbols()
+            self._symbols = "".join(byte_symbols())
             self._by_word = Transcriber(self._encode_word, np.uint8)
 
     def __call__(self, texts: Sequence[str]) -> Iterator[bytes]:
@@ -69,9 +76,15 @@ class Encoder:
 
     def _encode_word(self, chunk: str) -> bytes:
         chunk = chunk.lstrip(" \n")
-        word = chunk.lower() if chunk.isascii() else self._normalize(chunk)
-        if not word.isalpha():
+        if _PLAIN_LATIN.fullmatch(chunk):
+            word = chunk.lower()
+            if not word.isalpha():
+                return b"".join(map(self._encode_piece, _PIECE.findall(word)))
+        elif not (word := self._normalize(chunk)).isalpha():
             return self._encode(chunk)
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(self._symbols)
-        return as_bytes([token.id for token in self._merge(word)])
+        return self._encode_piece(word)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece, _ = codecs.charmap_decode(piece.encode(), "strict", self._symbols)
+        return as_bytes([token.id for token in self._merge(piece)])

@@ -50,10 +50,11 @@ def test_encoding_by_word_equals_encoding_whole(encoders, texts):
     assert list(by_word(texts)) == [as_bytes(whole(text)) for text in texts]
 
 
-def test_letters_of_all_scripts_encode_as_in_the_library(encoders):
+def test_characters_of_all_scripts_encode_as_in_the_library(encoders):
     by_word, whole = encoders
     letters = list(filter(str.isalpha, map(chr, range(0x20000))))
-    text = " ".join(f"A{letter}b" for letter in letters[:3000] + letters[3000::17])
+    characters = [*map(chr, range(0x300)), *letters[:3000], *letters[3000::17]]
+    text = " ".join(f"A{one}b {one}'S1{one}!" for one in characters)
     assert list(by_word([text])) == [as_bytes(whole(text))]
 
 
