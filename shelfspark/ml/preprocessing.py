@@ -116,13 +116,15 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, features: DataFrame) -> Self:
-        """Learn from training rows. They are read four times, so they should be kept somewhere."""
+        """Learn from training rows. They are read four times, so they should be stored."""
         scaling, names, codes, vocabulary = concurrently(
             features.sparkSession,
             lambda: numeric_scaling(features).collect(),
             lambda: name_categories(features),
             lambda: code_categories(features),
             lambda: subject_vocabulary(features).collect(),
+            # Spark computes in-memory rows while it plans, and its lambdas are not thread-safe.
+            limit=4 if features.inputFiles() else 1,
         )
         return cls(
             scaling={

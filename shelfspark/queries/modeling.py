@@ -18,7 +18,7 @@ from shelfspark.queries.analysis import build_merged_features
 from shelfspark.queries.serving import serving_folder
 from shelfspark.schemas import LABELED_BOOKS, LIST_ENTRIES
 from shelfspark.sources.readers import load, read_table, table_path
-from shelfspark.storage import checkpointed, new_folder
+from shelfspark.storage import new_folder, stored
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def fit_numeric_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labeled book, encoded by preprocessing fitted on all of them."""
-    features = checkpointed(_features(spark, data_dir))
+    features = stored(_features(spark, data_dir), "features")
     return preprocessing.Preprocessor.fit(features).design_matrix(features)
 
 

@@ -35,7 +35,7 @@ def normalize_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid forms, encoded by preprocessing that was fitted on the training table alone."""
-    training = storage.checkpointed(derive_features(load(spark, data_dir, LABELED_BOOKS), []))
+    training = storage.stored(derive_features(load(spark, data_dir, LABELED_BOOKS), []), "features")
     forms = derive_features(normalize_submissions(spark, data_dir), ["submission_id"])
     return Preprocessor.fit(training).design_matrix(forms)
 
