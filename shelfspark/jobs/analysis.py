@@ -11,6 +11,7 @@ from shelfspark.jobs.reporting import Figures, report
 from shelfspark.operators.dedup import require_unique
 from shelfspark.operators.statistics import missing_values
 from shelfspark.plans import class_profiles, cleaning, labeling, merging, profiles
+from shelfspark.plans.merged_table import MergedTable
 from shelfspark.schemas import LIBRARY_RECORDS, VOLUME_RECORDS
 from shelfspark.session import concurrently
 from shelfspark.sources.readers import read_table
@@ -93,18 +94,26 @@ def write_profile_report(
 ) -> Figures:
     """Profile the merged and the labeled data, and write each summary as a CSV table.
 
-    With ``chart_tables``, the tables behind the usual charts are written too. The sources are
-    joined once; every summary then reads only its own columns of that result.
+    With ``chart_tables``, the tables behind the usual charts are written too. Features are
+    derived once, and every summary then reads only its own columns. The sources are joined row by
+    row only for the few columns of the labeled table.
     """
-    books = read_table(spark, volume_records, VOLUME_RECORDS)
-    books = merging.with_volume_features(merging.with_longevity_targets(books))
-    facts = merging.with_library_features(read_table(spark, library_records, LIBRARY_RECORDS))
+    derived = MergedTable.of_records(
+        read_table(spark, volume_records, VOLUME_RECORDS),
+        read_table(spark, library_records, LIBRARY_RECORDS),
+    )
 
     with Scratch(spark, "profile-report") as scratch:
-        merged = scratch.keep(merging.merge(books, facts, as_of_year), "merged")
-        labeled = labeling.labeled_books(merged, read_negatives(spark, negatives))
+        books, facts = concurrently(
+            spark,
+            partial(scratch.keep, derived.volumes, "books"),
+            partial(scratch.keep, derived.library, "facts"),
+        )
+        merged = MergedTable(books, facts, as_of_year)
+        listed, unlisted = merging.merge(books, facts, as_of_year), read_negatives(spark, negatives)
+        labeled = scratch.keep(labeling.labeled_books(listed, unlisted), "labeled")
         summaries = {
-            "dataset_overview": partial(profiles.dataset_overview, books, facts),
+            "dataset_overview": partial(profiles.dataset_overview, merged),
             "missingness_report": partial(profiles.missingness_report, merged),
             "numeric_summary": partial(profiles.numeric_summary, merged),
             "categorical_summary": partial(profiles.categorical_summary, merged),
@@ -114,7 +123,7 @@ def write_profile_report(
             "distribution_by_class": partial(class_profiles.distribution_by_class, labeled),
         }
         if chart_tables:
-            weighted = merged.selectExpr("*", "1L AS copies")
+            weighted = merged.volume_side
             summaries |= {
                 "correlation_matrix": partial(profiles.correlation_matrix, merged),
                 "weeks_histogram": partial(profiles.weeks_histogram, weighted),
@@ -133,7 +142,7 @@ def write_profile_report(
             spark,
             books.count,
             facts.count,
-            lambda: profiles.key_figures(merged).first().asDict(),
+            lambda: profiles.key_figures(merged.volume_side).first().asDict(),
             lambda: class_profiles.class_counts(labeled).first().asDict(),
             *(partial(write, name) for name in summaries),
         )

@@ -2,14 +2,15 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here the rows are first
 reduced to a tally of values, and quantiles are read off its running totals, which stay distributed.
+A ``weight`` is an expression for the positive number of rows that each row stands for.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.literals import constant, literal_rows
+from shelfspark.functions.literals import literal_rows
 from shelfspark.functions.numbers import percent
 from shelfspark.operators.joins import lookup_join
 from shelfspark.operators.ranking import running_totals
@@ -25,11 +26,17 @@ _VALUE_BUCKET = "zeroifnull(floor(sign(value) * log1p(abs(double(value))) * 1024
 _WHISKER_REACH = 1.5
 
 
-def tally(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+def tally(
+    rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = (), weight: str = "1L"
+) -> DataFrame:
     """Count each ``value`` of numeric columns, null included, per group and ``feature``."""
-    doubles = rows.selectExpr(*groups, *(f"double({column}) AS {column}" for column in columns))
-    values = doubles.unpivot(list(groups), None, "feature", "value")
-    return values.groupBy(*groups, "feature", "value").agg(F.expr("count(*) AS occurrences"))
+    values = _stacked(rows.selectExpr(*groups, *columns, f"{weight} AS n"), columns, [*groups, "n"])
+    return values.groupBy(*groups, "feature", "value").agg(F.expr("sum(n) AS occurrences"))
+
+
+def _stacked(rows: DataFrame, columns: Sequence[str], kept: list[str]) -> DataFrame:
+    doubles = rows.selectExpr(*kept, *(f"double({column}) AS {column}" for column in columns))
+    return doubles.unpivot(kept, None, "feature", "value")
 
 
 def describe_tally(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -70,12 +77,17 @@ def _quantile(share: float) -> str:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of :func:`describe_tally` per column, even if the table is empty."""
+    return describe_features(tally(rows, columns), columns)
+
+
+def describe_features(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row of :func:`describe_tally` per feature, even if the tally lacks it."""
     unseen = literal_rows(
-        rows.sparkSession,
-        [{"feature": column, "occurrences": 0} for column in columns],
+        counts.sparkSession,
+        [{"feature": feature, "occurrences": 0} for feature in features],
         "feature string, value double, occurrences bigint",
     )
-    return describe_tally(tally(rows, columns).unionByName(unseen))
+    return describe_tally(counts.unionByName(unseen))
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,9 +95,10 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return describe_tally(tally(rows, columns)).select("feature", "median")
 
 
-def median_of(rows: DataFrame, column: str) -> Column:
+def median_of(rows: DataFrame, column: str, weight: str = "1L") -> Column:
     """The exact median of one column, as a subquery that costs nothing unless it is used."""
-    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count().toDF("value", "n")
+    known = rows.where(F.isnotnull(column))
+    counts = known.groupBy(column).agg(F.expr(f"sum({weight})")).toDF("value", "n")
     placed = running_totals(counts, [], ["value"], F.expr(_VALUE_BUCKET), ["n"])
     return placed.selectExpr(_quantile(0.5)).scalar()
 
@@ -139,42 +152,95 @@ def histogram(rows: DataFrame, column: str, bins: int, weight: str = "1L") -> Da
     )
 
 
-def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson's r for pairs of columns, each over the rows where both are present.
+def observations(
+    rows: DataFrame, pairs: Sequence[tuple[str, str]], weight: str = "1L"
+) -> DataFrame:
+    """The input of :func:`correlations` for pairs of a table's columns, where both are present."""
+    distinct = sorted({tuple(sorted(pair)) for pair in pairs})
+    points = ", ".join(
+        f"struct('{a} {b}' AS pair, double({a}) AS x, double({b}) AS y)" for a, b in distinct
+    )
+    return rows.selectExpr(
+        f"inline(array({points}))", f"{weight} AS n", "0D AS x_variance", "0D AS y_variance"
+    ).where("x IS NOT NULL AND y IS NOT NULL")
 
-    Gives ``feature_a, feature_b, pair_count, correlation``; r is null if either side is constant.
-    All pairs share one scan and one small aggregate, grouped by the number of the pair.
+
+def joined_observations(
+    left: DataFrame, right: DataFrame, key: str, pairs: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """The input of :func:`correlations` for pairs with one column on each side of a join.
+
+    The join is not carried out. Within a key every left value meets every right one, so the two
+    are uncorrelated there, and each side's count, mean and variance tell all the rest.
     """
-    columns = sorted({column for pair in pairs for column in pair})
-    numbered = constant(
-        [
-            {"pair": number, "a": columns.index(a), "b": columns.index(b)}
-            for number, (a, b) in enumerate(pairs)
-        ],
-        "array<struct<pair:int,a:int,b:int>>",
+    columns = {column for pair in pairs for column in pair}
+
+    def moments(side: DataFrame, axis: str) -> DataFrame:
+        values = _stacked(side, sorted(columns.intersection(side.columns)), [key])
+        figures = (
+            f"count(*) AS {axis}_count",
+            f"if(min(value) = max(value), min(value), avg(value)) AS {axis}",
+            f"if(min(value) = max(value), 0, var_pop(value)) AS {axis}_variance",
+        )
+        known = values.where("value IS NOT NULL").withColumnRenamed("feature", f"{axis}_name")
+        return known.groupBy(key, f"{axis}_name").agg(*map(F.expr, figures))
+
+    return (
+        moments(left, "x")
+        .join(moments(right, "y"), key)
+        .withColumns({"pair": _pair_name("x_name", "y_name"), "n": F.expr("x_count * y_count")})
+        .select("pair", "x", "y", "n", "x_variance", "y_variance")
     )
-    observed = (
-        rows.selectExpr(f"CAST(array({', '.join(columns)}) AS array<double>) AS values")
-        .select("values", F.inline(numbered))
-        .selectExpr("pair", "values[a] AS x", "values[b] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
+
+
+def correlations(observed: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Pearson's r for pairs of columns, from :func:`observations` or :func:`joined_observations`.
+
+    Gives ``feature_a, feature_b, pair_count, correlation``; r is null if either side is constant.
+    Spark's moments are numerically stable but take no weights. So they reduce the observations of
+    each weight to one row, and those rows are then pooled around their common mean.
+    """
+    figures = ["sum(n) AS size", "covar_pop(x, y) AS xy"]
+    for axis in "xy":
+        figures += [
+            f"avg({axis}) AS {axis}_mean",
+            f"var_pop({axis}) + avg({axis}_variance) AS {axis}{axis}",
+            f"min({axis} - sqrt({axis}_variance)) AS {axis}_low",
+            f"max({axis} + sqrt({axis}_variance)) AS {axis}_high",
+        ]
+    per_weight = observed.groupBy("pair", "n").agg(*map(F.expr, figures))
+    size, whole = F.col("size"), Window.partitionBy("pair")
+
+    def shift(mean: Column) -> Column:
+        return mean - F.sum(size * mean).over(whole) / F.sum(size).over(whole)
+
+    def products(a: str, b: str) -> Column:
+        return F.sum(size * (F.col(a + b) + F.col(f"{a}_shift") * F.col(f"{b}_shift")))
+
+    varies = F.expr("min(x_low) < max(x_high) AND min(y_low) < max(y_high)")
+    pearson = F.try_divide(products("x", "y"), F.sqrt(products("x", "x") * products("y", "y")))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+    measured = (
+        per_weight.withColumns({f"{axis}_shift": shift(F.col(f"{axis}_mean")) for axis in "xy"})
+        .groupBy("pair")
+        .agg(F.sum(size).alias("n"), F.when(varies, bounded).alias("correlation"))
     )
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
-    measured = observed.groupBy("pair").agg(
-        F.count("*").alias("n"),
-        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))).alias("correlation"),
+    asked = literal_rows(
+        observed.sparkSession,
+        [{"feature_a": a, "feature_b": b} for a, b in pairs],
+        "feature_a string, feature_b string",
     )
-    names = constant(columns, "array<string>")
-    all_pairs = rows.sparkSession.range(1, numPartitions=1).select(F.inline(numbered))
-    return all_pairs.join(measured, "pair", "left").select(
-        F.get(names, "a").alias("feature_a"),
-        F.get(names, "b").alias("feature_b"),
-        F.coalesce("n", F.lit(0)).alias("pair_count"),
-        "correlation",
+    return (
+        asked.withColumn("pair", _pair_name("feature_a", "feature_b"))
+        .join(measured, "pair", "left")
+        .select("feature_a", "feature_b", F.zeroifnull("n").alias("pair_count"), "correlation")
     )
 
 
+def _pair_name(a: str, b: str) -> Column:
+    return F.concat_ws(" ", F.least(a, b), F.greatest(a, b))
+
+
 def distribution_distances(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group, how far two samples are apart: ``distance``, from 0 to 1, and both their sizes.
 
@@ -200,12 +266,15 @@ def distribution_distances(counts: DataFrame, groups: Sequence[str]) -> DataFram
     return placed.groupBy(*groups).agg(*map(F.expr, figures))
 
 
-def missing_values(rows: DataFrame, decimals: int = 2) -> DataFrame:
-    """``column_name, missing_count, missing_percent`` for every column, in one pass."""
-    columns = rows.columns
-    counts = rows.selectExpr(
-        "count(*) AS all_rows", *(f"count({name}) AS {name}" for name in columns)
+def missing_values(
+    rows: DataFrame, columns: Sequence[str] = (), *, decimals: int = 2, weight: str = "1L"
+) -> DataFrame:
+    """``column_name, missing_count, missing_percent`` for some columns or all, in one pass."""
+    present = (
+        f"zeroifnull(sum({weight}) FILTER (WHERE {name} IS NOT NULL)) AS {name}"
+        for name in columns or rows.columns
     )
+    counts = rows.selectExpr(f"zeroifnull(sum({weight})) AS all_rows", *present)
     missing = F.col("all_rows") - F.col("present")
     return counts.unpivot("all_rows", None, "column_name", "present").select(
         "column_name",

@@ -1,6 +1,8 @@
 """The analysis table: both enrichment tables with derived columns, joined on the cleaned ISBN."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import AS_OF_YEAR
@@ -9,7 +11,7 @@ from shelfspark.functions.isbn import lenient_isbn
 from shelfspark.functions.lists import decode_list_text, first_or
 from shelfspark.functions.numbers import coerce_flag
 from shelfspark.functions.text import has_value, word_count
-from shelfspark.operators.joins import lookup_join, salted_left_join
+from shelfspark.operators.joins import salted_left_join
 from shelfspark.operators.statistics import median_of
 
 RECORD_IDS = ("record_id", "library_record_id")
@@ -117,6 +119,36 @@ def with_library_features(records: DataFrame) -> DataFrame:
     )
 
 
+class Derived(NamedTuple):
+    """A column's expression, and the columns that it reads."""
+
+    value: Column
+    inputs: set[str]
+
+
+def agreement_columns(as_of_year: int) -> dict[str, Derived]:
+    """The columns that say what each source knows of a book, and how far the two agree."""
+    pages, library_pages = "page_count", "ol_number_of_pages"
+    year, first = "volume_pub_year", "ol_first_publish_year"
+    has_pages, has_library_pages = F.isnotnull(pages), F.isnotnull(library_pages)
+    return {
+        "has_library_match": Derived(F.isnotnull("library_record_id"), {"library_record_id"}),
+        "page_count_gap": Derived(F.try_subtract(pages, library_pages), {pages, library_pages}),
+        "has_page_count_volume": Derived(has_pages, {pages}),
+        "has_page_count_ol": Derived(has_library_pages, {library_pages}),
+        "has_both_page_counts": Derived(has_pages & has_library_pages, {pages, library_pages}),
+        "years_since_volume_pub": Derived(as_of_year - F.col(year), {year}),
+        "years_since_first_publish": Derived(as_of_year - F.col(first), {first}),
+        "year_gap": Derived(F.col(year) - F.col(first), {year, first}),
+    }
+
+
+def with_agreement(rows: DataFrame, as_of_year: int) -> DataFrame:
+    """Add those of the :func:`agreement_columns` whose inputs the rows have."""
+    present, columns = set(rows.columns), agreement_columns(as_of_year).items()
+    return rows.withColumns({name: value for name, (value, inputs) in columns if inputs <= present})
+
+
 def merge(volumes: DataFrame, library: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Left-join records that have their features, and add how far the two sources agree.
 
@@ -124,20 +156,8 @@ def merge(volumes: DataFrame, library: DataFrame, as_of_year: int = AS_OF_YEAR)
     """
     library = library.withColumnRenamed("primary_isbn13", "primary_isbn13_ol")
     joined = salted_left_join(volumes, library, "isbn13_clean", RECORD_IDS)
-    pages, library_pages = F.col("page_count"), F.col("ol_number_of_pages")
-    year, first_published = F.col("volume_pub_year"), F.col("ol_first_publish_year")
-    return joined.select(
-        *RECORD_IDS,
-        *(column for column in joined.columns if column not in RECORD_IDS),
-        F.isnotnull("library_record_id").alias("has_library_match"),
-        F.try_subtract(pages, library_pages).alias("page_count_gap"),
-        pages.isNotNull().alias("has_page_count_volume"),
-        library_pages.isNotNull().alias("has_page_count_ol"),
-        (pages.isNotNull() & library_pages.isNotNull()).alias("has_both_page_counts"),
-        (as_of_year - year).alias("years_since_volume_pub"),
-        (as_of_year - first_published).alias("years_since_first_publish"),
-        (year - first_published).alias("year_gap"),
-    )
+    others = (column for column in joined.columns if column not in RECORD_IDS)
+    return with_agreement(joined.select(*RECORD_IDS, *others), as_of_year)
 
 
 def merged_features(
@@ -146,15 +166,3 @@ def merged_features(
     """The analysis table from saved records. Columns that a query does not use are not computed."""
     volumes = with_volume_features(with_longevity_targets(volume_records))
     return merge(volumes, with_library_features(library_records), as_of_year)
-
-
-def weighted_volumes(volume_records: DataFrame, library_records: DataFrame) -> DataFrame:
-    """The volume side of the analysis table: each record once, with its ``copies`` in that table.
-
-    Summaries of volume columns need no more, however many library records share an ISBN.
-    """
-    volumes = with_volume_features(with_longevity_targets(volume_records))
-    partners = library_records.groupBy(lenient_isbn("primary_isbn13").alias("isbn13_clean")).agg(
-        F.count("*").alias("copies")
-    )
-    return lookup_join(volumes, partners, "isbn13_clean").fillna({"copies": 1})

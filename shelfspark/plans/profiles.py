@@ -1,9 +1,11 @@
 """Summary tables of the merged analysis table, including the tables behind its charts.
 
-Those that read only volume columns take ``weighted`` rows, each of which stands for its ``copies``
-in the merged table.
+None of them lists that table's rows. Those that read only volume columns take ``weighted`` rows,
+which are the ``volume_side`` of a :class:`MergedTable`.
 """
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from shelfspark.operators import statistics
 from shelfspark.operators.ranking import most_common, top_k, value_counts
 from shelfspark.plans.class_profiles import numbers_by_class
-from shelfspark.plans.merging import RECORD_IDS, merge
+from shelfspark.plans.merged_table import ISBN, MergedTable
+from shelfspark.plans.merging import RECORD_IDS, with_agreement
 from shelfspark.storage import checkpointed
 
 CATEGORICAL_COLUMNS = (
@@ -77,11 +80,12 @@ COMPARISONS = {
 }
 
 
-def dataset_overview(volumes: DataFrame, library: DataFrame) -> DataFrame:
+def dataset_overview(merged: MergedTable) -> DataFrame:
     """Size, width and ISBN uniqueness before and after the merge. Null ISBNs repeat each other.
 
     The merge is not carried out: its rows follow from each side's rows per ISBN.
     """
+    volumes, library = merged.volumes, merged.library
     sides = volumes.selectExpr("isbn13_clean", "true AS is_volume").union(
         library.selectExpr("isbn13_clean", "false")
     )
@@ -95,7 +99,7 @@ def dataset_overview(volumes: DataFrame, library: DataFrame) -> DataFrame:
     columns = {
         "volume_records": volumes.columns,
         "library_records": library.columns,
-        "merged": merge(volumes.limit(0), library.limit(0)).columns,
+        "merged": list(merged.types),
     }
 
     def overview(name: str) -> Column:
@@ -111,31 +115,27 @@ def dataset_overview(volumes: DataFrame, library: DataFrame) -> DataFrame:
     return per_isbn.agg(F.array(*map(overview, columns)).alias("all")).select(F.inline("all"))
 
 
-def missingness_report(merged: DataFrame) -> DataFrame:
+def missingness_report(merged: MergedTable) -> DataFrame:
     """All columns, ranked by their number of nulls."""
-    profiled = merged.drop(*RECORD_IDS)
-    missing = statistics.missing_values(profiled)
-    ranked = top_k(missing, [F.desc("missing_count"), "column_name"], len(profiled.columns))
+    missing = merged.summarize(merged.types, statistics.missing_values)
+    ranked = top_k(missing, [F.desc("missing_count"), "column_name"], len(merged.types))
     return ranked.select(*missing.columns, "place")
 
 
-def numeric_summary(merged: DataFrame) -> DataFrame:
+def numeric_summary(merged: MergedTable) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
-    numeric = [
-        name
-        for name, kind in merged.drop(*RECORD_IDS).dtypes
-        if kind in ("int", "bigint", "double")
-    ]
-    return statistics.describe(merged, numeric).select(
+    numeric = [name for name, kind in merged.types.items() if kind in ("int", "bigint", "double")]
+    counts = checkpointed(merged.summarize(numeric, statistics.tally))
+    return statistics.describe_features(counts, numeric).select(
         F.col("feature").alias("column_name"),
         "value_count",
         *(F.bround(name, 2).alias(name) for name in statistics.STATISTICS),
     )
 
 
-def categorical_summary(merged: DataFrame, k: int = 15) -> DataFrame:
+def categorical_summary(merged: MergedTable, k: int = 15) -> DataFrame:
     """The most common values of each categorical column, null being one of them."""
-    return most_common(value_counts(merged, CATEGORICAL_COLUMNS), k)
+    return most_common(merged.summarize(CATEGORICAL_COLUMNS, value_counts), k)
 
 
 def top_lists_and_genres(weighted: DataFrame, k: int = 15) -> DataFrame:
@@ -144,20 +144,18 @@ def top_lists_and_genres(weighted: DataFrame, k: int = 15) -> DataFrame:
     return most_common(counts.dropna(), k)
 
 
-def target_correlations(merged: DataFrame) -> DataFrame:
+def target_correlations(merged: MergedTable) -> DataFrame:
     """How each candidate feature correlates with weeks on list, strongest first."""
     pairs = [(feature, "weeks_on_list") for feature in CANDIDATE_FEATURES]
-    screened = statistics.correlations(merged, pairs).selectExpr(
+    screened = _correlations(merged, pairs).selectExpr(
         "feature_a AS feature", "pair_count", "correlation", "abs(correlation) AS strength"
     )
     return screened.orderBy(F.desc("strength"), "feature").limit(len(pairs))
 
 
-def correlation_matrix(merged: DataFrame) -> DataFrame:
+def correlation_matrix(merged: MergedTable) -> DataFrame:
     """Correlations of all ordered pairs of features. One triangle is computed, then mirrored."""
-    triangle = statistics.correlations(
-        merged, list(combinations_with_replacement(MATRIX_FEATURES, 2))
-    )
+    triangle = _correlations(merged, list(combinations_with_replacement(MATRIX_FEATURES, 2)))
     both_orders = F.array_distinct(
         F.array(F.array("feature_a", "feature_b"), F.array("feature_b", "feature_a"))
     )
@@ -166,6 +164,16 @@ def correlation_matrix(merged: DataFrame) -> DataFrame:
     )
 
 
+def _correlations(merged: MergedTable, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    sides = [with_agreement(side, merged.as_of_year) for side in (merged.volumes, merged.library)]
+    across = [pair for pair in pairs if all(set(pair) & set(side.columns) for side in sides)]
+    others = [pair for pair in pairs if pair not in across]
+    observed = merged.summarize(others, statistics.observations).unionByName(
+        statistics.joined_observations(*sides, ISBN, across)
+    )
+    return statistics.correlations(observed, pairs)
+
+
 def weeks_histogram(weighted: DataFrame, bins: int = 50) -> DataFrame:
     """How long books stay on a list."""
     return statistics.histogram(weighted, "weeks_on_list", bins, "copies")
@@ -200,39 +208,38 @@ def _copies_if(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
 
-def paired_observations(merged: DataFrame) -> DataFrame:
+def paired_observations(merged: MergedTable) -> DataFrame:
     """The distinct points of each scatter plot; ``joint_max`` sizes the diagonal of ``pages``."""
-    pairs = F.array(
-        *(
-            F.struct(F.lit(name).alias("comparison"), F.col(x).alias("x"), F.col(y).alias("y"))
-            for name, (x, y) in COMPARISONS.items()
-        )
-    )
-    complete = merged.select(F.inline(pairs)).dropna()
-    points = checkpointed(
-        complete.groupBy("comparison", "x", "y").agg(F.count("*").alias("row_count"))
-    )
+
+    def points_of(comparison: str) -> DataFrame:
+        x, y = COMPARISONS[comparison]
+        axes = F.lit(comparison).alias("comparison"), F.col(x).alias("x"), F.col(y).alias("y")
+        return merged.weighted(x, y).groupBy(*axes).agg(F.sum("copies").alias("row_count"))
+
+    points = checkpointed(reduce(DataFrame.union, map(points_of, COMPARISONS)).dropna())
     is_pages = F.col("comparison") == "pages"
     largest = points.where(is_pages).agg(F.max(F.greatest("x", "y"))).scalar()
     return points.withColumn("joint_max", F.when(is_pages, largest))
 
 
-def box_plots(merged: DataFrame, labeled: DataFrame) -> DataFrame:
+def box_plots(merged: MergedTable, labeled: DataFrame) -> DataFrame:
     """Weeks on list in and outside a series, and pages, editions and years in each class."""
     group = F.when(F.col("is_series"), "series").otherwise("not_series")
-    known = merged.where(F.isnotnull("is_series")).withColumn("group_name", group)
-    weeks = statistics.tally(known, ["weeks_on_list"], ["group_name"])
+    known = merged.weighted("weeks_on_list", "is_series").where(F.isnotnull("is_series"))
+    grouped = known.withColumn("group_name", group)
+    weeks = statistics.tally(grouped, ["weeks_on_list"], ["group_name"], "copies")
     return statistics.box_statistics(weeks.unionByName(numbers_by_class(labeled)), ["group_name"])
 
 
-def key_figures(merged: DataFrame) -> DataFrame:
+def key_figures(weighted: DataFrame) -> DataFrame:
     """One row: how many books have library facts, and how long books stay on a list."""
-    rows, matched = F.count("*"), F.count_if("has_library_match")
-    return merged.agg(
+    rows = F.zeroifnull(F.sum("copies"))
+    matched = F.zeroifnull(_copies_if(F.col("has_library_match")))
+    return weighted.agg(
         rows.alias("merged_rows"),
         matched.alias("matched_rows"),
         F.try_divide(matched, rows).alias("match_rate"),
-        statistics.median_of(merged, "weeks_on_list").alias("median_weeks"),
-        F.try_divide(F.count_if("long_run_26_weeks"), rows).alias("share_26_weeks"),
-        F.try_divide(F.count_if("long_run_52_weeks"), rows).alias("share_52_weeks"),
+        statistics.median_of(weighted, "weeks_on_list", "copies").alias("median_weeks"),
+        F.try_divide(_copies_if(F.col("long_run_26_weeks")), rows).alias("share_26_weeks"),
+        F.try_divide(_copies_if(F.col("long_run_52_weeks")), rows).alias("share_52_weeks"),
     )

@@ -6,6 +6,7 @@ from shelfspark.functions import lists
 from shelfspark.functions.literals import literal_rows
 from shelfspark.jobs import analysis as jobs
 from shelfspark.plans import class_profiles, cleaning, merging, profiles
+from shelfspark.plans.merged_table import MergedTable
 from shelfspark.schemas import LABELED_BOOKS, LIBRARY_RECORDS, VOLUME_RECORDS
 from shelfspark.sources.readers import load, table_path
 from shelfspark.storage import new_folder
@@ -26,8 +27,8 @@ def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.combine(load(spark, data_dir, VOLUME_RECORDS), facts)
 
 
-def _weighted_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merging.weighted_volumes(
+def _merged(spark: SparkSession, data_dir: str) -> MergedTable:
+    return MergedTable.of_records(
         load(spark, data_dir, VOLUME_RECORDS), load(spark, data_dir, LIBRARY_RECORDS)
     )
 
@@ -102,68 +103,62 @@ def write_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, width and ISBN uniqueness of both enrichment tables and their merge."""
-    books = merging.with_volume_features(
-        merging.with_longevity_targets(load(spark, data_dir, VOLUME_RECORDS))
-    )
-    facts = merging.with_library_features(load(spark, data_dir, LIBRARY_RECORDS))
-    return profiles.dataset_overview(books, facts)
+    return profiles.dataset_overview(_merged(spark, data_dir))
 
 
 def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged table's columns, ranked by their share of nulls."""
-    return profiles.missingness_report(build_merged_features(spark, data_dir))
+    return profiles.missingness_report(_merged(spark, data_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric column of the merged table, described with exact quartiles."""
-    return profiles.numeric_summary(build_merged_features(spark, data_dir))
+    return profiles.numeric_summary(_merged(spark, data_dir))
 
 
 def categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most common values of the merged table's categorical columns."""
-    return profiles.categorical_summary(build_merged_features(spark, data_dir))
+    return profiles.categorical_summary(_merged(spark, data_dir))
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate features by their correlation with weeks on list."""
-    return profiles.target_correlations(build_merged_features(spark, data_dir))
+    return profiles.target_correlations(_merged(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of the main numeric features."""
-    return profiles.correlation_matrix(build_merged_features(spark, data_dir))
+    return profiles.correlation_matrix(_merged(spark, data_dir))
 
 
 def weeks_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks on list in 50 bins."""
-    return profiles.weeks_histogram(_weighted_volumes(spark, data_dir))
+    return profiles.weeks_histogram(_merged(spark, data_dir).volume_side)
 
 
 def month_genre_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books per publication month for the six most common genres."""
-    return profiles.month_genre_crosstab(_weighted_volumes(spark, data_dir))
+    return profiles.month_genre_crosstab(_merged(spark, data_dir).volume_side)
 
 
 def long_run_rate_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres whose books most often stay on a list for a year or more."""
-    return profiles.long_run_rate_by_genre(_weighted_volumes(spark, data_dir))
+    return profiles.long_run_rate_by_genre(_merged(spark, data_dir).volume_side)
 
 
 def top_lists_and_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists and the genres that hold most enriched books."""
-    return profiles.top_lists_and_genres(_weighted_volumes(spark, data_dir))
+    return profiles.top_lists_and_genres(_merged(spark, data_dir).volume_side)
 
 
 def paired_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points behind the scatter plots of pages, author output and editions."""
-    return profiles.paired_observations(build_merged_features(spark, data_dir))
+    return profiles.paired_observations(_merged(spark, data_dir))
 
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of weeks by series flag, and of the shared numbers by class."""
-    return profiles.box_plots(
-        build_merged_features(spark, data_dir), load(spark, data_dir, LABELED_BOOKS)
-    )
+    return profiles.box_plots(_merged(spark, data_dir), load(spark, data_dir, LABELED_BOOKS))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,8 @@ def test_describe_is_exact(measurements):
 def test_correlations_use_pairwise_complete_rows(measurements):
     table, rows = measurements
     pairs = [(a, b) for a in table for b in table]
-    matrix = statistics.correlations(rows, pairs).toPandas().pivot(
+    observed = statistics.observations(rows, pairs)
+    matrix = statistics.correlations(observed, pairs).toPandas().pivot(
         index="feature_a", columns="feature_b"
     )
     names = sorted(table)
