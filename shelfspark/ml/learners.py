@@ -16,6 +16,7 @@ from shelfspark.ml.features import LABEL
 # A fit makes hundreds of light passes. A task with fewer rows costs more to schedule than to run.
 FEWEST_ROWS_PER_TASK = 10_000
 
+# On 2,000 books, deeper trees did not cross-validate better. Tune it again for more data.
 FOREST_DEPTH = 8
 
 
