@@ -7,9 +7,9 @@ their records.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfspark.defaults import AS_OF_YEAR
 from shelfspark.operators.joins import lookup_join, salted_left_join
 from shelfspark.plans import merging
+from shelfspark.session import concurrently
 
 ISBN = "isbn13_clean"
 
@@ -64,14 +65,39 @@ class MergedTable:
 
     def weighted(self, *columns: str) -> DataFrame:
         """Rows that, each taken ``copies`` times, hold these columns just as the table does."""
-        for side in (self.volume_side, self.library_side):
-            if set(columns) <= set(side.columns):
+        return self._rows_of(self._source(columns))
+
+    def summarize(
+        self, subjects: Iterable[str | tuple[str, str]], summary: Callable[..., DataFrame]
+    ) -> DataFrame:
+        """Stack ``summary(rows, subjects, weight=...)`` of columns, or of pairs of columns.
+
+        Subjects that the same rows can answer share one pass over them.
+        """
+        by_source = defaultdict(list)
+        for subject in subjects:
+            columns = [subject] if isinstance(subject, str) else subject
+            by_source[self._source(columns)].append(subject)
+        # Each join of distinct values first counts its keys, which the others need not wait for.
+        tables = concurrently(
+            self.volumes.sparkSession, *(partial(self._rows_of, source) for source in by_source)
+        )
+        parts = map(partial(summary, weight="copies"), tables, by_source.values())
+        return reduce(DataFrame.unionByName, parts)
+
+    def _source(self, columns: Sequence[str]) -> DataFrame | frozenset[str]:
+        """The side that has all these columns, or else the columns of both that they rest on."""
+        for side, own in self._columns_by_side.items():
+            if own.issuperset(columns):
                 return side
-        derived = merging.agreement_columns(self.as_of_year)
-        needed = set(columns).union(*(derived[name].inputs for name in derived.keys() & columns))
+        return frozenset().union(*(self._inputs.get(name, {name}) for name in columns))
+
+    def _rows_of(self, source: DataFrame | frozenset[str]) -> DataFrame:
+        if isinstance(source, DataFrame):
+            return source
 
         def distinct_values(side: DataFrame, count: str) -> DataFrame:
-            own = sorted(needed.intersection(side.columns) | {ISBN})
+            own = sorted(source.intersection(side.columns) | {ISBN})
             counted = side.groupBy(own).agg(F.count("*").alias(count))
             return counted.withColumn(f"{count}_id", F.xxhash64(*own))
 
@@ -80,19 +106,14 @@ class MergedTable:
         weighted = joined.withColumn("copies", F.expr("books * coalesce(facts, 1)"))
         return merging.with_agreement(weighted, self.as_of_year)
 
-    def summarize(
-        self, subjects: Iterable[str | tuple[str, str]], summary: Callable[..., DataFrame]
-    ) -> DataFrame:
-        """Stack ``summary(rows, subjects, weight=...)`` of columns, or of pairs of columns.
+    @cached_property
+    def _columns_by_side(self) -> dict[DataFrame, set[str]]:
+        return {side: set(side.columns) for side in (self.volume_side, self.library_side)}
 
-        Subjects that lie on the same side share one pass over it.
-        """
-        by_source = defaultdict(list)
-        for subject in subjects:
-            columns = [subject] if isinstance(subject, str) else subject
-            by_source[self.weighted(*columns)].append(subject)
-        parts = (summary(rows, own, weight="copies") for rows, own in by_source.items())
-        return reduce(DataFrame.unionByName, parts)
+    @cached_property
+    def _inputs(self) -> dict[str, set[str]]:
+        derived = merging.agreement_columns(self.as_of_year)
+        return {name: column.inputs for name, column in derived.items()}
 
     @cached_property
     def _facts(self) -> DataFrame:
