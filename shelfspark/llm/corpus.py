@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table ``documents``, ``pages`` or ``benchmark`` of a data folder."""
+    """A table of a data folder, such as ``documents``, ``pages`` or ``benchmark``."""
     return spark.read.parquet(join(data_dir, f"{table}.parquet"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.literals import constant
 from shelfspark.llm import (
     decontamination,
     extraction,
@@ -13,12 +14,15 @@ from shelfspark.llm import (
     sharding,
     simhash,
     token_counts,
+    toxicity,
     urls,
+    whitening,
 )
 from shelfspark.llm.corpus import load, text_or_empty
 from shelfspark.llm.pii_patterns import PATTERN_KINDS
 from shelfspark.llm.starter import license_templates, models
 from shelfspark.llm.vocabulary import tokenizer_path
+from shelfspark.storage import Scratch
 
 URL_RULES = (
     urls.Rule(urls.ALLOW, "com"),
@@ -32,6 +36,9 @@ TOKEN_LIMIT = 1024
 SHARDS = 24
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+LABEL_FOLDS = 5
+QUANTIZATION_STEPS = 256
+COMPONENTS = 4
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +150,53 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents")
     scanned = licenses.scan_licenses(docs, license_templates.TEMPLATES)
     return scanned.select("doc_id", F.inline_outer("notices"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and its offending sentences as ``start:end``.
+
+    A fifth of the documents is ``held_out``: their labels are not learned, and can test the model.
+    """
+    docs, labels = (load(spark, data_dir, table) for table in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS).eqNullSafe(0)
+    model = toxicity.train_toxicity(docs, labels.where(~held_out))
+    spans = F.transform("offending", lambda span: F.concat_ws(":", span.start, span.end))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "n_sentences",
+        F.array_join(spans, ",").alias("offending"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of every usable embedding, with figures on the fit.
+
+    Vectors are quantized, and the ``n`` distinct ones are fitted. ``deviation`` is a vector's exact
+    squared distance from their mean, times ``n`` squared; null where a ``bigint`` cannot hold it.
+    """
+    usable = load(spark, data_dir, "embeddings").where(whitening.is_usable("embedding"))
+    rows = usable.select("vec_id", whitening.quantized("embedding", QUANTIZATION_STEPS).alias("x"))
+    with Scratch(spark, "whitening") as scratch:
+        fit_list = scratch.keep(rows.select("x").distinct(), "distinct")
+        fitted = whitening.fit_whitening(fit_list, "x", COMPONENTS)
+        error = whitening.identity_error(fit_list, fitted, "x")
+
+    totals = constant([int(total) for total in fitted.total], "array<bigint>")
+    n = F.lit(fitted.rows).cast("bigint")
+    gaps = F.zip_with("x", totals, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    whitened = whitening.with_whitened(rows.withColumn("deviation", deviation), fitted, "x")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(constant(fitted.explained.tolist(), "array<double>"), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
