@@ -1,6 +1,7 @@
 """The figures that jobs report, and the check that they add up."""
 
 import logging
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,12 @@ def require_balance(expected: int, found: int, not_found: int) -> None:
         raise ReconciliationError(f"{found} books found and {not_found} not found, of {expected}")
 
 
+def require_accounted(what: str, seen: int, outcomes: Mapping[str, int]) -> None:
+    """Stop unless everything that was read has exactly one of the outcomes."""
+    if sum(outcomes.values()) != seen:
+        raise ReconciliationError(f"{seen} {what} were read, but became {dict(outcomes)}")
+
+
 def warn_if_unbalanced(measures: DataFrame) -> DataFrame:
     """Compute a reconciliation, and log a warning if it does not add up."""
     measures = checkpointed(measures)

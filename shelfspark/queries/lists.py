@@ -3,12 +3,14 @@
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.jobs import blocklist
 from shelfspark.jobs import lists as jobs
 from shelfspark.plans import archive, history, payloads
 from shelfspark.schemas import LIST_ENTRIES, WEEKLY_PAYLOADS
-from shelfspark.sources.readers import load, table_path
+from shelfspark.sources.readers import load, read_table, table_path
+from shelfspark.sources.versions import Store
 from shelfspark.storage import new_folder
 
 
@@ -54,6 +56,24 @@ def merge_lists_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(join(output, "actions")).drop("last_kept_id")
 
 
+def publish_archive_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per week in a store's archive before and after the landed lists are published in it.
+
+    Both versions are read afterwards, the ``current`` one through the store's pointer.
+    """
+    store = Store(spark, new_folder(spark, "archive-store"))
+    landed, entries = table_path(data_dir, WEEKLY_PAYLOADS), table_path(data_dir, LIST_ENTRIES)
+    jobs.update_archive(spark, store.location, landed, entries)
+    versions = (
+        read_table(spark, location, LIST_ENTRIES).withColumn("is_current", F.lit(is_current))
+        for location, is_current in ((store.folder(1), False), (store.location, True))
+    )
+    return DataFrame.union(*versions).groupBy("published_date").agg(
+        F.count_if(~F.col("is_current")).alias("earlier_entries"),
+        F.count_if("is_current").alias("current_entries"),
+    )
+
+
 def build_unique_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed book, with the number of lists it appeared on."""
     output = new_folder(spark, "unique-books")

@@ -12,10 +12,14 @@ from shelfspark.errors import InputError
 from shelfspark.functions.lists import decode_list_text, encode_list_text
 from shelfspark.functions.numbers import coerce_double, coerce_flag, coerce_integer
 from shelfspark.schemas import Layout
+from shelfspark.sources.folders import Folder
+from shelfspark.sources.versions import current_location
 
 # RFC 4180: a header, doubled quotes, and line breaks allowed inside quoted cells.
 CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True}
 
+JSON_ENDINGS = (".json", ".jsonl")
+
 _FORMATS = {".csv": "csv", ".json": "json", ".jsonl": "jsonl"}
 
 
@@ -49,17 +53,23 @@ def read_table(
 
 def read_or_empty(spark: SparkSession, location: str | None, layout: Layout) -> DataFrame:
     """Read earlier output; an absent or empty location means that there is none yet."""
-    if location and storage.has_data(spark, location):
+    if location and storage.has_data(spark, current_location(spark, location)):
         return read_table(spark, location, layout)
     return empty(spark, layout)
 
 
-def read_stored(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
-    """Read a table with the columns that it was stored with; JSON gives those of the layout."""
-    match file_format(location):
+def read_stored(
+    spark: SparkSession, location: str, layout: Layout, kind: str | None = None
+) -> DataFrame:
+    """Read a table with the columns that it was stored with; JSON gives those of the layout.
+
+    Of a store of versions, the current one is read. ``kind`` overrides the :func:`file_format`.
+    """
+    kind, location = kind or file_format(location), current_location(spark, location)
+    match kind:
         case "csv":
             return read_csv(spark, location)
-        case "json" | "jsonl" as kind:
+        case "json" | "jsonl":
             rows = read_json(spark, location, layout, lines=kind == "jsonl")
             return rows.drop(layout.row_id) if _is_unnumbered(rows, layout) else rows
         case _:
@@ -88,22 +98,19 @@ def read_csv(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_json(spark: SparkSession, location: str, layout: Layout, lines: bool = False) -> DataFrame:
-    """The objects of :func:`json_documents`. Absent keys give null; broken JSON stops the read."""
-    objects = F.from_json("document", f"array<struct<{layout.ddl}>>", {"mode": "FAILFAST"})
-    return json_documents(spark, location, lines).select(F.inline(objects))
+    """The objects in the JSON files of a folder. Absent keys give null; broken JSON stops the read.
 
+    A ``.json`` file is read whole, unless ``lines`` promises one record per line as in ``.jsonl``.
+    """
+    objects = F.from_json("document", f"array<struct<{layout.ddl}>>", {"mode": "FAILFAST"})
+    return json_documents(Folder(spark, location), lines).select(F.inline(objects))
 
-def json_documents(spark: SparkSession, location: str, lines: bool = False) -> DataFrame:
-    """The text of each ``document`` in the JSON files of a folder. Other files are ignored.
 
-    A file is read whole, so it may lay its objects or arrays out in any way. With ``lines`` each
-    line is a document, which lets several tasks share a large file.
-    """
-    text = spark.read.text(location, wholetext=not lines, pathGlobFilter="*.{json,jsonl}")
-    # Inside a JSON value, a closing and an opening brace are never parted by a line break alone.
-    parted = F.explode(F.split("value", r"(?<=\})[ \t\r]*\n\s*(?=\{)"))
-    documents = text.select((F.col("value") if lines else parted).alias("document"))
-    return documents.where(F.col("document").rlike(r"\S"))
+def json_documents(folder: Folder, lines: bool = False) -> DataFrame:
+    """The documents that :func:`read_json` reads. Files with other endings are ignored."""
+    if lines:
+        return folder.json_documents(None, JSON_ENDINGS)
+    return folder.json_documents(".json", [".jsonl"])
 
 
 def conform(rows: DataFrame, layout: Layout, optional: Collection[str] = ()) -> DataFrame:

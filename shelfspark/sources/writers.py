@@ -4,6 +4,7 @@ from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 from posixpath import join
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,34 +14,58 @@ from shelfspark.errors import InputError
 from shelfspark.functions.lists import encode_list_text
 from shelfspark.schemas import Layout
 from shelfspark.session import concurrently
+from shelfspark.sources.observed import Observed
 from shelfspark.sources.readers import CSV_DIALECT, file_format, read_table
+from shelfspark.sources.versions import Store, current_location, store_beside
 
 # Restarts tell finished tables by their _SUCCESS file, which some clusters turn off by default.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def write_table(rows: DataFrame, location: str) -> None:
-    """Replace the table at the location. In CSV, arrays become list text."""
-    _require_replaceable(rows.sparkSession, location)
-    _writer(rows, location).mode("overwrite").save(location)
+    """Replace the table at the location. In CSV, arrays become list text.
+
+    The earlier table stays readable until the new one is complete, and so also if the write fails.
+    """
+    _replace(rows.sparkSession, location, _writer(rows, location))
+
+
+def write_counted(rows: DataFrame, location: str, **aggregates: Column) -> dict[str, Any]:
+    """:func:`write_table`, and return the aggregates and the number of ``rows`` that it wrote."""
+    observed = Observed(rows, **aggregates)
+    write_table(observed.rows, location)
+    return observed.figures()
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Replace several tables of a folder, by name, side by side."""
-    writes = (partial(write_table, rows, join(folder, name)) for name, rows in tables.items())
-    concurrently(spark, *writes)
+def write_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+) -> dict[str, int]:
+    """Replace several tables of a folder side by side, and return each one's number of rows."""
+    writes = (partial(write_counted, rows, join(folder, name)) for name, rows in tables.items())
+    return {name: figures["rows"] for name, figures in zip(tables, concurrently(spark, *writes))}
 
 
 def write_parquet(rows: DataFrame, location: str) -> DataFrame:
     """Replace a Parquet table and return it as written, so that later steps need not redo it."""
-    _require_replaceable(rows.sparkSession, location)
-    rows.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    writer = rows.write.format("parquet").options(**_MARK_SUCCESS)
+    written = _replace(rows.sparkSession, location, writer)
+    return rows.sparkSession.read.schema(rows.schema).parquet(written)
+
+
+def publish_table(rows: DataFrame, store: str) -> int:
+    """Write the next version of a store and make it the current one. Returns its number.
+
+    From then on every job can read the location, and one that writes to it publishes a version.
+    """
+    versions = Store(rows.sparkSession, store)
+    versions.require_only_versions()
+    versions.add(_writer(rows, store).save)
+    return versions.current()
 
 
 def append_table(rows: DataFrame, location: str) -> None:
     """Add rows to the table at the location, creating it if absent."""
-    _writer(rows, location).mode("append").save(location)
+    _writer(rows, location).mode("append").save(_appendable(rows.sparkSession, location))
 
 
 def not_yet_written(rows: DataFrame, location: str, key: str) -> DataFrame:
@@ -49,7 +74,7 @@ def not_yet_written(rows: DataFrame, location: str, key: str) -> DataFrame:
     Only the range of their keys is read, which skips most files of a table that grows by id.
     """
     spark = rows.sparkSession
-    if not storage.has_data(spark, location):
+    if not storage.has_data(spark, current_location(spark, location)):
         return rows
     first, last = rows.agg(F.min(key), F.max(key)).first()
     written = read_table(spark, location, Layout(location, {key: dict(rows.dtypes)[key]}))
@@ -104,10 +129,31 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
             raise InputError(f"the output {output} would replace the input {source}")
 
 
-def _require_replaceable(spark: SparkSession, location: str) -> None:
-    """Spark empties a location before overwriting it, so a mistyped one would be wiped."""
-    if not storage.holds_only_table_parts(spark, location):
+def _replace(spark: SparkSession, location: str, writer: DataFrameWriter) -> str:
+    """Write a table in place of another, and return the folder of its files.
+
+    A plain table's successor is published in the store beside it. Then the two change places, so
+    that other tools find the new files too. Between those renames, readers follow the pointer.
+    """
+    if (store := Store(spark, location)).current():
+        return store.add(writer.save)
+    if not storage.children(spark, location):
+        writer.mode("append").save(location)
+    elif storage.holds_only_table_parts(spark, location):
+        store = store_beside(spark, location)
+        successor = store.add(writer.save)
+        storage.rename(spark, location, f"{successor}-predecessor")
+        storage.rename(spark, successor, location)
+        spark.catalog.refreshByPath(location)
+    else:
         raise InputError(f"{location} holds something other than a table written by Spark")
+    return location
+
+
+def _appendable(spark: SparkSession, location: str) -> str:
+    if Store(spark, location).current():
+        raise InputError(f"{location} is a store, whose versions are never added to")
+    return current_location(spark, location)
 
 
 def _spark_format(location: str) -> str:

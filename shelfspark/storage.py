@@ -4,14 +4,23 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from posixpath import join
-from typing import Self
+from posixpath import basename, join
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.errors import InputError
 
 
+class File(NamedTuple):
+    """A file: its path within some folder, where it is, its bytes, and its last change in ms."""
+
+    name: str
+    location: str
+    size: int
+    modified: int
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -67,6 +76,39 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in a folder and its subfolders, whatever their names."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getFileCount()
+
+
+def walk(spark: SparkSession, folder: str, within: str = "") -> Iterator[File]:
+    """The files that :func:`count_files` counts."""
+    file_system, path = _resolve(spark, folder)
+    for entry in file_system.listStatus(path):
+        location = entry.getPath().toString()
+        name = join(within, basename(location))
+        if entry.isDirectory():
+            yield from walk(spark, location, name)
+        else:
+            yield File(name, location, entry.getLen(), entry.getModificationTime())
+
+
+def copy_file(spark: SparkSession, file: File, target: str) -> None:
+    """Copy a file to a new location, with the time of its last change."""
+    file_system, path = _resolve(spark, target)
+    source, settings = _resolve(spark, file.location), spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*source, file_system, path, False, settings)
+    file_system.setTimes(path, file.modified, -1)
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    file_system, path = _resolve(spark, location)
+    if exists(spark, target) or not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {location} to {target}")
+
+
 def fingerprint(spark: SparkSession, table: str) -> str:
     """Text that changes when the table at the location is rewritten or added to."""
     file_system, path = _resolve(spark, table)

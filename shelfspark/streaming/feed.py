@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfspark import storage
-from shelfspark.schemas import WEEKLY_PAYLOADS, Layout
-from shelfspark.sources import responses
+from shelfspark.schemas import Layout
+from shelfspark.sources.folders import name_within, whole_texts
 from shelfspark.sources.writers import write_parquet
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -34,11 +36,14 @@ class Feed:
             return reader.parquet(join(folder, "{" + name + "}"))
         return reader.parquet(self.location)
 
-    def read_responses(self, spark: SparkSession) -> DataFrame:
-        """The arriving raw list responses as payloads, with the ids that the batch job gives."""
-        reader = self._reader(spark, responses.FILE_SCHEMA).options(**responses.FILE_OPTIONS)
-        files = reader.format("binaryFile").load(self.location)
-        return responses.as_payloads(files, self.location).select(*WEEKLY_PAYLOADS.types)
+    def read_json_files(self, spark: SparkSession) -> DataFrame:
+        """The ``file_name``, ``modified_at`` and whole ``text`` of the arriving ``.json`` files.
+
+        A stream takes empty files and hidden names for unfinished, and leaves them alone.
+        """
+        reader = self._reader(spark, _BINARY_FILES).format("binaryFile")
+        files = reader.load(self.location, pathGlobFilter="*.json", recursiveFileLookup=True)
+        return whole_texts(files, name_within(files.path, storage.qualified(spark, self.location)))
 
     def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
         reader = spark.readStream.schema(schema)

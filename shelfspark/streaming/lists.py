@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfspark.operators.dedup import best_row_per_key
 from shelfspark.plans import archive, payloads
 from shelfspark.schemas import BLOCKLIST, LIST_ENTRIES, WEEKLY_PAYLOADS
+from shelfspark.sources.responses import as_payloads, assign_ids
 from shelfspark.sources.upserts import UpsertTable
 from shelfspark.storage import persisted
 from shelfspark.streaming.feed import Feed, write_batch
@@ -31,15 +32,19 @@ def ingest_lists(
     """Keep the latest version of each list in ``lists``, and unusable payloads in ``quarantine``.
 
     A list is stored as one row, so a correction replaces all its books, even by none. With
-    ``response_files`` the feed holds raw responses, one per file, and not a table of payloads.
+    ``response_files`` the feed holds raw responses, one per file, and not a table of payloads. They
+    get their ids as in the job ``ingest-response-files``, and ``files`` records them.
     """
 
     def on_batch(responses: DataFrame, batch: int) -> None:
+        if response_files:
+            ids = assign_ids(responses, join(output_dir, "files"))
+            responses = as_payloads(responses, ids).select(*WEEKLY_PAYLOADS.types)
         with persisted(payloads.without_usable_text(payloads.parse(responses))) as parsed:
             write_batch(payloads.unusable(parsed), join(output_dir, "quarantine"), batch)
             _lists(spark, output_dir).upsert(payloads.list_versions(parsed), batch)
 
-    arriving = feed.read_responses(spark) if response_files else feed.read(spark, WEEKLY_PAYLOADS)
+    arriving = feed.read_json_files(spark) if response_files else feed.read(spark, WEEKLY_PAYLOADS)
     return feed.start(arriving, output_dir, on_batch)
 
 
