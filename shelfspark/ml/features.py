@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import AS_OF_YEAR
@@ -33,7 +33,7 @@ NUMERIC_FEATURES = (
     "has_first_publish_year",
 )
 
-# Names have a long tail that preprocessing groups; codes are few and all kept.
+# Names have a long tail that preprocessing groups; codes are all kept.
 NAME_FEATURES = ("publisher_grouped", "author_grouped")
 CODE_FEATURES = ("ol_ebook_access", "primary_language")
 SUBJECT_FEATURE = "ol_subjects_model"
@@ -43,7 +43,7 @@ FEATURE_COLUMNS = (*NUMERIC_FEATURES, *NAME_FEATURES, *CODE_FEATURES, SUBJECT_FE
 
 def derive_features(
     books: DataFrame,
-    kept: list[str],
+    kept: Sequence[Column | str],
     as_of_year: int = AS_OF_YEAR,
     leak_terms: Sequence[str] = LEAKING_TERMS,
 ) -> DataFrame:

@@ -1,16 +1,16 @@
 """A trained model together with all that scoring needs, and its saved form."""
 
 import json
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from posixpath import join
 from typing import Self
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     LogisticRegressionModel,
     RandomForestClassificationModel,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ from shelfspark.defaults import AS_OF_YEAR, THRESHOLD
 from shelfspark.errors import InputError
 from shelfspark.functions.literals import literal_rows
 from shelfspark.functions.subjects import LEAKING_TERMS
+from shelfspark.ml.book_stages import Answer, BestsellerProbability, BookFeatures
 from shelfspark.ml.features import FEATURE_COLUMNS, derive_features
 from shelfspark.ml.preprocessing import Preprocessor
+from shelfspark.sources.versions import Store, current_location
 
 type Classifier = LogisticRegressionModel | RandomForestClassificationModel | GBTClassificationModel
 
@@ -62,11 +64,8 @@ class BookModel:
 
     def probabilities(self, features: DataFrame) -> DataFrame:
         """Replace derived features by the unrounded ``bestseller_probability``."""
-        encoded = self.preprocessor.encode(features)
-        return self.classifier.transform(encoded).select(
-            *encoded.drop("inputs").columns,
-            vector_to_array(F.col("probability"))[1].alias("bestseller_probability"),
-        )
+        classified = self.classifier.transform(self.preprocessor.encode(features))
+        return BestsellerProbability().transform(classified).drop("inputs")
 
     def with_probability(self, books: DataFrame) -> DataFrame:
         """Add the unrounded ``bestseller_probability`` to book records, which stay as they are."""
@@ -94,17 +93,27 @@ class BookModel:
 
     def score(self, books: DataFrame) -> DataFrame:
         """Add the answer given to users, which is decided before the probability is rounded."""
-        likely = F.col("bestseller_probability") >= self.threshold
-        return self.with_calibration(self.with_probability(books)).withColumns(
-            {
-                "bestseller_probability": F.round("bestseller_probability", 4),
-                "prediction": likely.cast("int"),
-                "label": F.when(likely, "likely_bestseller").otherwise("unlikely_bestseller"),
-                "threshold": F.lit(float(self.threshold)),
-                "model_name": F.lit(self.model_name),
-            }
+        return self._answer().transform(self.with_calibration(self.with_probability(books)))
+
+    def as_pipeline(self) -> PipelineModel:
+        """The model as one MLlib pipeline from raw book records to the answer of :meth:`score`.
+
+        It also leaves the ``inputs`` in its result, and the features as the classifier saw them.
+        """
+        return PipelineModel(
+            [
+                BookFeatures(asOfYear=self.as_of_year, leakTerms=self.leak_terms),
+                *self.preprocessor.fitted_stages(),
+                self.classifier,
+                BestsellerProbability(),
+                *([self.calibration] if self.calibration else []),
+                self._answer(),
+            ]
         )
 
+    def _answer(self) -> Answer:
+        return Answer(threshold=self.threshold, modelName=self.model_name)
+
     def explain(self, spark: SparkSession) -> DataFrame:
         """Each input's ``importance`` or, with the intercept, ``coefficient``, largest first."""
         names = self.preprocessor.input_names
@@ -137,6 +146,8 @@ class BookModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save into a folder. The manifest is written last, and names the classifier to use."""
+        if Store(spark, folder).current():
+            raise InputError(f"{folder} is a model store, which takes models only by promotion")
         classifier = storage.new_folder(spark, "classifier", folder)
         self.classifier.save(classifier)
         manifest = self.metadata() | {
@@ -144,7 +155,7 @@ class BookModel:
                 "kind": type(self.classifier).__name__,
                 "folder": classifier.rpartition("/")[2],
             },
-            "preprocessor": asdict(self.preprocessor),
+            "preprocessor": self.preprocessor.save(spark, folder),
         }
         if self.calibration is not None:
             calibration = storage.new_folder(spark, "calibration", folder)
@@ -154,17 +165,18 @@ class BookModel:
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether the folder holds a whole model."""
-        return _read_manifest(spark, folder) is not None
+        """Whether the folder holds a whole model, or is a store that serves one."""
+        return _read_manifest(spark, current_location(spark, folder)) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Load a saved model. Metadata that it lacks gets its default."""
+        """Load a saved model, or the one that a store serves. Absent metadata gets its default."""
+        folder = current_location(spark, folder)
         if (manifest := _read_manifest(spark, folder)) is None:
             raise InputError(f"there is no saved model in {folder}; train one first")
         saved, calibration = manifest["classifier"], manifest.get("calibration")
         return cls(
-            Preprocessor(**manifest["preprocessor"]),
+            Preprocessor.load(spark, folder, manifest["preprocessor"]),
             _CLASSIFIERS[saved["kind"]].load(join(folder, saved["folder"])),
             calibration=calibration and IsotonicRegressionModel.load(join(folder, calibration)),
             **{name: manifest[name] for name in _METADATA if manifest.get(name) is not None},

@@ -1,14 +1,19 @@
 """What is learned from the training rows before any model is fitted, and how it is applied."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import basename, join
 from typing import Self
 
-from pyspark.ml.feature import CountVectorizerModel, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.literals import constant, is_one_of
-from shelfspark.functions.text import slug
+from shelfspark.defaults import AS_OF_YEAR
+from shelfspark.functions.literals import is_one_of, literal_rows
+from shelfspark.functions.subjects import LEAKING_TERMS
+from shelfspark.ml import stages
+from shelfspark.ml.book_stages import BookFeatures
 from shelfspark.ml.features import (
     CODE_FEATURES,
     FEATURE_COLUMNS,
@@ -16,16 +21,33 @@ from shelfspark.ml.features import (
     NUMERIC_FEATURES,
     SUBJECT_FEATURE,
 )
-from shelfspark.operators.ranking import most_common, top_k, value_counts
+from shelfspark.ml.stages.assembly import INDICATORS, NUMBER
+from shelfspark.ml.stages.categories import OTHER
+from shelfspark.ml.stages.items import top_items
+from shelfspark.ml.stages.numbers import stable_moments
+from shelfspark.ml.vocabulary import Vocabulary
+from shelfspark.operators.ranking import most_common, value_counts
 from shelfspark.operators.statistics import describe_tally, tally
 from shelfspark.session import concurrently
+from shelfspark.storage import new_folder
 
 NAMES_KEPT = 50
 SUBJECTS_KEPT = 75
-OTHER = "Other"
 
-# The last digits of a sum depend on the order of its terms, and so on the cluster.
-_STABLE_DIGITS = 12
+_CATEGORIES = (*NAME_FEATURES, *CODE_FEATURES)
+_FLAGS = ("category_flags", "subject_flags")
+
+# The settings of the stages that books go through.
+_GROUPING = {"inputCols": NAME_FEATURES, "keep": NAMES_KEPT}
+_SCALING = {"inputCols": NUMERIC_FEATURES}
+_ONE_HOT = {"inputCols": _CATEGORIES, "outputCol": "category_flags"}
+_MULTI_HOT = {
+    "inputCol": SUBJECT_FEATURE,
+    "outputCol": "subject_flags",
+    "keep": SUBJECTS_KEPT,
+    "prefix": "subject_",
+}
+_ASSEMBLY = {"inputCols": (*NUMERIC_FEATURES, *_FLAGS), "outputCol": "inputs"}
 
 
 def numeric_scaling(features: DataFrame) -> DataFrame:
@@ -50,26 +72,8 @@ def numeric_scaling(features: DataFrame) -> DataFrame:
 
 def subject_vocabulary(features: DataFrame, size: int = SUBJECTS_KEPT) -> DataFrame:
     """The most frequent subjects with their feature names, which are numbered where they clash."""
-    in_order = features.select(F.sort_array(SUBJECT_FEATURE).alias("tags"))
-    tags = in_order.select(F.inline(F.transform("tags", _marked_if_first)))
-    counts = tags.groupBy("subject").agg(
-        F.count("*").alias("occurrences"), F.count_if("is_first").alias("book_count")
-    )
-    chosen = top_k(counts, [F.desc("occurrences"), "subject"], size)
-    named = chosen.withColumn("name", F.concat(F.lit("subject_"), slug("subject")))
-    clash = F.row_number().over(Window.partitionBy("name").orderBy("place"))
-    return named.withColumn("clash", clash).select(
-        "place",
-        "subject",
-        F.concat_ws("__", "name", F.nullif("clash", F.lit(1))).alias("feature_name"),
-        "occurrences",
-        "book_count",
-    )
-
-
-def _marked_if_first(subject: Column, index: Column) -> Column:
-    is_first = ~subject.eqNullSafe(F.get("tags", index - 1))
-    return F.struct(subject.alias("subject"), is_first.alias("is_first"))
+    top = top_items(features, SUBJECT_FEATURE, size, _MULTI_HOT["prefix"])
+    return top.withColumnsRenamed({"item": "subject", "row_count": "book_count"})
 
 
 def name_categories(features: DataFrame, kept: int = NAMES_KEPT) -> dict[str, list[str]]:
@@ -80,13 +84,6 @@ def name_categories(features: DataFrame, kept: int = NAMES_KEPT) -> dict[str, li
     return {column: sorted(names) for column, names in categories.items()}
 
 
-def code_categories(features: DataFrame) -> dict[str, list[str]]:
-    """All access and language codes, sorted, however many there are."""
-    columns = list(CODE_FEATURES)
-    indexer = StringIndexer(inputCols=columns, outputCols=[f"{name}_index" for name in columns])
-    return dict(zip(columns, map(sorted, indexer.fit(features.select(columns)).labelsArray)))
-
-
 def group_rare_names(features: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
     """Replace publishers and authors outside the :func:`name_categories` by ``Other``."""
     return features.withColumns(
@@ -97,93 +94,120 @@ def group_rare_names(features: DataFrame, categories: dict[str, list[str]]) -> D
     )
 
 
-def _stable_scaling(fill: float, mean: float, std: float) -> dict[str, float]:
-    if std:
-        mean, std = (float(f"{figure:.{_STABLE_DIGITS}e}") for figure in (mean, std))
-    return {"fill": fill, "mean": mean, "std": std}
+def book_stages(
+    as_of_year: int = AS_OF_YEAR, leak_terms: Sequence[str] = LEAKING_TERMS
+) -> list[Estimator | Transformer]:
+    """The unfitted stages from raw book records to ``inputs``, to be followed by a classifier."""
+    return [
+        BookFeatures(asOfYear=as_of_year, leakTerms=list(leak_terms)),
+        stages.RareCategoryGrouper(**_GROUPING),
+        stages.MedianFiller(**_SCALING),
+        stages.Standardizer(**_SCALING),
+        stages.TopItemsEncoder(**_MULTI_HOT),
+        stages.CategoryEncoder(**_ONE_HOT),
+        stages.InputAssembler(**_ASSEMBLY),
+    ]
 
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Fitted preprocessing: the scale of each number, and the names that become inputs.
+    """What the :func:`book_stages` learn, fitted side by side instead of one after the other.
 
-    Applying it is a projection, so a book is encoded alike alone, in any batch, or in a stream.
+    A book is encoded alike alone, in any batch, or in a stream. All that grows with the data is the
+    table of ``categories``, which stays a table.
     """
 
     scaling: dict[str, dict[str, float]]
-    categories: dict[str, list[str]]
+    names: dict[str, list[str]]
+    categories: Vocabulary
     subjects: dict[str, str]
 
     @classmethod
     def fit(cls, features: DataFrame) -> Self:
         """Learn from training rows. They are read four times, so they should be stored."""
-        scaling, names, codes, vocabulary = concurrently(
+
+        def names_and_categories() -> tuple[dict[str, list[str]], Vocabulary]:
+            names = name_categories(features)
+            return names, Vocabulary.fit(group_rare_names(features, names), _CATEGORIES)
+
+        numbers, (names, categories), subjects = concurrently(
             features.sparkSession,
             lambda: numeric_scaling(features).collect(),
-            lambda: name_categories(features),
-            lambda: code_categories(features),
+            names_and_categories,
             lambda: subject_vocabulary(features).collect(),
             # Spark computes in-memory rows while it plans, and its lambdas are not thread-safe.
-            limit=4 if features.inputFiles() else 1,
-        )
-        return cls(
-            scaling={
-                row.feature: _stable_scaling(row.fill_value, row.mean, row.std)
-                for row in sorted(scaling, key=lambda row: NUMERIC_FEATURES.index(row.feature))
-            },
-            categories=names | codes,
-            subjects={row.subject: row.feature_name for row in sorted(vocabulary)},
+            limit=3 if features.inputFiles() else 1,
         )
+        scaling = {}
+        for row in sorted(numbers, key=lambda row: NUMERIC_FEATURES.index(row.feature)):
+            mean, std = stable_moments(row.mean, row.std)
+            scaling[row.feature] = {"fill": row.fill_value, "mean": mean, "std": std}
+        named = {row.subject: row.feature_name for row in sorted(subjects)}
+        return cls(scaling, names, categories, named)
+
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        """Write the categories into a folder, and return what :meth:`load` needs besides."""
+        self.categories.save(table := new_folder(spark, "categories", folder))
+        vocabulary = {"folder": basename(table), "sizes": self.categories.sizes}
+        figures = {name: getattr(self, name) for name in ("scaling", "names", "subjects")}
+        return figures | {"vocabulary": vocabulary}
 
-    @property
-    def indicator_names(self) -> list[str]:
-        """The 0/1 inputs: categories, sorted within each column, then subjects by frequency."""
-        one_hot = [
-            f"{column}_{value}" for column, values in self.categories.items() for value in values
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> Self:
+        """Restore what :meth:`save` returned, or its earlier form with the categories listed."""
+        if listed := saved.get("categories"):
+            values = [(at, value) for at, name in enumerate(_CATEGORIES) for value in listed[name]]
+            rows = [{"field": f, "value": v, "position": n} for n, (f, v) in enumerate(values)]
+            entries = literal_rows(spark, rows, "field int, value string, position int")
+            categories = Vocabulary(entries, [len(listed[name]) for name in _CATEGORIES])
+        else:
+            table = saved["vocabulary"]
+            categories = Vocabulary.load(spark, join(folder, table["folder"]), table["sizes"])
+        names = {name: (listed or saved["names"])[name] for name in NAME_FEATURES}
+        return cls(saved["scaling"], names, categories, saved["subjects"])
+
+    def fitted_stages(self) -> list[Transformer]:
+        """The stages from derived features to ``inputs``."""
+        figures = list(map(self.scaling.get, NUMERIC_FEATURES))
+        moments = [one and [one["mean"], one["std"]] for one in figures]
+        blocks = [[NUMBER, int(one is not None)] for one in figures]
+        blocks += [[INDICATORS, sum(self.categories.sizes)], [INDICATORS, len(self.subjects)]]
+        return [
+            stages.RareCategoryGrouperModel(kept=list(self.names.values()), **_GROUPING),
+            stages.MedianFillerModel(medians=[one and one["fill"] for one in figures], **_SCALING),
+            stages.StandardizerModel(moments=moments, **_SCALING),
+            stages.TopItemsEncoderModel(named=list(self.subjects.items()), **_MULTI_HOT),
+            stages.CategoryEncoderModel.of(self.categories, **_ONE_HOT),
+            stages.InputAssemblerModel(blocks=blocks, **_ASSEMBLY),
         ]
-        return [*one_hot, *self.subjects.values()]
 
     @property
     def input_names(self) -> list[str]:
-        """The name of each position of the ``inputs`` vector."""
-        return [*self.scaling, *self.indicator_names]
+        """The name of each position of ``inputs``, for reading a classifier's weights by.
+
+        This collects them. :func:`shelfspark.ml.stages.input_names` gives them as a table.
+        """
+        named = stages.input_names(PipelineModel(self.fitted_stages()))
+        return [row.name for row in named.collect()]
 
     @property
     def input_features(self) -> list[str]:
         """The feature that each position of the ``inputs`` vector comes from."""
-        one_hot = [column for column, values in self.categories.items() for _ in values]
+        sizes = zip(_CATEGORIES, self.categories.sizes)
+        one_hot = [column for column, size in sizes for _ in range(size)]
         return [*self.scaling, *one_hot, *[SUBJECT_FEATURE] * len(self.subjects)]
 
     def design_matrix(self, features: DataFrame) -> DataFrame:
         """Replace the features by standardized numbers and the names of the ``indicators`` at 1."""
-        one_hot = [
-            F.when(is_one_of(column, values), F.concat(F.lit(f"{column}_"), column))
-            for column, values in self.categories.items()
-        ]
-        indicators = F.array_compact(F.concat(F.array(one_hot), self._subject_names()))
-        return group_rare_names(features, self.categories).select(
-            *(column for column in features.columns if column not in FEATURE_COLUMNS),
-            *(self._standardized(feature).alias(feature) for feature in NUMERIC_FEATURES),
-            indicators.alias("indicators"),
-        )
+        indicators = F.concat(*(f"{flags}.name" for flags in _FLAGS)).alias("indicators")
+        encoded = PipelineModel(self.fitted_stages()[:-1]).transform(features)
+        return encoded.select(*_others(features), *NUMERIC_FEATURES, indicators)
 
     def encode(self, features: DataFrame) -> DataFrame:
         """Replace the features by ``inputs``, the design matrix as one sparse vector."""
-        flags = CountVectorizerModel.from_vocabulary(self.indicator_names, "indicators", "flags")
-        assembler = VectorAssembler(inputCols=[*self.scaling, "flags"], outputCol="inputs")
-        encoded = assembler.transform(flags.transform(self.design_matrix(features)))
-        return encoded.drop(*NUMERIC_FEATURES, "indicators", "flags")
-
-    def _subject_names(self) -> Column:
-        """The names of a row's subjects, once each and by place; null for those without one."""
-        known = constant(list(self.subjects), "array<string>")
-        names = constant([None, *self.subjects.values()], "array<string>")
-        places = F.transform(SUBJECT_FEATURE, lambda tag: F.array_position(known, tag).cast("int"))
-        in_order = F.sort_array(F.array_distinct(places))
-        return F.transform(in_order, lambda place: F.get(names, place))
-
-    def _standardized(self, feature: str) -> Column:
-        if (figures := self.scaling.get(feature)) is None:
-            return F.lit(None).cast("double")
-        fill, mean, scale = figures["fill"], figures["mean"], figures["std"] or 1.0
-        return F.expr(f"(coalesce({feature}, {fill!r}D) - {mean!r}D) / {scale!r}D")
+        encoded = PipelineModel(self.fitted_stages()).transform(features)
+        return encoded.select(*_others(features), "inputs")
+
+
+def _others(features: DataFrame) -> list[str]:
+    return [column for column in features.columns if column not in FEATURE_COLUMNS]
