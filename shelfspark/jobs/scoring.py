@@ -1,23 +1,28 @@
 """Jobs that validate new books and score them with a saved model."""
 
-
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.errors import InputError
 from shelfspark.functions.dates import utc_day
-from shelfspark.jobs.reporting import Figures, report
+from shelfspark.jobs.reporting import Figures, report, require_accounted
 from shelfspark.ml.explanation import explain_predictions
 from shelfspark.ml.model import BookModel
+from shelfspark.plans import requests as batches
 from shelfspark.plans import submissions as forms
 from shelfspark.plans.records import records_of_json, validate_records
 from shelfspark.schemas import BOOK_RECORDS, PREDICTION_LOG, SUBMISSIONS
 from shelfspark.session import concurrently
+from shelfspark.sources.folders import Folder
+from shelfspark.sources.observed import Observed
 from shelfspark.sources.readers import (
+    JSON_ENDINGS,
     file_format,
     json_documents,
     read_or_empty,
     read_stored,
     read_table,
 )
+from shelfspark.sources.versions import current_location
 from shelfspark.sources.writers import append_new_by_day, require_apart, write_table, write_tables
 from shelfspark.storage import Scratch
 
@@ -28,8 +33,7 @@ def validate_submissions(spark: SparkSession, submissions: str, output_dir: str)
     with Scratch(spark, "validate-submissions") as scratch:
         checked = scratch.keep(forms.validate_forms(unique), "checked")
         parts = {"valid": checked.where("is_valid"), "quarantine": checked.where("NOT is_valid")}
-        write_tables(spark, parts, output_dir)
-        return report("submissions", {name: rows.count() for name, rows in parts.items()})
+        return report("submissions", write_tables(spark, parts, output_dir))
 
 
 def score_submissions(
@@ -61,24 +65,60 @@ def log_submissions(
 
 
 def score_records(
-    spark: SparkSession, records: str, model_dir: str, output_dir: str, id_column: str = "id"
+    spark: SparkSession,
+    records: str,
+    model_dir: str,
+    output_dir: str,
+    id_column: str = "id",
+    records_format: str | None = None,
 ) -> Figures:
     """Validate and score a table of book records. Writes ``scored`` and ``quarantine``.
 
     Every field of a record is optional, and subjects and languages may be arrays or list text.
     Other columns of a Parquet or CSV table pass through, and so does the ``id_column`` of JSON
-    records, as text. Invalid records and unreadable JSON are quarantined with what they held.
+    records, as text. Invalid records and unreadable JSON are quarantined with what they held and
+    the name of their file. ``records_format`` is needed where the location's ending does not tell.
     """
-    model = BookModel.load(spark, model_dir)
-    if (kind := file_format(records)) in ("json", "jsonl"):
-        given = records_of_json(json_documents(spark, records, lines=kind == "jsonl"), id_column)
-    else:
-        given = read_stored(spark, records, BOOK_RECORDS)
+    model, kind = BookModel.load(spark, model_dir), records_format or file_format(records)
+    if kind not in ("parquet", "csv", "json", "jsonl"):
+        raise InputError(f"records must be parquet, csv, json or jsonl, not {kind}")
     with Scratch(spark, "score-records") as scratch:
-        checked = scratch.keep(validate_records(given), "checked")
-        valid, invalid = forms.valid(checked).drop("raw", "unreadable"), forms.invalid(checked)
-        write_tables(spark, {"scored": model.score(valid), "quarantine": invalid}, output_dir)
-        return report("records", {"scored": valid.count(), "quarantine": invalid.count()})
+        if is_json := kind.startswith("json"):
+            files = Folder.complete(spark, current_location(spark, records), JSON_ENDINGS, scratch)
+            given = records_of_json(json_documents(files, lines=kind == "jsonl"), id_column)
+        else:
+            given = read_stored(spark, records, BOOK_RECORDS, kind)
+        seen = Observed(validate_records(given))
+        checked = scratch.keep(seen.rows, "checked")
+        valid = forms.valid(checked).drop("raw", *(("unreadable", "file_name") if is_json else ()))
+        tables = {"scored": model.score(valid), "quarantine": forms.invalid(checked)}
+        counts = write_tables(spark, tables, output_dir)
+    require_accounted("records", seen.count(), counts)
+    return report("records", counts)
+
+
+def validate_batch_requests(
+    spark: SparkSession, requests: str, output_dir: str, max_books: int = batches.MAX_BOOKS
+) -> Figures:
+    """Accept or reject each ``body`` of a table of batch scoring requests as a whole.
+
+    Writes the ``accepted`` requests and their ``books``, which ``score-records`` can take as they
+    are. ``quarantine`` gets the rejected bodies unchanged, with their status and errors.
+    """
+    judged = batches.judge_requests(read_table(spark, requests, batches.REQUESTS), max_books)
+    with Scratch(spark, "batch-requests") as scratch:
+        seen = Observed(judged)
+        judged = scratch.keep(seen.rows, "judged")
+        is_accepted = judged.status == batches.ACCEPTED
+        tables = {
+            "accepted": judged.where(is_accepted).drop("body", "books"),
+            "quarantine": judged.where(~is_accepted).drop("books"),
+            "books": batches.accepted_books(judged),
+        }
+        counts = write_tables(spark, tables, output_dir)
+    books = counts.pop("books")
+    require_accounted("requests", seen.count(), counts)
+    return report("batch requests", counts | {"books": books})
 
 
 def explain_submissions(spark: SparkSession, submissions: str, model_dir: str, output: str) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.json_text import STRICT, json_type, parsed
 from shelfspark.functions.lists import decode_list_text, or_empty
 from shelfspark.functions.text import strip
 from shelfspark.plans.submissions import VALID_RANGES, with_errors
@@ -14,37 +15,70 @@ UNREADABLE = "record:unreadable"
 _NUMBERS = ("publish_year", "page_count", "ol_edition_count", "ol_first_publish_year")
 _LISTS = ("ol_subjects", "ol_languages")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def records_of_json(documents: DataFrame, id_column: str) -> DataFrame:
     """The records of JSON documents, with the id and every book field as the text it came as.
 
-    A document is a record, an array of them, or a batch that holds them under ``books``. Whatever
-    is not a well-formed object gives a row of nulls, with its text in ``unreadable``.
+    A document is a record, an array of them, or a batch that holds such an array under ``books``.
+    Anything else gives a row of nulls with its text in ``unreadable``: broken JSON, an element that
+    is no object, or a batch without a list of books. Other columns pass through.
     """
-
-    def elements(array_text: Column) -> Column:
-        return F.from_json(array_text, "array<string>", _STRICT_JSON)
-
-    # As the only element of an array, a document is parsed to its end.
-    framed = elements(F.concat(F.lit("["), "document", F.lit("]")))
-    whole = documents.select("document", F.explode(F.array(framed)).alias("framed"))
-    body = F.when(F.size("framed") == 1, F.get("framed", 0))
-    batch = elements(F.from_json(body, "books string", _STRICT_JSON)["books"])
-    items = whole.select(
-        "document",
-        F.isnull(body).alias("is_broken"),
-        F.explode(F.coalesce(elements(body), batch, F.array(body))).alias("item"),
+    document, value, others = F.col("document"), F.col("value"), documents.drop("document").columns
+    is_batch = F.try_variant_get(value, "$.books", "variant").isNotNull()
+    alone = F.array(_item(document, (json_type(value) == "object") & ~is_batch))
+    listed = F.when(is_batch, batch_items(document, value)).when(
+        json_type(value) == "array", _items(F.from_json(document, "array<string>", STRICT), value)
     )
-    names = dict.fromkeys([id_column, *BOOK_RECORDS.types])
-    fields = ", ".join(f"`{name}` string" for name in names)
-    is_object = F.col("item").startswith("{")
-    as_given = F.when(F.col("is_broken"), F.col("document")).otherwise(F.nvl("item", F.lit("null")))
-    return items.select(
-        F.inline(F.array(F.from_json(F.when(is_object, F.col("item")), fields, _STRICT_JSON))),
-        F.when(~is_object.eqNullSafe(True), as_given).alias("unreadable"),
+    items = (
+        documents.withColumn("value", parsed(document))
+        .withColumn("listed", listed)
+        .select(*others, F.inline(F.when(F.size("listed") > 0, F.col("listed")).otherwise(alone)))
     )
+    record = text_fields(F.when(F.col("is_object"), F.col("text")), id_column)
+    unreadable = F.when(~F.col("is_object"), F.nvl("text", F.lit("null")))
+    return items.select(F.inline(F.array(record)), unreadable.alias("unreadable"), *others)
+
+
+def batch_items(body: Column, value: Column) -> Column:
+    """The ``text`` of each element under ``books``, and whether it ``is_object``; else null.
+
+    ``value`` is the parsed body. It tells the types, while the text keeps numbers of any length.
+    """
+    texts = F.from_json(body, "books array<string>", STRICT)["books"]
+    return _items(texts, F.try_variant_get(value, "$.books", "variant"))
+
+
+def _items(texts: Column, array: Column) -> Column:
+    elements = F.try_variant_get(array, "$", "array<variant>")
+    return F.zip_with(elements, texts, lambda one, text: _item(text, json_type(one) == "object"))
+
+
+def _item(text: Column, is_object: Column) -> Column:
+    return F.struct(text.alias("text"), is_object.eqNullSafe(True).alias("is_object"))
+
+
+def text_fields(record: Column, *first: str) -> Column:
+    """The ``first`` fields and the book fields of a JSON object, each as text."""
+    names = dict.fromkeys([*first, *BOOK_RECORDS.types])
+    return F.from_json(record, ", ".join(f"`{name}` string" for name in names), STRICT)
+
+
+def record_errors(fields: Column) -> Column:
+    """The errors that :func:`validate_records` finds in some :func:`text_fields`."""
+    return F.array_compact(F.array([_error(name, fields[name], "string") for name in _NUMBERS]))
+
+
+def _number(given: Column, kind: str) -> Column:
+    # As a double, a number of any length can be compared with its range.
+    return (strip(given) if kind == "string" else given).try_cast("double")
+
+
+def _error(name: str, given: Column, kind: str) -> Column:
+    is_whole = _number(given, kind) % 1 == 0
+    if kind in ("string", "boolean"):
+        is_whole = strip(given.cast("string")).rlike(r"^([+-]?[0-9]+(\.0+)?)?\z")
+    in_range = _number(given, kind).between(*VALID_RANGES[name])
+    return F.when(~is_whole, f"{name}:not_whole").when(~in_range, f"{name}:out_of_range")
 
 
 def validate_records(records: DataFrame) -> DataFrame:
@@ -60,20 +94,15 @@ def validate_records(records: DataFrame) -> DataFrame:
     types = dict(records.dtypes)
 
     def number(name: str) -> Column:
-        # As a double, a number of any length can be compared with its range.
-        return (strip(name) if types[name] == "string" else F.col(name)).try_cast("double")
+        return _number(F.col(name), types[name])
 
     def error(name: str) -> Column:
-        is_whole = number(name) % 1 == 0
-        if types[name] in ("string", "boolean"):
-            is_whole = strip(F.col(name).cast("string")).rlike(r"^([+-]?[0-9]+(\.0+)?)?\z")
-        in_range = number(name).between(*VALID_RANGES[name])
-        return F.when(~is_whole, f"{name}:not_whole").when(~in_range, f"{name}:out_of_range")
+        return _error(name, F.col(name), types[name])
 
     def items(name: str) -> Column:
         if types[name] != "string":
             return or_empty(F.col(name).cast("array<string>"))
-        return F.coalesce(F.from_json(name, "array<string>", _STRICT_JSON), decode_list_text(name))
+        return F.coalesce(F.from_json(name, "array<string>", STRICT), decode_list_text(name))
 
     errors = list(map(error, _NUMBERS))
     if "unreadable" in types:
