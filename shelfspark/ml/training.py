@@ -94,6 +94,7 @@ class Experiment:
     folds: int
     as_of_year: int
     leak_terms: Sequence[str]
+    labeled: DataFrame
 
     @classmethod
     def of(
@@ -109,18 +110,19 @@ class Experiment:
         """Derive features and split. ``id_column`` must be unique within each class."""
         features = derive_features(labeled, [id_column, LABEL], as_of_year, leak_terms)
         split = stratified_split(features, [LABEL], id_column, test_share, folds, seed)
-        return cls(stored(split, "features"), id_column, folds, as_of_year, leak_terms)
+        return cls(stored(split, "features"), id_column, folds, as_of_year, leak_terms, labeled)
 
-    def training_set(self, held_out_fold: int | None = None) -> TrainingSet:
-        """The training rows, or those outside one fold. Nothing is learned from other rows."""
-        rows = self.features.where("split = 'train'")
+    def training_set(self, held_out_fold: int | None = None, where: str = "true") -> TrainingSet:
+        """The training rows outside one fold that meet a condition. Only they are learned from."""
+        rows = self.features.where("split = 'train'").where(where)
         if held_out_fold is not None:
             rows = rows.where(F.col("fold") != held_out_fold)
         return TrainingSet.of_features(rows, self.id_column, self.as_of_year, self.leak_terms)
 
     def predictions(self, model: BookModel, where: Column | None = None) -> DataFrame:
         """A model's predictions for all rows, or for those that meet a condition."""
-        rows = self.features if where is None else self.features.where(where)
+        rows = self._features_for(model)
+        rows = rows if where is None else rows.where(where)
         probability = F.col("bestseller_probability")
         return model.probabilities(rows).select(
             self.id_column,
@@ -142,3 +144,11 @@ class Experiment:
             "test_rows": sizes.get("test", 0),
             **{metric: scores[metric] if scores else None for metric in METRICS},
         }
+
+    def _features_for(self, model: BookModel) -> DataFrame:
+        """A model from another experiment may count ages or filter subjects in its own way."""
+        if (model.as_of_year, model.leak_terms) == (self.as_of_year, list(self.leak_terms)):
+            return self.features
+        keys = [self.id_column, LABEL]
+        roles = self.features.select(*keys, "split", "fold")
+        return model.features(self.labeled, keys).join(roles, keys)

@@ -2,22 +2,27 @@
 
 from posixpath import join
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.jobs import features as feature_jobs
 from shelfspark.jobs import training as jobs
-from shelfspark.ml import learners, longevity, preprocessing
+from shelfspark.ml import learners, longevity, preprocessing, stages
 from shelfspark.ml.features import LABEL, NAME_FEATURES, derive_features
 from shelfspark.ml.metrics import MODEL_COMPARISON
 from shelfspark.ml.model import BookModel
+from shelfspark.ml.proxies import label_proxies
 from shelfspark.ml.training import Experiment, TrainingSet
 from shelfspark.operators.ranking import value_counts
 from shelfspark.operators.sampling import stratified_split
 from shelfspark.plans.history import author_histories
+from shelfspark.plans.volumes import extract_volumes
 from shelfspark.queries.analysis import build_merged_features
 from shelfspark.queries.serving import serving_folder
-from shelfspark.schemas import LABELED_BOOKS, LIST_ENTRIES
+from shelfspark.schemas import CATALOG_VOLUMES, LABELED_BOOKS, LIST_ENTRIES, VOLUME_RECORDS
 from shelfspark.sources.readers import load, read_table, table_path
+from shelfspark.sources.versions import Store
 from shelfspark.storage import new_folder, stored
 
 
@@ -162,3 +167,86 @@ def predict_long_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_weeks_on_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of weeks that each listed book is expected to stay."""
     return longevity.predict_weeks_on_list(build_merged_features(spark, data_dir))
+
+
+def reuse_preprocessing_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's volumes, encoded by a saved chain of stages fitted on the volume records."""
+    numbers, flags = ["page_count", "average_rating", "ratings_count"], ["one_hot", "multi_hot"]
+    chain = Pipeline(
+        stages=[
+            stages.MedianFiller(inputCols=numbers),
+            stages.Standardizer(inputCols=numbers),
+            stages.RareCategoryGrouper(
+                inputCols=["volume_publisher"], outputCols=["publisher_grouped"], keep=40
+            ),
+            stages.TopItemsEncoder(inputCol="categories", outputCol="multi_hot", keep=50),
+            stages.CategoryEncoder(
+                inputCols=["publisher_grouped", "volume_language"], outputCol="one_hot"
+            ),
+            stages.InputAssembler(inputCols=[*numbers, *flags], outputCol="inputs"),
+        ]
+    )
+    folder = new_folder(spark, "preprocessing-chain")
+    chain.fit(load(spark, data_dir, VOLUME_RECORDS)).save(folder)
+    loaded = PipelineModel.load(folder)
+
+    encoded = loaded.transform(extract_volumes(load(spark, data_dir, CATALOG_VOLUMES)))
+    vector, indicators = F.unwrap_udt("inputs"), F.concat(*(f"{name}.name" for name in flags))
+    after_numbers = F.size(vector["indices"]) - F.size(indicators) + 1
+    return encoded.select(
+        "volume_id",
+        *numbers,
+        "publisher_grouped",
+        indicators.alias("indicators"),
+        F.slice(vector["indices"], after_numbers, F.size(indicators)).alias("positions"),
+        vector["size"].alias("input_count"),
+    )
+
+
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book under a model from before 2025, one retrained on all years, and the one served."""
+    store = Store(spark, new_folder(spark, "model-store"))
+    for year in (2025, None):
+        jobs.retrain_and_promote(
+            spark, table_path(data_dir, LABELED_BOOKS), store.location, published_before=year
+        )
+    rows = stratified_split(load(spark, data_dir, LABELED_BOOKS), [LABEL], "row_id")
+    folders = {"old": store.folder(1), "new": store.folder(2), "served": store.location}
+    for name, folder in folders.items():
+        scored = BookModel.load(spark, folder).with_probability(rows)
+        rows = scored.withColumnRenamed("bestseller_probability", f"{name}_probability")
+    return rows.select(
+        "row_id",
+        "split",
+        F.col(LABEL).alias("actual"),
+        "old_probability",
+        "new_probability",
+        F.lit(store.current()).alias("served_version"),
+        "served_probability",
+    )
+
+
+def tune_against_overfitting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book under nine sizes of boosted model, with its role's loss and the size chosen."""
+    output = new_folder(spark, "boosting-sizes")
+    jobs.tune_boosting(spark, table_path(data_dir, LABELED_BOOKS), join(output, "model"), output)
+    scored = spark.read.parquet(join(output, "probabilities"))
+    losses = spark.read.parquet(join(output, "losses"))
+    return scored.join(losses, ["max_depth", "trees"]).selectExpr(
+        *scored.columns,
+        "CASE role WHEN 'fit' THEN fit_loss WHEN 'test' THEN test_loss ELSE validate_loss END"
+        " AS role_loss",
+        "selected",
+    )
+
+
+def description_term_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The TF-IDF weight of every word and word pair in every catalog description."""
+    output = new_folder(spark, "description-terms")
+    feature_jobs.fit_description_terms(spark, table_path(data_dir, CATALOG_VOLUMES), output)
+    return spark.read.parquet(join(output, "features"))
+
+
+def find_label_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each publisher, author, subject and pattern of gaps goes with the label."""
+    return label_proxies(load(spark, data_dir, LABELED_BOOKS))

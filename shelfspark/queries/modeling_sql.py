@@ -1,6 +1,14 @@
 """What the feature engineering queries return, in DuckDB SQL."""
 
-from shelfspark.queries.sql_fragments import clean_items, leaks, list_items, normalize, strip
+from shelfspark.queries.enrichment_sql import FLAT_VOLUMES
+from shelfspark.queries.sql_fragments import (
+    clean_items,
+    has_value,
+    leaks,
+    list_items,
+    normalize,
+    strip,
+)
 
 # Stated apart from the code that is compared with these statements.
 NUMERIC_FEATURES = (
@@ -127,3 +135,104 @@ FROM books LEFT JOIN (SELECT * FROM listed WHERE a <> '' AND t <> '') listed
     ON listed.a = books.a AND listed.t <> books.t AND year(published_date) < publish_year
 GROUP BY row_id
 """
+
+
+def _standardized_volume_number(column: str) -> str:
+    return f"""(
+        SELECT (coalesce(volumes.{column}, fill) - mean) / if(std = 0, 1, std) FROM (
+            SELECT any_value(fill) AS fill, avg(coalesce(x, fill)) AS mean,
+                   stddev_pop(coalesce(x, fill)) AS std
+            FROM (SELECT {column}::DOUBLE AS x, median(x) OVER () AS fill FROM volume_records))
+    ) AS {column}"""
+
+
+_VOLUME_NUMBERS = ("page_count", "average_rating", "ratings_count")
+_VOLUME_PUBLISHER = _name("volume_publisher")
+_GROUPED_PUBLISHER = f"if({_VOLUME_PUBLISHER} IN (FROM publishers), {_VOLUME_PUBLISHER}, 'Other')"
+
+ENCODED_VOLUMES = rf"""
+WITH publishers AS MATERIALIZED (
+    SELECT {_VOLUME_PUBLISHER} FROM volume_records GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 40
+), items AS (
+    SELECT row_number() OVER (ORDER BY count(*) DESC, item) AS place, item,
+           left(trim(regexp_replace(lower(item), '[^\p{{L}}\p{{N}}]+', '_', 'g'), '_'), 60) AS slug
+    FROM (SELECT unnest({clean_items("listed")}) AS item
+          FROM (SELECT {list_items("categories")} AS listed FROM volume_records))
+    GROUP BY item QUALIFY place <= 50
+), flags AS (
+    SELECT DISTINCT 1 AS block, 0 AS place, {_GROUPED_PUBLISHER} AS value,
+           'publisher_grouped_' || {_GROUPED_PUBLISHER} AS name FROM volume_records
+    UNION ALL
+    SELECT DISTINCT 2, 0, coalesce(volume_language, 'Unknown') AS code, 'volume_language_' || code
+    FROM volume_records
+    UNION ALL
+    SELECT 3, place, item, 'item_' || name || if(clash > 1, '__' || clash, '')
+    FROM (SELECT *, coalesce(nullif(slug, ''), 'unknown') AS name,
+                 row_number() OVER (PARTITION BY name ORDER BY place) AS clash FROM items)
+), numbers AS (
+    SELECT {" + ".join(f"sign(count({column}))" for column in _VOLUME_NUMBERS)} FROM volume_records
+), inputs AS MATERIALIZED (
+    SELECT *, (row_number() OVER (ORDER BY block, place, value) - 1 + (FROM numbers))::INT AS spot
+    FROM flags
+), volumes AS MATERIALIZED (
+    SELECT *, {_GROUPED_PUBLISHER} AS publisher_grouped FROM ({FLAT_VOLUMES})
+), held AS (
+    SELECT volume_id, 1 AS block, publisher_grouped AS value FROM volumes
+    UNION SELECT volume_id, 2, coalesce(volume_language, 'Unknown') FROM volumes
+    UNION SELECT volume_id, 3, unnest({clean_items("categories")}) FROM volumes
+), found AS (
+    SELECT volume_id, list(name ORDER BY spot) AS names, list(spot ORDER BY spot) AS spots
+    FROM held JOIN inputs USING (block, value) GROUP BY volume_id
+)
+SELECT volume_id, {", ".join(map(_standardized_volume_number, _VOLUME_NUMBERS))},
+       publisher_grouped, coalesce(names, []) AS indicators, coalesce(spots, []) AS positions,
+       ((FROM numbers) + (SELECT count(*) FROM inputs))::INT AS input_count
+FROM volumes LEFT JOIN found USING (volume_id)
+"""
+
+DESCRIPTION_TERMS = f"""
+WITH texts AS (
+    SELECT volume_id, {normalize("volume_description")} AS plain FROM ({FLAT_VOLUMES})
+    WHERE {has_value("volume_description")}
+), described AS MATERIALIZED (
+    SELECT volume_id, string_split(plain, ' ') AS words FROM texts WHERE plain <> ''
+), terms AS (
+    SELECT volume_id, unnest(words || list_transform(
+        range(1, len(words)), lambda place: words[place] || ' ' || words[place + 1])) AS term
+    FROM described
+), counts AS (
+    SELECT volume_id, term, count(*) AS term_count,
+           count(*) OVER (PARTITION BY term) AS volume_count
+    FROM terms GROUP BY volume_id, term
+), weighted AS (
+    SELECT *, term_count * (1 + ln((1 + (SELECT count(*) FROM described)) / (1 + volume_count)))
+        AS raw
+    FROM counts WHERE volume_count >= 2
+)
+SELECT volume_id, term, dense_rank() OVER (ORDER BY term) - 1 AS term_index, term_count,
+       volume_count, raw / sqrt(sum(raw * raw) OVER (PARTITION BY volume_id)) AS weight
+FROM weighted
+"""
+
+LABEL_PROXIES = f"""
+WITH books AS MATERIALIZED (
+    SELECT features.*, publisher, author, is_bestseller
+    FROM ({MODEL_FEATURES}) AS features JOIN labeled_books USING (row_id)
+), held AS (
+    SELECT row_id, is_bestseller, 'publisher' AS kind, {_name("publisher")} AS value FROM books
+    UNION SELECT row_id, is_bestseller, 'author', {_name("author")} FROM books
+    UNION SELECT row_id, is_bestseller, 'subject', unnest(ol_subjects_model) FROM books
+    UNION SELECT row_id, is_bestseller, 'coverage', concat({", ".join(NUMERIC_FEATURES[-6:])})
+    FROM books
+), cells AS (
+    SELECT kind, value, sum(is_bestseller)::DOUBLE AS a, sum(1 - is_bestseller)::DOUBLE AS b,
+           (SELECT sum(is_bestseller) FROM books) - a AS c,
+           (SELECT sum(1 - is_bestseller) FROM books) - b AS d
+    FROM held GROUP BY kind, value
+)
+SELECT kind, value, a::BIGINT AS positives, b::BIGINT AS negatives, a / (a + b) AS positive_rate,
+       (a + 0.5) * (d + 0.5) / (b + 0.5) / (c + 0.5) AS odds_ratio,
+       (a + b + c + d) * pow(a * d - b * c, 2) / nullif((a + b) * (c + d) * (a + c) * (b + d), 0)
+           AS chi_square
+FROM cells
+"""
