@@ -1,17 +1,20 @@
 """Forgiving search of the volume catalog by title and author.
 
-Books and volumes each spell out the keys under which they should be found: without a subtitle,
-under a co-author, with a letter missing. Every key has a penalty, and a pair's penalty is the sum
-of both sides. All that tells two books apart is in the key, so the cheapest volume of a key is the
-best for every book, and the catalog is reduced to those before the join. The search is thus linear:
-no pairs are listed, however many volumes share a title or an author.
+Books and volumes each spell out the keys under which they should be found: without a subtitle, say,
+or under a co-author. Every key has a penalty, and a pair's penalty is the sum of both sides. All
+that tells two books apart is in the key, so the cheapest volume of a key is the best for every
+book, and the catalog is reduced to those before the join.
+
+Books that no key finds go on to a similarity join with the titles of their authors. It pairs
+distinct spellings and never books with volumes, however many of those share a title or an author.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.isbn import catalog_isbn
 from shelfspark.operators.joins import lookup_join
+from shelfspark.operators.similarity import similar_texts
 from shelfspark.plans.spellings import book_spellings, volume_spellings
 from shelfspark.plans.volumes import extract_volumes, volume_isbns
 from shelfspark.storage import checkpointed, stored
@@ -22,6 +25,9 @@ MAX_PENALTY = 40
 # A letter that one side lacks costs these points, divided by the letters of its title or name.
 TYPO_WEIGHT = 100
 
+# A title may have one typo, and one more for every so many letters.
+LETTERS_PER_TYPO = 16
+
 _KEY = ["number", "title", "name"]
 
 
@@ -38,7 +44,7 @@ def find_volumes(books: DataFrame, catalog: DataFrame, id_column: str) -> DataFr
 
     ``relevance`` is 1 if title and first author agree apart from case, accents and punctuation. The
     number in a series must agree, and only one side may leave out a subtitle or a given name. A
-    book that has no volume of its own spelling may differ by a typo in its title and one in its
+    book that has no volume of its own spelling may differ by typos in its title and by one in its
     author. Ties go to the catalog's own ranking. A book without an author matches on its title
     alone, and only if all volumes of that title have the same first author.
     """
@@ -47,14 +53,9 @@ def find_volumes(books: DataFrame, catalog: DataFrame, id_column: str) -> DataFr
     offered = stored(volume_spellings(catalog), "volume-spellings")
     exact = checkpointed(_best_volumes(asked, offered))
 
-    asked = asked.join(exact, "book", "left_anti")
-    for text in ("title", "name"):
-        # Names are spelled out only for the few titles that both sides turn out to share.
-        shared = _KEY[: _KEY.index(text) + 1]
-        asked = checkpointed(_with_typos(asked, text))
-        offered = checkpointed(_among(_with_typos(offered, text), asked, shared))
-        asked = _among(asked, offered, shared)
-    best = exact.union(_best_volumes(asked, offered)).withColumnRenamed("book", id_column)
+    missed = checkpointed(asked.join(exact, "book", "left_anti").where("is_named"))
+    close = _best_volumes(_mended(missed, offered), offered)
+    best = exact.union(close).withColumnRenamed("book", id_column)
 
     details = extract_volumes(catalog).select("volume_id", "volume_title", "volume_authors")
     found = wanted.join(lookup_join(best, details, "volume_id"), id_column, "left")
@@ -82,20 +83,51 @@ def _best_volumes(asked: DataFrame, offered: DataFrame) -> DataFrame:
     )
 
 
-def _with_typos(spellings: DataFrame, text: str) -> DataFrame:
-    """Each spelling with its title or name hashed, whole and without each one of its letters."""
-    cost = f"int(ceil({TYPO_WEIGHT} / greatest(length({text}), 1)))"
-    gaps = f"sequence(0, if(is_named AND penalty + {cost} <= {MAX_PENALTY}, length({text}), 0))"
-    shortened = f"if(gap = 0, {text}, overlay({text} PLACING '' FROM gap FOR 1))"
-    return (
-        spellings.selectExpr("*", f"explode({gaps}) AS gap")
-        # "Room 101" is no misspelling of "Room 102".
-        .where(f"gap = 0 OR substring({text}, gap, 1) NOT BETWEEN '0' AND '9'")
-        .withColumn("penalty", F.expr(f"penalty + if(gap = 0, 0, {cost})"))
-        .withColumn(text, F.expr(f"xxhash64({shortened})"))
-        .drop("gap")
+def _mended(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """The spellings with title and name replaced by close ones on offer, at a further penalty."""
+    names = _close_names(asked, offered.where("is_named"))
+    renamed = lookup_join(asked, names, "name", "inner").selectExpr(
+        "book", "number", "title", "offered_name AS name", "penalty + cost AS penalty", "shortened"
     )
+    renamed = checkpointed(renamed.where(F.col("penalty") <= MAX_PENALTY))
+
+    block = ["number", "name", "digits"]
+    # "Room 101" is no misspelling of "Room 102".
+    digits = F.regexp_replace("title", "[^0-9]+", "")
+    wanted = renamed.withColumn("digits", digits)
+    known = offered.withColumn("digits", digits)
+    known = lookup_join(known, wanted.select(block).distinct(), block, "left_semi")
+    close = similar_texts(wanted, known, "title", block, LETTERS_PER_TYPO)
+
+    lengths = F.length("title"), F.length("right_text")
+    longer, shorter, edits = F.greatest(*lengths), F.least(*lengths), F.col("edits")
+    cost = edits * _letter_cost(longer) + (edits - longer + shorter) * _letter_cost(shorter)
+    close = close.withColumnRenamed("left_text", "title")
+    return lookup_join(wanted, close, [*block, "title"], "inner").withColumns(
+        {"title": F.col("right_text"), "penalty": F.col("penalty") + cost}
+    )
+
+
+def _close_names(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each ``name`` and ``offered_name`` that agree once either or both lose a letter, at ``cost``.
+
+    Names are too short for their trigrams to be rare, so they meet on those shortened forms.
+    """
+
+    def shortened(spellings: DataFrame, side: str) -> DataFrame:
+        cost = _letter_cost(F.length("name"))
+        gaps = F.sequence(F.lit(0), F.when(cost <= MAX_PENALTY, F.length("name")).otherwise(0))
+        each = spellings.select("name").distinct().withColumn("gap", F.explode(gaps))
+        return each.where("gap = 0 OR substring(name, gap, 1) NOT BETWEEN '0' AND '9'").select(
+            F.col("name").alias(side),
+            F.expr("xxhash64(if(gap = 0, name, overlay(name PLACING '' FROM gap FOR 1))) AS rest"),
+            (cost * F.sign("gap").cast("int")).alias(f"{side}_cost"),
+        )
+
+    met = shortened(asked, "name").join(shortened(offered, "offered_name"), "rest")
+    cost = F.min(F.col("name_cost") + F.col("offered_name_cost"))
+    return met.groupBy("name", "offered_name").agg(cost.alias("cost"))
 
 
-def _among(spellings: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    return lookup_join(spellings, others.select(keys).distinct(), keys, "left_semi")
+def _letter_cost(letters: Column) -> Column:
+    return F.ceil(TYPO_WEIGHT / F.greatest(letters, F.lit(1))).cast("int")

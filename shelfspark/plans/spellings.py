@@ -20,11 +20,32 @@ AUTHOR_UNKNOWN = 40
 
 _TITLE_SHORTENED, _NAME_SHORTENED = 1, 2
 
+# The ways of writing a number in a series other than by digits.
 _ROMAN_UNITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
-_ROMAN = {"x" * (number // 10) + _ROMAN_UNITS[number % 10]: str(number) for number in range(1, 40)}
-_NUMERAL = r"(?:[0-9]{1,3}|(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3}))"
-_LABELLED_NUMBER = rf"(?U)(?:\b(?:book|vol|volume|part|no)\b\W*|#)({_NUMERAL})(?<=\w)\b"
-_TRAILING_NUMBER = rf"(?U)(?<=\w)[^\w']*\s({_NUMERAL})(?<=\w)(?=\W*(?::|\z))"
+_ROMAN = ["x" * (number // 10) + _ROMAN_UNITS[number % 10] for number in range(1, 40)]
+_CARDINALS = (
+    "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
+    " sixteen seventeen eighteen nineteen twenty"
+).split()
+_ORDINALS = (
+    "first second third fourth fifth sixth seventh eighth ninth tenth eleventh twelfth"
+).split()
+_NUMBER_OF = {
+    name: str(number)
+    for names in (_ROMAN, _CARDINALS, _ORDINALS)
+    for number, name in enumerate(names, start=1)
+}
+
+_NUMERAL = r"[0-9]{1,3}|(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3})"
+_NUMBER = "|".join([*_CARDINALS, _NUMERAL])
+_LABEL = "(?:book|vol|volume|part)"
+
+# "Book Two", "No. 2", "The Second Book" or "2nd Part". "No One" is no number.
+_LABELLED_NUMBER = (
+    rf"(?U)(?:\b{_LABEL}\b\W*({_NUMBER})|(?:\bno\b\W*|#)({_NUMERAL})"
+    rf"|\b(?:the\s+)?(?:({'|'.join(_ORDINALS)})|([0-9]{{1,3}})(?:st|nd|rd|th))\s+{_LABEL})(?<=\w)\b"
+)
+_TRAILING_NUMBER = rf"(?U)(?<=\w)[^\w']*\s({_NUMBER})(?<=\w)(?=\W*(?::|\z))"
 
 # Remarks in brackets, and subtitles that only name the kind of book.
 _NOTE = r"(?U)\([^()]*\)|\[[^\[\]]*\]|:\s*an?\s+(?:novel|novella|memoir|thriller|mystery)(?=\W*\z)"
@@ -53,7 +74,8 @@ def volume_spellings(catalog: DataFrame) -> DataFrame:
     distinct = catalog.groupBy("volume_info.title", "volume_info.subtitle", credits).agg(
         F.min(F.struct("hit_rank", "volume_id")).alias("first")
     )
-    full_title = _form(F.concat(F.array_join("parts", ""), _letters("subtitle")), F.col("noted"))
+    subtitle = _letters(F.regexp_replace("subtitle", _LABELLED_NUMBER, ""))
+    full_title = _form(F.concat(F.array_join("parts", ""), subtitle), F.col("noted"))
     named = _with_title_parts(_folded(distinct, "title", "subtitle", "credits")).select(
         "first.*",
         "number",
@@ -85,7 +107,7 @@ def _form(text: Column, penalty: Column | int, shortened: Column | int = 0) -> C
 
 
 def _with_title_parts(rows: DataFrame) -> DataFrame:
-    """Add the title's ``number``, or 1, and the letters of its ``parts`` between colons.
+    """Add the ``number`` in title or subtitle, or 1, and the title's ``parts`` between colons.
 
     ``noted`` is the penalty for the notes that are left out of those, and ``article`` their first
     word if it is one.
@@ -94,16 +116,19 @@ def _with_title_parts(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("unlabelled", unlabelled).withColumn(
         "plain", F.regexp_replace(F.regexp_replace("unlabelled", _NOTE, " "), _NOTE, " ")
     )
-    numeral = F.coalesce(
-        F.nullif(F.regexp_extract("title", _LABELLED_NUMBER, 1), F.lit("")),
-        F.nullif(F.regexp_extract("plain", _TRAILING_NUMBER, 1), F.lit("")),
-        F.lit("1"),
-    )
-    parts = F.split(F.regexp_replace("plain", _TRAILING_NUMBER, ""), _SUBTITLE_MARK)
+    headings = [name for name in ("title", "subtitle") if name in rows.columns]
+    label = F.coalesce(*(F.regexp_substr(name, F.lit(_LABELLED_NUMBER)) for name in headings))
+    rows = rows.withColumn("labelled", F.regexp_replace(label, _LABELLED_NUMBER, "$1$2$3$4"))
+    trailing = F.nullif(F.regexp_extract("plain", _TRAILING_NUMBER, 1), F.lit(""))
+    rows = rows.withColumns({"labelled": _value(F.col("labelled")), "trailing": _value(trailing)})
+    # In "Area 51: Book 2", the number without a label belongs to the title.
+    is_own = F.col("trailing") != F.col("labelled")
+    bare = F.when(is_own, F.col("plain")).otherwise(F.regexp_replace("plain", _TRAILING_NUMBER, ""))
+    parts = F.split(bare, _SUBTITLE_MARK)
     has_note = _letters("plain") != _letters("unlabelled")
-    return rows.withColumn("numeral", numeral).withColumns(
+    return rows.withColumns(
         {
-            "number": F.coalesce(lookup(_ROMAN, F.col("numeral")), "numeral").try_cast("int"),
+            "number": F.coalesce("labelled", "trailing", F.lit(1)),
             "parts": F.array_remove(F.transform(parts, _letters), ""),
             "noted": F.when(has_note, NOTE_DROPPED).otherwise(0),
             "article": _letters(F.regexp_extract("plain", _ARTICLE, 0)),
@@ -111,6 +136,10 @@ def _with_title_parts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _value(numeral: Column) -> Column:
+    return F.coalesce(lookup(_NUMBER_OF, numeral), numeral).try_cast("int")
+
+
 def _title_forms() -> Column:
     """The title with its notes, and without them: up to each colon, with and without article."""
 
