@@ -1,8 +1,13 @@
 """Telling what a stream has seen before, with Spark's state store."""
 
+from dataclasses import dataclass
+from posixpath import join
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.storage import Scratch, children
+
 
 def with_batch_time(rows: DataFrame) -> DataFrame:
     """Add ``batch_time``, which is the same for all rows of a batch, also when it is replayed."""
@@ -15,10 +20,53 @@ def is_new() -> Column:
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it.
+    """Each distinct row once, in the batch that first brings it. The state keeps them all.
 
     A streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges
     them before the shuffle.
     """
     seen = with_batch_time(rows).groupBy(rows.columns).agg(is_new().alias("is_new"))
     return seen.where("is_new").drop("is_new")
+
+
+@dataclass(frozen=True)
+class ExpiringMemory:
+    """Lets each distinct row through once, however late its copies come, with bounded state.
+
+    The state store remembers the rows of the current ``period`` of the clock, such as ``"1 hour"``,
+    and drops them a period later. Earlier periods are answered by the table ``ledger``. That has a
+    folder for each value of the rows' ``day`` column, and a batch opens only those of its own rows.
+    The watermark follows the clock and not the rows, so none is ever too late.
+    """
+
+    ledger: str
+    key: str
+    day: str
+    period: str
+
+    def new_in_period(self, rows: DataFrame) -> DataFrame:
+        """Of a stream, each distinct row in the first batch of a ``period`` that brings it."""
+        timed = with_batch_time(rows).withWatermark("batch_time", self.period)
+        by_period = timed.groupBy(F.window("batch_time", self.period), *rows.columns)
+        seen = by_period.agg(is_new().alias("is_new"))
+        period = F.unix_micros("window.start").alias("period")
+        return seen.where("is_new").select(*rows.columns, period)
+
+    def first_arrivals(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
+        """Of a batch of :meth:`new_in_period`, the rows that no earlier period had.
+
+        They are entered in the ledger. A replayed batch has the same period, and so the same
+        answer.
+        """
+        spark, rows = batch.sparkSession, scratch.keep(batch, "arrived")
+        days, period = rows.agg(F.collect_set(self.day), F.min("period")).first()
+        known = {f"{self.day}={day}" for day in days}.intersection(children(spark, self.ledger))
+        if known:
+            reader = spark.read.schema(rows.select(self.key, "period").schema)
+            entries = reader.parquet(*(join(self.ledger, name) for name in sorted(known)))
+            earlier = entries.where(F.col("period") < period)
+            rows = scratch.keep(rows.join(earlier, self.key, "left_anti"), "first")
+        if days:
+            entered = rows.select(self.key, "period", self.day).hint("rebalance", self.day)
+            entered.write.partitionBy(self.day).mode("append").parquet(self.ledger)
+        return rows.drop("period")

@@ -10,8 +10,9 @@ from shelfspark.ml.model import BookModel
 from shelfspark.plans.submissions import daily_counts, outcomes
 from shelfspark.schemas import SUBMISSIONS
 from shelfspark.sources.upserts import UpsertTable
+from shelfspark.storage import Scratch
 from shelfspark.streaming.feed import Feed
-from shelfspark.streaming.state import first_arrivals
+from shelfspark.streaming.state import ExpiringMemory
 
 
 def score_arrivals(
@@ -30,14 +31,24 @@ def score_arrivals(
     )
 
 
-def count_arrivals(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
-    """Keep the numbers of valid and invalid forms per day in ``daily_counts``."""
+def count_arrivals(
+    spark: SparkSession, feed: Feed, output_dir: str, remember: str = "1 hour"
+) -> StreamingQuery:
+    """Keep the numbers of valid and invalid forms per day in ``daily_counts``.
+
+    A form counts once, for its own day, however late it or its copies come. The state store holds
+    the ids of at most two periods of ``remember``, and the table ``counted`` holds the earlier
+    ones.
+    """
+    memory = ExpiringMemory(join(output_dir, "counted"), "submission_id", "submitted_day", remember)
 
-    def on_batch(new_forms: DataFrame, batch: int) -> None:
-        _counts(spark, output_dir).upsert(daily_counts(new_forms), batch)
+    def on_batch(forms: DataFrame, batch: int) -> None:
+        with Scratch(spark, "count-arrivals") as scratch:
+            new_forms = memory.first_arrivals(forms, scratch)
+            _counts(spark, output_dir).upsert(daily_counts(new_forms), batch)
 
     arriving = outcomes(feed.read(spark, SUBMISSIONS))
-    return feed.start(first_arrivals(arriving), output_dir, on_batch)
+    return feed.start(memory.new_in_period(arriving), output_dir, on_batch)
 
 
 def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streams end in the batch result, whatever the order and although a batch is replayed."""
 
+import time
 from collections.abc import Callable
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -11,9 +13,10 @@ from shelfspark.jobs import scoring
 from shelfspark.jobs.inputs import load_library, load_screen
 from shelfspark.queries import enrichment_sql, lists_sql, negatives_sql, streams_sql
 from shelfspark.queries.sql_fragments import usable_isbn
+from shelfspark.schemas import SUBMISSIONS
 from shelfspark.streaming import catalogs, lists, submissions
 from shelfspark.streaming.feed import Feed
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, save, sql_rows
 
 
 class FailingFeed(Feed):
@@ -129,3 +132,21 @@ def test_scoring(spark, roughened, output, run_with_restart, model_dir):
         assert_same_rows(
             spark.read.parquet(f"{output}/{table}"), spark.read.parquet(f"{batch}/{table}")
         )
+
+
+def test_counting_forgets_old_ids_but_counts_their_late_copies_once(spark, tmp_path):
+    arrivals, output, period = tmp_path / "arrivals", str(tmp_path / "counts"), 1
+    state_rows = []
+    for batch in range(5):
+        # Each file has 50 new forms, of which the first are days late, and ten of the first file.
+        ids = [*range(50 * batch, 50 * batch + 50), *range(10)]
+        days = {i: datetime(2026, 3, 1 + (i % 50 >= 5) * (i // 50), tzinfo=UTC) for i in ids}
+        forms = [{"submission_id": i, "submitted_at": days[i]} for i in ids]
+        save(arrivals / f"{batch}.parquet", SUBMISSIONS, forms)
+        stream = submissions.count_arrivals(spark, Feed(str(arrivals)), output, f"{period} second")
+        stream.awaitTermination()
+        state_rows.append(stream.lastProgress.stateOperators[0].numRowsTotal)
+        time.sleep(2 * period)
+    assert max(state_rows) <= 60
+    counts = submissions.current_counts(spark, output).orderBy("submitted_day")
+    assert [day.submission_count for day in counts.collect()] == [70, 45, 45, 45, 45]
