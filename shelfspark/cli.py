@@ -18,10 +18,13 @@ from shelfspark.jobs import (
     blocklist,
     end_to_end,
     enrichment,
+    features,
     inputs,
     lists,
     negatives,
+    recovery,
     scoring,
+    stores,
     training,
 )
 from shelfspark.ml.learners import LEARNERS, Learner
@@ -52,25 +55,39 @@ COMMANDS = (
     lists.audit_list_payloads,
     lists.collect_weekly_lists,
     lists.merge_lists_into_archive,
+    lists.update_archive,
     lists.build_unique_books,
     blocklist.build_blocklist,
     blocklist.import_blocklists,
     enrichment.enrich_from_volumes,
     enrichment.rebuild_volume_table,
+    recovery.recover_records,
     enrichment.enrich_from_library,
     negatives.sample_negatives,
     negatives.top_up_negatives,
     analysis.clean_combined_sources,
     analysis.build_merged_features,
+    analysis.store_by_isbn,
+    analysis.merge_stored,
+    analysis.clean_stored,
     analysis.build_labeled_books,
     analysis.write_profile_report,
+    features.find_label_proxies,
+    features.fit_description_terms,
+    features.encode_descriptions,
     training.train_model,
     training.cross_validate_models,
     training.train_and_select_model,
     training.tune_forest_depth,
+    training.tune_boosting,
     training.calibrate_model,
+    training.retrain_and_promote,
+    training.export_pipeline,
     training.describe_model,
+    stores.describe_store,
+    stores.restore_version,
     scoring.validate_submissions,
+    scoring.validate_batch_requests,
     scoring.score_submissions,
     scoring.score_records,
     scoring.explain_submissions,

@@ -1,11 +1,14 @@
 """Jobs that clean, merge, label and profile the enriched books."""
 
+from collections.abc import Sequence
 from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.defaults import AS_OF_YEAR
+from shelfspark.errors import InputError
 from shelfspark.jobs.inputs import read_negatives
 from shelfspark.jobs.reporting import Figures, report
 from shelfspark.operators.dedup import require_unique
@@ -14,8 +17,10 @@ from shelfspark.plans import class_profiles, cleaning, labeling, merging, profil
 from shelfspark.plans.merged_table import MergedTable
 from shelfspark.schemas import LIBRARY_RECORDS, VOLUME_RECORDS
 from shelfspark.session import concurrently
+from shelfspark.sources.buckets import store_join_sides, stored_left_join
 from shelfspark.sources.readers import read_table
-from shelfspark.sources.writers import require_apart, write_table
+from shelfspark.sources.versions import Store, current_location
+from shelfspark.sources.writers import require_apart, write_counted, write_table
 from shelfspark.storage import Scratch
 
 
@@ -25,11 +30,20 @@ def clean_combined_sources(
     """Combine both enrichments without fan-out, score completeness, and flag and fill the gaps."""
     require_apart(spark, output, volume_records, library_records)
     books = read_table(spark, volume_records, VOLUME_RECORDS)
-    facts = cleaning.first_library_records(read_table(spark, library_records, LIBRARY_RECORDS))
+    facts = _one_per_isbn(read_table(spark, library_records, LIBRARY_RECORDS))
+    return _write_cleaned(cleaning.combine(books, facts), output)
+
+
+def _one_per_isbn(library_records: DataFrame) -> DataFrame:
+    facts = cleaning.first_library_records(library_records)
     require_unique(facts, "primary_isbn13", "the deduplicated library table")
+    return facts
 
+
+def _write_cleaned(combined: DataFrame, output: str) -> Figures:
+    spark = combined.sparkSession
     with Scratch(spark, "clean-combined-sources") as scratch:
-        assessed = scratch.keep(cleaning.assess(cleaning.combine(books, facts)), "assessed")
+        assessed = scratch.keep(cleaning.assess(combined), "assessed")
         cleaned = cleaning.fill_gaps(assessed)
         scores, before, after, _ = concurrently(
             spark,
@@ -60,10 +74,71 @@ def build_merged_features(
     library_records: str,
     output: str,
     as_of_year: int = AS_OF_YEAR,
-) -> None:
+) -> Figures:
     """Write the analysis table: both enrichments joined, with all derived columns."""
     require_apart(spark, output, volume_records, library_records)
-    write_table(_read_merged(spark, volume_records, library_records, as_of_year), output)
+    return _write_merged(_read_merged(spark, volume_records, library_records, as_of_year), output)
+
+
+def _write_merged(merged: DataFrame, output: str) -> Figures:
+    matched = F.col("has_library_match")
+    coverage = {"matched_rows": F.count_if(matched), "matched_share": F.avg(matched.cast("int"))}
+    return report("merged table", write_counted(merged, output, **coverage))
+
+
+def store_by_isbn(
+    spark: SparkSession,
+    volume_records: str,
+    library_records: str,
+    store: str,
+    buckets: int | None = None,
+    uses: Sequence[str] = ("merge", "clean"),
+) -> None:
+    """Shuffle both enrichments by ISBN once, for ``merge-stored`` and ``clean-stored`` to reuse.
+
+    Each of those ``uses`` repairs ISBNs in its own way, and so gets its own pair of tables. All are
+    published together as the store's next version. A task will read one of the ``buckets``, of
+    which there are as many as shuffle partitions by default.
+    """
+    if not uses or set(uses) - {"merge", "clean"}:
+        raise InputError("uses must be merge, clean or both")
+    books = read_table(spark, volume_records, VOLUME_RECORDS)
+    facts = read_table(spark, library_records, LIBRARY_RECORDS)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keep = partial(store_join_sides, ids=merging.RECORD_IDS, buckets=buckets)
+
+    def write(folder: str) -> None:
+        if "merge" in uses:
+            sides = merging.merge_sides(books, facts)
+            keep(*sides, merging.MERGE_KEY, folder=join(folder, "merge"))
+        if "clean" in uses:
+            sides = cleaning.keyed_volume_records(books), _one_per_isbn(facts)
+            keep(*sides, "primary_isbn13", folder=join(folder, "clean"))
+
+    Store(spark, store).require_only_versions()
+    Store(spark, store).add(write)
+
+
+def read_stored_merge(spark: SparkSession, store: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """The analysis table from :func:`store_by_isbn`. Its plan has no shuffle and no broadcast."""
+    folder = join(current_location(spark, store), "merge")
+    return merging.finish_merge(stored_left_join(spark, folder, merging.MERGE_KEY), as_of_year)
+
+
+def merge_stored(
+    spark: SparkSession, store: str, output: str, as_of_year: int = AS_OF_YEAR
+) -> Figures:
+    """Write the analysis table from records that are stored by ISBN."""
+    require_apart(spark, output, store)
+    return _write_merged(read_stored_merge(spark, store, as_of_year), output)
+
+
+def clean_stored(spark: SparkSession, store: str, output: str) -> Figures:
+    """Write the cleaned table from records that are stored by ISBN."""
+    require_apart(spark, output, store)
+    folder = join(current_location(spark, store), "clean")
+    combined = cleaning.ids_first(stored_left_join(spark, folder, "primary_isbn13"))
+    return _write_cleaned(combined, output)
 
 
 def build_labeled_books(
@@ -95,8 +170,8 @@ def write_profile_report(
     """Profile the merged and the labeled data, and write each summary as a CSV table.
 
     With ``chart_tables``, the tables behind the usual charts are written too. Features are
-    derived once, and every summary then reads only its own columns. The sources are joined row by
-    row only for the few columns of the labeled table.
+    derived once, and every summary then reads only its own columns. The sources are never joined
+    row by row.
     """
     derived = MergedTable.of_records(
         read_table(spark, volume_records, VOLUME_RECORDS),
@@ -110,8 +185,8 @@ def write_profile_report(
             partial(scratch.keep, derived.library, "facts"),
         )
         merged = MergedTable(books, facts, as_of_year)
-        listed, unlisted = merging.merge(books, facts, as_of_year), read_negatives(spark, negatives)
-        labeled = scratch.keep(labeling.labeled_books(listed, unlisted), "labeled")
+        labeled = labeling.weighted_labeled_books(merged, read_negatives(spark, negatives))
+        labeled = scratch.keep(labeled, "labeled")
         summaries = {
             "dataset_overview": partial(profiles.dataset_overview, merged),
             "missingness_report": partial(profiles.missingness_report, merged),

@@ -18,6 +18,7 @@ from shelfspark.schemas import (
     Layout,
 )
 from shelfspark.session import concurrently
+from shelfspark.sources.observed import Observed
 from shelfspark.sources.readers import (
     conform,
     highest_id,
@@ -63,10 +64,14 @@ def enrich_from_volumes(
             cache.upsert(volumes.cache_of(saved).drop("record_id"), 0)
 
     with storage.Scratch(spark, "enrich-from-volumes") as scratch:
-        books, _ = concurrently(spark, partial(scratch.keep, books, "books"), copy_saved_records)
+        expected = Observed(books)
+        keep_books = partial(scratch.keep, expected.rows, "books")
+        books, _ = concurrently(spark, keep_books, copy_saved_records)
         enriched = volumes.enrich(books, cache.read(), read_table(spark, catalog, CATALOG_VOLUMES))
-        enriched = scratch.keep(enriched, "enriched")
-        counts = dict(volumes.reconcile(books, enriched).collect())
+        outcomes = Observed(enriched, **volumes.outcome_counts())
+        enriched = scratch.keep(outcomes.rows, "enriched")
+        if (counts := _reconciled(expected, outcomes)) is None:
+            counts = dict(volumes.reconcile(books, enriched).collect())
         require_balance(counts["expected"], counts["found"], counts["not_found"])
         tables = {
             "enriched": volumes.found(enriched),
@@ -81,6 +86,15 @@ def enrich_from_volumes(
     return report("volume enrichment", counts)
 
 
+def _reconciled(expected: Observed, outcomes: Observed) -> Figures | None:
+    """The counts taken during the writes; None if a saved record has an unknown match method."""
+    counts = {name: n for name, n in outcomes.figures().items() if name != "rows"}
+    methods = {name: counts.pop(name) for name in list(counts) if name.startswith("method:")}
+    if sum(methods.values()) != counts["found"]:
+        return None
+    return {"expected": expected.count()} | counts | {name: n for name, n in methods.items() if n}
+
+
 def rebuild_volume_table(
     spark: SparkSession, json_dir: str, output: str, json_lines: bool = False
 ) -> None:

@@ -52,7 +52,38 @@ def salted_left_join(
     prolific = _prolific_keys(left, right, key, rows_per_salt, SALTS_PER_PARTITION * partitions)
     if prolific.where("multiplies").isEmpty():
         return left.join(right, key, "left")
+    # With a stated number of partitions, small inputs are not merged into one task again.
+    sides = _salted(left, right, key, ids, prolific)
+    return join_salted(*(side.repartition(partitions, key, "salt") for side in sides), key)
 
+
+def salted_sides(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    ids: tuple[str, str],
+    partitions: int,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> tuple[DataFrame, DataFrame]:
+    """The sides of :func:`salted_left_join`, to be partitioned by key and ``salt`` and kept."""
+    right = right.where(F.isnotnull(key))
+    prolific = _prolific_keys(left, right, key, rows_per_salt, SALTS_PER_PARTITION * partitions)
+    return _salted(left, right, key, ids, prolific)
+
+
+def join_salted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The left join of :func:`salted_sides`."""
+    return (
+        left.join(right.withColumn("has_partner", F.lit(True)), [key, "salt"], "left")
+        # A row that visits all salts has partners, so a salt that happens to be empty is no miss.
+        .where(~F.col("deal_left").eqNullSafe(False) | F.isnotnull("has_partner"))
+        .drop("deal_left", "salt", "has_partner")
+    )
+
+
+def _salted(
+    left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], prolific: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     def salted(rows: DataFrame, row_id: str, is_dealt: Column) -> DataFrame:
         salts = F.coalesce("salts", F.lit(1))
         own = F.when(is_dealt, F.array(F.pmod(F.xxhash64(row_id), salts)))
@@ -60,19 +91,10 @@ def salted_left_join(
             rows.join(F.broadcast(prolific), F.col(key).eqNullSafe(F.col("salted_key")), "left")
             .withColumn("salt", F.explode(own.otherwise(F.sequence(F.lit(0), salts - 1))))
             .drop("salted_key", "salts", "multiplies")
-            # With a stated number of partitions, small inputs are not merged into one task again.
-            .repartition(partitions, key, "salt")
         )
 
-    left_id, right_id = ids
-    dealt = salted(right, right_id, ~F.col("deal_left")).drop("deal_left")
-    return (
-        salted(left, left_id, F.col("deal_left"))
-        .join(dealt, [key, "salt"], "left")
-        # A row that visits all salts has partners, so a salt that happens to be empty is no miss.
-        .where(~F.col("deal_left").eqNullSafe(False) | F.isnotnull(right_id))
-        .drop("deal_left", "salt")
-    )
+    (left_id, right_id), deal_left = ids, F.col("deal_left")
+    return salted(left, left_id, deal_left), salted(right, right_id, ~deal_left).drop("deal_left")
 
 
 def _prolific_keys(

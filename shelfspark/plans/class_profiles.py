@@ -1,4 +1,8 @@
-"""Listed books and negatives side by side, to expose imbalance and collection bias."""
+"""Listed books and negatives side by side, to expose imbalance and collection bias.
+
+The exact profiles take labeled rows, or the weighted form of
+:func:`labeling.weighted_labeled_books`.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +24,19 @@ def _class_label() -> Column:
     return F.when(F.col("is_bestseller") == 1, CLASS_LABELS[1]).otherwise(CLASS_LABELS[0])
 
 
+def _weighted(labeled: DataFrame) -> DataFrame:
+    is_weighted = {"copies", "books"} <= set(labeled.columns)
+    return labeled if is_weighted else labeled.selectExpr("*", "1L AS copies", "1L AS books")
+
+
+def _total(weight: str, where: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(where, F.col(weight))))
+
+
 def class_counts(labeled: DataFrame) -> DataFrame:
     """One row: ``positives``, ``negatives`` and the ``negative_ratio`` between them."""
-    positives, negatives = (F.count_if(F.col("is_bestseller") == label) for label in (1, 0))
-    return labeled.agg(
+    positives, negatives = (_total("books", F.col("is_bestseller") == label) for label in (1, 0))
+    return _weighted(labeled).agg(
         positives.alias("positives"),
         negatives.alias("negatives"),
         F.try_divide(negatives, positives).alias("negative_ratio"),
@@ -54,9 +67,9 @@ def coverage_by_class(labeled: DataFrame) -> DataFrame:
         for feature, kind in LABELED_BOOKS.types.items()
         if feature not in ("row_id", "is_bestseller")
     }
-    counts = labeled.groupBy("is_bestseller").agg(
-        F.count("*").alias("total_count"),
-        *(F.count_if(has).alias(feature) for feature, has in populated.items()),
+    counts = _weighted(labeled).groupBy("is_bestseller").agg(
+        F.sum("books").alias("total_count"),
+        *(_total("copies", has).alias(feature) for feature, has in populated.items()),
     )
     both_classes = labeled.sparkSession.range(2, numPartitions=1).toDF("is_bestseller")
     cells = (
@@ -81,9 +94,8 @@ def coverage_pivot(labeled: DataFrame) -> DataFrame:
 
 def numbers_by_class(labeled: DataFrame) -> DataFrame:
     """A tally of pages, editions and years, with the class as ``group_name``."""
-    return statistics.tally(
-        labeled.withColumn("group_name", _class_label()), COMPARED_NUMBERS, ["group_name"]
-    )
+    grouped = _weighted(labeled).withColumn("group_name", _class_label())
+    return statistics.tally(grouped, COMPARED_NUMBERS, ["group_name"], "copies")
 
 
 def distribution_by_class(labeled: DataFrame) -> DataFrame:

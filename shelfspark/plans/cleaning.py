@@ -55,10 +55,19 @@ def first_library_records(library_records: DataFrame) -> DataFrame:
     return best_row_per_key(keyed, ["primary_isbn13"], [lowest("library_record_id")])
 
 
+def keyed_volume_records(volume_records: DataFrame) -> DataFrame:
+    """The records under their repaired ISBN."""
+    return volume_records.withColumn("primary_isbn13", isbn_join_key("primary_isbn13"))
+
+
 def combine(volume_records: DataFrame, first_records: DataFrame) -> DataFrame:
     """Each volume record with the library record of its ISBN, if any."""
-    keyed = volume_records.withColumn("primary_isbn13", isbn_join_key("primary_isbn13"))
-    combined = lookup_join(keyed, first_records, "primary_isbn13")
+    keyed = keyed_volume_records(volume_records)
+    return ids_first(lookup_join(keyed, first_records, "primary_isbn13"))
+
+
+def ids_first(combined: DataFrame) -> DataFrame:
+    """The joined records with both ids in front."""
     ids = ["record_id", "library_record_id"]
     return combined.select(*ids, *(column for column in combined.columns if column not in ids))
 

@@ -1,11 +1,15 @@
 """Listed books and negatives aligned on the columns that both sources can fill."""
 
+from dataclasses import replace
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import first_year
 from shelfspark.functions.isbn import lenient_isbn
 from shelfspark.operators.joins import lookup_join
+from shelfspark.plans.merged_table import MergedTable
 from shelfspark.schemas import LABELED_BOOKS
 
 SHARED_COLUMNS = LABELED_BOOKS.data_columns
@@ -37,6 +41,32 @@ def labeled_books(merged: DataFrame, negatives: DataFrame) -> DataFrame:
     return _label_first(positives.unionByName(negatives, allowMissingColumns=True))
 
 
+def weighted_labeled_books(merged: MergedTable, negatives: DataFrame) -> DataFrame:
+    """What each column of :func:`labeled_books` holds, without a row for each pair of records.
+
+    A row has only some of the columns, and its values occur ``copies`` times. ``books`` is the
+    number of labeled rows that it adds to its class, so that each of those is counted once.
+    """
+    no_pages = F.lit(None).cast("int")
+    volumes = as_positives(merged.volume_side.withColumn("ol_number_of_pages", no_pages))
+    unpaged = replace(merged, volumes=merged.volumes.where(F.isnull("page_count")))
+
+    def shared(rows: DataFrame) -> list[str]:
+        return [name for name in SHARED_COLUMNS if name in rows.columns]
+
+    library = merged.library_side.drop("isbn13_clean")
+    parts = (
+        volumes.selectExpr(*shared(volumes), "copies", "copies AS books"),
+        library.select(*shared(library), "copies"),
+        unpaged.library_side.selectExpr("ol_number_of_pages AS page_count", "copies"),
+        negatives.withColumn("is_bestseller", F.lit(0)).selectExpr(
+            *SHARED_COLUMNS, "1L AS copies", "1L AS books"
+        ),
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.fillna({"is_bestseller": 1, "books": 0})
+
+
 def training_set(
     volume_records: DataFrame, library_records: DataFrame, candidates: DataFrame
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from shelfspark.defaults import AS_OF_YEAR
 from shelfspark.operators.joins import lookup_join, salted_left_join
 from shelfspark.plans import merging
 from shelfspark.session import concurrently
+from shelfspark.storage import stored
 
 ISBN = "isbn13_clean"
 
@@ -39,6 +40,15 @@ class MergedTable:
         volumes = merging.with_volume_features(merging.with_longevity_targets(volume_records))
         return cls(volumes, merging.with_library_features(library_records), as_of_year)
 
+    def stored_for(self, columns: Iterable[str]) -> Self:
+        """The table of just these columns, with what they rest on derived once and written."""
+        wanted = {ISBN, "library_record_id"}.union(*(self._inputs.get(c, {c}) for c in columns))
+        writes = (
+            partial(stored, side.select(sorted(wanted.intersection(side.columns))), "side")
+            for side in (self.volumes, self.library)
+        )
+        return MergedTable(*concurrently(self.volumes.sparkSession, *writes), self.as_of_year)
+
     @cached_property
     def types(self) -> dict[str, str]:
         """The type of each column but the record ids."""

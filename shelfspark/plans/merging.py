@@ -14,6 +14,7 @@ from shelfspark.functions.text import has_value, word_count
 from shelfspark.operators.joins import salted_left_join
 from shelfspark.operators.statistics import median_of
 
+MERGE_KEY = "isbn13_clean"
 RECORD_IDS = ("record_id", "library_record_id")
 
 VOLUME_FEATURES = (
@@ -154,8 +155,24 @@ def merge(volumes: DataFrame, library: DataFrame, as_of_year: int = AS_OF_YEAR)
 
     The library side is not deduplicated: an ISBN saved twice there gives two rows.
     """
-    library = library.withColumnRenamed("primary_isbn13", "primary_isbn13_ol")
-    joined = salted_left_join(volumes, library, "isbn13_clean", RECORD_IDS)
+    joined = salted_left_join(volumes, _as_right_side(library), MERGE_KEY, RECORD_IDS)
+    return finish_merge(joined, as_of_year)
+
+
+def merge_sides(
+    volume_records: DataFrame, library_records: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Saved records with their features, as the two sides that meet on :data:`MERGE_KEY`."""
+    volumes = with_volume_features(with_longevity_targets(volume_records))
+    return volumes, _as_right_side(with_library_features(library_records))
+
+
+def _as_right_side(library: DataFrame) -> DataFrame:
+    return library.withColumnRenamed("primary_isbn13", "primary_isbn13_ol")
+
+
+def finish_merge(joined: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """The analysis table from the left join of the :func:`merge_sides`."""
     others = (column for column in joined.columns if column not in RECORD_IDS)
     return with_agreement(joined.select(*RECORD_IDS, *others), as_of_year)
 
@@ -164,5 +181,4 @@ def merged_features(
     volume_records: DataFrame, library_records: DataFrame, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
     """The analysis table from saved records. Columns that a query does not use are not computed."""
-    volumes = with_volume_features(with_longevity_targets(volume_records))
-    return merge(volumes, with_library_features(library_records), as_of_year)
+    return merge(*merge_sides(volume_records, library_records), as_of_year)

@@ -165,6 +165,7 @@ def correlation_matrix(merged: MergedTable) -> DataFrame:
 
 
 def _correlations(merged: MergedTable, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    merged = merged.stored_for({feature for pair in pairs for feature in pair})
     sides = [with_agreement(side, merged.as_of_year) for side in (merged.volumes, merged.library)]
     across = [pair for pair in pairs if all(set(pair) & set(side.columns) for side in sides)]
     others = [pair for pair in pairs if pair not in across]

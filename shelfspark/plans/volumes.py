@@ -224,6 +224,21 @@ def cache_updates(enriched: DataFrame) -> DataFrame:
     return latest.select(*VOLUME_RECORDS.data_columns, "cache_key")
 
 
+def outcome_counts() -> dict[str, Column]:
+    """The measures of :func:`reconcile` as aggregates, for the match methods that are known."""
+    is_found, has_pages = F.col("source") != NOT_FOUND, F.zeroifnull("page_count") > 0
+    method = F.coalesce("match_method", F.lit(""))
+    conditions = {
+        "found": is_found,
+        NOT_FOUND: ~is_found,
+        "with_pages": is_found & has_pages,
+        "without_pages": is_found & ~has_pages,
+    }
+    for known in (BY_ISBN, BY_TITLE, PAGE_REPAIR, ""):
+        conditions[f"method:{known}"] = is_found & (method == known)
+    return {measure: F.count_if(applies) for measure, applies in conditions.items()}
+
+
 def reconcile(books: DataFrame, enriched: DataFrame) -> DataFrame:
     """``measure, row_count``: books expected, found and not found, by pages and by match method.
 

@@ -83,6 +83,13 @@ def build_merged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_bucketed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis table, joined without a shuffle from records that were stored by ISBN."""
+    store = new_folder(spark, "by-isbn")
+    jobs.store_by_isbn(spark, *_record_tables(data_dir), store, uses=["merge"])
+    return jobs.read_stored_merge(spark, store)
+
+
 def build_labeled_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed books and sampled negatives as one training table."""
     output = new_folder(spark, "labeled-books")

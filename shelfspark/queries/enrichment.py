@@ -4,6 +4,7 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.functions.literals import literal_rows
 from shelfspark.jobs import enrichment as jobs
 from shelfspark.jobs.inputs import load_library
 from shelfspark.jobs.reporting import warn_if_unbalanced
@@ -79,6 +80,16 @@ def enrich_from_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(join(output, "enriched")).drop("record_id")
 
 
+def observe_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts by which the volume enrichment job balances its books, taken while it writes."""
+    output = new_folder(spark, "enrich-from-volumes")
+    entries, catalog = table_path(data_dir, LIST_ENTRIES), table_path(data_dir, CATALOG_VOLUMES)
+    saved = table_path(data_dir, VOLUME_RECORDS)
+    figures = jobs.enrich_from_volumes(spark, entries, catalog, output, saved)
+    rows = [{"measure": measure, "row_count": count} for measure, count in figures.items()]
+    return literal_rows(spark, rows, "measure string, row_count bigint")
+
+
 def enrichment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that someone has to look at: those without a volume or without a page count."""
     books = archive.narrow_books(load(spark, data_dir, LIST_ENTRIES), "publisher", "list_rank")

@@ -2,10 +2,15 @@
 
 import pytest
 
+from shelfspark.jobs.analysis import write_profile_report
 from shelfspark.operators import statistics
+from shelfspark.plans import class_profiles, labeling, merging
+from shelfspark.plans.merged_table import MergedTable
 from shelfspark.queries import analysis
-from shelfspark.schemas import LIBRARY_RECORDS, VOLUME_RECORDS
-from tests.support import save
+from shelfspark.schemas import LABELED_BOOKS, LIBRARY_RECORDS, VOLUME_RECORDS
+from shelfspark.sources.readers import load, read_csv, table_path
+from shelfspark.storage import stored
+from tests.support import assert_same_rows, save
 
 SIDE = 60_000
 PAIRS = SIDE * SIDE
@@ -62,3 +67,25 @@ def test_correlation_across_a_join_is_stable_and_spots_constants(spark):
     assert varying.pair_count == len(joined)
     assert varying.correlation == pytest.approx(joined.large.corr(joined.other), abs=1e-7)
     assert constant.correlation is None
+
+
+def test_the_whole_report_covers_all_pairs(spark, one_isbn, tmp_path):
+    tables = (table_path(one_isbn, layout) for layout in (VOLUME_RECORDS, LIBRARY_RECORDS))
+    negative = {"row_id": 1, "is_bestseller": 0}
+    negatives = save(tmp_path / "negatives.parquet", LABELED_BOOKS, [negative])
+    figures = write_profile_report(spark, *tables, negatives, str(tmp_path / "report"))
+    assert (figures["positives"], figures["negatives"]) == (PAIRS + 1, 1)
+    coverage = read_csv(spark, str(tmp_path / "report" / "coverage_by_class.csv"))
+    pages = coverage.where("feature = 'page_count' AND class_label LIKE 'positive%'").first()
+    assert int(pages.populated_count) == PAIRS
+
+
+def test_weighted_books_give_the_class_profiles_of_listed_ones(spark, roughened):
+    records = [load(spark, roughened, layout) for layout in (VOLUME_RECORDS, LIBRARY_RECORDS)]
+    negatives = load(spark, roughened, LABELED_BOOKS).where("is_bestseller = 0")
+    listed = stored(labeling.labeled_books(merging.merged_features(*records), negatives), "listed")
+    weighted = labeling.weighted_labeled_books(MergedTable.of_records(*records), negatives)
+    weighted = stored(weighted, "weighted")
+    for name in ("class_balance", "coverage_by_class", "distribution_by_class"):
+        profile = getattr(class_profiles, name)
+        assert_same_rows(profile(weighted), profile(listed))

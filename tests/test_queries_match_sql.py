@@ -75,11 +75,16 @@ STATEMENTS = {
     analysis.distribution_by_class: analysis_sql.DISTRIBUTION_BY_CLASS,
     analysis.leakage_tag_audit: analysis_sql.LEAKING_TAGS,
     modeling.author_history_features: modeling_sql.AUTHOR_HISTORIES,
+    enrichment.observe_enrichment: enrichment_sql.ENRICHMENT_RECONCILIATION,
+    analysis.merge_bucketed_records: analysis_sql.MERGED_FEATURES,
     modeling.model_features: modeling_sql.MODEL_FEATURES,
     modeling.cap_rare_categories: modeling_sql.CAPPED_CATEGORIES,
     modeling.subject_vocabulary: modeling_sql.SUBJECT_VOCABULARY,
     modeling.fit_numeric_scaling: modeling_sql.NUMERIC_SCALING,
     modeling.training_design_matrix: modeling_sql.TRAINING_DESIGN_MATRIX,
+    modeling.reuse_preprocessing_stages: modeling_sql.ENCODED_VOLUMES,
+    modeling.description_term_features: modeling_sql.DESCRIPTION_TERMS,
+    modeling.find_label_proxies: modeling_sql.LABEL_PROXIES,
     scoring.validate_submissions: scoring_sql.SUBMISSION_ERRORS,
     scoring.normalize_submissions: scoring_sql.NORMALIZED_SUBMISSIONS,
     scoring.scoring_design_matrix: scoring_sql.SCORING_DESIGN_MATRIX,
