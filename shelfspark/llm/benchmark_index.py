@@ -1,6 +1,5 @@
 """A BM25 index of benchmark items, and the search for them in a batch of texts."""
 
-import re
 import unicodedata
 from array import array
 from collections import defaultdict
@@ -12,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +32,10 @@ PASSAGE_STRIDE = 128
 # The most item words in one index, unless a single item has more: about 100 MB in an executor.
 INDEX_WORDS = 1_000_000
 
-_WORD = re.compile(r"[^\W_]+")
+# In scripts that are written without spaces, each character is a word.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_LETTER = r"\p{L}\p{N}\p{M}"
+_WORD = regex.compile(f"[[{_LETTER}]--[{_UNSPACED}]]+|[{_LETTER}]", regex.V1)
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,8 @@ class LeakCriteria:
     A passage retrieves the entries for which it reaches ``min_score`` of the BM25 score that their
     own text gets. A word of the item is then *copied* if it lies in a run of ``run_words`` that one
     of those passages has too. A leak copies at least ``min_words`` words, and either
-    ``min_overlap`` of the item or ``min_question_overlap`` of its question.
+    ``min_overlap`` of the item or ``min_question_overlap`` of its question. Of an item that is
+    shorter than ``run_words`` or ``min_words``, all words are asked for instead.
     """
 
     min_score: float = 0.5
@@ -125,13 +129,14 @@ class BenchmarkIndex:
     def _verified(
         self, item: int, passages: list[np.ndarray], score: float, criteria: LeakCriteria
     ) -> list[Leak]:
-        seen = {run for passage in passages for run in _runs(passage, criteria.run_words)}
         words = self._item_terms[self._item_bounds[item] : self._item_bounds[item + 1]]
+        run_words = min(criteria.run_words, len(words))
+        seen = {run for passage in passages for run in _runs(passage, run_words)}
         copied = np.zeros(len(words), bool)
-        for start, run in enumerate(_runs(words, criteria.run_words)):
+        for start, run in enumerate(_runs(words, run_words)):
             if run in seen:
-                copied[start : start + criteria.run_words] = True
-        if copied.sum() < criteria.min_words:
+                copied[start : start + run_words] = True
+        if copied.sum() < min(criteria.min_words, len(words)):
             return []
         parts = copied, *np.split(copied, [self._question_words[item]])
         whole, question, answer = (part.sum() / max(len(part), 1) for part in parts)
@@ -200,9 +205,9 @@ def _items(benchmark: DataFrame, index_words: int) -> DataFrame:
 
 def _postings(items: DataFrame) -> DataFrame:
     """Per entry and term, the term's share of the entry's BM25 score for its own text."""
-    # A question that is too small a part of its item to retrieve it gets entries of its own.
+    # The answer may hold most of an item's weight, so the question gets entries of its own.
     stretches = """
-        if(question_words > 0 AND 3 * question_words < 2 * n_words,
+        if(question_words > 0 AND question_words < n_words,
            array(words, slice(words, 1, question_words)), array(words))"""
     pieces = f"int(ceil(size(stretch) / {ENTRY_WORDS}))"
     cut = f"""

@@ -29,7 +29,8 @@ def find_leaks(
 ) -> DataFrame:
     """Report ``doc_id, item_id, score, overlap, question_overlap, answer_overlap`` for each leak.
 
-    A clean document has no row, and a repeated row gives its leaks again.
+    A clean document has no row, and a repeated row gives its leaks again. A text of any length is
+    searched whole, other columns are ignored, and an empty table or benchmark gives no rows.
     """
     none = F.array().cast(_leaks_type(benchmark))
     report = docs.limit(0).select("doc_id", F.inline(none))

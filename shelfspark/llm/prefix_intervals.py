@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfspark.llm.range_minimum import RangeMinimum
-from shelfspark.llm.workers import slices
+from shelfspark.llm.workers import ranges, slices
 
 DIGEST_BYTES = 16
 
@@ -74,7 +74,7 @@ class _Paths:
     def lcps(self) -> np.ndarray:
         """How many turns each path but the last shares with the next."""
         lcps = np.minimum(self.lengths[:-1], self.lengths[1:])
-        pair, turn = _runs(np.zeros_like(lcps), lcps)
+        pair, turn = ranges(np.zeros_like(lcps), lcps)
         own, next_ones = (self.turns[self.starts[path] + turn] for path in (pair, pair + 1))
         differs = (own != next_ones).any(axis=1)
         np.minimum.at(lcps, pair[differs], turn[differs])
@@ -117,7 +117,8 @@ def _pieces_of_block(block: pa.RecordBatch, borders: Borders) -> pa.RecordBatch:
         return crossing.take(pa.array(name, mask=~(goes_left | goes_right) | (depth < 0)))
 
     # A path's candidates are the prefixes that the path before it in the block does not have.
-    path, depth = _runs(np.r_[0, with_previous[1:] + 1], paths.lengths + 1)
+    shallowest = np.r_[0, with_previous[1:] + 1]
+    path, depth = ranges(shallowest, paths.lengths + 1 - shallowest)
     first, last = extents(path, depth)
     parent_first, parent_last = extents(path, depth - 1)
     opens = with_previous[first] < depth
@@ -166,10 +167,3 @@ def _pieces_of_block(block: pa.RecordBatch, borders: Borders) -> pa.RecordBatch:
             "saved_tokens": saved,
         }
     )
-
-
-def _runs(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each ``i`` with every number from ``starts[i]`` up to ``stops[i]``."""
-    counts = stops - starts
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) - (np.cumsum(counts) - stops)[owner]

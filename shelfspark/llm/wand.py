@@ -5,19 +5,42 @@ blocks that cover the same entries in every term's list (Dimopoulos et al., WSDM
 whose terms' maxima add up to less than the threshold is skipped unread. Within any other, each term
 has a cursor; the pivot is the first entry at which the maxima of the cursors so far reach the
 threshold, and only pivots are scored. All queries of a batch take these steps together.
+
+Stop words are in nearly every block, so even adding up their maxima would cost as much as the index
+is large. An entry's commonest terms are therefore bounded together, per block, and only the lists
+of its other, *essential* terms are read. Common terms are looked up in the few blocks that remain.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from shelfspark.llm.workers import slices
+from shelfspark.llm.workers import ranges, slices
 
 BLOCK_ENTRIES = 8
 
 # Queries are searched in groups with about this many cursors, which bounds memory.
 _CURSORS_PER_SEARCH = 1 << 17
 
+# The share of the threshold that an entry's inessential terms may add up to. It changes no result.
+_INESSENTIAL_SHARE = 0.5
+
+# Bounds are raised by this much, so that no rounding takes them below a score.
+_ROUNDING = 1e-9
+
+
+class _Essentials(NamedTuple):
+    """Term ``t`` has the ``blocks`` and ``maxima`` from ``first[t]`` on.
+
+    ``slack`` is the most that inessential terms add to any entry of a block.
+    """
+
+    first: np.ndarray
+    blocks: np.ndarray
+    maxima: np.ndarray
+    slack: np.ndarray
+
 
 class BlockMaxIndex:
     """The postings of terms and entries that are numbered from 0, each with a positive weight."""
@@ -27,8 +50,7 @@ class BlockMaxIndex:
         self._block_count = int(block.max()) + 1
         # A run is what one term's list has in one block.
         runs, run = np.unique(terms * np.int64(self._block_count) + block, return_inverse=True)
-        run_term, self._run_block = np.divmod(runs, self._block_count)
-        self._first_run = np.searchsorted(run_term, np.arange(terms.max() + 2))
+        self._runs, self._essentials = runs, {}
         self._weights = np.zeros((len(runs), BLOCK_ENTRIES), np.float32)
         self._weights[run, offset] = weights
         self._run_max = self._weights.max(axis=1).astype(np.float64)
@@ -49,24 +71,59 @@ class BlockMaxIndex:
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
         opens = np.diff(queries, prepend=-1) > 0
         bounds, rank = np.append(np.flatnonzero(opens), len(pairs)), np.cumsum(opens) - 1
-        cursors = np.bincount(rank, np.diff(self._first_run)[terms]).astype(np.int64)
+        if threshold not in self._essentials:
+            self._essentials[threshold] = self._find_essentials(_INESSENTIAL_SHARE * threshold)
+        first, blocks, maxima, slack = self._essentials[threshold]
+        lengths = first[terms + 1] - first[terms]
+        cursors = np.bincount(rank, lengths).astype(np.int64)
+        live = [np.empty(0, np.int64)]
         for group in slices(cursors + self._block_count, _CURSORS_PER_SEARCH):
             own = slice(bounds[group.start], bounds[group.stop])
-            for query, entry, score in self._walk(rank[own] - group.start, terms[own], threshold):
-                named = queries[bounds[group.start + query]]
+            pair, run = ranges(first[terms[own]], lengths[own])
+            visit = ((rank[own] - group.start) * self._block_count)[pair] + blocks[run]
+            reach = np.bincount(visit, maxima[run], (group.stop - group.start) * self._block_count)
+            promising = reach.reshape(-1, self._block_count) >= threshold - _ROUNDING - slack
+            live.append(group.start * self._block_count + np.flatnonzero(promising))
+
+        query, block = np.divmod(np.concatenate(live), self._block_count)
+        sizes = np.diff(bounds)[query]
+        for group in slices(sizes, _CURSORS_PER_SEARCH):
+            visit, pair = ranges(bounds[query[group]], sizes[group])
+            wanted = terms[pair] * self._block_count + block[group][visit]
+            run = np.searchsorted(self._runs, wanted) % len(self._runs)
+            there, visits = self._runs[run] == wanted, np.arange(group.start, group.stop)
+            for found, offset, score in self._walk(visits, visit[there], run[there], threshold):
+                named, entry = queries[bounds[query[found]]], block[found] * BLOCK_ENTRIES + offset
                 yield from zip(named.tolist(), entry.tolist(), score.tolist())
 
+    def _find_essentials(self, allowance: float) -> _Essentials:
+        """Set aside each entry's commonest terms, as long as their weights fit the allowance."""
+        run, offset = self._weights.nonzero()
+        run_term, run_block = np.divmod(self._runs, self._block_count)
+        frequency = np.bincount(run_term[run])
+        order = np.lexsort((-frequency[run_term[run]], run_block[run] * BLOCK_ENTRIES + offset))
+        run, offset = run[order], offset[order]
+        entry, weight = run_block[run] * BLOCK_ENTRIES + offset, self._weights[run, offset]
+        running = np.cumsum(weight, dtype=np.float64)
+        is_essential = running - (running - weight)[np.searchsorted(entry, entry)] > allowance
+
+        aside = np.bincount(entry, weight * ~is_essential, self._block_count * BLOCK_ENTRIES)
+        maxima = np.zeros(len(self._runs), np.float32)
+        np.maximum.at(maxima, run[is_essential], weight[is_essential])
+        kept = np.flatnonzero(maxima)
+        return _Essentials(
+            np.searchsorted(run_term[kept], np.arange(len(frequency) + 1)),
+            run_block[kept],
+            maxima[kept].astype(np.float64),
+            aside.reshape(-1, BLOCK_ENTRIES).max(axis=1),
+        )
+
     def _walk(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
+        self, visits: np.ndarray, visit: np.ndarray, run: np.ndarray, threshold: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """A visit is one query in one block. Each cursor belongs to a visit and reads a run."""
-        first = self._first_run[terms]
-        counts = self._first_run[terms + 1] - first
-        run = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        visit = np.repeat(queries * self._block_count, counts) + self._run_block[run]
-        live = np.bincount(visit, self._run_max[run]) >= threshold
-        visits, pivot = np.arange(len(live)), np.full(len(live), -1)
-        visits, pivot, visit, run = _keep(live, visits, pivot, visit, run)
+        live = np.bincount(visit, self._run_max[run], len(visits)) >= threshold
+        visits, pivot, visit, run = _keep(live, visits, np.full(len(live), -1), visit, run)
         while len(visits):
             at, width = self._seek[run, pivot[visit] + 1], BLOCK_ENTRIES + 1
             maxima = np.bincount(visit * width + at, self._run_max[run], len(visits) * width)
@@ -75,8 +132,7 @@ class BlockMaxIndex:
             visits, pivot, visit, run = _keep(pivot < BLOCK_ENTRIES, visits, pivot, visit, run)
             scores = np.bincount(visit, self._weights[run, pivot[visit]], len(visits))
             found = np.flatnonzero(scores >= threshold)
-            query, block = np.divmod(visits[found], self._block_count)
-            yield query, block * BLOCK_ENTRIES + pivot[found], scores[found]
+            yield visits[found], pivot[found], scores[found]
 
 
 def _keep(

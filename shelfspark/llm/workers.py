@@ -48,6 +48,12 @@ def slices(sizes: np.ndarray, target: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each ``i`` with every one of ``lengths[i]`` numbers from ``starts[i]`` on."""
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    return owner, (starts - np.cumsum(lengths) + lengths)[owner] + np.arange(len(owner))
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors once, and keep Arrow batches small unless configured."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

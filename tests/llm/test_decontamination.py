@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -50,17 +51,19 @@ def test_wand_retrieves_exactly_what_scoring_everything_does(seed, entries, thre
 
 def test_scores_are_shares_of_bm25(spark):
     items = [text.split() for text in list(ITEMS.values())[:3]]
-    counts, mean = Counter(items[1]), sum(map(len, items)) / 3
+    entries = items + [item[: len(item) * 3 // 4] for item in items]
+    counts, mean = Counter(items[1]), sum(map(len, entries)) / 6
 
     def weight(word: str) -> float:
-        holders = sum(word in item for item in items)
-        rarity = math.log(1 + (3 - holders + 0.5) / (holders + 0.5))
+        holders = sum(word in entry for entry in entries)
+        rarity = math.log(1 + (6 - holders + 0.5) / (holders + 0.5))
         return rarity * counts[word] * 2.2 / (counts[word] + 1.2 * (0.25 + 0.75 * 40 / mean))
 
     [index] = build_indexes(benchmark(spark, list(ITEMS.items())[:3]))
-    [[leak]] = index.leaks([" ".join(items[1][:33])], LeakCriteria())
-    expected = sum(map(weight, set(items[1][:33]))) / sum(map(weight, counts))
-    assert leak == pytest.approx((1, expected, 33 / 40, 1.0, 0.3))
+    [start], [end] = index.leaks([" ".join(items[1][:33]), " ".join(items[1][7:])], LeakCriteria())
+    expected = sum(map(weight, set(items[1][7:]))) / sum(map(weight, counts))
+    assert start == pytest.approx((1, 1.0, 33 / 40, 1.0, 0.3))
+    assert end == pytest.approx((1, expected, 33 / 40, 23 / 30, 1.0))
 
 
 def test_an_item_is_found_wherever_it_lies_but_not_across_documents(spark):
@@ -110,7 +113,58 @@ def test_a_question_leaks_even_without_its_long_answer(spark):
         spark, [(1, f"{made_up_text(1)} {ITEMS[0]}"), (2, ITEMS[1]), (3, "Is it so? Yes")]
     )
     leaks = decontamination.find_leaks(docs, items).drop("score", "overlap")
-    assert tuples(leaks) == [(1, "long", 1.0, 0.0), (2, "open", 1.0, 0.0)]
+    assert tuples(leaks) == [(1, "long", 1.0, 0.0), (2, "open", 1.0, 0.0), (3, "tiny", 1.0, 1.0)]
+
+
+def plain_leak(text: list[str], question: list[str], answer: list[str]) -> bool:
+    """Whether a text copies enough of an item, with no retrieval before."""
+    item = question + answer
+    run = min(4, len(item))
+    runs = {tuple(text[at : at + run]) for at in range(len(text))}
+    starts = [at for at in range(len(item) - run + 1) if tuple(item[at : at + run]) in runs]
+    copied = {at + step for at in starts for step in range(run)}
+    of_question = sum(at < len(question) for at in copied) / len(question)
+    return len(copied) >= min(6, len(item)) and (len(copied) >= len(item) / 2 or of_question >= 0.8)
+
+
+def test_leaks_are_those_of_checking_every_document_against_every_item(spark):
+    random, stem = Random(1), "which of the following is the best description of the"
+    items = [
+        (f"{stem} w{n % 15} v{n // 15}", " ".join(f"a{n}x{at}" for at in range(1 + n % 30)))
+        for n in range(120)
+    ]
+    items += [
+        ("Who wrote Hamlet?", "William Shakespeare"),
+        ("Largest moon?", "Ganymede"),
+        ("Onomatopoeia", ""),
+        ("中国最长的河流是哪一条？它流经几个省？", "长江，十一个。"),
+        *((made_up_text(n, 30), made_up_text(500 + n, 10)) for n in range(200, 210)),
+    ]
+    texts = []
+    for number, (question, answer) in list(enumerate(items))[90:]:
+        words = f"{question} {answer}".split()
+        parts = (" ".join(words), question, " ".join(words[len(words) // 4 :]), words[0][:3])
+        before, after = made_up_text(number, random.randrange(1, 200)), made_up_text(1, 9)
+        texts += [f"{before} 据说{part}等等 {after}" for part in parts]
+    split_items = [tuple(map(words_of, item)) for item in items]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(map(words_of, texts))
+        for item_id, item in enumerate(split_items)
+        if plain_leak(text, *item)
+    ]
+    rows = ({"item_id": n, "question": q, "answer": a} for n, (q, a) in enumerate(items))
+    table = frame(spark, "item_id int, question string, answer string", rows)
+    docs = documents(spark, list(enumerate(texts)))
+
+    def found(criteria: LeakCriteria) -> list[tuple]:
+        return tuples(decontamination.find_leaks(docs, table, criteria).select("doc_id", "item_id"))
+
+    # The stem is most of many questions, but carries so little weight that it retrieves none.
+    assert found(LeakCriteria(min_score=1e-6)) == in_order(expected)
+    own = {(doc_id, item_id) for doc_id, item_id in expected if item_id == 90 + doc_id // 4}
+    assert own <= set(found(LeakCriteria())) <= set(expected)
+    assert all((4 * number, 90 + number) in own for number in range(len(items) - 90))
 
 
 def test_query_finds_what_searching_for_each_item_finds(spark, small):
