@@ -18,18 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.trie_walk import BITS, Tries
 from shelfspark.llm.workers import prepare_workers
 from shelfspark.operators.joins import lookup_join
 from shelfspark.storage import checkpointed
 
-BITS = 64
-
-# A subtree with more leaves than this is split. It bounds a task's memory and changes no result.
-SUBTREE_LEAVES = 1024
+# A subtree with more leaves than this is split. It bounds a task's work and changes no result.
+SUBTREE_LEAVES = 1 << 15
 
 # A subtree holds the fingerprints whose bits under ``mask`` equal ``prefix``.
 _SUBTREE = ["mask", "prefix"]
-_LEAVES_PER_WALK = 2048
+_LEAVES_PER_WALK = 8192
 
 
 def link_fingerprints(
@@ -91,8 +90,8 @@ def _join_subtrees(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[p
         # Two crowded subtrees can be split into the same smaller one.
         rows = rows[_differs_from_previous(rows)]
         leaves = rows[:, 2].copy()
-        pairs = close_pairs(leaves.view(np.uint64), _differs_from_previous(rows[:, :2]), budget)
-        roots = leaves[_lowest_connected(len(leaves), *pairs)]
+        tries = Tries(leaves.view(np.uint64), _differs_from_previous(rows[:, :2]))
+        roots = leaves[tries.lowest_linked(budget)]
         linked = roots != leaves
         yield pa.record_batch({"a": roots[linked], "b": leaves[linked]})
 
@@ -113,72 +112,3 @@ def _whole_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def _differs_from_previous(rows: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])
-
-
-def close_pairs(
-    leaves: np.ndarray, opens_trie: np.ndarray, budget: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Self-join several tries at once: the places of the leaves that are within the budget.
-
-    Each trie is a sorted run of distinct ``leaves``, whose first is marked in ``opens_trie``. A
-    node is then a run of leaves with a common prefix, and is named by its number in its level.
-    """
-    opens_node = opens_trie.copy()
-    first_leaf = np.flatnonzero(opens_node)
-    left = right = np.empty(0, np.int32)
-    spent = np.empty(0, np.uint8)
-    found = []
-    for bit in reversed(range(BITS)):
-        turn = (leaves >> bit & 1).astype(np.uint8)
-        opens_node[1:] |= turn[1:] != turn[:-1]
-        parents, first_leaf = first_leaf, np.flatnonzero(opens_node)
-        first_child = np.searchsorted(first_leaf, parents).astype(np.int32)
-        forks = np.diff(first_child, append=len(first_leaf)) == 2
-
-        left, right, spent = _descend(left, right, spent, first_child, forks)
-        right, left, spent = _descend(right, left, spent, first_child, forks)
-        # Every node is paired with itself at no cost, so a fork pairs its two children.
-        siblings = first_child[forks]
-        left, right = np.concatenate([left, siblings]), np.concatenate([right, siblings + 1])
-        spent = np.concatenate([spent, np.zeros(len(siblings), np.uint8)])
-        node_turn = turn[first_leaf]
-        spent += node_turn[left] ^ node_turn[right]
-        alive = spent <= budget
-
-        # Below two nodes of one leaf each nothing forks, so their paths are finished in one step.
-        lone = np.diff(first_leaf, append=len(leaves)) == 1
-        finished = alive & lone[left] & lone[right]
-        a, b = first_leaf[left[finished]], first_leaf[right[finished]]
-        found.append(np.stack([a, b])[:, np.bitwise_count(leaves[a] ^ leaves[b]) <= budget])
-        if lone.all():
-            break
-        alive &= ~finished
-        left, right, spent = left[alive], right[alive], spent[alive]
-    return tuple(np.concatenate(found, axis=1))
-
-
-def _descend(
-    moving: np.ndarray,
-    staying: np.ndarray,
-    spent: np.ndarray,
-    first_child: np.ndarray,
-    forks: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replace one node of every pair by each of its children."""
-    child, twice = first_child[moving], np.flatnonzero(forks[moving])
-    return (
-        np.concatenate([child, child[twice] + 1]),
-        np.concatenate([staying, staying[twice]]),
-        np.concatenate([spent, spent[twice]]),
-    )
-
-
-def _lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the lowest one that the edges ``a, b`` connect it to."""
-    root = np.arange(size)
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, above := root[root]):
-            root = above
-    return root

@@ -17,7 +17,7 @@ from shelfspark.llm.hamming_trie import BITS, SUBTREE_LEAVES, link_fingerprints
 from shelfspark.llm.workers import map_texts
 from shelfspark.operators.components import connected_components
 from shelfspark.operators.joins import lookup_join
-from shelfspark.storage import checkpointed
+from shelfspark.storage import checkpointed, stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -47,7 +47,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that links lead to; null if all those ids are null. Null
-    and empty texts have the fingerprint zero and are linked like any other.
+    and empty texts have the fingerprint zero and are linked like any other. A text of any length
+    counts whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = _fingerprints(docs, shingle_words)
     leaders = _group_leaders(prints, max_distance, subtree_leaves)
@@ -66,18 +67,25 @@ def drop_near_duplicates(
 
     The smallest id wins and a null id loses. Rows that share the winning id are decided by their
     text's hash and then by their other columns, so the choice never depends on row order.
+    Texts are shuffled only if the list of rows to drop is too large for Spark to broadcast.
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    leaders = _group_leaders(_fingerprints(docs, shingle_words), max_distance, subtree_leaves)
-    winners = leaders.where("first = leader").select(F.col("leader").alias(key))
-    # Spark cuts repeated rows to one per task before this shuffle, and the join reuses it.
-    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(other_columns(docs)))
-    once = docs.withColumn(key, document_key()).withColumn(place, among_repeats)
-    return (
-        once.where(F.col(place) == 1)
-        .join(winners, once[key] == winners[key], "left_semi")
-        .drop(key, place)
-    )
+    prints = _fingerprints(docs, shingle_words)
+    leaders = _group_leaders(prints, max_distance, subtree_leaves)
+    per_key = lookup_join(prints.groupBy("key", "fingerprint").count(), leaders, "fingerprint")
+    outcomes = per_key.selectExpr("key", "key = leader AS wins", "count")
+    unusual = stored(outcomes.where("count > 1 OR NOT wins"), "copies")
+
+    def among(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(keys.select(F.col("key").alias(key)), document_key() == F.col(key), how)
+
+    kept, repeated_winners = among(unusual, "left_anti"), unusual.where("wins")
+    if repeated_winners.isEmpty():
+        return kept
+    # Spark cuts repeated rows to one per task before this shuffle.
+    rank = F.row_number().over(Window.partitionBy(document_key()).orderBy(other_columns(docs)))
+    ranked = among(repeated_winners, "left_semi").withColumn(place, rank)
+    return kept.union(ranked.where(F.col(place) == 1).drop(place))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

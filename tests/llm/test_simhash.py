@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from shelfspark.llm import hamming_trie, queries, simhash
+from shelfspark.llm import hamming_trie, queries, simhash, trie_walk
 from tests.llm.support import (
     ODD_ROWS,
     assert_clashing_columns_intact,
@@ -21,7 +23,7 @@ from tests.llm.support import (
     tuples,
     with_clashing_columns,
 )
-from tests.support import assert_scalable_plan
+from tests.support import assert_scalable_plan, physical_plan, save
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -63,9 +65,12 @@ def test_fingerprint_follows_its_definition(text):
 def test_trie_join_finds_each_close_pair_once_and_only_within_a_trie(seed, budget, loose_bits):
     leaves = clustered(seed, 4, 150, loose_bits)
     trie = np.arange(len(leaves)) // 100
-    found = hamming_trie.close_pairs(leaves, np.diff(trie, prepend=-1) > 0, budget)
-    expected = np.argwhere(np.triu(within(leaves, budget) & (trie[:, None] == trie), 1))
-    assert sorted(np.sort(np.column_stack(found)).tolist()) == expected.tolist()
+    tries = trie_walk.Tries(leaves, np.diff(trie, prepend=-1) > 0)
+    close = within(leaves, budget) & (trie[:, None] == trie)
+    with patch.object(trie_walk, "PAIRS_PER_STEP", 50):
+        found = np.concatenate(list(tries.close_pairs(budget)), axis=1)
+        assert np.array_equal(tries.lowest_linked(budget), lowest_reachable(close))
+    assert sorted(np.sort(found.T).tolist()) == np.argwhere(np.triu(close, 1)).tolist()
 
 
 def test_splitting_crowded_subtrees_loses_no_link_and_lists_no_square(spark):
@@ -82,6 +87,33 @@ def test_splitting_crowded_subtrees_loses_no_link_and_lists_no_square(spark):
     assert len(edges) < within(prints, 4).sum() / 8
 
 
+def test_sixty_thousand_near_copies_are_shuffled_once_per_trie(spark, tmp_path):
+    random, original, rows = Random(1), made_up_text(3, 300).split(), []
+    for doc_id in range(60_000):
+        words = original.copy()
+        for at in random.sample(range(300), 3):
+            words[at] = str(doc_id)
+        rows.append({"doc_id": doc_id, "text": " ".join(words)})
+    docs = spark.read.parquet(save(tmp_path / "docs.parquet", "doc_id bigint, text string", rows))
+    groups = simhash.near_duplicate_groups(docs.repartition(4))
+    distinct = groups.select("fingerprint", "component_id").distinct().toArrow()
+    prints, components = (column.to_numpy() for column in distinct.columns)
+    table = spark.createDataFrame(distinct)
+    dealt = hamming_trie._deal_into_subtrees(table, 4, hamming_trie.SUBTREE_LEAVES)
+    assert dealt.count() == 5 * len(prints) > 50_000
+
+    unvisited, seen = np.arange(len(prints)), []
+    while len(unvisited):
+        reached, unvisited = [unvisited[0]], unvisited[1:]
+        for member in reached:
+            near = np.bitwise_count((prints[unvisited] ^ prints[member]).view(np.uint64)) <= 4
+            reached += unvisited[near].tolist()
+            unvisited = unvisited[~near]
+        [component] = set(components[reached])
+        seen.append(component)
+    assert len(set(seen)) == len(seen)
+
+
 def test_query_matches_brute_force(spark, small):
     texts = dict(sorted(stored_texts(small).items()))
     ids, prints = list(texts), [plain_fingerprint(text) for text in texts.values()]
@@ -108,6 +140,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_clashing_columns_intact(kept)
 
 
+def test_without_repeated_rows_no_text_goes_through_a_window(spark):
+    docs = documents(spark, [(number, made_up_text(number % 3)) for number in range(6)])
+    kept = simhash.drop_near_duplicates(docs)
+    assert "Window" not in physical_plan(kept)
+    assert tuples(kept.select("doc_id")) == [(0,), (1,), (2,)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
