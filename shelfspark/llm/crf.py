@@ -20,18 +20,31 @@ FEATURES_PER_SHAPE = 4
 # The neighbors whose features bear on a token's label.
 WINDOW = (-2, -1, 0, 1, 2)
 
+# Sums of single-precision scores that are this close differ only by rounding.
+_ROUNDING = 1e-3
+
 
 class Sequences:
     """Sequences of shapes, laid out step by step with the longest sequence first in each step.
 
-    The sequences that go on are then always the first ones of a step, so no padding is needed.
+    The sequences that go on are then always the first ones of a step, so no padding is needed. For
+    decoding, a long sequence can be laid out as several blocks, which take their steps together.
     """
 
-    def __init__(self, shapes: np.ndarray, opens_sequence: np.ndarray):
-        starts = np.flatnonzero(opens_sequence)
+    def __init__(
+        self, shapes: np.ndarray, opens_sequence: np.ndarray, block_tokens: int | None = None
+    ):
+        #: Whether a sequence begins at each token, and after the last.
+        self.opens = np.append(opens_sequence, True)
+        tokens = np.arange(len(shapes))
+        step = tokens - np.maximum.accumulate(tokens * opens_sequence)
+        if block_tokens:
+            step %= block_tokens
+        starts = np.flatnonzero(step == 0)
+        #: The tokens at which a block begins in the middle of a sequence.
+        self.seams = starts[~opens_sequence[starts]]
         lengths = np.diff(starts, append=len(shapes))
         rank = np.argsort(np.argsort(-lengths, kind="stable"))
-        step = np.arange(len(shapes)) - np.repeat(starts, lengths)
         bounds = np.concatenate([[0], np.cumsum(np.bincount(step))])
         #: Where each token lies in the layout.
         self.place = bounds[step] + np.repeat(rank, lengths)
@@ -92,19 +105,52 @@ class ChainCrf:
 
         return model(_minimize(objective, math.prod(shape) + label_count**2, iterations))
 
-    def decode(self, sequences: Sequences) -> np.ndarray:
-        """The label of each token on the best path through its sequence, by Viterbi."""
-        best = self.scores(sequences)
+    def decode(self, sequences: Sequences, scores: np.ndarray | None = None) -> np.ndarray:
+        """The label of each token on the best path through its sequence, by Viterbi.
+
+        Blocks are first decoded as if each were a sequence. Then each pass is carried across the
+        seams until it agrees with what is there, which takes a few steps, as a chain soon forgets
+        its start (Maleki et al., PPoPP 2014). The result is that of one pass over the whole.
+        """
+        scores = self.scores(sequences) if scores is None else scores
+        best, place, opens = scores.copy(), sequences.place, sequences.opens
+
+        def reaching(before: slice | np.ndarray) -> np.ndarray:
+            return (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
+
+        def leading_to(following: np.ndarray, before: slice | np.ndarray) -> np.ndarray:
+            return (best[:, before] + self.transitions.take(following, axis=1)).argmax(axis=0)
+
         for before, now in sequences.links:
-            best[:, now] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
+            best[:, now] += reaching(before)
+        token = sequences.seams
+        while len(token):
+            mended = scores[:, place[token]] + reaching(place[token - 1])
+            # Only the differences between a token's labels matter.
+            differs = np.ptp(mended - best[:, place[token]], axis=0) > _ROUNDING
+            best[:, place[token]] = mended - mended.max(axis=0)
+            token = token[differs & ~opens[token + 1]] + 1
+
         labels = np.empty(best.shape[1], np.intp)
-        undecided = slice(0, len(labels))
+        last = place[np.r_[sequences.seams - 1, np.flatnonzero(opens[1:])]]
+        labels[last] = best[:, last].argmax(axis=0)
         for before, now in reversed(sequences.links):
-            labels[now] = best[:, now].argmax(axis=0)
-            best[:, before] += self.transitions.take(labels[now], axis=1)
-            undecided = slice(0, now.start)
-        labels[undecided] = best[:, undecided].argmax(axis=0)
-        return labels[sequences.place]
+            labels[before] = leading_to(labels[now], before)
+        labels, token = labels[place], sequences.seams - 1
+        while len(token):
+            mended = leading_to(labels[token + 1], place[token])
+            differs, labels[token] = mended != labels[token], mended
+            token = token[differs & ~opens[token]] - 1
+        return labels
+
+    def confidence(self, scores: np.ndarray, labels: np.ndarray) -> float:
+        """The probability of these labels for a short stretch of tokens with these scores."""
+        chosen = scores[labels, np.arange(len(labels))].sum()
+        chosen += self.transitions[labels[:-1], labels[1:]].sum()
+        forward = scores[:, 0]
+        for own in scores.T[1:]:
+            forward = np.logaddexp.reduce(forward[:, None] + self.transitions) + own
+        return float(np.exp(chosen - np.logaddexp.reduce(forward)))
 
     def scores(self, sequences: Sequences) -> np.ndarray:
         """Per label and place, the sum of the weights of the features in its window."""

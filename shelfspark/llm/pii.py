@@ -43,7 +43,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     A span has ``kind, start, end`` in code points, and ``by_pattern``. Every span of the patterns
     is there, and each of the tagger's that does not lie within one of those. They are ordered by
-    kind, with the patterns' kinds first, and then by start. Null and empty texts have none.
+    kind, with the patterns' kinds first, and then by start. Null and empty texts have none. A text
+    or line of any length is read whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     kinds = list(dict.fromkeys([*PATTERN_KINDS, *tagger.kinds]))
 

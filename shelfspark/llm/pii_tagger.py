@@ -31,7 +31,16 @@ CUE_WORDS = {
     "harmless": "order invoice isbn version build commit checksum serial tracking ticket",
 }
 
+# A span is kept if its labels, with those of the tokens around it, have at least this probability.
+MIN_CONFIDENCE = 0.6
+_CONTEXT_TOKENS = 2
+
+# A longer line is decoded in blocks of so many tokens. It changes no result.
+BLOCK_TOKENS = 128
+
 _CUE_OF = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
+_CUE_OF |= {f"{number}0": "round" for number in range(1, 1000)}
+_CUE_OF |= {str(year): "year" for year in range(1400, 2100)}
 _TOKEN = re.compile(f"[^{WHITE_SPACE}=]+|[=\n]")
 _AROUND_A_VALUE = "\"'`“”‘’«».,;:!?[]{}<>#*$%&|"
 _REPEATS = re.compile(r"(.)\1+", re.DOTALL)
@@ -93,7 +102,7 @@ class _Tokens(NamedTuple):
     end: np.ndarray
 
 
-def _tokenize(texts: Sequence[str]) -> _Tokens:
+def _tokenize(texts: Sequence[str], block_tokens: int | None = None) -> _Tokens:
     records, bounds = _transcribe(texts)
     shapes, text = records["shape"], np.repeat(np.arange(len(texts)), np.diff(bounds))
     reached = np.concatenate([[0], np.cumsum(records["advance"], dtype=np.int64)])
@@ -101,9 +110,8 @@ def _tokenize(texts: Sequence[str]) -> _Tokens:
     opens_line = np.concatenate([[True], shapes == _LINE_BREAK])
     opens_line[bounds] = True
     opens_line = opens_line[:-1]
-    return _Tokens(
-        Sequences(shapes, opens_line), opens_line, text, reached[:-1] - origin, reached[1:] - origin
-    )
+    sequences = Sequences(shapes, opens_line, block_tokens)
+    return _Tokens(sequences, opens_line, text, reached[:-1] - origin, reached[1:] - origin)
 
 
 @dataclass(frozen=True)
@@ -130,14 +138,22 @@ class Tagger:
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text in order, without the punctuation around them."""
-        tokens = _tokenize(texts)
-        labels = self.crf.decode(tokens.sequences)
+        tokens = _tokenize(texts, BLOCK_TOKENS)
+        scores = self.crf.scores(tokens.sequences)
+        labels = self.crf.decode(tokens.sequences, scores)
         kind = (labels - 1) // 2
         continues = (labels % 2 == 0) & (kind == np.roll(kind, 1)) & ~tokens.opens_line
         firsts = np.flatnonzero((labels > 0) & ~continues)
         lasts = np.flatnonzero((labels > 0) & ~np.roll(continues, -1))
         found = [[] for _ in texts]
-        for first, last in zip(firsts, lasts):
+        line_starts = np.flatnonzero(tokens.sequences.opens)
+        next_line = np.searchsorted(line_starts, firsts, "right")
+        lows = np.maximum(firsts - _CONTEXT_TOKENS, line_starts[next_line - 1])
+        highs = np.minimum(lasts + 1 + _CONTEXT_TOKENS, line_starts[next_line])
+        for first, last, around in zip(firsts, lasts, map(slice, lows, highs)):
+            nearby = scores[:, tokens.sequences.place[around]]
+            if self.crf.confidence(nearby, labels[around]) < MIN_CONFIDENCE:
+                continue
             number, end = tokens.text[first], int(tokens.end[last])
             value = texts[number][tokens.start[first] : end].lstrip(WHITE_SPACE + _AROUND_A_VALUE)
             start, length = end - len(value), len(value.rstrip(WHITE_SPACE + _AROUND_A_VALUE))

@@ -9,8 +9,8 @@ from shelfspark.llm.starter import prose
 SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
 # Per kind, pairs of the words that may lead up to a value and of its forms. In a form, 9 is any
-# digit, N a number below 256, H a hex digit, X a capital, Z a letter or digit, w a word and W a
-# capitalized one. The kind None is harmless.
+# digit, N a number below 256, H a hex digit, X a capital, Z a letter or digit, w a word, W a
+# capitalized one, Y a year and R a round number. The kind None is harmless.
 FORMS = {
     "email": [("||mail|contact:", "w@w.w|w.w@w.w|w.99@w9.w.w|w99@w.w.w|W.W@w-w.w|w_w+w@w.w")],
     "ip": [("||host|from", "N.N.N.N|N.N.N.N|N.N.N.N|HHHH:HHH:HHHH::HHH:HHHH")],
@@ -49,6 +49,16 @@ FORMS = {
         ),
         ("commit|checksum", f"{'H' * 8}|{'H' * 40}"),
         ("the key|a secret|password|name|call|dear|card|street|account|token", "w|of|is w|w w"),
+        ("a name.|the name.|name,|its name|key.|signed.|a token.|password.", "W w|W w w|w_w|w.w"),
+        ("|||the|of|XXX|See", "W W|W W|W W|W W W|W W W W|W-W W|W. W|W of W W"),
+        ("||the name|names|key", "w W W|w. W W|of W|w W. W"),
+        ("|||XX", "99999-9999|9,999,999|9,999,999,999|999,999.99|0xHHHHHHHH|@w.w|w.w9_w99(w)"),
+        ("||years|in|Total:", "Y Y Y Y|Y Y Y|Y Y|Y-Y Y-Y|Y Y Y Y Y|Y (Y) Y|(Y)"),
+        ("||Total:|Size:", "R R R|R R R R|9 99 999 9999|999 999 999|99 99 99 99|999 9999|9 9 9 9"),
+        ("||", "9.99 99.9 999.9|-9 +9 -99.9|+99 +9|9e-99 9.9e+99|0xHH 0xHHHH|999 W|9 W W|Y W"),
+        ("||", "w_w w.w() w(w)|w_w_w|__w__ w.__w__()|X9 X9 XX9|XX_XXXX|XXX-9 XXX 999|w[w] w(9)"),
+        ("||name|key|token", "w = w_w|w(w=W, w=9)|w ::= w_w w|-> W[w]|WW WWW|-w --w-w|/w/w.w"),
+        ("||", "----- -----|+-----+------+|- - -|___ / ^ ~|(w, w) (9, 9)|w/w w's w\\w|w:w w+w"),
     ],
 }
 
@@ -58,7 +68,7 @@ _ALPHABETS = {
 _AFTER_A_VALUE = ["", "", "", "", "", ".", ",", "!!", ";"]
 
 
-def labelled_lines(count: int = 2000, seed: int = 1) -> list[tuple[str, list[Span]]]:
+def labelled_lines(count: int = 3000, seed: int = 1) -> list[tuple[str, list[Span]]]:
     """Lines of prose with one to three values each, some of them side by side."""
     random = Random(seed)
     return [_line(random) for _ in range(count)]
@@ -67,7 +77,7 @@ def labelled_lines(count: int = 2000, seed: int = 1) -> list[tuple[str, list[Spa
 def _line(random: Random) -> tuple[str, list[Span]]:
     text, spans = "", []
     for _ in range(random.randint(1, 3)):
-        kind = random.choice([*FORMS, *[None] * 6])
+        kind = random.choice([*FORMS, *[None] * 13])
         lead, form = (random.choice(options.split("|")) for options in random.choice(FORMS[kind]))
         text += _filler(random) + lead + ("" if lead[-1:] in ' ="' else " ")
         value = "".join(_fill(random, symbol) for symbol in form)
@@ -89,6 +99,10 @@ def _fill(random: Random, symbol: str) -> str:
         return random.choice(_ALPHABETS[symbol])
     if symbol == "N":
         return str(random.randrange(256))
+    if symbol == "Y":
+        return str(random.randrange(1400, 2100))
+    if symbol == "R":
+        return str(random.randrange(1, 100) * random.choice([10, 100]))
     if symbol in "wW":
         word = prose.word(random)
         return word if symbol == "w" else word.capitalize()

@@ -3,6 +3,7 @@
 import re
 from hashlib import sha256
 from itertools import pairwise, product
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
@@ -102,6 +103,32 @@ def test_viterbi_and_likelihood_match_trying_all_paths(seed):
         parameters.flat[4] -= 0.01
 
 
+@pytest.mark.parametrize("block_tokens", [1, 3, 16])
+@pytest.mark.parametrize("stickiness", [0, 30])
+def test_decoding_in_blocks_changes_no_label(block_tokens, stickiness):
+    random = np.random.default_rng(block_tokens)
+    shapes = random.integers(1, 60, (300, 4), np.uint16).view(np.uint64).ravel()
+    opens = np.isin(np.arange(300), [0, 1, 17, 200])
+    weights = random.normal(0, 0.3, (len(WINDOW), 4, 61)).astype(np.float32)
+    transitions = random.normal(0, 1, (4, 4)) - stickiness * (1 - np.eye(4))
+    crf = ChainCrf(np.arange(60), weights, transitions.astype(np.float32))
+    whole, blocked = (crf.decode(Sequences(shapes, opens, n)) for n in (None, block_tokens))
+    assert np.array_equal(whole, blocked)
+
+
+def test_manuals_and_runs_of_numbers_are_left_alone(tagger):
+    manuals = list(topics.values())
+    assert sum(map(len, tagger.spans(manuals))) <= sum(len(t.split()) for t in manuals) / 10_000
+    harmless = [
+        "The years 1914 1918 1939 1945",
+        "Population: 100 250 3000",
+        "Scores by round: 71 68 70 69 (278)",
+        "The Games of 1896 1900 1904 1908 were small.",
+        "x1 = 0.25 x2 = 1.50 P1 P2 P3",
+    ]
+    assert tagger.spans(harmless) == [[]] * len(harmless)
+
+
 def test_tagger_is_accurate_on_held_out_lines(tagger):
     lines = labelled_lines(600, seed=2)
     found = tagger.spans([text for text, _ in lines])
@@ -146,11 +173,11 @@ def test_odd_rows(spark, tagger):
     )
     found = pii.find_personal_data(docs, tagger).collect()
     assert len(found) == len(ODD_ROWS) + 1
-    assert [(row.doc_id, *span) for row in found if row.doc_id != 4 for span in row.spans] == [
+    assert [(row.doc_id, *span) for row in found for span in row.spans] == [
         (7, "email", 90_001, 90_012, True)
     ]
-    masked = pii.mask_personal_data(docs.where("doc_id IS DISTINCT FROM 4"), tagger)
-    expected = [*ODD_ROWS[:3], *ODD_ROWS[4:], (7, LONG_TEXT[:90_000] + " [EMAIL]")]
+    masked = pii.mask_personal_data(docs, tagger)
+    expected = [*ODD_ROWS, (7, LONG_TEXT[:90_000] + " [EMAIL]")]
     assert tuples(masked.select("doc_id", "text")) == in_order(expected)
     assert_clashing_columns_intact(masked)
 
