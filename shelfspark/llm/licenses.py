@@ -6,10 +6,11 @@ notice's coverage. Texts are scanned where they are read, without a shuffle.
 """
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import filterfalse
 from typing import NamedTuple
 
@@ -23,19 +24,33 @@ MIN_COVERAGE = 0.75
 # A version number such as 2.1 is one word.
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
 
+_ASSIGNMENT = re.compile(r"""[\s"'*]*[:=]""")
+
 # Spellings that mean the same in a notice.
 _VERSION = re.compile(r"v?(\d+(?:\.[1-9])?)(?:\.0)?")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 
+# So many words, such as "or later", may stand between a notice and one that follows it.
+_FOLLOWING_GAP = 2
+
 
 @dataclass(frozen=True)
 class Template:
-    """The wording of a notice. Its ``key_words`` set it apart from similar ones and must align."""
+    """The wording of a notice. Its ``key_words`` set it apart from similar ones and must align.
+
+    A full license text is known by its opening as the ``text`` and by its ``closing``. Other
+    licenses that it mentions between the two are no notices. A template that ``follows`` counts
+    only right after another notice, like the second half of ``MIT OR Apache-2.0``. One that
+    ``is_field``, like ``License: MIT``, needs its colon or an equals sign, and no word in between.
+    """
 
     license: str
     category: str
     text: str
     key_words: str = ""
+    closing: str = ""
+    follows: bool = False
+    is_field: bool = False
 
     @cached_property
     def words(self) -> list[str]:
@@ -79,7 +94,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Report ``doc_id`` and its ``notices``, as :func:`find_notices` gives them, for every row.
 
-    Null and empty texts have none, and a repeated row is reported again.
+    Null and empty texts have none, and a repeated row is reported again. A text of any length is
+    scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
@@ -112,7 +128,8 @@ def find_notices(
             and sum(map(template.counts.get, template.counts.keys() & present))
             >= min_coverage * len(template.words)
         ]
-        found.append(_notices(text, possible, min_coverage) if possible else [])
+        has_start = not all(template.follows for template in possible)
+        found.append(_notices(text, possible, min_coverage) if has_start else [])
     return found
 
 
@@ -120,15 +137,37 @@ def _notices(text: str, templates: Sequence[Template], min_coverage: float) -> l
     spans = [word.span() for word in _WORD.finditer(text)]
     words = [_plain(text[start:end]) for start, end in spans]
     matches = [match for template in templates for match in _matches(words, template, min_coverage)]
-    notices, taken = [], bytearray(len(words))
-    for template, places in sorted(matches, key=lambda match: -match.merit):
-        first, last = places[0], places[-1]
+    winners, taken = [], bytearray(len(words))
+    for match in sorted(matches, key=lambda match: (match.template.follows, -match.merit)):
+        first, last = match.places[0], match.places[-1]
+        if match.template.is_field and not _is_field(text, spans[first : last + 1], match):
+            continue
         if not any(taken[first : last + 1]):
             taken[first : last + 1] = b"\1" * (last + 1 - first)
-            coverage = len(places) / len(template.words)
-            start, end = spans[first][0], spans[last][1]
-            notices.append(Notice(template.license, template.category, coverage, start, end))
-    return sorted(notices, key=lambda notice: notice.start)
+            winners.append(match)
+
+    @cache
+    def ends_of(closing: str) -> list[int]:
+        found = _matches(words, Template("", "", closing), min_coverage)
+        return sorted(match.places[-1] for match in found)
+
+    notices, reached = [], -1
+    for template, places in sorted(winners, key=lambda match: match.places[0]):
+        gap = places[0] - reached - 1
+        if gap < 0 or template.follows and not (notices and gap <= _FOLLOWING_GAP):
+            continue
+        ends = ends_of(template.closing)
+        later = bisect_right(ends, places[-1])
+        reached = ends[later] if later < len(ends) else places[-1]
+        coverage = len(places) / len(template.words)
+        start, end = spans[places[0]][0], spans[reached][1]
+        notices.append(Notice(template.license, template.category, coverage, start, end))
+    return notices
+
+
+def _is_field(text: str, spans: list[tuple[int, int]], match: _Match) -> bool:
+    after_name = _ASSIGNMENT.match(text, spans[0][1])
+    return bool(after_name) and len(spans) == len(match.places)
 
 
 def _matches(words: list[str], template: Template, min_coverage: float) -> Iterator[_Match]:

@@ -20,9 +20,12 @@ _CREATIVE_COMMONS = {
 _GNU = (
     ("GPL", "", ("2.0", "3.0")),
     ("LGPL", "Lesser", ("2.1", "3.0")),
+    ("LGPL", "Library", ("2.0",)),
     ("AGPL", "Affero", ("3.0",)),
 )
 
+_GFDL = "GNU Free Documentation License"
+
 # Licenses as a sentence names them, with the words that must not differ.
 _NAMES = [
     ("MIT", PERMISSIVE, "the MIT License", "MIT License"),
@@ -34,6 +37,12 @@ _NAMES = [
     ("BSD-3-Clause", PERMISSIVE, "the BSD 3-Clause License", "BSD 3"),
     ("MPL-2.0", COPYLEFT, "the Mozilla Public License, Version 2.0", "Mozilla 2.0"),
     ("CC0-1.0", PUBLIC_DOMAIN, "CC0 1.0", "CC0"),
+    ("EPL-2.0", COPYLEFT, "the Eclipse Public License 2.0", "Eclipse 2.0"),
+    ("Artistic-2.0", PERMISSIVE, "the Artistic License 2.0", "Artistic 2.0"),
+    *(
+        (f"GFDL-{version}", COPYLEFT, f"the {_GFDL}, Version {version}", f"Documentation {version}")
+        for version in ("1.2", "1.3")
+    ),
     *(
         (f"{short}-{version}", COPYLEFT, name, keys)
         for short, word, versions in _GNU
@@ -91,6 +100,41 @@ _GNU_HEADER = """
     the License, or (at your option) any later version."""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+# How the full texts of long licenses open and close, with the words that must not differ.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_END_OF_GFDL = "to permit their use in free software"
+_FULL_TEXTS = [
+    *(
+        (license, COPYLEFT, f"GNU {word} General Public License Version {version}, {date}",
+         f"{word} {version} {date}", closing)
+        for license, word, version, date, closing in (
+            ("GPL-1.0", "", "1", "February 1989", _END_OF_TERMS),
+            ("GPL-2.0", "", "2", "June 1991", _END_OF_TERMS),
+            ("GPL-3.0", "", "3", "29 June 2007", _END_OF_TERMS),
+            ("LGPL-2.0", "Library", "2", "June 1991", _END_OF_TERMS),
+            ("LGPL-2.1", "Lesser", "2.1", "February 1999", _END_OF_TERMS),
+            ("LGPL-3.0", "Lesser", "3", "29 June 2007", "choose that version for the Library"),
+            ("AGPL-3.0", "Affero", "3", "19 November 2007", _END_OF_TERMS),
+        )
+    ),
+    ("GFDL-1.2", COPYLEFT, f"{_GFDL} Version 1.2, November 2002", "1.2 2002", _END_OF_GFDL),
+    ("GFDL-1.3", COPYLEFT, f"{_GFDL} Version 1.3, 3 November 2008", "1.3 2008", _END_OF_GFDL),
+    ("Apache-2.0", PERMISSIVE, "Apache License Version 2.0, January 2004", "Apache 2004",
+     _END_OF_TERMS),
+    ("MPL-1.1", COPYLEFT, "Mozilla Public License Version 1.1 1. Definitions",
+     "Mozilla 1.1 Definitions", "rather than the text found in the Original Code Source Code"),
+    ("MPL-2.0", COPYLEFT, "Mozilla Public License Version 2.0 1. Definitions",
+     "Mozilla 2.0 Definitions", "You may add additional accurate notices of copyright ownership"),
+    ("CC0-1.0", PUBLIC_DOMAIN, "CC0 1.0 Universal", "CC0",
+     "no duty or obligation with respect to this CC0 or use of the Work"),
+    ("Artistic-1.0", PERMISSIVE, "Artistic License Preamble The intent of this document is to state"
+     " the conditions under which a Package may be copied", "Artistic", ""),
+]
+
+_CATEGORY_OF = dict(named[:2] for named in [*_NAMES, *_FULL_TEXTS]) | {"Unlicense": PUBLIC_DOMAIN}
+_FIELDS = {f"License: {license}": license for license in _CATEGORY_OF}
+_FIELDS |= {f"License: {name.removeprefix('the ')}": license for license, _, name, _ in _NAMES}
+
 TEMPLATES = (
     Template("MIT", PERMISSIVE, _MIT),
     Template("ISC", PERMISSIVE, _ISC),
@@ -112,7 +156,17 @@ TEMPLATES = (
     ),
     *(
         Template(license, category, f"SPDX-License-Identifier: {license}", f"SPDX {license}")
-        for license, category in dict(name[:2] for name in _NAMES).items()
+        for license, category in _CATEGORY_OF.items()
+    ),
+    *(
+        Template(license, category, operand, operand, follows=True)
+        for license, category in _CATEGORY_OF.items()
+        for operand in (f"OR {license}", f"AND {license}")
+    ),
+    *(
+        Template(license, _CATEGORY_OF[license], field, field, is_field=True)
+        for field, license in _FIELDS.items()
     ),
+    *(Template(*full_text) for full_text in _FULL_TEXTS),
     Template("LicenseRef-All-Rights-Reserved", PROPRIETARY, "All rights reserved", "reserved"),
 )

@@ -55,7 +55,9 @@ def test_repeated_words_align_once_a_gap_makes_them_unique():
 
 def test_every_template_is_told_from_all_others():
     for template in TEMPLATES:
-        [notice] = notices(f"{made_up_text(1, 30)}\n{template.text}\n{made_up_text(2, 30)}")
+        lead = made_up_text(1, 30) + "\nLicense: Unlicense" * template.follows
+        *before, notice = notices(f"{lead}\n{template.text}\n{made_up_text(2, 30)}")
+        assert len(before) == template.follows
         assert (notice.license, notice.coverage) == (template.license, 1.0)
 
 
@@ -69,6 +71,16 @@ def test_every_template_is_told_from_all_others():
         (" ".join(STATEMENTS), list(STATEMENTS.values())),
         ("Released under the Example License, mit Dank", []),
         ("Licensed under the GNU General Public License, version 9", []),
+        ("License: CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("License: GPLv3", ["GPL-3.0"]),
+        ('{"name": "x", "license": "MIT"}', ["MIT"]),
+        ("SPDX-License-Identifier: MIT OR GPL-2.0-only", ["MIT", "GPL-2.0"]),
+        (
+            "SPDX-License-Identifier: (LGPL-2.1-or-later AND BSD-3-Clause) OR Apache-2.0",
+            ["LGPL-2.1", "BSD-3-Clause", "Apache-2.0"],
+        ),
+        ("She studied at Harvard or MIT", []),
+        ("All rights reserved. She studied at Harvard and MIT", [RESERVED]),
         ("reserved rights all", []),
         (f"all {made_up_text(1, 20)} rights {made_up_text(2, 20)} reserved", []),
     ],
@@ -87,6 +99,28 @@ def test_a_reworded_notice_in_comments_has_its_coverage_and_place():
     ]
 
 
+def test_a_full_text_covers_the_licenses_that_it_mentions():
+    mention = "available under the GNU Affero General Public License, Version 3.0"
+    opening, body = "Mozilla Public License Version 2.0\n\n1. Definitions", made_up_text(1)
+    closing = "You may add additional accurate notices of copyright ownership."
+    whole = f"{opening} {body} {mention} {body} {closing}\nLicense: ISC"
+    assert [notice.license for notice in notices(whole)] == ["MPL-2.0", "ISC"]
+    assert [notice.license for notice in notices(f"{opening} {mention}")] == ["MPL-2.0", "AGPL-3.0"]
+
+
+@given(st.text("abcdex", max_size=30).map(list), st.text("abcde", min_size=1).map(list))
+def test_the_window_search_misses_nothing_that_aligning_every_window_finds(words, wording):
+    template, length = Template("own", "own", " ".join(wording)), len(wording)
+    expected = [
+        [start + i for i, _ in pairs]
+        for width in (length, length + length // 4 + 4)
+        for start, word in enumerate(words)
+        if word in wording
+        and len(pairs := align(words[start : start + width], wording)) >= 0.75 * length
+    ]
+    assert [match.places for match in licenses._matches(words, template, 0.75)] == expected
+
+
 def test_of_equal_templates_the_first_wins():
     twins = [Template(name, "own", "for members only") for name in ("first", "second")]
     assert [found.license for found in notices("For members only!", twins)] == ["first"]
