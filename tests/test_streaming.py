@@ -44,7 +44,9 @@ def run_with_restart(roughened):
             start(FailingFeed(location, files_per_batch=1)).awaitTermination()
         restarted = start(Feed(location, files_per_batch=1))
         restarted.awaitTermination()
-        assert [progress.batchId for progress in restarted.recentProgress] == [1, 2]
+        # A stream with expiring state ends with a batch that reads nothing and only evicts.
+        sources = {progress.batchId: progress.sources[0] for progress in restarted.recentProgress}
+        assert [n for n, read in sources.items() if read.startOffset != read.endOffset] == [1, 2]
 
     return run
 
