@@ -1,8 +1,9 @@
 """Parse HTML, however broken, into the tree of its blocks, and describe each node in numbers.
 
 Block elements are the inner nodes, and the runs of text between their tags are the leaves. Inline
-markup makes no nodes, and what a browser would not show as text is left out. The pages of a batch
-form one forest of arrays in document order, so a subtree is a range and its sums are differences.
+markup makes a node only if it is named like an advert or other furniture, and what a browser would
+not show as text is left out. The pages of a batch form one forest of arrays in document order, so a
+subtree is a range and its sums are differences.
 """
 
 import html
@@ -12,6 +13,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 from zlib import crc32
 
@@ -21,7 +23,7 @@ import numpy as np
 class Kind(IntEnum):
     """What a node is, by its tag."""
 
-    TEXT, PARAGRAPH, HEADING, HEADLINE, LIST, ITEM, BOX = range(7)
+    TEXT, PARAGRAPH, HEADING, HEADLINE, LIST, ITEM, BOX, INLINE = range(8)
 
 
 def _words(text: str) -> frozenset[str]:
@@ -69,7 +71,15 @@ FURNITURE_WORDS = _words(
     " form search login signup subscribe newsletter share sharing social"
     " comment comments reply replies respond responses discussion"
 )
+# Those of them that may just as well be a section's topic, as in "related-work" or "side-effects".
+TOPIC_WORDS = _words(
+    "navigation copyright legal side rail complementary related recommended popular consent"
+    " advertising search sharing social responses discussion"
+)
 CONTENT_WORDS = _words("article main content post entry story body text prose")
+_INLINE_FURNITURE = _words(
+    "ad ads advert adverts advertisement adsbygoogle sponsor sponsored promo share subscribe"
+)
 
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
@@ -93,6 +103,7 @@ class _Tag(NamedTuple):
     kind: Kind | None
     hidden: bool = False
     furniture_words: int = 0
+    topic_words: int = 0
     content_words: int = 0
     look: int = 0
 
@@ -106,12 +117,17 @@ def _read_tag(name: str, attribute_text: str) -> _Tag:
     naming = " ".join([name, *(attributes.get(key, "") for key in _NAMING_ATTRIBUTES)])
     parts = _NAME_PART.findall(_MODIFIER.sub("", naming))
     words = {part.lower().rstrip("0123456789") for part in parts}
+    # A section's id is usually made from its heading, so one of several words may be a mere topic.
+    id_words = [part.lower() for part in _NAME_PART.findall(attributes.get("id", ""))]
+    topics = TOPIC_WORDS.intersection(id_words if len(id_words) > 1 else ())
+    unlisted = Kind.BOX if "-" in name else Kind.INLINE if words & _INLINE_FURNITURE else None
     return _Tag(
-        kind=_KINDS.get(name, Kind.BOX if "-" in name else None),
+        kind=_KINDS.get(name, None if name in _VOID or name in _RAW_ENDS else unlisted),
         hidden=name in _NOT_TEXT
         or "hidden" in attributes
         or bool(_INVISIBLE.search(attributes.get("style", ""))),
-        furniture_words=len(words & FURNITURE_WORDS),
+        furniture_words=len(words & FURNITURE_WORDS - topics),
+        topic_words=len(topics),
         content_words=len(words & CONTENT_WORDS),
         look=crc32(f"{name} {attributes.get('class', '')}".encode()),
     )
@@ -119,16 +135,21 @@ def _read_tag(name: str, attribute_text: str) -> _Tag:
 
 @dataclass
 class Forest:
-    """The nodes of several pages in document order. A root is its own ``parent``."""
+    """The nodes of several pages in document order. A root is its own ``parent``.
+
+    Texts that only inline nodes set apart have the same ``line``, and keep their outer spaces.
+    """
 
     texts: list[str]
     parent: np.ndarray
     end: np.ndarray
     kind: np.ndarray
     furniture_words: np.ndarray
+    topic_words: np.ndarray
     content_words: np.ndarray
     look: np.ndarray
     link_chars: np.ndarray
+    line: np.ndarray
     controls: np.ndarray
 
     @property
@@ -136,6 +157,12 @@ class Forest:
         """The first node of each page."""
         return np.flatnonzero(self.parent == np.arange(len(self.parent)))
 
+    def lines(self, leaves: Iterable[int]) -> dict[int, str]:
+        """What some leaves, in order, spell on each of their lines."""
+        by_line = groupby(leaves, self.line.__getitem__)
+        joined = {line: "".join(map(self.texts.__getitem__, own)) for line, own in by_line}
+        return {line: text.strip().replace("  ", " ") for line, text in joined.items()}
+
     def below(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum of ``values`` over its subtree."""
         totals = np.concatenate([[0], np.cumsum(values)])
@@ -164,6 +191,7 @@ class _Builder:
         self._open: list[tuple[str, int | None]] = []
         self._open_names = Counter()
         self._run, self._link_chars, self._link_depth = [], 0, None
+        self._line, self._last_leaf = 0, None
 
     def add_page(self, page: str) -> None:
         self._push("", self._add_node(len(self.nodes), _Tag(Kind.BOX)))
@@ -187,7 +215,7 @@ class _Builder:
         if name in ("html", "head", "body"):
             return
         tag = (_read_tag if len(attributes) < 500 else _read_tag.__wrapped__)(name, attributes)
-        if tag.kind is not None:
+        if tag.kind not in (None, Kind.INLINE):
             while self._open[-1][0] in _IMPLIED_ENDS.get(name, ("p",)):
                 self._pop()
         parent = self._open[-1][1]
@@ -197,8 +225,12 @@ class _Builder:
             if name not in _VOID and not attributes.endswith("/"):
                 self._push(name, None)
         elif tag.kind is not None:
-            self._end_run()
+            self._end_run(tag.kind)
             self._push(name, self._add_node(parent, tag))
+        elif self._open_names.get(name) and self._open[-1][0] == name:
+            # Within an inline node of its name, an element needs a node too, to take its end tag.
+            self._end_run(Kind.INLINE)
+            self._push(name, self._add_node(parent, _Tag(Kind.INLINE)))
         elif name == "a":
             self._link_depth = len(self._open) if "href" in attributes.lower() else None
         elif name == "br":
@@ -222,7 +254,7 @@ class _Builder:
     def _pop(self) -> str:
         name, node = self._open[-1]
         if node is not None:
-            self._end_run()
+            self._end_run(self.nodes[node][1])
             self.ends[node] = len(self.nodes)
         if self._link_depth == len(self._open):
             self._link_depth = None
@@ -239,18 +271,22 @@ class _Builder:
         if self._link_depth is not None:
             self._link_chars += len(text.strip())
 
-    def _end_run(self) -> None:
-        if not self._run:
-            return
-        if text := " ".join("".join(self._run).split()):
-            self._add_node(self._open[-1][1], _TEXT, text, min(self._link_chars, len(text)))
-        self._run, self._link_chars = [], 0
+    def _end_run(self, by: Kind = Kind.BOX) -> None:
+        if raw := "".join(self._run):
+            if text := " ".join(raw.split()):
+                spaced = " " * raw[0].isspace() + text + " " * raw[-1].isspace()
+                link_chars = min(self._link_chars, len(text))
+                self._last_leaf = self._add_node(self._open[-1][1], _TEXT, spaced, link_chars)
+            elif self._last_leaf is not None and not self.texts[self._last_leaf].endswith(" "):
+                self.texts[self._last_leaf] += " "
+            self._run, self._link_chars = [], 0
+        if by != Kind.INLINE:
+            self._line, self._last_leaf = self._line + 1, None
 
     def _add_node(self, parent: int, tag: _Tag, text: str = "", link_chars: int = 0) -> int:
         node = len(self.nodes)
-        self.nodes.append(
-            (parent, int(tag.kind), tag.furniture_words, tag.content_words, tag.look, link_chars)
-        )
+        words = tag.furniture_words, tag.topic_words, tag.content_words
+        self.nodes.append((parent, int(tag.kind), *words, tag.look, link_chars, self._line))
         self.texts.append(text)
         self.ends.append(node + 1)
         return node
@@ -261,7 +297,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     node, parent, kind = np.arange(len(forest.parent)), forest.parent, forest.kind
     page = np.cumsum(node == parent) - 1
     root = forest.roots[page]
-    own_chars = np.fromiter(map(len, forest.texts), np.int64)
+    own_chars = np.fromiter(map(len, map(str.strip, forest.texts)), np.int64)
     chars, blocks = forest.below(own_chars), forest.below(kind == Kind.TEXT)
     link_density = _share(forest.below(forest.link_chars), chars)
     furniture, content = forest.furniture_words > 0, forest.content_words > 0
@@ -295,6 +331,9 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "content_words": forest.content_words,
         "furniture_above": forest.above(furniture),
         "furniture_beside_core": forest.above(furniture & ~holds_core),
+        "topic_above": forest.above(forest.topic_words > 0),
+        "inline_above": forest.above(kind == Kind.INLINE),
+        "box_link_density": link_density[box],
         "content_above": forest.above(content),
         "content_less_than_core": forest.above(content)[core] - forest.above(content & holds_core),
         "siblings": siblings,

@@ -61,7 +61,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     The text is the article's blocks in page order, one per line, with character references decoded
     and white space collapsed. It is empty for a page that is null, empty or has no article. A page
-    that is cut off gives what it has.
+    that is cut off gives what it has, and one of any length is read whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     text = map_texts(
         pages.sparkSession, lambda batch: main_texts(batch, model), "string", "html", _SLICE_BYTES
@@ -77,7 +78,7 @@ def main_texts(pages: Sequence[str], model: BoostedTrees) -> list[str]:
     kept = decode(forest, model.log_odds(_feature_matrix(forest)))
     blocks = np.flatnonzero(kept & (forest.kind == dom.Kind.TEXT))
     per_page = np.split(blocks, np.searchsorted(blocks, forest.roots[1:]))
-    return ["\n".join([forest.texts[block] for block in own.tolist()]) for own in per_page]
+    return ["\n".join(forest.lines(own.tolist()).values()) for own in per_page]
 
 
 def decode(forest: dom.Forest, log_odds: np.ndarray) -> np.ndarray:
@@ -101,7 +102,16 @@ def _labelled_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for page in batch.to_pylist():
             forest, wanted = dom.parse([page["html"]]), set(page["main_text"].split("\n")) - {""}
-            holds_article = forest.below([text in wanted for text in forest.texts]) > 0
+            holds_article = forest.below(_is_wanted(forest, wanted)) > 0
             yield pa.record_batch(
                 {"features": list(_feature_matrix(forest)), "label": holds_article.astype(float)}
             )
+
+
+def _is_wanted(forest: dom.Forest, wanted: set[str]) -> np.ndarray:
+    """The leaves that make up a wanted line, with or without the line's inline nodes."""
+    is_leaf, found = forest.kind == dom.Kind.TEXT, np.zeros(len(forest.kind), bool)
+    for counted in (is_leaf, is_leaf & (forest.above(forest.kind == dom.Kind.INLINE) == 0)):
+        lines = forest.lines(np.flatnonzero(counted))
+        found |= counted & np.isin(forest.line, [n for n, text in lines.items() if text in wanted])
+    return found

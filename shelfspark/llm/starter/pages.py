@@ -3,6 +3,7 @@
 import re
 from random import Random
 
+from shelfspark.llm.dom import TOPIC_WORDS
 from shelfspark.llm.starter import prose
 
 SCHEMA = "html string, main_text string"
@@ -69,12 +70,10 @@ class _Page:
             tag = "header" if self._naming in ("tags", "mixed") else "div"
             heading = f"<{tag}>{heading}</{tag}>"
         tag = self._random.choice(["p"] * 5 + ["div"])
-        if self._chance(0.2):
+        if self._chance(0.3):
             box = self._random.choice(["section", 'div class="part"'])
-            body = "".join(
-                f"<{box}>{self._kept('h2', self._title())}{self._flow(tag)}</{box.split()[0]}>"
-                for _ in range(self._random.randint(2, 4))
-            )
+            body = self._flow(tag) if self._chance(0.5) else ""
+            body += self._repeat(1, 4, lambda: self._section(box, tag))
         else:
             body = self._flow(tag)
         if self._chance(0.35):
@@ -84,14 +83,21 @@ class _Page:
             extras += self._some(0.15, self._footer, self._comments)
         return self._part("article", heading + body + extras)
 
+    def _section(self, box: str, tag: str) -> str:
+        """A part of the article, whose id may sound like furniture."""
+        topic = self._random.choice([*sorted(TOPIC_WORDS), *["about"] * 10])
+        content = self._kept("h2", self._title()) + self._flow(tag)
+        return f'<{box} id="{topic}-{prose.word(self._random)}">{content}</{box.split()[0]}>'
+
     def _flow(self, tag: str) -> str:
         """Paragraphs with lists, tables and quotes between them, and things that do not belong."""
         intruders = [self._share, self._form]
         if self._naming != "none":
-            intruders += self._advert, self._sidebar, self._notice
+            intruders += self._advert, self._inline_advert, self._sidebar, self._notice
         blocks = []
         for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 14])):
             blocks.append(self._kept(tag, self._paragraph()))
+            blocks.append(self._some(0.05, self._linked_paragraph))
             blocks.append(self._some(0.05, self._subheading, self._list, self._table, self._quote))
             blocks.append(self._some(0.025, *intruders))
         return "".join(blocks)
@@ -102,8 +108,17 @@ class _Page:
         text = prose.sentences(self._random, 1, self._random.choice([1, 3, 6, 12]))
         if self._chance(0.05):
             text += self._random.choice([" All rights reserved.", " No comment.", " Bake cookies."])
+        if self._chance(0.08):
+            text += self._inline_advert() + self._some(0.6, lambda: f" {self._title()}.")
         return f"{text} {self._link()} <b>{self._title()}</b>" if self._chance(0.2) else text
 
+    def _linked_paragraph(self) -> str:
+        return self._kept("p", f'<a href="/">{prose.sentences(self._random, 1, 1)}</a>')
+
+    def _inline_advert(self) -> str:
+        name = self._random.choice(_PARTS["advert"][1].split())
+        return f'<ins class="{name}">{self._random.choice([self._title, self._link])()}</ins>'
+
     def _subheading(self) -> str:
         return self._kept(self._random.choice(["h2", "h3", "pre", "figcaption"]), self._title())
 
@@ -120,7 +135,7 @@ class _Page:
         return f"<blockquote>{self._kept('p', self._paragraph())}</blockquote>"
 
     def _kept(self, tag: str, content: str) -> str:
-        self._article_blocks.append(re.sub("<[^>]*>", "", content))
+        self._article_blocks.append(re.sub("<ins.*?</ins>|<[^>]*>", "", content))
         return f"<{tag}>{content}</{tag}>"
 
     def _menu(self) -> str:
@@ -192,7 +207,8 @@ class _Page:
             tag = "div"
         elif tag not in ("div", "section"):
             name = ""
-        return f'<{tag} class="{name}">{content}</{tag}>'
+        attribute = "id" if self._chance(0.3) else "class"
+        return f'<{tag} {attribute}="{name}">{content}</{tag}>'
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

@@ -52,6 +52,18 @@ LAYOUTS = {
         f"<form><label>Your address</label><input></form><div class=share>{MENU}</div></article>"
     ),
     "bare": ARTICLE,
+    "misleading ids": (
+        f"<nav>{MENU}</nav><article><h1>A hard winter</h1><p>{FIRST}</p>"
+        f"<section id=legal-status><h2>Nobody left.</h2><p>{SECOND}</p></section></article>"
+        f"<div id=related-stories><h3>More</h3>{MENU}</div>"
+    ),
+    "linked paragraph": (
+        f"<article>{ARTICLE.replace('Nobody left.', '<a href=/x>Nobody left.</a>')}</article>"
+    ),
+    "inline adverts": (
+        f"<article>{ARTICLE.replace('ice ', 'ice <span class=ad><span>Boots</span> now</span> ')}"
+        '<ins class="adsbygoogle">Boots at half price</ins></article>'
+    ),
 }
 
 FRAGMENTS = (
@@ -67,7 +79,8 @@ def model(spark):
 
 
 def blocks(page: str) -> list[str]:
-    return list(filter(None, dom.parse([page]).texts))
+    forest = dom.parse([page])
+    return list(forest.lines(np.flatnonzero(forest.kind == dom.Kind.TEXT)).values())
 
 
 @pytest.mark.parametrize(
@@ -81,8 +94,9 @@ def blocks(page: str) -> list[str]:
         ("<p>a<svg><title>x</title><path/></svg><select><option>x</select>b<img hidden>c", ["abc"]),
         ('<p>cut <a href="x', ["cut"]),
         ("<p>a &#" + "9" * 5000 + ";", ["a \N{REPLACEMENT CHARACTER}"]),
+        ("<p>a<i class=ad>b<i>c</i></i> <i class=ad> d</i><img class=ad>e", ["abc de"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks_of_broken_markup(page, expected):
     assert blocks(page) == expected
