@@ -21,10 +21,18 @@ ORDINARY_WORDS = (
     " docs forum guide help support about article story archive topic learn energy nature law"
     " software manual shop market finance family community winter better address windows"
     " sussex alphabet downloads roads freedom pillow cashew camera"
+    " prizes awards laureates winners winning pharmacology pharmacy medicine medieval drugs trials"
+    " adulthood sexuality essex tracks soundtrack racetrack issues pixels loanwords cashmere"
+    " freeware freeway beta between diabetes crackers replication pirates specialist timeslots"
+    " caterpillars campus physics chemistry literature government foundation institute education"
 ).split()
 
+# Words of those topics that ordinary sites use too. Alone they block nothing.
+AMBIGUOUS_WORDS = "win winner prize free cash cheap track tracking pixel loans replica".split()
+
 _SUBDOMAINS = ["", "", "", "www.", "www.", "m.", "blog.", "en."]
 _DOMAINS = ["example", "example.com", "example.net", "example.org", "test"]
+_DOMAINS += [f"example.{ending}" for ending in "gov edu int io info de fr co.uk ac.uk".split()]
 _FOLDERS = ["", "", "/en", "/de", "/fr", "/es", "/page", "/2024/05"]
 
 
@@ -37,7 +45,11 @@ def labelled_urls(count: int = 6000, seed: int = 1) -> list[tuple[str, bool]]:
             random.choice(ORDINARY_WORDS) if random.random() < 0.5 else prose.word(random)
             for _ in range(random.randint(0, 1) if topic else random.randint(1, 3))
         ]
-        parts += random.sample(topic, random.randint(1, 2)) if topic else []
+        if topic:
+            parts.append(random.choice([word for word in topic if word not in AMBIGUOUS_WORDS]))
+            parts += random.sample(topic, random.randint(0, 1))
+        elif random.random() < 0.1:
+            parts.append(random.choice(AMBIGUOUS_WORDS))
         random.shuffle(parts)
         return random.choice(["-", "-", ""]).join(parts)
 

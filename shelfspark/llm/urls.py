@@ -62,7 +62,9 @@ def judge_urls(
 
     The longest fitting rule decides; of equally long ones the longer host, and then a block. With
     no rule, a page is blocked from ``threshold`` on. A URL that is null or lacks ``://`` has an
-    empty host and path, and gets the model's verdict on an address without any n-gram.
+    empty host and path, and gets the model's verdict on an address without any n-gram. A URL of
+    any length counts whole, a repeated row is judged again, other columns are ignored, and an empty
+    table gives no rows.
     """
     scored = model.transform(_with_grams(pages.select("page_id", "url"))).select(
         "page_id",

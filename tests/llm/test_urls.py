@@ -1,6 +1,7 @@
 """URL rules by hand, and the model on addresses that it has not seen. All URLs are made up."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -47,6 +48,37 @@ def test_equally_long_rules_go_to_the_longer_host_and_then_to_a_block(spark):
     assert [(row.rule, row.verdict) for row in rows] == [("a.test/", ALLOW), ("b.test/", BLOCK)]
 
 
+def test_rules_decide_as_trying_each_of_them_does(spark):
+    hosts = ["", "com", "xcom", "Example.com", "a.www.example.com", "wwww.example.com", "a.b.NET"]
+    paths = ["", "/", "/en", "/en/", "/es/x?y=/fr/", "/fr/#z", "?/en/"]
+    addresses = [f"x://{host}{path}" for host, path in product(hosts, paths)]
+    rows = judged(spark, addresses, queries.URL_RULES)
+    for row, (host, path) in zip(rows, product(hosts, paths), strict=True):
+        host, path = host.lower(), re.split("[?#]", path)[0]
+        fitting = {
+            rule.host + rule.path: rule.verdict
+            for rule in queries.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        }
+        longest = max(fitting, key=len, default=None)
+        by_model = BLOCK if row.block_probability >= 0.5 else ALLOW
+        assert row[1:5] == (host, path, longest, fitting.get(longest, by_model))
+
+
+def test_ordinary_uses_of_suspect_words_are_allowed(spark):
+    harmless = [
+        "https://www.peaceprize.example.org/prizes/economics/",
+        "https://agency.example.gov/drugs/clinical-pharmacology",
+        "https://athletics.example.edu/track-and-field/results",
+        "https://post.example/parcel-tracking",
+        "https://aid.example.gov/student-loans/repayment",
+        "https://software.example.org/philosophy/free-software.html",
+        "https://daily.example/sport/rovers-win-the-cup",
+        "https://college.example.ac.uk/essex/open-days",
+    ]
+    assert [row.host for row in judged(spark, harmless) if row.verdict == BLOCK] == []
+
+
 def test_model_is_accurate_on_held_out_urls(spark):
     held_out = dict(set(labelled_urls(900, seed=2)) - set(labelled_urls()))
     rows = judged(spark, held_out)
