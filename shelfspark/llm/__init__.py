@@ -3,7 +3,8 @@
 All of them treat their input alike:
 
 * They read ``doc_id`` and ``text``, or ``page_id``, ``url`` and ``html``. A null text is an empty
-  one, and a text of any length is processed whole.
+  one, and a text of any length is processed whole. The trie reads conversations and whitening reads
+  vectors, as their modules tell.
 * A *report* returns the columns that its docstring names and ignores all other input columns. A
   *filter* returns the input's own columns. Neither minds how those other columns are named.
 * Ids may be null or repeated, and an empty table gives an empty result.

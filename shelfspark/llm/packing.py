@@ -37,7 +37,8 @@ def cut_pieces(
 
     A document is its tokens followed by ``end_id``, and each id lies in exactly one piece. ``ids``
     is binary, four little-endian bytes per id. A null or empty text gives one piece with the end
-    id alone, and a repeated row gives its pieces again.
+    id alone, and a repeated row gives its pieces again. A text of any length is cut up whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")

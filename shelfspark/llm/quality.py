@@ -96,7 +96,8 @@ def ledger(docs: DataFrame) -> DataFrame:
     ``n_capitals``      upper-case letters
     ==================  ========================================================================
 
-    A null or empty text measures zero throughout and fails only ``too_short``.
+    A null or empty text measures zero throughout and fails only ``too_short``. A text of any length
+    counts whole, other columns are ignored, and an empty table gives no rows.
     """
     measured = docs.select("doc_id", _once(_measurements()).alias("measured"))
     return measured.select("doc_id", "measured.*", _failures(F.col("measured")).alias("failures"))

@@ -108,6 +108,11 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, the documents that fail it and those whose verdict it decides."""
+    return quality.ablations(quality.ledger(load(spark, data_dir, "documents")))
+
+
 def feistel_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard manifest: every document's place, stored size and checksum.
 

@@ -91,6 +91,7 @@ def assign_shards(
     Rows are numbered by ``order``, nulls first. Shard sizes are at most one row apart, and slots
     have no gaps. Every row gets its own slot, so copies scatter like any other rows. The result
     depends on the rows and the seed alone, except that rows tied in ``order`` may trade places.
+    The length of a text plays no part, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

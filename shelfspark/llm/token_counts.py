@@ -21,7 +21,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, budget: int) -> DataFrame
 
     ``fitting_chars`` is the length in code points of the longest prefix that takes at most
     ``budget`` tokens. A special string in a text is one token, and none is added. Null and empty
-    texts count zero throughout.
+    texts count zero throughout, and one of any length counts whole. Other columns are ignored, and
+    an empty table gives no rows.
     """
     if budget < 0:
         raise ValueError("the budget cannot be negative")

@@ -1,5 +1,8 @@
 """The quality ledger against hand counts, SQL and labelled documents."""
 
+import re
+from collections import Counter
+
 import pytest
 
 from shelfspark.llm import quality, queries, queries_sql
@@ -11,6 +14,7 @@ from tests.llm.support import (
     in_order,
     made_up_text,
     stored_rows,
+    stored_texts,
     tuples,
     with_clashing_columns,
 )
@@ -21,6 +25,34 @@ def failed_rules(failures: int) -> set[str]:
     return {name for name, bit in RULE_BITS.items() if failures & bit}
 
 
+def plain_measurements(text: str) -> tuple:
+    words = re.findall(quality.WORD, text)
+    lines = [line for line in text.split("\n") if re.search(quality.WORD, line)]
+    windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+    counts = Counter(windows)
+    repeated = {at + step for at, one in enumerate(windows) if counts[one] > 1 for step in range(3)}
+    return (
+        len(words),
+        sum(map(len, words)),
+        sum(map(text.count, "#*$%&|<>")),
+        len(lines) - len(set(lines)),
+        len(repeated),
+        len(words) < 50 or 2 * len(repeated) > len(words),
+    )
+
+
+def test_both_queries_match_counting_in_python(spark, tiny):
+    texts, entries = stored_texts(tiny), queries.quality_ledger(spark, tiny).collect()
+    assert {row[0]: row[1:7] for row in entries} == {
+        doc_id: plain_measurements(text) for doc_id, text in texts.items()
+    }
+    failed, policy = [failed_rules(row.failures) for row in entries], set(quality.STANDARD.rules)
+    for row in queries.quality_ablations(spark, tiny).collect():
+        changed = sum(bool(own & policy) != bool(own & (policy ^ {row.rule})) for own in failed)
+        assert row.failing_docs == sum(row.rule in own for own in failed)
+        assert row.decisive_docs == changed
+
+
 def test_measurements_by_hand(spark):
     cases = {
         "a b c x a b c": (7, 7, 0, 0, 6),

@@ -91,3 +91,23 @@ def test_an_empty_table_and_no_shards(spark):
     assert sharding.assign_shards(documents(spark, []), 4, ["doc_id"]).isEmpty()
     with pytest.raises(ValueError, match="at least one"):
         sharding.assign_shards(documents(spark, []), 0, ["doc_id"])
+
+
+@given(st.integers(1, 300), st.integers(0, 2**64 - 1))
+def test_the_layout_is_that_of_a_feistel_network_run_row_by_row(size, seed):
+    def mix(value: int) -> int:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    half = next(2**bits for bits in range(64) if 4**bits >= size)
+    keys = [mix((mix(seed) + step) % 2**64) for step in range(1, 9)]
+
+    def position(number: int) -> int:
+        left, right = divmod(number, half)
+        for key in keys:
+            left, right = right, left ^ mix(right ^ key) % half
+        return walked if (walked := left * half + right) < size else position(walked)
+
+    shards, slots = ShardLayout(size, 7, seed).locate(range(size))
+    assert list(zip(slots, shards)) == [divmod(position(row), 7) for row in range(size)]
