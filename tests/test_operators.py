@@ -246,3 +246,20 @@ def test_bloom_screen_misses_nothing(spark, members):
     flagged = sketches.bloom_screen(probes, known, "id", members, "maybe").where("maybe")
     assert flagged.where(F.col("id") < members).count() == members
     assert flagged.where(F.col("id") >= members).count() < 400
+
+
+def test_distances_between_samples_by_hand(spark):
+    cells = [
+        *(("tied", value, None, a, b) for value, a, b in ((1, 2, 0), (2, 1, 1), (9, 1, 3))),
+        ("tied", None, None, 5, 0),
+        *(("named", None, name, a, b) for name, a, b in (("x", 3, 1), ("y", 1, 0), ("z", 0, 1))),
+        ("one-sided", 1, None, 2, 0),
+        ("one-sided", None, None, 0, 3),
+    ]
+    rows = (dict(zip(("feature", "value", "category", "a", "b"), cell)) for cell in cells)
+    counts = frame(spark, "feature string, value double, category string, a long, b long", rows)
+    assert sorted(statistics.distribution_distances(counts, ["feature"]).collect()) == [
+        ("named", 4, 2, 0, 0, 0.5),
+        ("one-sided", 2, 3, 0, 3, None),
+        ("tied", 9, 4, 5, 0, 0.5),
+    ]
