@@ -29,7 +29,7 @@ NO_NEIGHBOR = -1
 PIECES = (
     "block bigint, prefix binary, parent_prefix binary, conv_id bigint, depth bigint,"
     " parent_conv_id bigint, digest binary, words bigint, first_place bigint, last_place bigint,"
-    " n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint"
+    " n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint, before bigint"
 )
 
 
@@ -44,7 +44,10 @@ class Borders(NamedTuple):
 def pieces_of_range(
     batches: Iterable[pa.RecordBatch], ranges: Mapping[int, Borders], block_turns: int
 ) -> Iterator[pa.RecordBatch]:
-    """The :data:`PIECES` of one sorted range of ``part, path, words, copies, conv_id``."""
+    """The :data:`PIECES` of one sorted range of ``part, path, words, before, copies, conv_id``.
+
+    ``children_below``, ``leaves_below`` and ``saved_below`` add what lies beyond a path's end.
+    """
     blocks = (
         batch[run]
         for batch in batches
@@ -138,6 +141,8 @@ def _pieces_of_block(block: pa.RecordBatch, borders: Borders) -> pa.RecordBatch:
     children = np.searchsorted(forks, depth * size + last, "right")
     children -= np.searchsorted(forks, depth * size + first)
     children += opens & (paths.lengths[first] > depth)
+    children += (paths.lengths[path] == depth) * block["children_below"].to_numpy()[path]
+    leaves = over_members((with_next < paths.lengths) + block["leaves_below"].to_numpy())
 
     # A path saves what it shares with the one before and its copies save all, but a subtree is
     # credited with nothing above its top, and with nothing for its first member.
@@ -146,6 +151,7 @@ def _pieces_of_block(block: pa.RecordBatch, borders: Borders) -> pa.RecordBatch:
     members = over_members(copies)
     saved = over_members(shared + (copies - 1) * words_up_to(every, paths.lengths))
     saved -= members * above + opens * (shared[first] - above)
+    saved += over_members(block["saved_below"].to_numpy())
 
     return pa.record_batch(
         {
@@ -163,7 +169,8 @@ def _pieces_of_block(block: pa.RecordBatch, borders: Borders) -> pa.RecordBatch:
             "last_place": borders.first_place + last,
             "n_convs": members,
             "n_children": children,
-            "n_leaves": over_members(with_next < paths.lengths),
+            "n_leaves": leaves,
             "saved_tokens": saved,
+            "before": block["before"].to_numpy()[path],
         }
     )

@@ -1,8 +1,9 @@
 """The trie of conversations: which ones open alike, and how much sharing those openings saves.
 
-Texts stay where they are. A turn travels as a 128-bit digest and a word count, and equal
-conversations collapse before they are sorted. The sort spreads even an opening that all
-conversations share over all tasks, and only one piece per block of such a node is shuffled again.
+Conversations are cut into segments of digests, and equal segments collapse before they are sorted.
+The sort spreads even an opening that all conversations share over all tasks, and only one piece per
+block of such a node is shuffled again. The later segments of long conversations form tries of their
+own, whose totals are handed up to the nodes above them.
 """
 
 from functools import partial
@@ -13,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.literals import constant
-from shelfspark.llm.corpus import text_or_empty
 from shelfspark.llm.prefix_intervals import (
     DIGEST_BYTES,
     NO_NEIGHBOR,
@@ -21,19 +21,24 @@ from shelfspark.llm.prefix_intervals import (
     Borders,
     pieces_of_range,
 )
+from shelfspark.llm.turns import digest, segments_of, spoken
 from shelfspark.llm.workers import prepare_workers
 from shelfspark.operators.joins import lookup_join
 from shelfspark.storage import checkpointed, stored
 
-# A task searches conversations of about this many turns at a time. It changes no result.
+# A task searches segments of about this many turns in all at a time. It changes no result.
 BLOCK_TURNS = 1 << 18
 
+# A row holds at most so many turns of a conversation. It changes no figure of a node.
+SEGMENT_TURNS = 1 << 12
+
 _SUMMED = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _NODE = ("conv_id", "depth", "parent_conv_id", *_SUMMED, "digest", "words")
+_BELOW = ("children_below", "leaves_below", "saved_below")
 
 
 class PrefixTrie(NamedTuple):
-    """The ``nodes`` of a trie, and where each conversation ends in it.
+    """The ``nodes`` of a trie, and where each conversation lies in it.
 
     A node is a distinct run of ``depth`` opening turns, from the empty root on. It is named by that
     depth and ``conv_id``, its smallest member, and has:
@@ -42,93 +47,101 @@ class PrefixTrie(NamedTuple):
     * ``n_convs`` members, ``n_children`` children, and ``n_leaves`` childless nodes in its subtree;
     * ``saved_tokens``, the words in its subtree that need no second pass if each node is run once;
     * the ``digest`` and ``words`` of its last turn;
-    * ``first_place`` and ``last_place``, the interval of its members.
+    * ``first_place`` and ``last_place``, the interval in which each member has one ``place``.
 
-    ``members`` has each ``conv_id`` with its ``place`` and its number of turns as ``depth``. A
-    conversation ends in the node of that ``depth`` whose ``first_place`` is its ``place``.
+    ``members`` has a row per segment of each ``conv_id``: its ``place``, the ``depth`` that it
+    reaches, and whether it ``is_last``. A conversation ends in the node of its last ``depth`` whose
+    ``first_place`` is its last ``place``.
     """
 
     nodes: DataFrame
     members: DataFrame
 
 
-def turn_sequences(turns: DataFrame) -> DataFrame:
-    """Report each ``conv_id`` with its ``turns`` in order, each as its ``digest`` and ``words``.
+def build_trie(
+    numbered: DataFrame, block_turns: int = BLOCK_TURNS, segment_turns: int = SEGMENT_TURNS
+) -> PrefixTrie:
+    """The trie of :func:`shelfspark.llm.turns.number_turns`, whose ids must be integers.
 
-    Reads ``conv_id, turn, role, text`` and ignores other columns. A null role or text is empty, and
-    a text of any length counts whole. Null turn numbers come first, tied ones are ordered by role
-    and text, and a repeated row is another turn. A row without ``conv_id`` is in no conversation.
-    """
-    spoken = _spoken(turns).where(F.isnotnull("conv_id"))
-    sequences = stored(_gathered(spoken, F.lit(0)), "sequences")
-    tied = sequences.where("has_ties").select("conv_id")
-    if not tied.isEmpty():
-        # Only these conversations need their texts to be compared.
-        by_text = F.rank().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
-        settled = _gathered(lookup_join(spoken, tied, "conv_id", "left_semi"), by_text)
-        sequences = sequences.where("NOT has_ties").union(stored(settled, "tied-sequences"))
-    return sequences.drop("has_ties")
-
-
-def build_trie(sequences: DataFrame, block_turns: int = BLOCK_TURNS) -> PrefixTrie:
-    """The trie of :func:`turn_sequences`, whose ids must be integers.
-
-    A conversation without turns ends in the root, and an empty table has no root. A conversation is
-    one row here, of 24 bytes per turn.
+    A row with a null ``position`` only says that its conversation exists, and one without other
+    rows ends in the root. A conversation may have any length, other columns are ignored, and an
+    empty table has no root.
     """
-    prepare_workers(sequences.sparkSession)
-    paths = sequences.select(
-        F.col("conv_id").cast("bigint"),
-        F.unhex(F.array_join("turns.digest", "")).alias("path"),
-        "turns.words",
+    if min(block_turns, segment_turns) < 1:
+        raise ValueError("block_turns and segment_turns must be positive")
+    prepare_workers(numbered.sparkSession)
+    segments = _with_totals_below(*segments_of(numbered, segment_turns), block_turns)
+    anchored, places = _search(segments, block_turns)
+
+    # The anchor of the first segments is the root. Any other repeats a node of the segments above.
+    is_turn = F.col("depth") > 1
+    nodes = anchored.where(is_turn | (F.col("before") == 0)).withColumns(
+        {
+            "depth": F.col("before") + F.col("depth") - 1,
+            **{name: F.when(is_turn, F.col(name)) for name in ("parent_conv_id", "digest")},
+        }
     )
-    paths = stored(paths, "paths")
-    distinct = paths.groupBy("path", "words").agg(
-        F.count("*").alias("copies"), F.min("conv_id").alias("conv_id")
+    reached = segments.where("before = 0 OR size(words) > 1").selectExpr(
+        "conv_id", "path", "before + size(words) - 1 AS depth", "is_last"
     )
-    ordered = checkpointed(
-        distinct.orderBy("path").select(
-            "*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")
-        )
-    )
-    ranges, place = _locate_ranges(ordered)
-    search = partial(pieces_of_range, ranges=ranges, block_turns=block_turns)
-    members = lookup_join(paths, ordered.select("path", place.alias("place")), "path", "inner")
+    members = lookup_join(reached, places, "path", "inner")
     return PrefixTrie(
-        _stitched(stored(ordered.mapInArrow(search, PIECES), "trie-pieces")),
-        members.selectExpr("conv_id", "place", f"length(path) DIV {DIGEST_BYTES} AS depth"),
+        nodes.select(*_NODE, "first_place", "last_place"),
+        members.select("conv_id", "place", "depth", "is_last"),
     )
 
 
 def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
     """Add the ``role`` and ``text`` of each node's last turn; null for the root."""
-    texts = _spoken(turns).select(F.unhex(_digest()).alias("digest"), "role", "text")
+    texts = spoken(turns).select(digest().alias("digest"), "role", "text")
     wanted = lookup_join(texts, nodes.select("digest").distinct(), "digest", "left_semi").distinct()
     return lookup_join(nodes, wanted, "digest").select(*nodes.columns, "role", "text")
 
 
-def _spoken(turns: DataFrame) -> DataFrame:
-    return turns.select("conv_id", "turn", *(text_or_empty(c).alias(c) for c in ("role", "text")))
+def _with_totals_below(first: DataFrame, later: DataFrame, block_turns: int) -> DataFrame:
+    """All segments, with ``is_last`` and their shares of what lies below their last turns.
 
-
-def _digest() -> Column:
-    """The role's length keeps its end from being taken for the start of the text."""
-    turn = F.concat_ws(":", F.octet_length("role"), "role", "text")
-    return F.substring(F.sha2(turn, 256), 1, 2 * DIGEST_BYTES)
+    The trie under each anchor is credited to its smallest member. A sum over any node's members
+    then counts each trie below that node once.
+    """
+    nothing = {"is_last": F.lit(True)} | dict.fromkeys(_BELOW, F.lit(0).cast("bigint"))
+    later = stored(later, "later-segments")
+    if later.isEmpty():
+        return first.withColumns(nothing)
+    key = ["conv_id", "before"]
+    anchors = _search(later.withColumns(nothing), block_turns)[0].where("depth = 1")
+    in_order = Window.partitionBy("conv_id").orderBy(F.desc("before"))
+    below = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    openings = later.selectExpr("conv_id", "0L", "false").distinct()
+    long_ones = later.selectExpr(*key, "size(words) = 1 AS is_bare").union(openings)
+    totals = long_ones.join(anchors, key, "left").select(
+        *key,
+        F.lag("is_bare").over(in_order).alias("is_last"),
+        F.lag("n_children").over(in_order).alias("children_below"),
+        # The leaves under an anchor replace the one that it is among the segments above.
+        F.sum(F.col("n_leaves") - 1).over(below).alias("leaves_below"),
+        F.sum("saved_tokens").over(below).alias("saved_below"),
+    )
+    segments = first.union(later).join(stored(totals, "totals-below"), key, "left")
+    return segments.withColumns({name: F.coalesce(name, value) for name, value in nothing.items()})
 
 
-def _gathered(spoken: DataFrame, tie_break: Column) -> DataFrame:
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
-    entry = F.struct(
-        "turn", tie_break.alias("rank"), _digest().alias("digest"), words.alias("words")
+def _search(segments: DataFrame, block_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes of the segments' paths from their anchors down, and each path's ``place``."""
+    distinct = segments.groupBy("path", "words", "before").agg(
+        F.count("*").alias("copies"),
+        F.min("conv_id").alias("conv_id"),
+        *(F.sum(name).alias(name) for name in _BELOW),
     )
-    entries = spoken.select("conv_id", entry.alias("entry"))
-    in_order = entries.groupBy("conv_id").agg(F.sort_array(F.collect_list("entry")).alias("all"))
-    return in_order.select(
-        "conv_id",
-        F.arrays_zip("all.digest", "all.words").alias("turns"),
-        (F.size(F.array_distinct("all.turn")) < F.size("all")).alias("has_ties"),
+    ordered = checkpointed(
+        distinct.orderBy("path").select(
+            "*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")
+        )
     )
+    ranges, place = _locate_ranges(ordered)
+    search = partial(pieces_of_range, ranges=ranges, block_turns=block_turns)
+    pieces = stored(ordered.mapInArrow(search, PIECES).where("depth > 0"), "trie-pieces")
+    return _stitched(pieces), ordered.select("path", place.alias("place"))
 
 
 def _locate_ranges(ordered: DataFrame) -> tuple[dict[int, Borders], Column]:
@@ -166,7 +179,7 @@ def _shared_turns(lower: Column, higher: Column) -> Column:
 def _stitched(pieces: DataFrame) -> DataFrame:
     """Add up the pieces of the nodes that span blocks, and tell their children their names."""
     cut = pieces.where(F.isnotnull("prefix"))
-    spanning = cut.groupBy("prefix", "parent_prefix", "depth", "digest", "words").agg(
+    spanning = cut.groupBy("prefix", "parent_prefix", "before", "depth", "digest", "words").agg(
         *(F.min(c).alias(c) for c in ("block", "conv_id", "parent_conv_id", "first_place")),
         F.max("last_place").alias("last_place"),
         *(F.sum(name).alias(name) for name in _SUMMED),
@@ -179,5 +192,5 @@ def _stitched(pieces: DataFrame) -> DataFrame:
         names.withColumnRenamed("prefix", "parent_prefix"), ["parent_prefix", "block"], "left"
     )
     return named.withColumn("parent_conv_id", F.coalesce("name", "parent_conv_id")).select(
-        *_NODE, "first_place", "last_place"
+        *_NODE, "before", "first_place", "last_place"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm import prefix_trie
 from shelfspark.llm.corpus import load
 from shelfspark.llm.range_minimum import RangeMinimum
+from shelfspark.llm.turns import number_turns, segments_of
 from tests.llm.support import LONG_TEXT, in_order, stored_rows, tuples, with_clashing_columns
 from tests.support import assert_scalable_plan, frame
 
@@ -71,7 +72,11 @@ def assert_trie_of(trie: prefix_trie.PrefixTrie, conversations: dict[int, tuple]
     figures = (tuple(node[name] for name in FIGURES) for node in nodes)
     assert in_order(figures) == in_order(plain_nodes(conversations).values())
     lengths = {conv_id: len(turns) for conv_id, turns in conversations.items()}
-    assert {one.conv_id: one.depth for one in places} == lengths
+    ends = [one for one in places if one.is_last]
+    assert sorted((one.conv_id, one.depth) for one in ends) == sorted(lengths.items())
+    named = {(node.first_place, node.depth): node.conv_id for node in nodes}
+    for one in ends:
+        assert conversations[named[one.place, one.depth]][: one.depth] == conversations[one.conv_id]
     members = plain_members(conversations)
     conv_ids, place = (np.array([one[name] for one in places]) for name in ("conv_id", "place"))
     for node in nodes:
@@ -96,14 +101,49 @@ def test_the_sparse_table_answers_like_a_scan(values, floor):
 def test_blocks_and_partitions_change_no_figure(spark, configure, block_turns):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     turns = branching_turns(block_turns, 700)
-    sequences = prefix_trie.turn_sequences(frame(spark, TURNS, turns))
-    assert_trie_of(prefix_trie.build_trie(sequences, block_turns), plain_conversations(turns))
+    numbered = number_turns(frame(spark, TURNS, turns))
+    assert_trie_of(prefix_trie.build_trie(numbered, block_turns), plain_conversations(turns))
+
+
+@pytest.mark.parametrize("segment_turns, block_turns", [(1, 7), (2, 1000), (4, 23)])
+def test_segments_change_no_figure(spark, configure, segment_turns, block_turns):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = branching_turns(segment_turns, 400)
+    numbered = number_turns(frame(spark, TURNS, turns))
+    trie = prefix_trie.build_trie(numbered, block_turns, segment_turns)
+    assert_trie_of(trie, plain_conversations(turns))
+
+
+def test_a_conversation_with_a_third_of_all_turns_is_never_one_row(spark):
+    # Three equal chats of two words a turn, but for one turn of the last. The first is one row
+    # repeated, without turn numbers.
+    length, fork = 100_000, 70_000
+    turns = spark.range(3 * length).selectExpr(
+        "id % 3 AS conv_id",
+        "if(id % 3 = 0, NULL, id DIV 3) AS turn",
+        "'a' AS role",
+        f"if(id = {3 * fork + 2}, 'now stop', 'go on') AS text",
+    )
+    numbered = number_turns(turns)
+    for segments in segments_of(numbered, prefix_trie.SEGMENT_TURNS):
+        assert segments.agg(F.max(F.size("words"))).first()[0] == prefix_trie.SEGMENT_TURNS + 1
+
+    alone = length - fork
+    trunk = [
+        (0, d, 0 if d else None, 3, 1 + (d == fork), 2, 4 * (fork + 1 - max(d, 1)) + 2 * alone)
+        for d in range(fork + 1)
+    ]
+    below = range(fork + 1, length + 1)
+    pair = [(0, d, 0, 2, int(d < length), 1, 2 * (length + 1 - d)) for d in below]
+    single = [(2, d, 0 if d == fork + 1 else 2, 1, int(d < length), 1, 0) for d in below]
+    nodes = prefix_trie.build_trie(numbered).nodes
+    assert tuples(nodes.select(FIGURES)) == in_order(trunk + pair + single)
 
 
 def test_the_stored_conversations_and_their_texts(spark, small):
     turns = load(spark, small, "conversations")
     conversations = plain_conversations(stored_rows(small, "conversations"))
-    trie = prefix_trie.build_trie(prefix_trie.turn_sequences(turns))
+    trie = prefix_trie.build_trie(number_turns(turns))
     assert_trie_of(trie, conversations)
     assert_scalable_plan(trie.nodes)
     for node in prefix_trie.with_last_turns(trie.nodes, turns).collect():
@@ -124,14 +164,14 @@ def test_odd_rows(spark):
         ]
     )
     rows = with_clashing_columns(frame(spark, TURNS, turns)).withColumn("digest", F.lit(1))
-    sequences = prefix_trie.turn_sequences(rows)
-    turnless = sequences.where("conv_id = 1").selectExpr("0L AS conv_id", "slice(turns, 1, 0)")
-    trie = prefix_trie.build_trie(with_clashing_columns(sequences.union(turnless)))
+    numbered = number_turns(rows)
+    turnless = frame(spark, numbered.schema.toDDL(), [{"conv_id": 0}])
+    trie = prefix_trie.build_trie(with_clashing_columns(numbered.union(turnless)))
     assert_trie_of(trie, plain_conversations(turns) | {0: ()})
-    lone_root = prefix_trie.build_trie(turnless.toDF("conv_id", "turns")).nodes
+    lone_root = prefix_trie.build_trie(turnless).nodes
     assert tuples(lone_root.select(FIGURES)) == [(0, 0, None, 1, 0, 1, 0)]
 
 
 def test_an_empty_table_has_no_root(spark):
-    trie = prefix_trie.build_trie(prefix_trie.turn_sequences(frame(spark, TURNS, [])))
+    trie = prefix_trie.build_trie(number_turns(frame(spark, TURNS, [])))
     assert trie.nodes.isEmpty() and trie.members.isEmpty()
