@@ -53,6 +53,7 @@ def query(
 COMMANDS = (
     lists.ingest_response_files,
     lists.audit_list_payloads,
+    lists.audit_payload_layout,
     lists.collect_weekly_lists,
     lists.merge_lists_into_archive,
     lists.update_archive,

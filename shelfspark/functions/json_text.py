@@ -17,6 +17,16 @@ def split_values(text: Column | str) -> Column:
     return F.split(F.ltrim(text, F.lit("\ufeff")), _BETWEEN_VALUES)
 
 
+def ends_bracket(lines: Column) -> Column:
+    """Whether whole lines end in a bracket, after which a new value begins unless it goes on."""
+    return F.right(F.rtrim(lines, F.lit(" \t\r\n")), F.lit(1)).isin("}", "]")
+
+
+def goes_on(lines: Column) -> Column:
+    """Whether whole lines start as no value can, but as the rest of one may after a bracket."""
+    return lines.rlike(r"\A\s*+[,}\]]")
+
+
 def salvage(text: Column) -> Column:
     """The text alone if it is one value. Otherwise its pieces, so that damage spoils only one."""
     pieces = F.regexp_extract_all(text, F.lit(_OBJECT_LINE_OR_REST), 0)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfspark.functions.json_text import json_type, parsed, salvage, split_values
 from shelfspark.functions.literals import literal_rows
 from shelfspark.jobs.reporting import Figures, report, require_accounted
-from shelfspark.operators.json_layout import MAX_KEYS, as_table, discover_keys
+from shelfspark.operators.json_layout import MAX_KEYS, as_table, discover_keys, untyped_part
+from shelfspark.operators.json_paths import profile_paths
 from shelfspark.sources.folders import Folder
 from shelfspark.sources.observed import Observed
 from shelfspark.sources.writers import require_apart, write_tables
@@ -21,20 +22,29 @@ _KEY_REPORT = (
 
 
 def recover_records(
-    spark: SparkSession, records: str, output_dir: str, max_keys: int = MAX_KEYS
+    spark: SparkSession,
+    records: str,
+    output_dir: str,
+    max_keys: int = MAX_KEYS,
+    lines: bool = False,
 ) -> Figures:
     """Recover all ``.json`` files of a folder into one table over the union of their keys.
 
-    A file may hold one object or several, on one line each or over many. Writes ``recovered``,
-    ``keys`` with each key's column and types, and ``quarantine`` with the file name and text of
-    whatever is no object, blank files included. Reports the keys whose types conflict.
+    A file of any size may hold one object or several, on one line each or over many. Writes
+    ``recovered``, ``keys`` with each key's column and types, ``nested_keys`` with the layout within
+    the ``variant`` columns, and ``quarantine`` with the file name and text of whatever is no
+    object, blank files included. Reports the keys whose types conflict.
+
+    ``lines`` promises an object per line, which spares large files a shuffle. Blank lines and files
+    then hold no record.
     """
-    outputs = ("recovered", "keys", "quarantine")
+    outputs = ("recovered", "keys", "nested_keys", "quarantine")
     for name in outputs:
         require_apart(spark, join(output_dir, name), records)
     with Scratch(spark, "recover-records") as scratch:
-        files = Folder.complete(spark, records, (".json",), scratch).texts(".json")
-        seen = Observed(_records_of(files))
+        folder = Folder.complete(spark, records, (".json",), scratch)
+        texts = folder.json_documents(None, [".json"]) if lines else folder.json_texts(".json")
+        seen = Observed(_records_of(texts.toDF("file_name", "text")))
         found = scratch.keep(seen.rows, "found")
         objects = found.where(F.isnull("problem"))
         keys = discover_keys(objects, max_keys)
@@ -42,6 +52,7 @@ def recover_records(
         tables = (
             as_table(objects, keys),
             literal_rows(spark, described, _KEY_REPORT),
+            profile_paths(objects, untyped_part(keys), scratch),
             found.where(F.isnotnull("problem")).select("file_name", "problem", "text"),
         )
         written = write_tables(spark, dict(zip(outputs, tables)), output_dir)

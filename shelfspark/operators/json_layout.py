@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.errors import InputError
 from shelfspark.functions.json_text import json_type
+from shelfspark.functions.literals import constant
 
 # More keys than this mean that data serve as keys, and no table could have a column for each.
 MAX_KEYS = 10_000
@@ -91,6 +92,13 @@ def as_table(records: DataFrame, keys: list[Key]) -> DataFrame:
     return members.select(list(map(column, keys)) or F.lit(None).cast("string").alias("no_keys"))
 
 
+def untyped_part(keys: list[Key]) -> Column:
+    """``record`` with only the keys that stay ``variant``, as their columns show no layout."""
+    names = [key.key_name for key in keys if key.column_type == "variant"]
+    wanted = constant(names, "array<string>")
+    return F.to_variant_object(F.map_filter(_members(), lambda k, _: F.array_contains(wanted, k)))
+
+
 def profile_keys(table: DataFrame) -> DataFrame:
     """For each ``key_name`` and ``json_type`` of an :func:`as_table`, its values and distinct ones.
 

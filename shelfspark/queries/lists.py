@@ -27,6 +27,13 @@ def audit_list_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.select("fetch_id", "status", "published_date", "list_count", "book_count")
 
 
+def audit_payload_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path and type within the landed responses, and whether the list jobs expect it."""
+    output = new_folder(spark, "payload-layout")
+    jobs.audit_payload_layout(spark, table_path(data_dir, WEEKLY_PAYLOADS), output)
+    return spark.read.parquet(output)
+
+
 def walk_week_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks reached by following the links back from the newest, which shows where they end."""
     headers = payloads.parse(load(spark, data_dir, WEEKLY_PAYLOADS), book_fields=())

@@ -166,3 +166,41 @@ SELECT book_id, list_name_encoded, run::INT AS run_no, min(week) AS first_week,
        max(reported) AS reported_weeks, max(week) = max(newest) AS still_running
 FROM numbered GROUP BY book_id, list_name_encoded, run
 """
+
+PAYLOAD_LAYOUT = r"""
+WITH nodes AS (
+    SELECT regexp_replace(node.fullkey, '\[[0-9]+\]', '[*]', 'g') AS path,
+           regexp_replace(node.path, '\[[0-9]+\]', '[*]', 'g') AS parent, fetched_at,
+           CASE WHEN node.type = 'VARCHAR' THEN 'string'
+                WHEN node.type IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(node.type)
+                ELSE 'number' END AS json_type
+    FROM weekly_payloads, json_tree(CASE WHEN json_valid(payload) THEN payload END) AS node
+), counts AS (
+    SELECT path, parent, json_type, count(*) AS value_count,
+           min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+    FROM nodes GROUP BY ALL
+), profile AS (
+    SELECT own.* EXCLUDE (parent),
+           if(own.path = '$' OR own.path LIKE '%[*]', 0,
+              holder.value_count - sum(own.value_count) OVER of_path)::BIGINT AS absent_count,
+           count_if(own.json_type <> 'null') OVER of_path > 1 AS type_conflict
+    FROM counts AS own
+    LEFT JOIN counts AS holder ON holder.path = own.parent AND holder.json_type = 'object'
+    WINDOW of_path AS (PARTITION BY own.path)
+), declared AS (
+    SELECT stem || unnest(endings) AS path, declared_type FROM (VALUES
+        ('$', ['', '.results', '.results.lists[*]', '.results.lists[*].books[*]'], 'object'),
+        ('$.results.', ['lists', 'lists[*].books'], 'array'),
+        ('$.results.', ['published_date', 'bestsellers_date', 'previous_published_date'], 'string'),
+        ('$.results.lists[*].', ['list_name', 'display_name', 'list_name_encoded'], 'string'),
+        ('$.results.lists[*].books[*].', ['rank', 'rank_last_week', 'weeks_on_list'], 'number'),
+        ('$.results.lists[*].books[*].', ['title', 'author', 'publisher', 'description',
+            'primary_isbn10', 'primary_isbn13', 'product_url'], 'string')
+    ) AS fields(stem, endings, declared_type)
+)
+SELECT * REPLACE (coalesce(value_count, 0) AS value_count),
+       CASE WHEN json_type IS NULL THEN 'never_seen' WHEN declared_type IS NULL THEN 'undeclared'
+            WHEN json_type IN ('null', declared_type) THEN 'as_declared'
+            ELSE 'other_type' END AS finding
+FROM profile FULL JOIN declared USING (path)
+"""

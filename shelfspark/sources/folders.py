@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from shelfspark import storage
 from shelfspark.functions.json_text import salvage, split_values
+from shelfspark.sources.json_lines import join_into_values
+
+# One task reads a JSON file up to this size, and several share a larger one, to the same values.
+WHOLE_FILE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -47,12 +51,13 @@ class Folder:
                 storage.copy_file(spark, file, join(copies, *(f"+{part}" for part in parts)))
         return cls(spark, location, copies, [file for file in files if not file.size])
 
-    def texts(self, ending: str) -> DataFrame:
-        """The ``file_name``, ``modified_at`` and whole ``text`` of each file."""
-        parts = [
-            whole_texts(self._read("binaryFile", root, ending), self._name(F.col("path"), root))
-            for root in self._roots()
-        ]
+    def texts(self, ending: str, max_bytes: int | None = None) -> DataFrame:
+        """The ``file_name``, ``modified_at`` and whole ``text`` of each file, or each small one."""
+        parts = []
+        for root in self._roots():
+            files = self._read("binaryFile", root, ending)
+            wanted = files if max_bytes is None else files.where(F.col("length") <= max_bytes)
+            parts.append(whole_texts(wanted, self._name(F.col("path"), root)))
         if empty := [file for file in self.empty_files if file.name.endswith(ending)]:
             listed = self.spark.createDataFrame(pa.Table.from_pylist([f._asdict() for f in empty]))
             parts.append(listed.select("name", F.timestamp_millis("modified"), F.lit("")))
@@ -60,25 +65,44 @@ class Folder:
 
     def lines(self, ending: str) -> DataFrame:
         """The ``file_name`` and ``text`` of each line. Several tasks share a large file."""
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        path = _decoded(F.col("_metadata.file_path"))
         parts = (
             self._read("text", root, ending).select(self._name(path, root), "value")
             for root in self._roots()
         )
         return reduce(DataFrame.union, parts).toDF("file_name", "text")
 
+    def json_texts(self, ending: str) -> DataFrame:
+        """The ``file_name`` and ``text`` of each file, in one piece or in many that cut no value.
+
+        Files are told apart by size when they are listed, so each is read once.
+        """
+        parts = [self.texts(ending, WHOLE_FILE_BYTES).drop("modified_at")]
+        for root in self._roots():
+            lines = self._read("text", root, ending)
+            large = lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).selectExpr(
+                "_metadata.file_path AS file",
+                "_metadata.file_block_start AS block",
+                "monotonically_increasing_id() AS line",
+                "value AS text",
+            )
+            name = self._name(_decoded(F.col("file")), root)
+            parts.append(join_into_values(large).select(name, "text"))
+        return reduce(DataFrame.union, parts)
+
     def json_documents(self, whole: str | None, by_line: Sequence[str] = ()) -> DataFrame:
         """The ``file_name`` and text of each JSON ``document``, be it well-formed or not.
 
-        Files that end in ``whole`` may lay out one value or several in any way, and must each fit
-        into a task. Those with an ending of ``by_line`` have a value per line, and any size.
+        Files that end in ``whole`` may lay out one value or several in any way, and the lines of
+        large ones are shuffled once. Those with an ending of ``by_line`` have a value per line, and
+        need no shuffle. A file may have any size, but each value must fit into a task.
         """
         parts = [
             self.lines(ending).select("file_name", F.ltrim("text", F.lit("\ufeff")))
             for ending in by_line
         ]
         if whole:
-            values = self.texts(whole).withColumn("text", F.explode(split_values("text")))
+            values = self.json_texts(whole).withColumn("text", F.explode(split_values("text")))
             parts.append(values.select("file_name", F.explode(salvage(F.col("text")))))
         documents = reduce(DataFrame.union, parts).toDF("file_name", "document")
         return documents.where(F.col("document").rlike(r"\S"))
@@ -104,6 +128,10 @@ def whole_texts(binary_files: DataFrame, name: Column) -> DataFrame:
     )
 
 
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def name_within(path: Column, folder: str) -> Column:
     """Readers spell the start of a path differently, so the folder's parts are counted off."""
     depth = len(list(filter(None, folder.split("/"))))

@@ -100,7 +100,7 @@ def read_csv(spark: SparkSession, location: str) -> DataFrame:
 def read_json(spark: SparkSession, location: str, layout: Layout, lines: bool = False) -> DataFrame:
     """The objects in the JSON files of a folder. Absent keys give null; broken JSON stops the read.
 
-    A ``.json`` file is read whole, unless ``lines`` promises one record per line as in ``.jsonl``.
+    A ``.json`` file has any layout, unless ``lines`` promises a record per line as in ``.jsonl``.
     """
     objects = F.from_json("document", f"array<struct<{layout.ddl}>>", {"mode": "FAILFAST"})
     return json_documents(Folder(spark, location), lines).select(F.inline(objects))

@@ -23,6 +23,7 @@ from tests.support import assert_same_rows, assert_scalable_plan, sql_rows
 STATEMENTS = {
     lists.flatten_list_payloads: lists_sql.FLAT_ENTRIES,
     lists.audit_list_payloads: lists_sql.PAYLOAD_AUDIT,
+    lists.audit_payload_layout: lists_sql.PAYLOAD_LAYOUT,
     lists.walk_week_chain: lists_sql.WEEK_CHAIN,
     lists.collect_weekly_lists: lists_sql.ENTRIES_OF_NEWEST_WEEKS,
     lists.build_blocklist: lists_sql.BLOCKLIST_OF_PAYLOADS,
