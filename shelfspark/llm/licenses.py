@@ -148,7 +148,9 @@ def _notices(text: str, templates: Sequence[Template], min_coverage: float) -> l
 
     @cache
     def ends_of(closing: str) -> list[int]:
-        found = _matches(words, Template("", "", closing), min_coverage)
+        # Without its first word, "end of terms and conditions" is found all over a license.
+        outer_words = " ".join(closing.split()[:1] + closing.split()[-1:])
+        found = _matches(words, Template("", "", closing, outer_words), min_coverage)
         return sorted(match.places[-1] for match in found)
 
     notices, reached = [], -1

@@ -121,6 +121,16 @@ def test_the_window_search_misses_nothing_that_aligning_every_window_finds(words
     assert [match.places for match in licenses._matches(words, template, 0.75)] == expected
 
 
+def test_a_heading_that_resembles_the_closing_does_not_end_a_full_text():
+    text = (
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999. Copies are a matter of the"
+        " terms and conditions below. You may instead use the GNU General Public License, version"
+        " 2, for a given copy. END OF TERMS AND CONDITIONS"
+    )
+    [notices] = licenses.find_notices([text], TEMPLATES)
+    assert [(one.license, one.start, one.end) for one in notices] == [("LGPL-2.1", 0, len(text))]
+
+
 def test_of_equal_templates_the_first_wins():
     twins = [Template(name, "own", "for members only") for name in ("first", "second")]
     assert [found.license for found in notices("For members only!", twins)] == ["first"]
