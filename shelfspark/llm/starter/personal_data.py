@@ -8,9 +8,20 @@ from shelfspark.llm.starter import prose
 
 SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
+# Program text, in the notation of FORMS: what leads up to a value, expressions, and constants.
+_ASSIGNED = 'w = |w_w = |w.w = |XXXX_XXX = |w=|w(w_w=|w == |w != |w >= |w += |w = "|XXXX = "|w == "'
+_CALLS = (
+    "w(9)|w99(w)|w(w[9:99])|w.w99(w)|_w_w99(w[99:99])|w[9]|w9[9:w]|w.w[9][9]|w(-9999)|w(w(99,999))"
+    "|w.w()[:-9].w('w')|W(9.99)|w.w.w([w_w])[9]|w[9:w]+w|w(w9,"
+)
+_CONSTANTS = (
+    "0xHH|0x9999|0xXX9X|9**99|99_999|9.9)|b'\\999'|\\xHH[99m|\\xHH[9;99m|\\xHH\\xHH\\xHH"
+    "|XXX_XXXX_99|w999_w|w-9|r'[0-9]+(?:w)*'|{9!r}|w_XX.XXX-9"
+)
+
 # Per kind, pairs of the words that may lead up to a value and of its forms. In a form, 9 is any
-# digit, N a number below 256, H a hex digit, X a capital, Z a letter or digit, w a word, W a
-# capitalized one, Y a year and R a round number. The kind None is harmless.
+# digit, N a number below 256, H a hex digit, F one in upper case, X a capital, Z a letter or digit,
+# w a word, W a capitalized one, Y a year and R a round number. The kind None is harmless.
 FORMS = {
     "email": [("||mail|contact:", "w@w.w|w.w@w.w|w.99@w9.w.w|w99@w.w.w|W.W@w-w.w|w_w+w@w.w")],
     "ip": [("||host|from", "N.N.N.N|N.N.N.N|N.N.N.N|HHHH:HHH:HHHH::HHH:HHHH")],
@@ -29,7 +40,7 @@ FORMS = {
     "secret": [
         (
             'password=|password: |token = "|api_key=|secret: |Bearer |pwd=|key = "',
-            f"{'H' * 18}|{'H' * 32}|{'H' * 40}|{'Z' * 12}|{'Z' * 24}|w99W",
+            f"{'H' * 18}|{'H' * 32}|{'H' * 40}|{'F' * 32}|{'Z' * 12}|{'Z' * 24}|w99W",
         ),
         ("||key", f"XXXX{'X9XX' * 4}|XXXX{'X' * 9}99XX9XX|w_{'Z' * 36}|w-{'Z' * 32}"),
     ],
@@ -59,11 +70,19 @@ FORMS = {
         ("||", "w_w w.w() w(w)|w_w_w|__w__ w.__w__()|X9 X9 XX9|XX_XXXX|XXX-9 XXX 999|w[w] w(9)"),
         ("||name|key|token", "w = w_w|w(w=W, w=9)|w ::= w_w w|-> W[w]|WW WWW|-w --w-w|/w/w.w"),
         ("||", "----- -----|+-----+------+|- - -|___ / ^ ~|(w, w) (9, 9)|w/w w's w\\w|w:w w+w"),
+        (_ASSIGNED, _CALLS),
+        (_ASSIGNED, _CONSTANTS),
+        (_ASSIGNED, f"{_CALLS}|{_CONSTANTS}"),
+        ("key=|key = |token = |token &|name = |name=|password = ", f"{_CALLS}|0xHH|w[w]|w.w()"),
     ],
 }
 
 _ALPHABETS = {
-    "9": digits, "H": "0123456789abcdef", "X": ascii_uppercase, "Z": ascii_letters + digits
+    "9": digits,
+    "H": "0123456789abcdef",
+    "F": "0123456789ABCDEF",
+    "X": ascii_uppercase,
+    "Z": ascii_letters + digits,
 }
 _AFTER_A_VALUE = ["", "", "", "", "", ".", ",", "!!", ";"]
 

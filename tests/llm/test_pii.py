@@ -1,8 +1,10 @@
 """Personal data against plain patterns, brute force and held-out lines. All of it is made up."""
 
 import re
+import sysconfig
 from hashlib import sha256
 from itertools import pairwise, product
+from pathlib import Path
 from pydoc_data.topics import topics
 
 import numpy as np
@@ -129,6 +131,14 @@ def test_manuals_and_runs_of_numbers_are_left_alone(tagger):
     assert tagger.spans(harmless) == [[]] * len(harmless)
 
 
+def test_program_text_is_left_alone_but_not_the_secrets_in_it(tagger):
+    modules = [file.read_text("utf-8") for file in Path(sysconfig.get_path("stdlib")).glob("*.py")]
+    assert sum(map(len, tagger.spans(modules))) <= sum(len(t.split()) for t in modules) / 5_000
+    for value in ("4f9c0e7a1b3d5f68a2c4e6b8d0f1a3c5", "4F9C0E7A1B3D5F68A2C4E6B8D0F1A3C5"):
+        text = f'size = read16(header[4:6])\nflags = 0x1F\ntoken = "{value}"\n'
+        assert [text[span.start : span.end] for span in tagger.spans([text])[0]] == [value]
+
+
 def test_tagger_is_accurate_on_held_out_lines(tagger):
     lines = labelled_lines(600, seed=2)
     found = tagger.spans([text for text, _ in lines])
