@@ -26,21 +26,21 @@ def enrich_arrivals(
 ) -> StreamingQuery:
     """Append library facts to ``library_records`` for each ISBN, the first time it arrives.
 
-    ISBNs without an edition are listed in ``not_found``. Spark's state store remembers the ISBNs.
+    ISBNs without an edition are listed in ``not_found``. The stream keeps no state: the table
+    ``seen`` remembers the ISBNs.
     """
     records = write_parquet(library.library_records(catalog), join(output_dir, "prepared"))
 
     def on_batch(isbns: DataFrame, batch: int) -> None:
         with Scratch(spark, "enrich-arrivals") as scratch:
-            # Once written, a batch has a known size, and a small one does not shuffle the library.
-            isbns = scratch.keep(isbns, "isbns")
+            isbns = first_arrivals(isbns, batch, join(output_dir, "seen"), scratch)
             found = records.join(isbns, "primary_isbn13", "left_semi")
             found = write_batch(found, join(output_dir, "library_records"), batch)
             missing = isbns.join(found, "primary_isbn13", "left_anti")
             write_batch(missing, join(output_dir, "not_found"), batch)
 
     arriving = library.usable_isbns(feed.read(spark, VOLUME_RECORDS))
-    return feed.start(first_arrivals(arriving), output_dir, on_batch)
+    return feed.start(arriving, output_dir, on_batch)
 
 
 def current_library_records(spark: SparkSession, output_dir: str) -> DataFrame:

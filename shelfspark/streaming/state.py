@@ -1,4 +1,4 @@
-"""Telling what a stream has seen before, with Spark's state store."""
+"""Telling what a stream has seen before, with Spark's state store or a written ledger."""
 
 from dataclasses import dataclass
 from posixpath import join
@@ -6,6 +6,7 @@ from posixpath import join
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.sources.upserts import UpsertTable
 from shelfspark.storage import Scratch, children
 
 
@@ -19,14 +20,21 @@ def is_new() -> Column:
     return F.min("batch_time") == F.max("batch_time")
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. The state keeps them all.
+def first_arrivals(keys: DataFrame, batch: int, ledger: str, scratch: Scratch) -> DataFrame:
+    """The distinct non-null ``keys`` of a batch that no earlier one brought, without any state.
 
-    A streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges
-    them before the shuffle.
+    They are entered in the table ``ledger`` with the batch's number, so a replayed batch gets the
+    same answer. Each batch scans the ledger, which is compacted as it grows.
     """
-    seen = with_batch_time(rows).groupBy(rows.columns).agg(is_new().alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    table = UpsertTable(keys.sparkSession, ledger, keys.columns)
+    # Once written, a batch has a known size, and a small one shuffles nothing that it is joined to.
+    new = scratch.keep(keys.dropna().distinct(), "arrived")
+    if table.next_batch():
+        known = table.read().join(new, keys.columns, "left_semi")
+        earlier = known.where(F.col("first_batch") < batch)
+        new = scratch.keep(new.join(earlier, keys.columns, "left_anti"), "first")
+    table.upsert(new.withColumn("first_batch", F.lit(batch).cast("bigint")), batch)
+    return new
 
 
 @dataclass(frozen=True)

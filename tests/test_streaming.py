@@ -1,5 +1,6 @@
 """Streams end in the batch result, whatever the order and although a batch is replayed."""
 
+import os
 import time
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -13,7 +14,7 @@ from shelfspark.jobs import scoring
 from shelfspark.jobs.inputs import load_library, load_screen
 from shelfspark.queries import enrichment_sql, lists_sql, negatives_sql, streams_sql
 from shelfspark.queries.sql_fragments import usable_isbn
-from shelfspark.schemas import SUBMISSIONS
+from shelfspark.schemas import SUBMISSIONS, VOLUME_RECORDS
 from shelfspark.streaming import catalogs, lists, submissions
 from shelfspark.streaming.feed import Feed
 from tests.support import assert_same_rows, save, sql_rows
@@ -94,6 +95,20 @@ def test_library_enrichment(spark, roughened, output, run_with_restart):
     )
 
 
+def test_enrichment_keeps_no_state_but_takes_each_isbn_once(spark, tiny, tmp_path):
+    arrivals, output = tmp_path / "arrivals", str(tmp_path / "enriched")
+    for batch in range(4):
+        # Each file has ten new ISBNs and all earlier ones, twice. The library knows none of them.
+        records = [{"primary_isbn13": str(number)} for number in range(10 * batch + 10)] * 2
+        os.utime(save(arrivals / f"{batch}.parquet", VOLUME_RECORDS, records), (batch, batch))
+    feed = Feed(str(arrivals), files_per_batch=1)
+    stream = catalogs.enrich_arrivals(spark, feed, load_library(spark, tiny), output)
+    stream.awaitTermination()
+    assert not any(progress.stateOperators for progress in stream.recentProgress)
+    reported = spark.read.parquet(f"{output}/not_found").selectExpr("int(primary_isbn13)", "batch")
+    assert sorted(reported.collect()) == [(number, number // 10) for number in range(40)]
+
+
 def test_candidate_screening(spark, roughened, output, run_with_restart):
     screen = load_screen(spark, roughened)
     run_with_restart(
