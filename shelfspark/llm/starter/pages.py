@@ -27,9 +27,9 @@ _PARTS = {
 
 
 def labelled_pages(count: int = 800, seed: int = 1) -> list[tuple[str, str]]:
-    """Pages that name their parts by tags, by classes or not at all."""
-    random = Random(seed)
-    return [_Page(random).labelled() for _ in range(count)]
+    """Pages that name their parts by tags, by classes or not at all, and some bare ones."""
+    random, bare = Random(seed), count // 5
+    return [page(random).labelled() for page in [_Page] * (count - bare) + [_BarePage] * bare]
 
 
 class _Page:
@@ -218,3 +218,15 @@ class _Page:
 
     def _repeat(self, fewest: int, most: int, part) -> str:
         return "".join(part() for _ in range(self._random.randint(fewest, most)))
+
+
+class _BarePage(_Page):
+    """A page whose article has no box of its own, but stands right in a table cell or the body."""
+
+    def labelled(self) -> tuple[str, str]:
+        self._naming = "none"
+        article = self._kept(self._random.choice(["h1", "h2"]), self._title()) + self._flow("p")
+        menu = self._repeat(2, 6, lambda: self._link() + "<br>")
+        layouts = f"<table><tr><td>{menu}<td>{article}</table>", f"<div>{menu}</div>{article}"
+        body = self._random.choice([*layouts, article]) + self._some(0.5, self._footer)
+        return f"<html><body>{body}</body></html>", "\n".join(self._article_blocks)

@@ -182,3 +182,16 @@ def test_odd_rows_and_an_empty_table(spark, model):
 def test_training_needs_a_whole_labelled_page(spark):
     with pytest.raises(InputError, match="no labelled pages"):
         extraction.train_extractor(frame(spark, SCHEMA, [{"html": ARTICLE}]))
+
+
+def test_an_article_right_in_a_table_cell(spark):
+    blocks = [
+        "Notes on my garden railway",
+        "The line runs for forty metres between the shed and the pond, and climbs about one in"
+        " fifty.",
+        "Frost lifted the track last winter, so this year I laid it on a deeper bed of gravel.",
+    ]
+    page = """<body><table width=100%><tr><td width=150><a href=a.htm>About</a><br><a href=l.htm>
+        Links</a><br><a href=g.htm>Guestbook</a></td><td><h2>{}</h2><p>{}<p>{}</td></tr></table>
+        <center><small>You are visitor 10482</small></center></body>""".format(*blocks)
+    assert extraction.main_texts([page], models.extractor(spark)) == ["\n".join(blocks)]
