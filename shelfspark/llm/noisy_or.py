@@ -6,13 +6,16 @@ text is harmless only if all its sentences are: ``P = 1 - (1 - leak) * prod(1 -
 takes the blame for labels that no sentence explains, so wrong labels do not taint ordinary words.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Self
 
 import numpy as np
+from pyspark.sql import SparkSession
 
+from shelfspark import storage
 from shelfspark.llm.sentences import CueFinder, Sentences, choose_cues, read_sentences
 
 # A sentence below this probability counts as harmless. Otherwise enough harmless sentences would
@@ -39,6 +42,15 @@ class SentenceModel:
         """The model that blames no sentence and gives every text the same probability."""
         return cls({}, -np.inf, leak)
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write a JSON file from which :meth:`load` restores every digit."""
+        storage.write_text(spark, location, json.dumps(asdict(self), ensure_ascii=False, indent=1))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """Read what :meth:`save` wrote."""
+        return cls(**json.loads(storage.read_text(spark, location)))
+
     @cached_property
     def _finder(self) -> CueFinder:
         return CueFinder(list(self.weights))

@@ -163,3 +163,18 @@ def test_an_empty_table_gives_no_rows(spark):
     nothing = documents(spark, [])
     model = toxicity.train_toxicity(nothing, labels(spark, [(1, 1)]))
     assert toxicity.score_toxicity(nothing, model).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        noisy_or.SentenceModel(MODEL.weights | {"<笨>": math.pi}, -math.e, 1 / 3),
+        noisy_or.SentenceModel.constant(0.25),
+    ],
+)
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, model):
+    texts = ["", "Mud duck. Fine.", "笨笨。", *(planted(seed)[0] for seed in range(8))]
+    expected = toxicity.judge(texts, model)
+    model.save(spark, str(tmp_path / "toxicity.json"))
+    loaded = noisy_or.SentenceModel.load(spark, str(tmp_path / "toxicity.json"))
+    assert loaded == model and toxicity.judge(texts, loaded) == expected
