@@ -1,6 +1,6 @@
 """Number the turns of conversations and cut them into segments of bounded length.
 
-A turn travels as a 128-bit digest and a word count. No step gathers a whole conversation, so one
+A turn travels as a 128-bit digest and a word count. No step gathers a long conversation, so one
 of them may hold any share of all turns.
 """
 
@@ -13,8 +13,15 @@ from shelfspark.operators.joins import lookup_join
 from shelfspark.operators.numbering import with_positions
 from shelfspark.storage import Scratch, stored
 
+# One task sorts a conversation of up to so many turns, and many share a longer one. It changes no
+# result.
+TASK_TURNS = 1 << 12
 
-def number_turns(turns: DataFrame) -> DataFrame:
+_ORDER = ("turn", "tie_break")
+_NUMBERED = ("conv_id", "position", "digest", "words")
+
+
+def number_turns(turns: DataFrame, task_turns: int = TASK_TURNS) -> DataFrame:
     """Report each turn's ``conv_id``, its ``position`` there from 0, ``digest`` and ``words``.
 
     Reads ``conv_id, turn, role, text`` and ignores other columns. A null role or text is empty, and
@@ -29,18 +36,37 @@ def number_turns(turns: DataFrame) -> DataFrame:
         entries = lookup_join(said, tied, "slot").select(
             "conv_id",
             "turn",
-            # Only tied turns take their texts into the sort, which spreads even equal rows.
+            # Only tied turns take their texts into the sort.
             F.when(F.isnotnull("count"), F.struct("role", "text")).alias("tie_break"),
-            F.monotonically_increasing_id().alias("copy"),
             digest().alias("digest"),
             F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("words"),
         )
-        order = ["conv_id", "turn", "tie_break", "copy"]
-        placed = with_positions(scratch.keep(entries, "entries"), order, "place")
-        starts = placed.groupBy("conv_id").agg(F.min("place").alias("start"))
-        numbered = lookup_join(placed, starts, "conv_id", "inner")
-        columns = ("conv_id", "place - start AS position", "digest", "words")
-        return stored(numbered.selectExpr(*columns), "numbered-turns")
+        too_long = said.groupBy("conv_id").count().where(F.col("count") > task_turns)
+        too_long = scratch.keep(too_long.select("conv_id"), "too-long")
+        if too_long.isEmpty():
+            return stored(_numbered_by_window(entries), "numbered-turns")
+        entries = scratch.keep(entries, "entries")
+        short = _numbered_by_window(lookup_join(entries, too_long, "conv_id", "left_anti"))
+        long = scratch.keep(lookup_join(entries, too_long, "conv_id", "left_semi"), "long")
+        return stored(short.union(_numbered_by_range(long)), "numbered-turns")
+
+
+def _numbered_by_window(entries: DataFrame) -> DataFrame:
+    """One shuffle, which takes each conversation whole into a task."""
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*_ORDER))
+    return entries.withColumn("position", number.cast("bigint") - 1).select(*_NUMBERED)
+
+
+def _numbered_by_range(entries: DataFrame) -> DataFrame:
+    """A range sort, which spreads a conversation over many tasks even if all its rows are equal.
+
+    The entries must be a written table, so that a task that is run again tells copies apart alike.
+    """
+    distinct = entries.withColumn("copy", F.monotonically_increasing_id())
+    placed = with_positions(distinct, ["conv_id", *_ORDER, "copy"], "place")
+    starts = placed.groupBy("conv_id").agg(F.min("place").alias("start"))
+    numbered = lookup_join(placed, starts, "conv_id", "inner")
+    return numbered.withColumn("position", F.col("place") - F.col("start")).select(*_NUMBERED)
 
 
 def spoken(turns: DataFrame) -> DataFrame:

@@ -114,6 +114,19 @@ def test_segments_change_no_figure(spark, configure, segment_turns, block_turns)
     assert_trie_of(trie, plain_conversations(turns))
 
 
+@pytest.mark.parametrize("task_turns", [0, 4, 1000])
+def test_short_and_long_conversations_are_numbered_alike(spark, task_turns):
+    # Most turn numbers are tied or null, and each phrase has its own number of words.
+    turns = [row | {"turn": row["turn"] // 3 or None} for row in branching_turns(5, 300)]
+    expected = [
+        (conv_id, position, len(text.split()))
+        for conv_id, own in plain_conversations(turns).items()
+        for position, (_, text) in enumerate(own)
+    ]
+    numbered = number_turns(frame(spark, TURNS, turns), task_turns)
+    assert tuples(numbered.select("conv_id", "position", "words")) == in_order(expected)
+
+
 def test_a_conversation_with_a_third_of_all_turns_is_never_one_row(spark):
     # Three equal chats of two words a turn, but for one turn of the last. The first is one row
     # repeated, without turn numbers.
