@@ -85,7 +85,7 @@ def _best_volumes(asked: DataFrame, offered: DataFrame) -> DataFrame:
 
 def _mended(asked: DataFrame, offered: DataFrame) -> DataFrame:
     """The spellings with title and name replaced by close ones on offer, at a further penalty."""
-    names = _close_names(asked, offered.where("is_named"))
+    names = close_names(asked, offered.where("is_named"))
     renamed = lookup_join(asked, names, "name", "inner").selectExpr(
         "book", "number", "title", "offered_name AS name", "penalty + cost AS penalty", "shortened"
     )
@@ -108,10 +108,12 @@ def _mended(asked: DataFrame, offered: DataFrame) -> DataFrame:
     )
 
 
-def _close_names(asked: DataFrame, offered: DataFrame) -> DataFrame:
+def close_names(asked: DataFrame, offered: DataFrame) -> DataFrame:
     """Each ``name`` and ``offered_name`` that agree once either or both lose a letter, at ``cost``.
 
-    Names are too short for their trigrams to be rare, so they meet on those shortened forms.
+    Names are too short for their trigrams to be rare, so they meet on those shortened forms. Where
+    a letter is too dear for both to lose one, such a form meets only whole names. Otherwise the
+    thousands of Chinese names that differ in one of three characters would all be paired.
     """
 
     def shortened(spellings: DataFrame, side: str) -> DataFrame:
@@ -124,7 +126,10 @@ def _close_names(asked: DataFrame, offered: DataFrame) -> DataFrame:
             (cost * F.sign("gap").cast("int")).alias(f"{side}_cost"),
         )
 
-    met = shortened(asked, "name").join(shortened(offered, "offered_name"), "rest")
+    wanted, known = shortened(asked, "name"), shortened(offered, "offered_name")
+    wanted = wanted.withColumn("needs_whole", 2 * F.col("name_cost") > MAX_PENALTY)
+    serves = F.expr("explode(array_distinct(array(false, offered_name_cost = 0)))")
+    met = wanted.join(known.withColumn("needs_whole", serves), ["rest", "needs_whole"])
     cost = F.min(F.col("name_cost") + F.col("offered_name_cost"))
     return met.groupBy("name", "offered_name").agg(cost.alias("cost"))
 

@@ -68,6 +68,14 @@ def test_common_titles_and_common_words_list_no_square(spark):
     assert 20_001 <= similarity.candidate_pairs(texts).count() < 20_001**2 / 100
 
 
+def test_short_names_of_a_large_alphabet_list_no_square(spark):
+    names = [f"王{chr(0x4E00 + number)}明" for number in range(2000)]
+    spelled = frame(spark, "name string", ({"name": name} for name in [*names, "王明"]))
+    same = [(name, name, 0) for name in [*names, "王明"]]
+    close = [(*pair, 34) for name in names for pair in ((name, "王明"), ("王明", name))]
+    assert sorted(relevance.close_names(spelled, spelled).collect()) == sorted(same + close)
+
+
 def test_series_numbers_count_in_words_and_in_subtitles(spark):
     catalog = {
         "harbor 2": ("Stone Harbor (Book Two)", None),
