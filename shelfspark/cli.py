@@ -74,6 +74,7 @@ COMMANDS = (
     analysis.build_labeled_books,
     analysis.write_profile_report,
     features.find_label_proxies,
+    features.deduplicate_labeled_books,
     features.fit_description_terms,
     features.encode_descriptions,
     training.train_model,

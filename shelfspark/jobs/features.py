@@ -4,14 +4,18 @@ from collections.abc import Sequence
 from posixpath import join
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.functions.subjects import LEAKING_TERMS
 from shelfspark.jobs.inputs import read_labeled_books
+from shelfspark.jobs.reporting import Figures, report, require_accounted
 from shelfspark.ml import descriptions
 from shelfspark.ml.proxies import label_proxies
+from shelfspark.operators.dedup import require_unique
+from shelfspark.plans.duplicates import duplicate_groups
 from shelfspark.schemas import CATALOG_VOLUMES
 from shelfspark.sources.readers import read_table
-from shelfspark.sources.writers import require_apart, write_parquet, write_table
+from shelfspark.sources.writers import require_apart, write_counted, write_parquet, write_table
 from shelfspark.storage import Scratch
 
 
@@ -41,3 +45,28 @@ def find_label_proxies(
     """Test every publisher, author, subject and pattern of missing fields against the label."""
     require_apart(spark, output, labeled_books)
     write_table(label_proxies(read_labeled_books(spark, labeled_books), leak_terms), output)
+
+
+def deduplicate_labeled_books(spark: SparkSession, labeled_books: str, output_dir: str) -> Figures:
+    """Reduce the training table to one row per book, however its copies are spelled.
+
+    Writes ``labeled_books``, on which any training job can run, and ``groups``, which says what
+    became of each row. ``disputed`` counts the books that had both labels, and ``test_leaks`` the
+    rows on which a model of the original table is tested although it has learned a copy.
+    """
+    kept_table, groups_table = join(output_dir, "labeled_books"), join(output_dir, "groups")
+    for table in (kept_table, groups_table):
+        require_apart(spark, table, labeled_books)
+    books = read_labeled_books(spark, labeled_books)
+    require_unique(books, "row_id", labeled_books)
+    figures = write_counted(
+        duplicate_groups(books),
+        groups_table,
+        copies=F.expr("count_if(NOT is_kept)"),
+        disputed=F.expr("count_if(is_kept AND labels_disagree)"),
+        test_leaks=F.count_if("is_test_leak"),
+    )
+    copies = spark.read.parquet(groups_table).where("NOT is_kept")
+    kept = write_counted(books.join(copies, "row_id", "left_anti"), kept_table)["rows"]
+    require_accounted("labeled books", figures["rows"], {"kept": kept, "copies": figures["copies"]})
+    return report("deduplicated books", figures | {"kept": kept})

@@ -16,6 +16,7 @@ from shelfspark.ml.proxies import label_proxies
 from shelfspark.ml.training import Experiment, TrainingSet
 from shelfspark.operators.ranking import value_counts
 from shelfspark.operators.sampling import stratified_split
+from shelfspark.plans.duplicates import duplicate_groups
 from shelfspark.plans.history import author_histories
 from shelfspark.plans.volumes import extract_volumes
 from shelfspark.queries.analysis import build_merged_features
@@ -250,3 +251,8 @@ def description_term_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_label_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each publisher, author, subject and pattern of gaps goes with the label."""
     return label_proxies(load(spark, data_dir, LABELED_BOOKS))
+
+
+def group_duplicate_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labeled row's group of copies, the one to keep, and the harm that the others do."""
+    return duplicate_groups(load(spark, data_dir, LABELED_BOOKS))
