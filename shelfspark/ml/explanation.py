@@ -94,7 +94,7 @@ def explain_predictions(books: DataFrame, model: BookModel, id_column: str) -> D
         raise InputError(f"only boosted trees of depth {MAX_DEPTH} or less can be explained")
     leaves = leaves_of(spark, classifier)
     used = sorted({index for leaf in leaves for index in leaf.inputs}) or [0]
-    owners = [FEATURE_COLUMNS.index(model.preprocessor.input_features[index]) for index in used]
+    owners = [FEATURE_COLUMNS.index(model.preprocessor.feature_at(index)) for index in used]
     send_library(spark)
 
     @F.arrow_udf("array<double>")

@@ -5,6 +5,8 @@ from dataclasses import dataclass, field, replace
 from posixpath import join
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -23,6 +25,7 @@ from shelfspark.functions.subjects import LEAKING_TERMS
 from shelfspark.ml.book_stages import Answer, BestsellerProbability, BookFeatures
 from shelfspark.ml.features import FEATURE_COLUMNS, derive_features
 from shelfspark.ml.preprocessing import Preprocessor
+from shelfspark.operators.numbering import with_positions
 from shelfspark.sources.versions import Store, current_location
 
 type Classifier = LogisticRegressionModel | RandomForestClassificationModel | GBTClassificationModel
@@ -115,30 +118,29 @@ class BookModel:
         return Answer(threshold=self.threshold, modelName=self.model_name)
 
     def explain(self, spark: SparkSession) -> DataFrame:
-        """Each input's ``importance`` or, with the intercept, ``coefficient``, largest first."""
-        names = self.preprocessor.input_names
+        """Each input's ``importance`` or, with the intercept, ``coefficient``, largest first.
+
+        The weights are joined to the table of names, which is ranked without being collected.
+        """
+        named = self.preprocessor.named_inputs()
         if isinstance(self.classifier, LogisticRegressionModel):
             measure = "coefficient"
-            values = dict(
-                zip(names, self.classifier.coefficients.toArray()),
-                intercept=self.classifier.intercept,
-            )
+            weights = np.append(self.classifier.coefficients.toArray(), self.classifier.intercept)
+            last = [{"position": len(weights) - 1, "name": "intercept"}]
+            named = named.union(literal_rows(spark, last, "position int, name string"))
         else:
-            measure = "importance"
-            values = dict(zip(names, self.classifier.featureImportances.toArray()))
-        ranked = sorted(values.items(), key=lambda item: (-abs(item[1]), item[0]))
-        rows = [
-            {
-                "feature": name,
-                "model": self.model_name,
-                measure: value,
-                "absolute_value": abs(value),
-                "place": place,
-            }
-            for place, (name, value) in enumerate(ranked, start=1)
-        ]
-        schema = f"feature string, model string, {measure} double, absolute_value double, place int"
-        return literal_rows(spark, rows, schema)
+            measure, weights = "importance", self.classifier.featureImportances.toArray()
+        used = np.flatnonzero(weights).astype(np.int32)
+        values = spark.createDataFrame(pa.table({"position": used, "weight": weights[used]}))
+        weighed = named.join(values, "position", "left").select(
+            "position",
+            F.col("name").alias("feature"),
+            F.lit(self.model_name).alias("model"),
+            F.zeroifnull("weight").alias(measure),
+            F.abs(F.zeroifnull("weight")).alias("absolute_value"),
+        )
+        ranked = with_positions(weighed, [F.desc("absolute_value"), "feature", "position"], "place")
+        return ranked.withColumn("place", F.expr("int(place + 1)")).drop("position")
 
     def metadata(self) -> dict:
         """What the model is called, what it reads and how it decides."""

@@ -1,7 +1,9 @@
 """What is learned from the training rows before any model is fitted, and how it is applied."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from posixpath import basename, join
 from typing import Self
 
@@ -181,21 +183,15 @@ class Preprocessor:
             stages.InputAssemblerModel(blocks=blocks, **_ASSEMBLY),
         ]
 
-    @property
-    def input_names(self) -> list[str]:
-        """The name of each position of ``inputs``, for reading a classifier's weights by.
-
-        This collects them. :func:`shelfspark.ml.stages.input_names` gives them as a table.
-        """
-        named = stages.input_names(PipelineModel(self.fitted_stages()))
-        return [row.name for row in named.collect()]
-
-    @property
-    def input_features(self) -> list[str]:
-        """The feature that each position of the ``inputs`` vector comes from."""
-        sizes = zip(_CATEGORIES, self.categories.sizes)
-        one_hot = [column for column, size in sizes for _ in range(size)]
-        return [*self.scaling, *one_hot, *[SUBJECT_FEATURE] * len(self.subjects)]
+    def named_inputs(self) -> DataFrame:
+        """The ``name`` of each ``position`` of ``inputs``, for reading a classifier's weights."""
+        return stages.input_names(PipelineModel(self.fitted_stages()))
+
+    def feature_at(self, position: int) -> str:
+        """The feature that a position of the ``inputs`` vector comes from."""
+        widths = dict.fromkeys(self.scaling, 1) | dict(zip(_CATEGORIES, self.categories.sizes))
+        widths[SUBJECT_FEATURE] = len(self.subjects)
+        return list(widths)[bisect_right(list(accumulate(widths.values())), position)]
 
     def design_matrix(self, features: DataFrame) -> DataFrame:
         """Replace the features by standardized numbers and the names of the ``indicators`` at 1."""

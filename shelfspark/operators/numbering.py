@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.literals import constant
 from shelfspark.storage import checkpointed
 
 
-def with_positions(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's place in ``order``, which must tell all rows apart.
 
     The rows are sorted by range, and each range adds the sizes of the earlier ones. The ranges are

@@ -33,6 +33,10 @@ SHORT_LEARNERS = (
 )
 
 
+def input_names(preprocessor: Preprocessor) -> list[str]:
+    return [row.name for row in preprocessor.named_inputs().collect()]
+
+
 @pytest.fixture(scope="module")
 def labeled(spark, roughened):
     return load(spark, roughened, LABELED_BOOKS)
@@ -118,7 +122,7 @@ def test_preprocessing_handles_what_training_never_saw(spark):
         "subject_cats",
         "subject_cats__2",
     ]
-    assert "page_count" not in fitted.input_names
+    assert "page_count" not in input_names(fitted)
 
 
 def test_training_needs_both_classes_but_no_other_value(spark):
@@ -166,7 +170,7 @@ def test_a_fit_ignores_test_rows_leaks_and_layout(labeled, experiment, training_
         }
     )
     other = Experiment.of(altered.repartition(5)).training_set()
-    assert other.preprocessor.input_names == training_set.preprocessor.input_names
+    assert input_names(other.preprocessor) == input_names(training_set.preprocessor)
     sampled = SHORT_LEARNERS[-1]
     assert_same_rows(
         experiment.predictions(other.fit(sampled)),
@@ -198,7 +202,7 @@ def test_a_loaded_model_scores_like_the_saved_one(spark, labeled, training_set,
 
 def test_importances_are_named_shares(spark, training_set):
     ranked = training_set.fit(SHORT_LEARNERS[2]).explain(spark).toPandas()
-    assert sorted(ranked.feature) == sorted(training_set.preprocessor.input_names)
+    assert sorted(ranked.feature) == sorted(input_names(training_set.preprocessor))
     assert ranked.importance.sum() == pytest.approx(1)
     in_order = ranked.sort_values(["importance", "feature"], ascending=[False, True])
     assert in_order.place.is_monotonic_increasing

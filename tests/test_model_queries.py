@@ -204,7 +204,7 @@ def test_contributions_are_the_shapley_values_of_all_coalitions(spark, small, ex
                             root, known | {index: inputs[index]}
                         ) - expectation(root, known)
                         share = 2 * weight * gain / len(used) / math.comb(len(used) - 1, size)
-                        expected[row_id, model.preprocessor.input_features[index]] += share
+                        expected[row_id, model.preprocessor.feature_at(index)] += share
 
     rows = explain_predictions(books, model, "row_id").collect()
     assert {(row.row_id, row.feature): row.contribution for row in rows} == pytest.approx(expected)

@@ -111,7 +111,7 @@ def test_the_book_stages_give_the_inputs_that_the_models_see(spark, roughened):
     books = load(spark, roughened, LABELED_BOOKS)
     chain, features = Pipeline(stages=book_stages()).fit(books), derive_features(books, ["row_id"])
     side_by_side = Preprocessor.fit(features)
-    assert values(stages.input_names(chain), "name") == side_by_side.input_names
+    assert stages.input_names(chain).collect() == side_by_side.named_inputs().collect()
     expected = dict(side_by_side.encode(features).collect())
     for row_id, inputs in chain.transform(books).select("row_id", "inputs").collect():
         assert inputs.squared_distance(expected.pop(row_id)) < 1e-16
