@@ -7,6 +7,7 @@ book, and the catalog is reduced to those before the join.
 
 Books that no key finds go on to a similarity join with the titles of their authors. It pairs
 distinct spellings and never books with volumes, however many of those share a title or an author.
+The misspellings of a name are searched together, so a title is not copied for each of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -50,11 +51,11 @@ def find_volumes(books: DataFrame, catalog: DataFrame, id_column: str) -> DataFr
     """
     wanted = checkpointed(books.select(id_column, "title", "author"))
     asked = checkpointed(book_spellings(wanted.withColumnRenamed(id_column, "book")))
-    offered = stored(volume_spellings(catalog), "volume-spellings")
-    exact = checkpointed(_best_volumes(asked, offered))
+    offers = stored(_offers(volume_spellings(catalog)), "volume-offers")
+    exact = checkpointed(_best_volumes(asked, offers))
 
     missed = checkpointed(asked.join(exact, "book", "left_anti").where("is_named"))
-    close = _best_volumes(_mended(missed, offered), offered)
+    close = _best_volumes(_mended(missed, offers), offers)
     best = exact.union(close).withColumnRenamed("book", id_column)
 
     details = extract_volumes(catalog).select("volume_id", "volume_title", "volume_authors")
@@ -62,9 +63,9 @@ def find_volumes(books: DataFrame, catalog: DataFrame, id_column: str) -> DataFr
     return found.select(*wanted.columns, *details.columns, "relevance")
 
 
-def _best_volumes(asked: DataFrame, offered: DataFrame) -> DataFrame:
+def _offers(offered: DataFrame) -> DataFrame:
     """A key has at most four offers, one for each choice of what was ``shortened``."""
-    offers = (
+    return (
         offered.groupBy(*_KEY, F.col("shortened").alias("offer_shortened"))
         .agg(
             F.min(F.struct("penalty", "hit_rank", "volume_id")).alias("offer"),
@@ -72,6 +73,9 @@ def _best_volumes(asked: DataFrame, offered: DataFrame) -> DataFrame:
         )
         .where("is_certain")
     )
+
+
+def _best_volumes(asked: DataFrame, offers: DataFrame) -> DataFrame:
     penalty = (F.col("penalty") + F.col("offer.penalty")).alias("penalty")
     return (
         lookup_join(asked, offers, _KEY, "inner")
@@ -83,35 +87,54 @@ def _best_volumes(asked: DataFrame, offered: DataFrame) -> DataFrame:
     )
 
 
-def _mended(asked: DataFrame, offered: DataFrame) -> DataFrame:
+def _mended(asked: DataFrame, offers: DataFrame) -> DataFrame:
     """The spellings with title and name replaced by close ones on offer, at a further penalty."""
-    names = close_names(asked, offered.where("is_named"))
-    renamed = lookup_join(asked, names, "name", "inner").selectExpr(
-        "book", "number", "title", "offered_name AS name", "penalty + cost AS penalty", "shortened"
-    )
-    renamed = checkpointed(renamed.where(F.col("penalty") <= MAX_PENALTY))
+    offered = offers.where("name <> ''").select(_KEY)
+    names = stored(_in_circles(close_names(asked, offered), asked), "close-names")
 
-    block = ["number", "name", "digits"]
+    block = ["number", "circle", "digits"]
     # "Room 101" is no misspelling of "Room 102".
     digits = F.regexp_replace("title", "[^0-9]+", "")
-    wanted = renamed.withColumn("digits", digits)
-    known = offered.withColumn("digits", digits)
+    reached = names.groupBy("name", "circle").agg(F.min("cost").alias("least_cost"))
+    wanted = lookup_join(asked, reached, "name", "inner").withColumn("digits", digits)
+    wanted = stored(wanted.where(F.expr("penalty + least_cost") <= MAX_PENALTY), "wanted-titles")
+    members = names.select("offered_name", "circle").distinct()
+    offered = offered.withColumnRenamed("name", "offered_name")
+    known = lookup_join(offered, members, "offered_name", "inner").withColumn("digits", digits)
     known = lookup_join(known, wanted.select(block).distinct(), block, "left_semi")
+    known = stored(known, "known-titles")
     close = similar_texts(wanted, known, "title", block, LETTERS_PER_TYPO)
 
     lengths = F.length("title"), F.length("right_text")
     longer, shorter, edits = F.greatest(*lengths), F.least(*lengths), F.col("edits")
     cost = edits * _letter_cost(longer) + (edits - longer + shorter) * _letter_cost(shorter)
     close = close.withColumnRenamed("left_text", "title")
-    return lookup_join(wanted, close, [*block, "title"], "inner").withColumns(
-        {"title": F.col("right_text"), "penalty": F.col("penalty") + cost}
+    known = known.withColumnRenamed("title", "right_text")
+    retitled = lookup_join(wanted, close, [*block, "title"], "inner")
+    credited = lookup_join(retitled, known, [*block, "right_text"], "inner")
+    return lookup_join(credited, names.drop("circle"), ["name", "offered_name"], "inner").select(
+        "book",
+        "number",
+        F.col("right_text").alias("title"),
+        F.col("offered_name").alias("name"),
+        (F.col("penalty") + F.col("cost") + cost).alias("penalty"),
+        "shortened",
     )
 
 
+def _in_circles(names: DataFrame, asked: DataFrame) -> DataFrame:
+    """Add each ``offered_name``'s ``circle``: the most asked of the names that are close to it."""
+    demand = asked.groupBy("name").agg(F.count("*").alias("demand"))
+    names = stored(lookup_join(names, demand, "name", "inner"), "asked-names")
+    most_asked = F.max(F.struct("demand", "name"))["name"].alias("circle")
+    circles = names.groupBy("offered_name").agg(most_asked)
+    return lookup_join(names.drop("demand"), circles, "offered_name", "inner")
+
+
 def close_names(asked: DataFrame, offered: DataFrame) -> DataFrame:
     """Each ``name`` and ``offered_name`` that agree once either or both lose a letter, at ``cost``.
 
-    Names are too short for their trigrams to be rare, so they meet on those shortened forms. Where
+    Names are too short for their grams to be rare, so they meet on those shortened forms. Where
     a letter is too dear for both to lose one, such a form meets only whole names. Otherwise the
     thousands of Chinese names that differ in one of three characters would all be paired.
     """

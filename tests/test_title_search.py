@@ -157,3 +157,23 @@ def test_the_search_equals_scoring_every_spelling_against_every_other(spark, sma
         expected = best, best and (100 - penalty) / 100
         assert (found[lookup_id].volume_id, found[lookup_id].relevance) == expected
     assert sum(min(candidates)[0] for candidates in scored.values() if candidates) > 30
+
+
+def test_misspellings_of_an_author_do_not_multiply_the_titles_compared(spark, monkeypatch):
+    compared = []
+
+    def counting(wanted, *others):
+        compared.append(wanted.count())
+        return similarity.similar_texts(wanted, *others)
+
+    monkeypatch.setattr(relevance, "similar_texts", counting)
+    letters = "abcdefghjklm"
+    books = (book(letter, None, f"Stone Harbr {letter * 4}", "Moberlyson") for letter in letters)
+    volumes = (volume(one, f"Stone Harbor {one * 4}", [f"Moberlyson{one}"]) for one in letters)
+    found = relevance.find_volumes(
+        frame(spark, UNIQUE_BOOKS, books), frame(spark, CATALOG_VOLUMES, volumes), "book_id"
+    )
+    assert sorted((row.title[-1], row.volume_id) for row in found.collect()) == [
+        (letter, letter) for letter in letters
+    ]
+    assert compared == [len(letters)]
