@@ -1,11 +1,12 @@
 """Join two sets of texts on their edit distance, without comparing every text with every other.
 
 After Chaudhuri et al., "A primitive operator for similarity joins in data cleaning" (ICDE 2006). An
-edit spoils only a few of a text's trigrams. If each of two texts lacks at most ``k`` trigrams of
-the other, then the ``k + 1`` rarest of one and the ``k + 1`` rarest of the other overlap. So only
-texts that share such a rare trigram become candidates, and those are verified. No pair is lost.
+edit spoils only a few of a text's grams, its runs of some letters. If each of two texts lacks at
+most ``k`` grams of the other, then the ``k + 1`` rarest of one and the ``k + 1`` rarest of the
+other overlap. So only texts that share such a rare gram meet. Where they do, a sketch of their
+letter pairs rules most out before any pair is shuffled, and the rest is verified. No pair is lost.
 
-Copies of a text collapse first, and a trigram that is common even among the rarest is salted.
+Copies of a text collapse first, and a gram that is common even among the rarest is salted.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,11 @@ from pyspark.sql import functions as F
 from shelfspark.operators.joins import lookup_join, salted_left_join
 from shelfspark.storage import stored
 
-GRAM = 3
+# Longer grams are rarer, but an edit spoils more of them.
+SHORTEST_GRAM, LONGEST_GRAM = 3, 6
+
+# Holding a text's sketch against so many others is cheaper than shuffling its grams.
+MOST_DIRECT_RIVALS = 64
 
 
 def similar_texts(
@@ -39,7 +44,10 @@ def similar_texts(
 def distinct_texts(
     left: DataFrame, right: DataFrame, text: str, block: Sequence[str], letters_per_edit: int
 ) -> DataFrame:
-    """Each text of each block once, with an ``id``, its sides and the edits it is ``allowed``."""
+    """Each text of each block once, with an ``id``, its sides and the edits it is ``allowed``.
+
+    ``gram`` is a length of gram at which those edits leave about two thirds of a long text's whole.
+    """
     sides = (
         rows.select(*block, F.col(text).alias("text"), F.lit(is_left).alias("is_left"))
         for rows, is_left in ((left, True), (right, False))
@@ -50,44 +58,74 @@ def distinct_texts(
         "id": F.monotonically_increasing_id(),
         "scope": F.struct(*block) if block else F.lit(0),
         "allowed": F.expr(f"1 + length(text) DIV {letters_per_edit:d}"),
+        "gram": F.lit(min(max(letters_per_edit // 3, SHORTEST_GRAM), LONGEST_GRAM)),
+        "size": F.length("text"),
+        "sketch": _sketch(F.col("text")),
     }
     return stored(texts.withColumns(described), "texts")
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """The ``left_id, right_id`` of :func:`distinct_texts` that share one of their rarest trigrams.
+    """The ``left_id, right_id`` of :func:`distinct_texts` that may be within the edits allowed.
 
-    Rarity is counted within the block. Only ids and hashes are shuffled.
+    The texts of a block with a small side all meet. Only ids and hashes are shuffled.
     """
-    padding = F.lit("\0" * (GRAM - 1))
-    sized = texts.withColumn("size", F.length("text"))
-    padded = sized.withColumn("text", F.concat(padding, "text", padding))
+    texts = texts.withColumn("scope", F.xxhash64("scope"))
+    smaller_side = F.least(F.count_if("on_left"), F.count_if("on_right")).alias("rivals")
+    crowded = texts.groupBy("scope").agg(smaller_side).where(F.col("rivals") > MOST_DIRECT_RIVALS)
+    crowded = stored(crowded.select("scope"), "crowded-blocks")
+    direct = lookup_join(texts, crowded, "scope", "left_anti").withColumn("token", F.col("scope"))
+    prefixes = _rarest_grams(lookup_join(texts, crowded, "scope", "left_semi"))
+    tokens = stored(prefixes.union(direct.select(prefixes.columns)), "tokens")
+
+    def side(name: str) -> DataFrame:
+        own = (f"{column} AS {name}_{column}" for column in ("id", "size", "allowed", "sketch"))
+        return tokens.where(f"on_{name}").selectExpr("token", *own)
+
+    met = salted_left_join(side("left"), side("right"), "token", ("left_id", "right_id"))
+    met = met.withColumn("allowed", F.least("left_allowed", "right_allowed"))
+    # An edit spoils two letter pairs at most, and a swap three.
+    near = met.where("abs(left_size - right_size) <= allowed").where(
+        "greatest(bit_count(left_sketch & ~right_sketch), bit_count(right_sketch & ~left_sketch))"
+        " <= greatest(2 * allowed, 3)"
+    )
+    return near.select("left_id", "right_id", "allowed").distinct()
+
+
+def _rarest_grams(texts: DataFrame) -> DataFrame:
+    """The ``token`` of each text's rarest grams in its block: one more than edits can spoil."""
+    gram = F.col("gram")
+    padding = F.repeat(F.lit("\0"), gram - 1)
+    padded = texts.withColumn("text", F.concat(padding, "text", padding))
     hashes = F.transform(
-        F.sequence(F.lit(1), F.col("size") + GRAM - 1),
-        lambda start: F.xxhash64("scope", F.substring("text", start, GRAM)),
+        F.sequence(F.lit(1), F.length("text") - gram + 1),
+        lambda start: F.xxhash64("scope", F.substring("text", start, gram)),
     )
-    spoiled = F.greatest(GRAM * F.col("allowed"), F.lit(GRAM + 1))
-    # Texts that are short enough to lose all their trigrams meet on one that stands for the block.
-    spare = F.when(F.size("hashes") <= spoiled, F.xxhash64("scope"))
+    spoiled = F.greatest(gram * F.col("allowed"), gram + 1)
+    # Texts that are short enough to lose all their grams meet on one that stands for the block.
+    spare = F.when(F.size("hashes") <= spoiled, F.col("scope"))
     tokens = F.explode(F.array_compact(F.array_append("hashes", spare))).alias("token")
     grams = padded.withColumn("hashes", F.array_distinct(hashes)).select(
-        "id", tokens, "size", "allowed", "on_left", "on_right"
+        "id", tokens, "size", "allowed", "gram", "sketch", "on_left", "on_right"
     )
     rarity = grams.groupBy("token").agg(
         F.count("*").alias("texts"), F.expr("any(on_left) AND any(on_right) AS is_shared")
     )
     rank = F.row_number().over(Window.partitionBy("id").orderBy("texts", "token"))
     ranked = lookup_join(grams, rarity, "token", "inner").withColumn("rank", rank)
-    prefixes = stored(ranked.where((F.col("rank") <= spoiled + 1) & F.col("is_shared")), "prefixes")
+    return ranked.where((F.col("rank") <= spoiled + 1) & F.col("is_shared")).select(grams.columns)
 
-    def side(name: str) -> DataFrame:
-        own = (f"{column} AS {name}_{column}" for column in ("id", "size", "allowed"))
-        return prefixes.where(f"on_{name}").selectExpr("token", *own)
 
-    met = salted_left_join(side("left"), side("right"), "token", ("left_id", "right_id"))
-    met = met.withColumn("allowed", F.least("left_allowed", "right_allowed"))
-    near = met.where("abs(left_size - right_size) <= allowed")
-    return near.select("left_id", "right_id", "allowed").distinct()
+def _sketch(text: Column) -> Column:
+    """64 bits, of which each pair of neighboring letters sets one."""
+
+    def with_pair(bits: Column, start: Column) -> Column:
+        place = F.pmod(F.hash(F.substring(text, start, 2)), 64)
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    nothing = F.lit(0).cast("long")
+    pairs = F.aggregate(F.sequence(F.lit(1), F.length(text) - 1), nothing, with_pair)
+    return F.when(F.length(text) > 1, pairs).otherwise(nothing)
 
 
 def edit_distance(a: Column, b: Column) -> Column:

@@ -97,7 +97,7 @@ def _typo_links(spellings: DataFrame, text: str) -> DataFrame:
     """The first books of any two spellings that differ only by typos in one ``text``."""
     block = [name for name in _SPELLING if name != text]
     long_enough = spellings.where(F.length(text) >= MIN_LETTERS_FOR_TYPO)
-    # Most spellings are alone in their block, and need not be cut into trigrams.
+    # Most spellings are alone in their block, and need not be compared.
     shared = long_enough.groupBy(*block).count().where("count > 1").select(*block)
     rivals = lookup_join(long_enough, shared, block, "left_semi")
     close = similar_texts(rivals, rivals, text, block, LETTERS_PER_TYPO)
