@@ -36,7 +36,8 @@ def encode_descriptions(spark: SparkSession, catalog: str, vocabulary: str, outp
     require_apart(spark, output, catalog, vocabulary)
     counts = descriptions.count_terms(read_table(spark, catalog, CATALOG_VOLUMES))
     known = read_table(spark, vocabulary, descriptions.TERM_VOCABULARY)
-    write_table(descriptions.weigh_terms(counts, known), output)
+    with Scratch(spark, "description-terms") as scratch:
+        write_table(descriptions.weigh_terms(scratch.keep(counts, "counts"), known), output)
 
 
 def find_label_proxies(

@@ -5,7 +5,7 @@ word is shuffled once per volume however often that repeats it, and a word that
 has is split over tasks when it is looked up.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import has_value, normalize, null_if_empty
@@ -15,6 +15,12 @@ from shelfspark.schemas import Layout
 
 MIN_VOLUMES = 2
 
+# A task sorts about so many terms at most, to scale the weights of their volumes.
+TERMS_PER_TASK = 500_000
+
+# A larger vocabulary is beyond what Spark broadcasts by default.
+_MOST_BROADCAST_TERMS = 500_000
+
 TERM_VOCABULARY = Layout(
     "term_vocabulary",
     {"term": "string", "term_index": "bigint", "volume_count": "bigint", "idf": "double"},
@@ -25,12 +31,28 @@ def count_terms(catalog: DataFrame) -> DataFrame:
     """How often each ``volume_id`` has each ``term``: a normalized word, or two adjacent ones."""
     described = catalog.select("volume_id", "volume_info.description").distinct()
     text = null_if_empty(F.when(has_value("description"), normalize("description")))
-    # Unlike a filter, a generator is not pushed down to repeat the normalization.
-    words = described.select("volume_id", F.explode(F.array(F.split(text, " "))).alias("words"))
-    placed = words.select("*", F.posexplode("words").alias("place", "word"))
-    pair = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
-    terms = placed.select("volume_id", F.explode(F.array("word", pair)).alias("term"))
-    return terms.dropna().groupBy("volume_id", "term").agg(F.count("*").alias("term_count"))
+    words, terms, ends = F.col("words"), F.col("terms"), F.col("ends")
+
+    def once(value: Column) -> Column:
+        # Unlike a plain column, a generator is not copied into the filters and lambdas that use it.
+        return F.explode(F.array(value))
+
+    def run(end: Column, number: Column) -> Column:
+        length = (end - F.zeroifnull(F.get(ends, number - 1))).cast("bigint")
+        return F.struct(F.get(terms, end - 1).alias("term"), length.alias("term_count"))
+
+    def ends_run(end: Column) -> Column:
+        return ~F.get(terms, end).eqNullSafe(F.get(terms, end - 1))
+
+    following = F.slice(words, 2, F.size(words))
+    pairs = F.transform(following, lambda word, at: F.concat(F.get(words, at), F.lit(" "), word))
+    return (
+        described.select("volume_id", once(F.split(text, " ")).alias("words"))
+        .dropna()
+        .select("volume_id", once(F.sort_array(F.concat(words, pairs))).alias("terms"))
+        .withColumn("ends", once(F.filter(F.sequence(F.lit(1), F.size(terms)), ends_run)))
+        .select("volume_id", F.inline(F.transform(ends, run)))
+    )
 
 
 def fit_vocabulary(term_counts: DataFrame, min_volumes: int = MIN_VOLUMES) -> DataFrame:
@@ -47,14 +69,23 @@ def fit_vocabulary(term_counts: DataFrame, min_volumes: int = MIN_VOLUMES) -> Da
 
 
 def weigh_terms(term_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each volume's known terms with their ``weight``. A volume's squared weights add up to 1."""
-    raw = F.col("term_count") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("volume_id")))
-    return lookup_join(term_counts, vocabulary, "term", "inner").select(
+    """Each volume's known terms with their ``weight``. A volume's squared weights add up to 1.
+
+    The counts are read twice, so they should be stored.
+    """
+    if vocabulary.count() > _MOST_BROADCAST_TERMS:
+        # The counts then stream past a share of the vocabulary, instead of being sorted by term.
+        vocabulary = vocabulary.hint("shuffle_hash")
+    cores = term_counts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, term_counts.count() // TERMS_PER_TASK + 1)
+    known = lookup_join(term_counts, vocabulary, "term", "inner").select(
         "volume_id",
         "term",
         "term_index",
         "term_count",
         "volume_count",
-        (raw / length).alias("weight"),
+        (F.col("term_count") * F.col("idf")).alias("weight"),
     )
+    raw = F.col("weight")
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("volume_id")))
+    return known.repartition(tasks, "volume_id").withColumn("weight", raw / length)
