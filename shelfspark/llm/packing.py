@@ -6,7 +6,6 @@ bucket and are batched together. So none crosses from one document into another,
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm.encoding import ID_BYTES, Encoder, as_bytes
 from shelfspark.llm.numbering import number_rows
 from shelfspark.llm.vocabulary import share_tokenizer
+from shelfspark.llm.worker_memory import cached_per_operator
 from shelfspark.llm.workers import map_texts
 
 MAX_LENGTH = 4096
@@ -81,6 +81,6 @@ def bucket_sequences(
     return numbered.rows.withColumns({"offset": F.lit(0).cast("bigint"), "batch_id": batch_id})
 
 
-@lru_cache(maxsize=1)
+@cached_per_operator
 def _encoder(definition: str) -> Encoder:
     return Encoder(definition)

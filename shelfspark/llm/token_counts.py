@@ -4,8 +4,6 @@ Texts are never shuffled. Each is counted once, for all its prefixes, and every
 in those counts.
 """
 
-from functools import lru_cache
-
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.prefix_bpe import PrefixCounter
 from shelfspark.llm.vocabulary import share_tokenizer
+from shelfspark.llm.worker_memory import cached_per_operator
 from shelfspark.llm.workers import map_texts
 
 
@@ -71,6 +70,6 @@ def _share_checked(spark: SparkSession, tokenizer_path: str) -> Broadcast:
     return definition
 
 
-@lru_cache(maxsize=1)
+@cached_per_operator
 def _counter(definition: str) -> PrefixCounter:
     return PrefixCounter(definition)

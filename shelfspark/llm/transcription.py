@@ -95,6 +95,12 @@ class _Memo(dict[bytes, bytes]):
                 memo.clear()
 
 
+def forget_words() -> None:
+    """Empty the memos of all transcribers in this process."""
+    for memo in list(_Memo._all.values()):
+        memo.clear()
+
+
 def _chunk_starts(content: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8 text, and for its end, whether a chunk starts there."""
     space = (content == ord(" ")) | (content >= ord("\t")) & (content <= ord("\r"))
