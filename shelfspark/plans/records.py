@@ -102,7 +102,9 @@ def validate_records(records: DataFrame) -> DataFrame:
     def items(name: str) -> Column:
         if types[name] != "string":
             return or_empty(F.col(name).cast("array<string>"))
-        return F.coalesce(F.from_json(name, "array<string>", STRICT), decode_list_text(name))
+        # Single quotes are never JSON, and the parser is slow to fail.
+        as_json = F.when(~F.col(name).startswith("['"), F.from_json(name, "array<string>", STRICT))
+        return F.coalesce(as_json, decode_list_text(name))
 
     errors = list(map(error, _NUMBERS))
     if "unreadable" in types:

@@ -73,8 +73,8 @@ def invalid(validated: DataFrame) -> DataFrame:
     return validated.where("NOT is_valid").drop("is_valid")
 
 
-def normalize_forms(valid_forms: DataFrame) -> DataFrame:
-    """Turn valid forms into the book records that a model scores."""
+def normalize_forms(valid_forms: DataFrame, *kept: Column | str) -> DataFrame:
+    """Turn valid forms into the book records that a model scores, followed by ``kept`` columns."""
     numbers = {number: whole_number(field).alias(number) for field, number in FORM_NUMBERS.items()}
     return valid_forms.select(
         "submission_id",
@@ -87,6 +87,7 @@ def normalize_forms(valid_forms: DataFrame) -> DataFrame:
         lookup(AVAILABILITY_CODES, F.col("availability")).alias("ol_ebook_access"),
         split_comma_list("languages").alias("ol_languages"),
         numbers["ol_first_publish_year"],
+        *kept,
     )
 
 
