@@ -1,7 +1,7 @@
-"""Boosted trees for large training sets, grown from histograms that Spark tasks add up.
+"""Tree ensembles for large training sets, grown from histograms that Spark tasks add up.
 
 MLlib keeps four bytes for every input of every row, zero or not, and visits them all at each level
-of each tree. Here several inputs share a byte, and a level needs no shuffle. The thresholds and the
+of each tree. Here several inputs share a byte, and a level shuffles no rows. The thresholds and the
 rules for splitting are MLlib's, and the result is an MLlib model.
 
 Histograms hold whole numbers, so the trees do not depend on how many tasks share a fit.
