@@ -2,9 +2,29 @@
 
 import gc
 
+import pytest
+
+from shelfspark.ml import learners
 from shelfspark.ml.trees import boosting
+from tests import test_packed_trees
+from tests.test_packed_trees import packed, probabilities
+
+rows = test_packed_trees.rows
 
 
 def test_the_workers_of_a_pass_stop_searching_their_libraries_for_garbage(spark):
     tasks = spark.sparkContext.parallelize(range(2), 2)
     assert boosting._total(tasks.map(lambda _: gc.get_freeze_count() > 50_000)) == 2
+
+
+@pytest.mark.parametrize(
+    ("learner", "saved"), [(learners.GRADIENT_BOOSTING, 10), (learners.WEIGHTED_BOOSTING, 1)]
+)
+def test_good_guesses_save_passes_and_bad_ones_change_no_tree(learner, saved, rows, monkeypatch):
+    learner, total, passes = learner.tuned(maxIter=6), boosting._total, []
+    monkeypatch.setattr(boosting, "_total", lambda arrays: passes.append(1) or total(arrays))
+    found = probabilities(packed(learner, rows, monkeypatch), rows)
+    assert len(passes) <= 3 * 6 + 1 - saved
+    for setting, value in (("_FORECAST_ROWS", 20), ("_LEVELS_GUESSED", 0)):
+        monkeypatch.setattr(boosting, setting, value)
+        assert probabilities(packed(learner, rows, monkeypatch), rows) == found
