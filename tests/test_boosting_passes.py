@@ -2,10 +2,13 @@
 
 import gc
 
+import numpy as np
 import pytest
 
 from shelfspark.ml import learners
 from shelfspark.ml.trees import boosting
+from shelfspark.ml.trees.blocks import Block
+from shelfspark.ml.trees.growth import Rules, Tree
 from tests import test_packed_trees
 from tests.test_packed_trees import packed, probabilities
 
@@ -28,3 +31,17 @@ def test_good_guesses_save_passes_and_bad_ones_change_no_tree(learner, saved, ro
     for setting, value in (("_FORECAST_ROWS", 20), ("_LEVELS_GUESSED", 0)):
         monkeypatch.setattr(boosting, setting, value)
         assert probabilities(packed(learner, rows, monkeypatch), rows) == found
+
+
+@pytest.mark.parametrize("share", [0.0, 0.3, 0.85])
+def test_a_large_sample_is_counted_in_place_and_other_rows_add_nothing(share):
+    random = np.random.default_rng(1)
+    labels, bins = random.integers(2, size=999), random.integers(200, size=(1, 999), dtype=np.uint8)
+    block = Block.of((0, 0), 0, labels, bins)
+    fit = boosting._Boosting(Rules((1.0, 3.0), 1, 0.0), np.array([200]), 0.05, share, 42, 1.0)
+    drawn, expected = fit.sampled(0, block), np.zeros((1, 200, 3), int)
+    for label, place in zip(labels[drawn], bins[0, drawn]):
+        expected[0, place] += (0, 1, 3) if label else (1, 0, -1)
+    found = fit.histograms(0, Tree.of_leaves(), [0], (block, np.zeros(999)))
+    assert np.array_equal(found, expected)
+    assert np.shares_memory(labels[boosting._rows_to_visit(drawn)], labels) == (share == 0.85)
