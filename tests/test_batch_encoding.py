@@ -44,3 +44,11 @@ def test_sparse_inputs_are_those_of_the_stages_without_joins(fitted, features, e
     assert dict(encoded.collect()) == expected
     encoded.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_dense_inputs_are_those_of_the_stages_without_joins(fitted, features, expected, capsys):
+    encoded = fitted.encode_for_trees(features)
+    found = {row_id: list(inputs.values) for row_id, inputs in encoded.collect()}
+    assert found == {row_id: list(inputs.toArray()) for row_id, inputs in expected.items()}
+    encoded.explain()
+    assert "Join" not in capsys.readouterr().out
