@@ -1,5 +1,7 @@
 """How training rows are packed and dealt to tasks. All rows are made up."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
 
@@ -37,3 +39,15 @@ def test_the_size_of_blocks_changes_no_sample(rows, monkeypatch):
     expected = probabilities(packed(learner, rows, monkeypatch), rows)
     monkeypatch.setattr(blocks, "_ROWS_PER_BLOCK", 300)
     assert probabilities(packed(learner, rows, monkeypatch), rows) == expected
+
+
+def test_a_rare_input_joins_a_bundle_without_widening_the_codes_of_all_rows():
+    first, rare = (np.arange(100_000) % 5).astype(np.uint8), np.zeros(100_000, np.uint8)
+    rare[::999] = 1
+    bundle = blocks._Bundle(first, np.bincount(first))
+    tracemalloc.start()
+    is_taken = bundle.takes(rare, np.flatnonzero(rare))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert is_taken and peak < 3 * len(rare)
+    assert np.array_equal(bundle.codes, 2 * first + rare)
