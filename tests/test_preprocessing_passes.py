@@ -2,6 +2,7 @@
 
 from shelfspark.ml.features import NUMERIC_FEATURES
 from shelfspark.ml.preprocessing import numeric_scaling
+from shelfspark.ml.stages.items import top_items
 
 
 def test_the_scaling_is_learned_from_one_reading_of_the_rows(spark):
@@ -10,3 +11,12 @@ def test_the_scaling_is_learned_from_one_reading_of_the_rows(spark):
     features = spark.createDataFrame(made, ", ".join(f"{name} int" for name in NUMERIC_FEATURES))
     assert [row.fill_value for row in numeric_scaling(features).collect()] == [2.0] * width
     assert reads.value == 5
+
+
+def test_items_are_counted_in_compiled_code(spark, capsys):
+    lists = [["b", "a", "b"], ["b"], [], None, ["c"] * 50_000]
+    rows = spark.createDataFrame([[items] for items in lists], "tags array<string>")
+    top = top_items(rows, "tags", 5, "tag_").select("item", "occurrences", "row_count")
+    assert sorted(top.collect()) == [("a", 1, 1), ("b", 3, 2), ("c", 50_000, 1)]
+    top.explain()
+    assert "lambda" not in capsys.readouterr().out
