@@ -52,3 +52,14 @@ def test_dense_inputs_are_those_of_the_stages_without_joins(fitted, features, ex
     assert found == {row_id: list(inputs.toArray()) for row_id, inputs in expected.items()}
     encoded.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_a_later_batch_is_encoded_without_reading_the_categories_again(spark, fitted, features):
+    context = spark.sparkContext
+    fitted.encode_for_trees(features)
+    context.setLocalProperty("spark.jobGroup.id", "later-batch")
+    try:
+        assert len(fitted.encode_for_trees(features).collect()) == 200
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("later-batch")) <= 1
