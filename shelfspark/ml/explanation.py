@@ -6,8 +6,9 @@ of the training rows. A leaf's part in the result then depends only on which of
 on its path a book meets, so it is tabulated once and looked up for whole batches.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -83,6 +84,30 @@ def leaves_of(spark: SparkSession, classifier: GBTClassificationModel) -> list[L
     return [leaf for tree, weight in weights for leaf in below(nodes[tree, 0], weight, {})]
 
 
+def shapley_values(
+    leaves: Sequence[Leaf], owners: Mapping[int, int], values: np.ndarray
+) -> np.ndarray:
+    """Sum the leaves' tables by feature and row.
+
+    ``owners`` gives the feature of each input that is used, and ``values`` has a line for each.
+    """
+    lines, totals = dict(zip(owners, values)), np.zeros((len(FEATURE_COLUMNS), values.shape[1]))
+
+    # Most conditions lie on the paths of many leaves.
+    @cache
+    def met(index: int, low: float, high: float) -> np.ndarray:
+        return ((lines[index] > low) & (lines[index] <= high)).view(np.uint8)
+
+    for leaf in leaves:
+        bits = np.zeros(values.shape[1], np.uint8)
+        for place, condition in enumerate(zip(leaf.inputs, leaf.low, leaf.high)):
+            bits += met(*condition) * (1 << place)
+        pattern = bits.astype(np.intp)
+        for index, shares in zip(leaf.inputs, leaf.table.T):
+            totals[owners[index]] += shares.take(pattern)
+    return totals
+
+
 def explain_predictions(books: DataFrame, model: BookModel, id_column: str) -> DataFrame:
     """One row per book and feature, with its ``contribution`` and its ``place`` by size.
 
@@ -94,40 +119,32 @@ def explain_predictions(books: DataFrame, model: BookModel, id_column: str) -> D
         raise InputError(f"only boosted trees of depth {MAX_DEPTH} or less can be explained")
     leaves = leaves_of(spark, classifier)
     used = sorted({index for leaf in leaves for index in leaf.inputs}) or [0]
-    owners = [FEATURE_COLUMNS.index(model.preprocessor.feature_at(index)) for index in used]
+    names = sorted(FEATURE_COLUMNS)
+    owners = {index: names.index(model.preprocessor.feature_at(index)) for index in used}
     send_library(spark)
 
-    @F.arrow_udf("array<double>")
-    def contributions(inputs: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<feature: int, contribution: double>>")
+    def ranked_contributions(inputs: pa.Array) -> pa.Array:
         values = inputs.flatten().to_numpy().reshape(len(inputs), len(used)).T.copy()
-        totals = np.zeros((len(FEATURE_COLUMNS), len(inputs)))
-        for leaf in leaves:
-            own = np.searchsorted(used, leaf.inputs)
-            met = (values[own] > leaf.low[:, None]) & (values[own] <= leaf.high[:, None])
-            pattern = (met << np.arange(len(own))[:, None]).sum(axis=0)
-            for index, shares in zip(own, leaf.table.T):
-                totals[owners[index]] += shares[pattern]
-        return pa.array(list(totals.T), pa.list_(pa.float64()))
-
-    scored = classifier.transform(model.preprocessor.encode(model.features(books, [id_column])))
+        totals = shapley_values(leaves, owners, values).T
+        order = np.argsort(-np.abs(totals), kind="stable").astype(np.int32)
+        fields = [order.ravel(), np.take_along_axis(totals, order, axis=1).ravel()]
+        entries = pa.StructArray.from_arrays(fields, ["feature", "contribution"])
+        offsets = np.arange(len(inputs) + 1, dtype=np.int32) * len(names)
+        return pa.ListArray.from_arrays(offsets, entries)
+
+    features = model.features(books, [id_column])
+    scored = classifier.transform(model.preprocessor.encode_for_trees(features))
     sliced = VectorSlicer(inputCol="inputs", outputCol="used", indices=used).transform(scored)
     explained = sliced.select(
         id_column,
         vector_to_array(F.col("probability"))[1].alias("bestseller_probability"),
-        contributions(vector_to_array(F.col("used"))).alias("amounts"),
-    )
-    ranked = F.sort_array(
-        F.zip_with(
-            "amounts",
-            constant(FEATURE_COLUMNS, "array<string>"),
-            lambda amount, name: F.struct(
-                (-F.abs(amount)).alias("rank"), name.alias("feature"), amount.alias("contribution")
-            ),
-        )
+        ranked_contributions(vector_to_array(F.col("used"))).alias("ranked"),
     )
-    return explained.select("*", F.posexplode(ranked).alias("index", "entry")).select(
+    # No list is empty, but before an inner explode Spark would compute them twice to make sure.
+    return explained.select("*", F.posexplode_outer("ranked").alias("index", "entry")).select(
         id_column,
-        "entry.feature",
+        F.get(constant(names, "array<string>"), F.col("entry.feature")).alias("feature"),
         "entry.contribution",
         (F.col("index") + 1).alias("place"),
         F.lit(float(sum(leaf.expected for leaf in leaves))).alias("base_value"),
