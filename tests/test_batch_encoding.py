@@ -1,5 +1,7 @@
 """Encoding whole batches against the preprocessing stages. All books are made up."""
 
+import json
+
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -63,3 +65,13 @@ def test_a_later_batch_is_encoded_without_reading_the_categories_again(spark, fi
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("later-batch")) <= 1
+
+
+def test_reloaded_preprocessing_encodes_alike_without_joins(
+    spark, fitted, features, expected, tmp_path, capsys
+):
+    saved = json.loads(json.dumps(fitted.save(spark, str(tmp_path))))
+    encoded = Preprocessor.load(spark, str(tmp_path), saved).encode(features)
+    assert dict(encoded.collect()) == expected
+    encoded.explain()
+    assert "Join" not in capsys.readouterr().out
