@@ -23,8 +23,8 @@ from shelfspark.errors import InputError
 from shelfspark.functions.literals import constant
 from shelfspark.ml.features import FEATURE_COLUMNS
 from shelfspark.ml.model import BookModel
+from shelfspark.ml.trees.scoring import saved_nodes
 from shelfspark.session import send_library
-from shelfspark.storage import Scratch
 
 # A leaf's table doubles with each condition on its path.
 MAX_DEPTH = 6
@@ -62,10 +62,7 @@ class Leaf:
 
 def leaves_of(spark: SparkSession, classifier: GBTClassificationModel) -> list[Leaf]:
     """The leaves of all trees, in log-odds. MLlib shows a node's rows only in its saved form."""
-    with Scratch(spark, "trees") as scratch:
-        classifier.save(scratch.location)
-        saved = spark.read.parquet(f"{scratch.location}/data").select("treeID", "nodeData.*")
-        nodes = {(node.treeID, node.id): node for node in saved.collect()}
+    nodes = saved_nodes(spark, classifier)
 
     def below(node: Row, weight: float, path: dict[int, _Condition]) -> Iterator[Leaf]:
         if node.leftChild < 0:

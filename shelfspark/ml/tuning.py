@@ -81,13 +81,23 @@ def first_trees(
 def probabilities_by_setting(
     experiment: Experiment, models: Mapping[Setting, BookModel]
 ) -> DataFrame:
-    """Each book's ``role``, ``actual`` and ``probability`` under each setting, in one pass."""
-    scored = next(iter(models.values())).preprocessor.encode(experiment.features)
+    """Each book's ``role``, ``actual`` and ``probability`` under each setting, in one pass.
+
+    Each model scores as it does alone, so the one that is saved repeats its figures exactly.
+    """
+    names = {(depth, trees): f"probability_{depth}_{trees}" for depth, trees in models}
+    batched = {
+        names[setting]: probability
+        for setting, model in models.items()
+        if (probability := model.batched_probability()) is not None
+    }
+    preprocessor = next(iter(models.values())).preprocessor
+    scored = preprocessor.encode(experiment.features.withColumns(batched))
     outcomes = []
     for (depth, trees), model in models.items():
-        name = f"probability_{depth}_{trees}"
-        scored = BestsellerProbability().transform(model.classifier.transform(scored))
-        scored = scored.withColumnRenamed("bestseller_probability", name)
+        if (name := names[depth, trees]) not in batched:
+            scored = BestsellerProbability().transform(model.classifier.transform(scored))
+            scored = scored.withColumnRenamed("bestseller_probability", name)
         outcomes.append(f"{depth:d}, {trees:d}, {name}")
     return scored.selectExpr(
         f"stack({len(outcomes)}, {', '.join(outcomes)}) AS (max_depth, trees, probability)",

@@ -45,3 +45,23 @@ def test_a_large_sample_is_counted_in_place_and_other_rows_add_nothing(share):
     found = fit.histograms(0, Tree.of_leaves(), [0], (block, np.zeros(999)))
     assert np.array_equal(found, expected)
     assert np.shares_memory(labels[boosting._rows_to_visit(drawn)], labels) == (share == 0.85)
+
+
+def test_the_sample_for_guesses_grows_with_the_rows_up_to_a_bound(rows, monkeypatch):
+    learner, draw, sizes = learners.GRADIENT_BOOSTING.tuned(maxIter=1), boosting.sample_block, []
+    monkeypatch.setattr(boosting, "sample_block", lambda *of: sizes.append(of[-1]) or draw(*of))
+    for rows_per_task in (3000, 1000, 10):
+        monkeypatch.setattr(boosting, "_FEWEST_ROWS_PER_TASK", rows_per_task)
+        packed(learner, rows, monkeypatch)
+    assert sizes == [4_096, 12_288, 32_768]
+
+
+def test_trees_that_split_on_one_column_unpack_it_once(monkeypatch):
+    block = Block.of((0, 0), 0, np.array([0, 1]), np.array([[0, 1]], np.uint8))
+    fit = boosting._Boosting(Rules((1.0, 1.0), 1, 0.0), np.array([2]), 0.5, 1.0, 42, 1.0)
+    [counted] = fit.histograms(0, Tree.of_leaves(), [0], (block, np.zeros(2)))
+    tree = Tree.of_leaves().grown(counted, np.array([[0]]), fit.widths, fit.rules, fit.unit)
+    column, unpacked = Block.column, []
+    monkeypatch.setattr(Block, "column", lambda own, at: unpacked.append(at) or column(own, at))
+    _, margins = fit.advanced(list(enumerate([tree] * 3)), (block, np.zeros(2)))
+    assert margins.tolist() == [-2.0, 2.0] and unpacked == [0]
